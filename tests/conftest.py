@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests import awkward_tables
-from trisketch.plans import components, skew
+from trisketch.plans import components, peeling, skew
 from trisketch.session import build_session
 
 
@@ -49,6 +49,7 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 4)
     monkeypatch.setattr(skew, "MIN_TASK_ROWS", 10)
     monkeypatch.setattr(components, "LINKS_PER_CHUNK", 10)
+    monkeypatch.setattr(peeling, "MAX_CARRIED_CHANGES", 3)
 
 
 @pytest.fixture

@@ -59,7 +59,7 @@ def test_a_malformed_line_fails_its_dataset_alone_and_is_named(spark, datasets,
         ("k8", True, 30, 1, 3, 56, 56),
         ("path a+b", True, 2, 1, 3, 0, 0),
     ]
-    assert rows(spark.read.parquet(str(tmp_path / "out/malformed_lines"))) == [("broken", "edges.txt", "u,v", "not_integer", 1)]
+    assert rows(spark.read.parquet(str(tmp_path / "out/malformed_lines"))) == [("broken", "edges.txt", "u,v", "not_integer")]
     assert "dataset 'broken' failed" in caplog.text and "'u,v'" in caplog.text
     with pytest.raises(FileExistsError):
         estimates_job(spark, 1, 3, datasets, str(tmp_path / "out"))

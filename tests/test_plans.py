@@ -9,7 +9,7 @@ from tests import brute_force
 from tests.helpers import MAX_ID, MIN_ID, final_plan, frame, item_frame, rows
 from trisketch.plans import skew
 from trisketch.plans.components import connected_components
-from trisketch.plans.prefix import running_leaders, running_totals, with_quantile_block
+from trisketch.plans.prefix import running_leaders, running_totals
 from trisketch.plans.ranking import nth_smallest, top_rows
 from trisketch.plans.scratch import Scratch, materialize, scratch_path, scratch_scope
 from trisketch.sources.files import Files
@@ -83,8 +83,7 @@ def test_nth_smallest_with_ties_and_close_values(spark):
 def test_running_totals_carry_across_blocks(spark, as_if_large):
     keys = sorted({MIN_ID, MAX_ID - 1, MAX_ID, *random.Random(1).sample(range(-500, 500), 200)})
     table = Scratch.write(frame(spark, [(key, key % 7) for key in keys], "key BIGINT, value BIGINT"), "keys")
-    blocked = with_quantile_block(table, "key")
-    running = running_totals(blocked, {"so_far": "value"}, ["key"], F.col("block"))
+    running = running_totals(table, {"so_far": "value"}, ["key"])
     assert rows(running.select("key", "so_far")) == list(zip(keys, accumulate(key % 7 for key in keys)))
 
 

@@ -19,7 +19,6 @@ from trisketch.sources.files import join_path
 INTERCEPT = "(intercept)"
 REGULARIZATION = 1e-3
 CONVERGENCE_TOLERANCE = 1e-5
-SCORE_BLOCKS = 10_000
 
 
 @dataclass(frozen=True)
@@ -70,7 +69,7 @@ def score_quality(scored: DataFrame, label: str) -> DataFrame:
         .groupBy("score")
         .agg(F.count_if(F.col(label) == 1).alias("positives"), F.count_if(F.col(label) == 0).alias("negatives"))
     )
-    ranked = running_totals(ties, {"negatives_so_far": "negatives"}, ["score"], F.floor(F.col("score") * SCORE_BLOCKS))
+    ranked = running_totals(Scratch.write(ties, "score-ties"), {"negatives_so_far": "negatives"}, ["score"])
     rows = F.col("positives") + F.col("negatives")
     outranked = F.col("positives") * (F.col("negatives_so_far") - F.col("negatives") / 2)
     return ranked.agg(

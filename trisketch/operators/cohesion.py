@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.functions.stats import total
+from trisketch.functions.stats import or_zero, total
 from trisketch.operators.edges import both_directions, canonical_edges
 from trisketch.operators.graph import Graph
-from trisketch.plans.combine import add_up, count_by, side_by_side
+from trisketch.plans.combine import add_up, count_by, side_by_side, stack
 from trisketch.plans.components import connected_components
-from trisketch.plans.peeling import core_levels
+from trisketch.plans.peeling import group_levels
 from trisketch.plans.scratch import materialize
-from trisketch.plans.skew import lookup
 
 SIDES = ("ab", "ac", "bc")
 
@@ -33,10 +32,9 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 
     ``core`` is the greatest ``k`` for which the vertex is in a set where each has ``k`` neighbours in the set.
     """
-    levels = core_levels(Graph.from_raw(edges).edges, ("u", "v")).frame
-    return levels.select(
-        F.col("member").alias("vertex"), F.col("n_groups").alias("degree"), F.col("level").cast("int").alias("core")
-    )
+    levels = group_levels(materialize(canonical_edges(edges), "edges"), ("u", "v"))
+    ends = both_directions(levels, "level")
+    return ends.groupBy("vertex").agg(F.count("*").alias("degree"), F.max("level").cast("int").alias("core"))
 
 
 def k_truss(edges: DataFrame, k: int) -> DataFrame:
@@ -44,18 +42,16 @@ def k_truss(edges: DataFrame, k: int) -> DataFrame:
     if k < 3:
         raise ValueError(f"k must be at least 3, got {k}")
     numbered, triangles = _numbered_triangles(edges)
-    levels = core_levels(triangles, SIDES, only=k - 2)
-    survivors = levels.frame.where(F.col("level") > 0).select("member")
-    for side in SIDES:
-        triangles = lookup(triangles, survivors.toDF(side), [side], levels.rows, "left_semi")
-    return add_up(["edge"], numbered, _support(triangles)).where(F.col("support") > 0).drop("edge")
+    survivors = group_levels(triangles, SIDES, only=k - 2)
+    return add_up(["edge"], numbered, _support(survivors)).where(F.col("support") > 0).drop("edge")
 
 
 def truss_decomposition(edges: DataFrame) -> DataFrame:
     """``u, v, trussness``: the greatest ``k`` whose ``k_truss`` holds the edge; 2 if it is in no triangle."""
     numbered, triangles = _numbered_triangles(edges)
-    levels = core_levels(triangles, SIDES).frame.select(F.col("member").alias("edge"), "level")
-    return add_up(["edge"], numbered, levels).select("u", "v", (F.col("level") + 2).cast("int").alias("trussness"))
+    levels = group_levels(triangles, SIDES).select(F.explode(F.array(*SIDES)).alias("edge"), "level")
+    trussness = (or_zero(F.max("level")) + 2).cast("int").alias("trussness")
+    return stack(numbered, levels).groupBy("edge").agg(F.max("u").alias("u"), F.max("v").alias("v"), trussness).drop("edge")
 
 
 def triangle_communities(edges: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.functions.parsing import EDGE_PROBLEMS, parse_edge_lines
-from trisketch.plans.combine import count_by
 from trisketch.plans.scratch import Scratch
 from trisketch.plans.skew import lookup
 
@@ -35,6 +34,16 @@ def edge_file_validation(lines: DataFrame) -> DataFrame:
     return parse_edge_lines(lines).groupBy("dataset", "file_name").agg(*figures)
 
 
+def parse_once(lines: DataFrame) -> Scratch:
+    """Store ``dataset, file_name, line, u, v, problem``, so that no later step parses the text again.
+
+    Only malformed lines keep their ``file_name`` and ``line``. The metric ``malformed`` counts them.
+    """
+    parsed = parse_edge_lines(lines.select("dataset", "file_name", "line"))
+    if_malformed = {name: F.when(F.col("problem").isNotNull(), F.col(name)) for name in ("file_name", "line")}
+    return Scratch.write(parsed.withColumns(if_malformed), "parsed-lines", malformed=F.count("problem"))
+
+
 @dataclass(frozen=True)
 class CheckedDatasets:
     """Several datasets, of which those with a malformed line have failed."""
@@ -43,32 +52,26 @@ class CheckedDatasets:
     status: DataFrame
     # ``dataset, u, v`` for every line of the datasets that are ok.
     edges: DataFrame
-    # ``dataset, file_name, line, problem, n_lines`` for every different malformed line.
+    # ``dataset, file_name, line, problem`` for every malformed line.
     malformed: DataFrame
 
 
 def check_datasets(lines: DataFrame) -> CheckedDatasets:
     """Parse many datasets at once. A malformed line fails its own dataset only, and is named in the log."""
-    parsed = parse_edge_lines(lines)
-    bad = F.col("problem").isNotNull()
-    # The good lines of a dataset collapse into one row.
-    keys = ["dataset", *(F.when(bad, F.col(name)).alias(name) for name in ("file_name", "line")), "problem"]
-    tally = Scratch.write(count_by(parsed, keys, "n_lines"), "line-check", malformed=F.count("problem"))
-    malformed = tally.frame.where(bad)
-
+    parsed = parse_once(lines)
     ok = F.count("problem") == 0
-    status = tally.frame.groupBy("dataset").agg(ok.alias("ok"), F.when(ok, F.sum("n_lines")).alias("n_edges"))
-    edges = parsed.select("dataset", "u", "v")
-    if tally.metrics["malformed"]:
-        _log_failures(malformed)
-        failed = malformed.select("dataset").distinct()
-        edges = lookup(edges, failed, ["dataset"], tally.metrics["malformed"], "left_anti")
+    status = parsed.frame.groupBy("dataset").agg(ok.alias("ok"), F.when(ok, F.count("*")).alias("n_edges"))
+    edges = parsed.frame.select("dataset", "u", "v")
+    malformed = parsed.frame.where(F.col("problem").isNotNull()).drop("u", "v")
+    if parsed.metrics["malformed"]:
+        example = F.min(F.struct("file_name", "line", "problem")).alias("example")
+        failures = Scratch.write(malformed.groupBy("dataset").agg(F.count("*").alias("n"), example), "failures")
+        _log_failures(failures.frame)
+        edges = lookup(edges, failures.frame.select("dataset"), ["dataset"], failures.rows, "left_anti")
     return CheckedDatasets(status, edges, malformed)
 
 
-def _log_failures(malformed: DataFrame) -> None:
-    failures = malformed.groupBy("dataset").agg(F.sum("n_lines"), F.min(F.struct("file_name", "line", "problem")))
-    for dataset, n_lines, (file_name, line, problem) in failures.orderBy("dataset").take(LOGGED_FAILURES):
-        logger.warning(
-            "dataset %r failed: %d malformed line(s), such as %.200r (%s) in %s", dataset, n_lines, line, problem, file_name
-        )
+def _log_failures(failures: DataFrame) -> None:
+    message = "dataset %r failed: %d malformed line(s), such as %.200r (%s) in %s"
+    for dataset, count, example in failures.orderBy("dataset").take(LOGGED_FAILURES):
+        logger.warning(message, dataset, count, example.line, example.problem, example.file_name)

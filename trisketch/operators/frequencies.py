@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from trisketch.functions.stats import normalized_f2, total, wide_square
 from trisketch.plans.combine import count_by
-from trisketch.plans.prefix import running_totals, sequence_block
+from trisketch.plans.prefix import running_totals
 from trisketch.plans.ranking import top_rows
-from trisketch.plans.scratch import materialize
+from trisketch.plans.scratch import Scratch
 
 DEFAULT_THRESHOLD = 10_000_000
 RANKS_PER_CHUNK = 65_536
@@ -113,7 +113,7 @@ def admit_batches(sizes: DataFrame, threshold: int, by: Sequence[str] = ()) -> D
     """
     if threshold < 0:
         raise ValueError(f"threshold must not be negative, got {threshold}")
-    running = running_totals(sizes, {"so_far": "n_total"}, ["batch_id"], sequence_block("batch_id"), by)
+    running = running_totals(Scratch.write(sizes, "batch-sizes"), {"so_far": "n_total"}, ["batch_id"], by)
     return running.withColumn("admitted", F.col("so_far") - F.col("n_total") < threshold).drop("so_far")
 
 
@@ -124,7 +124,7 @@ def take_until(batches: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFr
     number, so the rows themselves are only filtered, never shuffled.
     """
     counted = occurrences(batches, ["batch_id"], "freq")
-    sizes = materialize(counted.groupBy("batch_id").agg(F.sum("freq").alias("n_total")), "batch-sizes")
+    sizes = counted.groupBy("batch_id").agg(F.sum("freq").alias("n_total"))
     last = admit_batches(sizes, threshold).where("admitted").agg(F.max("batch_id")).first()[0]
     return counted.where(F.col("batch_id") <= F.lit(last))
 

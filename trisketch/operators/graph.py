@@ -4,6 +4,8 @@ Edges point from their lower-degree end to their higher-degree end (Suri and Vas
 triangles and the curse of the last reducer", 2011). No vertex then points at more than ``sqrt(2m)``
 others, however many neighbours it has, so these forward lists are safe to hold as arrays. A triangle is
 found exactly once, by intersecting the forward lists of its two lower vertices.
+
+Keys list the vertex before the graph, because Spark sorts fastest when the first key tells rows apart.
 """
 
 from __future__ import annotations
@@ -57,12 +59,12 @@ class Graph:
         """The vertices whose edges must be spread over several tasks, or None if there is none."""
         if not is_hot(self._degrees.metrics["highest"]):
             return None
-        return hot_keys(self.degrees, [*self.by, "vertex"], F.col("degree"))
+        return hot_keys(self.degrees, ["vertex", *self.by], F.col("degree"))
 
     def join_vertices(self, rows: DataFrame, table: DataFrame, end: str, how: str = "inner") -> DataFrame:
         """Join column ``end`` of edge-like ``rows`` to a narrow ``table`` with one row per ``vertex``."""
         keyed = table.withColumnRenamed("vertex", end)
-        return lookup(rows, keyed, [*self.by, end], self.n_vertices, how, lambda: self.hubs)
+        return lookup(rows, keyed, [end, *self.by], self.n_vertices, how, lambda: self.hubs)
 
     def edges_with_degrees(self) -> DataFrame:
         """The edges with ``degree_u`` and ``degree_v``."""
@@ -87,7 +89,7 @@ class Graph:
         if labelled:
             probe += [F.get("label_list", "position").alias("ab"), F.slice("label_list", after, length).alias("rest_labels")]
         met = salted_join(
-            middles.select(*by, "a", "b", *probe), lists.withColumnRenamed("a", "b"), [*by, "b"], self.hubs
+            middles.select(*by, "a", "b", *probe), lists.withColumnRenamed("a", "b"), ["b", *by], self.hubs
         )
         closed = met.withColumn("c", F.explode(F.array_intersect("vertex_list", "rest")))
         if not labelled:
@@ -110,22 +112,22 @@ class Graph:
         return (
             self.edges_with_degrees()
             .select(*self.by, lower.alias("a"), arc.alias("arc"))
-            .repartition(task_count(self.edges.sparkSession, self.n_edges), *self.by, "a")
-            .groupBy(*self.by, "a")
+            .repartition(task_count(self.edges.sparkSession, self.n_edges), "a", *self.by)
+            .groupBy("a", *self.by)
             .agg(F.sort_array(F.collect_list("arc")).alias("arcs"))
             .select(*self.by, "a", *(F.col(f"arcs.{field}").alias(f"{field}_list") for field in fields))
         )
 
 
-def edges_touching(simple_edges: DataFrame, pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def edges_touching(edges: DataFrame, pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The edges that share an end with one of the ``u, v`` pairs.
 
     Every triangle on such a pair has its other two sides among them, so the rest of a graph can be left
     out of a search that is only about the pairs.
     """
     ends = Scratch.write(edge_ends(pairs, by).distinct(), "pair-ends")
-    marked = simple_edges
+    marked = edges
     for end in ("u", "v"):
         table = ends.frame.select(*by, F.col("vertex").alias(end), F.lit(True).alias(f"touches_{end}"))
-        marked = lookup(marked, table, [*by, end], ends.rows, "left")
-    return marked.where(F.col("touches_u") | F.col("touches_v")).select(*simple_edges.columns)
+        marked = lookup(marked, table, [end, *by], ends.rows, "left")
+    return marked.where(F.col("touches_u") | F.col("touches_v")).select(*edges.columns)

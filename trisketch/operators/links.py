@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.functions.stats import or_zero, ratio
-from trisketch.operators.edges import canonical_edges
+from trisketch.operators.edges import ordered_edges, vertex_degrees
 from trisketch.operators.graph import Graph, edges_touching
 from trisketch.plans.combine import add_up, stack
-from trisketch.plans.scratch import Scratch, materialize
+from trisketch.plans.scratch import Scratch
 from trisketch.plans.skew import lookup
 
 # Flags in the label of a pair, which can be both.
@@ -17,16 +17,16 @@ EDGE = 1
 CANDIDATE = 2
 
 
-def pair_structure(graph: Graph, pairs: DataFrame) -> Scratch:
+def pair_structure(edges: DataFrame, pairs: DataFrame) -> Scratch:
     """``u, v, is_edge, common_neighbors, degree_u, degree_v, jaccard`` for every different pair, ``u < v``.
 
     Listing the neighbours of both ends would copy a hub's neighbours once for each of its pairs. Instead
     the pairs join the graph as flagged edges: a common neighbour is then a triangle on the pair whose
     other two sides are real, and the triangle search never expands a hub.
     """
-    candidates = materialize(canonical_edges(pairs), "candidates")
+    candidates = ordered_edges(pairs.select("u", "v"))
     flagged = stack(
-        edges_touching(graph.edges, candidates).withColumn("label", F.lit(EDGE)),
+        edges_touching(ordered_edges(edges.select("u", "v")), candidates).withColumn("label", F.lit(EDGE)),
         candidates.withColumn("label", F.lit(CANDIDATE)),
     )
     joint = Graph(flagged.groupBy("u", "v").agg(F.bit_or("label").alias("label")))
@@ -41,9 +41,10 @@ def pair_structure(graph: Graph, pairs: DataFrame) -> Scratch:
         joint.edges.where(F.col("label") >= CANDIDATE),
         sides.where("closes").select("u", "v", F.lit(1).alias("common_neighbors")),
     )
+    # Every edge at a pair's end is in the joint graph, so these degrees are those of the whole graph.
+    degrees = vertex_degrees(joint.edges.where(F.col("label") != CANDIDATE))
     for end in ("u", "v"):
-        # The pairs have hot ends of their own, which need not be the graph's hubs.
-        counted = lookup(counted, graph.degrees.toDF(end, f"degree_{end}"), [end], graph.n_vertices, "left")
+        counted = joint.join_vertices(counted, degrees.withColumnRenamed("degree", f"degree_{end}"), end, "left")
     either = F.col("degree_u") + F.col("degree_v") - F.col("common_neighbors")
     described = counted.fillna(0, ["degree_u", "degree_v"]).select(
         "u",
@@ -62,7 +63,7 @@ def with_pair_structure(edges: DataFrame, pairs: DataFrame) -> DataFrame:
 
     They are null where an end is null or the ends are equal. An id outside the graph has no neighbours.
     """
-    structure = pair_structure(Graph.from_raw(edges), pairs)
+    structure = pair_structure(edges, pairs)
     ordered = pairs.withColumns({"u": F.least("u", "v"), "v": F.greatest("u", "v")})
     return lookup(ordered, structure.frame, ["u", "v"], structure.rows, "left")
 

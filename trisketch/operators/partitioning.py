@@ -13,7 +13,7 @@ from trisketch.operators.clustering import triangle_sides
 from trisketch.operators.edges import both_directions
 from trisketch.operators.graph import Graph
 from trisketch.plans.combine import add_up, count_by, stack
-from trisketch.plans.prefix import running_totals, with_quantile_block
+from trisketch.plans.prefix import running_totals
 from trisketch.plans.ranking import top_rows
 from trisketch.plans.scratch import Scratch, materialize
 from trisketch.validation import require_positive
@@ -46,7 +46,7 @@ def _cluster(graph: Graph, triangles: DataFrame, passes: int, seed: int) -> Data
 def _positions(rows: DataFrame, key: Column, *by: str) -> DataFrame:
     """Add ``position``, from 1 within each group, by ascending numeric ``key``."""
     keyed = Scratch.write(rows.withColumns({"key": key, "one": F.lit(1)}), "ordered-vertices")
-    return running_totals(with_quantile_block(keyed, "key"), {"position": "one"}, ["key", "vertex"], F.col("block"), by)
+    return running_totals(keyed, {"position": "one"}, ["key", "vertex"], by)
 
 
 def _with_corner_groups(graph: Graph, triangles: DataFrame, assignment: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trisketch.functions.stats import normalized_f2, total, wide_product, wide_square
 from trisketch.operators.frequencies import item_frequencies
 from trisketch.plans.combine import add_up, stack
-from trisketch.plans.prefix import running_totals, with_quantile_block
+from trisketch.plans.prefix import running_totals
 from trisketch.plans.scratch import Scratch
 from trisketch.plans.skew import lookup
 
@@ -36,12 +36,7 @@ def _range_sums(values: DataFrame, columns: Sequence[str], ranges: DataFrame) ->
     bounds = proper.select("range_id", F.expr("stack(2, lo, -1, hi, 1) AS (item, side)"))
     points = stack(values.withColumn("side", F.lit(0)), bounds.select("item", "side").distinct())
     points = Scratch.write(points, "range-points", n_total=total(columns[0]))
-    running = running_totals(
-        with_quantile_block(points, "item"),
-        {f"{name}_so_far": name for name in columns},
-        ["item", "side"],
-        F.col("block"),
-    )
+    running = running_totals(points, {f"{name}_so_far": name for name in columns}, ["item", "side"])
     signed = ((F.col("side") * F.col(f"{name}_so_far")).alias(name) for name in columns)
     at_bounds = Scratch.write(running.where(F.col("side") != 0).select("item", "side", *signed), "range-bounds")
     terms = lookup(bounds, at_bounds.frame, ["item", "side"], at_bounds.rows).select("range_id", *columns)

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from trisketch.functions.hashing import DEFAULT_PRIME, DEFAULT_SEED, HashParams, HashRow
 from trisketch.functions.stats import normalized_f2, or_zero, upper_median, wide_square
 from trisketch.operators.frequencies import occurrences
-from trisketch.plans import skew
 from trisketch.plans.combine import add_up
+from trisketch.plans.skew import fits_broadcast
 from trisketch.validation import require_positive
 
 CELL = ("row_id", "bucket")
@@ -183,7 +183,7 @@ def estimate_frequencies(sketch: DataFrame, items: DataFrame, spec: SketchSpec,
     the upper median of the readings. ``est_middle`` is the reading of the middle row alone, which shows
     what the other rows are worth.
     """
-    if not by and spec.depth * spec.width <= skew.BROADCAST_ROWS:
+    if not by and fits_broadcast(spec.depth * spec.width):
         read = _readings_from_array(sketch, items, spec)
     else:
         different = items.groupBy(*items.columns).agg(F.count("*").alias("_copies"))

@@ -1,79 +1,112 @@
-"""Core levels of the members of small fixed-size groups: vertices in edges, or edges in triangles.
+"""Core levels of small fixed-size groups: of edges over their vertices, or of triangles over their edges.
 
-A member's level is the greatest ``k`` such that it lies in ``k`` groups whose members all have level ``k`` or
-more. Starting from the number of its groups, every member repeatedly lowers its level to the h-index of
-its groups' weakest members, and all levels settle together (Sariyüce, Seshadhri and Pinar, "Local
-algorithms for hierarchical dense subgraph discovery", 2018).
+A member's level is the greatest ``k`` such that it lies in ``k`` groups of level ``k`` or more, and a group's
+level is that of its weakest member. Starting from the number of its groups, every member repeatedly
+lowers its level towards the h-index of its groups' levels, so all levels settle together (Sariyüce,
+Seshadhri and Pinar, "Local algorithms for hierarchical dense subgraph discovery", 2018).
+
+The first passes change most members and rewrite the groups with their members' levels. The many later
+passes change few: these changes are broadcast over the stored groups, and only the members that they
+affect are shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.functions.stats import total
 from trisketch.plans.combine import count_by, stack
 from trisketch.plans.scratch import Scratch
-from trisketch.plans.skew import hot_keys, is_hot, lookup
+from trisketch.plans.skew import fits_broadcast, hot_keys, is_hot, lookup
+
+# Beyond this many changed members, their levels are written into the groups instead of being carried.
+MAX_CARRIED_CHANGES = 50_000
+# A member counts its groups at these levels, relative to its own. Counters add up before the shuffle,
+# where the exact h-index would need a hub's groups sorted, and they take hardly more passes.
+PROBED_LEVELS = ("own", "own - 1", "own - 2", "own - 3", "own * 3 div 4", "own div 2", "own div 4", "floor(sqrt(own))")
+
+
+def group_levels(groups: DataFrame, members: Sequence[str], only: int | None = None) -> DataFrame:
+    """``*members, level`` for the rows of the stored table ``groups``. The loop runs until nothing changes.
+
+    With ``only``, just the groups that reach that level are returned, which takes fewer passes.
+    """
+    counts = count_by(groups.select(F.explode(F.array(*members)).alias("member")), ["member"], "n_groups")
+    start = counts.selectExpr("*", f"{_limited('n_groups', only)} AS level", "n_groups AS previous")
+    changes = Scratch.write(start, "levels", most=F.max("n_groups"))
+    hot = hot_keys(changes.frame, ["member"], F.col("n_groups")) if is_hot(changes.metrics["most"]) else None
+    groups = groups.selectExpr(*members, *(f"bigint(NULL) AS level_{name}" for name in members))
+    n_members, stored = changes.rows, None
+
+    # An upper bound on the rows of ``_unsettled_members``, which is 0 once a pass has changed nothing.
+    unsettled, reach = n_members, F.expr(f"sum(if(level < previous, n_groups * {len(members)}, 0))")
+    while unsettled:
+        current, outdated = _with_changes(groups, members, changes, hot), [changes]
+        if changes.rows > MAX_CARRIED_CHANGES:
+            outdated.append(stored)
+            stored = Scratch.write(current.where(f"{_least('level', members)} > 0").select(*groups.columns), "groups")
+            groups = stored.frame
+            votes = _votes(groups, members)
+        else:
+            votes = _votes(current, members)
+            if unsettled < n_members and fits_broadcast(unsettled):
+                votes = lookup(votes, _unsettled_members(current, members), ["member"], unsettled, "left_semi")
+            votes = stack(votes, changes.frame.selectExpr("member", "level AS own"))
+        changes = Scratch.write(_lower_levels(votes, only), "levels", reach=reach)
+        unsettled = changes.metrics["reach"]
+        for table in filter(None, outdated):
+            table.discard()
+
+    settled = _with_changes(groups, members, changes, hot)
+    return settled.selectExpr(*members, f"{_least('level', members)} AS level").where("level > 0")
+
+
+def _least(prefix: str, members: Sequence[str]) -> str:
+    return f"least({', '.join(f'{prefix}_{name}' for name in members)})"
+
+
+def _limited(level: str, only: int | None) -> str:
+    return level if only is None else f"if({level} >= {only}, {only}L, 0L)"
+
+
+def _with_changes(groups: DataFrame, members: Sequence[str], changes: Scratch, hot: DataFrame | None) -> DataFrame:
+    """The groups with ``level_<member>`` after the last pass and ``previous_<member>`` before it."""
+    columns = []
+    for name in members:
+        table = changes.frame.selectExpr(f"member AS {name}", f"level AS new_{name}", f"previous AS old_{name}")
+        groups = lookup(groups, table, [name], changes.rows, "left", lambda: hot)
+        columns.append(f"coalesce(new_{name}, level_{name}) AS level_{name}")
+        columns.append(f"coalesce(old_{name}, level_{name}) AS previous_{name}")
+    return groups.selectExpr(*members, *columns)
+
+
+def _votes(groups: DataFrame, members: Sequence[str]) -> DataFrame:
+    """``member, own, weakest``: one row per group and member, with the member's level and the group's."""
+    each = ", ".join(f"struct({name} AS member, level_{name} AS own)" for name in members)
+    return groups.selectExpr(f"inline(array({each}))", f"{_least('level', members)} AS weakest")
+
+
+def _unsettled_members(groups: DataFrame, members: Sequence[str]) -> DataFrame:
+    """The members that the last pass lowered, or that counted on a group which it took below their level."""
+    now, before = _least("level", members), _least("previous", members)
+    lowered = {name: f"level_{name} < previous_{name}" for name in members}
+    each = ", ".join(
+        f"if({lowered[name]} OR {now} < level_{name} AND level_{name} <= {before}, {name}, NULL)" for name in members
+    )
+    return groups.where(" OR ".join(lowered.values())).selectExpr(f"explode(array({each})) AS member")
 
 
-def core_levels(groups: DataFrame, members: Sequence[str], only: int | None = None) -> Scratch:
-    """``member, n_groups, level`` for every id in the ``members`` columns of the stored table ``groups``.
+def _lower_levels(votes: DataFrame, only: int | None) -> DataFrame:
+    """``member, n_groups, level, previous`` for the members that their votes lower or that are carried.
 
-    With ``only``, just that level is decided, which takes fewer passes: a member gets it or gets 0. The
-    loop runs until nothing changes. Once few members change, only their neighbours are looked at again.
+    A row without ``weakest`` carries its member over. If ``c`` of a member's groups reach level ``t``, its
+    level is either below ``t`` or at most ``c``.
     """
-    every_member = F.explode(F.array(*members)).alias("member")
-    weakest = F.least(*(f"level_{name}" for name in members)).alias("weakest")
-    strongest_first = Window.partitionBy("member").orderBy(F.desc("weakest")).rowsBetween(Window.unboundedPreceding, 0)
-    supported = F.least("weakest", F.sum("n").over(strongest_first))
-    dropped = F.col("level") < F.col("previous")
-
-    def limited(level: Column) -> Column:
-        return (level if only is None else F.when(level >= only, only).otherwise(0)).alias("level")
-
-    counts = count_by(groups.select(every_member), ["member"], "n_groups")
-    start = Scratch.write(counts.select("*", limited(F.col("n_groups"))), "levels", most=F.max("n_groups"))
-
-    @cache
-    def busiest() -> DataFrame | None:
-        return hot_keys(start.frame, ["member"], F.col("n_groups")) if is_hot(start.metrics["most"]) else None
-
-    def with_levels(rows: DataFrame, levels: Scratch) -> DataFrame:
-        table = levels.frame.select("member", "level")
-        for name in members:
-            rows = lookup(rows, table.toDF(name, f"level_{name}"), [name], levels.rows, find_hot=busiest)
-        return rows
-
-    def groups_of(wanted: DataFrame, at_most: int) -> DataFrame:
-        return lookup(groups.select("*", every_member), wanted, ["member"], at_most, "left_semi", busiest)
-
-    def votes(levels: Scratch) -> DataFrame:
-        reach = levels.metrics.get("disturbed_groups", levels.rows) * len(members)
-        if reach >= levels.rows:
-            return with_levels(groups, levels).select(every_member, weakest)
-        neighbors = groups_of(levels.frame.where(dropped).select("member"), reach).select(every_member)
-        return with_levels(groups_of(neighbors, reach), levels).select("member", weakest)
-
-    levels = start
-    while True:
-        tallies = count_by(votes(levels), ["member", "weakest"], "n")
-        lowered = (
-            stack(tallies, levels.frame.select("member", "n_groups", "level"))
-            .withColumn("supported", F.when(F.col("n").isNotNull(), supported))
-            .groupBy("member")
-            .agg(
-                F.max("n_groups").alias("n_groups"),
-                limited(F.coalesce(F.max("supported"), F.max("level"))),
-                F.max("level").alias("previous"),
-            )
-        )
-        outdated = levels
-        levels = Scratch.write(lowered, "levels", disturbed_groups=total(F.when(dropped, F.col("n_groups"))))
-        if outdated is not start:
-            outdated.discard()
-        if not levels.metrics["disturbed_groups"]:
-            return levels
+    probes = PROBED_LEVELS if only is None else PROBED_LEVELS[:1]
+    bounds = ", ".join(f"greatest({level} - 1, count_if(weakest >= {level}))" for level in probes)
+    level = _limited(f"if(count(weakest) = 0, own, least(own, {bounds}))", only)
+    figures = (f"{level} AS level", "count(weakest) AS n_groups", "count(*) > count(weakest) AS carried")
+    lowered = votes.groupBy("member", "own").agg(*map(F.expr, figures))
+    return lowered.where("level < own OR carried").selectExpr("member", "n_groups", "level", "own AS previous")

@@ -10,51 +10,39 @@ from pyspark.sql import functions as F
 
 from trisketch.functions.stats import or_zero
 from trisketch.plans.ranking import top_rows
-from trisketch.plans.scratch import Scratch
+from trisketch.plans.scratch import Written
 from trisketch.plans.skew import task_count
 
-SEQUENCE_BLOCK_BITS = 16
-MAX_QUANTILE_BLOCKS = 20_000
+MAX_BLOCKS = 20_000
 
 
-def sequence_block(column: str) -> Column:
-    """Blocks of 65,536 consecutive values, for keys that count upwards, such as batch numbers."""
-    return F.shiftright(column, SEQUENCE_BLOCK_BITS)
-
+def running_totals(table: Written, totals: Mapping[str, str], order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Add, for each ``name: column`` in ``totals``, the column's sum up to and including the row.
 
-def with_quantile_block(table: Scratch, column: str) -> DataFrame:
-    """Add ``block``, which rises with a numeric key of any distribution and splits the rows evenly."""
-    blocks = min(task_count(table.frame.sparkSession, table.rows), MAX_QUANTILE_BLOCKS)
-    if blocks == 1:
-        return table.frame.withColumn("block", F.lit(0))
-    cuts = table.frame.approxQuantile(column, [i / blocks for i in range(1, blocks)], 0.25 / blocks)
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
-    return Bucketizer(splits=splits, inputCol=column, outputCol="block").transform(table.frame)
+    ``order`` must order each group totally, and its first column must be a number that is never null. A
+    table too large for one task is cut into blocks at that column's quantiles. Rows are summed within
+    their block, and only one subtotal per block is carried across a group.
+    """
 
+    def summed_within(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return rows.withColumns({name: or_zero(F.sum(column).over(so_far)) for name, column in totals.items()})
 
-def running_totals(
-    rows: DataFrame,
-    totals: Mapping[str, str],
-    order: Sequence[str],
-    block: Column,
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """Add, for each ``name: column`` in ``totals``, the column's sum up to and including the row.
+    blocks = min(task_count(table.frame.sparkSession, table.rows), MAX_BLOCKS)
+    if blocks == 1:
+        return summed_within(table.frame, by)
 
-    ``order`` must order each group totally, and ``block`` must never fall along it. Rows are summed
-    within their block; only one subtotal per block is carried across a group.
-    """
-    blocked = rows.withColumn("_block", block)
+    cuts = table.frame.approxQuantile(order[0], [i / blocks for i in range(1, blocks)], 0.25 / blocks)
+    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    blocked = Bucketizer(splits=splits, inputCol=order[0], outputCol="_block").transform(table.frame)
     keys = [*by, "_block"]
-    within = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-
     subtotals = blocked.groupBy(*keys).agg(*(F.sum(column).alias(name) for name, column in totals.items()))
+    earlier = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = subtotals.select(*keys, *(F.sum(name).over(earlier).alias(f"_carry_{name}") for name in totals))
-    local = blocked.withColumns({name: F.sum(column).over(within) for name, column in totals.items()})
     return (
-        local.join(carried, keys)
-        .withColumns({name: or_zero(name) + or_zero(f"_carry_{name}") for name in totals})
+        summed_within(blocked, keys)
+        .join(carried, keys)
+        .withColumns({name: F.col(name) + or_zero(f"_carry_{name}") for name in totals})
         .drop("_block", *(f"_carry_{name}" for name in totals))
     )
 

@@ -56,13 +56,28 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             files.remove(path)
 
 
+def write_observed(frame: DataFrame, path: str, **metrics: Column) -> tuple[int, dict[str, Any]]:
+    """Write a new Parquet table, and return its number of rows and the ``metrics`` aggregates of that pass."""
+    observation = Observation()
+    figures = (column.alias(key) for key, column in {"rows": F.count("*"), **metrics}.items())
+    frame.observe(observation, *figures).write.parquet(path)
+    observed = dict(observation.get)
+    return observed.pop("rows"), observed
+
+
 @dataclass(frozen=True)
-class Scratch:
-    """A written intermediate table, with the figures observed while it was written."""
+class Written:
+    """A table as read back from storage, with the figures observed while it was written."""
 
     frame: DataFrame
     rows: int
     metrics: dict[str, Any]
+
+
+@dataclass(frozen=True)
+class Scratch(Written):
+    """A written intermediate table."""
+
     _path: str
 
     @classmethod
@@ -70,11 +85,8 @@ class Scratch:
         """Run ``frame`` now and keep its rows. ``metrics`` are aggregates taken in the same pass."""
         spark = frame.sparkSession
         path = scratch_path(spark, name)
-        observation = Observation()
-        figures = (column.alias(key) for key, column in {"rows": F.count("*"), **metrics}.items())
-        frame.observe(observation, *figures).write.parquet(path)
-        observed = dict(observation.get)
-        return cls(spark.read.schema(frame.schema).parquet(path), observed.pop("rows"), observed, path)
+        rows, observed = write_observed(frame, path, **metrics)
+        return cls(spark.read.schema(frame.schema).parquet(path), rows, observed, path)
 
     def discard(self) -> None:
         """Free the table's space, once nothing will read it again."""

@@ -20,7 +20,7 @@ MAX_SALTS = 100_000
 SAMPLED_ROWS_PER_SALT = 50
 # The range of rows per task for steps whose cost lies in computing rather than in bytes.
 MIN_TASK_ROWS = 20_000
-MAX_TASK_ROWS = 4_000_000
+MAX_TASK_ROWS = 2_000_000
 MAX_TASKS = 500_000
 
 
@@ -30,6 +30,11 @@ def task_count(spark: SparkSession, rows: int) -> int:
     return min(max(busy, rows // MAX_TASK_ROWS + 1), MAX_TASKS)
 
 
+def fits_broadcast(rows: int) -> bool:
+    """Whether a narrow table of this many rows is small enough to send to every executor."""
+    return rows <= BROADCAST_ROWS
+
+
 def is_hot(rows: int | None) -> bool:
     """Whether a key with this many rows needs splitting."""
     return rows is not None and rows > ROWS_PER_SALT
@@ -51,23 +56,28 @@ def sample_hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
 
 def salted_join(
-    facts: DataFrame, table: DataFrame, on: Sequence[str], hot: DataFrame | None, how: str = "inner"
+    facts: DataFrame, table: DataFrame, on: Sequence[str], hot: DataFrame | None, how: str = "inner", hashed: bool = False
 ) -> DataFrame:
-    """Join distinct ``facts`` to a ``table`` with one row per key, spreading the ``hot`` keys.
+    """Join ``facts`` to a ``table`` with one row per key, spreading the ``hot`` keys.
 
-    A fact with a hot key takes a salt from the hash of its whole row, and the table's row for that key
-    is copied once per salt. Other keys are neither split nor copied. ``how`` is an inner or left join
-    (outer, semi or anti).
+    A fact with a hot key takes its salt from its whole row and its input partition, which spreads even
+    copies of one row and stays the same when a task runs again. The table's row for that key is copied
+    once per salt. Other keys are neither split nor copied. ``how`` is inner, left, left semi or left anti.
     """
     on = list(on)
+
+    def join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+        return left.join(right.hint("shuffle_hash") if hashed else right, keys, how)
+
     if hot is None:
-        return facts.join(table, on, how)
+        return join(facts, table, on)
     salts = F.broadcast(hot.toDF(*on, "_salts"))
-    salt = F.when(F.col("_salts").isNotNull(), F.pmod(F.hash(*facts.columns), "_salts")).otherwise(0)
+    row_hash = F.hash(F.spark_partition_id(), *facts.columns)
+    salt = F.when(F.col("_salts").isNotNull(), F.pmod(row_hash, "_salts")).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
     spread = facts.join(salts, on, "left").select(*facts.columns, salt.alias("_salt"))
     copied = table.join(salts, on, "left").select(*table.columns, every_salt.alias("_salt"))
-    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+    return join(spread, copied, [*on, "_salt"]).drop("_salt")
 
 
 def lookup(
@@ -82,6 +92,9 @@ def lookup(
 
     ``find_hot`` supplies the hot keys where the caller knows them. By default ``facts`` is sampled.
     """
-    if table_rows <= BROADCAST_ROWS:
+    if fits_broadcast(table_rows):
         return facts.join(F.broadcast(table), list(on), how)
-    return salted_join(facts, table, on, find_hot() if find_hot else sample_hot_keys(facts, on), how)
+    hot = find_hot() if find_hot else sample_hot_keys(facts, on)
+    # While a partition of the table fits a task's memory, hashing it spares sorting the facts.
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return salted_join(facts, table, on, hot, how, hashed=table_rows <= partitions * MAX_TASK_ROWS)

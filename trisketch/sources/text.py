@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote, urlsplit
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +27,11 @@ def read_edge_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     root = Files(spark).uri(path).rstrip("/")
     files = spark.read.option("recursiveFileLookup", True).text(str(path))
-    relative = F.substr(F.col("_metadata.file_path"), F.lit(len(root) + 2))
-    dataset = F.when(relative.contains("/"), _unquote(F.substring_index(relative, "/", 1)))
+    # The path is cut as bytes because that is several times faster, and it happens for every line.
+    relative = F.substr(F.col("_metadata.file_path").cast("binary"), F.lit(len(root.encode()) + 2)).cast("string")
+    folder = F.when(relative.contains("/"), F.substring_index(relative, "/", 1)).otherwise(root.rpartition("/")[2])
     return files.select(
-        dataset.otherwise(unquote(root.rpartition("/")[2])).alias("dataset"),
+        _unquote(folder).alias("dataset"),
         _unquote(F.col("_metadata.file_name")).alias("file_name"),
         F.col("value").alias("line"),
     )

@@ -16,10 +16,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trisketch.plans.combine import add_up
+from trisketch.plans.scratch import Written, write_observed
 from trisketch.sources.files import Files, join_path
 
 MARKER = "_COMMITTED"
@@ -82,12 +83,11 @@ class Commit:
     first: int
     last: int
 
-    def write(self, table: Table, changes: DataFrame) -> DataFrame:
+    def write(self, table: Table, changes: DataFrame, **metrics: Column) -> Written:
         """Write this commit's changes to a table, already folded, and return them as read back."""
-        table.conform(changes).withColumn(VERSION, F.lit(self.last).cast("bigint")).write.parquet(
-            join_path(self.folder, table.name)
-        )
-        return table.read(changes.sparkSession, [self.folder])
+        versioned = table.conform(changes).selectExpr("*", f"{self.last}L AS {VERSION}")
+        rows, observed = write_observed(versioned, join_path(self.folder, table.name), **metrics)
+        return Written(table.read(changes.sparkSession, [self.folder]), rows, observed)
 
 
 class TableSet:

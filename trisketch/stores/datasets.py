@@ -7,10 +7,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trisketch.functions.parsing import parse_edge_lines
+from trisketch.operators.edge_files import parse_once
 from trisketch.operators.edges import canonical_edges, edge_ends
 from trisketch.plans.combine import add_up
-from trisketch.plans.scratch import Scratch
 from trisketch.plans.skew import lookup
 from trisketch.sources.files import join_path
 from trisketch.stores.commits import Table, TableSet, latest
@@ -41,11 +40,8 @@ class DatasetStore:
     def load(self, lines: DataFrame) -> DataFrame:
         """Load ``dataset, file_name, line`` rows and return the ``summary`` of their datasets."""
         load_id = uuid.uuid4().hex
-        rejected = F.col("problem").isNotNull()
-        # The text is parsed once, and only malformed lines keep it.
-        parsed = parse_edge_lines(lines.select("dataset", "file_name", "line"))
-        parsed = Scratch.write(parsed.withColumn("line", F.when(rejected, F.col("line"))), "parsed-lines")
-        self._write(QUARANTINE, load_id, parsed.frame.where(rejected))
+        parsed = parse_once(lines)
+        self._write(QUARANTINE, load_id, parsed.frame.where(F.col("problem").isNotNull()))
         edges = self._write(EDGES, load_id, canonical_edges(parsed.frame, ["dataset"]))
 
         read = parsed.frame.groupBy("dataset").agg(
@@ -60,7 +56,7 @@ class DatasetStore:
             {"n_repeats": F.expr("n_lines - n_rejected - n_self_loops - n_stored"), "load_id": F.lit(load_id)}
         )
         with self._tables.commit() as commit:
-            summary = commit.write(LOADS, summary)
+            summary = commit.write(LOADS, summary).frame
         parsed.discard()
         return summary.drop("load_id")
 

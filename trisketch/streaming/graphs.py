@@ -14,9 +14,9 @@ from trisketch.operators.coloring import color_samples
 from trisketch.operators.edges import ordered_edges
 from trisketch.operators.graph import Graph, edges_touching
 from trisketch.plans.combine import add_up, numbers, stack
-from trisketch.plans.prefix import running_totals, sequence_block
+from trisketch.plans.prefix import running_totals
 from trisketch.plans.ranking import nth_smallest
-from trisketch.plans.scratch import Scratch, materialize
+from trisketch.plans.scratch import Scratch
 from trisketch.stores.commits import Commit, Table, latest
 from trisketch.streaming.job import StreamJob
 from trisketch.validation import require_positive
@@ -58,7 +58,7 @@ class GrowingGraphJob(StreamJob):
 
     def absorb(self, batch: DataFrame, commit: Commit) -> None:
         stored, growth = self.store.read(EDGES, folded=False), self.store.read(GROWTH)
-        edges = stack(stored, commit.write(EDGES, _first_arrivals(self.subgraphs(ordered_edges(batch)))))
+        edges = stack(stored, commit.write(EDGES, _first_arrivals(self.subgraphs(ordered_edges(batch)))).frame)
         batches = Scratch.write(batch.select("batch_id").distinct(), "batches", first=F.min("batch_id"))
         if not batches.rows:
             return
@@ -81,8 +81,8 @@ class GrowingGraphJob(StreamJob):
             dated_edges.where(recent).selectExpr(*keys, "1 AS new_edges"),
             dated_triangles.where(recent).selectExpr(*keys, "1 AS new_triangles", "1 AS step"),
         )
-        steps = materialize(steps, "growth-steps")
-        commit.write(GROWTH, running_totals(steps, {"triangles": "step"}, ["batch_id"], sequence_block("batch_id"), ["run_id"]))
+        steps = Scratch.write(steps, "growth-steps")
+        commit.write(GROWTH, running_totals(steps, {"triangles": "step"}, ["batch_id"], ["run_id"]))
 
 
 class RunningTriangleCount(GrowingGraphJob):

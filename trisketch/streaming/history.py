@@ -17,8 +17,8 @@ from trisketch.functions.stats import normalized_f2, upper_median, wide_square
 from trisketch.operators.frequencies import item_frequencies, most_frequent
 from trisketch.operators.sketch import CELL, SketchSpec, fill_cells
 from trisketch.plans.combine import add_up, stack
-from trisketch.plans.prefix import running_leaders, running_totals, sequence_block
-from trisketch.plans.scratch import materialize
+from trisketch.plans.prefix import running_leaders, running_totals
+from trisketch.plans.scratch import Scratch, materialize
 from trisketch.stores.commits import Commit, Table, latest, summed
 from trisketch.streaming.counts import BATCH_HISTOGRAMS, with_batch_id
 from trisketch.streaming.job import StreamJob
@@ -58,19 +58,21 @@ class PerBatchJob(StreamJob):
         return stream.select("batch_id", "item")
 
     def absorb(self, batch: DataFrame, commit: Commit) -> None:
-        arrived = commit.write(BATCH_HISTOGRAMS, item_frequencies(with_batch_id(batch, commit), by=["batch_id"]))
-        first, last = arrived.agg(F.min("batch_id"), F.max("batch_id")).first()
-        if first is None:
-            return
-        commit.write(TOTALS, item_frequencies(arrived, weight="freq"))
-        span = Span(first, last, arrived, self.store.read(TOTALS, folded=False))
-
-        reopened = self.store.read(BATCH_HISTOGRAMS, folded=False).where(F.col("batch_id") >= first)
-        if (last_reopened := reopened.agg(F.max("batch_id")).first()[0]) is not None:
-            recent = add_up(["batch_id", "item"], arrived, reopened)
-            earlier = stack(span.earlier, reopened.select("item", (-F.col("freq")).alias("freq")))
-            span = Span(first, max(last, last_reopened), materialize(recent, "recent-batches"), earlier)
-        self.publish(span, commit)
+        histograms = item_frequencies(with_batch_id(batch, commit), by=["batch_id"])
+        arrived = commit.write(BATCH_HISTOGRAMS, histograms, first=F.min("batch_id"), last=F.max("batch_id"))
+        if arrived.rows:
+            commit.write(TOTALS, item_frequencies(arrived.frame, weight="freq"))
+            span = Span(**arrived.metrics, recent=arrived.frame, earlier=self.store.read(TOTALS, folded=False))
+            self.publish(self._reopen(span), commit)
+
+    def _reopen(self, span: Span) -> Span:
+        """Move the stored batches that the new rows precede or extend from ``earlier`` to ``recent``."""
+        reopened = self.store.read(BATCH_HISTOGRAMS, folded=False).where(F.col("batch_id") >= span.first)
+        if reopened.isEmpty():
+            return span
+        recent = Scratch.write(add_up(["batch_id", "item"], span.recent, reopened), "batches", last=F.max("batch_id"))
+        earlier = stack(span.earlier, reopened.select("item", (-F.col("freq")).alias("freq")))
+        return Span(span.first, recent.metrics["last"], recent.frame, earlier)
 
     @abstractmethod
     def publish(self, span: Span, commit: Commit) -> None:
@@ -148,12 +150,12 @@ class RunningMoments(PerBatchJob):
             .agg(*(F.max_by(name, "batch_id").alias(name) for name in figures))
             .withColumn("batch_id", F.lit(span.first))
         )
-        steps = materialize(add_up(["batch_id", "row_id"], exact, sketched, opening), "moment-steps")
-        running = running_totals(steps, dict(zip(figures, figures)), ["batch_id"], sequence_block("batch_id"), ["row_id"])
+        steps = Scratch.write(add_up(["batch_id", "row_id"], exact, sketched, opening), "moment-steps")
+        running = running_totals(steps, dict(zip(figures, figures)), ["batch_id"], ["row_id"])
 
         is_exact, n_total = F.col("row_id") == self.EXACT_ROW, F.max("n_total")
         estimate = upper_median(F.collect_list(F.when(~is_exact, F.col("f2"))), self.spec.depth)
-        moments = commit.write(self.SUMS, running).groupBy("batch_id").agg(
+        moments = commit.write(self.SUMS, running).frame.groupBy("batch_id").agg(
             n_total.alias("n_total"),
             F.max("n_distinct").alias("n_distinct"),
             normalized_f2(F.max(F.when(is_exact, F.col("f2"))), n_total).alias("f2_norm"),

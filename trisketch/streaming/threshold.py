@@ -82,10 +82,12 @@ class ThresholdJob(StreamJob):
             F.count_if(F.col("item").isNull()).alias("n_malformed"),
             F.count_if("unnumbered").alias("n_unnumbered"),
         )
-        known = add_up(["feed", "batch_id"], commit.write(BATCHES, sizes), self.store.read(BATCHES, folded=False))
-        cuts = commit.write(FEEDS, self._open_feeds(known)).select("feed", "last_batch_id")
-        admitted = lookup(rows, cuts, ["feed"], cuts.count()).where(F.col("batch_id") <= F.col("last_batch_id"))
-        return commit.write(HISTOGRAM, item_frequencies(admitted, self.left, self.right, ["feed"]))
+        arrived = commit.write(BATCHES, sizes).frame
+        known = add_up(["feed", "batch_id"], arrived, self.store.read(BATCHES, folded=False))
+        feeds = commit.write(FEEDS, self._open_feeds(known))
+        cuts = feeds.frame.select("feed", "last_batch_id")
+        admitted = lookup(rows, cuts, ["feed"], feeds.rows).where(F.col("batch_id") <= F.col("last_batch_id"))
+        return commit.write(HISTOGRAM, item_frequencies(admitted, self.left, self.right, ["feed"])).frame
 
     def _open_feeds(self, batches: DataFrame) -> DataFrame:
         """The new rows of ``feeds`` for the feeds that were open before this micro-batch."""
