@@ -1,4 +1,6 @@
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -7,6 +9,27 @@ from tests import awkward_tables
 from trisketch.plans import components, peeling, skew
 from trisketch.session import build_session
 
+OUTCOME = pytest.StashKey[Future]()
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Run the cases of a ``concurrent`` test side by side: each alone leaves most cores idle.
+
+    They share the fixtures of the first case, and every case still reports its own outcome.
+    """
+    if not pyfuncitem.get_closest_marker("concurrent"):
+        return None
+    if OUTCOME not in pyfuncitem.stash:
+        test = pyfuncitem.function
+        shared = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
+        with ThreadPoolExecutor(os.cpu_count()) as pool:
+            for case in pyfuncitem.session.items:
+                if case.function is test:
+                    case.stash[OUTCOME] = pool.submit(test, **{**shared, **case.callspec.params})
+    pyfuncitem.stash[OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,7 +39,8 @@ def spark():
         {
             "spark.driver.memory": "4g",
             # Short plans on a few rows spend more on the optimising JIT compiler than they gain from it.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "4",
             # Far from UTC, to show that no result depends on the session's time zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -42,6 +66,11 @@ def odd_tables(tmp_path_factory) -> str:
     return awkward_tables.write(tmp_path_factory.mktemp("odd-tables"))
 
 
+@pytest.fixture(scope="session")
+def folders(small_tables, odd_tables) -> dict[str, str]:
+    return {"small": small_tables, "odd": odd_tables}
+
+
 @pytest.fixture
 def as_if_large(monkeypatch):
     """Shrink the size limits, so that a few rows take the shuffled, salted and chunked paths."""

@@ -40,6 +40,7 @@ def test_both_ways_of_reading_a_sketch(wanted):
     assert (errors[0].avg_error_median, errors[0].avg_error_middle) == pytest.approx((31 / 90, 106 / 90))
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize(
     ("left", "right", "k", "expected"),
     [
@@ -61,6 +62,7 @@ def test_a_large_sketch_is_read_by_join_with_the_same_result(spark, request, wan
     assert from_array[-2:] == [(None, None, None)] * 2
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize(("threshold", "batches"), [(0, 0), (5, 1), (7, 2), (10, 2), (11, 3), (100, 3)])
 def test_take_until_admits_whole_batches(spark, threshold, batches):
     tallies = [(number * 100_000, item, 1) for number, batch in enumerate(BATCHES) for item in batch]
@@ -94,9 +96,10 @@ def assert_ranges_within_error(estimates, items, bounds):
         assert abs(estimate - max(0, bisect_right(items, hi) - bisect_left(items, lo))) <= slack
 
 
-@pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
-def test_approximate_range_counts_are_within_their_error(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+@pytest.mark.concurrent
+@pytest.mark.parametrize("tables", ["small", "odd"])
+def test_approximate_range_counts_are_within_their_error(spark, folders, tables):
+    folder = folders[tables]
     items = [row.item for row in read_table(spark, folder, "item_stream").select("item").collect()]
     bounds = rows(read_table(spark, folder, "item_ranges"))
     assert_ranges_within_error(rows(sketch_queries.approx_range_counts(spark, folder)), items, bounds)
@@ -112,9 +115,10 @@ def test_range_summary_is_small_and_tells_adjacent_huge_items_apart(spark):
     assert_ranges_within_error(rows(estimates), items, bounds)
 
 
-@pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
-def test_guaranteed_second_moment_is_within_its_error(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+@pytest.mark.concurrent
+@pytest.mark.parametrize("tables", ["small", "odd"])
+def test_guaranteed_second_moment_is_within_its_error(spark, folders, tables):
+    folder = folders[tables]
     exact = frequencies.exact_f2(read_table(spark, folder, "item_stream"), ["feed"])
     assert rows(sketch_queries.approx_f2_guaranteed(spark, folder)) == [
         (feed, n_total, pytest.approx(f2_norm, rel=0.1)) for feed, n_total, _, _, f2_norm in rows(exact)

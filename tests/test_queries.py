@@ -13,8 +13,9 @@ RESTATED = [
 ]
 
 
-@pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
+@pytest.mark.concurrent
+@pytest.mark.parametrize("tables", ["small", "odd"])
 @pytest.mark.parametrize(("query", "statement"), RESTATED)
-def test_query_matches_its_sql(spark, request, query, statement, tables):
-    folder = request.getfixturevalue(tables)
+def test_query_matches_its_sql(spark, folders, query, statement, tables):
+    folder = folders[tables]
     assert_matches_sql(query(spark, folder), statement, folder)

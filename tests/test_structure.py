@@ -46,6 +46,7 @@ def small_graph(spark, small_tables):
     return rows(read_table(spark, small_tables, "graph_edges"))
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize(
     ("query", "expected"),
     [
@@ -67,11 +68,13 @@ OPERATORS = [
 ]
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize(("operator", "expected"), OPERATORS)
 def test_cohesion_on_the_paths_for_large_graphs(spark, as_if_large, operator, expected):
     assert rows(operator(frame(spark, SHAPES))) == sorted(expected(SHAPES))
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize(("operator", "expected"), OPERATORS)
 def test_cohesion_without_triangles(spark, operator, expected):
     edges = [(1, 2), (3, 3)]

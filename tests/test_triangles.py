@@ -62,9 +62,16 @@ def test_salted_hubs_lose_no_triangle_and_keep_the_labels(spark, as_if_large):
             assert row[side] == "{},{}".format(*sorted(row[corner] for corner in side))
 
 
-def test_the_search_runs_in_the_jvm_and_builds_its_lists_from_one_shuffle(spark, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    plan = final_plan(triangles.exact_triangle_count(frame(spark, wheel(50))))
+def test_copies_of_an_edge_between_hubs_are_counted_once(spark, as_if_large):
+    edges = brute_force.random_graph(4)
+    table = [(graph, *edge) for graph in (1, 2) for edge in edges + edges[:2] * 100]
+    listed = triangles.list_triangles(frame(spark, table, "graph INT, u BIGINT, v BIGINT"), by=["graph"])
+    assert rows(listed) == [(graph, *triangle) for graph in (1, 2) for triangle in brute_force.triangles(edges)]
+
+
+@pytest.mark.parametrize("operator", [triangles.exact_triangle_count, triangles.list_triangles])
+def test_the_search_runs_in_the_jvm_and_builds_its_lists_from_one_shuffle(spark, operator):
+    plan = final_plan(operator(frame(spark, wheel(50))))
     assert not any(node in plan for node in ("Cartesian", "NestedLoop", "Python", "Pandas", "Arrow"))
     assert any("ReusedExchange" in line and "REPARTITION_BY_NUM" in line for line in plan.splitlines())
 
@@ -76,6 +83,7 @@ def test_a_hub_with_most_of_the_edges_is_not_expanded(spark):
     assert rows(triangles.exact_triangle_count(rim.union(spokes.selectExpr("0L", "id")))) == [(200_000,)]
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize(
     ("colors", "coloring", "runs", "median"),
     [

@@ -112,7 +112,9 @@ def edge_bucket(first: str, second: str, buckets: int, seed: int = DEFAULT_SEED)
     so any other tool can reproduce it.
     """
     text = F.concat_ws(",", F.lit(str(seed)), F.least(first, second), F.greatest(first, second))
-    return (F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint") % buckets).cast("int")
+    digest = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
+    # Never null, and marked so: a join on the bucket would otherwise compute the digest again to test that.
+    return F.coalesce((digest % buckets).cast("int"), F.lit(0))
 
 
 def scramble(seed: int, *columns: Column | str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trisketch.functions.hashing import DEFAULT_SEED, chance, scramble
 from trisketch.functions.stats import pairs_among, ratio, total
 from trisketch.operators.edges import both_directions, ordered_edges
-from trisketch.operators.graph import Graph
+from trisketch.operators.graph import Graph, Multigraph
 from trisketch.plans.combine import add_up, count_by, stack
 from trisketch.plans.scratch import Scratch, materialize
 from trisketch.plans.skew import lookup
@@ -23,21 +23,19 @@ NEIGHBORS_PER_PROBE = 4
 SPARE_NEIGHBORS = 40
 
 
-def vertex_triangles(graph: Graph) -> DataFrame:
-    """``*by, vertex, degree, triangles, clustering`` for every vertex of a graph."""
-    corners = graph.triangles().select(
-        *graph.by, F.explode(F.array("a", "b", "c")).alias("vertex"), F.lit(1).alias("triangles")
-    )
-    counts = add_up([*graph.by, "vertex"], graph.degrees, corners)
-    return counts.withColumn("clustering", ratio("triangles", pairs_among("degree")))
-
-
 def vertex_clustering(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``*by, vertex, degree, triangles, clustering``.
 
     ``clustering`` is the share of a vertex's pairs of neighbours that are joined; null for degree 1.
     """
-    return vertex_triangles(Graph.from_raw(edges, by))
+    graph = Multigraph(edges, by)
+    counts = add_up(
+        ["rank"],
+        graph.ranked_edges().selectExpr("explode(array(rank_a, rank_b)) AS rank", "1 AS degree"),
+        graph.ranked_triangles().selectExpr("explode(array(rank_a, rank_b, rank_c)) AS rank", "1 AS triangles"),
+    )
+    clustering = ratio("triangles", pairs_among("degree")).alias("clustering")
+    return counts.join(graph.ranks, "rank").select(*by, "vertex", "degree", "triangles", clustering)
 
 
 def triangle_sides(triangles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -48,9 +46,8 @@ def triangle_sides(triangles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def edge_support(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``*by, u, v, support``: the number of triangles on every edge, 0 for a bridge."""
-    graph = Graph.from_raw(edges, by)
-    sides = triangle_sides(graph.triangles(), by).withColumn("support", F.lit(1))
-    return add_up([*by, "u", "v"], graph.edges, sides)
+    sides = triangle_sides(Multigraph(edges, by).triangles(), by).withColumn("support", F.lit(1))
+    return add_up([*by, "u", "v"], ordered_edges(edges.select(*by, "u", "v")), sides)
 
 
 def graph_transitivity(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -85,6 +85,12 @@ def degree_distribution(edges: DataFrame) -> DataFrame:
     return counts.withColumn("share_at_least", ratio(vertices.over(descending), vertices.over(everything)))
 
 
+def with_bucket(edges: DataFrame, buckets: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add ``bucket`` to the rows that have both ends. Repeats of an edge, in either direction, share it."""
+    require_positive(buckets=buckets)
+    return complete_edges(edges).withColumn("bucket", edge_bucket("u", "v", buckets, seed))
+
+
 def bucket_edges(
     edges: DataFrame, buckets: int, seed: int = DEFAULT_SEED, mode: str = "hash", by: Sequence[str] = ()
 ) -> DataFrame:
@@ -96,7 +102,7 @@ def bucket_edges(
     require_positive(buckets=buckets)
     simple = canonical_edges(edges, by)
     if mode == "hash":
-        return simple.select(*by, edge_bucket("u", "v", buckets, seed).alias("bucket"), "u", "v")
+        return with_bucket(simple, buckets, seed).select(*by, "bucket", "u", "v")
     if mode != "physical":
         raise ValueError(f"mode must be 'hash' or 'physical', got {mode!r}")
     # Every bucket takes several partitions, so that none has to fit one task.

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from trisketch.functions.hashing import DEFAULT_SEED, HashParams, HashRow, edge_bucket
 from trisketch.functions.stats import or_zero, relative_error, total, upper_median
 from trisketch.operators.coloring import color_samples
-from trisketch.operators.edges import bucket_edges, canonical_edges, complete_edges, edge_ends, ordered_edges
-from trisketch.operators.graph import Graph
+from trisketch.operators.edges import bucket_edges, complete_edges, edge_ends, ordered_edges, with_bucket
+from trisketch.operators.graph import Graph, Multigraph
 from trisketch.plans.combine import add_up, count_by, numbers, stack
 from trisketch.plans.scratch import scratch_scope
 from trisketch.validation import require_positive
@@ -38,11 +38,11 @@ def _one_bucket(buckets: int, seed: int) -> Column:
 
 def approx_triangles_by_color(edges: DataFrame, colors: int, params: HashParams) -> DataFrame:
     """``run_id, n_kept, estimate`` for every run: the edges it keeps and its estimate."""
-    samples = Graph.from_raw(color_samples(edges, colors, params), ["run_id"])
+    samples = Multigraph(color_samples(edges, colors, params), ["run_id"])
     runs = add_up(
         ["run_id"],
         numbers(edges.sparkSession, "run_id", (row.idx for row in params.rows)),
-        count_by(samples.edges, ["run_id"], "n_kept"),
+        count_by(samples.ranked_edges(), ["run_id"], "n_kept"),
         count_by(samples.triangles(), ["run_id"], "triangles"),
     )
     return runs.select("run_id", "n_kept", (F.col("triangles") * colors**2).alias("estimate"))
@@ -77,11 +77,9 @@ def sampled_estimates(
     no row; its estimates are 0.
     """
     # Subgraphs are numbered by run from 0 upwards and by bucket from -1 downwards.
-    runs = canonical_edges(color_samples(edges, colors, params), [*by, "run_id"])
-    buckets = bucket_edges(edges, colors, seed, by=by)
     subgraphs = {
-        "color": runs.withColumnRenamed("run_id", "subgraph"),
-        "partition": buckets.withColumn("subgraph", -1 - F.col("bucket")).drop("bucket"),
+        "color": color_samples(edges, colors, params).selectExpr(*by, "u", "v", "run_id AS subgraph"),
+        "partition": with_bucket(edges, colors, seed).selectExpr(*by, "u", "v", "-1 - bucket AS subgraph"),
     }
     is_run, found = F.col("subgraph") >= 0, F.col("found") * colors**2
     estimates = {
@@ -89,12 +87,13 @@ def sampled_estimates(
         "partition": total(F.when(~is_run, found)),
     }
     keys = [*by, "subgraph"]
-    counts = count_by(Graph(stack(*(subgraphs[method] for method in methods)), keys).triangles(), keys, "found")
+    samples = Multigraph(stack(*(subgraphs[method] for method in methods)), keys)
+    counts = count_by(samples.triangles(), keys, "found")
     return counts.groupBy(*by).agg(*(estimates[method].alias(method) for method in methods))
 
 
 def replayed_estimates(
-    graph: Graph, colors: int, params: HashParams, methods: Sequence[str] = METHODS, seed: int = DEFAULT_SEED
+    graph: Multigraph, colors: int, params: HashParams, methods: Sequence[str] = METHODS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """The figures of ``sampled_estimates`` next to the ``exact`` count, for the price of the exact count.
 
@@ -126,7 +125,7 @@ def triangle_report(
     if not methods or len(set(methods) & set(METHODS)) != len(methods):
         raise ValueError(f"methods must be different names out of {METHODS}, got {methods!r}")
     if "exact" in methods:
-        figures = replayed_estimates(Graph.from_raw(edges), colors, params, methods, seed)
+        figures = replayed_estimates(Multigraph(edges), colors, params, methods, seed)
     else:
         figures = sampled_estimates(edges, colors, params, methods, seed)
     summary = add_up((), figures, count_by(complete_edges(edges), (), "n_edges"))
@@ -154,7 +153,7 @@ def color_count_sweep(edges: DataFrame, color_counts: Sequence[int], params: Has
         require_positive(colors=colors)
     run = F.col("run")
     runs = (
-        Graph.from_raw(edges)
+        Multigraph(edges)
         .triangles()
         .withColumn("run", params.each_row())
         .groupBy(run.idx)
@@ -181,7 +180,7 @@ def color_count_sweep(edges: DataFrame, color_counts: Sequence[int], params: Has
 
 def vertex_triangle_estimates(edges: DataFrame, colors: int, params: HashParams) -> DataFrame:
     """``vertex, sampled_triangles, est_triangles`` for every vertex, from the mean of the colouring runs."""
-    triangles = Graph.from_raw(color_samples(edges, colors, params), ["run_id"]).triangles()
+    triangles = Multigraph(color_samples(edges, colors, params), ["run_id"]).triangles()
     corners = triangles.select(F.explode(F.array("a", "b", "c")).alias("vertex"), F.lit(1).alias("sampled_triangles"))
     sampled = add_up(["vertex"], corners, edge_ends(ordered_edges(edges)))
     return sampled.withColumn("est_triangles", F.col("sampled_triangles") * colors**2 / len(params))
@@ -209,7 +208,7 @@ def adaptive_triangle_estimate(
     while enough is None and len(values) < len(params):
         wave = params.subset(len(values), max(min_runs, 2 * len(values)))
         with scratch_scope(edges.sparkSession):
-            samples = Graph.from_raw(color_samples(edges, colors, wave), ["run_id"])
+            samples = Multigraph(color_samples(edges, colors, wave), ["run_id"])
             found = dict(count_by(samples.triangles(), ["run_id"], "triangles").take(len(wave)))
         values += [found.get(row.idx, 0) * colors**2 for row in wave.rows]
         enough = next((n for n in range(min_runs, len(values) + 1) if _is_steady(values[:n], tolerance)), None)

@@ -1,11 +1,9 @@
-"""A simple graph prepared for joins, and the one triangle search that every graph operator builds on.
+"""Graphs prepared for joins, and the one triangle search that every graph operator builds on.
 
-Edges point from their lower-degree end to their higher-degree end (Suri and Vassilvitskii, "Counting
-triangles and the curse of the last reducer", 2011). No vertex then points at more than ``sqrt(2m)``
-others, however many neighbours it has, so these forward lists are safe to hold as arrays. A triangle is
-found exactly once, by intersecting the forward lists of its two lower vertices.
-
-Keys list the vertex before the graph, because Spark sorts fastest when the first key tells rows apart.
+Vertices are ranked by degree, and every edge points from its lower end to its higher one (Suri and
+Vassilvitskii, "Counting triangles and the curse of the last reducer", 2011). With ``m`` edges, no vertex then
+points at much more than ``sqrt(2m)`` others, however many neighbours it has, so these forward lists are safe
+to hold as arrays. A triangle is found exactly once, by intersecting the lists of its two lower vertices.
 """
 
 from __future__ import annotations
@@ -16,107 +14,139 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.functions.stats import or_zero
+from trisketch.functions.stats import total
 from trisketch.operators.edges import canonical_edges, edge_ends, vertex_degrees
-from trisketch.plans.scratch import Scratch
+from trisketch.plans.scratch import Scratch, materialize
 from trisketch.plans.skew import hot_keys, is_hot, lookup, salted_join, task_count
 
+# One BIGINT that is unique among the vertices of all graphs and rises with the degree, four steps per
+# doubling. The search joins and sorts on it alone. It is stored before use, so it cannot change.
+RANK = "shiftleft(floor(4 * log2(degree)), 55) | monotonically_increasing_id() AS rank"
+
 
-class Graph:
-    """One simple undirected graph, or many that the ``by`` columns tell apart.
+class Multigraph:
+    """The rows of one undirected graph, or of many that the ``by`` columns tell apart.
 
-    Building it runs a job: the edges are written to the shared checkpoint folder, as are the degrees
-    when first needed, because every algorithm reads both more than once.
+    An edge may come many times and in both directions; self-loops and null ends are ignored. The rows are
+    read twice, once to rank the vertices and once to search, and repeats drop out during the search. So
+    counting triangles needs no separate pass to clean the graph.
     """
 
-    def __init__(self, simple_edges: DataFrame, by: Sequence[str] = ()) -> None:
-        """``simple_edges`` has each edge once, with ``u < v``. It may have a ``label`` of any type."""
+    def __init__(self, edges: DataFrame, by: Sequence[str] = ()) -> None:
         self.by = tuple(by)
-        stored = Scratch.write(simple_edges, "edges")
-        self.edges = stored.frame
-        self.n_edges = stored.rows
-
-    @classmethod
-    def from_raw(cls, edges: DataFrame, by: Sequence[str] = ()) -> Graph:
-        """The graph of a table that may hold repeats, reversed edges, self-loops and null ends."""
-        return cls(canonical_edges(edges, by), by)
+        self.edges = edges.where("u <> v").selectExpr(*by, "bigint(u) AS u", "bigint(v) AS v")
 
     @cached_property
-    def _degrees(self) -> Scratch:
-        return Scratch.write(vertex_degrees(self.edges, self.by), "degrees", highest=F.max("degree"))
+    def _vertices(self) -> Scratch:
+        ranked = vertex_degrees(self.edges, self.by).selectExpr("*", RANK)
+        return Scratch.write(ranked, "vertices", highest=F.max("degree"), ends=total("degree"))
 
     @property
-    def degrees(self) -> DataFrame:
-        """``*by, vertex, degree``."""
-        return self._degrees.frame
+    def ranks(self) -> DataFrame:
+        """``*by, vertex, rank``."""
+        return self._vertices.frame.drop("degree")
 
     @property
     def n_vertices(self) -> int:
-        return self._degrees.rows
+        return self._vertices.rows
+
+    @property
+    def n_edges(self) -> int:
+        """The number of rows that join two different vertices."""
+        return self._vertices.metrics["ends"] // 2
 
     @cached_property
     def hubs(self) -> DataFrame | None:
-        """The vertices whose edges must be spread over several tasks, or None if there is none."""
-        if not is_hot(self._degrees.metrics["highest"]):
+        """``vertex, *by, rank, salts`` of the vertices whose edges must be spread over tasks, or None."""
+        if not is_hot(self._vertices.metrics["highest"]):
             return None
-        return hot_keys(self.degrees, ["vertex", *self.by], F.col("degree"))
+        return hot_keys(self._vertices.frame, ["vertex", *self.by, "rank"], F.col("degree"))
+
+    def _hub_keys(self, *keys: str) -> DataFrame | None:
+        return None if self.hubs is None else self.hubs.select(*keys, "salts")
 
     def join_vertices(self, rows: DataFrame, table: DataFrame, end: str, how: str = "inner") -> DataFrame:
         """Join column ``end`` of edge-like ``rows`` to a narrow ``table`` with one row per ``vertex``."""
         keyed = table.withColumnRenamed("vertex", end)
-        return lookup(rows, keyed, [end, *self.by], self.n_vertices, how, lambda: self.hubs)
+        return lookup(rows, keyed, [end, *self.by], self.n_vertices, how, lambda: self._hub_keys("vertex", *self.by))
+
+    def _searched_edges(self) -> DataFrame:
+        # All copies of an edge meet in one task. There can be very many only if its ends are hubs.
+        return self.edges if self.hubs is None else canonical_edges(self.edges, self.by)
 
-    def edges_with_degrees(self) -> DataFrame:
-        """The edges with ``degree_u`` and ``degree_v``."""
-        edges = self.edges
+    @cached_property
+    def _arcs(self) -> DataFrame:
+        """``*by, rank_a, rank_b, arc`` with ``rank_a < rank_b``, partitioned by ``rank_a``.
+
+        Vertex ids and labels travel in the single struct ``arc``. Spark prunes it from a plan that only
+        counts, and all readers of this shuffle ask for the same columns, so that they share it.
+        """
+        edges = self._searched_edges()
         for end in ("u", "v"):
-            edges = self.join_vertices(edges, self.degrees.withColumnRenamed("degree", f"degree_{end}"), end)
-        return edges
+            edges = self.join_vertices(edges, self.ranks.withColumnRenamed("rank", f"rank_{end}"), end)
+        higher = "greatest(rank_u, rank_v, 0) AS rank_b"
+        fields = [higher, "if(rank_u < rank_v, u, v) AS a", "if(rank_u < rank_v, v, u) AS b"]
+        if "label" in self.edges.columns:
+            fields.append("label")
+        # The 0 marks a rank as not null. Otherwise one reader would push a filter of its own into the shuffle.
+        arcs = edges.selectExpr(
+            *self.by, "coalesce(least(rank_u, rank_v), 0) AS rank_a", higher, f"struct({', '.join(fields)}) AS arc"
+        )
+        return arcs.repartition(task_count(edges.sparkSession, self.n_edges), "rank_a")
+
+    def _search(self) -> DataFrame:
+        lists = self._arcs.groupBy("rank_a", *self.by).agg(
+            F.expr("sort_array(collect_set(rank_b)) AS ranks"), F.expr("sort_array(collect_set(arc)) AS arcs")
+        )
+        # Only what follows b in the list of a can also be in the list of b, so only that part travels.
+        sent = ["rank_a", "rank_b", "slice(ranks, i + 2, size(ranks)) AS rest", "arcs[i].a AS a", "arcs[i].b AS b"]
+        found = ["rank_a", "rank_b", "rank_c", "a", "b", "arcs[array_position(ranks, rank_c) - 1].b AS c"]
+        if "label" in self.edges.columns:
+            sent += ["arcs[i].label AS ab", "slice(arcs.label, i + 2, size(ranks)) AS rest_labels"]
+            found += ["ab", "rest_labels[array_position(rest, rank_c) - 1] AS ac"]
+            found += ["arcs[array_position(ranks, rank_c) - 1].label AS bc"]
+        probes = lists.selectExpr("*", "posexplode(slice(ranks, 1, size(ranks) - 1)) AS (i, rank_b)").selectExpr(*sent)
+        met = salted_join(
+            probes, lists.withColumnRenamed("rank_a", "rank_b"), ["rank_b"], self.n_edges, self._hub_keys("rank")
+        )
+        return met.selectExpr("*", "explode(array_intersect(ranks, rest)) AS rank_c").selectExpr(*self.by, *found)
 
     def triangles(self) -> DataFrame:
         """``*by, a, b, c``: every triangle once, its vertices in no particular order.
 
         If the edges have a ``label``, the labels of the three sides come as ``ab``, ``ac`` and ``bc``.
         """
-        by, labelled = self.by, "label" in self.edges.columns
-        lists = self._forward_lists(["vertex", "label"] if labelled else ["vertex"])
+        return self._search().drop("rank_a", "rank_b", "rank_c")
 
-        # Only what follows b in the list of a can also be in the list of b, so only that part travels.
-        length = F.size("vertex_list")
-        middles = lists.select("*", F.posexplode(F.slice("vertex_list", 1, length - 1)).alias("position", "b"))
-        after = F.col("position") + 2
-        probe = [F.slice("vertex_list", after, length).alias("rest")]
-        if labelled:
-            probe += [F.get("label_list", "position").alias("ab"), F.slice("label_list", after, length).alias("rest_labels")]
-        met = salted_join(
-            middles.select(*by, "a", "b", *probe), lists.withColumnRenamed("a", "b"), ["b", *by], self.hubs
-        )
-        closed = met.withColumn("c", F.explode(F.array_intersect("vertex_list", "rest")))
-        if not labelled:
-            return closed.select(*by, "a", "b", "c")
-        return closed.select(
-            *by,
-            *("a", "b", "c", "ab"),
-            F.expr("rest_labels[array_position(rest, c) - 1]").alias("ac"),
-            F.expr("label_list[array_position(vertex_list, c) - 1]").alias("bc"),
-        )
+    def ranked_triangles(self) -> DataFrame:
+        """``*by, rank_a, rank_b, rank_c``: the triangles in terms of ``ranks``, which is cheaper."""
+        return self._search().select(*self.by, "rank_a", "rank_b", "rank_c")
 
-    def _forward_lists(self, fields: Sequence[str]) -> DataFrame:
-        """Per vertex ``a``, a ``<field>_list`` of the neighbours above it, ascending by degree and id."""
-        u_is_lower = F.col("degree_u") <= F.col("degree_v")
-        # Marked non-null so that neither side of the later self-join gains a filter of its own, which
-        # would stop the two sides from sharing this shuffle.
-        lower = or_zero(F.when(u_is_lower, F.col("u")).otherwise(F.col("v")))
-        higher = or_zero(F.when(u_is_lower, F.col("v")).otherwise(F.col("u")))
-        arc = F.struct(F.greatest("degree_u", "degree_v").alias("degree"), higher.alias("vertex"), *fields[1:])
-        return (
-            self.edges_with_degrees()
-            .select(*self.by, lower.alias("a"), arc.alias("arc"))
-            .repartition(task_count(self.edges.sparkSession, self.n_edges), "a", *self.by)
-            .groupBy("a", *self.by)
-            .agg(F.sort_array(F.collect_list("arc")).alias("arcs"))
-            .select(*self.by, "a", *(F.col(f"arcs.{field}").alias(f"{field}_list") for field in fields))
-        )
+    def ranked_edges(self) -> DataFrame:
+        """``*by, rank_a, rank_b``: every edge once. In a plan with the search, it needs no shuffle of its own."""
+        return self._arcs.drop("arc").distinct()
+
+
+class Graph(Multigraph):
+    """A simple graph, written to the shared checkpoint folder for algorithms that read it repeatedly."""
+
+    def __init__(self, simple_edges: DataFrame, by: Sequence[str] = ()) -> None:
+        """``simple_edges`` has each edge once, with ``u < v``. It may have a ``label`` of any orderable type."""
+        self.by = tuple(by)
+        self.edges = materialize(simple_edges, "edges")
+
+    @classmethod
+    def from_raw(cls, edges: DataFrame, by: Sequence[str] = ()) -> Graph:
+        """The graph of a table that may hold repeats, reversed edges, self-loops and null ends."""
+        return cls(canonical_edges(edges, by), by)
+
+    @property
+    def degrees(self) -> DataFrame:
+        """``*by, vertex, degree``."""
+        return self._vertices.frame.drop("rank")
+
+    def _searched_edges(self) -> DataFrame:
+        return self.edges
 
 
 def edges_touching(edges: DataFrame, pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:

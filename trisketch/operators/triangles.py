@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from trisketch.functions.hashing import HashParams
 from trisketch.functions.stats import floor_div
 from trisketch.operators.coloring import TRIPLE, sorted_triple, triple_sizes
-from trisketch.operators.edges import ordered_edges
-from trisketch.operators.graph import Graph
+from trisketch.operators.edges import canonical_edges, ordered_edges
+from trisketch.operators.graph import Graph, Multigraph
 from trisketch.plans.combine import add_up, count_by
 from trisketch.validation import require_positive
 
@@ -22,7 +22,7 @@ DAYS_PER_PERIOD = 28
 
 def triangle_count(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``*by, triangles`` for every graph in the table, including those without a usable edge."""
-    counts = count_by(Graph.from_raw(edges, by).triangles(), by, "triangles")
+    counts = count_by(Multigraph(edges, by).triangles(), by, "triangles")
     return add_up(by, counts, edges.select(*by)) if by else counts
 
 
@@ -39,7 +39,7 @@ def exact_triangle_count(edges: DataFrame, colors: int | None = None, params: Ha
 def list_triangles(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``*by, v1, v2, v3``: every triangle once, with ``v1 < v2 < v3``."""
     corners = sorted_triple(F.col("a"), F.col("b"), F.col("c"), ("v1", "v2", "v3"))
-    return Graph.from_raw(edges, by).triangles().select(*by, *corners)
+    return Multigraph(edges, by).triangles().select(*by, *corners)
 
 
 def triangles_by_color_triple(edges: DataFrame, colors: int, params: HashParams) -> DataFrame:
@@ -49,10 +49,9 @@ def triangles_by_color_triple(edges: DataFrame, colors: int, params: HashParams)
     Triangles are found once and then coloured, which spares making ``colors`` copies of every edge.
     """
     require_positive(colors=colors)
-    graph = Graph.from_raw(edges)
     owner = sorted_triple(*(params.bucket(corner, params.rows[0], colors) for corner in "abc"))
-    sizes = triple_sizes(graph.edges, [colors], params).drop("colors")
-    return add_up(TRIPLE, sizes, count_by(graph.triangles(), owner, "triangles"))
+    sizes = triple_sizes(canonical_edges(edges), [colors], params).drop("colors")
+    return add_up(TRIPLE, sizes, count_by(Multigraph(edges).triangles(), owner, "triangles"))
 
 
 def daily_triangle_counts(links: DataFrame, time: str, window_days: int = 7) -> DataFrame:

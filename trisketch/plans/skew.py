@@ -56,7 +56,7 @@ def sample_hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
 
 def salted_join(
-    facts: DataFrame, table: DataFrame, on: Sequence[str], hot: DataFrame | None, how: str = "inner", hashed: bool = False
+    facts: DataFrame, table: DataFrame, on: Sequence[str], table_rows: int, hot: DataFrame | None, how: str = "inner"
 ) -> DataFrame:
     """Join ``facts`` to a ``table`` with one row per key, spreading the ``hot`` keys.
 
@@ -65,6 +65,8 @@ def salted_join(
     once per salt. Other keys are neither split nor copied. ``how`` is inner, left, left semi or left anti.
     """
     on = list(on)
+    # While a partition of the table is sure to fit a task's memory, hashing it spares sorting the facts.
+    hashed = table_rows <= MAX_TASK_ROWS * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
         return left.join(right.hint("shuffle_hash") if hashed else right, keys, how)
@@ -95,6 +97,4 @@ def lookup(
     if fits_broadcast(table_rows):
         return facts.join(F.broadcast(table), list(on), how)
     hot = find_hot() if find_hot else sample_hot_keys(facts, on)
-    # While a partition of the table fits a task's memory, hashing it spares sorting the facts.
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return salted_join(facts, table, on, hot, how, hashed=table_rows <= partitions * MAX_TASK_ROWS)
+    return salted_join(facts, table, on, table_rows, hot, how)

@@ -12,7 +12,7 @@ from trisketch.functions.hashing import DEFAULT_SEED, HashParams, scramble
 from trisketch.functions.stats import upper_median
 from trisketch.operators.coloring import color_samples
 from trisketch.operators.edges import ordered_edges
-from trisketch.operators.graph import Graph, edges_touching
+from trisketch.operators.graph import Graph, Multigraph, edges_touching
 from trisketch.plans.combine import add_up, numbers, stack
 from trisketch.plans.prefix import running_totals
 from trisketch.plans.ranking import nth_smallest
@@ -168,6 +168,6 @@ class FixedMemoryTriangleEstimate(StreamJob):
         """One row: ``budget, estimate``."""
         sample, highest = self._state()
         scale = (HASH_RANGE / (highest + 1)) ** 3
-        return Graph(sample).triangles().agg(
+        return Multigraph(sample).triangles().agg(
             F.lit(self.budget).cast("bigint").alias("budget"), (F.count("*") * scale).alias("estimate")
         )

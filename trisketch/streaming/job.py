@@ -25,6 +25,9 @@ LARGE_STATE_SETTINGS = {
 }
 POLL_SECONDS = 0.1
 
+# Starting a query changes the session's settings for a moment, so queries start one at a time.
+_starting = threading.Lock()
+
 
 @contextmanager
 def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -81,15 +84,15 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start in the background. Without a ``trigger`` the query ends when it has read what is there."""
         self.store.pin_settings(self._settings)
-        writer = (
-            self.plan(stream)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._on_micro_batch)
-            .option("checkpointLocation", join_path(self.store.root, "checkpoint"))
-            .trigger(**(trigger or {"availableNow": True}))
-        )
-        with _session_defaults(stream.sparkSession, LARGE_STATE_SETTINGS if self.large_state else {}):
-            return writer.start()
+        planned = self.plan(stream)
+        with _starting, _session_defaults(stream.sparkSession, LARGE_STATE_SETTINGS if self.large_state else {}):
+            return (
+                planned.writeStream.outputMode(self.output_mode)
+                .foreachBatch(self._on_micro_batch)
+                .option("checkpointLocation", join_path(self.store.root, "checkpoint"))
+                .trigger(**(trigger or {"availableNow": True}))
+                .start()
+            )
 
     def run(self, stream: DataFrame, **trigger: Any) -> DataFrame:
         """Run until the query ends or the job is finished, and return the ``result``."""
