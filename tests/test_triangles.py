@@ -1,3 +1,4 @@
+import math
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
@@ -8,12 +9,12 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.helpers import MAX_ID, MIN_ID, PARAMS, clique, final_plan, frame, rows, wheel
 from trisketch.functions.hashing import HashParams
-from trisketch.operators import edges as edge_operators
-from trisketch.operators import estimates, triangles
+from trisketch.operators import baskets, estimates, triangles
 from trisketch.operators.coloring import color_edges, monochromatic_edges, replicate_by_color_triple
-from trisketch.operators.edges import bucket_edges, cooccurrence_edges
+from trisketch.operators.edges import bucket_edges
 from trisketch.operators.graph import Graph
-from trisketch.queries.triangles import copurchase_triangles
+from trisketch.queries.triangles import approx_triangles_by_spark_partition, copurchase_triangles
+from trisketch.sources.tables import read_table
 
 K8 = clique(range(1, 9))
 KNOWN_COUNTS = {
@@ -133,6 +134,15 @@ def test_physical_buckets_are_disjoint_and_stay_put(spark):
     assert rows(triangles.triangle_count(split, ["bucket"])) == expected
 
 
+def test_estimate_from_spark_partitions_is_near_the_exact_count(spark, small_tables):
+    support = brute_force.supports(rows(read_table(spark, small_tables, "graph_edges")))
+    exact = sum(support.values()) // 3
+    deviation = (15 * exact + 3 * sum(shared * (shared - 1) for shared in support.values())) ** 0.5
+    buckets, n_edges, found, estimate = zip(*rows(approx_triangles_by_spark_partition(spark, small_tables)))
+    assert (buckets, sum(n_edges), estimate) == ((0, 1, 2, 3), len(support), (16 * sum(found),) * 4)
+    assert abs(estimate[0] - exact) <= 5 * deviation
+
+
 def test_adaptive_estimate_stops_at_the_first_steady_prefix(spark):
     # Ids that are equal modulo the prime share a colour in every run.
     steady = estimates.adaptive_triangle_estimate(frame(spark, clique([1, 8192, 16383])), 3, HashParams.from_seed(9))
@@ -148,12 +158,29 @@ def test_a_window_longer_than_a_period(spark):
 
 
 def test_a_large_basket_is_paired_block_by_block(spark, monkeypatch):
-    monkeypatch.setattr(edge_operators, "BASKET_BLOCK_SIZE", 4)
+    monkeypatch.setattr(baskets, "BASKET_BLOCK_SIZE", 4)
     lines = [(1, part) for part in range(18)] * 2 + [(2, 0), (2, 50), (2, None), (3, 60), (None, 1), (None, 70)]
-    edges = cooccurrence_edges(frame(spark, lines, "basket_id BIGINT, part BIGINT"), "basket_id", "part")
+    edges = baskets.cooccurrence_edges(frame(spark, lines, "basket_id BIGINT, part BIGINT"), "basket_id", "part")
     assert rows(edges) == sorted([*clique(range(18)), (0, 50)])
 
 
+def test_counting_around_the_largest_basket_equals_expanding_it(spark, odd_tables, monkeypatch):
+    expanded = rows(copurchase_triangles(spark, odd_tables))
+    monkeypatch.setattr(baskets, "BASKET_BLOCK_SIZE", 4)
+    assert rows(copurchase_triangles(spark, odd_tables)) == expanded
+
+
+def test_a_basket_with_a_third_of_the_rows_is_not_expanded(spark):
+    size = 60_000
+    giant = spark.range(size).selectExpr("-1L AS basket", "id AS member")
+    # Each small basket joins two members of the giant one to a vertex outside it, adding one triangle.
+    small = spark.range(size * 2 // 3).selectExpr("id", f"explode(array(id, id + 1, id + {size}))")
+    counted = baskets.cooccurrence_triangles(giant.union(small), "basket", "member", 1, PARAMS)
+    extra = size * 2 // 3
+    found = math.comb(size, 3) + extra
+    assert rows(counted) == [(size + extra, math.comb(size, 2) + 2 * extra, found, found)]
+
+
 def test_copurchase_graph_has_the_known_counts(spark, small_tables):
     assert rows(copurchase_triangles(spark, small_tables)) == [(200, 8899, 125_968, 123_088)]
 

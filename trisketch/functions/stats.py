@@ -35,6 +35,11 @@ def pairs_among(count: Column | str) -> Column:
     return F.shiftright(_column(count) * (_column(count) - 1), 1)
 
 
+def triples_among(count: Column | str) -> Column:
+    """The number of unordered triples among ``count`` things."""
+    return F.call_function("div", wide_product(pairs_among(count), _column(count) - 2), F.lit(3))
+
+
 def floor_div(value: Column | str, divisor: int) -> Column:
     """Exact integer division towards minus infinity."""
     return F.call_function("div", _column(value) - F.pmod(value, divisor), F.lit(divisor))

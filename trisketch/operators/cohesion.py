@@ -18,7 +18,7 @@ SIDES = ("ab", "ac", "bc")
 
 def _numbered_triangles(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The simple graph as ``edge, u, v`` and its triangles as three edge numbers each, both stored."""
-    graph = Graph(canonical_edges(edges).withColumn("label", F.monotonically_increasing_id()))
+    graph = Graph.from_simple(canonical_edges(edges).withColumn("label", F.monotonically_increasing_id()))
     triangles = materialize(graph.triangles().select(*SIDES), "triangles")
     return graph.edges.withColumnRenamed("label", "edge"), triangles
 

@@ -6,11 +6,13 @@ The single-run operators colour with the first row of ``params``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.functions.hashing import HashParams
+from trisketch.functions.hashing import HashParams, HashRow
 from trisketch.functions.stats import or_zero, total
 from trisketch.operators.edges import canonical_edges, complete_edges
 from trisketch.plans.combine import numbers, stack
@@ -25,6 +27,12 @@ def sorted_triple(x: Column, y: Column, z: Column, names: Sequence[str] = TRIPLE
     return [value.alias(name) for value, name in zip((F.least(x, y, z), middle, F.greatest(x, y, z)), names)]
 
 
+def one_color(columns: Sequence[str], colors: int, params: HashParams, run: HashRow | Column) -> Column:
+    """Whether one run gives the vertices in all ``columns`` the same colour."""
+    first, *others = (params.bucket(column, run, colors) for column in columns)
+    return reduce(and_, (first == other for other in others))
+
+
 def color_edges(edges: DataFrame, colors: int, params: HashParams) -> DataFrame:
     """Add ``color_u`` and ``color_v``, from 0 to ``colors - 1``. Repeats and self-loops stay."""
     require_positive(colors=colors)
@@ -44,7 +52,7 @@ def color_samples(edges: DataFrame, colors: int, params: HashParams) -> DataFram
     run = F.col("_run")
     return (
         edges.withColumn("_run", params.each_row())
-        .where(params.bucket("u", run, colors) == params.bucket("v", run, colors))
+        .where(one_color(["u", "v"], colors, params, run))
         .select(run.idx.alias("run_id"), *edges.columns)
     )
 

@@ -14,11 +14,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trisketch.functions.hashing import DEFAULT_SEED, HashParams, HashRow, edge_bucket
+from trisketch.functions.hashing import DEFAULT_SEED, HashParams, edge_bucket
 from trisketch.functions.stats import or_zero, relative_error, total, upper_median
-from trisketch.operators.coloring import color_samples
+from trisketch.operators.coloring import color_samples, one_color
 from trisketch.operators.edges import bucket_edges, complete_edges, edge_ends, ordered_edges, with_bucket
-from trisketch.operators.graph import Graph, Multigraph
+from trisketch.operators.graph import CORNERS, Graph, Multigraph
 from trisketch.plans.combine import add_up, count_by, numbers, stack
 from trisketch.plans.scratch import scratch_scope
 from trisketch.validation import require_positive
@@ -26,11 +26,6 @@ from trisketch.validation import require_positive
 METHODS = ("color", "partition", "exact")
 
 
-def _one_color(params: HashParams, run: HashRow | Column, colors: int) -> Column:
-    a, b, c = (params.bucket(corner, run, colors) for corner in "abc")
-    return (a == b) & (a == c)
-
-
 def _one_bucket(buckets: int, seed: int) -> Column:
     ab, ac, bc = (edge_bucket(*side, buckets, seed) for side in ("ab", "ac", "bc"))
     return F.when(ab == ac, ab == bc)
@@ -52,7 +47,7 @@ def approx_triangles_by_partition(
     edges: DataFrame, buckets: int, seed: int = DEFAULT_SEED, mode: str = "hash"
 ) -> DataFrame:
     """``bucket, n_edges, triangles`` for every bucket, with the overall ``estimate`` on each row."""
-    split = Graph(bucket_edges(edges, buckets, seed, mode), ["bucket"])
+    split = Graph.from_simple(bucket_edges(edges, buckets, seed, mode), ["bucket"])
     counts = add_up(
         ["bucket"],
         numbers(edges.sparkSession, "bucket", range(buckets)),
@@ -99,7 +94,7 @@ def replayed_estimates(
 
     An estimator counts the triangles that pass a test, so the tests are applied to the full list.
     """
-    runs = F.array(*(F.count_if(_one_color(params, row, colors)) for row in params.rows))
+    runs = F.array(*(F.count_if(one_color(CORNERS, colors, params, row)) for row in params.rows))
     figures = {
         "exact": F.count("*"),
         "color": upper_median(runs, len(params)) * colors**2,
@@ -134,18 +129,6 @@ def triangle_report(
     )
 
 
-def graph_summary(simple_edges: DataFrame, colors: int, params: HashParams) -> DataFrame:
-    """One row, ``n_vertices, n_edges, triangles, estimate``: a simple graph's size and both counts."""
-    require_positive(colors=colors)
-    graph = Graph(simple_edges)
-    return replayed_estimates(graph, colors, params, ["exact", "color"]).select(
-        F.lit(graph.n_vertices).cast("bigint").alias("n_vertices"),
-        F.lit(graph.n_edges).cast("bigint").alias("n_edges"),
-        F.col("exact").alias("triangles"),
-        F.col("color").alias("estimate"),
-    )
-
-
 def color_count_sweep(edges: DataFrame, color_counts: Sequence[int], params: HashParams) -> DataFrame:
     """Per number of ``colors``: the least, median and greatest run, the exact count and the median's error."""
     choices = sorted(set(color_counts))
@@ -159,7 +142,7 @@ def color_count_sweep(edges: DataFrame, color_counts: Sequence[int], params: Has
         .groupBy(run.idx)
         .agg(
             F.count("*").alias("triangles"),
-            *((F.count_if(_one_color(params, run, colors)) * colors**2).alias(f"with_{colors}") for colors in choices),
+            *((F.count_if(one_color(CORNERS, colors, params, run)) * colors**2).alias(f"with_{colors}") for colors in choices),
         )
     )
 
@@ -181,7 +164,7 @@ def color_count_sweep(edges: DataFrame, color_counts: Sequence[int], params: Has
 def vertex_triangle_estimates(edges: DataFrame, colors: int, params: HashParams) -> DataFrame:
     """``vertex, sampled_triangles, est_triangles`` for every vertex, from the mean of the colouring runs."""
     triangles = Multigraph(color_samples(edges, colors, params), ["run_id"]).triangles()
-    corners = triangles.select(F.explode(F.array("a", "b", "c")).alias("vertex"), F.lit(1).alias("sampled_triangles"))
+    corners = triangles.select(F.explode(F.array(*CORNERS)).alias("vertex"), F.lit(1).alias("sampled_triangles"))
     sampled = add_up(["vertex"], corners, edge_ends(ordered_edges(edges)))
     return sampled.withColumn("est_triangles", F.col("sampled_triangles") * colors**2 / len(params))
 

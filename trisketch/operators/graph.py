@@ -9,7 +9,7 @@ to hold as arrays. A triangle is found exactly once, by intersecting the lists o
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from trisketch.functions.stats import total
 from trisketch.operators.edges import canonical_edges, edge_ends, vertex_degrees
 from trisketch.plans.scratch import Scratch, materialize
-from trisketch.plans.skew import hot_keys, is_hot, lookup, salted_join, task_count
+from trisketch.plans.skew import hot_keys, is_hot, lookup, salted_join, sample_hot_keys, task_count
 
 # One BIGINT that is unique among the vertices of all graphs and rises with the degree, four steps per
 # doubling. The search joins and sorts on it alone. It is stored before use, so it cannot change.
 RANK = "shiftleft(floor(4 * log2(degree)), 55) | monotonically_increasing_id() AS rank"
+CORNERS = ("a", "b", "c")
 
 
 class Multigraph:
@@ -62,13 +63,14 @@ class Multigraph:
             return None
         return hot_keys(self._vertices.frame, ["vertex", *self.by, "rank"], F.col("degree"))
 
-    def _hub_keys(self, *keys: str) -> DataFrame | None:
-        return None if self.hubs is None else self.hubs.select(*keys, "salts")
+    def hub_vertices(self) -> DataFrame | None:
+        """The ``hubs`` as hot keys for a join on ``vertex, *by``."""
+        return None if self.hubs is None else self.hubs.drop("rank")
 
     def join_vertices(self, rows: DataFrame, table: DataFrame, end: str, how: str = "inner") -> DataFrame:
         """Join column ``end`` of edge-like ``rows`` to a narrow ``table`` with one row per ``vertex``."""
         keyed = table.withColumnRenamed("vertex", end)
-        return lookup(rows, keyed, [end, *self.by], self.n_vertices, how, lambda: self._hub_keys("vertex", *self.by))
+        return lookup(rows, keyed, [end, *self.by], self.n_vertices, how, self.hub_vertices)
 
     def _searched_edges(self) -> DataFrame:
         # All copies of an edge meet in one task. There can be very many only if its ends are hubs.
@@ -106,9 +108,8 @@ class Multigraph:
             found += ["ab", "rest_labels[array_position(rest, rank_c) - 1] AS ac"]
             found += ["arcs[array_position(ranks, rank_c) - 1].label AS bc"]
         probes = lists.selectExpr("*", "posexplode(slice(ranks, 1, size(ranks) - 1)) AS (i, rank_b)").selectExpr(*sent)
-        met = salted_join(
-            probes, lists.withColumnRenamed("rank_a", "rank_b"), ["rank_b"], self.n_edges, self._hub_keys("rank")
-        )
+        hot = None if self.hubs is None else self.hubs.select("rank", "salts")
+        met = salted_join(probes, lists.withColumnRenamed("rank_a", "rank_b"), ["rank_b"], self.n_edges, hot)
         return met.selectExpr("*", "explode(array_intersect(ranks, rest)) AS rank_c").selectExpr(*self.by, *found)
 
     def triangles(self) -> DataFrame:
@@ -128,17 +129,22 @@ class Multigraph:
 
 
 class Graph(Multigraph):
-    """A simple graph, written to the shared checkpoint folder for algorithms that read it repeatedly."""
+    """A simple graph in a stored table, for algorithms that need its edges or degrees more than once."""
 
-    def __init__(self, simple_edges: DataFrame, by: Sequence[str] = ()) -> None:
-        """``simple_edges`` has each edge once, with ``u < v``. It may have a ``label`` of any orderable type."""
+    def __init__(self, stored_edges: DataFrame, by: Sequence[str] = ()) -> None:
+        """``stored_edges`` has each edge once, with ``u < v``. It may have a ``label`` of any orderable type."""
         self.by = tuple(by)
-        self.edges = materialize(simple_edges, "edges")
+        self.edges = stored_edges
+
+    @classmethod
+    def from_simple(cls, simple_edges: DataFrame, by: Sequence[str] = ()) -> Graph:
+        """Write the edges of a simple graph to the shared checkpoint folder."""
+        return cls(materialize(simple_edges, "edges"), by)
 
     @classmethod
     def from_raw(cls, edges: DataFrame, by: Sequence[str] = ()) -> Graph:
-        """The graph of a table that may hold repeats, reversed edges, self-loops and null ends."""
-        return cls(canonical_edges(edges, by), by)
+        """Clean and write a table that may hold repeats, reversed edges, self-loops and null ends."""
+        return cls.from_simple(canonical_edges(edges, by), by)
 
     @property
     def degrees(self) -> DataFrame:
@@ -159,5 +165,5 @@ def edges_touching(edges: DataFrame, pairs: DataFrame, by: Sequence[str] = ()) -
     marked = edges
     for end in ("u", "v"):
         table = ends.frame.select(*by, F.col("vertex").alias(end), F.lit(True).alias(f"touches_{end}"))
-        marked = lookup(marked, table, [end, *by], ends.rows, "left")
+        marked = lookup(marked, table, [end, *by], ends.rows, "left", partial(sample_hot_keys, edges, [end, *by]))
     return marked.where(F.col("touches_u") | F.col("touches_v")).select(*edges.columns)

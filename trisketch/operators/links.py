@@ -29,7 +29,7 @@ def pair_structure(edges: DataFrame, pairs: DataFrame) -> Scratch:
         edges_touching(ordered_edges(edges.select("u", "v")), candidates).withColumn("label", F.lit(EDGE)),
         candidates.withColumn("label", F.lit(CANDIDATE)),
     )
-    joint = Graph(flagged.groupBy("u", "v").agg(F.bit_or("label").alias("label")))
+    joint = Graph.from_simple(flagged.groupBy("u", "v").agg(F.bit_or("label").alias("label")))
 
     def side(own: str, second: str, third: str) -> Column:
         closes = F.expr(f"({own} & {CANDIDATE}) > 0 AND ({second} & {third} & {EDGE}) > 0")

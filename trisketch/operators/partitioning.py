@@ -16,6 +16,7 @@ from trisketch.plans.combine import add_up, count_by, stack
 from trisketch.plans.prefix import running_totals
 from trisketch.plans.ranking import top_rows
 from trisketch.plans.scratch import Scratch, materialize
+from trisketch.plans.skew import lookup
 from trisketch.validation import require_positive
 
 # A cluster's name is a hash whose low bits are left free for shuffling the vertices within it.
@@ -55,7 +56,7 @@ def _with_corner_groups(graph: Graph, triangles: DataFrame, assignment: DataFram
     return triangles
 
 
-def _refine(graph: Graph, triangles: DataFrame, assignment: DataFrame, capacity: int, seed: int) -> DataFrame:
+def _refine(graph: Graph, triangles: DataFrame, assignment: DataFrame, groups: int, capacity: int, seed: int) -> DataFrame:
     """Move vertices to the group where they complete most triangles, best gains first, while there is room."""
     views = F.expr("stack(3, a, group_a, group_b, group_c, b, group_b, group_a, group_c, c, group_c, group_a, group_b)")
     corners = _with_corner_groups(graph, triangles, assignment).select(views.alias("vertex", "home", "target", "third"))
@@ -66,7 +67,7 @@ def _refine(graph: Graph, triangles: DataFrame, assignment: DataFrame, capacity:
     )
     queue = _positions(wishes.where("gain > 0"), _tie_breaker(seed) / 2**VERTEX_BITS - F.col("gain"), "group_id")
     sizes = count_by(assignment, ["group_id"], "size")
-    moves = queue.join(sizes, "group_id").where(F.col("size") + F.col("position") <= capacity)
+    moves = lookup(queue, sizes, ["group_id"], groups).where(F.col("size") + F.col("position") <= capacity)
     return (
         stack(assignment, moves.select("vertex", F.col("group_id").alias("moved_to")))
         .groupBy("vertex")
@@ -101,7 +102,7 @@ def triangle_preserving_partition(
     part = F.expr(f"int((position - 1) * {groups} div {max(graph.n_vertices, 1)})")
     assignment = materialize(line.select("vertex", part.alias("group_id")), "groups")
     for _ in range(refine_passes):
-        assignment = materialize(_refine(graph, triangles, assignment, capacity, seed), "groups")
+        assignment = materialize(_refine(graph, triangles, assignment, groups, capacity, seed), "groups")
 
     corners = _with_corner_groups(graph, triangles, assignment).select(
         F.explode(F.array("a", "b", "c")).alias("vertex"),

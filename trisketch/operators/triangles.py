@@ -77,7 +77,7 @@ def daily_triangle_counts(links: DataFrame, time: str, window_days: int = 7) ->
 
     label = F.struct(mask(1).alias("days"), mask(window_days).alias("windows"))
     labelled = dated.withColumn("period", F.explode(periods)).groupBy("period", "u", "v").agg(label.alias("label"))
-    graph = Graph(labelled, ["period"])
+    graph = Graph.from_simple(labelled, ["period"])
 
     def shared(field: str) -> Column:
         return F.expr(f"ab.{field} & ac.{field} & bc.{field}").alias(field)

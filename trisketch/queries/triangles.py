@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trisketch.operators import estimates, triangles
-from trisketch.operators.edges import cooccurrence_edges
+from trisketch.operators import baskets, estimates, triangles
 from trisketch.plans.scratch import scratch_path
 from trisketch.queries import sql
 from trisketch.queries.edges import COLOR_CHOICES, COLORS
@@ -115,6 +114,11 @@ FROM range(8) r(bucket) LEFT JOIN sizes USING (bucket) LEFT JOIN whole USING (bu
 """
 
 
+def approx_triangles_by_spark_partition(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The bucket estimate with the edges dealt out by Spark into four buckets, which needs no hashing."""
+    return estimates.approx_triangles_by_partition(read_table(spark, sf_dir, "graph_edges"), 4, mode="physical")
+
+
 def median_triangle_estimate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each of many graphs, the upper median of four runs with two colours."""
     edges = read_table(spark, sf_dir, "subgraph_edges")
@@ -197,8 +201,8 @@ FROM degrees LEFT JOIN found ON corner = vertex GROUP BY vertex
 
 def copurchase_triangles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The triples of parts that have been ordered together pairwise, counted and estimated."""
-    ordered_together = cooccurrence_edges(read_table(spark, sf_dir, "lineitem"), "l_orderkey", "l_partkey")
-    return estimates.graph_summary(ordered_together, COLORS, read_hash_params(spark, sf_dir, RUNS))
+    lines, params = read_table(spark, sf_dir, "lineitem"), read_hash_params(spark, sf_dir, RUNS)
+    return baskets.cooccurrence_triangles(lines, "l_orderkey", "l_partkey", COLORS, params)
 
 
 COPURCHASE_TRIANGLES_SQL = f"""

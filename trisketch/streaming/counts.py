@@ -6,7 +6,7 @@ watermark applies, so a late row counts like any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.functions.parsing import parse_item_lines
@@ -42,9 +42,9 @@ class ItemLanding(StreamJob):
         return parse_item_lines(stream.select("feed", "batch_id", "line"), self.strict)
 
     def absorb(self, batch: DataFrame, commit: Commit) -> None:
-        lines, malformed = with_batch_id(batch, commit), F.col("item").isNull()
-        commit.write(self.ITEMS, lines.where(~malformed))
-        if not self.strict:
+        lines, malformed, check = with_batch_id(batch, commit), F.col("item").isNull(), Observation()
+        commit.write(self.ITEMS, lines.observe(check, F.count_if(malformed).alias("malformed")).where(~malformed))
+        if check.get["malformed"]:
             commit.write(self.QUARANTINE, lines.where(malformed))
 
     def result(self) -> DataFrame:
@@ -118,14 +118,20 @@ class DeduplicatedFrequencies(StreamJob):
     state remembers every message.
     """
 
-    HISTOGRAM = Table("histogram", {"item": "BIGINT", "freq": "BIGINT"}, latest("item"))
+    HISTOGRAM = Table("histogram", {"item": "BIGINT", "freq": "BIGINT"}, summed("item"))
     tables = (HISTOGRAM,)
     output_mode = "update"
     large_state = True
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        messages = stream.select("feed", "msg_id", "item").where(F.col("item").isNotNull()).dropDuplicates()
-        return item_frequencies(messages)
+        # Unlike dropDuplicates, an aggregate collapses the copies of a message before they are shuffled. The
+        # current timestamp is that of the micro-batch, and Spark keeps it when it replays one.
+        seen = stream.where(F.col("item").isNotNull()).withColumn("seen", F.current_timestamp())
+        messages = seen.groupBy("msg_id", "feed", "item")
+        return messages.agg(F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
+
+    def absorb(self, batch: DataFrame, commit: Commit) -> None:
+        commit.write(self.HISTOGRAM, item_frequencies(batch.where("first_seen = last_seen")))
 
     def result(self) -> DataFrame:
         """``item, freq``."""

@@ -16,7 +16,7 @@ from trisketch.operators.graph import Graph, Multigraph, edges_touching
 from trisketch.plans.combine import add_up, numbers, stack
 from trisketch.plans.prefix import running_totals
 from trisketch.plans.ranking import nth_smallest
-from trisketch.plans.scratch import Scratch
+from trisketch.plans.scratch import Scratch, materialize
 from trisketch.stores.commits import Commit, Table, latest
 from trisketch.streaming.job import StreamJob
 from trisketch.validation import require_positive
@@ -57,18 +57,19 @@ class GrowingGraphJob(StreamJob):
         return stream.select("batch_id", "u", "v")
 
     def absorb(self, batch: DataFrame, commit: Commit) -> None:
-        stored, growth = self.store.read(EDGES, folded=False), self.store.read(GROWTH)
-        edges = stack(stored, commit.write(EDGES, _first_arrivals(self.subgraphs(ordered_edges(batch)))).frame)
+        arrived = commit.write(EDGES, _first_arrivals(self.subgraphs(ordered_edges(batch)))).frame
         batches = Scratch.write(batch.select("batch_id").distinct(), "batches", first=F.min("batch_id"))
         if not batches.rows:
             return
-        first = batches.metrics["first"]
+        first, growth = batches.metrics["first"], self.store.read(GROWTH)
         recent = F.col("batch_id") >= first
 
-        # All stored copies of an edge have the same ends, so the earliest date survives the narrowing.
-        nearby = _first_arrivals(edges_touching(edges, edges.where(recent), ["run_id"]))
+        nearby = arrived
+        if commit.first > 0:
+            # All stored copies of an edge have the same ends, so its earliest date survives the narrowing.
+            edges = stack(self.store.read(EDGES, folded=False), arrived)
+            nearby = materialize(_first_arrivals(edges_touching(edges, edges.where(recent), ["run_id"])), "nearby")
         graph = Graph(nearby.withColumnRenamed("batch_id", "label"), ["run_id"])
-        dated_edges = graph.edges.withColumnRenamed("label", "batch_id")
         dated_triangles = graph.triangles().withColumn("batch_id", F.greatest("ab", "ac", "bc"))
 
         keys = ["run_id", "batch_id"]
@@ -78,7 +79,7 @@ class GrowingGraphJob(StreamJob):
             batches.frame.withColumn("run_id", F.explode(F.lit(list(self.run_ids)))),
             growth.where(recent).select(*keys),
             opening.withColumn("batch_id", F.lit(first)),
-            dated_edges.where(recent).selectExpr(*keys, "1 AS new_edges"),
+            nearby.where(recent).selectExpr(*keys, "1 AS new_edges"),
             dated_triangles.where(recent).selectExpr(*keys, "1 AS new_triangles", "1 AS step"),
         )
         steps = Scratch.write(steps, "growth-steps")

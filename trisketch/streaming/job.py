@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from trisketch.plans.scratch import scratch_scope
-from trisketch.sources.files import join_path
+from trisketch.sources.files import Files, join_path
 from trisketch.stores.commits import Commit, Table, TableSet
 
 # Keeps Spark's streaming state on disk instead of on the heap, and saves only what changed.
@@ -63,6 +63,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.store = TableSet(spark, root, self.tables)
         self._settings = {"job": type(self).__name__, **{name: repr(value) for name, value in settings.items()}}
+        self._finished_marker = join_path(root, "_FINISHED")
         self._finished = threading.Event()
 
     def plan(self, stream: DataFrame) -> DataFrame:
@@ -77,10 +78,14 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's answer as of its last commit."""
 
-    def is_finished(self) -> bool:
-        """Whether the job needs no more input."""
+    def has_enough(self) -> bool:
+        """Whether the job needs no more input, as of its last commit."""
         return False
 
+    def is_finished(self) -> bool:
+        """Whether the job has had enough, in this run or an earlier one. It then ignores all further input."""
+        return Files(self.spark).exists(self._finished_marker)
+
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start in the background. Without a ``trigger`` the query ends when it has read what is there."""
         self.store.pin_settings(self._settings)
@@ -107,11 +112,15 @@ class StreamJob(ABC):
         return self.result()
 
     def _on_micro_batch(self, batch: DataFrame, number: int) -> None:
+        finished = self.is_finished()
         if number < self.store.next_version:
             # A replay. It must still be computed, or Spark's own state would miss it.
             batch.write.format("noop").mode("append").save()
-        elif not self._finished.is_set():
+        elif not finished:
             with scratch_scope(self.spark), self.store.commit(number, self.replaces_state) as commit:
                 self.absorb(batch, commit)
-        if self.is_finished():
+        if not finished and self.has_enough():
+            Files(self.spark).create(self._finished_marker)
+            finished = True
+        if finished:
             self._finished.set()

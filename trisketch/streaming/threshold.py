@@ -65,10 +65,8 @@ class ThresholdJob(StreamJob):
         """``feed, n_batches, last_batch_id, n_total, n_in_range, n_malformed, closed`` of the admitted batches."""
         return self.store.read(FEEDS)
 
-    def is_finished(self) -> bool:
-        if self.n_feeds is None or self.store.next_version == 0:
-            return False
-        return self.feeds().where("closed").count() >= self.n_feeds
+    def has_enough(self) -> bool:
+        return self.n_feeds is not None and self.feeds().where("closed").count() >= self.n_feeds
 
     def absorb(self, batch: DataFrame, commit: Commit) -> None:
         self._merge_admitted(batch, commit)
