@@ -88,6 +88,6 @@ def communities(edges):
     support = supports(edges)
     links = [pair for triangle in triangles(edges) for pair in combinations(combinations(triangle, 2), 2)]
     return [
-        (*min(members), len(members), len({end for edge in members for end in edge}), sum(map(support.get, members)) // 3)
+        (*min(members), len(members), len(neighbors(members)), sum(map(support.get, members)) // 3)
         for members in components(links)
     ]

@@ -9,6 +9,8 @@ from tests import awkward_tables
 from trisketch.plans import components, peeling, skew
 from trisketch.session import build_session
 
+# Short plans on a few rows spend more on the optimising JIT compiler than they gain from it.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 OUTCOME = pytest.StashKey[Future]()
 
 
@@ -38,8 +40,7 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            # Short plans on a few rows spend more on the optimising JIT compiler than they gain from it.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "4",
             # Far from UTC, to show that no result depends on the session's time zone.
@@ -79,6 +80,7 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(skew, "MIN_TASK_ROWS", 10)
     monkeypatch.setattr(components, "LINKS_PER_CHUNK", 10)
     monkeypatch.setattr(peeling, "MAX_CARRIED_CHANGES", 3)
+    monkeypatch.setattr(peeling, "MAX_BLOCK_GROUPS", 16)
 
 
 @pytest.fixture

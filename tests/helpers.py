@@ -43,7 +43,8 @@ def wheel(spokes):
 
 def arrow_table(data, schema):
     fields = [field.split() for field in schema.split(",")]
-    return pa.table({name: pa.array([row[i] for row in data], ARROW_TYPES[kind]) for i, (name, kind) in enumerate(fields)})
+    columns = {name: pa.array([row[i] for row in data], ARROW_TYPES[kind]) for i, (name, kind) in enumerate(fields)}
+    return pa.table(columns)
 
 
 def frame(spark, data, schema=EDGES):

@@ -126,7 +126,8 @@ def test_guaranteed_second_moment_is_within_its_error(spark, folders, tables):
 
 
 def test_guaranteed_second_moment_of_a_flat_stream_of_aliased_items(spark):
-    items, spec = spark.range(-150_000, 150_000).select((F.col("id") * 8191).alias("item")), MixedSketchSpec.for_f2_error(0.1)
+    items = spark.range(-150_000, 150_000).select((F.col("id") * 8191).alias("item"))
+    spec = MixedSketchSpec.for_f2_error(0.1)
     assert float(estimate_f2(count_sketch(items, spec), spec).first().f2_est) == pytest.approx(300_000, rel=0.1)
 
 

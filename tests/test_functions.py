@@ -66,7 +66,7 @@ EDGE_LINES = {
     " \t": "blank",
     "1": "short",
     "1;2": "short",
-    " ": "short",
+    "\u00a0": "short",
     "u,v": "not_integer",
     "1,": "not_integer",
     "1,,2": "not_integer",
@@ -77,13 +77,13 @@ EDGE_LINES = {
     "1,2 3": "not_integer",
     "1,\x0b2": "not_integer",
     "1,2\u0085": "not_integer",
-    "1,٢": "not_integer",
-    "−1,2": "not_integer",
+    "1,\u0662": "not_integer",
+    "\u22121,2": "not_integer",
     f"{MAX_ID + 1},x": "not_integer",
     f"{MAX_ID + 1},1": "overflow",
     f"1,{MIN_ID - 1}": "overflow",
 }
-ITEM_LINES = {"5": 5, "\t+05 ": 5, str(MIN_ID): MIN_ID, "": None, "5,5": None, "5.": None, "1e3": None, "9" * 5000: None}
+ITEM_LINES = {"5": 5, "\t+05 ": 5, str(MIN_ID): MIN_ID, **dict.fromkeys(["", "5,5", "5.", "1e3", "9" * 5000])}
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])

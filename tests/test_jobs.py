@@ -59,7 +59,8 @@ def test_a_malformed_line_fails_its_dataset_alone_and_is_named(spark, datasets,
         ("k8", True, 30, 1, 3, 56, 56),
         ("path a+b", True, 2, 1, 3, 0, 0),
     ]
-    assert rows(spark.read.parquet(str(tmp_path / "out/malformed_lines"))) == [("broken", "edges.txt", "u,v", "not_integer")]
+    malformed = spark.read.parquet(str(tmp_path / "out/malformed_lines"))
+    assert rows(malformed) == [("broken", "edges.txt", "u,v", "not_integer")]
     assert "dataset 'broken' failed" in caplog.text and "'u,v'" in caplog.text
     with pytest.raises(FileExistsError):
         estimates_job(spark, 1, 3, datasets, str(tmp_path / "out"))
@@ -112,7 +113,8 @@ def test_command_line_follows_a_folder_until_the_threshold(spark, run, tmp_path)
     for position, name in enumerate(batches):
         os.utime(tmp_path / "in" / name, (position, position))
     options = ["--threshold", 7, "--files-per-batch", 1, "--follow", "--feeds", 1]
-    run("stream-frequencies", 3, 64, 1, 5, 2, source, "--state", tmp_path / "state", "--output", tmp_path / "out", *options)
+    folders = ["--state", tmp_path / "state", "--output", tmp_path / "out"]
+    run("stream-frequencies", 3, 64, 1, 5, 2, source, *folders, *options)
     report = spark.read.parquet(str(tmp_path / "out/report"))
     assert rows(report.select("item", "freq", "n_total", "n_in_range", "n_distinct", "f2_norm")) == [
         (1, 4, 10, 8, 4, 22 / 64),

@@ -50,7 +50,8 @@ def test_spam_model_beats_plain_clustering_on_held_out_vertices(spark, data_dir,
 def test_link_scores_are_null_only_for_unusable_pairs_and_ignore_held_out_labels(spark, odd_tables, tmp_path):
     edges, pairs = (read_table(spark, odd_tables, name) for name in ("graph_edges", "vertex_pairs"))
     scores = rows(structure.link_prediction(spark, odd_tables))
-    assert [(pair_id, score is not None) for pair_id, score in scores] == rows(pairs.selectExpr("pair_id", "(u <> v) IS TRUE"))
+    usable = rows(pairs.selectExpr("pair_id", "(u <> v) IS TRUE"))
+    assert [(pair_id, score is not None) for pair_id, score in scores] == usable
     flipped = pairs.withColumn("linked", F.expr("if(holdout, 1 - linked, linked)"))
     assert_same(train_link_model(edges, flipped, str(tmp_path)).collect(), scores)
 

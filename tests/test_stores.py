@@ -23,7 +23,9 @@ def test_compaction_keeps_the_contents_and_bounds_the_folders(spark, tmp_path, m
         with store.commit() as commit:
             for table in store.tables:
                 commit.write(table, frame(spark, [change]))
-    assert [rows(store.read(table)) for table in store.tables] == [[(0, 21), (1, 14)], [(0, 5), (1, 6)], sorted(changes)]
+    assert rows(store.read(SUMS)) == [(0, 21), (1, 14)]
+    assert rows(store.read(NEWEST)) == [(0, 5), (1, 6)]
+    assert rows(store.read(LOG)) == sorted(changes)
     assert len(list((tmp_path / "commits").iterdir())) == 2
 
 
@@ -134,7 +136,8 @@ def test_sketches_with_different_parameters_are_not_merged(spark, tmp_path, othe
 
 def test_a_learned_sketch_shields_the_items_that_collide_with_a_heavy_one(spark, tmp_path):
     schema = "item BIGINT, freq BIGINT"
-    histogram, history = frame(spark, [(1, 1000), (8192, 3)], schema), frame(spark, [(1, 9), (16383, 8), (2, 1)], schema)
+    histogram = frame(spark, [(1, 1000), (8192, 3)], schema)
+    history = frame(spark, [(1, 9), (16383, 8), (2, 1)], schema)
     LearnedSketch.build(histogram, history, 2, SPEC, str(tmp_path))
     estimates = LearnedSketch.load(spark, str(tmp_path)).frequencies(item_frame(spark, [1, 8192, 16383]))
     assert rows(estimates) == [(1, True, 1000), (8192, False, 3), (16383, True, 0)]

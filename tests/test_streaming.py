@@ -67,6 +67,7 @@ def occurrences(*batches, feed=0):
 
 def job_arguments(name, spark, folder):
     params = read_hash_params(spark, folder, 5)
+    graph = read_table(spark, folder, "graph_edges")
     narrow, wide = LinearSketchSpec(params, 256), LinearSketchSpec(params, 1024)
     return {
         "read_item_stream": ("item_lines", counts.ItemLanding),
@@ -80,7 +81,7 @@ def job_arguments(name, spark, folder):
         "running_moments": ("item_stream", history.RunningMoments, narrow),
         "window_top_items": ("item_stream", windows.WindowTopItems, 5, 5),
         "sliding_f2_estimate": ("item_stream", windows.SlidingF2Estimate, narrow, 10, 5),
-        "running_triangle_count": ("edge_arrivals", graphs.RunningTriangleCount, read_table(spark, folder, "graph_edges")),
+        "running_triangle_count": ("edge_arrivals", graphs.RunningTriangleCount, graph),
         "running_triangle_estimate": ("edge_arrivals", graphs.RunningTriangleEstimate, 4, params.subset(0, 3)),
     }[name]
 
@@ -194,10 +195,16 @@ def test_heavy_hitters_query_keeps_its_bounds(spark, small_tables):
 def test_heavy_hitters_keep_their_bounds_in_few_counters(spark, tmp_path):
     draw = random.Random(5)
     # Item 0 is crowded out at first, and ends with exactly a fifth of its feed.
-    items = [[0] * 5 + [*range(1, 16)] * 13, [0] * 55 + draw.choices(range(1, 40), k=145), [0] * 60 + [None, *range(1, 141)]]
+    items = [
+        [0] * 5 + [*range(1, 16)] * 13,
+        [0] * 55 + draw.choices(range(1, 40), k=145),
+        [0] * 60 + [None, *range(1, 141)],
+    ]
     pieces = [occurrences((0, piece)) + occurrences((0, [7]), feed=1) for piece in items]
     job, result = run_with_restart(
-        lambda: summaries.HeavyHitters(spark, tmp_path / "job", share=0.2, error=0.1), Source(spark, tmp_path, "item_stream"), pieces
+        lambda: summaries.HeavyHitters(spark, tmp_path / "job", share=0.2, error=0.1),
+        Source(spark, tmp_path, "item_stream"),
+        pieces,
     )
     assert_heavy_hitters(rows(result), sum(pieces, []), 0.2, 0.1)
     assert job.store.read(job.COUNTERS, folded=False).where("feed = 0").count() <= 10
@@ -226,10 +233,10 @@ def test_approximate_distinct_query_is_within_its_error(spark, odd_tables):
 def test_a_running_estimate_stores_only_the_edges_that_a_run_keeps(spark, tmp_path):
     edges, params = clique(range(1, 9)), PARAMS.subset(0, 2)
     job = graphs.RunningTriangleEstimate(spark, tmp_path / "job", 2, params)
-    assert rows(job.run(Source(spark, tmp_path, "edge_arrivals").add([(0, 3, None, *edge) for edge in edges]))) == [(3, 80)]
-    kept = [
-        (row.idx, *edge) for row in params.rows for edge in edges if len({(row.a * x + row.b) % 8191 % 2 for x in edge}) == 1
-    ]
+    stream = Source(spark, tmp_path, "edge_arrivals").add([(0, 3, None, *edge) for edge in edges])
+    assert rows(job.run(stream)) == [(3, 80)]
+    color = {(row.idx, x): (row.a * x + row.b) % 8191 % 2 for row in params.rows for x in range(1, 9)}
+    kept = [(run, u, v) for run in range(2) for u, v in edges if color[run, u] == color[run, v]]
     assert rows(job.store.read(graphs.EDGES, folded=False).drop("batch_id")) == kept
 
 
@@ -242,7 +249,9 @@ def test_fixed_memory_estimate_is_bounded_and_ignores_the_cut(spark, small_table
 
     pieces = cut(edges + [(v, u) for u, v in edges[:500]], 3)
     job, result = run_with_restart(
-        lambda: graphs.FixedMemoryTriangleEstimate(spark, tmp_path / "job", budget), Source(spark, tmp_path, "graph_edges"), pieces
+        lambda: graphs.FixedMemoryTriangleEstimate(spark, tmp_path / "job", budget),
+        Source(spark, tmp_path, "graph_edges"),
+        pieces,
     )
     assert rows(result) == [(budget, estimate)]
     assert job.store.read(job.SAMPLE, folded=False).count() == budget

@@ -9,6 +9,7 @@ from tests.helpers import assert_matches_sql, clique, frame, rows
 from trisketch.operators import cohesion
 from trisketch.operators.clustering import approx_clustering_by_degree
 from trisketch.operators.partitioning import triangle_preserving_partition
+from trisketch.plans import peeling
 from trisketch.queries import structure
 from trisketch.sources.tables import read_table
 
@@ -41,6 +42,11 @@ def expected_trussness(edges):
     return [(*edge, k) for edge, k in brute_force.trussness(edges).items()]
 
 
+@pytest.fixture
+def early_split(monkeypatch):
+    monkeypatch.setattr(peeling, "PASSES_PER_SPLIT", 3)
+
+
 @pytest.fixture(scope="module")
 def small_graph(spark, small_tables):
     return rows(read_table(spark, small_tables, "graph_edges"))
@@ -81,6 +87,17 @@ def test_cohesion_without_triangles(spark, operator, expected):
     assert rows(operator(frame(spark, edges))) == sorted(expected(edges))
 
 
+@pytest.mark.concurrent
+@pytest.mark.parametrize(("operator", "expected"), OPERATORS[:3])
+def test_long_chains_are_not_peeled_link_by_link(spark, early_split, operator, expected):
+    # The path and the open tube of triangles unravel from their ends; the ring and the closed band hold.
+    path, ring = [(i, i + 1) for i in range(4, 1000)], [(2000 + i, 2000 + (i + 1) % 50) for i in range(50)]
+    tube = [(3000 + i, 3000 + i + step) for i in range(600) for step in (1, 4, 5)]
+    band = [(4000 + i, 4000 + (i + step) % 60) for i in range(60) for step in (1, 2, 3)]
+    edges = [*clique(range(5)), *path, *ring, *tube, *band]
+    assert rows(operator(frame(spark, edges))) == sorted(expected(edges))
+
+
 def test_pair_closures_on_the_paths_for_large_graphs(spark, odd_tables, as_if_large):
     assert_matches_sql(structure.pair_closures(spark, odd_tables), structure.PAIR_CLOSURES_SQL, odd_tables)
 
@@ -128,4 +145,5 @@ def test_partition_recovers_planted_groups_whatever_the_layout(spark):
     edges = [edge for first in range(3) for edge in clique(range(first, 24, 3))] + [(0, 1), (1, 2), (5, 5), (None, 1)]
     result = rows(triangle_preserving_partition(frame(spark, edges), 3, refine_passes=1))
     assert assert_valid_partition(result, edges, 3) == 1
-    assert rows(triangle_preserving_partition(frame(spark, edges[::-1] * 2).repartition(3), 3, refine_passes=1)) == result
+    shuffled = frame(spark, edges[::-1] * 2).repartition(3)
+    assert rows(triangle_preserving_partition(shuffled, 3, refine_passes=1)) == result

@@ -152,7 +152,7 @@ def test_adaptive_estimate_stops_at_the_first_steady_prefix(spark):
 
 def test_a_window_longer_than_a_period(spark):
     start = datetime(2025, 1, 1, 23, 30, tzinfo=timezone.utc)
-    links = [(start + timedelta(days=day), *edge) for day, edge in [(0, (1, 2)), (30, (2, 3)), (59, (1, 3)), (60, (1, 3))]]
+    links = [(start + timedelta(days=day), u, v) for day, u, v in [(0, 1, 2), (30, 2, 3), (59, 1, 3), (60, 1, 3)]]
     days = triangles.daily_triangle_counts(frame(spark, links, "at TIMESTAMP, u BIGINT, v BIGINT"), "at", 60)
     assert rows(days.where(F.col("window_triangles") > 0)) == [(date(2025, 3, 1), 1, 0, 1)]
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -82,7 +82,7 @@ def build_parser() -> argparse.ArgumentParser:
     coloring.add_argument("runs", type=_positive, help="number of colourings to take the median of")
     edge_input = "an edge file, a folder of them, or a folder with one such folder per dataset"
 
-    def add(name: str, run, summary: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(name: str, run: Callable, summary: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary, parents=list(parents))
         command.set_defaults(run=run)
         return command
@@ -109,7 +109,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("k", type=_positive, help="number of top items to report")
     command.add_argument("source", help="a folder of text files, or socket://host:port")
     command.add_argument("--state", required=True, help="folder of the job's state; give it again to resume")
-    command.add_argument("--threshold", type=_positive, default=DEFAULT_THRESHOLD, help="lines per feed (default: %(default)s)")
+    command.add_argument("--threshold", type=_positive, default=DEFAULT_THRESHOLD, help="lines to read per feed")
     command.add_argument("--feeds", type=_positive, help="stop once this many feeds have reached the threshold")
     command.add_argument("--follow", action="store_true", help="keep waiting for new files; needs --feeds")
     command.add_argument("--files-per-batch", type=_positive, help="most files to read in one micro-batch")

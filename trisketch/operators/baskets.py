@@ -106,12 +106,14 @@ def _around_clique(edges: DataFrame, vertices: DataFrame, colors: int, params: H
     spokes = outside.edges.where("inside_u OR inside_v")
     fans = spokes.groupBy(F.expr("if(inside_u, v, u) AS apex")).agg(*_counts(["u", "v"], colors, params)).drop("apex")
     run = F.col("run")
-    classes = clique.frame.withColumn("run", params.each_row()).groupBy(run, params.bucket("vertex", run, colors)).count()
+    colored = clique.frame.withColumn("run", params.each_row())
+    classes = count_by(colored, [run, params.bucket("vertex", run, colors)], "size")
+    per_run = (F.when(run.idx == row.idx, triples_among("size")).alias(f"run_{row.idx}") for row in params.rows)
     return add_up(
         (),
         _graph_figures(outside, colors, params),
         fans.select(*(pairs_among(name).alias(name) for name in fans.columns)),
-        classes.select(*(F.when(run.idx == row.idx, triples_among("count")).alias(f"run_{row.idx}") for row in params.rows)),
+        classes.select(*per_run),
         count_by(clique.frame, (), "n_vertices").withColumns(
             {"n_edges": pairs_among("n_vertices"), "triangles": triples_among("n_vertices")}
         ),

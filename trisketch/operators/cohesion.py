@@ -51,7 +51,8 @@ def truss_decomposition(edges: DataFrame) -> DataFrame:
     numbered, triangles = _numbered_triangles(edges)
     levels = group_levels(triangles, SIDES).select(F.explode(F.array(*SIDES)).alias("edge"), "level")
     trussness = (or_zero(F.max("level")) + 2).cast("int").alias("trussness")
-    return stack(numbered, levels).groupBy("edge").agg(F.max("u").alias("u"), F.max("v").alias("v"), trussness).drop("edge")
+    graded = stack(numbered, levels).groupBy("edge").agg(F.max("u").alias("u"), F.max("v").alias("v"), trussness)
+    return graded.drop("edge")
 
 
 def triangle_communities(edges: DataFrame) -> DataFrame:

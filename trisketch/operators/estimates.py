@@ -135,16 +135,11 @@ def color_count_sweep(edges: DataFrame, color_counts: Sequence[int], params: Has
     for colors in choices:
         require_positive(colors=colors)
     run = F.col("run")
-    runs = (
-        Multigraph(edges)
-        .triangles()
-        .withColumn("run", params.each_row())
-        .groupBy(run.idx)
-        .agg(
-            F.count("*").alias("triangles"),
-            *((F.count_if(one_color(CORNERS, colors, params, run)) * colors**2).alias(f"with_{colors}") for colors in choices),
-        )
+    estimates = (
+        (F.count_if(one_color(CORNERS, colors, params, run)) * colors**2).alias(f"with_{colors}") for colors in choices
     )
+    tested = Multigraph(edges).triangles().withColumn("run", params.each_row())
+    runs = tested.groupBy(run.idx).agg(F.count("*").alias("triangles"), *estimates)
 
     def spread(colors: int) -> Column:
         estimate = f"with_{colors}"

@@ -35,7 +35,8 @@ def pair_structure(edges: DataFrame, pairs: DataFrame) -> Scratch:
         closes = F.expr(f"({own} & {CANDIDATE}) > 0 AND ({second} & {third} & {EDGE}) > 0")
         return F.struct(F.least(*own).alias("u"), F.greatest(*own).alias("v"), closes.alias("closes"))
 
-    sides = joint.triangles().select(F.inline(F.array(side("ab", "ac", "bc"), side("ac", "ab", "bc"), side("bc", "ab", "ac"))))
+    each_side = F.array(side("ab", "ac", "bc"), side("ac", "ab", "bc"), side("bc", "ab", "ac"))
+    sides = joint.triangles().select(F.inline(each_side))
     counted = add_up(
         ["u", "v"],
         joint.edges.where(F.col("label") >= CANDIDATE),

@@ -56,7 +56,9 @@ def _with_corner_groups(graph: Graph, triangles: DataFrame, assignment: DataFram
     return triangles
 
 
-def _refine(graph: Graph, triangles: DataFrame, assignment: DataFrame, groups: int, capacity: int, seed: int) -> DataFrame:
+def _refine(
+    graph: Graph, triangles: DataFrame, assignment: DataFrame, groups: int, capacity: int, seed: int
+) -> DataFrame:
     """Move vertices to the group where they complete most triangles, best gains first, while there is room."""
     views = F.expr("stack(3, a, group_a, group_b, group_c, b, group_b, group_a, group_c, c, group_c, group_a, group_b)")
     corners = _with_corner_groups(graph, triangles, assignment).select(views.alias("vertex", "home", "target", "third"))

@@ -37,7 +37,9 @@ class LinearSketchSpec:
             raise ValueError("the hash rows of a sketch must be numbered 0, 1, 2, ...")
 
     @classmethod
-    def from_seed(cls, depth: int, width: int, seed: int = DEFAULT_SEED, prime: int = DEFAULT_PRIME) -> LinearSketchSpec:
+    def from_seed(
+        cls, depth: int, width: int, seed: int = DEFAULT_SEED, prime: int = DEFAULT_PRIME
+    ) -> LinearSketchSpec:
         require_positive(depth=depth)
         return cls(HashParams.from_seed(depth, seed, prime), width)
 

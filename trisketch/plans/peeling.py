@@ -5,27 +5,39 @@ level is that of its weakest member. Starting from the number of its groups, eve
 lowers its level towards the h-index of its groups' levels, so all levels settle together (Sariyüce,
 Seshadhri and Pinar, "Local algorithms for hierarchical dense subgraph discovery", 2018).
 
-The first passes change most members and rewrite the groups with their members' levels. The many later
-passes change few: these changes are broadcast over the stored groups, and only the members that they
-affect are shuffled.
+The first passes change most members and rewrite the groups with their members' levels. Later passes
+change few: these changes are broadcast over the stored groups, and only the members that they affect
+are counted again. Where members fall one after the other, as along a chain, a pass would advance only
+one step. Such cascades stay within one level, so they are also followed to their end inside every part
+of a level that is small enough for a task. That saves passes; the result does not depend on it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trisketch.functions.stats import total
 from trisketch.plans.combine import count_by, stack
+from trisketch.plans.components import connected_components
 from trisketch.plans.scratch import Scratch
-from trisketch.plans.skew import fits_broadcast, hot_keys, is_hot, lookup
+from trisketch.plans.skew import fits_broadcast, hot_keys, is_hot, lookup, task_count
 
 # Beyond this many changed members, their levels are written into the groups instead of being carried.
 MAX_CARRIED_CHANGES = 50_000
 # A member counts its groups at these levels, relative to its own. Counters add up before the shuffle,
 # where the exact h-index would need a hub's groups sorted, and they take hardly more passes.
 PROBED_LEVELS = ("own", "own - 1", "own - 2", "own - 3", "own * 3 div 4", "own div 2", "own div 4", "floor(sqrt(own))")
+# Cascades are followed from this pass on, in blocks of at most this many groups.
+FIRST_CASCADE_PASS = 4
+MAX_BLOCK_GROUPS = 1_000_000
+# Splitting the levels into their connected parts costs several passes, so only a long loop does it.
+PASSES_PER_SPLIT = 24
 
 
 def group_levels(groups: DataFrame, members: Sequence[str], only: int | None = None) -> DataFrame:
@@ -33,80 +45,128 @@ def group_levels(groups: DataFrame, members: Sequence[str], only: int | None = N
 
     With ``only``, just the groups that reach that level are returned, which takes fewer passes.
     """
-    counts = count_by(groups.select(F.explode(F.array(*members)).alias("member")), ["member"], "n_groups")
-    start = counts.selectExpr("*", f"{_limited('n_groups', only)} AS level", "n_groups AS previous")
-    changes = Scratch.write(start, "levels", most=F.max("n_groups"))
-    hot = hot_keys(changes.frame, ["member"], F.col("n_groups")) if is_hot(changes.metrics["most"]) else None
-    groups = groups.selectExpr(*members, *(f"bigint(NULL) AS level_{name}" for name in members))
-    n_members, stored = changes.rows, None
-
-    # An upper bound on the rows of ``_unsettled_members``, which is 0 once a pass has changed nothing.
-    unsettled, reach = n_members, F.expr(f"sum(if(level < previous, n_groups * {len(members)}, 0))")
-    while unsettled:
-        current, outdated = _with_changes(groups, members, changes, hot), [changes]
-        if changes.rows > MAX_CARRIED_CHANGES:
-            outdated.append(stored)
-            stored = Scratch.write(current.where(f"{_least('level', members)} > 0").select(*groups.columns), "groups")
-            groups = stored.frame
-            votes = _votes(groups, members)
+    peeling = _Peeling(groups, members, only)
+    for number in count(1):
+        if not peeling.lower_levels(number):
+            return peeling.current().selectExpr(*members, f"{peeling.weakest} AS level").where("level > 0")
+
+
+class _Peeling:
+    """Stored ``groups`` with a ``level_<member>`` for each member, and the ``changes`` made since."""
+
+    def __init__(self, groups: DataFrame, members: Sequence[str], only: int | None) -> None:
+        self.members, self.only = members, only
+        self.weakest = f"least({self._each('level_{0}')})"
+        counts = count_by(groups.select(F.explode(F.array(*members)).alias("member")), ["member"], "n_groups")
+        start = counts.selectExpr("*", f"{self._limited('n_groups')} AS level", "n_groups AS previous")
+        self.changes = Scratch.write(start, "levels", most=F.max("n_groups"), disturbed=total("n_groups"))
+        self.n_members, self.n_votes = self.changes.rows, self.changes.metrics["disturbed"]
+        self.hot = None
+        if is_hot(self.changes.metrics["most"]):
+            self.hot = hot_keys(self.changes.frame, ["member"], F.col("n_groups"))
+        self.groups = groups.selectExpr(*members, *(f"bigint(NULL) AS level_{name}" for name in members))
+        self.rewritten: Scratch | None = None
+
+    def current(self) -> DataFrame:
+        """The groups with ``level_<member>`` after the last pass and ``previous_<member>`` before it."""
+        groups, columns = self.groups, []
+        for name in self.members:
+            table = self.changes.frame.select("member", "level", "previous").toDF(name, f"new_{name}", f"old_{name}")
+            groups = lookup(groups, table, [name], self.changes.rows, "left", lambda: self.hot)
+            columns.append(f"coalesce(new_{name}, level_{name}) AS level_{name}")
+            columns.append(f"coalesce(old_{name}, level_{name}) AS previous_{name}")
+        return groups.selectExpr(*self.members, *columns)
+
+    def lower_levels(self, number: int) -> bool:
+        """Make one pass, and tell whether it changed anything."""
+        groups, outdated = self.current(), [self.changes]
+        if self.changes.rows > MAX_CARRIED_CHANGES:
+            outdated.append(self.rewritten)
+            self.rewritten = Scratch.write(groups.where(f"{self.weakest} > 0").select(*self.groups.columns), "groups")
+            groups = self.groups = self.rewritten.frame
+            votes = self._votes(groups)
         else:
-            votes = _votes(current, members)
-            if unsettled < n_members and fits_broadcast(unsettled):
-                votes = lookup(votes, _unsettled_members(current, members), ["member"], unsettled, "left_semi")
-            votes = stack(votes, changes.frame.selectExpr("member", "level AS own"))
-        changes = Scratch.write(_lower_levels(votes, only), "levels", reach=reach)
-        unsettled = changes.metrics["reach"]
-        for table in filter(None, outdated):
-            table.discard()
-
-    settled = _with_changes(groups, members, changes, hot)
-    return settled.selectExpr(*members, f"{_least('level', members)} AS level").where("level > 0")
-
-
-def _least(prefix: str, members: Sequence[str]) -> str:
-    return f"least({', '.join(f'{prefix}_{name}' for name in members)})"
-
-
-def _limited(level: str, only: int | None) -> str:
-    return level if only is None else f"if({level} >= {only}, {only}L, 0L)"
-
-
-def _with_changes(groups: DataFrame, members: Sequence[str], changes: Scratch, hot: DataFrame | None) -> DataFrame:
-    """The groups with ``level_<member>`` after the last pass and ``previous_<member>`` before it."""
-    columns = []
-    for name in members:
-        table = changes.frame.selectExpr(f"member AS {name}", f"level AS new_{name}", f"previous AS old_{name}")
-        groups = lookup(groups, table, [name], changes.rows, "left", lambda: hot)
-        columns.append(f"coalesce(new_{name}, level_{name}) AS level_{name}")
-        columns.append(f"coalesce(old_{name}, level_{name}) AS previous_{name}")
-    return groups.selectExpr(*members, *columns)
+            carried = self.changes.frame.selectExpr("member", "level AS own", "level AS ceiling")
+            votes = stack(self._votes_of_unsettled(groups), carried)
 
+        if number % PASSES_PER_SPLIT == 0:
+            votes = stack(votes, self._cascades(self._in_connected_parts(groups, seed=number)))
+        elif number >= FIRST_CASCADE_PASS and self.only is None:
+            votes = stack(votes, self._cascades(groups.withColumn("part", F.lit(0))))
 
-def _votes(groups: DataFrame, members: Sequence[str]) -> DataFrame:
-    """``member, own, weakest``: one row per group and member, with the member's level and the group's."""
-    each = ", ".join(f"struct({name} AS member, level_{name} AS own)" for name in members)
-    return groups.selectExpr(f"inline(array({each}))", f"{_least('level', members)} AS weakest")
-
-
-def _unsettled_members(groups: DataFrame, members: Sequence[str]) -> DataFrame:
-    """The members that the last pass lowered, or that counted on a group which it took below their level."""
-    now, before = _least("level", members), _least("previous", members)
-    lowered = {name: f"level_{name} < previous_{name}" for name in members}
-    each = ", ".join(
-        f"if({lowered[name]} OR {now} < level_{name} AND level_{name} <= {before}, {name}, NULL)" for name in members
-    )
-    return groups.where(" OR ".join(lowered.values())).selectExpr(f"explode(array({each})) AS member")
-
-
-def _lower_levels(votes: DataFrame, only: int | None) -> DataFrame:
-    """``member, n_groups, level, previous`` for the members that their votes lower or that are carried.
-
-    A row without ``weakest`` carries its member over. If ``c`` of a member's groups reach level ``t``, its
-    level is either below ``t`` or at most ``c``.
-    """
-    probes = PROBED_LEVELS if only is None else PROBED_LEVELS[:1]
-    bounds = ", ".join(f"greatest({level} - 1, count_if(weakest >= {level}))" for level in probes)
-    level = _limited(f"if(count(weakest) = 0, own, least(own, {bounds}))", only)
-    figures = (f"{level} AS level", "count(weakest) AS n_groups", "count(*) > count(weakest) AS carried")
-    lowered = votes.groupBy("member", "own").agg(*map(F.expr, figures))
-    return lowered.where("level < own OR carried").selectExpr("member", "n_groups", "level", "own AS previous")
+        disturbed = F.expr("sum(if(level < previous, double(n_groups), 0))")
+        self.changes = Scratch.write(self._count_votes(votes), "levels", disturbed=disturbed)
+        for table in filter(None, outdated):
+            table.discard()
+        return bool(self.changes.metrics["disturbed"])
+
+    def _each(self, template: str, separator: str = ", ") -> str:
+        return separator.join(map(template.format, self.members))
+
+    def _limited(self, level: str) -> str:
+        return level if self.only is None else f"if({level} >= {self.only}, {self.only}L, 0L)"
+
+    def _votes(self, groups: DataFrame) -> DataFrame:
+        """One row per group and ``member``, with the member's ``own`` level and that of the ``weakest``."""
+        each = self._each("struct({0} AS member, level_{0} AS own)")
+        return groups.selectExpr(f"inline(array({each}))", f"{self.weakest} AS weakest", "bigint(NULL) AS ceiling")
+
+    def _votes_of_unsettled(self, groups: DataFrame) -> DataFrame:
+        """The votes of the members that the last pass lowered, or whose support it took below their level."""
+        at_most = int(self.changes.metrics["disturbed"]) * len(self.members)
+        if at_most >= self.n_members or not fits_broadcast(at_most):
+            return self._votes(groups)
+        lowered = "level_{0} < previous_{0}"
+        let_down = f"{self.weakest} < level_{{0}} AND level_{{0}} <= least({self._each('previous_{0}')})"
+        each = self._each(f"if({lowered} OR {let_down}, {{0}}, NULL)")
+        unsettled = groups.where(self._each(lowered, " OR ")).selectExpr(f"explode(array({each})) AS member")
+        return lookup(self._votes(groups), unsettled, ["member"], at_most, "left_semi")
+
+    def _count_votes(self, votes: DataFrame) -> DataFrame:
+        """``member, n_groups, level, previous`` for the members that their votes lower or that have a ``ceiling``.
+
+        If ``c`` of a member's groups reach level ``t``, its level is either below ``t`` or at most ``c``.
+        """
+        probes = PROBED_LEVELS if self.only is None else PROBED_LEVELS[:1]
+        bounds = ", ".join(f"greatest({level} - 1, count_if(weakest >= {level}))" for level in probes)
+        level = self._limited(f"least(own, min(ceiling), if(count(weakest) > 0, least(own, {bounds}), NULL))")
+        # A member that only a cascade lowered was not counted, so it may lie in any number of groups.
+        n_groups = f"coalesce(nullif(count(weakest), 0), {self.n_members}L) AS n_groups"
+        figures = map(F.expr, (f"{level} AS level", n_groups, "count(ceiling) > 0 AS carried"))
+        counted = votes.groupBy("member", "own").agg(*figures)
+        return counted.where("level < own OR carried").selectExpr("member", "n_groups", "level", "own AS previous")
+
+    def _in_connected_parts(self, groups: DataFrame, seed: int) -> DataFrame:
+        """Add ``part``, which is the same for all groups that share a member of their own level."""
+        weakest_members = self._each(f"if(level_{{0}} = {self.weakest}, {{0}}, NULL)")
+        alive = groups.where(f"{self.weakest} > 0").withColumn("node", F.expr(f"coalesce({weakest_members})"))
+        links = alive.selectExpr("node AS x", f"explode(array({weakest_members})) AS y").where("x <> y")
+        components = Scratch.write(connected_components(links), "level-components")
+        labelled = lookup(alive, components.frame, ["node"], components.rows, "left", lambda: self.hot)
+        parts = task_count(groups.sparkSession, 2 * self.n_votes)
+        return labelled.withColumn("part", F.expr(f"pmod(xxhash64({seed}, coalesce(component, node)), {parts})"))
+
+    def _cascades(self, groups: DataFrame) -> DataFrame:
+        """``member, own, ceiling`` for the members that fall from their level, in the blocks that fit a task."""
+        width = len(self.members)
+
+        def peel(block: pa.Table) -> pa.Table:
+            level = block["weakest"][0].as_py()
+            cells = np.column_stack([column.to_numpy() for column in block.columns[: 2 * width]])
+            ids, first, rows = np.unique(cells[:, :width].ravel(), return_index=True, return_inverse=True)
+            at_level, rows = cells[:, width:].ravel()[first] == level, rows.reshape(-1, width)
+            while True:
+                fallen = at_level & (np.bincount(rows.ravel(), minlength=len(ids)) < level)
+                lost = fallen[rows].any(axis=1)
+                if not lost.any():
+                    return pa.table({"member": ids[fallen], "own": np.full(fallen.sum(), level)})
+                rows = rows[~lost]
+
+        levels = (f"level_{name}" for name in self.members)
+        blocks = groups.selectExpr(*self.members, *levels, f"{self.weakest} AS weakest", "part")
+        keys = ["weakest", "part"]
+        if (at_most := self.n_votes // width // MAX_BLOCK_GROUPS) > 0:
+            too_large = count_by(blocks, keys, "size").where(f"size > {MAX_BLOCK_GROUPS}").select(*keys)
+            blocks = lookup(blocks, too_large, keys, at_most, "left_anti").select(*blocks.columns)
+        fallen = blocks.groupBy(*keys).applyInArrow(peel, "member BIGINT, own BIGINT")
+        return fallen.selectExpr("member", "own", "own - 1 AS ceiling")

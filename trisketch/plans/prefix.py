@@ -16,7 +16,9 @@ from trisketch.plans.skew import task_count
 MAX_BLOCKS = 20_000
 
 
-def running_totals(table: Written, totals: Mapping[str, str], order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def running_totals(
+    table: Written, totals: Mapping[str, str], order: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
     """Add, for each ``name: column`` in ``totals``, the column's sum up to and including the row.
 
     ``order`` must order each group totally, and its first column must be a number that is never null. A

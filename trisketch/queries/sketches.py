@@ -16,7 +16,9 @@ from trisketch.sources.tables import read_hash_params, read_table, write_table
 from trisketch.stores.sketches import LearnedSketch, StoredSketch
 
 
-def read_spec(spark: SparkSession, sf_dir: str, width: int, depth: int = 5, prime: int = DEFAULT_PRIME) -> LinearSketchSpec:
+def read_spec(
+    spark: SparkSession, sf_dir: str, width: int, depth: int = 5, prime: int = DEFAULT_PRIME
+) -> LinearSketchSpec:
     """A sketch whose rows are the first ``depth`` rows of the ``hash_params`` table."""
     return LinearSketchSpec(read_hash_params(spark, sf_dir, depth, prime), width)
 
@@ -191,9 +193,10 @@ def sketch_heavy_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 SKETCH_HEAVY_CHANGES_SQL = f"""
-WITH changes AS (
-    SELECT item, if(2::HUGEINT * batch_id > (SELECT min(batch_id)::HUGEINT + max(batch_id) FROM item_stream), 1, -1) AS freq
-    FROM item_stream WHERE item IS NOT NULL),
+WITH span AS (SELECT min(batch_id)::HUGEINT + max(batch_id) AS twice_middle FROM item_stream),
+changes AS (
+    SELECT item, if(2::HUGEINT * batch_id > twice_middle, 1, -1) AS freq
+    FROM item_stream, span WHERE item IS NOT NULL),
 {sql.sketch("changes", 5, 1024)},
 periods AS (
     SELECT item, count(*) FILTER (freq < 0) AS freq_early, count(*) FILTER (freq > 0) AS freq_late

@@ -75,7 +75,7 @@ def read_item_lines(spark: SparkSession, source: str, **options: str | int) -> D
 
     def folder_number(name: str, data_type: str) -> Column:
         digits = F.regexp_extract(path, f"/{name}=(-?[0-9]+)/", 1)
-        return F.nullif(digits, F.lit("")).cast(data_type)
+        return F.when(path.contains(f"/{name}="), digits.try_cast(data_type))
 
     return lines.select(
         F.coalesce(folder_number("feed", "int"), F.lit(DEFAULT_FEED)).alias("feed"),

@@ -74,7 +74,8 @@ class DatasetStore:
 
     def _write(self, table: Table, load_id: str, rows: DataFrame) -> DataFrame:
         path = join_path(self._root, table.name, f"load_id={load_id}")
-        table.conform(rows).withColumn("folder", _folder_name(F.col("dataset"))).write.partitionBy("folder").parquet(path)
+        filed = table.conform(rows).withColumn("folder", _folder_name(F.col("dataset")))
+        filed.write.partitionBy("folder").parquet(path)
         return self._read(table, path)
 
     def _read(self, table: Table, path: str) -> DataFrame:

@@ -115,7 +115,9 @@ class GraphStore(DeliveryStore):
     )
 
     def _starting_rows(self, rows: DataFrame) -> DataFrame:
-        return canonical_edges(rows).selectExpr("*", "false AS is_new", "NULL AS first_batch_id", "NULL AS last_batch_id")
+        return canonical_edges(rows).selectExpr(
+            "u", "v", "false AS is_new", "NULL AS first_batch_id", "NULL AS last_batch_id"
+        )
 
     def _delivered_rows(self, deliveries: DataFrame) -> DataFrame:
         return ordered_edges(deliveries).selectExpr(

@@ -108,17 +108,10 @@ class RunningTopK(PerBatchJob):
 class RunningMoments(PerBatchJob):
     """The stream's length, different items and exact and sketched second moment, after every batch."""
 
-    # Running sums from which the job goes on: one row per batch for the exact figures and one per sketch row.
-    SUMS = Table(
-        "sums",
-        {"batch_id": "BIGINT", "row_id": "INT", "n_total": "BIGINT", "n_distinct": "BIGINT", "f2": "DECIMAL(38,0)"},
-        latest("batch_id"),
-    )
-    MOMENTS = Table(
-        "moments",
-        {"batch_id": "BIGINT", "n_total": "BIGINT", "n_distinct": "BIGINT", "f2_norm": "DOUBLE", "f2_norm_est": "DOUBLE"},
-        latest("batch_id"),
-    )
+    COUNTS = {"batch_id": "BIGINT", "n_total": "BIGINT", "n_distinct": "BIGINT"}
+    MOMENTS = Table("moments", {**COUNTS, "f2_norm": "DOUBLE", "f2_norm_est": "DOUBLE"}, latest("batch_id"))
+    # The running sums from which the job goes on: per batch, one for each sketch row and one that is exact.
+    SUMS = Table("sums", {**COUNTS, "row_id": "INT", "f2": "DECIMAL(38,0)"}, latest("batch_id"))
     EXACT_ROW = -1
     tables = (BATCH_HISTOGRAMS, TOTALS, SUMS, MOMENTS)
 

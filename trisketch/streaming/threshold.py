@@ -154,7 +154,13 @@ class StreamFrequencies(ThresholdJob):
         return parse_item_lines(stream).select("feed", "batch_id", "item")
 
     def absorb(self, batch: DataFrame, commit: Commit) -> None:
-        commit.write(SKETCH, count_sketch(self._merge_admitted(batch, commit), self.spec, ["feed"], "freq"))
+        # The micro-batch is read twice, and parsing its text costs more than keeping the numbers.
+        batch.persist()
+        try:
+            added = self._merge_admitted(batch, commit)
+        finally:
+            batch.unpersist()
+        commit.write(SKETCH, count_sketch(added, self.spec, ["feed"], "freq"))
 
     def result(self) -> DataFrame:
         """One row per feed and top-``k`` item in range: its exact and estimated count, and the feed's figures."""
