@@ -17,7 +17,10 @@ from trisketch.sources.tables import SCHEMAS
 START = datetime(1969, 12, 31, 23, 59, 48, tzinfo=timezone.utc)
 ITEMS = [None, MIN_ID, MAX_ID, MAX_ID - 1, -5, 0, 999, 1000, 9191, 17382, 1_500_000_000, 1_500_000_001]
 BATCHES = [-3, 0, 1, 2, 9, 70_000, 70_001, 2**40]
-BAD_EDGE_LINES = ["", " \t", "7", "u,v", "1,", ",1", "1.0,2", '"1","2"', "1,\u00a02", "1,2\u2028", f"{2**63},1", f"{2**63},x"]
+BAD_EDGE_LINES = [
+    *("", " \t", "7", "u,v", "1,", ",1", "1.0,2", '"1","2"'),
+    *("1,\u00a02", "1,2\u2028", f"{2**63},1", f"{2**63},x"),
+]
 
 
 def tables() -> dict[str, list[tuple]]:

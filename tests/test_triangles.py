@@ -70,8 +70,11 @@ def test_copies_of_an_edge_between_hubs_are_counted_once(spark, as_if_large):
     assert rows(listed) == [(graph, *triangle) for graph in (1, 2) for triangle in brute_force.triangles(edges)]
 
 
+@pytest.mark.parametrize("salted", [False, True])
 @pytest.mark.parametrize("operator", [triangles.exact_triangle_count, triangles.list_triangles])
-def test_the_search_runs_in_the_jvm_and_builds_its_lists_from_one_shuffle(spark, operator):
+def test_the_search_runs_in_the_jvm_and_builds_its_lists_from_one_shuffle(spark, request, operator, salted):
+    if salted:
+        request.getfixturevalue("as_if_large")
     plan = final_plan(operator(frame(spark, wheel(50))))
     assert not any(node in plan for node in ("Cartesian", "NestedLoop", "Python", "Pandas", "Arrow"))
     assert any("ReusedExchange" in line and "REPARTITION_BY_NUM" in line for line in plan.splitlines())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -18,6 +19,7 @@ from trisketch.operators.sketch import (
     estimate_f2,
     estimate_frequencies,
     fill_cells,
+    merge_sketches,
     read_cells,
     row_moments,
 )
@@ -80,7 +82,8 @@ def sketch_size_sweep(
 ) -> DataFrame:
     """``prime, depth, width, avg_rel_error, f2_norm, f2_norm_est`` for every combination of the three.
 
-    The items are scanned once. A shallow sketch is the first rows of the deepest, so only that is built.
+    The items are scanned once. Only one sketch per prime is built from them: a shallower sketch is its first
+    rows, and a narrower one adds up its buckets.
     """
     require_positive(k=k, depth=min(depths), width=min(widths))
     if max(depths) > len(params):
@@ -94,18 +97,21 @@ def sketch_size_sweep(
     def locate(frame: DataFrame, condense: bool) -> DataFrame:
         located = []
         for prime in set(primes):
-            # With the prime as its width, the bucket is the plain hash value, which every width then folds.
-            spec = LinearSketchSpec(replace(params.subset(0, max(depths)), prime=prime), prime)
+            spec = LinearSketchSpec(replace(params.subset(0, max(depths)), prime=prime), min(math.lcm(*widths), prime))
             rows = spec.condense(frame, ()) if condense else frame
             located.append(spec.locate(rows).withColumn("prime", F.lit(prime).cast("bigint")))
-        return each(stack(*located), "width", widths).withColumn("bucket", F.col("bucket") % F.col("width"))
+        return stack(*located)
 
-    sketches = materialize(fill_cells(locate(histogram, condense=True), shape), "sketches")
+    def fold(located: DataFrame) -> DataFrame:
+        return each(located, "width", widths).withColumn("bucket", F.col("bucket") % F.col("width"))
+
+    widest = fill_cells(locate(histogram, condense=True), ["prime"])
+    sketches = materialize(merge_sketches(fold(widest), shape), "sketches")
     depth, keys = F.col("depth"), ["prime", "depth", "width"]
     top = most_frequent(histogram, k).select("item", "freq")
     estimate = upper_median(F.slice("readings", 1, depth), depth)
     errors = (
-        each(read_cells(sketches, locate(top, condense=False), shape), "depth", depths)
+        each(read_cells(sketches, fold(locate(top, condense=False)), shape), "depth", depths)
         .groupBy(*keys)
         .agg(F.avg(relative_error("freq", estimate)).alias("avg_rel_error"))
     )

@@ -23,6 +23,8 @@ from trisketch.plans.skew import hot_keys, is_hot, lookup, salted_join, sample_h
 # doubling. The search joins and sorts on it alone. It is stored before use, so it cannot change.
 RANK = "shiftleft(floor(4 * log2(degree)), 55) | monotonically_increasing_id() AS rank"
 CORNERS = ("a", "b", "c")
+# This many entries of a forward list take about as much memory as one narrow row in a hash table.
+LIST_ENTRIES_PER_ROW = 2
 
 
 class Multigraph:
@@ -109,7 +111,9 @@ class Multigraph:
             found += ["arcs[array_position(ranks, rank_c) - 1].label AS bc"]
         probes = lists.selectExpr("*", "posexplode(slice(ranks, 1, size(ranks) - 1)) AS (i, rank_b)").selectExpr(*sent)
         hot = None if self.hubs is None else self.hubs.select("rank", "salts")
-        met = salted_join(probes, lists.withColumnRenamed("rank_a", "rank_b"), ["rank_b"], self.n_edges, hot)
+        size_in_rows = self.n_vertices + self.n_edges // LIST_ENTRIES_PER_ROW
+        lists_of_b = lists.withColumnRenamed("rank_a", "rank_b")
+        met = salted_join(probes, lists_of_b, ["rank_b"], size_in_rows, hot, spread_by=["rank_a"])
         return met.selectExpr("*", "explode(array_intersect(ranks, rest)) AS rank_c").selectExpr(*self.by, *found)
 
     def triangles(self) -> DataFrame:
@@ -133,7 +137,7 @@ class Graph(Multigraph):
 
     def __init__(self, stored_edges: DataFrame, by: Sequence[str] = ()) -> None:
         """``stored_edges`` has each edge once, with ``u < v``. It may have a ``label`` of any orderable type."""
-        self.by = tuple(by)
+        super().__init__(stored_edges, by)
         self.edges = stored_edges
 
     @classmethod

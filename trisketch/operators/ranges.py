@@ -19,6 +19,7 @@ from trisketch.plans.prefix import running_totals
 from trisketch.plans.scratch import Scratch
 from trisketch.plans.skew import lookup
 
+MERGE_PARTS = 512
 MAX_KLL_SIZE = 65_535
 # A KLL sketch of size k misplaces a rank by under 3 / k of the stream; this leaves a fourfold margin.
 KLL_SIZE_PER_ERROR = 24
@@ -63,9 +64,11 @@ def range_summary(items: DataFrame, error: float = 0.005) -> DataFrame:
     if not KLL_SIZE_PER_ERROR / MAX_KLL_SIZE <= error < 1:
         raise ValueError(f"error must lie between {KLL_SIZE_PER_ERROR / MAX_KLL_SIZE:.5f} and 1, got {error}")
     slices = math.ceil(4 / error)
-    sketch = items.agg(
-        F.kll_sketch_agg_bigint("item", math.ceil(KLL_SIZE_PER_ERROR / error)).alias("kll"), F.count("item").alias("n")
-    )
+    size = math.ceil(KLL_SIZE_PER_ERROR / error)
+    # The tasks' sketches are merged in two steps, so that no single task receives them all.
+    parts = items.withColumn("part", F.spark_partition_id() % MERGE_PARTS).groupBy("part")
+    sketches = parts.agg(F.kll_sketch_agg_bigint("item", size).alias("kll"), F.count("item").alias("n"))
+    sketch = sketches.agg(F.kll_merge_agg_bigint("kll", size).alias("kll"), F.sum("n").alias("n"))
     midpoints = F.expr(f"array({', '.join(f'{(i + 0.5) / slices}D' for i in range(slices))})")
     quantiles = F.when(F.col("n") > 0, F.kll_sketch_get_quantile_bigint("kll", midpoints))
 

@@ -11,6 +11,8 @@ from trisketch.plans.scratch import Scratch
 
 # A table of at most this many narrow rows may be broadcast.
 BROADCAST_ROWS = 500_000
+# A hash table cannot spill, so a join builds one only from partitions of at most this many narrow rows.
+HASHED_ROWS = 250_000
 # A key with more rows than this is hot, and is split into parts of about this size.
 ROWS_PER_SALT = 50_000
 # Bounds the broadcast list of hot keys. A key that misses the list holds under 1/100,000 of the rows.
@@ -20,8 +22,8 @@ MAX_SALTS = 100_000
 SAMPLED_ROWS_PER_SALT = 50
 # The range of rows per task for steps whose cost lies in computing rather than in bytes.
 MIN_TASK_ROWS = 20_000
-MAX_TASK_ROWS = 2_000_000
-MAX_TASKS = 500_000
+MAX_TASK_ROWS = 1_000_000
+MAX_TASKS = 100_000
 
 
 def task_count(spark: SparkSession, rows: int) -> int:
@@ -56,17 +58,24 @@ def sample_hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
 
 def salted_join(
-    facts: DataFrame, table: DataFrame, on: Sequence[str], table_rows: int, hot: DataFrame | None, how: str = "inner"
+    facts: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    table_rows: int,
+    hot: DataFrame | None,
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``facts`` to a ``table`` with one row per key, spreading the ``hot`` keys.
 
-    A fact with a hot key takes its salt from its whole row and its input partition, which spreads even
-    copies of one row and stays the same when a task runs again. The table's row for that key is copied
-    once per salt. Other keys are neither split nor copied. ``how`` is inner, left, left semi or left anti.
+    A fact with a hot key takes its salt from its input partition and its ``spread_by`` columns, by default
+    all. That spreads even copies of one row, and stays the same when a task runs again. The table's row for
+    that key is copied once per salt. Other keys are neither split nor copied. ``how`` is inner, left, left
+    semi or left anti.
     """
     on = list(on)
-    # While a partition of the table is sure to fit a task's memory, hashing it spares sorting the facts.
-    hashed = table_rows <= MAX_TASK_ROWS * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Hashing the table spares sorting the facts.
+    hashed = table_rows <= HASHED_ROWS * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
         return left.join(right.hint("shuffle_hash") if hashed else right, keys, how)
@@ -74,7 +83,7 @@ def salted_join(
     if hot is None:
         return join(facts, table, on)
     salts = F.broadcast(hot.toDF(*on, "_salts"))
-    row_hash = F.hash(F.spark_partition_id(), *facts.columns)
+    row_hash = F.hash(F.spark_partition_id(), *(spread_by or facts.columns))
     salt = F.when(F.col("_salts").isNotNull(), F.pmod(row_hash, "_salts")).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
     spread = facts.join(salts, on, "left").select(*facts.columns, salt.alias("_salt"))

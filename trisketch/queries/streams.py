@@ -137,7 +137,7 @@ def approx_distinct_items(spark: SparkSession, sf_dir: str) -> DataFrame:
 def running_top_k(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten leading items since the start, after every batch."""
     job = history.RunningTopK(spark, scratch_path(spark, "running-top-k"), k=10)
-    return job.run(stream_table(spark, sf_dir, "item_stream"))
+    return job.run(stream_table(spark, sf_dir, "item_stream", split_backlog=False))
 
 
 RUNNING_TOP_K_SQL = f"""
@@ -154,7 +154,7 @@ QUALIFY rank <= 10
 def running_moments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stream's length, different items and exact and sketched second moment, after every batch."""
     job = history.RunningMoments(spark, scratch_path(spark, "running-moments"), read_spec(spark, sf_dir, width=256))
-    return job.run(stream_table(spark, sf_dir, "item_stream"))
+    return job.run(stream_table(spark, sf_dir, "item_stream", split_backlog=False))
 
 
 RUNNING_MOMENTS_SQL = f"""
@@ -246,7 +246,7 @@ def running_triangle_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The large graph's exact triangle count after every delivery of new edges."""
     initial = read_table(spark, sf_dir, "graph_edges")
     job = graphs.RunningTriangleCount(spark, scratch_path(spark, "running-triangles"), initial)
-    return job.run(stream_table(spark, sf_dir, "edge_arrivals"))
+    return job.run(stream_table(spark, sf_dir, "edge_arrivals", split_backlog=False))
 
 
 RUNNING_TRIANGLE_COUNT_SQL = f"""
@@ -265,7 +265,7 @@ def running_triangle_estimate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The median of three runs with four colours after every delivery, for a graph that starts empty."""
     params = read_hash_params(spark, sf_dir, 3)
     job = graphs.RunningTriangleEstimate(spark, scratch_path(spark, "running-estimate"), COLORS, params)
-    return job.run(stream_table(spark, sf_dir, "edge_arrivals"))
+    return job.run(stream_table(spark, sf_dir, "edge_arrivals", split_backlog=False))
 
 
 RUNNING_TRIANGLE_ESTIMATE_SQL = f"""

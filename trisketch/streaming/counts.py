@@ -12,18 +12,13 @@ from pyspark.sql import functions as F
 from trisketch.functions.parsing import parse_item_lines
 from trisketch.operators.frequencies import in_range, item_counts, item_frequencies
 from trisketch.stores.commits import Commit, Table, latest, summed
-from trisketch.streaming.job import StreamJob
+from trisketch.streaming.job import StreamJob, with_batch_id
 
 BATCH_HISTOGRAMS = Table(
     "batch_histograms", {"batch_id": "BIGINT", "item": "BIGINT", "freq": "BIGINT"}, summed("batch_id", "item")
 )
 
 
-def with_batch_id(batch: DataFrame, commit: Commit) -> DataFrame:
-    """Give the rows whose source does not number its batches the number of their micro-batch."""
-    return batch.withColumn("batch_id", F.coalesce("batch_id", F.lit(commit.last)))
-
-
 class ItemLanding(StreamJob):
     """Appends ``feed, batch_id, line`` rows to a typed table and keeps malformed lines aside, unchanged.
 

@@ -18,7 +18,7 @@ from trisketch.plans.prefix import running_totals
 from trisketch.plans.ranking import nth_smallest
 from trisketch.plans.scratch import Scratch, materialize
 from trisketch.stores.commits import Commit, Table, latest
-from trisketch.streaming.job import StreamJob
+from trisketch.streaming.job import StreamJob, with_batch_id
 from trisketch.validation import require_positive
 
 # The batch number of the edges that the graph starts with.
@@ -57,6 +57,7 @@ class GrowingGraphJob(StreamJob):
         return stream.select("batch_id", "u", "v")
 
     def absorb(self, batch: DataFrame, commit: Commit) -> None:
+        batch = with_batch_id(batch, commit)
         arrived = commit.write(EDGES, _first_arrivals(self.subgraphs(ordered_edges(batch)))).frame
         batches = Scratch.write(batch.select("batch_id").distinct(), "batches", first=F.min("batch_id"))
         if not batches.rows:

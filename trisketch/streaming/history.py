@@ -20,8 +20,8 @@ from trisketch.plans.combine import add_up, stack
 from trisketch.plans.prefix import running_leaders, running_totals
 from trisketch.plans.scratch import Scratch, materialize
 from trisketch.stores.commits import Commit, Table, latest, summed
-from trisketch.streaming.counts import BATCH_HISTOGRAMS, with_batch_id
-from trisketch.streaming.job import StreamJob
+from trisketch.streaming.counts import BATCH_HISTOGRAMS
+from trisketch.streaming.job import StreamJob, with_batch_id
 from trisketch.validation import require_positive
 
 TOTALS = Table("totals", {"item": "BIGINT", "freq": "BIGINT"}, summed("item"))

@@ -26,8 +26,7 @@ from trisketch.plans.combine import add_up, side_by_side, stack
 from trisketch.plans.skew import lookup
 from trisketch.sources.text import DEFAULT_FEED
 from trisketch.stores.commits import Commit, Table, latest, summed
-from trisketch.streaming.counts import with_batch_id
-from trisketch.streaming.job import StreamJob
+from trisketch.streaming.job import StreamJob, with_batch_id
 from trisketch.streaming.summaries import CELL_COLUMNS
 from trisketch.validation import require_positive
 
