@@ -9,7 +9,8 @@ from pyspark.errors import PySparkException, StreamingQueryException
 from tests.helpers import PARAMS, clique, rows, write_files
 from trisketch import cli
 from trisketch.jobs.triangles import counting_job, estimates_job
-from trisketch.sources.text import read_edge_lines, read_edges, read_item_stream, socket_address
+from trisketch.queries.frequencies import top_k_items
+from trisketch.sources.text import count_feeds, read_edge_lines, read_edges, read_item_stream, socket_address
 from trisketch.stores.datasets import DatasetStore
 
 K8_LINES = [f"{u},{v}\n" for u, v in clique(range(1, 9))]
@@ -90,7 +91,7 @@ def test_counting_job_rejects_invalid_arguments(spark, datasets, tmp_path, color
         "stream-frequencies 0 64 1 9 3 in --state state --output out",
         "stream-frequencies 5 0 1 9 3 in --state state --output out",
         "stream-frequencies 5 64 1 9 0 in --state state --output out",
-        "stream-frequencies 5 64 1 9 3 in --state state --output out --follow",
+        "stream-frequencies 5 64 1 9 3 in --state state --output out --feeds 0",
     ],
 )
 def test_command_line_rejects_missing_and_invalid_arguments(arguments):
@@ -112,7 +113,7 @@ def test_command_line_follows_a_folder_until_the_threshold(spark, run, tmp_path)
     source = write_files(tmp_path / "in", batches)
     for position, name in enumerate(batches):
         os.utime(tmp_path / "in" / name, (position, position))
-    options = ["--threshold", 7, "--files-per-batch", 1, "--follow", "--feeds", 1]
+    options = ["--threshold", 7, "--files-per-batch", 1, "--follow"]
     folders = ["--state", tmp_path / "state", "--output", tmp_path / "out"]
     run("stream-frequencies", 3, 64, 1, 5, 2, source, *folders, *options)
     report = spark.read.parquet(str(tmp_path / "out/report"))
@@ -122,12 +123,21 @@ def test_command_line_follows_a_folder_until_the_threshold(spark, run, tmp_path)
     ]
 
 
+def test_command_line_lists_and_runs_the_ready_made_queries(spark, run, small_tables, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="0"):
+        run("query", "--help")
+    assert "stream_heavy_hitters" in capsys.readouterr().out
+    run("query", "top_k_items", small_tables, "--output", tmp_path / "top")
+    assert rows(spark.read.parquet(str(tmp_path / "top"))) == rows(top_k_items(spark, small_tables))
+
+
 def test_item_stream_takes_feed_and_batch_from_its_folders(spark, tmp_path):
     def land():
         writer = read_item_stream(spark, source).writeStream.option("checkpointLocation", str(tmp_path / "checkpoint"))
         writer.trigger(availableNow=True).start(str(tmp_path / "items")).awaitTermination()
 
     source = write_files(tmp_path / "in", {"feed=3/batch_id=12/a.txt": " 5\n", "feed=4/a.txt": "-6\n", "a.txt": "7"})
+    assert count_feeds(spark, source) == 2
     land()
     assert rows(spark.read.parquet(str(tmp_path / "items"))) == [(0, None, 7), (3, 12, 5), (4, None, -6)]
     write_files(tmp_path / "in", {"b.txt": "1.5\n"})

@@ -47,10 +47,11 @@ def test_salted_lookup_equals_a_plain_join(spark, as_if_large, how):
     assert rows(skew.lookup(facts, table, ["key"], 3, how)) == rows(facts.join(table, "key", how))
 
 
-def test_salting_spreads_a_hot_key_over_the_tasks(spark, as_if_large, configure):
+@pytest.mark.parametrize("key", ["0", "NULL"])
+def test_salting_spreads_a_hot_key_over_the_tasks(spark, as_if_large, configure, key):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    facts = spark.range(2000).selectExpr("if(id < 1900, 0, id) AS key", "id")
-    joined = skew.lookup(facts, spark.range(2000).toDF("key"), ["key"], 2000)
+    facts = spark.range(2000).selectExpr(f"if(id < 1900, {key}, id) AS key", "id")
+    joined = skew.lookup(facts, spark.range(2000).toDF("key"), ["key"], 2000, "left")
     assert max(size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())) < 800
 
 

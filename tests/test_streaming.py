@@ -177,6 +177,14 @@ def test_sketch_state_does_not_grow_with_the_items(spark, tmp_path):
     assert query.lastProgress.stateOperators[0].numRowsTotal == 5 * 4
 
 
+def test_growing_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path):
+    stream = Source(spark, tmp_path, "item_stream").add(occurrences((0, [1])))
+    query = counts.RunningFrequencies(spark, tmp_path / "job").start(stream)
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def assert_heavy_hitters(reported, data, share, error):
     true = Counter((feed, item) for _, feed, _, _, item in data if item is not None)
     length = Counter(feed for feed, _ in true.elements())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.helpers import MAX_ID, MIN_ID, PARAMS, clique, final_plan, frame, rows, wheel
-from trisketch.functions.hashing import HashParams
+from trisketch.functions.hashing import LARGE_PRIME, HashParams
 from trisketch.operators import baskets, estimates, triangles
 from trisketch.operators.coloring import color_edges, monochromatic_edges, replicate_by_color_triple
 from trisketch.operators.edges import bucket_edges
@@ -117,6 +117,22 @@ def test_colour_triples_share_out_the_exact_count(spark):
     assert rows(triangles.exact_triangle_count(edges, colors=5)) == [(56,)]
 
 
+def test_each_triple_can_count_its_own_triangles_from_its_copies(spark):
+    edges, key = frame(spark, brute_force.random_graph(5)), ["c1", "c2", "c3"]
+    found = triangles.list_triangles(replicate_by_color_triple(edges, 3, PARAMS), by=key)
+    colors = F.sort_array(F.array(*(PARAMS.bucket(corner, PARAMS.rows[0], 3) for corner in ("v1", "v2", "v3"))))
+    owned = found.where(colors == F.array(*key)).groupBy(*key).count()
+    direct = triangles.triangles_by_color_triple(edges, 3, PARAMS).where("triangles > 0")
+    assert rows(owned) == rows(direct.drop("n_edges"))
+
+
+def test_the_stated_error_matches_the_spread_of_the_runs(spark, data_dir):
+    edges = read_table(spark, str(data_dir / "sf0.01"), "graph_edges")
+    runs = estimates.triangle_estimate_error(edges, 8, HashParams.from_seed(40, prime=LARGE_PRIME))
+    spread, stated = runs.agg(F.stddev("estimate"), F.avg("std_error")).first()
+    assert stated == pytest.approx(spread, rel=0.35)
+
+
 def test_one_colour_makes_both_estimates_exact(spark):
     assert rows(estimates.sampled_estimates(frame(spark, K8 * 2), 1, PARAMS)) == [(56, 56)]
 

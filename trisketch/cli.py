@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,9 +16,11 @@ from trisketch.jobs.triangles import Mode, counting_job, estimates_job
 from trisketch.operators.edge_files import edge_file_validation
 from trisketch.operators.frequencies import DEFAULT_THRESHOLD
 from trisketch.operators.sketch import LinearSketchSpec
+from trisketch.plans.scratch import scratch_scope
+from trisketch.queries import edges, frequencies, sketches, streams, structure, triangles
 from trisketch.session import build_session
 from trisketch.sources.tables import write_table
-from trisketch.sources.text import read_edge_lines, read_item_lines, socket_address
+from trisketch.sources.text import count_feeds, read_edge_lines, read_item_lines, socket_address
 from trisketch.stores.datasets import DatasetStore
 
 LIVE_TRIGGER = {"processingTime": "100 milliseconds"}
@@ -51,7 +54,6 @@ def _load_edges(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _stream_frequencies(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    on_socket = socket_address(args.source) is not None
     options = {"maxFilesPerTrigger": args.files_per_batch} if args.files_per_batch else {}
     report = frequency_job(
         read_item_lines(spark, args.source, **options),
@@ -62,12 +64,24 @@ def _stream_frequencies(spark: SparkSession, args: argparse.Namespace) -> DataFr
         args.state,
         args.output,
         args.threshold,
-        n_feeds=1 if on_socket else args.feeds,
-        **(LIVE_TRIGGER if on_socket or args.follow else {}),
+        n_feeds=args.feeds or count_feeds(spark, args.source),
+        **(LIVE_TRIGGER if args.follow or socket_address(args.source) else {}),
     )
     return report.orderBy("feed", report.freq.desc(), "item")
 
 
+def _run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    with scratch_scope(spark):
+        return write_table(args.query(spark, args.tables), args.output)
+
+
+def _ready_made_queries() -> Iterator[Callable[[SparkSession, str], DataFrame]]:
+    for module in (edges, triangles, structure, frequencies, sketches, streams):
+        for function in filter(inspect.isfunction, vars(module).values()):
+            if list(inspect.signature(function).parameters) == ["spark", "sf_dir"]:
+                yield function
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="trisketch", description="Count triangles and item frequencies on Spark.")
     commands = parser.add_subparsers(title="jobs", dest="job", required=True)
@@ -110,18 +124,22 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("source", help="a folder of text files, or socket://host:port")
     command.add_argument("--state", required=True, help="folder of the job's state; give it again to resume")
     command.add_argument("--threshold", type=_positive, default=DEFAULT_THRESHOLD, help="lines to read per feed")
-    command.add_argument("--feeds", type=_positive, help="stop once this many feeds have reached the threshold")
-    command.add_argument("--follow", action="store_true", help="keep waiting for new files; needs --feeds")
+    command.add_argument("--feeds", type=_positive, help="feeds to wait for (default: those present at the start)")
+    command.add_argument("--follow", action="store_true", help="keep waiting for new files")
     command.add_argument("--files-per-batch", type=_positive, help="most files to read in one micro-batch")
+
+    command = add("query", _run_query, "run a ready-made query over a folder of Parquet tables")
+    names = command.add_subparsers(title="queries", metavar="NAME", required=True)
+    for query in _ready_made_queries():
+        command = names.add_parser(query.__name__, help=query.__doc__.replace("%", "%%"), parents=[output])
+        command.add_argument("tables", help="folder that holds the tables")
+        command.set_defaults(query=query)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and print the start of its report."""
-    parser = build_parser()
-    args = parser.parse_args(argv)
-    if getattr(args, "follow", False) and args.feeds is None:
-        parser.error("--follow needs --feeds, or the job would never stop")
+    args = build_parser().parse_args(argv)
     logging.basicConfig(level=logging.WARNING, format="%(levelname)s %(name)s: %(message)s")
     spark = build_session(f"trisketch {args.job}")
     started = time.perf_counter()

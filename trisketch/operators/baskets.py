@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import HashParams
-from trisketch.functions.stats import pairs_among, triples_among, upper_median
+from trisketch.functions.stats import or_zero, pairs_among, total, triples_among, upper_median
 from trisketch.operators.coloring import one_color
 from trisketch.operators.edges import canonical_edges
 from trisketch.operators.graph import Graph
 from trisketch.plans.combine import add_up, count_by
-from trisketch.plans.scratch import Scratch
+from trisketch.plans.scratch import Scratch, materialize
 from trisketch.plans.skew import lookup, task_count
 from trisketch.validation import require_positive
 
@@ -20,30 +20,36 @@ BASKET_BLOCK_SIZE = 256
 
 
 class _Baskets:
-    """The different ``basket, member`` rows of a table, and the sizes of its large baskets."""
+    """The ``basket, member`` rows of a table, and the sizes of its large baskets."""
 
     def __init__(self, rows: DataFrame, basket: str, member: str) -> None:
-        lines = rows.select(F.col(basket).alias("basket"), F.col(member).alias("member")).dropna()
-        self.members = Scratch.write(lines.distinct(), "basket-members")
-        sizes = count_by(self.members.frame, ["basket"], "size").where(F.col("size") > BASKET_BLOCK_SIZE)
-        self.large = Scratch.write(sizes, "large-baskets", largest=F.max_by("basket", "size"))
+        self.members = rows.select(F.col(basket).alias("basket"), F.col(member).alias("member")).dropna()
+        self.n_rows, most_rows = self._sizes().agg(total("size"), or_zero(F.max("size"))).first()
+        self.large = None
+        if most_rows > BASKET_BLOCK_SIZE:
+            self.members = materialize(self.members.distinct(), "basket-members")
+            sizes = self._sizes().where(F.col("size") > BASKET_BLOCK_SIZE)
+            large = Scratch.write(sizes, "large-baskets", largest=F.max_by("basket", "size"))
+            self.large = large if large.rows else None
+
+    def _sizes(self) -> DataFrame:
+        return count_by(self.members, ["basket"], "size")
 
     def edges(self, members: DataFrame) -> DataFrame:
         """The simple graph of some of the ``members`` rows."""
-        if self.large.rows:
+        blocks = "1L"
+        if self.large:
             members = lookup(members, self.large.frame, ["basket"], self.large.rows, "left")
             blocks = f"coalesce(ceil(size / {BASKET_BLOCK_SIZE}), 1)"
-        else:
-            blocks = "1L"
         # A member goes to every tile that pairs its own block with a block of the basket.
         copies = members.selectExpr(
             "*", f"pmod(xxhash64(member), {blocks}) AS own", f"explode(sequence(0, {blocks} - 1)) AS other"
         ).selectExpr("basket", "member", "own", "least(own, other) AS low", "greatest(own, other) AS high")
         tile = ("basket", "low", "high")
         tiles = (
-            copies.repartition(task_count(members.sparkSession, self.members.rows), *tile)
+            copies.repartition(task_count(members.sparkSession, self.n_rows), *tile)
             .groupBy(*tile)
-            .agg(*(F.expr(f"collect_list(if(own = {side}, member, NULL)) AS {side}_members") for side in tile[1:]))
+            .agg(*(F.expr(f"collect_set(if(own = {side}, member, NULL)) AS {side}_members") for side in tile[1:]))
         )
         pairs = tiles.withColumn("u", F.explode("low_members")).withColumn("v", F.explode("high_members"))
         return canonical_edges(pairs.where("low < high OR u < v"))
@@ -56,7 +62,7 @@ def cooccurrence_edges(rows: DataFrame, basket: str, member: str) -> DataFrame:
     is cut into blocks, and every pair of blocks can be expanded by a different task.
     """
     baskets = _Baskets(rows, basket, member)
-    return baskets.edges(baskets.members.frame)
+    return baskets.edges(baskets.members)
 
 
 def cooccurrence_triangles(rows: DataFrame, basket: str, member: str, colors: int, params: HashParams) -> DataFrame:
@@ -67,8 +73,8 @@ def cooccurrence_triangles(rows: DataFrame, basket: str, member: str, colors: in
     """
     require_positive(colors=colors)
     baskets = _Baskets(rows, basket, member)
-    members = baskets.members.frame
-    if baskets.large.rows:
+    members = baskets.members
+    if baskets.large:
         in_largest = F.col("basket") == baskets.large.metrics["largest"]
         clique = members.where(in_largest).selectExpr("bigint(member) AS vertex")
         parts = _around_clique(baskets.edges(members.where(~in_largest)), clique, colors, params)

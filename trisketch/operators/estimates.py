@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import DEFAULT_SEED, HashParams, edge_bucket
 from trisketch.functions.stats import or_zero, relative_error, total, upper_median
+from trisketch.operators.clustering import triangle_sides
 from trisketch.operators.coloring import color_samples, one_color
 from trisketch.operators.edges import bucket_edges, complete_edges, edge_ends, ordered_edges, with_bucket
 from trisketch.operators.graph import CORNERS, Graph, Multigraph
@@ -43,6 +44,26 @@ def approx_triangles_by_color(edges: DataFrame, colors: int, params: HashParams)
     return runs.select("run_id", "n_kept", (F.col("triangles") * colors**2).alias("estimate"))
 
 
+def triangle_estimate_error(edges: DataFrame, colors: int, params: HashParams) -> DataFrame:
+    """``run_id, estimate, std_error``: every run's estimate, with a standard error taken from its own sample.
+
+    With ``T`` triangles, and ``P`` ordered pairs of triangles that share an edge, a run under a random
+    colouring has the variance ``T * (C**2 - 1) + P * (C - 1)``. Such a pair is in the sample with probability
+    ``1 / C**3``, so both terms can be estimated without the whole graph.
+    """
+    triangles = Multigraph(color_samples(edges, colors, params), ["run_id"]).ranked_triangles()
+    sides = triangle_sides(triangles.toDF("run_id", *CORNERS), ["run_id"])
+    supports = count_by(sides, ["run_id", "u", "v"], "support")
+    runs = add_up(
+        ["run_id"],
+        numbers(edges.sparkSession, "run_id", (row.idx for row in params.rows)),
+        supports.selectExpr("run_id", "support", "double(support) * (support - 1) AS pairs"),
+    )
+    estimate = F.expr("support div 3") * colors**2
+    variance = estimate * float(colors**2 - 1) + F.col("pairs") * float(colors**3 * (colors - 1))
+    return runs.select("run_id", estimate.alias("estimate"), F.sqrt(variance).alias("std_error"))
+
+
 def approx_triangles_by_partition(
     edges: DataFrame, buckets: int, seed: int = DEFAULT_SEED, mode: str = "hash"
 ) -> DataFrame:

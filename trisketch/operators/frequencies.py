@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trisketch.functions.parsing import parse_item_lines
 from trisketch.functions.stats import normalized_f2, total, wide_square
 from trisketch.plans.combine import count_by
 from trisketch.plans.prefix import running_totals
@@ -29,6 +30,25 @@ def in_range(left: int | None, right: int | None) -> Column:
     return item.isNotNull() & (True if left is None else item >= left) & (True if right is None else item <= right)
 
 
+def item_line_validation(lines: DataFrame) -> DataFrame:
+    """``feed, n_lines, n_malformed, first_bad_batch_id, min_item, max_item`` of ``feed, batch_id, line`` rows.
+
+    It shows beforehand which feeds would fail a run and at which batch, and what range their items span.
+    """
+    malformed = F.col("item").isNull()
+    return (
+        parse_item_lines(lines)
+        .groupBy("feed")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.count_if(malformed).alias("n_malformed"),
+            F.min(F.when(malformed, F.col("batch_id"))).alias("first_bad_batch_id"),
+            F.min("item").alias("min_item"),
+            F.max("item").alias("max_item"),
+        )
+    )
+
+
 def filter_range(items: DataFrame, left: int | None, right: int | None) -> DataFrame:
     """The rows whose item lies between ``left`` and ``right``, both included."""
     return items.where(in_range(left, right))

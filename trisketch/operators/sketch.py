@@ -18,7 +18,7 @@ from trisketch.functions.hashing import DEFAULT_PRIME, DEFAULT_SEED, HashParams,
 from trisketch.functions.stats import normalized_f2, or_zero, upper_median, wide_square
 from trisketch.operators.frequencies import occurrences
 from trisketch.plans.combine import add_up
-from trisketch.plans.skew import fits_broadcast
+from trisketch.plans.skew import fits_broadcast, lookup
 from trisketch.validation import require_positive
 
 CELL = ("row_id", "bucket")
@@ -167,15 +167,14 @@ def _readings_from_array(sketch: DataFrame, items: DataFrame, spec: SketchSpec)
     return items.withColumn("_counters", dense).withColumn("readings", readings).drop("_counters")
 
 
-def read_cells(sketch: DataFrame, located: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def read_cells(sketch: DataFrame, located: DataFrame, by: Sequence[str] = (), n_cells: int | None = None) -> DataFrame:
     """Join located items to their cells, and fold each item's rows back into one with ``readings``."""
     columns = [name for name in located.columns if name not in (*CELL, "sign")]
     reading = F.struct("row_id", (F.col("sign") * or_zero("counter")).alias("value"))
-    return (
-        located.join(sketch.select(*by, *CELL, "counter"), [*by, *CELL], "left")
-        .groupBy(*columns)
-        .agg(F.sort_array(F.collect_list(reading)).value.alias("readings"))
-    )
+    keys = [*CELL, *by]
+    cells = sketch.select(*keys, "counter")
+    met = located.join(cells, keys, "left") if n_cells is None else lookup(located, cells, keys, n_cells, "left")
+    return met.groupBy(*columns).agg(F.sort_array(F.collect_list(reading)).value.alias("readings"))
 
 
 def estimate_frequencies(sketch: DataFrame, items: DataFrame, spec: SketchSpec, by: Sequence[str] = ()) -> DataFrame:
@@ -185,11 +184,12 @@ def estimate_frequencies(sketch: DataFrame, items: DataFrame, spec: SketchSpec,
     the upper median of the readings. ``est_middle`` is the reading of the middle row alone, which shows
     what the other rows are worth.
     """
-    if not by and fits_broadcast(spec.depth * spec.width):
+    n_cells = None if by else spec.depth * spec.width
+    if n_cells and fits_broadcast(n_cells):
         read = _readings_from_array(sketch, items, spec)
     else:
         different = items.groupBy(*items.columns).agg(F.count("*").alias("_copies"))
-        read = read_cells(sketch, spec.locate(different), by)
+        read = read_cells(sketch, spec.locate(different), by, n_cells)
         read = read.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies")))
     readings = F.when(F.col("item").isNotNull(), F.col("readings"))
     return read.select(

@@ -84,7 +84,9 @@ def salted_join(
         return join(facts, table, on)
     salts = F.broadcast(hot.toDF(*on, "_salts"))
     row_hash = F.hash(F.spark_partition_id(), *(spread_by or facts.columns))
-    salt = F.when(F.col("_salts").isNotNull(), F.pmod(row_hash, "_salts")).otherwise(0)
+    # A null key matches nothing, so its rows may go anywhere.
+    unmatched = F.expr(" OR ".join(f"{key} IS NULL" for key in on))
+    salt = F.when(unmatched, row_hash).when(F.col("_salts").isNotNull(), F.pmod(row_hash, "_salts")).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
     spread = facts.join(salts, on, "left").select(*facts.columns, salt.alias("_salt"))
     copied = table.join(salts, on, "left").select(*table.columns, every_salt.alias("_salt"))

@@ -21,6 +21,18 @@ def share_threshold(items: DataFrame, weight: str | None = None) -> int:
     return math.ceil(THRESHOLD_SHARE * frequencies.item_counts(items, weight=weight).first().n_total)
 
 
+def item_line_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per feed of text lines: whether and where it would fail a run, and the range of its items."""
+    return frequencies.item_line_validation(read_table(spark, sf_dir, "item_lines"))
+
+
+ITEM_LINE_VALIDATION_SQL = f"""
+SELECT feed, count(*) AS n_lines, count(*) - count(item) AS n_malformed,
+       min(batch_id) FILTER (item IS NULL) AS first_bad_batch_id, min(item) AS min_item, max(item) AS max_item
+FROM (SELECT feed, batch_id, {sql.integer("line")} AS item FROM item_lines) GROUP BY feed
+"""
+
+
 def filter_range(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stream rows whose item lies in the range."""
     return frequencies.filter_range(read_table(spark, sf_dir, "item_stream"), LEFT, RIGHT)

@@ -97,6 +97,23 @@ FROM runs JOIN hash_params h USING (idx)
 """
 
 
+def triangle_estimate_error(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Five runs with eight colours, each with the standard error that its own sample suggests."""
+    params = read_hash_params(spark, sf_dir, RUNS)
+    return estimates.triangle_estimate_error(read_table(spark, sf_dir, "graph_edges"), 8, params)
+
+
+TRIANGLE_ESTIMATE_ERROR_SQL = f"""
+WITH {sql.graph()}, {sql.color_runs(8, 5)},
+sides AS (
+    SELECT h.idx, unnest([v1, v1, v2]) AS u, unnest([v2, v3, v3]) AS v
+    FROM triangles, hash_params h WHERE h.idx < 5 AND {sql.one_color(8)}),
+shared AS (SELECT idx, count(*) * (count(*) - 1) AS pairs FROM sides GROUP BY idx, u, v)
+SELECT idx::INT AS run_id, estimate, sqrt(63 * estimate + 7 * 512 * coalesce(sum(pairs), 0)) AS std_error
+FROM runs LEFT JOIN shared USING (idx) GROUP BY idx, estimate
+"""
+
+
 def approx_triangles_by_partition(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The estimate from splitting the edges into eight buckets, with what each bucket contributes."""
     return estimates.approx_triangles_by_partition(read_table(spark, sf_dir, "graph_edges"), buckets=8)

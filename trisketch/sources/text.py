@@ -58,6 +58,11 @@ def socket_address(source: str) -> tuple[str, int] | None:
     return parts.hostname, parts.port
 
 
+def count_feeds(spark: SparkSession, source: str) -> int:
+    """How many feeds a source has now: its ``feed=<n>`` subfolders, or one if it has none."""
+    return 1 if socket_address(source) else max(len(Files(spark).glob(source, "feed=*")), 1)
+
+
 def read_item_lines(spark: SparkSession, source: str, **options: str | int) -> DataFrame:
     """A stream of ``feed, batch_id, line`` from ``socket://host:port`` or from a folder of text files.
 
