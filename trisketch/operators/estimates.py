@@ -19,7 +19,7 @@ from trisketch.functions.stats import or_zero, relative_error, total, upper_medi
 from trisketch.operators.clustering import triangle_sides
 from trisketch.operators.coloring import color_samples, one_color
 from trisketch.operators.edges import bucket_edges, complete_edges, edge_ends, ordered_edges, with_bucket
-from trisketch.operators.graph import CORNERS, Graph, Multigraph
+from trisketch.operators.graph import CORNERS, Multigraph
 from trisketch.plans.combine import add_up, count_by, numbers, stack
 from trisketch.plans.scratch import scratch_scope
 from trisketch.validation import require_positive
@@ -32,16 +32,15 @@ def _one_bucket(buckets: int, seed: int) -> Column:
     return F.when(ab == ac, ab == bc)
 
 
+def _run_ids(edges: DataFrame, params: HashParams) -> DataFrame:
+    return numbers(edges.sparkSession, "run_id", (row.idx for row in params.rows))
+
+
 def approx_triangles_by_color(edges: DataFrame, colors: int, params: HashParams) -> DataFrame:
     """``run_id, n_kept, estimate`` for every run: the edges it keeps and its estimate."""
     samples = Multigraph(color_samples(edges, colors, params), ["run_id"])
-    runs = add_up(
-        ["run_id"],
-        numbers(edges.sparkSession, "run_id", (row.idx for row in params.rows)),
-        count_by(samples.ranked_edges(), ["run_id"], "n_kept"),
-        count_by(samples.triangles(), ["run_id"], "triangles"),
-    )
-    return runs.select("run_id", "n_kept", (F.col("triangles") * colors**2).alias("estimate"))
+    runs = add_up(["run_id"], samples.sizes(), _run_ids(edges, params))
+    return runs.select("run_id", F.col("n_edges").alias("n_kept"), (F.col("triangles") * colors**2).alias("estimate"))
 
 
 def triangle_estimate_error(edges: DataFrame, colors: int, params: HashParams) -> DataFrame:
@@ -56,7 +55,7 @@ def triangle_estimate_error(edges: DataFrame, colors: int, params: HashParams) -
     supports = count_by(sides, ["run_id", "u", "v"], "support")
     runs = add_up(
         ["run_id"],
-        numbers(edges.sparkSession, "run_id", (row.idx for row in params.rows)),
+        _run_ids(edges, params),
         supports.selectExpr("run_id", "support", "double(support) * (support - 1) AS pairs"),
     )
     estimate = F.expr("support div 3") * colors**2
@@ -68,13 +67,13 @@ def approx_triangles_by_partition(
     edges: DataFrame, buckets: int, seed: int = DEFAULT_SEED, mode: str = "hash"
 ) -> DataFrame:
     """``bucket, n_edges, triangles`` for every bucket, with the overall ``estimate`` on each row."""
-    split = Graph.from_simple(bucket_edges(edges, buckets, seed, mode), ["bucket"])
-    counts = add_up(
-        ["bucket"],
-        numbers(edges.sparkSession, "bucket", range(buckets)),
-        count_by(split.edges, ["bucket"], "n_edges"),
-        count_by(split.triangles(), ["bucket"], "triangles"),
-    )
+    if mode == "hash":
+        # The search reads its input twice, and storing the buckets costs less than a second digest.
+        split = materialize(with_bucket(edges.select("u", "v"), buckets, seed), "buckets")
+    else:
+        split = bucket_edges(edges, buckets, seed, mode)
+    every_bucket = numbers(edges.sparkSession, "bucket", range(buckets))
+    counts = add_up(["bucket"], Multigraph(split, ["bucket"]).sizes(), every_bucket)
     # One row per bucket.
     return counts.withColumn("estimate", F.sum("triangles").over(Window.partitionBy()) * buckets**2)
 

@@ -98,10 +98,20 @@ class Multigraph:
         )
         return arcs.repartition(task_count(edges.sparkSession, self.n_edges), "rank_a")
 
-    def _search(self) -> DataFrame:
-        lists = self._arcs.groupBy("rank_a", *self.by).agg(
+    @cached_property
+    def _lists(self) -> DataFrame:
+        """``rank_a, *by, ranks, arcs``: every vertex's forward list in ascending order, without repeats."""
+        return self._arcs.groupBy("rank_a", *self.by).agg(
             F.expr("sort_array(collect_set(rank_b)) AS ranks"), F.expr("sort_array(collect_set(arc)) AS arcs")
         )
+
+    def _with_list_of_b(self, probes: DataFrame) -> DataFrame:
+        hot = None if self.hubs is None else self.hubs.select("rank", "salts")
+        size_in_rows = self.n_vertices + self.n_edges // LIST_ENTRIES_PER_ROW
+        lists = self._lists.withColumnRenamed("rank_a", "rank_b")
+        return salted_join(probes, lists, ["rank_b"], size_in_rows, hot, spread_by=["rank_a"])
+
+    def _search(self) -> DataFrame:
         # Only what follows b in the list of a can also be in the list of b, so only that part travels.
         sent = ["rank_a", "rank_b", "slice(ranks, i + 2, size(ranks)) AS rest", "arcs[i].a AS a", "arcs[i].b AS b"]
         found = ["rank_a", "rank_b", "rank_c", "a", "b", "arcs[array_position(ranks, rank_c) - 1].b AS c"]
@@ -109,11 +119,8 @@ class Multigraph:
             sent += ["arcs[i].label AS ab", "slice(arcs.label, i + 2, size(ranks)) AS rest_labels"]
             found += ["ab", "rest_labels[array_position(rest, rank_c) - 1] AS ac"]
             found += ["arcs[array_position(ranks, rank_c) - 1].label AS bc"]
-        probes = lists.selectExpr("*", "posexplode(slice(ranks, 1, size(ranks) - 1)) AS (i, rank_b)").selectExpr(*sent)
-        hot = None if self.hubs is None else self.hubs.select("rank", "salts")
-        size_in_rows = self.n_vertices + self.n_edges // LIST_ENTRIES_PER_ROW
-        lists_of_b = lists.withColumnRenamed("rank_a", "rank_b")
-        met = salted_join(probes, lists_of_b, ["rank_b"], size_in_rows, hot, spread_by=["rank_a"])
+        probes = self._lists.selectExpr("*", "posexplode(slice(ranks, 1, size(ranks) - 1)) AS (i, rank_b)")
+        met = self._with_list_of_b(probes.selectExpr(*sent))
         return met.selectExpr("*", "explode(array_intersect(ranks, rest)) AS rank_c").selectExpr(*self.by, *found)
 
     def triangles(self) -> DataFrame:
@@ -123,6 +130,16 @@ class Multigraph:
         """
         return self._search().drop("rank_a", "rank_b", "rank_c")
 
+    def sizes(self) -> DataFrame:
+        """``*by, n_edges, triangles``: the different edges are counted in the same pass as the triangles."""
+        # The last arc of a list can close no triangle, so it is sent back to its own list to measure it.
+        probes = self._lists.selectExpr("rank_a", "ranks", "posexplode(ranks) AS (i, target)").selectExpr(
+            "rank_a", "if(i + 1 < size(ranks), target, rank_a) AS rank_b", "slice(ranks, i + 2, size(ranks)) AS rest"
+        )
+        n_edges = total(F.expr("if(rank_a = rank_b, size(ranks), 0)")).alias("n_edges")
+        triangles = total(F.size(F.array_intersect("ranks", "rest"))).alias("triangles")
+        return self._with_list_of_b(probes).groupBy(*self.by).agg(n_edges, triangles)
+
     def ranked_triangles(self) -> DataFrame:
         """``*by, rank_a, rank_b, rank_c``: the triangles in terms of ``ranks``, which is cheaper."""
         return self._search().select(*self.by, "rank_a", "rank_b", "rank_c")

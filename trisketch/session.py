@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression slows down building the plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Observed row counts arrive through this queue, which must not overflow on a busy cluster.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
