@@ -1,36 +1,17 @@
-import inspect
 import os
-from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tests import awkward_tables
+from tests.overlap import alone, fixture_access, pytest_pyfunc_call
 from trisketch.plans import components, peeling, skew
 from trisketch.session import build_session
 
+__all__ = ["alone", "fixture_access", "pytest_pyfunc_call"]
+
 # Short plans on a few rows spend more on the optimising JIT compiler than they gain from it.
 JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-OUTCOME = pytest.StashKey[Future]()
-
-
-@pytest.hookimpl(tryfirst=True)
-def pytest_pyfunc_call(pyfuncitem):
-    """Run the cases of a ``concurrent`` test side by side: each alone leaves most cores idle.
-
-    They share the fixtures of the first case, and every case still reports its own outcome.
-    """
-    if not pyfuncitem.get_closest_marker("concurrent"):
-        return None
-    if OUTCOME not in pyfuncitem.stash:
-        test = pyfuncitem.function
-        shared = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
-        with ThreadPoolExecutor(os.cpu_count()) as pool:
-            for case in pyfuncitem.session.items:
-                if case.function is test:
-                    case.stash[OUTCOME] = pool.submit(test, **{**shared, **case.callspec.params})
-    pyfuncitem.stash[OUTCOME].result()
-    return True
 
 
 @pytest.fixture(scope="session")

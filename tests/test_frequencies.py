@@ -40,7 +40,6 @@ def test_both_ways_of_reading_a_sketch(wanted):
     assert (errors[0].avg_error_median, errors[0].avg_error_middle) == pytest.approx((31 / 90, 106 / 90))
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize(
     ("left", "right", "k", "expected"),
     [
@@ -62,7 +61,6 @@ def test_a_large_sketch_is_read_by_join_with_the_same_result(spark, request, wan
     assert from_array[-2:] == [(None, None, None)] * 2
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize(("threshold", "batches"), [(0, 0), (5, 1), (7, 2), (10, 2), (11, 3), (100, 3)])
 def test_take_until_admits_whole_batches(spark, threshold, batches):
     tallies = [(number * 100_000, item, 1) for number, batch in enumerate(BATCHES) for item in batch]
@@ -96,7 +94,6 @@ def assert_ranges_within_error(estimates, items, bounds):
         assert abs(estimate - max(0, bisect_right(items, hi) - bisect_left(items, lo))) <= slack
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize("tables", ["small", "odd"])
 def test_approximate_range_counts_are_within_their_error(spark, folders, tables):
     folder = folders[tables]
@@ -115,7 +112,6 @@ def test_range_summary_is_small_and_tells_adjacent_huge_items_apart(spark):
     assert_ranges_within_error(rows(estimates), items, bounds)
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize("tables", ["small", "odd"])
 def test_guaranteed_second_moment_is_within_its_error(spark, folders, tables):
     folder = folders[tables]

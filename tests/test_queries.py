@@ -13,7 +13,6 @@ RESTATED = [
 ]
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize("tables", ["small", "odd"])
 @pytest.mark.parametrize(("query", "statement"), RESTATED)
 def test_query_matches_its_sql(spark, folders, query, statement, tables):

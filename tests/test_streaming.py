@@ -93,7 +93,6 @@ ORDERLESS = [
 ]
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize(
     ("name", "arrival"), [(name, "in order") for name in PER_BATCH] + [(name, "late") for name in PER_BATCH + ORDERLESS]
 )
@@ -143,7 +142,7 @@ def test_malformed_lines_are_set_aside_or_fail_a_strict_landing(spark, tmp_path)
     assert rows(lenient.quarantine()) == [(1, 7, ""), (1, 7, " five ")]
 
 
-def test_an_endless_stream_stops_after_the_batch_that_reaches_the_threshold(spark, tmp_path):
+def test_an_endless_stream_stops_after_the_batch_that_reaches_the_threshold(spark, tmp_path, alone):
     def make_job():
         return threshold.StreamUntilThreshold(spark, tmp_path / "job", 1, 5, threshold=7)
 
@@ -177,7 +176,7 @@ def test_sketch_state_does_not_grow_with_the_items(spark, tmp_path):
     assert query.lastProgress.stateOperators[0].numRowsTotal == 5 * 4
 
 
-def test_growing_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path):
+def test_growing_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path, alone):
     stream = Source(spark, tmp_path, "item_stream").add(occurrences((0, [1])))
     query = counts.RunningFrequencies(spark, tmp_path / "job").start(stream)
     query.awaitTermination()

@@ -52,7 +52,6 @@ def small_graph(spark, small_tables):
     return rows(read_table(spark, small_tables, "graph_edges"))
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize(
     ("query", "expected"),
     [
@@ -74,20 +73,17 @@ OPERATORS = [
 ]
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize(("operator", "expected"), OPERATORS)
 def test_cohesion_on_the_paths_for_large_graphs(spark, as_if_large, operator, expected):
     assert rows(operator(frame(spark, SHAPES))) == sorted(expected(SHAPES))
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize(("operator", "expected"), OPERATORS)
 def test_cohesion_without_triangles(spark, operator, expected):
     edges = [(1, 2), (3, 3)]
     assert rows(operator(frame(spark, edges))) == sorted(expected(edges))
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize(("operator", "expected"), OPERATORS[:3])
 def test_long_chains_are_not_peeled_link_by_link(spark, early_split, operator, expected):
     # The path and the open tube of triangles unravel from their ends; the ring and the closed band hold.

@@ -87,7 +87,6 @@ def test_a_hub_with_most_of_the_edges_is_not_expanded(spark):
     assert rows(triangles.exact_triangle_count(rim.union(spokes.selectExpr("0L", "id")))) == [(200_000,)]
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize(
     ("colors", "coloring", "runs", "median"),
     [
@@ -145,7 +144,7 @@ def test_estimates_are_the_same_with_and_without_the_exact_count(spark):
 
 def test_physical_buckets_are_disjoint_and_stay_put(spark):
     edges = clique(range(40))
-    split = bucket_edges(frame(spark, edges * 2), 3, mode="physical")
+    split = bucket_edges(frame(spark, [*edges, *edges, (2, 1), (50, 50), (None, 1)]), 3, mode="physical")
     dealt = rows(split)
     assert sorted(row[1:] for row in dealt) == edges
     assert all(200 < size < 320 for _, size in rows(split.groupBy("bucket").count()))
