@@ -108,14 +108,14 @@ def test_command_line_counts_validates_and_loads(spark, run, datasets, tmp_path,
     assert DatasetStore(spark, str(tmp_path / "store")).edges("k8").count() == 28
 
 
-def test_command_line_follows_a_folder_until_the_threshold(spark, run, tmp_path):
+@pytest.mark.parametrize("options", [[], ["--files-per-batch", 2, "--follow"]], ids=["at once", "following"])
+def test_command_line_reads_a_folder_until_the_threshold(spark, run, tmp_path, options):
     batches = {"0.txt": "1\n1\n2\n3\n9\n", "1.txt": "1\n2\n4\n0\n1\n", "2.txt": "5\n2\n1\n3\n7\n"}
     source = write_files(tmp_path / "in", batches)
     for position, name in enumerate(batches):
         os.utime(tmp_path / "in" / name, (position, position))
-    options = ["--threshold", 7, "--files-per-batch", 1, "--follow"]
     folders = ["--state", tmp_path / "state", "--output", tmp_path / "out"]
-    run("stream-frequencies", 3, 64, 1, 5, 2, source, *folders, *options)
+    run("stream-frequencies", 3, 64, 1, 5, 2, source, "--threshold", 7, *folders, *options)
     report = spark.read.parquet(str(tmp_path / "out/report"))
     assert rows(report.select("item", "freq", "n_total", "n_in_range", "n_distinct", "f2_norm")) == [
         (1, 4, 10, 8, 4, 22 / 64),
@@ -137,15 +137,20 @@ def test_item_stream_takes_feed_and_batch_from_its_folders(spark, tmp_path):
         writer.trigger(availableNow=True).start(str(tmp_path / "items")).awaitTermination()
 
     source = write_files(tmp_path / "in", {"feed=3/batch_id=12/a.txt": " 5\n", "feed=4/a.txt": "-6\n", "a.txt": "7"})
+    for name in ("a.txt", "feed=4/a.txt"):
+        os.utime(tmp_path / "in" / name, (0, 2.55))
     assert count_feeds(spark, source) == 2
     land()
-    assert rows(spark.read.parquet(str(tmp_path / "items"))) == [(0, None, 7), (3, 12, 5), (4, None, -6)]
+    assert rows(spark.read.parquet(str(tmp_path / "items"))) == [(0, 25, 7), (3, 12, 5), (4, 25, -6)]
     write_files(tmp_path / "in", {"b.txt": "1.5\n"})
     with pytest.raises(StreamingQueryException, match="malformed item line '1.5'"):
         land()
 
 
-def test_socket_sources_are_recognised():
+def test_socket_sources_are_recognised(spark):
+    # Defining the stream does not connect to anything.
+    lines = read_item_stream(spark, "socket://localhost:9999")
+    assert lines.isStreaming and lines.dtypes == [("feed", "int"), ("batch_id", "bigint"), ("item", "bigint")]
     assert socket_address("socket://localhost:9999") == ("localhost", 9999)
     assert socket_address("hdfs://namenode:8020/items") is None
     with pytest.raises(ValueError):

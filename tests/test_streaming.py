@@ -159,6 +159,12 @@ def test_an_endless_stream_stops_after_the_batch_that_reaches_the_threshold(spar
     assert rows(make_job().result()) == expected
 
 
+def test_without_batch_numbers_the_job_stops_with_the_micro_batch_that_reaches_the_threshold(spark, tmp_path):
+    stream = Source(spark, tmp_path, "item_stream").add(occurrences((None, [1, 9])), occurrences((None, [2, 2])))
+    job = threshold.StreamUntilThreshold(spark, tmp_path / "job", 1, 5, threshold=3)
+    assert rows(job.run(stream, processingTime="50 milliseconds")) == [(3, 2, 1, 4, 3, 2)]
+
+
 def test_each_feed_has_its_own_threshold_and_fails_alone(spark, tmp_path):
     # The line "x" is made up for the test: it is admitted in feed 2, and beyond the threshold in feed 1.
     lines = {1: [["1", "1"], ["2", "9"], ["x"]], 2: [["1"], ["x"], ["1"]], 3: [[], ["4"], ["4"]]}

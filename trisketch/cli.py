@@ -20,10 +20,10 @@ from trisketch.plans.scratch import scratch_scope
 from trisketch.queries import edges, frequencies, sketches, streams, structure, triangles
 from trisketch.session import build_session
 from trisketch.sources.tables import write_table
-from trisketch.sources.text import count_feeds, read_edge_lines, read_item_lines, socket_address
+from trisketch.sources.text import BATCH_MILLISECONDS, count_feeds, read_edge_lines, read_item_lines, socket_address
 from trisketch.stores.datasets import DatasetStore
 
-LIVE_TRIGGER = {"processingTime": "100 milliseconds"}
+LIVE_TRIGGER = {"processingTime": f"{BATCH_MILLISECONDS} milliseconds"}
 SHOWN_ROWS = 200
 
 

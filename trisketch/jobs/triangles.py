@@ -18,7 +18,7 @@ from trisketch.functions.stats import or_zero
 from trisketch.operators.edge_files import check_datasets
 from trisketch.operators.estimates import sampled_estimates
 from trisketch.operators.graph import Multigraph
-from trisketch.plans.combine import count_by, side_by_side
+from trisketch.plans.combine import side_by_side
 from trisketch.plans.scratch import scratch_scope
 from trisketch.sources.files import Files, join_path
 from trisketch.sources.tables import write_table
@@ -79,7 +79,7 @@ def counting_job(
         return sampled_estimates(edges, colors, params, ["color"], by=BY_DATASET).toDF("dataset", "estimate")
 
     def count(edges: DataFrame) -> DataFrame:
-        return count_by(Multigraph(edges, BY_DATASET).triangles(), BY_DATASET, "triangles")
+        return Multigraph(edges, BY_DATASET).triangle_counts()
 
     if Mode(mode) is Mode.EXACT:
         return _report(spark, input_path, output_path, count)

@@ -96,15 +96,13 @@ def sampled_estimates(
         "color": color_samples(edges, colors, params).selectExpr(*by, "u", "v", "run_id AS subgraph"),
         "partition": with_bucket(edges, colors, seed).selectExpr(*by, "u", "v", "-1 - bucket AS subgraph"),
     }
-    is_run, found = F.col("subgraph") >= 0, F.col("found") * colors**2
+    is_run, found = F.col("subgraph") >= 0, F.col("triangles") * colors**2
     estimates = {
         "color": upper_median(F.collect_list(F.when(is_run, found)), len(params)),
         "partition": total(F.when(~is_run, found)),
     }
-    keys = [*by, "subgraph"]
-    samples = Multigraph(stack(*(subgraphs[method] for method in methods)), keys)
-    counts = count_by(samples.triangles(), keys, "found")
-    return counts.groupBy(*by).agg(*(estimates[method].alias(method) for method in methods))
+    samples = Multigraph(stack(*(subgraphs[method] for method in methods)), [*by, "subgraph"])
+    return samples.triangle_counts().groupBy(*by).agg(*(estimates[method].alias(method) for method in methods))
 
 
 def replayed_estimates(
@@ -207,7 +205,7 @@ def adaptive_triangle_estimate(
         wave = params.subset(len(values), max(min_runs, 2 * len(values)))
         with scratch_scope(edges.sparkSession):
             samples = Multigraph(color_samples(edges, colors, wave), ["run_id"])
-            found = dict(count_by(samples.triangles(), ["run_id"], "triangles").take(len(wave)))
+            found = dict(samples.triangle_counts().take(len(wave)))
         values += [found.get(row.idx, 0) * colors**2 for row in wave.rows]
         enough = next((n for n in range(min_runs, len(values) + 1) if _is_steady(values[:n], tolerance)), None)
     used = sorted(values[:enough])

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from trisketch.functions.stats import total
 from trisketch.operators.edges import canonical_edges, edge_ends, vertex_degrees
+from trisketch.plans.combine import count_by
 from trisketch.plans.scratch import Scratch, materialize
 from trisketch.plans.skew import hot_keys, is_hot, lookup, salted_join, sample_hot_keys, task_count
 
@@ -25,6 +26,12 @@ RANK = "shiftleft(floor(4 * log2(degree)), 55) | monotonically_increasing_id() A
 CORNERS = ("a", "b", "c")
 # This many entries of a forward list take about as much memory as one narrow row in a hash table.
 LIST_ENTRIES_PER_ROW = 2
+# Every vertex of a forward list but the last can be the middle one of a triangle.
+EACH_MIDDLE = "posexplode(slice(ranks, 1, size(ranks) - 1)) AS (i, rank_b)"
+
+
+def _after_middle(array: str) -> str:
+    return f"slice({array}, i + 2, size({array}))"
 
 
 class Multigraph:
@@ -80,73 +87,81 @@ class Multigraph:
 
     @cached_property
     def _arcs(self) -> DataFrame:
-        """``*by, rank_a, rank_b, arc`` with ``rank_a < rank_b``, partitioned by ``rank_a``.
-
-        Vertex ids and labels travel in the single struct ``arc``. Spark prunes it from a plan that only
-        counts, and all readers of this shuffle ask for the same columns, so that they share it.
-        """
+        """The edges as ``a, b`` with ``rank_a < rank_b``, partitioned by ``rank_a``."""
         edges = self._searched_edges()
         for end in ("u", "v"):
             edges = self.join_vertices(edges, self.ranks.withColumnRenamed("rank", f"rank_{end}"), end)
-        higher = "greatest(rank_u, rank_v, 0) AS rank_b"
-        fields = [higher, "if(rank_u < rank_v, u, v) AS a", "if(rank_u < rank_v, v, u) AS b"]
-        if "label" in self.edges.columns:
-            fields.append("label")
-        # The 0 marks a rank as not null. Otherwise one reader would push a filter of its own into the shuffle.
         arcs = edges.selectExpr(
-            *self.by, "coalesce(least(rank_u, rank_v), 0) AS rank_a", higher, f"struct({', '.join(fields)}) AS arc"
+            *(name for name in self.edges.columns if name not in ("u", "v")),
+            "if(rank_u < rank_v, u, v) AS a",
+            "if(rank_u < rank_v, v, u) AS b",
+            # Marked as not null, or one reader of this shuffle would gain a filter and no longer share it.
+            "coalesce(least(rank_u, rank_v), 0) AS rank_a",
+            "coalesce(greatest(rank_u, rank_v), 0) AS rank_b",
         )
         return arcs.repartition(task_count(edges.sparkSession, self.n_edges), "rank_a")
 
-    @cached_property
-    def _lists(self) -> DataFrame:
-        """``rank_a, *by, ranks, arcs``: every vertex's forward list in ascending order, without repeats."""
-        return self._arcs.groupBy("rank_a", *self.by).agg(
-            F.expr("sort_array(collect_set(rank_b)) AS ranks"), F.expr("sort_array(collect_set(arc)) AS arcs")
-        )
+    def _rank_lists(self) -> DataFrame:
+        """``rank_a, *by, ranks``: every vertex's forward list in ascending order, without repeats."""
+        return self._arcs.groupBy("rank_a", *self.by).agg(F.expr("sort_array(collect_set(rank_b)) AS ranks"))
+
+    def _with_list_of_b(self, probes: DataFrame, lists: DataFrame) -> DataFrame:
+        """Send each probe to the forward list of its middle vertex ``b``.
 
-    def _with_list_of_b(self, probes: DataFrame) -> DataFrame:
+        Only what follows ``b`` in the list of ``a`` can also be in the list of ``b``, so a probe carries just
+        that ``rest``.
+        """
         hot = None if self.hubs is None else self.hubs.select("rank", "salts")
         size_in_rows = self.n_vertices + self.n_edges // LIST_ENTRIES_PER_ROW
-        lists = self._lists.withColumnRenamed("rank_a", "rank_b")
+        lists = lists.withColumnRenamed("rank_a", "rank_b")
         return salted_join(probes, lists, ["rank_b"], size_in_rows, hot, spread_by=["rank_a"])
 
-    def _search(self) -> DataFrame:
-        # Only what follows b in the list of a can also be in the list of b, so only that part travels.
-        sent = ["rank_a", "rank_b", "slice(ranks, i + 2, size(ranks)) AS rest", "arcs[i].a AS a", "arcs[i].b AS b"]
-        found = ["rank_a", "rank_b", "rank_c", "a", "b", "arcs[array_position(ranks, rank_c) - 1].b AS c"]
-        if "label" in self.edges.columns:
-            sent += ["arcs[i].label AS ab", "slice(arcs.label, i + 2, size(ranks)) AS rest_labels"]
-            found += ["ab", "rest_labels[array_position(rest, rank_c) - 1] AS ac"]
-            found += ["arcs[array_position(ranks, rank_c) - 1].label AS bc"]
-        probes = self._lists.selectExpr("*", "posexplode(slice(ranks, 1, size(ranks) - 1)) AS (i, rank_b)")
-        met = self._with_list_of_b(probes.selectExpr(*sent))
-        return met.selectExpr("*", "explode(array_intersect(ranks, rest)) AS rank_c").selectExpr(*self.by, *found)
+    def ranked_edges(self) -> DataFrame:
+        """``*by, rank_a, rank_b``: every edge once. In a plan with ``ranked_triangles`` it adds no shuffle."""
+        return self._arcs.select(*self.by, "rank_a", "rank_b").distinct()
 
-    def triangles(self) -> DataFrame:
-        """``*by, a, b, c``: every triangle once, its vertices in no particular order.
+    def ranked_triangles(self) -> DataFrame:
+        """``*by, rank_a, rank_b, rank_c``: every triangle once, in terms of ``ranks``."""
+        lists = self._rank_lists()
+        probes = lists.selectExpr("*", EACH_MIDDLE).selectExpr("rank_a", "rank_b", f"{_after_middle('ranks')} AS rest")
+        met = self._with_list_of_b(probes, lists)
+        return met.selectExpr(*self.by, "rank_a", "rank_b", "explode(array_intersect(ranks, rest)) AS rank_c")
 
-        If the edges have a ``label``, the labels of the three sides come as ``ab``, ``ac`` and ``bc``.
-        """
-        return self._search().drop("rank_a", "rank_b", "rank_c")
+    def triangle_counts(self) -> DataFrame:
+        """``*by, triangles``. With ``by``, a graph without a triangle has no row."""
+        return count_by(self.ranked_triangles(), self.by, "triangles")
 
     def sizes(self) -> DataFrame:
         """``*by, n_edges, triangles``: the different edges are counted in the same pass as the triangles."""
+        lists = self._rank_lists()
         # The last arc of a list can close no triangle, so it is sent back to its own list to measure it.
-        probes = self._lists.selectExpr("rank_a", "ranks", "posexplode(ranks) AS (i, target)").selectExpr(
-            "rank_a", "if(i + 1 < size(ranks), target, rank_a) AS rank_b", "slice(ranks, i + 2, size(ranks)) AS rest"
+        probes = lists.selectExpr("*", "posexplode(ranks) AS (i, target)").selectExpr(
+            "rank_a", "if(i + 1 < size(ranks), target, rank_a) AS rank_b", f"{_after_middle('ranks')} AS rest"
         )
         n_edges = total(F.expr("if(rank_a = rank_b, size(ranks), 0)")).alias("n_edges")
         triangles = total(F.size(F.array_intersect("ranks", "rest"))).alias("triangles")
-        return self._with_list_of_b(probes).groupBy(*self.by).agg(n_edges, triangles)
+        return self._with_list_of_b(probes, lists).groupBy(*self.by).agg(n_edges, triangles)
 
-    def ranked_triangles(self) -> DataFrame:
-        """``*by, rank_a, rank_b, rank_c``: the triangles in terms of ``ranks``, which is cheaper."""
-        return self._search().select(*self.by, "rank_a", "rank_b", "rank_c")
+    def triangles(self) -> DataFrame:
+        """``*by, a, b, c``: every triangle once, its vertices in no particular order.
 
-    def ranked_edges(self) -> DataFrame:
-        """``*by, rank_a, rank_b``: every edge once. In a plan with the search, it needs no shuffle of its own."""
-        return self._arcs.drop("arc").distinct()
+        If the edges have a ``label``, the labels of the three sides come as ``ab``, ``ac`` and ``bc``.
+        """
+        arrays = {"rank_b": "ranks", "b": "ids"}
+        sent = ["rank_a", "rank_b", "a", "ids[i] AS b", f"{_after_middle('ids')} AS rest"]
+        found = [*self.by, *CORNERS]
+        if "label" in self.edges.columns:
+            arrays["label"] = "labels"
+            sent += ["labels[i] AS ab", f"{_after_middle('labels')} AS rest_labels"]
+            found += ["ab", "rest_labels[array_position(rest, c) - 1] AS ac"]
+            found += ["labels[array_position(ids, c) - 1] AS bc"]
+        lists = (
+            self._arcs.groupBy("rank_a", "a", *self.by)
+            .agg(F.sort_array(F.collect_set(F.struct(*arrays))).alias("arcs"))
+            .selectExpr("rank_a", "a", *self.by, *(f"arcs.{field} AS {name}" for field, name in arrays.items()))
+        )
+        met = self._with_list_of_b(lists.selectExpr("*", EACH_MIDDLE).selectExpr(*sent), lists.drop("a"))
+        return met.selectExpr("*", "explode(array_intersect(ids, rest)) AS c").selectExpr(*found)
 
 
 class Graph(Multigraph):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +12,12 @@ from trisketch.functions.hashing import DEFAULT_SEED, scramble
 from trisketch.functions.stats import total
 from trisketch.operators.clustering import triangle_sides
 from trisketch.operators.edges import both_directions
-from trisketch.operators.graph import Graph
+from trisketch.operators.graph import CORNERS, Graph
 from trisketch.plans.combine import add_up, count_by, stack
 from trisketch.plans.prefix import running_totals
 from trisketch.plans.ranking import top_rows
 from trisketch.plans.scratch import Scratch, materialize
-from trisketch.plans.skew import lookup
+from trisketch.plans.skew import lookup, sample_hot_keys
 from trisketch.validation import require_positive
 
 # A cluster's name is a hash whose low bits are left free for shuffling the vertices within it.
@@ -51,9 +52,13 @@ def _positions(rows: DataFrame, key: Column, *by: str) -> DataFrame:
 
 
 def _with_corner_groups(graph: Graph, triangles: DataFrame, assignment: DataFrame) -> DataFrame:
-    for corner in "abc":
-        triangles = graph.join_vertices(triangles, assignment.toDF("vertex", f"group_{corner}"), corner)
-    return triangles
+    placed = triangles
+    for corner in CORNERS:
+        # A vertex can be in far more triangles than edges, so its degree does not tell whether it is hot.
+        find_hot = partial(sample_hot_keys, triangles, [corner])
+        groups = assignment.toDF(corner, f"group_{corner}")
+        placed = lookup(placed, groups, [corner], graph.n_vertices, find_hot=find_hot)
+    return placed
 
 
 def _refine(
@@ -107,7 +112,7 @@ def triangle_preserving_partition(
         assignment = materialize(_refine(graph, triangles, assignment, groups, capacity, seed), "groups")
 
     corners = _with_corner_groups(graph, triangles, assignment).select(
-        F.explode(F.array("a", "b", "c")).alias("vertex"),
+        F.explode(F.array(*CORNERS)).alias("vertex"),
         F.lit(1).alias("triangles"),
         F.expr("int(group_a = group_b AND group_a = group_c)").alias("kept_triangles"),
     )

@@ -22,7 +22,7 @@ DAYS_PER_PERIOD = 28
 
 def triangle_count(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``*by, triangles`` for every graph in the table, including those without a usable edge."""
-    counts = count_by(Multigraph(edges, by).triangles(), by, "triangles")
+    counts = Multigraph(edges, by).triangle_counts()
     return add_up(by, counts, edges.select(*by)) if by else counts
 
 

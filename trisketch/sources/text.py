@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.functions.parsing import fail_unless, parse_edge_lines, parse_item_lines
+from trisketch.functions.stats import floor_div
 from trisketch.sources.files import Files
 
 SOCKET_SCHEME = "socket"
 DEFAULT_FEED = 0
+BATCH_MILLISECONDS = 100
 
 
 def _unquote(path: Column) -> Column:
@@ -66,17 +68,19 @@ def count_feeds(spark: SparkSession, source: str) -> int:
 def read_item_lines(spark: SparkSession, source: str, **options: str | int) -> DataFrame:
     """A stream of ``feed, batch_id, line`` from ``socket://host:port`` or from a folder of text files.
 
-    Files may lie in ``feed=<n>`` and ``batch_id=<n>`` subfolders. Without them, and on a socket, the
-    feed is 0 and ``batch_id`` is null, which the streaming jobs read as "one batch per micro-batch".
-    ``options`` go to Spark's source. A socket cannot replay lines, so only a folder can be resumed.
+    Files may lie in ``feed=<n>`` and ``batch_id=<n>`` subfolders. Without them the feed is 0, and a file's batch
+    is the tenth of a second in which it was written. On a socket ``batch_id`` is null, which the streaming
+    jobs read as "one batch per micro-batch". A socket cannot replay lines, so only a folder can be resumed.
+    ``options`` go to Spark's source.
     """
     reader = spark.readStream.options(**options)
     if address := socket_address(source):
         lines = reader.format("socket").options(host=address[0], port=address[1]).load()
-        path = F.lit("")
+        path, arrival = F.lit(""), F.lit(None)
     else:
         lines = reader.option("recursiveFileLookup", True).text(str(source))
         path = F.col("_metadata.file_path")
+        arrival = floor_div(F.unix_millis("_metadata.file_modification_time"), BATCH_MILLISECONDS)
 
     def folder_number(name: str, data_type: str) -> Column:
         digits = F.regexp_extract(path, f"/{name}=(-?[0-9]+)/", 1)
@@ -84,7 +88,7 @@ def read_item_lines(spark: SparkSession, source: str, **options: str | int) -> D
 
     return lines.select(
         F.coalesce(folder_number("feed", "int"), F.lit(DEFAULT_FEED)).alias("feed"),
-        folder_number("batch_id", "bigint").alias("batch_id"),
+        F.coalesce(folder_number("batch_id", "bigint"), arrival).alias("batch_id"),
         F.col("value").alias("line"),
     )
 

@@ -170,6 +170,6 @@ class FixedMemoryTriangleEstimate(StreamJob):
         """One row: ``budget, estimate``."""
         sample, highest = self._state()
         scale = (HASH_RANGE / (highest + 1)) ** 3
-        return Multigraph(sample).triangles().agg(
-            F.lit(self.budget).cast("bigint").alias("budget"), (F.count("*") * scale).alias("estimate")
+        return Multigraph(sample).triangle_counts().select(
+            F.lit(self.budget).cast("bigint").alias("budget"), (F.col("triangles") * scale).alias("estimate")
         )
