@@ -7,6 +7,7 @@ from tests import awkward_tables
 from tests.overlap import alone, fixture_access, pytest_pyfunc_call
 from trisketch.plans import components, peeling, skew
 from trisketch.session import build_session
+from trisketch.stores import commits
 
 __all__ = ["alone", "fixture_access", "pytest_pyfunc_call"]
 
@@ -64,6 +65,12 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(peeling, "MAX_BLOCK_GROUPS", 16)
 
 
+@pytest.fixture
+def early_compaction(monkeypatch):
+    """Merge commits in twos, so that a short stream crosses a compaction."""
+    monkeypatch.setattr(commits, "COMPACTION_FANOUT", 2)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -3,7 +3,6 @@ import pytest
 from tests.helpers import PARAMS, frame, item_frame, rows
 from trisketch.operators.sketch import LinearSketchSpec, MixedSketchSpec, count_sketch
 from trisketch.sources.tables import SCHEMAS
-from trisketch.stores import commits
 from trisketch.stores.commits import Commit, Table, TableSet, latest, summed
 from trisketch.stores.datasets import DatasetStore
 from trisketch.stores.deliveries import APPLIED, GraphStore, HistogramStore
@@ -14,8 +13,7 @@ SUMS, NEWEST, LOG = Table("sums", COLUMNS, summed("u")), Table("newest", COLUMNS
 SPEC = LinearSketchSpec(PARAMS, width=8)
 
 
-def test_compaction_keeps_the_contents_and_bounds_the_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(commits, "COMPACTION_FANOUT", 2)
+def test_compaction_keeps_the_contents_and_bounds_the_folders(spark, tmp_path, early_compaction):
     store = TableSet(spark, tmp_path, [SUMS, NEWEST, LOG])
     assert rows(store.read(SUMS)) == []
     changes = [(0, 9), (1, 8), (0, 7), (1, 6), (0, 5)]
@@ -65,6 +63,15 @@ def test_deliveries_are_merged_once_in_any_order(spark, tmp_path):
     assert rows(store.applied()) == [(1,), (2,), (3,)]
 
 
+def test_other_rows_under_a_known_delivery_number_are_refused(spark, tmp_path):
+    store = HistogramStore(spark, tmp_path)
+    store.initialize(item_frame(spark, []))
+    store.merge(tallies(spark, 2))
+    with pytest.raises(ValueError, match="delivery 2 was merged before"):
+        store.merge(frame(spark, [(2, 8, 1), (3, 9, 1)], SCHEMAS["item_tallies"]))
+    assert rows(store.read()) == [(7, 1, 2)]
+
+
 def test_a_merge_that_is_stopped_leaves_the_store_as_it_was(spark, tmp_path, monkeypatch):
     store, write = HistogramStore(spark, tmp_path), Commit.write
     store.initialize(item_frame(spark, [4, 5, 5]))
@@ -94,6 +101,14 @@ def test_graph_store_keeps_one_row_per_edge(spark, tmp_path):
     assert rows(store.read()) == [(1, 2, False, 5, 7), (2, 3, False, None, None), (8, 9, True, 5, 7)]
 
 
+def test_graph_store_takes_a_delivery_in_parts(spark, tmp_path):
+    store = GraphStore(spark, tmp_path)
+    store.initialize(frame(spark, []))
+    for part in ([(7, 1, 2)], [(7, 3, 4)], [(7, 1, 2), (7, 3, 4)]):
+        store.merge(frame(spark, part, "batch_id BIGINT, u BIGINT, v BIGINT"))
+    assert rows(store.read()) == [(1, 2, True, 7, 7), (3, 4, True, 7, 7)]
+
+
 def test_loading_a_dataset_again_replaces_it_alone(spark, tmp_path):
     def lines(**datasets):
         listed = [(name, "0.txt", line) for name, texts in datasets.items() for line in texts]

@@ -25,7 +25,7 @@ class Source:
 
     def __init__(self, spark, folder, table):
         self.spark, self.folder, self.schema, self.files = spark, folder / "source", SCHEMAS[table], 0
-        self.folder.mkdir(parents=True)
+        self.folder.mkdir()
 
     def add(self, *pieces):
         for piece in pieces:
@@ -96,14 +96,13 @@ ORDERLESS = [
 @pytest.mark.parametrize(
     ("name", "arrival"), [(name, "in order") for name in PER_BATCH] + [(name, "late") for name in PER_BATCH + ORDERLESS]
 )
-def test_a_cut_replayed_and_resumed_stream_matches_the_sql(spark, odd_tables, tmp_path, name, arrival):
+def test_a_cut_and_resumed_stream_matches_the_sql(spark, odd_tables, tmp_path, early_compaction, name, arrival):
     table, job_class, *arguments = job_arguments(name, spark, odd_tables)
     position = read_table(spark, odd_tables, table).columns.index("batch_id")
     first, second, third = cut(sorted(awkward_tables.tables()[table], key=lambda row: row[position]), 3)
     pieces = [first, second, third] if arrival == "in order" else [first + third[::2], third[1::2], second]
-    folder = tmp_path / name / arrival
-    source = Source(spark, folder, table)
-    _, result = run_with_restart(lambda: job_class(spark, folder / "job", *arguments), source, pieces)
+    source = Source(spark, tmp_path, table)
+    _, result = run_with_restart(lambda: job_class(spark, tmp_path / "job", *arguments), source, pieces)
     assert_matches_sql(result.drop("hits"), getattr(streams, f"{name.upper()}_SQL"), odd_tables)
 
 

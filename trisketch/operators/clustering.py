@@ -110,14 +110,15 @@ def approx_clustering_by_degree(edges: DataFrame, error: float = 0.02, seed: int
 
     # A large band probes some of its vertices once; a small one probes each of them equally often.
     share = probes_per_band / F.col("n_vertices")
-    centers = (
+    chosen = (
         lookup(banded, bands, ["min_degree"], table_rows=64)
         .where(chance(seed, "vertex") < share)
         .select("vertex", "degree", "min_degree", F.ceil(share).alias("probes"))
     )
+    centers = Scratch.write(chosen, "wedge-centers")
     wanted = NEIGHBORS_PER_PROBE * F.col("probes") + SPARE_NEIGHBORS
     neighborhoods = (
-        graph.join_vertices(both_directions(graph.edges), centers, "vertex")
+        lookup(both_directions(graph.edges), centers.frame, ["vertex"], centers.rows, find_hot=graph.hub_vertices)
         .where(chance(seed + 1, "vertex", "neighbor") * F.col("degree") < wanted)
         .groupBy("vertex", "min_degree", "probes")
         .agg(F.sort_array(F.collect_list("neighbor")).alias("neighbors"))

@@ -11,22 +11,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trisketch.operators.edges import canonical_edges, ordered_edges
 from trisketch.operators.frequencies import item_frequencies, occurrences
+from trisketch.plans.scratch import Scratch, scratch_scope
 from trisketch.plans.skew import lookup
 from trisketch.sources.files import join_path
 from trisketch.stores.commits import Table, TableSet
 
-APPLIED = Table("applied", {"batch_id": "BIGINT"})
+APPLIED = Table("applied", {"batch_id": "BIGINT", "checksum": "DECIMAL(38,0)"})
 
 
 class DeliveryStore(ABC):
     """A table with one row per key, and the list of deliveries that it contains.
 
-    A delivery is all rows with one ``batch_id`` and must be offered whole. A merge writes only the keys
-    that it changes, together with the delivery numbers, in one commit. So its cost follows the delivery
-    rather than the store, and a merge that is stopped leaves the store as it was.
+    A delivery is the rows with one ``batch_id``, and is recognised by that number and a checksum of its rows.
+    A merge writes only the keys that it changes, together with these, in one commit. So its cost follows
+    the delivery rather than the store, and a merge that is stopped leaves the store as it was.
     """
 
     table: ClassVar[Table]
+    # The columns of a delivery besides ``batch_id``.
+    contents: ClassVar[tuple[str, ...]]
+    # Whether merging a row twice is harmless, so that a delivery may come in parts.
+    accepts_parts: ClassVar[bool]
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._tables = TableSet(spark, root, [self.table, APPLIED])
@@ -46,14 +51,26 @@ class DeliveryStore(ABC):
                 commit.write(self.table, self._starting_rows(rows))
 
     def merge(self, deliveries: DataFrame) -> None:
-        """Merge one or more deliveries, skipping those that the store contains already."""
+        """Merge one or more deliveries, skipping those that the store contains already.
+
+        Other rows under a known number could be its second part or a changed copy. Unless the store
+        ``accepts_parts``, that is an error, because either guess could corrupt the counts.
+        """
         if self._tables.next_version == 0:
             raise RuntimeError(f"initialize the store at {self._tables.root} before merging into it")
-        applied = self.applied()
-        fresh = lookup(deliveries, applied, ["batch_id"], applied.count(), "left_anti")
-        with self._tables.commit() as commit:
-            commit.write(self.table, self.table.fold(self._delivered_rows(fresh)))
-            commit.write(APPLIED, fresh.select("batch_id").distinct())
+        applied = self._tables.read(APPLIED)
+        checksum = F.sum(F.xxhash64(*self.contents).cast("decimal(38,0)")).alias("checksum")
+        offered = deliveries.groupBy("batch_id").agg(checksum)
+        with scratch_scope(deliveries.sparkSession):
+            fresh = Scratch.write(offered.join(applied, ["batch_id", "checksum"], "left_anti"), "fresh-deliveries")
+            if not fresh.rows:
+                return
+            if not self.accepts_parts and (known := fresh.frame.join(applied, "batch_id", "left_semi").first()):
+                raise ValueError(f"delivery {known.batch_id} was merged before with other rows")
+            rows = lookup(deliveries, fresh.frame, ["batch_id"], fresh.rows, "left_semi")
+            with self._tables.commit() as commit:
+                commit.write(self.table, self.table.fold(self._delivered_rows(rows)))
+                commit.write(APPLIED, fresh.frame)
 
     def follow(self, deliveries: DataFrame, **trigger: Any) -> StreamingQuery:
         """Merge a stream of deliveries as they come. Without a ``trigger`` it ends once it has caught up."""
@@ -70,7 +87,7 @@ class DeliveryStore(ABC):
 
     def applied(self) -> DataFrame:
         """The ``batch_id`` of every delivery merged so far."""
-        return self._tables.read(APPLIED)
+        return self._tables.read(APPLIED).select("batch_id").distinct()
 
     def compact(self) -> None:
         """Rewrite the table as one set of files, so that reading it needs no shuffle."""
@@ -85,6 +102,8 @@ class HistogramStore(DeliveryStore):
     """``item, freq, last_batch_id``: a histogram of items that deliveries of ``batch_id, item, freq`` add to."""
 
     table = Table("histogram", {"item": "BIGINT", "freq": "BIGINT", "last_batch_id": "BIGINT"}, _fold_counts)
+    contents = ("item", "freq")
+    accepts_parts = False
 
     def _starting_rows(self, rows: DataFrame) -> DataFrame:
         return item_frequencies(rows).withColumn("last_batch_id", F.lit(None))
@@ -113,6 +132,8 @@ class GraphStore(DeliveryStore):
         {"u": "BIGINT", "v": "BIGINT", "is_new": "BOOLEAN", "first_batch_id": "BIGINT", "last_batch_id": "BIGINT"},
         _fold_edges,
     )
+    contents = ("u", "v")
+    accepts_parts = True
 
     def _starting_rows(self, rows: DataFrame) -> DataFrame:
         return canonical_edges(rows).selectExpr(
