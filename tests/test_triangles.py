@@ -136,10 +136,12 @@ def test_one_colour_makes_both_estimates_exact(spark):
     assert rows(estimates.sampled_estimates(frame(spark, K8 * 2), 1, PARAMS)) == [(56, 56)]
 
 
-def test_estimates_are_the_same_with_and_without_the_exact_count(spark):
-    edges = frame(spark, brute_force.random_graph(3))
-    alone = estimates.triangle_report(edges, 2, PARAMS, ["color", "partition"])
-    assert rows(alone) == rows(estimates.triangle_report(edges, 2, PARAMS).where("method <> 'exact'"))
+@pytest.mark.parametrize("methods", [["color", "partition"], ["color"], ["partition"]])
+@pytest.mark.parametrize(("colors", "runs"), [(3, 2), (3, 5), (10, 9)])
+def test_estimates_are_the_same_with_and_without_the_exact_count(spark, as_if_large, methods, colors, runs):
+    edges, params = frame(spark, brute_force.random_graph(3, edges=900)), HashParams.from_seed(runs)
+    alone = estimates.triangle_report(edges, colors, params, methods)
+    assert rows(alone) == rows(estimates.triangle_report(edges, colors, params).where(F.col("method").isin(methods)))
 
 
 def test_physical_buckets_are_disjoint_and_stay_put(spark):

@@ -79,14 +79,18 @@ class HashParams:
         """The rows at positions ``start`` to ``stop - 1``, which keep their ``idx``."""
         return replace(self, rows=self.rows[start:stop])
 
-    def each_row(self) -> Column:
-        """A generator that repeats its input row once per hash row, as a struct of the coefficients."""
+    def as_array(self) -> Column:
+        """The rows as a constant array of structs."""
         structs = ", ".join(
             f"struct({row.idx} AS idx, {row.a}L AS a, {row.b}L AS b, "
             f"{row.sign_a}L AS sign_a, {row.sign_b}L AS sign_b)"
             for row in self.rows
         )
-        return F.explode(F.expr(f"array({structs})"))
+        return F.expr(f"array({structs})")
+
+    def each_row(self) -> Column:
+        """A generator that repeats its input row once per hash row, as a struct of the coefficients."""
+        return F.explode(self.as_array())
 
     def residue(self, column: str) -> Column:
         """The non-negative remainder of an id, which is all that the hash functions see of it."""

@@ -8,23 +8,28 @@ colouring run. All runs share one scan and one triangle search.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trisketch.functions.hashing import DEFAULT_SEED, HashParams, edge_bucket
+from trisketch.functions.hashing import DEFAULT_SEED, HashParams, HashRow, edge_bucket
 from trisketch.functions.stats import or_zero, relative_error, total, upper_median
 from trisketch.operators.clustering import triangle_sides
-from trisketch.operators.coloring import color_samples, one_color
-from trisketch.operators.edges import bucket_edges, complete_edges, edge_ends, ordered_edges, with_bucket
-from trisketch.operators.graph import CORNERS, Multigraph
-from trisketch.plans.combine import add_up, count_by, numbers, stack
-from trisketch.plans.scratch import materialize, scratch_scope
+from trisketch.operators.coloring import one_color
+from trisketch.operators.edges import bucket_edges, complete_edges, edge_ends, ordered_edges
+from trisketch.operators.graph import CORNERS, Graph, Multigraph, Subgraphs
+from trisketch.plans.combine import add_up, count_by, numbers
+from trisketch.plans.scratch import scratch_scope
 from trisketch.validation import require_positive
 
 METHODS = ("color", "partition", "exact")
+# A filter that spells out more runs than this grows too long for the JVM to compile.
+MAX_INLINE_RUNS = 8
 
 
 def _one_bucket(buckets: int, seed: int) -> Column:
@@ -32,14 +37,47 @@ def _one_bucket(buckets: int, seed: int) -> Column:
     return F.when(ab == ac, ab == bc)
 
 
-def _run_ids(edges: DataFrame, params: HashParams) -> DataFrame:
-    return numbers(edges.sparkSession, "run_id", (row.idx for row in params.rows))
+def _buckets(edges: DataFrame, buckets: int, seed: int, by: Sequence[str] = ()) -> Subgraphs:
+    """One subgraph per bucket."""
+    require_positive(buckets=buckets)
+    return Subgraphs(edges, lambda rows: rows.withColumn("subgraph", edge_bucket("u", "v", buckets, seed)), by=by)
+
+
+def _samples(
+    edges: DataFrame, colors: int, params: HashParams, by: Sequence[str] = (), bucket_seed: int | None = None
+) -> Subgraphs:
+    """One subgraph per run, numbered by its ``idx``, and with a seed one per bucket, from -1 downwards."""
+    require_positive(colors=colors)
+    runs, run = params.as_array(), F.col("_run")
+    number = run.idx
+
+    def keeps(row: HashRow | Column) -> Column:
+        return one_color(["u", "v"], colors, params, row)
+
+    if bucket_seed is not None:
+        # A null in place of a run stands for the split into buckets, which keeps every edge.
+        runs = F.array_append(runs, None)
+        number = F.coalesce(number, -1 - edge_bucket("u", "v", colors, bucket_seed))
+    elif len(params) < colors:
+        # Many edges are in no sample, and these are dropped before the first shuffle.
+        inline = len(params) <= MAX_INLINE_RUNS
+        edges = edges.where(reduce(or_, map(keeps, params.rows)) if inline else F.exists(runs, keeps))
+
+    def split(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_run", F.explode(runs)).where(run.isNull() | keeps(run)).withColumn("subgraph", number)
+
+    return Subgraphs(edges, split, math.ceil(len(params) / colors) + (bucket_seed is not None), by)
+
+
+def _per_run(figures: DataFrame, params: HashParams) -> DataFrame:
+    """Add up figures by ``run_id``, with zeros for a run that has none."""
+    run_ids = numbers(figures.sparkSession, "run_id", (row.idx for row in params.rows))
+    return add_up(["run_id"], figures.withColumnRenamed("subgraph", "run_id"), run_ids)
 
 
 def approx_triangles_by_color(edges: DataFrame, colors: int, params: HashParams) -> DataFrame:
     """``run_id, n_kept, estimate`` for every run: the edges it keeps and its estimate."""
-    samples = Multigraph(color_samples(edges, colors, params), ["run_id"])
-    runs = add_up(["run_id"], samples.sizes(), _run_ids(edges, params))
+    runs = _per_run(_samples(edges, colors, params).sizes(), params)
     return runs.select("run_id", F.col("n_edges").alias("n_kept"), (F.col("triangles") * colors**2).alias("estimate"))
 
 
@@ -50,14 +88,9 @@ def triangle_estimate_error(edges: DataFrame, colors: int, params: HashParams) -
     colouring has the variance ``T * (C**2 - 1) + P * (C - 1)``. Such a pair is in the sample with probability
     ``1 / C**3``, so both terms can be estimated without the whole graph.
     """
-    triangles = Multigraph(color_samples(edges, colors, params), ["run_id"]).ranked_triangles()
-    sides = triangle_sides(triangles.toDF("run_id", *CORNERS), ["run_id"])
-    supports = count_by(sides, ["run_id", "u", "v"], "support")
-    runs = add_up(
-        ["run_id"],
-        _run_ids(edges, params),
-        supports.selectExpr("run_id", "support", "double(support) * (support - 1) AS pairs"),
-    )
+    triangles = _samples(edges, colors, params).ranked_triangles().toDF("subgraph", *CORNERS)
+    supports = count_by(triangle_sides(triangles, ["subgraph"]), ["u", "v", "subgraph"], "support")
+    runs = _per_run(supports.selectExpr("subgraph", "support", "double(support) * (support - 1) AS pairs"), params)
     estimate = F.expr("support div 3") * colors**2
     variance = estimate * float(colors**2 - 1) + F.col("pairs") * float(colors**3 * (colors - 1))
     return runs.select("run_id", estimate.alias("estimate"), F.sqrt(variance).alias("std_error"))
@@ -68,12 +101,11 @@ def approx_triangles_by_partition(
 ) -> DataFrame:
     """``bucket, n_edges, triangles`` for every bucket, with the overall ``estimate`` on each row."""
     if mode == "hash":
-        # The search reads its input twice, and storing the buckets costs less than a second digest.
-        split = materialize(with_bucket(edges.select("u", "v"), buckets, seed), "buckets")
+        split = _buckets(edges, buckets, seed)
     else:
-        split = bucket_edges(edges, buckets, seed, mode)
-    every_bucket = numbers(edges.sparkSession, "bucket", range(buckets))
-    counts = add_up(["bucket"], Multigraph(split, ["bucket"]).sizes(), every_bucket)
+        split = Graph(bucket_edges(edges, buckets, seed, mode), ["bucket"])
+    sizes = split.sizes().toDF("bucket", "n_edges", "triangles")
+    counts = add_up(["bucket"], sizes, numbers(edges.sparkSession, "bucket", range(buckets)))
     # One row per bucket.
     return counts.withColumn("estimate", F.sum("triangles").over(Window.partitionBy()) * buckets**2)
 
@@ -91,17 +123,14 @@ def sampled_estimates(
     ``color`` is the upper median of the runs. With ``by``, a graph in which no triangle was found has
     no row; its estimates are 0.
     """
-    # Subgraphs are numbered by run from 0 upwards and by bucket from -1 downwards.
-    subgraphs = {
-        "color": color_samples(edges, colors, params).selectExpr(*by, "u", "v", "run_id AS subgraph"),
-        "partition": with_bucket(edges, colors, seed).selectExpr(*by, "u", "v", "-1 - bucket AS subgraph"),
-    }
     is_run, found = F.col("subgraph") >= 0, F.col("triangles") * colors**2
+    if "color" not in methods:
+        return _buckets(edges, colors, seed, by).triangle_counts().groupBy(*by).agg(total(found).alias("partition"))
     estimates = {
         "color": upper_median(F.collect_list(F.when(is_run, found)), len(params)),
         "partition": total(F.when(~is_run, found)),
     }
-    samples = Multigraph(stack(*(subgraphs[method] for method in methods)), [*by, "subgraph"])
+    samples = _samples(edges, colors, params, by, seed if "partition" in methods else None)
     return samples.triangle_counts().groupBy(*by).agg(*(estimates[method].alias(method) for method in methods))
 
 
@@ -176,7 +205,7 @@ def color_count_sweep(edges: DataFrame, color_counts: Sequence[int], params: Has
 
 def vertex_triangle_estimates(edges: DataFrame, colors: int, params: HashParams) -> DataFrame:
     """``vertex, sampled_triangles, est_triangles`` for every vertex, from the mean of the colouring runs."""
-    triangles = Multigraph(color_samples(edges, colors, params), ["run_id"]).triangles()
+    triangles = _samples(edges, colors, params).triangles()
     corners = triangles.select(F.explode(F.array(*CORNERS)).alias("vertex"), F.lit(1).alias("sampled_triangles"))
     sampled = add_up(["vertex"], corners, edge_ends(ordered_edges(edges)))
     return sampled.withColumn("est_triangles", F.col("sampled_triangles") * colors**2 / len(params))
@@ -204,7 +233,7 @@ def adaptive_triangle_estimate(
     while enough is None and len(values) < len(params):
         wave = params.subset(len(values), max(min_runs, 2 * len(values)))
         with scratch_scope(edges.sparkSession):
-            samples = Multigraph(color_samples(edges, colors, wave), ["run_id"])
+            samples = _samples(edges, colors, wave)
             found = dict(samples.triangle_counts().take(len(wave)))
         values += [found.get(row.idx, 0) * colors**2 for row in wave.rows]
         enough = next((n for n in range(min_runs, len(values) + 1) if _is_steady(values[:n], tolerance)), None)

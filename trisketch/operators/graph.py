@@ -8,8 +8,9 @@ to hold as arrays. A triangle is found exactly once, by intersecting the lists o
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property, partial
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,8 +43,13 @@ class Multigraph:
     counting triangles needs no separate pass to clean the graph.
     """
 
+    # The columns that split one graph's edges further, after its vertices have been ranked.
+    _parts: ClassVar[tuple[str, ...]] = ()
+
     def __init__(self, edges: DataFrame, by: Sequence[str] = ()) -> None:
         self.by = tuple(by)
+        self.keys = (*by, *self._parts)
+        self._copies = 1
         self.edges = edges.where("u <> v").selectExpr(*by, "bigint(u) AS u", "bigint(v) AS v")
 
     @cached_property
@@ -85,85 +91,105 @@ class Multigraph:
         # All copies of an edge meet in one task. There can be very many only if its ends are hubs.
         return self.edges if self.hubs is None else canonical_edges(self.edges, self.by)
 
-    @cached_property
-    def _arcs(self) -> DataFrame:
-        """The edges as ``a, b`` with ``rank_a < rank_b``, partitioned by ``rank_a``."""
+    def _edges_with_ranks(self) -> DataFrame:
         edges = self._searched_edges()
         for end in ("u", "v"):
             edges = self.join_vertices(edges, self.ranks.withColumnRenamed("rank", f"rank_{end}"), end)
-        arcs = edges.selectExpr(
-            *(name for name in self.edges.columns if name not in ("u", "v")),
+        return edges
+
+    @cached_property
+    def _arcs(self) -> DataFrame:
+        """The edges as ``a, b`` with ``rank_a < rank_b``, partitioned by ``rank_a``."""
+        arcs = self._edges_with_ranks().selectExpr(
+            "*",
             "if(rank_u < rank_v, u, v) AS a",
             "if(rank_u < rank_v, v, u) AS b",
             # Marked as not null, or one reader of this shuffle would gain a filter and no longer share it.
             "coalesce(least(rank_u, rank_v), 0) AS rank_a",
             "coalesce(greatest(rank_u, rank_v), 0) AS rank_b",
         )
-        return arcs.repartition(task_count(edges.sparkSession, self.n_edges), "rank_a")
+        return arcs.repartition(task_count(arcs.sparkSession, self.n_edges * self._copies), "rank_a", *self._parts)
 
     def _rank_lists(self) -> DataFrame:
-        """``rank_a, *by, ranks``: every vertex's forward list in ascending order, without repeats."""
-        return self._arcs.groupBy("rank_a", *self.by).agg(F.expr("sort_array(collect_set(rank_b)) AS ranks"))
+        """``rank_a, *keys, ranks``: every vertex's forward list in ascending order, without repeats."""
+        return self._arcs.groupBy("rank_a", *self.keys).agg(F.expr("sort_array(collect_set(rank_b)) AS ranks"))
 
-    def _with_list_of_b(self, probes: DataFrame, lists: DataFrame) -> DataFrame:
-        """Send each probe to the forward list of its middle vertex ``b``.
+    def _probe(self, lists: DataFrame, each: str, *sent: str) -> DataFrame:
+        """Send the ``sent`` columns from ``each`` place in a list to the list of the middle vertex ``rank_b``.
 
         Only what follows ``b`` in the list of ``a`` can also be in the list of ``b``, so a probe carries just
         that ``rest``.
         """
+        probes = lists.selectExpr("*", each).selectExpr("rank_a", *self._parts, *sent)
         hot = None if self.hubs is None else self.hubs.select("rank", "salts")
-        size_in_rows = self.n_vertices + self.n_edges // LIST_ENTRIES_PER_ROW
-        lists = lists.withColumnRenamed("rank_a", "rank_b")
-        return salted_join(probes, lists, ["rank_b"], size_in_rows, hot, spread_by=["rank_a"])
+        n_arcs = self.n_edges * self._copies
+        size_in_rows = (n_arcs if self._parts else self.n_vertices) + n_arcs // LIST_ENTRIES_PER_ROW
+        lists = lists.drop("a").withColumnRenamed("rank_a", "rank_b")
+        return salted_join(probes, lists, ["rank_b", *self._parts], size_in_rows, hot, spread_by=["rank_a"])
 
     def ranked_edges(self) -> DataFrame:
-        """``*by, rank_a, rank_b``: every edge once. In a plan with ``ranked_triangles`` it adds no shuffle."""
-        return self._arcs.select(*self.by, "rank_a", "rank_b").distinct()
+        """``*keys, rank_a, rank_b``: every edge once. In a plan with ``ranked_triangles`` it adds no shuffle."""
+        return self._arcs.select(*self.keys, "rank_a", "rank_b").distinct()
 
     def ranked_triangles(self) -> DataFrame:
-        """``*by, rank_a, rank_b, rank_c``: every triangle once, in terms of ``ranks``."""
-        lists = self._rank_lists()
-        probes = lists.selectExpr("*", EACH_MIDDLE).selectExpr("rank_a", "rank_b", f"{_after_middle('ranks')} AS rest")
-        met = self._with_list_of_b(probes, lists)
-        return met.selectExpr(*self.by, "rank_a", "rank_b", "explode(array_intersect(ranks, rest)) AS rank_c")
+        """``*keys, rank_a, rank_b, rank_c``: every triangle once, in terms of ``ranks``."""
+        met = self._probe(self._rank_lists(), EACH_MIDDLE, "rank_b", f"{_after_middle('ranks')} AS rest")
+        return met.selectExpr(*self.keys, "rank_a", "rank_b", "explode(array_intersect(ranks, rest)) AS rank_c")
 
     def triangle_counts(self) -> DataFrame:
-        """``*by, triangles``. With ``by``, a graph without a triangle has no row."""
-        return count_by(self.ranked_triangles(), self.by, "triangles")
+        """``*keys, triangles``. With ``keys``, a graph without a triangle has no row."""
+        return count_by(self.ranked_triangles(), self.keys, "triangles")
 
     def sizes(self) -> DataFrame:
-        """``*by, n_edges, triangles``: the different edges are counted in the same pass as the triangles."""
-        lists = self._rank_lists()
+        """``*keys, n_edges, triangles``: the different edges are counted in the same pass as the triangles."""
         # The last arc of a list can close no triangle, so it is sent back to its own list to measure it.
-        probes = lists.selectExpr("*", "posexplode(ranks) AS (i, target)").selectExpr(
-            "rank_a", "if(i + 1 < size(ranks), target, rank_a) AS rank_b", f"{_after_middle('ranks')} AS rest"
-        )
+        sent = ("if(i + 1 < size(ranks), target, rank_a) AS rank_b", f"{_after_middle('ranks')} AS rest")
+        met = self._probe(self._rank_lists(), "posexplode(ranks) AS (i, target)", *sent)
         n_edges = total(F.expr("if(rank_a = rank_b, size(ranks), 0)")).alias("n_edges")
         triangles = total(F.size(F.array_intersect("ranks", "rest"))).alias("triangles")
-        return self._with_list_of_b(probes, lists).groupBy(*self.by).agg(n_edges, triangles)
+        return met.groupBy(*self.keys).agg(n_edges, triangles)
 
     def triangles(self) -> DataFrame:
-        """``*by, a, b, c``: every triangle once, its vertices in no particular order.
+        """``*keys, a, b, c``: every triangle once, its vertices in no particular order.
 
         If the edges have a ``label``, the labels of the three sides come as ``ab``, ``ac`` and ``bc``.
         """
         arrays = {"rank_b": "ranks", "b": "ids"}
-        sent = ["rank_a", "rank_b", "a", "ids[i] AS b", f"{_after_middle('ids')} AS rest"]
-        found = [*self.by, *CORNERS]
+        sent = ["rank_b", "a", "ids[i] AS b", f"{_after_middle('ids')} AS rest"]
+        found = [*self.keys, *CORNERS]
         if "label" in self.edges.columns:
             arrays["label"] = "labels"
             sent += ["labels[i] AS ab", f"{_after_middle('labels')} AS rest_labels"]
             found += ["ab", "rest_labels[array_position(rest, c) - 1] AS ac"]
             found += ["labels[array_position(ids, c) - 1] AS bc"]
         lists = (
-            self._arcs.groupBy("rank_a", "a", *self.by)
+            self._arcs.groupBy("rank_a", "a", *self.keys)
             .agg(F.sort_array(F.collect_set(F.struct(*arrays))).alias("arcs"))
-            .selectExpr("rank_a", "a", *self.by, *(f"arcs.{field} AS {name}" for field, name in arrays.items()))
+            .selectExpr("rank_a", "a", *self.keys, *(f"arcs.{field} AS {name}" for field, name in arrays.items()))
         )
-        met = self._with_list_of_b(lists.selectExpr("*", EACH_MIDDLE).selectExpr(*sent), lists.drop("a"))
+        met = self._probe(lists, EACH_MIDDLE, *sent)
         return met.selectExpr("*", "explode(array_intersect(ids, rest)) AS c").selectExpr(*found)
 
 
+class Subgraphs(Multigraph):
+    """Samples of a graph that are searched separately, told apart by the INT column ``subgraph``.
+
+    They share one ranking of the vertices, so an edge is copied to its samples only after the joins.
+    """
+
+    _parts = ("subgraph",)
+
+    def __init__(
+        self, edges: DataFrame, split: Callable[[DataFrame], DataFrame], copies: int = 1, by: Sequence[str] = ()
+    ) -> None:
+        """``split`` gives a row about ``copies`` times, with a non-null ``subgraph`` that only its ends decide."""
+        super().__init__(edges, by)
+        self._split, self._copies = split, copies
+
+    def _edges_with_ranks(self) -> DataFrame:
+        return self._split(super()._edges_with_ranks())
+
+
 class Graph(Multigraph):
     """A simple graph in a stored table, for algorithms that need its edges or degrees more than once."""
 

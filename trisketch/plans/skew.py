@@ -70,8 +70,8 @@ def salted_join(
 
     A fact with a hot key takes its salt from its input partition and its ``spread_by`` columns, by default
     all. That spreads even copies of one row, and stays the same when a task runs again. The table's row for
-    that key is copied once per salt. Other keys are neither split nor copied. ``how`` is inner, left, left
-    semi or left anti.
+    that key is copied once per salt. Other keys are neither split nor copied. ``hot`` may give only the leading
+    columns of ``on``. ``how`` is inner, left, left semi or left anti.
     """
     on = list(on)
     # Hashing the table spares sorting the facts.
@@ -82,14 +82,15 @@ def salted_join(
 
     if hot is None:
         return join(facts, table, on)
-    salts = F.broadcast(hot.toDF(*on, "_salts"))
+    hot_on = on[: len(hot.columns) - 1]
+    salts = F.broadcast(hot.toDF(*hot_on, "_salts"))
     row_hash = F.hash(F.spark_partition_id(), *(spread_by or facts.columns))
     # A null key matches nothing, so its rows may go anywhere.
     unmatched = F.expr(" OR ".join(f"{key} IS NULL" for key in on))
     salt = F.when(unmatched, row_hash).when(F.col("_salts").isNotNull(), F.pmod(row_hash, "_salts")).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
-    spread = facts.join(salts, on, "left").select(*facts.columns, salt.alias("_salt"))
-    copied = table.join(salts, on, "left").select(*table.columns, every_salt.alias("_salt"))
+    spread = facts.join(salts, hot_on, "left").select(*facts.columns, salt.alias("_salt"))
+    copied = table.join(salts, hot_on, "left").select(*table.columns, every_salt.alias("_salt"))
     return join(spread, copied, [*on, "_salt"]).drop("_salt")
 
 
