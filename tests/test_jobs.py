@@ -51,6 +51,7 @@ def test_datasets_are_named_after_their_folders(spark, datasets):
     assert names(datasets) == [("broken",), ("k8",), ("path a+b",)]
     assert names(f"{datasets}/path a+b/") == [("path a+b",)]
     assert names(f"{datasets}/k8/first.txt") == [("first.txt",)]
+    assert names(f"{datasets}/*/*.txt") == [("*.txt",)]
 
 
 def test_a_malformed_line_fails_its_dataset_alone_and_is_named(spark, datasets, tmp_path, caplog):

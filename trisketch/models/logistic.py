@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,9 +14,11 @@ from pyspark.sql import functions as F
 
 from trisketch.functions.stats import ratio, total
 from trisketch.plans.prefix import running_totals
-from trisketch.plans.scratch import Scratch
+from trisketch.plans.scratch import Scratch, write_observed
 from trisketch.sources.files import join_path
 
+logger = logging.getLogger(__name__)
+
 INTERCEPT = "(intercept)"
 REGULARIZATION = 1e-3
 CONVERGENCE_TOLERANCE = 1e-5
@@ -83,12 +86,14 @@ def score_quality(scored: DataFrame, label: str) -> DataFrame:
 def train_and_score(rows: DataFrame, features: Sequence[str], label: str, path: str) -> DataFrame:
     """Learn from the rows whose ``holdout`` is false and add ``score`` to all rows.
 
-    The model is stored under ``path``, and its quality on the held-out rows in ``<path>/quality``.
+    The model is stored under ``path``. Its quality on the held-out rows is logged and kept in ``<path>/quality``.
     """
     model = LogisticModel.fit(rows.where(~F.col("holdout")), features, label)
     model.save(rows.sparkSession, path)
     scored = rows.withColumn("score", model.score())
-    score_quality(scored.where("holdout"), label).write.parquet(join_path(path, "quality"))
+    quality = score_quality(scored.where("holdout"), label)
+    _, figures = write_observed(quality, join_path(path, "quality"), **{name: F.max(name) for name in quality.columns})
+    logger.info("model stored in %s; on the held-out rows: %s", path, figures)
     return scored
 
 

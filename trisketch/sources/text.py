@@ -24,14 +24,16 @@ def _unquote(path: Column) -> Column:
 def read_edge_lines(spark: SparkSession, path: str) -> DataFrame:
     """``dataset, file_name, line`` for every line of the headerless text files under ``path``.
 
-    Each folder directly under ``path`` is one dataset, named after that folder. Files that lie in
-    ``path`` itself, or ``path`` if it is a file, form a dataset named after ``path``.
+    Each folder directly under ``path`` is one dataset, named after that folder. Files that lie in ``path``
+    itself, or that ``path`` names as a file or a pattern, form a dataset named after its last part.
     """
-    root = Files(spark).uri(path).rstrip("/")
+    system = Files(spark)
+    root = system.uri(path).rstrip("/")
     files = spark.read.option("recursiveFileLookup", True).text(str(path))
     # The path is cut as bytes because that is several times faster, and it happens for every line.
     relative = F.substr(F.col("_metadata.file_path").cast("binary"), F.lit(len(root.encode()) + 2)).cast("string")
-    folder = F.when(relative.contains("/"), F.substring_index(relative, "/", 1)).otherwise(root.rpartition("/")[2])
+    in_subfolder = relative.contains("/") & system.exists(path)
+    folder = F.when(in_subfolder, F.substring_index(relative, "/", 1)).otherwise(root.rpartition("/")[2])
     return files.select(
         _unquote(folder).alias("dataset"),
         _unquote(F.col("_metadata.file_name")).alias("file_name"),
