@@ -9,7 +9,7 @@ from tests.helpers import assert_matches_sql, clique, frame, rows
 from trisketch.operators import cohesion
 from trisketch.operators.clustering import approx_clustering_by_degree
 from trisketch.operators.partitioning import triangle_preserving_partition
-from trisketch.plans import peeling
+from trisketch.plans import peeling, skew
 from trisketch.queries import structure
 from trisketch.sources.tables import read_table
 
@@ -47,6 +47,15 @@ def early_split(monkeypatch):
     monkeypatch.setattr(peeling, "PASSES_PER_SPLIT", 3)
 
 
+@pytest.fixture
+def mixed_limits(monkeypatch):
+    """Limits under which one run on the small graph shuffles, rewrites, broadcasts, splits and skips blocks."""
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 300)
+    monkeypatch.setattr(peeling, "MAX_CARRIED_CHANGES", 60)
+    monkeypatch.setattr(peeling, "MAX_BLOCK_GROUPS", 300)
+    monkeypatch.setattr(peeling, "PASSES_PER_SPLIT", 5)
+
+
 @pytest.fixture(scope="module")
 def small_graph(spark, small_tables):
     return rows(read_table(spark, small_tables, "graph_edges"))
@@ -78,6 +87,11 @@ def test_cohesion_on_the_paths_for_large_graphs(spark, as_if_large, operator, ex
     assert rows(operator(frame(spark, SHAPES))) == sorted(expected(SHAPES))
 
 
+@pytest.mark.parametrize(("operator", "expected"), OPERATORS[:3])
+def test_cohesion_when_the_passes_change_strategy(spark, small_graph, mixed_limits, operator, expected):
+    assert rows(operator(frame(spark, small_graph))) == sorted(expected(small_graph))
+
+
 @pytest.mark.parametrize(("operator", "expected"), OPERATORS)
 def test_cohesion_without_triangles(spark, operator, expected):
     edges = [(1, 2), (3, 3)]
