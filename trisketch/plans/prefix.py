@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trisketch.functions.stats import or_zero
 from trisketch.plans.ranking import top_rows
-from trisketch.plans.scratch import Written
+from trisketch.plans.scratch import Scratch, Written
 from trisketch.plans.skew import task_count
 
 MAX_BLOCKS = 20_000
@@ -49,6 +49,22 @@ def running_totals(
     )
 
 
+def numbered(table: Written, order: Sequence[Column], name: str) -> DataFrame:
+    """Add each row's place in a total ``order``, from 0, as column ``name``.
+
+    Rows are sorted and numbered range by range. Only the ranges' sizes, at most ``MAX_BLOCKS``, meet in one task.
+    """
+    ranges = min(task_count(table.frame.sparkSession, table.rows), MAX_BLOCKS)
+    in_order = table.frame.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+    serials = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    rows = Scratch.write(in_order.withColumns(serials), "numbered").frame
+    sizes = rows.groupBy("_range").agg(F.count("*").alias("rows"), F.min("_serial").alias("first"))
+    earlier = F.sum("rows").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    shifts = sizes.select("_range", (or_zero(earlier) - F.col("first")).alias("_shift"))
+    place = (F.col("_serial") + F.col("_shift")).alias(name)
+    return rows.join(F.broadcast(shifts), "_range").select(*table.frame.columns, place)
+
+
 def running_leaders(counts: DataFrame, k: int, first: int, last: int) -> DataFrame:
     """``batch_id, rank, item, freq``: the ``k`` items with the highest count as of each batch.
 

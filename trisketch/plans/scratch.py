@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -88,6 +88,15 @@ class Scratch(Written):
         rows, observed = write_observed(frame, path, **metrics)
         return cls(spark.read.schema(frame.schema).parquet(path), rows, observed, path)
 
+    @classmethod
+    def outcome(cls, spark: SparkSession, name: str, build: Callable[[], DataFrame]) -> Scratch:
+        """Keep the rows that ``build`` returns, and remove the scratch tables that it made on the way."""
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            frame = build()
+            rows, _ = write_observed(frame, path)
+        return cls(spark.read.schema(frame.schema).parquet(path), rows, {}, path)
+
     def discard(self) -> None:
         """Free the table's space, once nothing will read it again."""
         Files(self.frame.sparkSession).remove(self._path)

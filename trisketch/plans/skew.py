@@ -110,3 +110,15 @@ def lookup(
         return facts.join(F.broadcast(table), list(on), how)
     hot = find_hot() if find_hot else sample_hot_keys(facts, on)
     return salted_join(facts, table, on, table_rows, hot, how)
+
+
+def join_group_figures(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join ``rows`` to ``figures``, which has one row per group and counts the group in its column ``rows``."""
+    groups = Scratch.write(figures, "group-figures", largest=F.max("rows"))
+    hot = hot_keys(groups.frame, keys, F.col("rows")) if is_hot(groups.metrics["largest"]) else None
+    return salted_join(rows, groups.frame.drop("rows"), keys, groups.rows, hot)
+
+
+def with_group_figures(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """Add aggregates of each row's group, as a window would, without bringing a large group into one task."""
+    return join_group_figures(rows, rows.groupBy(*keys).agg(F.count("*").alias("rows"), *figures), keys)
