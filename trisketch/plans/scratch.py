@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from trisketch.sources.files import Files, join_path
 
-_scope_paths: ContextVar[list[str] | None] = ContextVar("scratch_scope_paths", default=None)
+_scope_paths: ContextVar[dict[str, None] | None] = ContextVar("scratch_scope_paths", default=None)
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -38,17 +38,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path in the shared checkpoint folder."""
     path = join_path(_checkpoint_root(spark), "trisketch", f"{name}-{uuid.uuid4().hex}")
     if (paths := _scope_paths.get()) is not None:
-        paths.append(path)
+        paths[path] = None
     return path
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, on exit, the scratch tables made inside the block. Write the results out before leaving it."""
-    paths: list[str] = []
+def scratch_scope(spark: SparkSession) -> Iterator[Collection[str]]:
+    """Remove, on exit, the scratch tables made inside the block. Write the results out before leaving it.
+
+    The block's value is a growing view of those tables' paths.
+    """
+    paths: dict[str, None] = {}
     token = _scope_paths.set(paths)
     try:
-        yield
+        yield paths.keys()
     finally:
         _scope_paths.reset(token)
         files = Files(spark)
@@ -56,11 +59,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             files.remove(path)
 
 
-def write_observed(frame: DataFrame, path: str, **metrics: Column) -> tuple[int, dict[str, Any]]:
+def write_observed(
+    frame: DataFrame, path: str, options: Mapping[str, str] | None = None, **metrics: Column
+) -> tuple[int, dict[str, Any]]:
     """Write a new Parquet table, and return its number of rows and the ``metrics`` aggregates of that pass."""
     observation = Observation()
     figures = (column.alias(key) for key, column in {"rows": F.count("*"), **metrics}.items())
-    frame.observe(observation, *figures).write.parquet(path)
+    frame.observe(observation, *figures).write.options(**(options or {})).parquet(path)
     observed = dict(observation.get)
     return observed.pop("rows"), observed
 

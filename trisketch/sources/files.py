@@ -41,10 +41,24 @@ class Files:
         system, location = self._locate(path)
         return system.isFile(location)
 
+    def _matches(self, root: str, pattern: str):
+        system, location = self._locate(join_path(escape_glob(str(root)), pattern))
+        return system.globStatus(location) or ()
+
     def glob(self, root: str, pattern: str) -> list[str]:
         """The paths under ``root`` that match the pattern."""
-        system, location = self._locate(join_path(escape_glob(str(root)), pattern))
-        return [status.getPath().toString() for status in system.globStatus(location) or ()]
+        return [status.getPath().toString() for status in self._matches(root, pattern)]
+
+    def entries(self, root: str, pattern: str) -> list[tuple[str, int | None]]:
+        """What matches the pattern under ``root``: its path from there, and its size, or None for a folder."""
+        depth = pattern.count("/") + 1
+        return [
+            ("/".join(status.getPath().toString().split("/")[-depth:]), status.getLen() if status.isFile() else None)
+            for status in self._matches(root, pattern)
+        ]
+
+    def has_match(self, root: str, pattern: str) -> bool:
+        return len(self._matches(root, pattern)) > 0
 
     def read_text(self, path: str) -> str:
         system, location = self._locate(path)
@@ -63,6 +77,14 @@ class Files:
         finally:
             stream.close()
 
+    def publish(self, path: str, text: str) -> None:
+        """Write a new file that readers of its folder see whole or not at all."""
+        folder, _, name = str(path).rpartition("/")
+        self.create(hidden := join_path(folder, f".{name}"), text)
+        system, location = self._locate(path)
+        if not system.rename(self._path(hidden), location):
+            raise OSError(f"could not publish {path}")
+
     def remove(self, path: str) -> None:
         """Remove a folder. Only for uniquely named folders that the caller made in this run."""
         system, location = self._locate(path)

@@ -9,9 +9,9 @@ of its tables readable and in step with each other. One job at a time may write
 from __future__ import annotations
 
 import json
+import time
 import uuid
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -27,6 +27,10 @@ MARKER = "_COMMITTED"
 VERSION = "_version"
 # Every 16 commits are rewritten as one, every 16 of those as one, and so on, which keeps reads short.
 COMPACTION_FANOUT = 16
+# A superseded folder stays this long, so that the reads which began before can end.
+RETENTION_SECONDS = 3600
+# A filter on an ordered table skips whole pages, so smaller pages let it skip more.
+SMALL_PAGES = {"parquet.page.row.count.limit": "1024"}
 
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -53,11 +57,15 @@ def latest(*keys: str) -> Fold:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns with their SQL types, and how the rows of several commits combine."""
+    """A table's name, its columns with their SQL types, and how the rows of several commits combine.
+
+    Its files are sorted by the column ``ordered_by``, so that a filter on that reads little besides what it keeps.
+    """
 
     name: str
     columns: Mapping[str, str]
     fold: Fold = appended
+    ordered_by: str | None = None
 
     @property
     def schema(self) -> str:
@@ -86,37 +94,49 @@ class Commit:
     def write(self, table: Table, changes: DataFrame, **metrics: Column) -> Written:
         """Write this commit's changes to a table, already folded, and return them as read back."""
         versioned = table.conform(changes).selectExpr("*", f"{self.last}L AS {VERSION}")
-        rows, observed = write_observed(versioned, join_path(self.folder, table.name), **metrics)
+        options = None
+        if table.ordered_by:
+            versioned, options = versioned.sortWithinPartitions(table.ordered_by), SMALL_PAGES
+        rows, observed = write_observed(versioned, join_path(self.folder, table.name), options, **metrics)
         return Written(table.read(changes.sparkSession, [self.folder]), rows, observed)
 
 
+def _next_version(commits: Iterable[Commit]) -> int:
+    return max((commit.last + 1 for commit in commits), default=0)
+
+
 class TableSet:
     """The tables under one root, which are committed together."""
 
-    def __init__(self, spark: SparkSession, root: str, tables: Sequence[Table]) -> None:
+    def __init__(self, spark: SparkSession, root: str, tables: Sequence[Table], retention: float = RETENTION_SECONDS) -> None:
+        """``retention`` is the time in seconds that a read may take while others commit."""
         self.spark = spark
         self.root = str(root)
         self.tables = tuple(tables)
         self._files = Files(spark)
+        self._retention = retention
         self._own_folders: set[str] = set()
+        self._superseded_at: dict[str, float] = {}
+        self._live: dict[Commit, set[str]] = {}
 
     def _live_commits(self) -> dict[Commit, set[str]]:
         """The marked commits that no larger one covers, oldest first, with the tables that they wrote."""
-        contents = defaultdict(set)
-        for path in self._files.glob(self.root, "commits/*/*"):
-            _, folder, entry = path.rsplit("/", 2)
-            first, last, _ = folder.split("-")
-            contents[Commit(join_path(self.root, "commits", folder), int(first), int(last))].add(entry)
+        names = (path.rpartition("/")[2] for path in self._files.glob(self.root, "commits/*"))
+        commits = [Commit(join_path(self.root, "commits", name), *map(int, name.split("-")[:2])) for name in names]
         live, covered = {}, -1
-        for commit in sorted(contents, key=lambda commit: (commit.first, -commit.last, commit.folder)):
-            if MARKER in contents[commit] and commit.first > covered:
-                live[commit], covered = contents[commit], commit.last
+        for commit in sorted(commits, key=lambda commit: (commit.first, -commit.last, commit.folder)):
+            if commit.first > covered:
+                # A marked folder never changes, so it is listed only once.
+                listed = self._live.get(commit) or self._files.glob(commit.folder, "*")
+                if MARKER in (contents := {path.rpartition("/")[2] for path in listed}):
+                    live[commit], covered = contents, commit.last
+        self._live = live
         return live
 
     @property
     def next_version(self) -> int:
         """One more than the last committed version; 0 before the first commit."""
-        return max((commit.last + 1 for commit in self._live_commits()), default=0)
+        return _next_version(self._live_commits())
 
     def read(self, table: Table, folded: bool = True) -> DataFrame:
         """The table as of the last commit. With ``folded=False`` the commits' rows stay apart."""
@@ -141,11 +161,12 @@ class TableSet:
     @contextmanager
     def commit(self, version: int | None = None, replace: bool = False) -> Iterator[Commit]:
         """Make the writes inside the block visible together. With ``replace`` they supersede all before."""
-        first = self.next_version
+        live = self._live_commits()
+        first = _next_version(live)
         last = first if version is None else version
         if last < first:
             raise ValueError(f"version {version} of {self.root} is committed already")
-        self._remove_superseded()
+        self._remove_superseded(live)
         with self._new_commit(0 if replace else first, last) as commit:
             yield commit
         span = 1
@@ -171,11 +192,11 @@ class TableSet:
         yield Commit(folder, first, last)
         self._files.create(join_path(folder, MARKER))
 
-    def _remove_superseded(self) -> None:
-        """Remove the folders written by this object that no reader starting now would use.
-
-        This waits until the next commit, so that a read which began before they were superseded can end.
-        """
-        for folder in self._own_folders - {commit.folder for commit in self._live_commits()}:
-            self._files.remove(folder)
-            self._own_folders.remove(folder)
+    def _remove_superseded(self, live: Iterable[Commit]) -> None:
+        """Remove the folders written by this object that no new reader has used for the retention time."""
+        now = time.monotonic()
+        for folder in self._own_folders - {commit.folder for commit in live}:
+            if now - self._superseded_at.setdefault(folder, now) >= self._retention:
+                self._files.remove(folder)
+                self._own_folders.remove(folder)
+                del self._superseded_at[folder]
