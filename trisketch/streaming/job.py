@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -25,6 +26,9 @@ LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 POLL_SECONDS = 0.1
+LEAST_BATCH_ID = -(2**63)
+NEARBY_BATCHES = 64
+READ_WHAT_IS_THERE = {"availableNow": True}
 
 # Starting a query changes the session's settings for a moment, so queries start one at a time.
 _starting = threading.Lock()
@@ -70,7 +74,7 @@ class StreamJob(ABC):
         self.store = TableSet(spark, root, self.tables)
         self._settings = {"job": type(self).__name__, **{name: repr(value) for name, value in settings.items()}}
         self._finished_marker = join_path(root, "_FINISHED")
-        self._finished = threading.Event()
+        self._has_committed = threading.Event()
 
     def plan(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job."""
@@ -84,10 +88,22 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's answer as of its last commit."""
 
+    def last_batch_before(self, table: Table, batch_id: int) -> DataFrame:
+        """A table's rows of its greatest ``batch_id`` below this one. The nearest pages are searched first."""
+        rows, earlier, last = self.store.read(table, folded=False), F.col("batch_id") < batch_id, None
+        for lowest in (max(batch_id - NEARBY_BATCHES, LEAST_BATCH_ID), LEAST_BATCH_ID):
+            if last is None and rows.inputFiles():
+                last = rows.where(earlier & (F.col("batch_id") >= lowest)).agg(F.max("batch_id")).first()[0]
+        return self.store.read(table).where(F.col("batch_id") == F.lit(last))
+
     def has_enough(self) -> bool:
-        """Whether the job needs no more input, as of its last commit."""
+        """Whether, as of its last commit, the job needs no input beyond what is already waiting."""
         return False
 
+    def straggler_seconds(self) -> float | None:
+        """How long a live job that has enough waits before its last read, or None if nothing can be late."""
+        return None
+
     def is_finished(self) -> bool:
         """Whether the job has had enough, in this run or an earlier one. It then ignores all further input."""
         return Files(self.spark).exists(self._finished_marker)
@@ -101,32 +117,47 @@ class StreamJob(ABC):
                 planned.writeStream.outputMode(self.output_mode)
                 .foreachBatch(self._on_micro_batch)
                 .option("checkpointLocation", join_path(self.store.root, "checkpoint"))
-                .trigger(**(trigger or {"availableNow": True}))
+                .trigger(**(trigger or READ_WHAT_IS_THERE))
                 .start()
             )
 
     def run(self, stream: DataFrame, **trigger: Any) -> DataFrame:
-        """Run until the query ends or the job is finished, and return the ``result``."""
+        """Run until the query ends or the job has enough, and return the ``result``.
+
+        Input that is waiting may still belong before the point at which the job had enough. It is read first, so
+        the result does not depend on how a backlog is cut or ordered.
+        """
         self.store.pin_settings(self._settings)
-        if not self.is_finished():
-            query = self.start(stream, **trigger)
-            try:
-                while not self._finished.is_set() and not query.awaitTermination(POLL_SECONDS):
-                    pass
-            finally:
-                query.stop()
+        if self.is_finished():
+            return self.result()
+        if trigger in ({}, READ_WHAT_IS_THERE):
+            self._await(self.start(stream))
+        elif self._await(self.start(stream, **trigger), until_enough=True):
+            if (seconds := self.straggler_seconds()) is not None:
+                time.sleep(seconds)
+                self._await(self.start(stream))
+        if self.has_enough():
+            Files(self.spark).create(self._finished_marker)
         return self.result()
 
+    def _await(self, query: StreamingQuery, until_enough: bool = False) -> bool:
+        """Wait for the query's end, and tell whether it was stopped because the job has enough."""
+        self._has_committed.set()
+        try:
+            while not query.awaitTermination(POLL_SECONDS):
+                if until_enough and self._has_committed.is_set():
+                    self._has_committed.clear()
+                    if self.has_enough():
+                        return True
+            return False
+        finally:
+            query.stop()
+
     def _on_micro_batch(self, batch: DataFrame, number: int) -> None:
-        finished = self.is_finished()
         if number < self.store.next_version:
             # A replay. It must still be computed, or Spark's own state would miss it.
             batch.write.format("noop").mode("append").save()
-        elif not finished:
+        elif not self.is_finished():
             with scratch_scope(self.spark), self.store.commit(number, self.replaces_state) as commit:
                 self.absorb(batch, commit)
-        if not finished and self.has_enough():
-            Files(self.spark).create(self._finished_marker)
-            finished = True
-        if finished:
-            self._finished.set()
+            self._has_committed.set()

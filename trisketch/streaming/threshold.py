@@ -1,28 +1,25 @@
 """Jobs that read each feed in whole batches until it has delivered enough, and then stop.
 
-Batches arrive by ascending ``batch_id``, and one may be spread over several micro-batches. A batch is
-admitted if those before it hold fewer than ``threshold`` rows, so the total may overshoot. A feed is closed
-once it has reached the threshold and its last admitted batch is known to be whole: a later batch has
-begun, or the source does not number its batches and each micro-batch is one.
+A batch is admitted if those with a smaller ``batch_id`` hold fewer than ``threshold`` rows, so the total may
+overshoot. Rows may come in any order and be cut anywhere. A feed's last admitted batch is its cut. Once the feed
+has reached the threshold, late rows can only move the cut down, so rows beyond it are counted and never parsed.
+Histograms are kept per batch, which lets a batch that a late row displaces drop out again.
+
+A job stops once it has enough and has read the input that was waiting by then. To stop on the sender's own word
+that a batch is whole, see ``streaming.release``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trisketch.functions.parsing import parse_item_lines
 from trisketch.functions.stats import total
 from trisketch.operators.accuracy import top_k_error
-from trisketch.operators.frequencies import (
-    DEFAULT_THRESHOLD,
-    admit_batches,
-    histogram_moments,
-    in_range,
-    item_frequencies,
-)
-from trisketch.operators.sketch import CELL, SketchSpec, count_sketch, estimate_f2
-from trisketch.plans.combine import add_up, side_by_side, stack
+from trisketch.operators.frequencies import DEFAULT_THRESHOLD, histogram_moments, in_range, item_frequencies
+from trisketch.operators.sketch import CELL, SketchSpec, estimate_f2, fill_cells
+from trisketch.plans.combine import add_up, count_by, side_by_side, stack
 from trisketch.plans.skew import lookup
 from trisketch.sources.text import DEFAULT_FEED
 from trisketch.stores.commits import Commit, Table, latest, summed
@@ -30,27 +27,33 @@ from trisketch.streaming.job import StreamJob, with_batch_id
 from trisketch.streaming.summaries import CELL_COLUMNS
 from trisketch.validation import require_positive
 
-COUNTS = dict.fromkeys(("n_total", "n_in_range", "n_malformed"), "BIGINT")
-BATCHES = Table(
-    "batches", {"feed": "INT", "batch_id": "BIGINT", **COUNTS, "n_unnumbered": "BIGINT"}, summed("feed", "batch_id")
-)
-FEEDS = Table(
-    "feeds",
-    {"feed": "INT", "n_batches": "BIGINT", "last_batch_id": "BIGINT", **COUNTS, "closed": "BOOLEAN"},
-    latest("feed"),
+# A sender that has begun the batch which reaches the threshold gets this long to finish writing it.
+STRAGGLER_SECONDS = 1.0
+
+# The admitted batches. ``is_cut`` marks each feed's last, and ``so_far`` counts the feed's rows up to the batch's end.
+SIZES = {"feed": "INT", "batch_id": "BIGINT", "n_rows": "BIGINT", "n_numbered": "BIGINT"}
+BATCHES = Table("batches", {**SIZES, "n_batches": "BIGINT", "so_far": "BIGINT", "is_cut": "BOOLEAN"}, latest("feed"))
+# The items in range. A null item counts the malformed lines.
+HISTOGRAMS = Table(
+    "histograms",
+    {"feed": "INT", "batch_id": "BIGINT", "item": "BIGINT", "freq": "BIGINT"},
+    summed("feed", "batch_id", "item"),
 )
-HISTOGRAM = Table("histogram", {"feed": "INT", "item": "BIGINT", "freq": "BIGINT"}, summed("feed", "item"))
 SKETCH = Table("sketch", {"feed": "INT", **CELL_COLUMNS}, summed("feed", *CELL))
 
 
+def _cuts(batches: DataFrame) -> DataFrame:
+    return batches.where("is_cut").selectExpr("feed", "n_batches", "batch_id AS last_batch_id", "so_far AS n_total")
+
+
 class ThresholdJob(StreamJob):
-    """Counts the admitted rows of ``feed, batch_id, item`` and keeps the histogram of those in range.
+    """Counts the admitted rows of each ``feed`` and ``batch_id``, and keeps the histograms of their items in range.
 
-    A null item stands for a malformed line, and closes its feed if admitted. The job stops itself when
-    ``n_feeds`` feeds are closed; with None it goes on until the source ends, as another feed may still come.
+    A malformed line closes its feed if it is admitted. The job has enough when ``n_feeds`` feeds are closed. With
+    None it goes on until the source ends, as another feed may still come.
     """
 
-    tables = (BATCHES, FEEDS, HISTOGRAM)
+    tables = (BATCHES, HISTOGRAMS)
 
     def __init__(
         self, spark: SparkSession, root: str, left: int, right: int, threshold: int, n_feeds: int | None, **settings
@@ -60,46 +63,66 @@ class ThresholdJob(StreamJob):
         super().__init__(spark, root, left=left, right=right, threshold=threshold, **settings)
         self.left, self.right, self.threshold, self.n_feeds = left, right, threshold, n_feeds
 
-    def feeds(self) -> DataFrame:
-        """``feed, n_batches, last_batch_id, n_total, n_in_range, n_malformed, closed`` of the admitted batches."""
-        return self.store.read(FEEDS)
+    def with_items(self, admitted: DataFrame) -> DataFrame:
+        """The admitted rows with their ``item``, which is null for a malformed line."""
+        return admitted
 
-    def has_enough(self) -> bool:
-        return self.n_feeds is not None and self.feeds().where("closed").count() >= self.n_feeds
+    def merge(self, added: DataFrame, displaced: DataFrame, commit: Commit) -> None:
+        """Keep further tables in step with the ``added`` histograms, and the batches that they ``displaced``."""
 
     def absorb(self, batch: DataFrame, commit: Commit) -> None:
-        self._merge_admitted(batch, commit)
-
-    def _merge_admitted(self, batch: DataFrame, commit: Commit) -> DataFrame:
-        """Update the counts and the histogram, and return what the micro-batch added to the histogram."""
-        rows = with_batch_id(batch.withColumn("unnumbered", F.col("batch_id").isNull()), commit)
-        sizes = rows.groupBy("feed", "batch_id").agg(
-            F.count("*").alias("n_total"),
-            F.count_if(in_range(self.left, self.right)).alias("n_in_range"),
-            F.count_if(F.col("item").isNull()).alias("n_malformed"),
-            F.count_if("unnumbered").alias("n_unnumbered"),
+        rows = with_batch_id(batch.withColumn("numbered", F.col("batch_id").isNotNull()), commit)
+        arrived = rows.groupBy("feed", "batch_id").agg(
+            F.count("*").alias("n_rows"), F.count_if("numbered").alias("n_numbered")
+        )
+        before = self.store.read(BATCHES)
+        batches = commit.write(BATCHES, self._admit(before.select(*SIZES), arrived), feeds=F.count_if("is_cut"))
+        cuts = _cuts(batches.frame).select("feed", "last_batch_id")
+        admitted = lookup(rows, cuts, ["feed"], batches.metrics["feeds"]).where("batch_id <= last_batch_id")
+        counted = self.with_items(admitted).where(F.col("item").isNull() | in_range(self.left, self.right))
+        added = commit.write(HISTOGRAMS, count_by(counted, ["feed", "batch_id", "item"], "freq")).frame
+        self.merge(added, before.join(batches.frame, ["feed", "batch_id"], "left_anti"), commit)
+
+    def _admit(self, *sizes: DataFrame) -> DataFrame:
+        """One row per batch is ordered: at most ``threshold`` stored ones per feed, and those of one micro-batch."""
+        ascending = Window.partitionBy("feed").orderBy("batch_id")
+        running = add_up(["feed", "batch_id"], *sizes).withColumns(
+            {"n_batches": F.row_number().over(ascending), "so_far": F.sum("n_rows").over(ascending)}
         )
-        arrived = commit.write(BATCHES, sizes).frame
-        known = add_up(["feed", "batch_id"], arrived, self.store.read(BATCHES, folded=False))
-        feeds = commit.write(FEEDS, self._open_feeds(known))
-        cuts = feeds.frame.select("feed", "last_batch_id")
-        admitted = lookup(rows, cuts, ["feed"], feeds.rows).where(F.col("batch_id") <= F.col("last_batch_id"))
-        return commit.write(HISTOGRAM, item_frequencies(admitted, self.left, self.right, ["feed"])).frame
-
-    def _open_feeds(self, batches: DataFrame) -> DataFrame:
-        """The new rows of ``feeds`` for the feeds that were open before this micro-batch."""
-        before = self.feeds().select("feed", F.col("last_batch_id").alias("merged_until"), "closed")
-        judged = admit_batches(batches, self.threshold, ["feed"]).join(before, "feed", "left")
-        # What has been merged stays admitted, so all figures cover the same batches even if rows come late.
-        admitted = F.expr("admitted OR coalesce(batch_id <= merged_until, false)")
-        feeds = judged.where("closed IS NOT TRUE").groupBy("feed").agg(
-            F.count_if(admitted).alias("n_batches"),
-            F.max(F.when(admitted, F.col("batch_id"))).alias("last_batch_id"),
-            *(total(F.when(admitted, F.col(name))).alias(name) for name in COUNTS),
-            F.bool_or(~admitted | (F.col("n_unnumbered") > 0)).alias("last_is_whole"),
+        admitted = running.where(F.col("so_far") - F.col("n_rows") < self.threshold)
+        return admitted.withColumn("is_cut", F.lead("batch_id").over(ascending).isNull())
+
+    def _admitted(self, batches: DataFrame, histograms: DataFrame) -> DataFrame:
+        """The ``histograms`` without those of displaced batches."""
+        if self.store.next_version <= 1:
+            return histograms
+        cuts = _cuts(batches).select("feed", "last_batch_id")
+        return lookup(histograms, cuts, ["feed"], cuts.count()).where("batch_id <= last_batch_id").drop("last_batch_id")
+
+    def _feeds(self, batches: DataFrame, admitted: DataFrame) -> DataFrame:
+        counts = admitted.groupBy("feed").agg(
+            F.sum(F.when(F.col("item").isNotNull(), F.col("freq"))).alias("n_in_range"),
+            F.sum(F.when(F.col("item").isNull(), F.col("freq"))).alias("n_malformed"),
         )
-        reached = F.col("last_is_whole") & (F.col("n_total") >= self.threshold)
-        return feeds.withColumn("closed", reached | (F.col("n_malformed") > 0))
+        feeds = side_by_side(["feed"], _cuts(batches), counts).fillna(0)
+        return feeds.withColumn("closed", (F.col("n_total") >= self.threshold) | (F.col("n_malformed") > 0))
+
+    def feeds(self) -> DataFrame:
+        """``feed, n_batches, last_batch_id, n_total, n_in_range, n_malformed, closed`` of the admitted batches."""
+        batches, histograms = self.store.read_together(BATCHES, HISTOGRAMS)
+        return self._feeds(batches, self._admitted(batches, histograms))
+
+    def has_enough(self) -> bool:
+        if self.n_feeds is None or self.threshold == 0:
+            return self.threshold == 0
+        batches, histograms = self.store.read_together(BATCHES, HISTOGRAMS)
+        first_malformed = histograms.where("item IS NULL").groupBy("feed").agg(F.min("batch_id").alias("malformed"))
+        closed = (F.col("n_total") >= self.threshold) | (F.col("malformed") <= F.col("last_batch_id"))
+        return side_by_side(["feed"], _cuts(batches), first_malformed).where(closed).count() >= self.n_feeds
+
+    def straggler_seconds(self) -> float | None:
+        # Where the source does not number its batches, each micro-batch is one, and none can be late.
+        return None if self.store.read(BATCHES).where("n_numbered > 0").isEmpty() else STRAGGLER_SECONDS
 
 
 class StreamUntilThreshold(ThresholdJob):
@@ -115,12 +138,13 @@ class StreamUntilThreshold(ThresholdJob):
 
     def result(self) -> DataFrame:
         """One row: ``threshold, n_batches, last_batch_id, n_total, n_in_range, n_distinct``."""
-        return stack(*self.store.read_together(FEEDS, HISTOGRAM)).agg(
+        batches, histograms = self.store.read_together(BATCHES, HISTOGRAMS)
+        return stack(_cuts(batches), item_frequencies(self._admitted(batches, histograms), weight="freq")).agg(
             F.lit(self.threshold).cast("bigint").alias("threshold"),
             total("n_batches").alias("n_batches"),
             F.max("last_batch_id").alias("last_batch_id"),
             total("n_total").alias("n_total"),
-            total("n_in_range").alias("n_in_range"),
+            total("freq").alias("n_in_range"),
             F.count("item").alias("n_distinct"),
         )
 
@@ -150,23 +174,27 @@ class StreamFrequencies(ThresholdJob):
         self.spec, self.k = spec, k
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        return parse_item_lines(stream).select("feed", "batch_id", "item")
+        return stream.select("feed", "batch_id", "line")
 
-    def absorb(self, batch: DataFrame, commit: Commit) -> None:
-        # The micro-batch is read twice, and parsing its text costs more than keeping the numbers.
-        batch.persist()
-        try:
-            added = self._merge_admitted(batch, commit)
-        finally:
-            batch.unpersist()
-        commit.write(SKETCH, count_sketch(added, self.spec, ["feed"], "freq"))
+    def with_items(self, admitted: DataFrame) -> DataFrame:
+        return parse_item_lines(admitted)
+
+    def merge(self, added: DataFrame, displaced: DataFrame, commit: Commit) -> None:
+        if commit.first and (n_displaced := displaced.count()):
+            stored = self.store.read(HISTOGRAMS, folded=False)
+            gone = lookup(stored, displaced, ["feed", "batch_id"], n_displaced, "left_semi")
+            added = stack(added, gone.withColumn("freq", -F.col("freq")))
+        changes = self.spec.condense(added.dropna().select("feed", "item", "freq"), ["feed"])
+        commit.write(SKETCH, fill_cells(self.spec.locate(changes), ["feed"]))
 
     def result(self) -> DataFrame:
         """One row per feed and top-``k`` item in range: its exact and estimated count, and the feed's figures."""
-        feeds, histogram, sketch = self.store.read_together(FEEDS, HISTOGRAM, SKETCH)
+        batches, histograms, sketch = self.store.read_together(BATCHES, HISTOGRAMS, SKETCH)
+        admitted = self._admitted(batches, histograms)
+        histogram = item_frequencies(admitted, by=["feed"], weight="freq")
         figures = side_by_side(
             ["feed"],
-            feeds,
+            self._feeds(batches, admitted),
             histogram_moments(histogram, ["feed"]).select("feed", "n_distinct", "f2_norm"),
             estimate_f2(sketch, self.spec, ["feed"]).select("feed", "f2_norm_est"),
         )
