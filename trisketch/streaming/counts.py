@@ -115,18 +115,13 @@ class DeduplicatedFrequencies(StreamJob):
 
     HISTOGRAM = Table("histogram", {"item": "BIGINT", "freq": "BIGINT"}, summed("item"))
     tables = (HISTOGRAM,)
-    output_mode = "update"
     large_state = True
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        # Unlike dropDuplicates, an aggregate collapses the copies of a message before they are shuffled. The
-        # current timestamp is that of the micro-batch, and Spark keeps it when it replays one.
-        seen = stream.where(F.col("item").isNotNull()).withColumn("seen", F.current_timestamp())
-        messages = seen.groupBy("msg_id", "feed", "item")
-        return messages.agg(F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
+        return stream.where(F.col("item").isNotNull()).select("msg_id", "feed", "item").dropDuplicates()
 
     def absorb(self, batch: DataFrame, commit: Commit) -> None:
-        commit.write(self.HISTOGRAM, item_frequencies(batch.where("first_seen = last_seen")))
+        commit.write(self.HISTOGRAM, item_frequencies(batch))
 
     def result(self) -> DataFrame:
         """``item, freq``."""

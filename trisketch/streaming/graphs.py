@@ -5,7 +5,7 @@ from __future__ import annotations
 from abc import abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import DEFAULT_SEED, HashParams, scramble
@@ -18,23 +18,51 @@ from trisketch.plans.prefix import running_totals
 from trisketch.plans.ranking import nth_smallest
 from trisketch.plans.scratch import Scratch, materialize
 from trisketch.stores.commits import Commit, Table, latest
-from trisketch.streaming.job import StreamJob, with_batch_id
+from trisketch.streaming.job import LEAST_BATCH_ID, StreamJob, with_batch_id
 from trisketch.validation import require_positive
 
 # The batch number of the edges that the graph starts with.
-BEFORE_ALL_BATCHES = -(2**63)
+BEFORE_ALL_BATCHES = LEAST_BATCH_ID
 HASH_RANGE = 2**63
+# Stored edges are filed under so many bits of the hash of each end, and read in ranges named by the leading ones.
+BUCKET_BITS = 40
+RANGE_BITS = 7
 
 
 def _first_arrivals(rows: DataFrame) -> DataFrame:
     return rows.groupBy("run_id", "u", "v").agg(F.min("batch_id").alias("batch_id"))
 
 
-EDGES = Table("edges", {"run_id": "INT", "u": "BIGINT", "v": "BIGINT", "batch_id": "BIGINT"}, _first_arrivals)
+def _by_bucket(rows: DataFrame) -> DataFrame:
+    """Every edge once for each of its ends, with that end's ``bucket``, and each range of buckets together."""
+    buckets = (F.shiftrightunsigned(F.xxhash64(end), 64 - BUCKET_BITS) for end in "uv")
+    filed = _first_arrivals(rows).select("*", F.posexplode(F.array(*buckets)).alias("side", "bucket"))
+    return filed.repartitionByRange("bucket", "u", "v")
+
+
+def _bucket_filter(filed: DataFrame) -> Column:
+    """A filter that Parquet can apply to its pages, and that passes at least the buckets of these rows.
+
+    Buckets are gathered into at most ``2**RANGE_BITS`` ranges, each from the least to the greatest in it.
+    """
+    ranges = filed.groupBy(F.shiftright("bucket", BUCKET_BITS - RANGE_BITS)).agg(F.min("bucket"), F.max("bucket"))
+    terms = [f"bucket BETWEEN {low} AND {high}" for _, low, high in ranges.collect()] or ["false"]
+    if len(terms) == 2**RANGE_BITS:
+        return F.lit(True)
+    return F.expr(" OR ".join(terms))
+
+
+EDGES = Table(
+    "edges",
+    {"run_id": "INT", "u": "BIGINT", "v": "BIGINT", "batch_id": "BIGINT", "side": "INT", "bucket": "BIGINT"},
+    _by_bucket,
+    ordered_by="bucket",
+)
 GROWTH = Table(
     "growth",
     {"run_id": "INT", "batch_id": "BIGINT", "new_edges": "BIGINT", "new_triangles": "BIGINT", "triangles": "BIGINT"},
     latest("batch_id"),
+    ordered_by="batch_id",
 )
 
 
@@ -42,8 +70,8 @@ class GrowingGraphJob(StreamJob):
     """Counts, after every batch of ``batch_id, u, v``, the triangles of one subgraph per run.
 
     An edge dates from the first batch that held it, and a triangle from the latest of its three edges. A
-    micro-batch searches only around its new edges, once for all the batches that it holds. If it brings
-    more rows of a batch seen before, the totals from that batch on are written again.
+    micro-batch reads and searches only around its new edges, once for all the batches that it holds. If it
+    brings more rows of a batch seen before, the totals from that batch on are written again.
     """
 
     tables = (EDGES, GROWTH)
@@ -56,25 +84,31 @@ class GrowingGraphJob(StreamJob):
     def plan(self, stream: DataFrame) -> DataFrame:
         return stream.select("batch_id", "u", "v")
 
+    def edges(self) -> DataFrame:
+        """``run_id, u, v, batch_id``: the stored edges, with the first batch that held each."""
+        return _first_arrivals(self.store.read(EDGES, folded=False))
+
     def absorb(self, batch: DataFrame, commit: Commit) -> None:
         batch = with_batch_id(batch, commit)
-        arrived = commit.write(EDGES, _first_arrivals(self.subgraphs(ordered_edges(batch)))).frame
+        arrived = commit.write(EDGES, _by_bucket(self.subgraphs(ordered_edges(batch)))).frame
         batches = Scratch.write(batch.select("batch_id").distinct(), "batches", first=F.min("batch_id"))
         if not batches.rows:
             return
         first, growth = batches.metrics["first"], self.store.read(GROWTH)
         recent = F.col("batch_id") >= first
 
-        nearby = arrived
+        nearby = arrived.where("side = 0").drop("side", "bucket")
         if commit.first > 0:
+            stored = self.store.read(EDGES, folded=False)
+            changed = stack(stored.where(recent), arrived)
             # All stored copies of an edge have the same ends, so its earliest date survives the narrowing.
-            edges = stack(self.store.read(EDGES, folded=False), arrived)
-            nearby = materialize(_first_arrivals(edges_touching(edges, edges.where(recent), ["run_id"])), "nearby")
+            edges = stack(stored.where(_bucket_filter(changed)), arrived)
+            nearby = materialize(_first_arrivals(edges_touching(edges, changed, ["run_id"])), "nearby")
         graph = Graph(nearby.withColumnRenamed("batch_id", "label"), ["run_id"])
         dated_triangles = graph.triangles().withColumn("batch_id", F.greatest("ab", "ac", "bc"))
 
         keys = ["run_id", "batch_id"]
-        opening = growth.where(~recent).groupBy("run_id").agg(F.max("triangles").alias("step"))
+        opening = self.last_batch_before(GROWTH, first).selectExpr("run_id", "triangles AS step")
         steps = add_up(
             keys,
             batches.frame.withColumn("run_id", F.explode(F.lit(list(self.run_ids)))),

@@ -1,7 +1,9 @@
 """Cumulative figures published after every batch of a stream of ``batch_id, item``.
 
 A micro-batch may hold many batches, and all of them are worked out in one plan. It may also hold more
-rows of a batch seen before; the figures from that batch on are then published again.
+rows of a batch seen before; the figures from that batch on are then published again. Its cost follows those
+batches and not the history: every item's total is in Spark's state store, which is asked only for the items
+that arrive, and a count as of an earlier batch is that total less what came later.
 """
 
 from __future__ import annotations
@@ -13,79 +15,86 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trisketch.functions.stats import normalized_f2, upper_median, wide_square
-from trisketch.operators.frequencies import item_frequencies, most_frequent
-from trisketch.operators.sketch import CELL, SketchSpec, fill_cells
+from trisketch.functions.stats import normalized_f2, or_zero, upper_median, wide_square
+from trisketch.operators.frequencies import most_frequent, occurrences
+from trisketch.operators.sketch import CELL, SketchSpec, count_sketch, fill_cells
 from trisketch.plans.combine import add_up, stack
 from trisketch.plans.prefix import running_leaders, running_totals
 from trisketch.plans.scratch import Scratch, materialize
 from trisketch.stores.commits import Commit, Table, latest, summed
-from trisketch.streaming.counts import BATCH_HISTOGRAMS
 from trisketch.streaming.job import StreamJob, with_batch_id
 from trisketch.validation import require_positive
 
-TOTALS = Table("totals", {"item": "BIGINT", "freq": "BIGINT"}, summed("item"))
+
+def _greatest_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("batch_id", "item").agg(F.max("freq").alias("freq"), F.max("so_far").alias("so_far"))
+
+
+# An item's occurrences in a batch, and up to its end. Late rows can only raise either.
+COUNTS = Table(
+    "counts", dict.fromkeys(("batch_id", "item", "freq", "so_far"), "BIGINT"), _greatest_counts, ordered_by="batch_id"
+)
 
 
 @dataclass(frozen=True)
 class Span:
-    """The batches to publish, ``first`` to ``last``.
-
-    ``recent`` has their histograms. ``earlier`` has ``item, freq`` rows, some negative, that add up to the
-    histogram of all batches before them.
-    """
+    """The batches to publish, ``first`` to ``last``, with their ``COUNTS`` and the ``item, freq`` that just ``arrived``."""
 
     first: int
     last: int
-    recent: DataFrame
-    earlier: DataFrame
+    counts: DataFrame
+    arrived: DataFrame
 
 
-def _accumulate(recent: DataFrame, earlier: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Add ``so_far`` to ``recent``: a key's ``value`` summed over ``earlier`` and the batches up to the row's.
+def _count_back(recent: DataFrame, totals: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add ``so_far`` to the latest batches: a key's greatest ``total``, less its ``value`` in the batches after the row's.
 
-    Both inputs are pre-aggregated, so even the hottest key has only one row per batch.
+    The inputs are pre-aggregated, so even the hottest key has only a row or two per batch.
     """
-    opening = earlier.join(recent.select(*keys), list(keys), "left_semi").select(*keys, value)
-    history = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("batch_id")).rowsBetween(Window.unboundedPreceding, 0)
-    return stack(recent, opening).withColumn("so_far", F.sum(value).over(history)).where(F.col("batch_id").isNotNull())
+    whole = Window.partitionBy(*keys)
+    later = whole.orderBy(F.desc_nulls_last("batch_id")).rowsBetween(Window.unboundedPreceding, -1)
+    so_far = F.max("total").over(whole) - or_zero(F.sum(value).over(later))
+    return stack(recent, totals).withColumn("so_far", so_far).where(F.col("batch_id").isNotNull())
 
 
 class PerBatchJob(StreamJob):
-    """Keeps the histogram of each batch and their total, and has a subclass publish the affected batches."""
+    """Keeps each batch's counts, and has a subclass publish the batches that a micro-batch affects."""
+
+    output_mode = "update"
+    large_state = True
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        return stream.select("batch_id", "item")
+        """The occurrences themselves, and one row with the new ``total`` of each of their items."""
+        arrivals = occurrences(stream, ["batch_id"])
+        return stack(arrivals, arrivals.groupBy("item").agg(F.count("*").alias("total")))
 
     def absorb(self, batch: DataFrame, commit: Commit) -> None:
-        histograms = item_frequencies(with_batch_id(batch, commit), by=["batch_id"])
-        arrived = commit.write(BATCH_HISTOGRAMS, histograms, first=F.min("batch_id"), last=F.max("batch_id"))
-        if arrived.rows:
-            commit.write(TOTALS, item_frequencies(arrived.frame, weight="freq"))
-            span = Span(**arrived.metrics, recent=arrived.frame, earlier=self.store.read(TOTALS, folded=False))
-            self.publish(self._reopen(span), commit)
-
-    def _reopen(self, span: Span) -> Span:
-        """Move the stored batches that the new rows precede or extend from ``earlier`` to ``recent``."""
-        reopened = self.store.read(BATCH_HISTOGRAMS, folded=False).where(F.col("batch_id") >= span.first)
-        if reopened.isEmpty():
-            return span
-        recent = Scratch.write(add_up(["batch_id", "item"], span.recent, reopened), "batches", last=F.max("batch_id"))
-        earlier = stack(span.earlier, reopened.select("item", (-F.col("freq")).alias("freq")))
-        return Span(span.first, recent.metrics["last"], recent.frame, earlier)
+        batch_id = F.when(F.col("total").isNull(), F.col("batch_id")).alias("batch_id")
+        summed_up = with_batch_id(batch, commit).groupBy(batch_id, "item").sum("freq", "total")
+        written = Scratch.write(summed_up.toDF("batch_id", "item", "freq", "total"), "arrivals", first=F.min("batch_id"))
+        if not written.rows:
+            return
+        arrived, first = written.frame.where("total IS NULL").drop("total"), written.metrics["first"]
+        reopened = self.store.read(COUNTS).where(F.col("batch_id") >= first)
+        totals = stack(written.frame.select("item", "total").dropna(), reopened.selectExpr("item", "so_far AS total"))
+        recent = add_up(["batch_id", "item"], arrived, reopened.drop("so_far")) if commit.first else arrived
+        counts = commit.write(COUNTS, _count_back(recent, totals, ["item"], "freq"), last=F.max("batch_id"))
+        self.publish(Span(first, counts.metrics["last"], counts.frame, arrived), commit)
 
     @abstractmethod
     def publish(self, span: Span, commit: Commit) -> None:
         """Write the figures of every batch in the span."""
 
 
+def _per_batch(name: str, **columns: str) -> Table:
+    return Table(name, {"batch_id": "BIGINT", **columns}, latest("batch_id"), ordered_by="batch_id")
+
+
 class RunningTopK(PerBatchJob):
     """The ``k`` most frequent items since the start, after every batch that holds an occurrence."""
 
-    LEADERS = Table(
-        "leaders", {"batch_id": "BIGINT", "rank": "INT", "item": "BIGINT", "freq": "BIGINT"}, latest("batch_id")
-    )
-    tables = (BATCH_HISTOGRAMS, TOTALS, LEADERS)
+    LEADERS = _per_batch("leaders", rank="INT", item="BIGINT", freq="BIGINT")
+    tables = (COUNTS, LEADERS)
 
     def __init__(self, spark: SparkSession, root: str, k: int) -> None:
         require_positive(k=k)
@@ -93,10 +102,10 @@ class RunningTopK(PerBatchJob):
         self.k = k
 
     def publish(self, span: Span, commit: Commit) -> None:
-        counts = _accumulate(span.recent, span.earlier, ["item"], "freq").withColumn("freq", F.col("so_far"))
+        counts = span.counts.withColumn("freq", F.col("so_far"))
         # Counts only grow, so an item can lead only if it led among the items changed in its last batch.
         risers = most_frequent(counts, self.k, ["batch_id"]).select("batch_id", "item", "freq")
-        holders = self.result().where(F.col("batch_id") < span.first).drop("rank")
+        holders = self.last_batch_before(self.LEADERS, span.first).drop("rank")
         contenders = stack(materialize(risers, "risers"), holders.withColumn("batch_id", F.lit(span.first)))
         commit.write(self.LEADERS, running_leaders(contenders, self.k, span.first, span.last))
 
@@ -108,12 +117,12 @@ class RunningTopK(PerBatchJob):
 class RunningMoments(PerBatchJob):
     """The stream's length, different items and exact and sketched second moment, after every batch."""
 
-    COUNTS = {"batch_id": "BIGINT", "n_total": "BIGINT", "n_distinct": "BIGINT"}
-    MOMENTS = Table("moments", {**COUNTS, "f2_norm": "DOUBLE", "f2_norm_est": "DOUBLE"}, latest("batch_id"))
+    MOMENTS = _per_batch("moments", n_total="BIGINT", n_distinct="BIGINT", f2_norm="DOUBLE", f2_norm_est="DOUBLE")
     # The running sums from which the job goes on: per batch, one for each sketch row and one that is exact.
-    SUMS = Table("sums", {**COUNTS, "row_id": "INT", "f2": "DECIMAL(38,0)"}, latest("batch_id"))
+    SUMS = _per_batch("sums", n_total="BIGINT", n_distinct="BIGINT", row_id="INT", f2="DECIMAL(38,0)")
     EXACT_ROW = -1
-    tables = (BATCH_HISTOGRAMS, TOTALS, SUMS, MOMENTS)
+    SKETCH = Table("sketch", {"row_id": "INT", "bucket": "INT", "counter": "BIGINT"}, summed(*CELL))
+    tables = (COUNTS, SKETCH, SUMS, MOMENTS)
 
     def __init__(self, spark: SparkSession, root: str, spec: SketchSpec) -> None:
         super().__init__(spark, root, spec=spec)
@@ -123,26 +132,19 @@ class RunningMoments(PerBatchJob):
         def growth_of_square(step: str) -> Column:
             return (wide_square("so_far") - wide_square(F.col("so_far") - F.col(step))).alias("f2")
 
-        exact = _accumulate(span.recent, span.earlier, ["item"], "freq").select(
+        exact = span.counts.select(
             "batch_id",
             F.lit(self.EXACT_ROW).alias("row_id"),
             F.col("freq").alias("n_total"),
             (F.col("so_far") == F.col("freq")).cast("int").alias("n_distinct"),
             growth_of_square("freq"),
         )
-        recent_cells = fill_cells(self.spec.locate(span.recent), ["batch_id"])
-        earlier_cells = fill_cells(self.spec.locate(self.spec.condense(span.earlier, ())))
-        sketched = _accumulate(recent_cells, earlier_cells, CELL, "counter").select(
-            "batch_id", "row_id", growth_of_square("counter")
-        )
+        added = commit.write(self.SKETCH, count_sketch(span.arrived, self.spec, weight="freq")).frame
+        totals = add_up(CELL, added, self.store.read(self.SKETCH, folded=False)).withColumnRenamed("counter", "total")
+        cells = _count_back(fill_cells(self.spec.locate(span.counts), ["batch_id"]), totals, CELL, "counter")
+        sketched = cells.select("batch_id", "row_id", growth_of_square("counter"))
         figures = ("n_total", "n_distinct", "f2")
-        opening = (
-            self.store.read(self.SUMS)
-            .where(F.col("batch_id") < span.first)
-            .groupBy("row_id")
-            .agg(*(F.max_by(name, "batch_id").alias(name) for name in figures))
-            .withColumn("batch_id", F.lit(span.first))
-        )
+        opening = self.last_batch_before(self.SUMS, span.first).withColumn("batch_id", F.lit(span.first))
         steps = Scratch.write(add_up(["batch_id", "row_id"], exact, sketched, opening), "moment-steps")
         running = running_totals(steps, dict(zip(figures, figures)), ["batch_id"], ["row_id"])
 
