@@ -7,32 +7,48 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.plans.scratch import Scratch
-from trisketch.plans.skew import lookup, task_count
+from trisketch.plans.skew import lookup, sample_hot_keys, spread, task_count
 
 # A task contracts at most about this many links at a time, however large its partition is.
 LINKS_PER_CHUNK = 2_000_000
 
 
-def _contract_chunks(links: DataFrame, seed: int) -> DataFrame:
-    """``node, root``: each chunk of links reduced to stars around its nodes of lowest random rank."""
+def _contract_chunks(links: DataFrame, seed: int, measure: bool) -> DataFrame:
+    """``node, root, distance``: each chunk of links reduced to stars around its nodes of lowest random rank.
+
+    ``distance`` counts the links between the two. It is 0 unless ``measure`` is set.
+    """
     chunk_size = LINKS_PER_CHUNK
 
+    def distances(ends: np.ndarray, root: np.ndarray) -> np.ndarray:
+        neighbors = ends[::-1].ravel()[np.argsort(ends.ravel())]
+        bounds = np.append(0, np.cumsum(np.bincount(ends.ravel())))
+        distance = np.where(root == np.arange(len(root)), 0, -1)
+        reached, distance = np.flatnonzero(distance == 0).tolist(), distance.tolist()
+        for node in reached:
+            for neighbor in neighbors[bounds[node] : bounds[node + 1]].tolist():
+                if distance[neighbor] < 0:
+                    distance[neighbor] = distance[node] + 1
+                    reached.append(neighbor)
+        return np.array(distance)
+
     def contract(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         x, y, rank_x, rank_y = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
         _, first, ends = np.unique(np.concatenate([rank_x, rank_y]), return_index=True, return_inverse=True)
         nodes, ends = np.concatenate([x, y])[first], ends.reshape(2, -1)
-        root = np.arange(len(nodes))
+        root, all_ends = np.arange(len(nodes)), ends
         while ends.size:
             np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
             while not np.array_equal(root, jumped := root[root]):
                 root = jumped
             ends = root[ends]
             ends = ends[:, ends[0] != ends[1]]
-        return pa.record_batch({"node": nodes, "root": nodes[root]})
+        distance = distances(all_ends, root) if measure else np.zeros_like(root)
+        return pa.record_batch({"node": nodes, "root": nodes[root], "distance": distance})
 
     def contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, size = [], 0
@@ -47,11 +63,11 @@ def _contract_chunks(links: DataFrame, seed: int) -> DataFrame:
 
     # For a fixed seed, xxhash64 maps BIGINTs one to one, so no two nodes share a rank.
     ranked = links.select("x", "y", *(F.xxhash64(F.lit(seed), end).alias(f"rank_{end}") for end in "xy"))
-    return ranked.mapInArrow(contract_partition, "node BIGINT, root BIGINT")
+    return ranked.mapInArrow(contract_partition, "node BIGINT, root BIGINT, distance BIGINT")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """``node, component`` for every end of the BIGINT links ``x, y``. A component is named by a member.
+def _contract(links: DataFrame, measure: bool = False) -> list[Scratch]:
+    """For each pass, its nodes with their ``parent`` and their ``distance`` from it.
 
     Each pass contracts the links chunk by chunk. A node that ends up under several roots links those
     roots, and these links are the next pass's input. As ranks are drawn afresh, a pass is expected to
@@ -60,22 +76,44 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     passes: list[Scratch] = []
     for seed in count():
-        parent = F.min_by("root", F.xxhash64(F.lit(seed), "root")).alias("component")
+        rank = F.xxhash64(F.lit(seed), "root")
         # A node has at most one root per chunk.
-        merged = _contract_chunks(links, seed).groupBy("node").agg(parent, F.collect_set("root").alias("roots"))
+        merged = _contract_chunks(links, seed, measure).groupBy("node").agg(
+            F.min_by("root", rank).alias("parent"),
+            F.min_by("distance", rank).alias("distance"),
+            F.collect_set("root").alias("roots"),
+        )
         passes.append(Scratch.write(merged, "components", links=F.sum(F.size("roots") - 1)))
         remaining = passes[-1].metrics["links"]
         if not remaining:
-            break
-        links = passes[-1].frame.select(F.explode("roots").alias("x"), F.col("component").alias("y"))
+            return passes
+        links = passes[-1].frame.select(F.explode("roots").alias("x"), F.col("parent").alias("y"))
         # A link goes to its end of higher rank, which so sees every neighbour that could absorb it.
         x_is_higher = F.xxhash64(F.lit(seed + 1), "x") > F.xxhash64(F.lit(seed + 1), "y")
         owner = F.when(x_is_higher, F.col("x")).otherwise(F.col("y"))
-        links = links.where("x <> y").distinct().repartition(task_count(links.sparkSession, remaining), owner)
-
-    components, rows = passes[-1].frame.drop("roots"), passes[-1].rows
-    for earlier in reversed(passes[:-1]):
-        renamed = components.toDF("component", "final")
-        resolved = lookup(earlier.frame.drop("roots"), renamed, ["component"], rows, "left")
-        components, rows = resolved.select("node", F.coalesce("final", "component").alias("component")), earlier.rows
-    return components
+        links = links.where("x <> y").withColumn("owner", owner)
+        hot = sample_hot_keys(links, ["owner"]) if remaining > LINKS_PER_CHUNK else None
+        links = spread(links.distinct(), "owner", hot, task_count(links.sparkSession, remaining))
+
+
+def _inherit(passes: list[Scratch], label: Column, kind: str) -> DataFrame:
+    """``node, label`` for the first pass. ``label`` may use ``inherited``, the parent's label in the next pass."""
+    labelled, rows = None, 0
+    for contracted in reversed(passes):
+        if labelled is None:
+            nodes = contracted.frame.withColumn("inherited", F.lit(None).cast(kind))
+        else:
+            nodes = lookup(contracted.frame.drop("roots"), labelled.toDF("parent", "inherited"), ["parent"], rows, "left")
+        labelled, rows = nodes.select("node", label), contracted.rows
+    return labelled
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, component`` for every end of the BIGINT links ``x, y``. A component is named by a member."""
+    return _inherit(_contract(links), F.coalesce("inherited", "parent").alias("component"), "BIGINT")
+
+
+def nearby_order(links: DataFrame) -> DataFrame:
+    """``node, position``. Sorting by the array ``position`` keeps components together, and mostly neighbours too."""
+    position = F.array_append(F.coalesce("inherited", F.array("parent")), F.col("distance")).alias("position")
+    return _inherit(_contract(links, measure=True), position, "ARRAY<BIGINT>")

@@ -3,13 +3,15 @@
 A member's level is the greatest ``k`` such that it lies in ``k`` groups of level ``k`` or more, and a group's
 level is that of its weakest member. Starting from the number of its groups, every member repeatedly
 lowers its level towards the h-index of its groups' levels, so all levels settle together (Sariyüce,
-Seshadhri and Pinar, "Local algorithms for hierarchical dense subgraph discovery", 2018).
+Seshadhri and Pinar, "Local algorithms for hierarchical dense subgraph discovery", 2018). Changes only spread
+downwards, so the groups above the highest change are final and leave the loop.
 
-The first passes change most members and rewrite the groups with their members' levels. Later passes
-change few: these changes are broadcast over the stored groups, and only the members that they affect
-are counted again. Where members fall one after the other, as along a chain, a pass would advance only
-one step. Such cascades stay within one level, so they are also followed to their end inside every part
-of a level that is small enough for a task. That saves passes; the result does not depend on it.
+Where members fall one after the other, as along a chain, a pass would advance by one step. Two shortcuts follow
+such cascades. Both only ever lower a member that must fall, so the result does not depend on them:
+
+- Members without a group to spare fall together if they are connected. That takes down a chain of any length at
+  once, at the logarithmic cost of finding connected components.
+- Neighbouring groups are filed into blocks of a fixed size, and a cascade crosses a whole block in one pass.
 """
 
 from __future__ import annotations
@@ -22,22 +24,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.functions.stats import total
 from trisketch.plans.combine import count_by, stack
-from trisketch.plans.components import connected_components
-from trisketch.plans.scratch import Scratch
-from trisketch.plans.skew import fits_broadcast, hot_keys, is_hot, lookup, task_count
+from trisketch.plans.components import connected_components, nearby_order
+from trisketch.plans.prefix import numbered
+from trisketch.plans.scratch import Scratch, materialize
+from trisketch.plans.skew import fits_broadcast, hot_keys, is_hot, lookup, with_group_figures
 
-# Beyond this many changed members, their levels are written into the groups instead of being carried.
-MAX_CARRIED_CHANGES = 50_000
 # A member counts its groups at these levels, relative to its own. Counters add up before the shuffle,
 # where the exact h-index would need a hub's groups sorted, and they take hardly more passes.
 PROBED_LEVELS = ("own", "own - 1", "own - 2", "own - 3", "own * 3 div 4", "own div 2", "own div 4", "floor(sqrt(own))")
-# Cascades are followed from this pass on, in blocks of at most this many groups.
-FIRST_CASCADE_PASS = 4
-MAX_BLOCK_GROUPS = 1_000_000
-# Splitting the levels into their connected parts costs several passes, so only a long loop does it.
-PASSES_PER_SPLIT = 24
+GROUPS_PER_BLOCK = 250_000
+# Chains are contracted and blocks drawn in the passes whose number is a power of this.
+REGROUPING_BASE = 8
 
 
 def group_levels(groups: DataFrame, members: Sequence[str], only: int | None = None) -> DataFrame:
@@ -45,128 +43,178 @@ def group_levels(groups: DataFrame, members: Sequence[str], only: int | None = N
 
     With ``only``, just the groups that reach that level are returned, which takes fewer passes.
     """
-    peeling = _Peeling(groups, members, only)
+    peeling, next_regrouping = _Peeling(groups, members, only), REGROUPING_BASE
     for number in count(1):
-        if not peeling.lower_levels(number):
-            return peeling.current().selectExpr(*members, f"{peeling.weakest} AS level").where("level > 0")
+        if regroup := number == next_regrouping:
+            next_regrouping *= REGROUPING_BASE
+        if not peeling.lower_levels(regroup):
+            return stack(*peeling.settled, peeling.levels(peeling.groups)).where("level > 0")
 
 
 class _Peeling:
-    """Stored ``groups`` with a ``level_<member>`` for each member, and the ``changes`` made since."""
+    """The unsettled ``groups``, and the members' ``changes`` that the last pass found.
+
+    For each member, a group has its ``level``, its ``previous`` level one pass earlier, and its ``support``: how
+    many of its groups reached that previous level.
+    """
 
     def __init__(self, groups: DataFrame, members: Sequence[str], only: int | None) -> None:
-        self.members, self.only = members, only
-        self.weakest = f"least({self._each('level_{0}')})"
-        counts = count_by(groups.select(F.explode(F.array(*members)).alias("member")), ["member"], "n_groups")
-        start = counts.selectExpr("*", f"{self._limited('n_groups')} AS level", "n_groups AS previous")
-        self.changes = Scratch.write(start, "levels", most=F.max("n_groups"), disturbed=total("n_groups"))
-        self.n_members, self.n_votes = self.changes.rows, self.changes.metrics["disturbed"]
+        self.spark, self.members, self.only = groups.sparkSession, members, only
+        self.weakest, self.was_weakest = (f"least({self._each(name)})" for name in ("level_{0}", "previous_{0}"))
+        self.has_fallen = f"{self.weakest} < {self.was_weakest}"
+        # Whether a member still has its previous level, and had the group's support for it.
+        self.relies = f"level_{{0}} = previous_{{0}} AND previous_{{0}} = {self.was_weakest}"
+
+        counts = count_by(groups.select(F.explode(F.array(*members)).alias("member")), ["member"], "support")
+        start = counts.selectExpr("*", f"{self._limited('support')} AS level", "support + 1 AS previous")
+        self.changes = Scratch.write(start, "levels", highest=F.max("previous"))
         self.hot = None
-        if is_hot(self.changes.metrics["most"]):
-            self.hot = hot_keys(self.changes.frame, ["member"], F.col("n_groups"))
-        self.groups = groups.selectExpr(*members, *(f"bigint(NULL) AS level_{name}" for name in members))
-        self.rewritten: Scratch | None = None
-
-    def current(self) -> DataFrame:
-        """The groups with ``level_<member>`` after the last pass and ``previous_<member>`` before it."""
-        groups, columns = self.groups, []
-        for name in self.members:
-            table = self.changes.frame.select("member", "level", "previous").toDF(name, f"new_{name}", f"old_{name}")
-            groups = lookup(groups, table, [name], self.changes.rows, "left", lambda: self.hot)
-            columns.append(f"coalesce(new_{name}, level_{name}) AS level_{name}")
-            columns.append(f"coalesce(old_{name}, level_{name}) AS previous_{name}")
-        return groups.selectExpr(*self.members, *columns)
-
-    def lower_levels(self, number: int) -> bool:
-        """Make one pass, and tell whether it changed anything."""
-        groups, outdated = self.current(), [self.changes]
-        if self.changes.rows > MAX_CARRIED_CHANGES:
-            outdated.append(self.rewritten)
-            self.rewritten = Scratch.write(groups.where(f"{self.weakest} > 0").select(*self.groups.columns), "groups")
-            groups = self.groups = self.rewritten.frame
-            votes = self._votes(groups)
-        else:
-            carried = self.changes.frame.selectExpr("member", "level AS own", "level AS ceiling")
-            votes = stack(self._votes_of_unsettled(groups), carried)
-
-        if number % PASSES_PER_SPLIT == 0:
-            votes = stack(votes, self._cascades(self._in_connected_parts(groups, seed=number)))
-        elif number >= FIRST_CASCADE_PASS and self.only is None:
-            votes = stack(votes, self._cascades(groups.withColumn("part", F.lit(0))))
-
-        disturbed = F.expr("sum(if(level < previous, double(n_groups), 0))")
-        self.changes = Scratch.write(self._count_votes(votes), "levels", disturbed=disturbed)
+        if is_hot(self.changes.metrics["highest"]):
+            self.hot = hot_keys(self.changes.frame, ["member"], F.col("support"))
+        unknown = ["block", *(f"{figure}_{name}" for name in members for figure in ("level", "previous", "support"))]
+        self.groups = groups.selectExpr(*members, *(f"bigint(NULL) AS {name}" for name in unknown))
+        self.stored: Scratch | None = None
+        self.settled: list[DataFrame] = []
+
+    def levels(self, groups: DataFrame) -> DataFrame:
+        return groups.selectExpr(*self.members, f"{self.weakest} AS level")
+
+    def lower_levels(self, regroup: bool) -> bool:
+        """Make one pass, and tell whether it lowered any member."""
+        highest, outdated = self.changes.metrics["highest"] or 0, [self.changes, self.stored]
+        self.stored = Scratch.write(
+            self._with_changes().where(f"{self.was_weakest} > 0"),
+            "groups",
+            settled=F.expr(f"count_if({self.weakest} > {highest})"),
+            disturbed=F.expr(f"count_if({self._each('level_{0} < previous_{0}', ' OR ')})"),
+            last_block=F.max("block"),
+        )
+        figures, self.groups = self.stored.metrics, self.stored.frame.where(f"{self.weakest} <= {highest}")
+        if figures["settled"]:
+            self.settled.append(materialize(self.levels(self.stored.frame).where(f"level > {highest}"), "settled"))
+
+        votes, last_block = [self._votes(figures["disturbed"]).where(f"own <= {highest}")], figures["last_block"]
+        if regroup:
+            chains = Scratch.outcome(self.spark, "fallen-chains", self._fallen_chains)
+            outdated += [chains, self.stored]
+            self.stored = Scratch.outcome(self.spark, "groups", self._in_blocks)
+            self.groups, last_block = self.stored.frame, self.stored.rows // GROUPS_PER_BLOCK
+            votes.append(chains.frame)
+        if last_block is not None:
+            votes.append(self._cascades(last_block + 1))
+
+        lowered_from = F.expr("max(if(level < previous, previous, NULL))")
+        self.changes = Scratch.write(self._count(stack(*votes)), "levels", highest=lowered_from)
         for table in filter(None, outdated):
             table.discard()
-        return bool(self.changes.metrics["disturbed"])
+        return self.changes.metrics["highest"] is not None
 
     def _each(self, template: str, separator: str = ", ") -> str:
         return separator.join(map(template.format, self.members))
 
+    def _those(self, condition: str) -> str:
+        """An array of the group's members that meet the condition."""
+        return f"array_compact(array({self._each(f'if({condition}, {{0}}, NULL)')}))"
+
     def _limited(self, level: str) -> str:
         return level if self.only is None else f"if({level} >= {self.only}, {self.only}L, 0L)"
 
-    def _votes(self, groups: DataFrame) -> DataFrame:
-        """One row per group and ``member``, with the member's ``own`` level and that of the ``weakest``."""
-        each = self._each("struct({0} AS member, level_{0} AS own)")
-        return groups.selectExpr(f"inline(array({each}))", f"{self.weakest} AS weakest", "bigint(NULL) AS ceiling")
+    def _with_changes(self) -> DataFrame:
+        groups, columns = self.groups, []
+        for name in self.members:
+            table = self.changes.frame.selectExpr(f"member AS {name}", f"struct(level, previous, support) AS new_{name}")
+            groups = lookup(groups, table, [name], self.changes.rows, "left", lambda: self.hot)
+            for figure, otherwise in (("level", "level"), ("previous", "level"), ("support", "support")):
+                columns.append(f"coalesce(new_{name}.{figure}, {otherwise}_{name}) AS {figure}_{name}")
+        return groups.selectExpr(*self.members, "block", *columns)
+
+    def _votes(self, disturbed: int) -> DataFrame:
+        """One row per group and ``member``, with the member's ``own`` level and that of the ``weakest``.
 
-    def _votes_of_unsettled(self, groups: DataFrame) -> DataFrame:
-        """The votes of the members that the last pass lowered, or whose support it took below their level."""
-        at_most = int(self.changes.metrics["disturbed"]) * len(self.members)
-        if at_most >= self.n_members or not fits_broadcast(at_most):
-            return self._votes(groups)
+        Counting again can change only the members that were lowered or lost a group. Where these are few enough
+        to broadcast, the other members' votes are dropped before the shuffle.
+        """
+        known = "if(level_{0} = previous_{0}, support_{0}, NULL)"
+        each = self._each(f"struct({{0}} AS member, level_{{0}} AS own, {known} AS known_support)")
+        votes = self.groups.selectExpr(f"inline(array({each}))", f"{self.weakest} AS weakest", "false AS falls")
+        if not fits_broadcast(at_most := disturbed * len(self.members)):
+            return votes
         lowered = "level_{0} < previous_{0}"
-        let_down = f"{self.weakest} < level_{{0}} AND level_{{0}} <= least({self._each('previous_{0}')})"
-        each = self._each(f"if({lowered} OR {let_down}, {{0}}, NULL)")
-        unsettled = groups.where(self._each(lowered, " OR ")).selectExpr(f"explode(array({each})) AS member")
-        return lookup(self._votes(groups), unsettled, ["member"], at_most, "left_semi")
+        affected = self._those(f"{lowered} OR {self.has_fallen} AND {self.relies}")
+        unsettled = self.groups.where(self._each(lowered, " OR ")).selectExpr(f"explode({affected}) AS member")
+        return lookup(votes, unsettled, ["member"], at_most, "left_semi")
 
-    def _count_votes(self, votes: DataFrame) -> DataFrame:
-        """``member, n_groups, level, previous`` for the members that their votes lower or that have a ``ceiling``.
+    def _count(self, votes: DataFrame) -> DataFrame:
+        """``member, level, previous, support`` for the members whose level or support the votes change.
 
         If ``c`` of a member's groups reach level ``t``, its level is either below ``t`` or at most ``c``.
         """
         probes = PROBED_LEVELS if self.only is None else PROBED_LEVELS[:1]
         bounds = ", ".join(f"greatest({level} - 1, count_if(weakest >= {level}))" for level in probes)
-        level = self._limited(f"least(own, min(ceiling), if(count(weakest) > 0, least(own, {bounds}), NULL))")
-        # A member that only a cascade lowered was not counted, so it may lie in any number of groups.
-        n_groups = f"coalesce(nullif(count(weakest), 0), {self.n_members}L) AS n_groups"
-        figures = map(F.expr, (f"{level} AS level", n_groups, "count(ceiling) > 0 AS carried"))
-        counted = votes.groupBy("member", "own").agg(*figures)
-        return counted.where("level < own OR carried").selectExpr("member", "n_groups", "level", "own AS previous")
-
-    def _in_connected_parts(self, groups: DataFrame, seed: int) -> DataFrame:
-        """Add ``part``, which is the same for all groups that share a member of their own level."""
-        weakest_members = self._each(f"if(level_{{0}} = {self.weakest}, {{0}}, NULL)")
-        alive = groups.where(f"{self.weakest} > 0").withColumn("node", F.expr(f"coalesce({weakest_members})"))
-        links = alive.selectExpr("node AS x", f"explode(array({weakest_members})) AS y").where("x <> y")
-        components = Scratch.write(connected_components(links), "level-components")
-        labelled = lookup(alive, components.frame, ["node"], components.rows, "left", lambda: self.hot)
-        parts = task_count(groups.sparkSession, 2 * self.n_votes)
-        return labelled.withColumn("part", F.expr(f"pmod(xxhash64({seed}, coalesce(component, node)), {parts})"))
-
-    def _cascades(self, groups: DataFrame) -> DataFrame:
-        """``member, own, ceiling`` for the members that fall from their level, in the blocks that fit a task."""
+        level = self._limited(f"least(own - int(max(falls)), if(count(weakest) > 0, least(own, {bounds}), NULL))")
+        counted = votes.groupBy("member", "own").agg(
+            F.expr(level).alias("level"),
+            F.expr("sum(int(weakest >= own))").alias("support"),
+            F.max("known_support").alias("known_support"),
+        )
+        changed = counted.where("level < own OR NOT support <=> known_support")
+        return changed.selectExpr("member", "level", "own AS previous", "support")
+
+    def _links(self, condition: str) -> DataFrame:
+        """``x, y`` links that connect those members of each group that rely on it and meet the condition."""
+        chosen = self.groups.selectExpr(f"{self._those(f'{self.relies} AND {condition}')} AS members")
+        return chosen.selectExpr("get(members, 0) AS x", "explode(members) AS y").where("x <> y")
+
+    def _fallen_chains(self) -> DataFrame:
+        """The members without a group to spare that are connected to one which has just lost a group."""
+        is_tight = "support_{0} = level_{0}"
+        ends = self.groups.selectExpr(
+            f"explode({self._those(f'{self.relies} AND {is_tight}')}) AS node",
+            f"{self.was_weakest} AS own",
+            f"{self.has_fallen} AS lost",
+        )
+        tight = ends.groupBy("node", "own").agg(F.max("lost").alias("lost"))
+        chained = materialize(tight.join(connected_components(self._links(is_tight)), "node"), "chains")
+        fates = with_group_figures(chained, ["component"], F.max("lost").alias("falls"))
+        return fates.where("falls").selectExpr("node AS member", "own", "falls")
+
+    def _in_blocks(self) -> DataFrame:
+        """The groups with a new ``block``. Those that only well-supported members rely on carry no cascade, and get none."""
+        is_fragile = f"support_{{0}} <= {len(self.members) + 1} * level_{{0}}"
+        positions = Scratch.write(nearby_order(self._links(is_fragile)), "positions")
+        owned = self.groups.selectExpr("*", f"get({self._those(f'{self.relies} AND {is_fragile}')}, 0) AS node")
+        placed = lookup(owned.where("node IS NOT NULL"), positions.frame, ["node"], positions.rows, "left", lambda: None)
+        in_order = numbered(Scratch.write(placed, "placed-groups"), [F.col("position"), F.col("node")], "place")
+        filed = in_order.withColumn("block", F.expr(f"place div {GROUPS_PER_BLOCK}"))
+        return stack(filed, owned.where("node IS NULL").drop("block")).select(*self.groups.columns)
+
+    def _cascades(self, n_blocks: int) -> DataFrame:
+        """The members that fall in turn, within each block in which a group has just fallen."""
         width = len(self.members)
 
-        def peel(block: pa.Table) -> pa.Table:
-            level = block["weakest"][0].as_py()
-            cells = np.column_stack([column.to_numpy() for column in block.columns[: 2 * width]])
-            ids, first, rows = np.unique(cells[:, :width].ravel(), return_index=True, return_inverse=True)
-            at_level, rows = cells[:, width:].ravel()[first] == level, rows.reshape(-1, width)
-            while True:
-                fallen = at_level & (np.bincount(rows.ravel(), minlength=len(ids)) < level)
-                lost = fallen[rows].any(axis=1)
-                if not lost.any():
-                    return pa.table({"member": ids[fallen], "own": np.full(fallen.sum(), level)})
-                rows = rows[~lost]
-
-        levels = (f"level_{name}" for name in self.members)
-        blocks = groups.selectExpr(*self.members, *levels, f"{self.weakest} AS weakest", "part")
-        keys = ["weakest", "part"]
-        if (at_most := self.n_votes // width // MAX_BLOCK_GROUPS) > 0:
-            too_large = count_by(blocks, keys, "size").where(f"size > {MAX_BLOCK_GROUPS}").select(*keys)
-            blocks = lookup(blocks, too_large, keys, at_most, "left_anti").select(*blocks.columns)
-        fallen = blocks.groupBy(*keys).applyInArrow(peel, "member BIGINT, own BIGINT")
-        return fallen.selectExpr("member", "own", "own - 1 AS ceiling")
+        def follow(block: pa.Table) -> pa.Table:
+            table = np.column_stack([column.to_numpy() for column in block.columns[: 4 * width]])
+            relies, ids, levels, spares = np.split(table, 4, axis=1)
+            groups, places = np.nonzero(relies)
+            ids, first, numbers = np.unique(ids[groups, places], return_index=True, return_inverse=True)
+            relying = np.full(relies.shape, -1)
+            relying[groups, places] = numbers
+            groups_of, ends = groups[np.argsort(numbers)], np.append(0, np.cumsum(np.bincount(numbers)))
+            spare, waiting = spares[groups, places][first], np.flatnonzero(block["fallen"]).tolist()
+            fallen = set()
+            while waiting:
+                if (group := waiting.pop()) not in fallen:
+                    fallen.add(group)
+                    for member in relying[group].tolist():
+                        if member >= 0:
+                            spare[member] -= 1
+                            if spare[member] == -1:
+                                waiting += groups_of[ends[member] : ends[member + 1]].tolist()
+            return pa.table({"member": ids, "own": levels[groups, places][first]}).filter(spare < 0)
+
+        figures = {"relies": self.relies, "id": "{0}", "level": "level_{0}", "spare": "support_{0} - level_{0}"}
+        columns = (f"({value.format(name)}) AS {key}_{name}" for key, value in figures.items() for name in self.members)
+        filed = self.groups.where("block IS NOT NULL").selectExpr(*columns, f"{self.has_fallen} AS fallen", "block")
+        stirred = lookup(filed, filed.where("fallen").select("block").distinct(), ["block"], n_blocks, "left_semi")
+        members = stirred.select(*filed.columns).groupBy("block").applyInArrow(follow, "member BIGINT, own BIGINT")
+        return members.withColumn("falls", F.lit(True))

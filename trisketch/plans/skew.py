@@ -57,6 +57,14 @@ def sample_hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return hot_keys(counts, keys, F.col("count") / fraction)
 
 
+def spread(rows: DataFrame, key: str, hot: DataFrame | None, tasks: int) -> DataFrame:
+    """Partition distinct rows by ``key``, splitting the ``hot`` keys over several tasks."""
+    if hot is None:
+        return rows.repartition(tasks, key)
+    salted = rows.join(F.broadcast(hot.toDF(key, "_salts")), key, "left")
+    return salted.repartition(tasks, key, F.pmod(F.hash(*rows.columns), "_salts")).drop("_salts")
+
+
 def salted_join(
     facts: DataFrame,
     table: DataFrame,
@@ -89,9 +97,9 @@ def salted_join(
     unmatched = F.expr(" OR ".join(f"{key} IS NULL" for key in on))
     salt = F.when(unmatched, row_hash).when(F.col("_salts").isNotNull(), F.pmod(row_hash, "_salts")).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
-    spread = facts.join(salts, hot_on, "left").select(*facts.columns, salt.alias("_salt"))
+    salted = facts.join(salts, hot_on, "left").select(*facts.columns, salt.alias("_salt"))
     copied = table.join(salts, hot_on, "left").select(*table.columns, every_salt.alias("_salt"))
-    return join(spread, copied, [*on, "_salt"]).drop("_salt")
+    return join(salted, copied, [*on, "_salt"]).drop("_salt")
 
 
 def lookup(
