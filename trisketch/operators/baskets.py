@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from itertools import permutations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import HashParams
-from trisketch.functions.stats import or_zero, pairs_among, total, triples_among, upper_median
+from trisketch.functions.stats import floor_div, or_zero, pairs_among, total, triples_among, upper_median
 from trisketch.operators.coloring import one_color
 from trisketch.operators.edges import canonical_edges
-from trisketch.operators.graph import Graph
-from trisketch.plans.combine import add_up, count_by
+from trisketch.operators.graph import CORNERS, Graph
+from trisketch.plans.combine import add_up, count_by, stack
 from trisketch.plans.scratch import Scratch, materialize
-from trisketch.plans.skew import lookup, task_count
+from trisketch.plans.skew import lookup, task_count, with_group_figures
 from trisketch.validation import require_positive
 
 # A basket with more members than this is large, and is paired block by block.
 BASKET_BLOCK_SIZE = 256
+# A sample is the whole graph, or the vertices to which a run gives one colour: ``run * colors + color``.
+WHOLE_GRAPH = -1
 
 
 class _Baskets:
@@ -24,30 +28,38 @@ class _Baskets:
 
     def __init__(self, rows: DataFrame, basket: str, member: str) -> None:
         self.members = rows.select(F.col(basket).alias("basket"), F.col(member).alias("member")).dropna()
-        self.n_rows, most_rows = self._sizes().agg(total("size"), or_zero(F.max("size"))).first()
+        size = F.col("size")
+        pairs = (total(F.when(fits, size * (size / 2))) for fits in (F.lit(True), size <= BASKET_BLOCK_SIZE))
+        self._n_pairs, self._n_small_pairs, most_rows = self._sizes().agg(*pairs, or_zero(F.max(size))).first()
         self.large = None
         if most_rows > BASKET_BLOCK_SIZE:
             self.members = materialize(self.members.distinct(), "basket-members")
             sizes = self._sizes().where(F.col("size") > BASKET_BLOCK_SIZE)
-            large = Scratch.write(sizes, "large-baskets", largest=F.max_by("basket", "size"))
+            large = Scratch.write(sizes, "large-baskets")
             self.large = large if large.rows else None
 
     def _sizes(self) -> DataFrame:
         return count_by(self.members, ["basket"], "size")
 
-    def edges(self, members: DataFrame) -> DataFrame:
-        """The simple graph of some of the ``members`` rows."""
-        blocks = "1L"
-        if self.large:
-            members = lookup(members, self.large.frame, ["basket"], self.large.rows, "left")
+    def in_large_baskets(self, how: str = "left_semi") -> DataFrame:
+        return lookup(self.members, self.large.frame, ["basket"], self.large.rows, how)
+
+    def edges(self, small_only: bool = False) -> DataFrame:
+        """The simple graph of all baskets, or of the small ones."""
+        members, blocks = self.members, "1L"
+        if self.large and small_only:
+            members = self.in_large_baskets("left_anti")
+        elif self.large:
+            members = self.in_large_baskets("left")
             blocks = f"coalesce(ceil(size / {BASKET_BLOCK_SIZE}), 1)"
         # A member goes to every tile that pairs its own block with a block of the basket.
         copies = members.selectExpr(
             "*", f"pmod(xxhash64(member), {blocks}) AS own", f"explode(sequence(0, {blocks} - 1)) AS other"
         ).selectExpr("basket", "member", "own", "least(own, other) AS low", "greatest(own, other) AS high")
         tile = ("basket", "low", "high")
+        tasks = task_count(members.sparkSession, int(self._n_small_pairs if small_only else self._n_pairs))
         tiles = (
-            copies.repartition(task_count(members.sparkSession, self.n_rows), *tile)
+            copies.repartition(tasks, *tile)
             .groupBy(*tile)
             .agg(*(F.expr(f"collect_set(if(own = {side}, member, NULL)) AS {side}_members") for side in tile[1:]))
         )
@@ -61,68 +73,125 @@ def cooccurrence_edges(rows: DataFrame, basket: str, member: str) -> DataFrame:
     A basket of ``n`` members is a clique, whose ``n * (n - 1) / 2`` edges are the result itself. A large basket
     is cut into blocks, and every pair of blocks can be expanded by a different task.
     """
-    baskets = _Baskets(rows, basket, member)
-    return baskets.edges(baskets.members)
+    return _Baskets(rows, basket, member).edges()
 
 
 def cooccurrence_triangles(rows: DataFrame, basket: str, member: str, colors: int, params: HashParams) -> DataFrame:
     """One row, ``n_vertices, n_edges, triangles, estimate``, about the graph of ``cooccurrence_edges``.
 
-    ``estimate`` is the median of the colouring runs. If some baskets are large, the largest is not expanded
-    into edges: the triangles that use its clique are counted by formula.
+    ``estimate`` is the median of the colouring runs. Only the small baskets are expanded into edges. All triangles
+    with a side in a large basket are counted by formula, over the classes of ``_Classes``.
     """
     require_positive(colors=colors)
     baskets = _Baskets(rows, basket, member)
-    members = baskets.members
+    edges = baskets.edges(small_only=True)
     if baskets.large:
-        in_largest = F.col("basket") == baskets.large.metrics["largest"]
-        clique = members.where(in_largest).selectExpr("bigint(member) AS vertex")
-        parts = _around_clique(baskets.edges(members.where(~in_largest)), clique, colors, params)
+        classes = _Classes(baskets.in_large_baskets(), colors, params)
+        outside = classes.outside(Graph.from_simple(edges))
+        parts = add_up((), _graph_figures(outside, colors, params), *classes.figures(outside))
     else:
-        parts = _graph_figures(Graph.from_simple(baskets.edges(members)), colors, params)
+        parts = _graph_figures(Graph.from_simple(edges), colors, params)
     estimate = upper_median(F.array(*(f"run_{row.idx}" for row in params.rows)), len(params)) * colors**2
     return parts.select("n_vertices", "n_edges", "triangles", estimate.alias("estimate"))
 
 
-def _counts(columns: list[str], colors: int, params: HashParams) -> list[Column]:
-    """Aggregates that count all rows, and for each run the rows whose vertices have one colour."""
-    runs = (F.count_if(one_color(columns, colors, params, row)).alias(f"run_{row.idx}") for row in params.rows)
-    return [F.count("*").alias("triangles"), *runs]
-
-
 def _graph_figures(graph: Graph, colors: int, params: HashParams) -> DataFrame:
-    counted = graph.triangles().agg(*_counts(["a", "b", "c"], colors, params))
+    runs = (F.count_if(one_color(CORNERS, colors, params, row)).alias(f"run_{row.idx}") for row in params.rows)
+    counted = graph.triangles().agg(F.count("*").alias("triangles"), *runs)
     return counted.selectExpr("*", f"{graph.n_vertices}L AS n_vertices", f"{graph.n_edges}L AS n_edges")
 
 
-def _around_clique(edges: DataFrame, vertices: DataFrame, colors: int, params: HashParams) -> DataFrame:
-    """The figures of the union of a simple graph and a clique, of which only the vertices are given.
+class _Classes:
+    """The members of the large baskets, in classes of those that lie in the same ones.
 
-    A triangle has three vertices in the clique, or two that are neighbours of one outside vertex, or none
-    of its edges in the clique.
+    A class is a clique, and two classes that share a basket are joined completely. So the work follows the number
+    of classes, which is at most ``2**n - 1`` for ``n`` large baskets, and not the number of their members' pairs.
+    Classes have negative numbers.
     """
-    clique = Scratch.write(vertices, "clique")
-    others = Graph.from_simple(edges)
-    marked = others.edges
-    for end in ("u", "v"):
-        flags = clique.frame.selectExpr(f"vertex AS {end}", f"true AS inside_{end}")
-        marked = lookup(marked, flags, [end], clique.rows, "left", others.hub_vertices)
-    outside = Graph.from_simple(marked.where("inside_u IS NULL OR inside_v IS NULL"))
-
-    spokes = outside.edges.where("inside_u OR inside_v")
-    fans = spokes.groupBy(F.expr("if(inside_u, v, u) AS apex")).agg(*_counts(["u", "v"], colors, params)).drop("apex")
-    run = F.col("run")
-    colored = clique.frame.withColumn("run", params.each_row())
-    classes = count_by(colored, [run, params.bucket("vertex", run, colors)], "size")
-    per_run = (F.when(run.idx == row.idx, triples_among("size")).alias(f"run_{row.idx}") for row in params.rows)
-    return add_up(
-        (),
-        _graph_figures(outside, colors, params),
-        fans.select(*(pairs_among(name).alias(name) for name in fans.columns)),
-        classes.select(*per_run),
-        count_by(clique.frame, (), "n_vertices").withColumns(
-            {"n_edges": pairs_among("n_vertices"), "triangles": triples_among("n_vertices")}
-        ),
-        # The clique's vertices that have an edge to the outside were counted twice.
-        spokes.agg(F.expr("-count(DISTINCT if(inside_u, u, v)) AS n_vertices")),
-    )
+
+    def __init__(self, members: DataFrame, colors: int, params: HashParams) -> None:
+        self.colors, self.params = colors, params
+        members = materialize(members.selectExpr("basket", "bigint(member) AS vertex"), "large-basket-members")
+        # Two 64-bit sums stand for a set of baskets, which could be too long to collect.
+        sums = (F.sum(F.xxhash64(F.lit(half), "basket").cast("decimal(38,0)")).alias(half) for half in ("x", "y"))
+        signed = materialize(members.groupBy("vertex").agg(*sums), "basket-signatures")
+        led = with_group_figures(signed, ["x", "y"], F.min("vertex").alias("leader"))
+        led = Scratch.write(led.selectExpr("vertex", "leader", "-1 - monotonically_increasing_id() AS class"), "leaders")
+        leaders = led.frame.where("vertex = leader")
+        classed = lookup(led.frame.drop("class"), leaders.drop("vertex"), ["leader"], led.rows)
+        self.members = Scratch.write(classed.select("vertex", "class"), "basket-classes")
+        in_baskets = lookup(members, leaders, ["vertex"], led.rows)
+        self.joined = Scratch.write(cooccurrence_edges(in_baskets, "basket", "class"), "joined-classes")
+
+    def outside(self, graph: Graph) -> Graph:
+        """The edges that lie in no large basket, with the ``class_u, class_v`` of their ends, if they have one."""
+        edges = graph.edges
+        for end in ("u", "v"):
+            classes = self.members.frame.toDF(end, f"class_{end}")
+            edges = lookup(edges, classes, [end], self.members.rows, "left", graph.hub_vertices)
+        both_ways = stack(*(self.joined.frame.toDF(*names) for names in permutations(("class_u", "class_v"))))
+        apart = lookup(edges, both_ways, ["class_u", "class_v"], 2 * self.joined.rows, "left_anti")
+        return Graph.from_simple(apart.where("(class_u = class_v) IS NOT TRUE"))
+
+    def _per_sample(self, rows: DataFrame, *vertices: str) -> DataFrame:
+        """Each row once for every ``sample`` that holds all its ``vertices``."""
+        colored = (
+            F.when(one_color([vertices[0], *vertices], self.colors, self.params, row), row.idx * self.colors)
+            + self.params.bucket(vertices[0], row, self.colors)
+            for row in self.params.rows
+        )
+        return rows.withColumn("sample", F.explode(F.array(F.lit(WHOLE_GRAPH), *colored))).dropna(subset="sample")
+
+    def figures(self, outside: Graph) -> list[DataFrame]:
+        """What the large baskets add to the figures of the ``outside`` graph.
+
+        One weighted graph per sample is searched. Its nodes are the classes and the ends of outside edges. Its
+        edges are the complete joins, and bundles of ``n`` outside edges between two classes or a vertex and a class.
+        """
+        sizes = Scratch.write(count_by(self._per_sample(self.members.frame, "vertex"), ["sample", "class"], "n"), "sizes")
+        present = sizes.frame.toDF("sample", "u", "size_u")
+        joins = lookup(self.joined.frame.join(present, "u"), sizes.frame.toDF("sample", "v", "size_v"), ["sample", "v"], sizes.rows)
+
+        sampled = self._per_sample(outside.edges.where("class_u IS NOT NULL OR class_v IS NOT NULL"), "u", "v")
+        between = sampled.dropna().selectExpr("sample", "least(class_u, class_v) AS u", "greatest(class_u, class_v) AS v")
+        spokes = sampled.selectExpr("sample", "stack(2, class_u, v, class_v, u) AS (u, apex)").dropna()
+        spokes = outside.join_vertices(spokes, outside.ranks, "apex").selectExpr("sample", "u", "rank AS v")
+        bundles = count_by(stack(between, spokes), ["sample", "u", "v"], "n")
+        weighted = stack(joins, bundles).selectExpr("sample", "u", "v", "struct(size_u, size_v, n) AS label")
+        graph = Graph.from_simple(weighted, ["sample"])
+
+        edges = graph.edges.select("sample", "v", "label.*")
+        size_u, size_v = F.col("size_u"), F.col("size_v")
+        counts = stack(
+            sizes.frame.select("sample", pairs_among("n").alias("n_edges"), triples_among("n").alias("triangles")),
+            edges.select(
+                "sample",
+                (size_u * size_v).alias("n_edges"),
+                (pairs_among(size_u) * size_v + size_u * pairs_among(size_v)).alias("triangles"),
+            ),
+            edges.where("v >= 0").select("sample", pairs_among("n").alias("triangles")),
+            graph.triangles().select("sample", _triangle_weight().alias("triangles")),
+        )
+        run, whole = floor_div("sample", self.colors), F.col("sample") == WHOLE_GRAPH
+        totals = counts.agg(
+            *(total(F.when(whole, F.col(name))).alias(name) for name in ("n_edges", "triangles")),
+            *(total(F.when(run == row.idx, F.col("triangles"))).alias(f"run_{row.idx}") for row in self.params.rows),
+        )
+        return [totals, count_by(self.members.frame.join(outside.ranks, "vertex", "left_anti"), (), "n_vertices")]
+
+
+def _triangle_weight() -> Column:
+    """How many triangles of members a triangle of the weighted graph stands for, or null if it is counted elsewhere.
+
+    A member's triangle has no outside edge, or one whose ends are in two classes, or two that meet in a vertex.
+    """
+
+    def size(corner: str, side: str) -> Column:
+        return F.when(F.col(corner) == F.least(*side), F.col(f"{side}.size_u")).otherwise(F.col(f"{side}.size_v"))
+
+    cases = [F.when(F.col("ac.n").isNull(), size("a", "ab") * size("b", "ab") * size("c", "bc"))]
+    for corner, first, second, opposite in (("a", "ab", "ac", "bc"), ("b", "ab", "bc", "ac"), ("c", "ac", "bc", "ab")):
+        n_first, n_second, n_opposite = (F.col(f"{side}.n") for side in (first, second, opposite))
+        cases.append(F.when(n_second.isNull(), size(corner, first) * n_opposite))
+        cases.append(F.when((F.col(corner) >= 0) & n_opposite.isNull(), n_first * n_second))
+    return F.coalesce(*cases)
