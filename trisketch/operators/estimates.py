@@ -22,7 +22,8 @@ from trisketch.functions.stats import or_zero, relative_error, total, upper_medi
 from trisketch.operators.clustering import triangle_sides
 from trisketch.operators.coloring import one_color
 from trisketch.operators.edges import bucket_edges, complete_edges, edge_ends, ordered_edges
-from trisketch.operators.graph import CORNERS, Graph, Multigraph, Subgraphs
+from trisketch.operators.graph import CORNERS, Graph, Multigraph
+from trisketch.operators.subgraphs import Subgraphs
 from trisketch.plans.combine import add_up, count_by, numbers
 from trisketch.plans.scratch import scratch_scope
 from trisketch.validation import require_positive
@@ -58,8 +59,8 @@ def _samples(
         # A null in place of a run stands for the split into buckets, which keeps every edge.
         runs = F.array_append(runs, None)
         number = F.coalesce(number, -1 - edge_bucket("u", "v", colors, bucket_seed))
-    elif len(params) < colors:
-        # Many edges are in no sample, and these are dropped before the first shuffle.
+    else:
+        # The edges that are in no sample are dropped before anything else is done with them.
         inline = len(params) <= MAX_INLINE_RUNS
         edges = edges.where(reduce(or_, map(keeps, params.rows)) if inline else F.exists(runs, keeps))
 
@@ -88,7 +89,7 @@ def triangle_estimate_error(edges: DataFrame, colors: int, params: HashParams) -
     colouring has the variance ``T * (C**2 - 1) + P * (C - 1)``. Such a pair is in the sample with probability
     ``1 / C**3``, so both terms can be estimated without the whole graph.
     """
-    triangles = _samples(edges, colors, params).ranked_triangles().toDF("subgraph", *CORNERS)
+    triangles = _samples(edges, colors, params).triangles()
     supports = count_by(triangle_sides(triangles, ["subgraph"]), ["u", "v", "subgraph"], "support")
     runs = _per_run(supports.selectExpr("subgraph", "support", "double(support) * (support - 1) AS pairs"), params)
     estimate = F.expr("support div 3") * colors**2

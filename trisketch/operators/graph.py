@@ -8,16 +8,16 @@ to hold as arrays. A triangle is found exactly once, by intersecting the lists o
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from bisect import bisect_left
+from collections.abc import Sequence
 from functools import cached_property, partial
-from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.functions.stats import total
 from trisketch.operators.edges import canonical_edges, edge_ends, vertex_degrees
-from trisketch.plans.combine import count_by
 from trisketch.plans.scratch import Scratch, materialize
 from trisketch.plans.skew import hot_keys, is_hot, lookup, salted_join, sample_hot_keys, task_count
 
@@ -27,6 +27,10 @@ RANK = "shiftleft(floor(4 * log2(degree)), 55) | monotonically_increasing_id() A
 CORNERS = ("a", "b", "c")
 # This many entries of a forward list take about as much memory as one narrow row in a hash table.
 LIST_ENTRIES_PER_ROW = 2
+# In a shuffle, so many take about the time of one narrow row.
+SHUFFLED_ENTRIES_PER_ROW = 32
+# The shuffled entries are estimated for each of these bounds on a forward list, before the true bound is known.
+LIST_LENGTHS = tuple(8**power for power in range(2, 8))
 # Every vertex of a forward list but the last can be the middle one of a triangle.
 EACH_MIDDLE = "posexplode(slice(ranks, 1, size(ranks) - 1)) AS (i, rank_b)"
 
@@ -43,19 +47,25 @@ class Multigraph:
     counting triangles needs no separate pass to clean the graph.
     """
 
-    # The columns that split one graph's edges further, after its vertices have been ranked.
-    _parts: ClassVar[tuple[str, ...]] = ()
-
     def __init__(self, edges: DataFrame, by: Sequence[str] = ()) -> None:
         self.by = tuple(by)
-        self.keys = (*by, *self._parts)
-        self._copies = 1
         self.edges = edges.where("u <> v").selectExpr(*by, "bigint(u) AS u", "bigint(v) AS v")
 
     @cached_property
     def _vertices(self) -> Scratch:
         ranked = vertex_degrees(self.edges, self.by).selectExpr("*", RANK)
-        return Scratch.write(ranked, "vertices", highest=F.max("degree"), ends=total("degree"))
+        squares = F.array(*(F.sum(F.pow(F.least("degree", F.lit(length)), 2)) for length in LIST_LENGTHS))
+        return Scratch.write(ranked, "vertices", highest=F.max("degree"), ends=total("degree"), squares=squares)
+
+    @property
+    def _probe_weight(self) -> int:
+        """About how many narrow rows one probe is worth, with the tail of a list that it carries."""
+        if not self.n_edges:
+            return 1
+        longest = min(bisect_left(LIST_LENGTHS, math.isqrt(2 * self.n_edges)), len(LIST_LENGTHS) - 1)
+        # Of the two-edge paths through a vertex of a clique, a third point away from it at both ends.
+        entries = self._vertices.metrics["squares"][longest] / 6
+        return 1 + int(entries / self.n_edges) // SHUFFLED_ENTRIES_PER_ROW
 
     @property
     def ranks(self) -> DataFrame:
@@ -74,9 +84,9 @@ class Multigraph:
     @cached_property
     def hubs(self) -> DataFrame | None:
         """``vertex, *by, rank, salts`` of the vertices whose edges must be spread over tasks, or None."""
-        if not is_hot(self._vertices.metrics["highest"]):
+        if not is_hot((self._vertices.metrics["highest"] or 0) * self._probe_weight):
             return None
-        return hot_keys(self._vertices.frame, ["vertex", *self.by, "rank"], F.col("degree"))
+        return hot_keys(self._vertices.frame, ["vertex", *self.by, "rank"], F.col("degree") * self._probe_weight)
 
     def hub_vertices(self) -> DataFrame | None:
         """The ``hubs`` as hot keys for a join on ``vertex, *by``."""
@@ -108,11 +118,24 @@ class Multigraph:
             "coalesce(least(rank_u, rank_v), 0) AS rank_a",
             "coalesce(greatest(rank_u, rank_v), 0) AS rank_b",
         )
-        return arcs.repartition(task_count(arcs.sparkSession, self.n_edges * self._copies), "rank_a", *self._parts)
+        return arcs.repartition(task_count(arcs.sparkSession, self.n_edges * self._probe_weight), "rank_a")
 
     def _rank_lists(self) -> DataFrame:
-        """``rank_a, *keys, ranks``: every vertex's forward list in ascending order, without repeats."""
-        return self._arcs.groupBy("rank_a", *self.keys).agg(F.expr("sort_array(collect_set(rank_b)) AS ranks"))
+        """``rank_a, *by, ranks``: every vertex's forward list in ascending order, without repeats."""
+        return self._arcs.groupBy("rank_a", *self.by).agg(F.expr("sort_array(collect_set(rank_b)) AS ranks"))
+
+    def _hub_ranks(self) -> DataFrame | None:
+        return None if self.hubs is None else self.hubs.select("rank", "salts")
+
+    def join_ranks(self, rows: DataFrame, table: DataFrame, end: str) -> DataFrame:
+        """Join column ``end`` of edge-like ``rows`` to a narrow ``table`` with one row per ``rank``."""
+        return lookup(rows, table.withColumnRenamed("rank", end), [end], self.n_vertices, "inner", self._hub_ranks)
+
+    def with_forward_lists(self, rows: DataFrame, end: str, other: str, lists: DataFrame | None = None) -> DataFrame:
+        """Add ``*by`` and the forward list ``ranks`` of the rank in column ``end``. Rows of a hub spread by ``other``."""
+        keyed = (self._rank_lists() if lists is None else lists).withColumnRenamed("rank_a", end)
+        size_in_rows = self.n_vertices + self.n_edges // LIST_ENTRIES_PER_ROW
+        return salted_join(rows, keyed, [end], size_in_rows, self._hub_ranks(), spread_by=[other])
 
     def _probe(self, lists: DataFrame, each: str, *sent: str) -> DataFrame:
         """Send the ``sent`` columns from ``each`` place in a list to the list of the middle vertex ``rank_b``.
@@ -120,76 +143,64 @@ class Multigraph:
         Only what follows ``b`` in the list of ``a`` can also be in the list of ``b``, so a probe carries just
         that ``rest``.
         """
-        probes = lists.selectExpr("*", each).selectExpr("rank_a", *self._parts, *sent)
-        hot = None if self.hubs is None else self.hubs.select("rank", "salts")
-        n_arcs = self.n_edges * self._copies
-        size_in_rows = (n_arcs if self._parts else self.n_vertices) + n_arcs // LIST_ENTRIES_PER_ROW
-        lists = lists.drop("a").withColumnRenamed("rank_a", "rank_b")
-        return salted_join(probes, lists, ["rank_b", *self._parts], size_in_rows, hot, spread_by=["rank_a"])
+        probes = lists.selectExpr("*", each).selectExpr("rank_a", *sent)
+        return self.with_forward_lists(probes, "rank_b", "rank_a", lists.drop("a"))
 
     def ranked_edges(self) -> DataFrame:
-        """``*keys, rank_a, rank_b``: every edge once. In a plan with ``ranked_triangles`` it adds no shuffle."""
-        return self._arcs.select(*self.keys, "rank_a", "rank_b").distinct()
+        """``*by, rank_a, rank_b``: every edge once. In a plan with ``ranked_triangles`` it adds no shuffle."""
+        return self._arcs.select(*self.by, "rank_a", "rank_b").distinct()
+
+    def simple_edges(self) -> DataFrame:
+        """``*by, u, v``: every edge once, in either direction. In a plan with ``triangles`` it adds no shuffle."""
+        return self._arcs.select(*self.by, "rank_a", "rank_b", "a", "b").distinct().selectExpr(*self.by, "a u", "b v")
+
+    def _met_lists(self) -> DataFrame:
+        return self._probe(self._rank_lists(), EACH_MIDDLE, "rank_b", f"{_after_middle('ranks')} AS rest")
+
+    def closing_ranks(self) -> DataFrame:
+        """``*by, rank_a, rank_b, closing``: the higher vertices with which an edge forms a triangle, perhaps none."""
+        return self._met_lists().select(*self.by, "rank_a", "rank_b", F.array_intersect("ranks", "rest").alias("closing"))
 
     def ranked_triangles(self) -> DataFrame:
-        """``*keys, rank_a, rank_b, rank_c``: every triangle once, in terms of ``ranks``."""
-        met = self._probe(self._rank_lists(), EACH_MIDDLE, "rank_b", f"{_after_middle('ranks')} AS rest")
-        return met.selectExpr(*self.keys, "rank_a", "rank_b", "explode(array_intersect(ranks, rest)) AS rank_c")
+        """``*by, rank_a, rank_b, rank_c``: every triangle once, in terms of ``ranks``."""
+        closing = F.explode(F.array_intersect("ranks", "rest")).alias("rank_c")
+        return self._met_lists().select(*self.by, "rank_a", "rank_b", closing)
 
     def triangle_counts(self) -> DataFrame:
-        """``*keys, triangles``. With ``keys``, a graph without a triangle has no row."""
-        return count_by(self.ranked_triangles(), self.keys, "triangles")
+        """``*by, triangles``. With ``by``, a graph without a triangle may have no row."""
+        return self.closing_ranks().groupBy(*self.by).agg(total(F.size("closing")).alias("triangles"))
 
     def sizes(self) -> DataFrame:
-        """``*keys, n_edges, triangles``: the different edges are counted in the same pass as the triangles."""
+        """``*by, n_edges, triangles``: the different edges are counted in the same pass as the triangles."""
         # The last arc of a list can close no triangle, so it is sent back to its own list to measure it.
         sent = ("if(i + 1 < size(ranks), target, rank_a) AS rank_b", f"{_after_middle('ranks')} AS rest")
         met = self._probe(self._rank_lists(), "posexplode(ranks) AS (i, target)", *sent)
         n_edges = total(F.expr("if(rank_a = rank_b, size(ranks), 0)")).alias("n_edges")
         triangles = total(F.size(F.array_intersect("ranks", "rest"))).alias("triangles")
-        return met.groupBy(*self.keys).agg(n_edges, triangles)
+        return met.groupBy(*self.by).agg(n_edges, triangles)
 
     def triangles(self) -> DataFrame:
-        """``*keys, a, b, c``: every triangle once, its vertices in no particular order.
+        """``*by, a, b, c``: every triangle once, its vertices in no particular order.
 
         If the edges have a ``label``, the labels of the three sides come as ``ab``, ``ac`` and ``bc``.
         """
         arrays = {"rank_b": "ranks", "b": "ids"}
         sent = ["rank_b", "a", "ids[i] AS b", f"{_after_middle('ids')} AS rest"]
-        found = [*self.keys, *CORNERS]
+        found = [*self.by, *CORNERS]
         if "label" in self.edges.columns:
             arrays["label"] = "labels"
             sent += ["labels[i] AS ab", f"{_after_middle('labels')} AS rest_labels"]
             found += ["ab", "rest_labels[array_position(rest, c) - 1] AS ac"]
             found += ["labels[array_position(ids, c) - 1] AS bc"]
         lists = (
-            self._arcs.groupBy("rank_a", "a", *self.keys)
+            self._arcs.groupBy("rank_a", "a", *self.by)
             .agg(F.sort_array(F.collect_set(F.struct(*arrays))).alias("arcs"))
-            .selectExpr("rank_a", "a", *self.keys, *(f"arcs.{field} AS {name}" for field, name in arrays.items()))
+            .selectExpr("rank_a", "a", *self.by, *(f"arcs.{field} AS {name}" for field, name in arrays.items()))
         )
         met = self._probe(lists, EACH_MIDDLE, *sent)
         return met.selectExpr("*", "explode(array_intersect(ids, rest)) AS c").selectExpr(*found)
 
 
-class Subgraphs(Multigraph):
-    """Samples of a graph that are searched separately, told apart by the INT column ``subgraph``.
-
-    They share one ranking of the vertices, so an edge is copied to its samples only after the joins.
-    """
-
-    _parts = ("subgraph",)
-
-    def __init__(
-        self, edges: DataFrame, split: Callable[[DataFrame], DataFrame], copies: int = 1, by: Sequence[str] = ()
-    ) -> None:
-        """``split`` gives a row about ``copies`` times, with a non-null ``subgraph`` that only its ends decide."""
-        super().__init__(edges, by)
-        self._split, self._copies = split, copies
-
-    def _edges_with_ranks(self) -> DataFrame:
-        return self._split(super()._edges_with_ranks())
-
-
 class Graph(Multigraph):
     """A simple graph in a stored table, for algorithms that need its edges or degrees more than once."""
 
@@ -208,6 +219,11 @@ class Graph(Multigraph):
         """Clean and write a table that may hold repeats, reversed edges, self-loops and null ends."""
         return cls.from_simple(canonical_edges(edges, by), by)
 
+    @property
+    def vertices(self) -> DataFrame:
+        """``*by, vertex, degree, rank``."""
+        return self._vertices.frame
+
     @property
     def degrees(self) -> DataFrame:
         """``*by, vertex, degree``."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trisketch.functions.hashing import HashParams
 from trisketch.functions.stats import floor_div
 from trisketch.operators.coloring import TRIPLE, sorted_triple, triple_sizes
-from trisketch.operators.edges import canonical_edges, ordered_edges
+from trisketch.operators.edges import ordered_edges
 from trisketch.operators.graph import Graph, Multigraph
 from trisketch.plans.combine import add_up, count_by
 from trisketch.validation import require_positive
@@ -26,6 +26,12 @@ def triangle_count(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return add_up(by, counts, edges.select(*by)) if by else counts
 
 
+def _owned_triangles(graph: Multigraph, colors: int, params: HashParams) -> DataFrame:
+    require_positive(colors=colors)
+    owner = sorted_triple(*(params.bucket(corner, params.rows[0], colors) for corner in "abc"))
+    return count_by(graph.triangles(), owner, "triangles")
+
+
 def exact_triangle_count(edges: DataFrame, colors: int | None = None, params: HashParams | None = None) -> DataFrame:
     """One row with the number of ``triangles``.
 
@@ -33,7 +39,7 @@ def exact_triangle_count(edges: DataFrame, colors: int | None = None, params: Ha
     """
     if colors is None:
         return triangle_count(edges)
-    return add_up((), triangles_by_color_triple(edges, colors, params or HashParams.from_seed(1)).select("triangles"))
+    return add_up((), _owned_triangles(Multigraph(edges), colors, params or HashParams.from_seed(1)).select("triangles"))
 
 
 def list_triangles(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -48,10 +54,9 @@ def triangles_by_color_triple(edges: DataFrame, colors: int, params: HashParams)
     A triangle belongs to the sorted triple of its vertex colours, so the column sums to the exact count.
     Triangles are found once and then coloured, which spares making ``colors`` copies of every edge.
     """
-    require_positive(colors=colors)
-    owner = sorted_triple(*(params.bucket(corner, params.rows[0], colors) for corner in "abc"))
-    sizes = triple_sizes(canonical_edges(edges), [colors], params).drop("colors")
-    return add_up(TRIPLE, sizes, count_by(Multigraph(edges).triangles(), owner, "triangles"))
+    graph = Multigraph(edges)
+    sizes = triple_sizes(graph.simple_edges(), [colors], params).drop("colors")
+    return add_up(TRIPLE, sizes, _owned_triangles(graph, colors, params))
 
 
 def daily_triangle_counts(links: DataFrame, time: str, window_days: int = 7) -> DataFrame:
