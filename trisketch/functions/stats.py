@@ -35,9 +35,10 @@ def pairs_among(count: Column | str) -> Column:
     return F.shiftright(_column(count) * (_column(count) - 1), 1)
 
 
-def triples_among(count: Column | str) -> Column:
-    """The number of unordered triples among ``count`` things."""
-    return F.call_function("div", wide_product(pairs_among(count), _column(count) - 2), F.lit(3))
+def triples_among(count: Column | str, wide: bool = False) -> Column:
+    """The number of unordered triples among ``count`` things: a BIGINT, or with ``wide`` a DECIMAL(38,0)."""
+    thrice = wide_product(pairs_among(count), _column(count) - 2)
+    return (thrice / 3).cast("decimal(38,0)") if wide else F.call_function("div", thrice, F.lit(3))
 
 
 def floor_div(value: Column | str, divisor: int) -> Column:

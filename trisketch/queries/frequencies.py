@@ -7,7 +7,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trisketch.operators import frequencies, ranges
+from trisketch.operators import frequencies, heavy_ranges, ranges
 from trisketch.queries import sql
 from trisketch.sources.tables import read_table
 
@@ -61,6 +61,11 @@ FROM item_ranges LEFT JOIN ({ITEM_FREQUENCIES_SQL}) ON item BETWEEN lo AND hi GR
 """
 
 
+def heavy_item_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The item ranges, at every width, that hold 1% of a feed beyond the heavy ranges within them."""
+    return heavy_ranges.heavy_item_ranges(read_table(spark, sf_dir, "item_stream"), share=0.01, by=["feed"])
+
+
 def distinct_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The exact number of different items in each feed, in all and within the range."""
     return frequencies.distinct_items(read_table(spark, sf_dir, "item_stream"), LEFT, RIGHT, by=["feed"])

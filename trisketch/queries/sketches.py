@@ -23,10 +23,10 @@ def read_spec(
     return LinearSketchSpec(read_hash_params(spark, sf_dir, depth, prime), width)
 
 
-def count_sketch(spark: SparkSession, sf_dir: str) -> DataFrame:
+def count_sketch(spark: SparkSession, sf_dir: str, keep_at: str | None = None) -> DataFrame:
     """All items in a 5 by 1024 Count Sketch, stored with its parameters."""
     items, spec = read_table(spark, sf_dir, "item_stream"), read_spec(spark, sf_dir, width=1024)
-    return StoredSketch.build(items, spec, scratch_path(spark, "sketch")).cells.drop("hits")
+    return StoredSketch.build(items, spec, keep_at or scratch_path(spark, "sketch")).cells.drop("hits")
 
 
 COUNT_SKETCH_SQL = f"WITH {sql.sketch(sql.OCCURRENCES, 5, 1024)} SELECT row_id, bucket, counter FROM cells"
@@ -221,11 +221,11 @@ FROM edges
 """
 
 
-def learned_count_sketch(spark: SparkSession, sf_dir: str) -> DataFrame:
+def learned_count_sketch(spark: SparkSession, sf_dir: str, keep_at: str | None = None) -> DataFrame:
     """Every item's frequency from a sketch that leaves out the 100 items that were heaviest in the tallies."""
     histogram = materialize(item_frequencies(read_table(spark, sf_dir, "item_stream")), "histogram")
     history, spec = read_table(spark, sf_dir, "item_tallies"), read_spec(spark, sf_dir, width=1024)
-    learned = LearnedSketch.build(histogram, history, 100, spec, scratch_path(spark, "learned-sketch"))
+    learned = LearnedSketch.build(histogram, history, 100, spec, keep_at or scratch_path(spark, "learned-sketch"))
     return learned.frequencies(histogram).select("item", "is_heavy", "freq", "est_freq")
 
 

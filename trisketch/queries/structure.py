@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trisketch.models.link_prediction import train_link_model
 from trisketch.models.spam import train_spam_model
-from trisketch.operators import clustering, cohesion, links, partitioning
+from trisketch.operators import clustering, cohesion, links, motifs, partitioning, recommendations
 from trisketch.plans.scratch import scratch_path
 from trisketch.queries import sql
 from trisketch.sources.tables import read_table
@@ -90,6 +90,27 @@ FROM vertex_pairs LEFT JOIN seen USING (pair_id) GROUP BY pair_id, u, v
 """
 
 
+def link_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every vertex, the five new links that would close the most triangles."""
+    return recommendations.link_recommendations(read_table(spark, sf_dir, "graph_edges"), k=5)
+
+
+LINK_RECOMMENDATIONS_SQL = f"""
+WITH {sql.graph()},
+pairs AS (
+    SELECT x.vertex, y.vertex AS candidate, count(*) AS common_neighbors
+    FROM arcs x JOIN arcs y ON x.neighbor = y.neighbor AND x.vertex <> y.vertex GROUP BY ALL)
+SELECT vertex, row_number() OVER (PARTITION BY vertex ORDER BY common_neighbors DESC, candidate)::INT AS rank,
+       candidate, common_neighbors
+FROM pairs ANTI JOIN (SELECT vertex, neighbor AS candidate FROM arcs) USING (vertex, candidate) QUALIFY rank <= 5
+"""
+
+
+def four_vertex_motifs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each of many graphs' connected patterns on four vertices, which tell apart graphs that triangles cannot."""
+    return motifs.four_vertex_motifs(read_table(spark, sf_dir, "subgraph_edges"), by=["graph_id"])
+
+
 def core_numbers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every vertex's core number, for pruning those that cannot be in triangles or dense groups."""
     return cohesion.core_numbers(read_table(spark, sf_dir, "graph_edges"))
@@ -116,13 +137,13 @@ def triangle_preserving_partition(spark: SparkSession, sf_dir: str) -> DataFrame
     return partitioning.triangle_preserving_partition(edges, groups=8, imbalance=0.05)
 
 
-def link_prediction(spark: SparkSession, sf_dir: str) -> DataFrame:
+def link_prediction(spark: SparkSession, sf_dir: str, keep_at: str | None = None) -> DataFrame:
     """The chance that each candidate link forms. The model is stored with its held-out quality."""
     edges, pairs = read_table(spark, sf_dir, "graph_edges"), read_table(spark, sf_dir, "vertex_pairs")
-    return train_link_model(edges, pairs, scratch_path(spark, "link-model"))
+    return train_link_model(edges, pairs, keep_at or scratch_path(spark, "link-model"))
 
 
-def spam_vertex_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+def spam_vertex_scores(spark: SparkSession, sf_dir: str, keep_at: str | None = None) -> DataFrame:
     """The chance that each vertex is spam. The model is stored with its held-out quality."""
     edges, labels = read_table(spark, sf_dir, "graph_edges"), read_table(spark, sf_dir, "vertex_labels")
-    return train_spam_model(edges, labels, scratch_path(spark, "spam-model"))
+    return train_spam_model(edges, labels, keep_at or scratch_path(spark, "spam-model"))
