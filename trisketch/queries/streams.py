@@ -10,8 +10,10 @@ from trisketch.queries import sql
 from trisketch.queries.edges import COLORS
 from trisketch.queries.frequencies import LEFT, RIGHT, share_threshold
 from trisketch.queries.sketches import read_spec
-from trisketch.sources.tables import read_hash_params, read_table, stream_table
+from trisketch.sources.tables import SCHEMAS, read_hash_params, read_table, stream_table, table_path
 from trisketch.stores.deliveries import GraphStore, HistogramStore
+from trisketch.stores.inbox import Inbox
+from trisketch.stores.purging import PurgeableGraph
 from trisketch.streaming import counts, graphs, history, summaries, threshold, windows
 
 MIN_EDGE_BUDGET = 100
@@ -28,9 +30,10 @@ READ_ITEM_STREAM_SQL = f"SELECT feed, batch_id, {sql.integer('line')} AS item FR
 
 def stream_frequency_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each feed's text lines, up to ten million, with its top 20 and second moment exact and sketched."""
-    lines = stream_table(spark, sf_dir, "item_lines", split_backlog=False)
+    lines = stream_table(spark, sf_dir, "item_lines")
     state, output = scratch_path(spark, "frequency-state"), scratch_path(spark, "frequency-output")
-    return frequency_job(lines, read_spec(spark, sf_dir, width=1024), LEFT, RIGHT, 20, state, output)
+    n_feeds = read_table(spark, sf_dir, "item_lines").select("feed").distinct().count()
+    return frequency_job(lines, read_spec(spark, sf_dir, width=1024), LEFT, RIGHT, 20, state, output, n_feeds=n_feeds)
 
 
 STREAM_FREQUENCY_JOB_SQL = f"""
@@ -52,7 +55,7 @@ def stream_until_threshold(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The figures of a stream that stops, after a whole batch, at three fifths of its occurrences."""
     limit = share_threshold(read_table(spark, sf_dir, "item_stream"))
     job = threshold.StreamUntilThreshold(spark, scratch_path(spark, "until-threshold"), LEFT, RIGHT, limit)
-    return job.run(stream_table(spark, sf_dir, "item_stream", split_backlog=False))
+    return job.run(stream_table(spark, sf_dir, "item_stream"))
 
 
 STREAM_UNTIL_THRESHOLD_SQL = f"""
@@ -137,7 +140,7 @@ def approx_distinct_items(spark: SparkSession, sf_dir: str) -> DataFrame:
 def running_top_k(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten leading items since the start, after every batch."""
     job = history.RunningTopK(spark, scratch_path(spark, "running-top-k"), k=10)
-    return job.run(stream_table(spark, sf_dir, "item_stream", split_backlog=False))
+    return job.run(stream_table(spark, sf_dir, "item_stream"))
 
 
 RUNNING_TOP_K_SQL = f"""
@@ -154,7 +157,7 @@ QUALIFY rank <= 10
 def running_moments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stream's length, different items and exact and sketched second moment, after every batch."""
     job = history.RunningMoments(spark, scratch_path(spark, "running-moments"), read_spec(spark, sf_dir, width=256))
-    return job.run(stream_table(spark, sf_dir, "item_stream", split_backlog=False))
+    return job.run(stream_table(spark, sf_dir, "item_stream"))
 
 
 RUNNING_MOMENTS_SQL = f"""
@@ -215,7 +218,9 @@ def histogram_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A stored histogram of the item stream, after every delivery of tallies has been merged into it."""
     store = HistogramStore(spark, scratch_path(spark, "histogram-store"))
     store.initialize(read_table(spark, sf_dir, "item_stream"))
-    store.follow(stream_table(spark, sf_dir, "item_tallies", split_backlog=False)).awaitTermination()
+    inbox = Inbox(spark, scratch_path(spark, "tally-inbox"), SCHEMAS["item_tallies"])
+    inbox.offer(table_path(sf_dir, "item_tallies"))
+    store.follow(inbox).awaitTermination()
     return store.read()
 
 
@@ -230,7 +235,7 @@ def edge_store_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A stored simple graph, after every delivery of new edges has been merged into it."""
     store = GraphStore(spark, scratch_path(spark, "graph-store"))
     store.initialize(read_table(spark, sf_dir, "graph_edges"))
-    store.follow(stream_table(spark, sf_dir, "edge_arrivals", split_backlog=False)).awaitTermination()
+    store.follow_rows(stream_table(spark, sf_dir, "edge_arrivals")).awaitTermination()
     return store.read()
 
 
@@ -242,11 +247,33 @@ WHERE x <> y GROUP BY 1, 2
 """
 
 
+def edge_store_purge(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The vertices of a stored graph with their figures, after the accounts marked as spam have been deleted."""
+    store = PurgeableGraph(spark, scratch_path(spark, "purged-graph"))
+    store.initialize(read_table(spark, sf_dir, "graph_edges"))
+    store.follow(stream_table(spark, sf_dir, "vertex_labels").where("spam = 1")).awaitTermination()
+    return store.vertices()
+
+
+EDGE_STORE_PURGE_SQL = f"""
+WITH {sql.graph()}, gone AS (SELECT vertex FROM vertex_labels WHERE spam = 1),
+cut AS (SELECT vertex, count(*) AS n FROM arcs WHERE neighbor IN (FROM gone) GROUP BY vertex),
+broken AS (
+    SELECT vertex, count(*) AS n
+    FROM (SELECT unnest([v1, v2, v3]) AS vertex FROM triangles
+          WHERE v1 IN (FROM gone) OR v2 IN (FROM gone) OR v3 IN (FROM gone))
+    GROUP BY vertex)
+SELECT vertex, degree - coalesce(cut.n, 0) AS degree, triangles - coalesce(broken.n, 0) AS triangles,
+       coalesce(cut.n, 0) AS lost_edges, coalesce(broken.n, 0) AS lost_triangles
+FROM vertices ANTI JOIN gone USING (vertex) LEFT JOIN cut USING (vertex) LEFT JOIN broken USING (vertex)
+"""
+
+
 def running_triangle_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The large graph's exact triangle count after every delivery of new edges."""
     initial = read_table(spark, sf_dir, "graph_edges")
     job = graphs.RunningTriangleCount(spark, scratch_path(spark, "running-triangles"), initial)
-    return job.run(stream_table(spark, sf_dir, "edge_arrivals", split_backlog=False))
+    return job.run(stream_table(spark, sf_dir, "edge_arrivals"))
 
 
 RUNNING_TRIANGLE_COUNT_SQL = f"""
@@ -265,7 +292,7 @@ def running_triangle_estimate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The median of three runs with four colours after every delivery, for a graph that starts empty."""
     params = read_hash_params(spark, sf_dir, 3)
     job = graphs.RunningTriangleEstimate(spark, scratch_path(spark, "running-estimate"), COLORS, params)
-    return job.run(stream_table(spark, sf_dir, "edge_arrivals", split_backlog=False))
+    return job.run(stream_table(spark, sf_dir, "edge_arrivals"))
 
 
 RUNNING_TRIANGLE_ESTIMATE_SQL = f"""

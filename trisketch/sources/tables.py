@@ -26,26 +26,26 @@ SCHEMAS = {
 MICRO_BATCH_BYTES_PER_CORE = 512 * 2**20
 
 
+def table_path(folder: str, name: str) -> str:
+    return join_path(folder, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a standard table at once."""
-    return spark.read.schema(SCHEMAS[name]).parquet(join_path(folder, f"{name}.parquet"))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+
 
+def micro_batch_bytes(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism * MICRO_BATCH_BYTES_PER_CORE
 
-def stream_table(spark: SparkSession, folder: str, name: str, split_backlog: bool = True) -> DataFrame:
-    """Read a standard table as a stream of its files.
 
-    Files are taken in the order in which they were written, whatever batches they hold. For a job that
-    needs its batches whole or in order, ``split_backlog=False`` offers all waiting files together.
-    """
-    path = join_path(folder, f"{name}.parquet")
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a standard table as a stream of its files, in the order of their writing, whatever batches they hold."""
+    path = table_path(folder, name)
     if Files(spark).is_file(path):
         # A file stream accepts a folder or a pattern, but not the plain path of one file.
         path = join_path(escape_glob(str(folder)), f"{{{name}.parquet}}")
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if split_backlog:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", cores * MICRO_BATCH_BYTES_PER_CORE)
-    return reader.parquet(path)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", micro_batch_bytes(spark)).parquet(path)
 
 
 def read_hash_params(spark: SparkSession, folder: str, count: int, prime: int = DEFAULT_PRIME) -> HashParams:

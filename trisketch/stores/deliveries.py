@@ -3,28 +3,32 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from typing import Any, ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trisketch.operators.edges import canonical_edges, ordered_edges
 from trisketch.operators.frequencies import item_frequencies, occurrences
+from trisketch.plans.combine import stack
 from trisketch.plans.scratch import Scratch, scratch_scope
 from trisketch.plans.skew import lookup
 from trisketch.sources.files import join_path
 from trisketch.stores.commits import Table, TableSet
+from trisketch.stores.inbox import Inbox
 
 APPLIED = Table("applied", {"batch_id": "BIGINT", "checksum": "DECIMAL(38,0)"})
+REFUSED = Table("refused", {"batch_id": "BIGINT", "offer": "STRING"})
 
 
 class DeliveryStore(ABC):
     """A table with one row per key, and the list of deliveries that it contains.
 
-    A delivery is the rows with one ``batch_id``, and is recognised by that number and a checksum of its rows.
-    A merge writes only the keys that it changes, together with these, in one commit. So its cost follows
-    the delivery rather than the store, and a merge that is stopped leaves the store as it was.
+    A delivery is the rows with one ``batch_id`` in one offer. Of several offers of a delivery, the first counts.
+    A merge writes only the keys that it changes, together with its deliveries' numbers, in one commit. So its
+    cost follows the delivery rather than the store, and a merge that is stopped leaves the store as it was.
     """
 
     table: ClassVar[Table]
@@ -34,7 +38,7 @@ class DeliveryStore(ABC):
     accepts_parts: ClassVar[bool]
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._tables = TableSet(spark, root, [self.table, APPLIED])
+        self._tables = TableSet(spark, root, [self.table, APPLIED, REFUSED])
 
     @abstractmethod
     def _starting_rows(self, rows: DataFrame) -> DataFrame:
@@ -51,35 +55,52 @@ class DeliveryStore(ABC):
                 commit.write(self.table, self._starting_rows(rows))
 
     def merge(self, deliveries: DataFrame) -> None:
-        """Merge one or more deliveries, skipping those that the store contains already.
+        """Merge one offer of one or more whole deliveries, skipping those that the store contains already.
 
-        Other rows under a known number could be its second part or a changed copy. Unless the store
-        ``accepts_parts``, that is an error, because either guess could corrupt the counts.
+        Other rows under a known number are an error, unless the store ``accepts_parts``.
         """
+        self._merge(deliveries.withColumn("offer", F.lit("")), strict=True)
+
+    def follow(self, inbox: Inbox, **trigger: Any) -> StreamingQuery:
+        """Merge an inbox's offers as they come. Without a ``trigger`` the query ends once it has caught up.
+
+        An offer with other rows under a known number does not hold up those behind it; ``refused`` names it.
+        """
+        return self._start(inbox.notices(), lambda notices: self._merge(inbox.rows(notices), strict=False), trigger)
+
+    def _start(self, stream: DataFrame, merge: Callable[[DataFrame], None], trigger: dict[str, Any]) -> StreamingQuery:
+        return (
+            stream.writeStream.foreachBatch(lambda batch, _: merge(batch))
+            .option("checkpointLocation", join_path(self._tables.root, "checkpoint"))
+            .trigger(**(trigger or {"availableNow": True}))
+            .start()
+        )
+
+    def _merge(self, deliveries: DataFrame, strict: bool) -> None:
         if self._tables.next_version == 0:
             raise RuntimeError(f"initialize the store at {self._tables.root} before merging into it")
-        applied = self._tables.read(APPLIED)
         checksum = F.sum(F.xxhash64(*self.contents).cast("decimal(38,0)")).alias("checksum")
-        offered = deliveries.groupBy("batch_id").agg(checksum)
+        # What has been applied has no offer, and so comes before all that is offered now.
+        known = stack(self._tables.read(APPLIED), deliveries.groupBy("batch_id", "offer").agg(checksum))
+        identity = ["batch_id", "checksum"] if self.accepts_parts else ["batch_id"]
+        in_turn = Window.partitionBy(*identity).orderBy(F.asc_nulls_first("offer"))
+        judged = known.withColumns(
+            {"fresh": F.row_number().over(in_turn) == 1, "differs": F.first("checksum").over(in_turn) != F.col("checksum")}
+        ).where(F.col("offer").isNotNull())
         with scratch_scope(deliveries.sparkSession):
-            fresh = Scratch.write(offered.join(applied, ["batch_id", "checksum"], "left_anti"), "fresh-deliveries")
-            if not fresh.rows:
+            conflict = F.min(F.when(F.col("differs"), F.col("batch_id")))
+            offers = Scratch.write(judged.where("fresh OR differs"), "offers", conflict=conflict)
+            if strict and offers.metrics["conflict"] is not None:
+                raise ValueError(f"delivery {offers.metrics['conflict']} was merged before with other rows")
+            if not offers.rows:
                 return
-            if not self.accepts_parts and (known := fresh.frame.join(applied, "batch_id", "left_semi").first()):
-                raise ValueError(f"delivery {known.batch_id} was merged before with other rows")
-            rows = lookup(deliveries, fresh.frame, ["batch_id"], fresh.rows, "left_semi")
+            fresh = offers.frame.where("fresh")
+            rows = lookup(deliveries, fresh, ["batch_id", "offer"], offers.rows, "left_semi")
             with self._tables.commit() as commit:
                 commit.write(self.table, self.table.fold(self._delivered_rows(rows)))
-                commit.write(APPLIED, fresh.frame)
-
-    def follow(self, deliveries: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Merge a stream of deliveries as they come. Without a ``trigger`` it ends once it has caught up."""
-        return (
-            deliveries.writeStream.foreachBatch(lambda batch, _: self.merge(batch))
-            .option("checkpointLocation", join_path(self._tables.root, "checkpoint"))
-            .trigger(**(trigger or {"availableNow": True}))
-            .start()
-        )
+                commit.write(APPLIED, fresh)
+                if offers.metrics["conflict"] is not None:
+                    commit.write(REFUSED, offers.frame.where("differs"))
 
     def read(self) -> DataFrame:
         """The current table."""
@@ -89,6 +110,10 @@ class DeliveryStore(ABC):
         """The ``batch_id`` of every delivery merged so far."""
         return self._tables.read(APPLIED).select("batch_id").distinct()
 
+    def refused(self) -> DataFrame:
+        """``batch_id, offer`` for the deliveries that were offered again with other rows, and left out."""
+        return self._tables.read(REFUSED).distinct()
+
     def compact(self) -> None:
         """Rewrite the table as one set of files, so that reading it needs no shuffle."""
         self._tables.compact()
@@ -135,6 +160,10 @@ class GraphStore(DeliveryStore):
     contents = ("u", "v")
     accepts_parts = True
 
+    def follow_rows(self, rows: DataFrame, **trigger: Any) -> StreamingQuery:
+        """Merge a stream of rows in place of an inbox. It may cut, repeat and reorder the deliveries at will."""
+        return self._start(rows, self.merge, trigger)
+
     def _starting_rows(self, rows: DataFrame) -> DataFrame:
         return canonical_edges(rows).selectExpr(
             "u", "v", "false AS is_new", "NULL AS first_batch_id", "NULL AS last_batch_id"
