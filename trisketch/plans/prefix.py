@@ -17,35 +17,48 @@ MAX_BLOCKS = 20_000
 
 
 def running_totals(
-    table: Written, totals: Mapping[str, str], order: Sequence[str], by: Sequence[str] = ()
+    table: Written,
+    totals: Mapping[str, str],
+    order: Sequence[str],
+    by: Sequence[str] = (),
+    maxima: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Add, for each ``name: column`` in ``totals``, the column's sum up to and including the row.
+    """Add, for each ``name: column`` in ``totals`` or ``maxima``, its sum or maximum up to and including the row.
 
     ``order`` must order each group totally, and its first column must be a number that is never null. A
     table too large for one task is cut into blocks at that column's quantiles. Rows are summed within
     their block, and only one subtotal per block is carried across a group.
     """
+    columns = {**totals, **(maxima or {})}
 
-    def summed_within(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def aggregate(name: str, column: str) -> Column:
+        return F.sum(column) if name in totals else F.max(column)
+
+    def combined(name: str, own: Column, carried: Column) -> Column:
+        return or_zero(own) + or_zero(carried) if name in totals else F.greatest(own, carried)
+
+    def running_within(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return rows.withColumns({name: or_zero(F.sum(column).over(so_far)) for name, column in totals.items()})
+        running = rows.withColumns({name: aggregate(name, column).over(so_far) for name, column in columns.items()})
+        return running.withColumns({name: or_zero(name) for name in totals})
 
     blocks = min(task_count(table.frame.sparkSession, table.rows), MAX_BLOCKS)
     if blocks == 1:
-        return summed_within(table.frame, by)
+        return running_within(table.frame, by)
 
     cuts = table.frame.approxQuantile(order[0], [i / blocks for i in range(1, blocks)], 0.25 / blocks)
     splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
     blocked = Bucketizer(splits=splits, inputCol=order[0], outputCol="_block").transform(table.frame)
     keys = [*by, "_block"]
-    subtotals = blocked.groupBy(*keys).agg(*(F.sum(column).alias(name) for name, column in totals.items()))
+    subtotals = blocked.groupBy(*keys).agg(*(aggregate(name, column).alias(name) for name, column in columns.items()))
     earlier = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = subtotals.select(*keys, *(F.sum(name).over(earlier).alias(f"_carry_{name}") for name in totals))
+    carries = {name: f"_carry_{name}" for name in columns}
+    carried = subtotals.select(*keys, *(aggregate(name, name).over(earlier).alias(carries[name]) for name in columns))
     return (
-        summed_within(blocked, keys)
+        running_within(blocked, keys)
         .join(carried, keys)
-        .withColumns({name: F.col(name) + or_zero(f"_carry_{name}") for name in totals})
-        .drop("_block", *(f"_carry_{name}" for name in totals))
+        .withColumns({name: combined(name, F.col(name), F.col(carry)) for name, carry in carries.items()})
+        .drop("_block", *carries.values())
     )
 
 
