@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from trisketch.functions.hashing import DEFAULT_PRIME, DEFAULT_SEED, HashParams
+from trisketch.jobs.components import components_job
 from trisketch.jobs.frequencies import frequency_job
 from trisketch.jobs.triangles import Mode, counting_job, estimates_job
 from trisketch.operators.edge_files import edge_file_validation
@@ -20,7 +21,14 @@ from trisketch.plans.scratch import scratch_scope
 from trisketch.queries import edges, frequencies, sketches, streams, structure, triangles
 from trisketch.session import build_session
 from trisketch.sources.tables import write_table
-from trisketch.sources.text import BATCH_MILLISECONDS, count_feeds, read_edge_lines, read_item_lines, socket_address
+from trisketch.sources.text import (
+    BATCH_MILLISECONDS,
+    count_feeds,
+    list_datasets,
+    read_edge_lines,
+    read_item_lines,
+    socket_address,
+)
 from trisketch.stores.datasets import DatasetStore
 
 LIVE_TRIGGER = {"processingTime": f"{BATCH_MILLISECONDS} milliseconds"}
@@ -44,13 +52,19 @@ def _count_triangles(spark: SparkSession, args: argparse.Namespace) -> DataFrame
     return report.orderBy("dataset")
 
 
+def _find_components(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    report = components_job(spark, args.input, args.output)
+    return report.orderBy(report.n_vertices.desc(), "dataset", "component_id")
+
+
 def _validate_edges(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     report = write_table(edge_file_validation(read_edge_lines(spark, args.input)), args.output)
     return report.orderBy("dataset", "file_name")
 
 
 def _load_edges(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return DatasetStore(spark, args.store).load(read_edge_lines(spark, args.input)).orderBy("dataset")
+    lines, listing = read_edge_lines(spark, args.input), list_datasets(spark, args.input)
+    return DatasetStore(spark, args.store).load(lines, listing).orderBy("dataset")
 
 
 def _stream_frequencies(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -72,13 +86,14 @@ def _stream_frequencies(spark: SparkSession, args: argparse.Namespace) -> DataFr
 
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     with scratch_scope(spark):
-        return write_table(args.query(spark, args.tables), args.output)
+        kept_at = [args.keep] if args.keep else []
+        return write_table(args.query(spark, args.tables, *kept_at), args.output)
 
 
 def _ready_made_queries() -> Iterator[Callable[[SparkSession, str], DataFrame]]:
     for module in (edges, triangles, structure, frequencies, sketches, streams):
         for function in filter(inspect.isfunction, vars(module).values()):
-            if list(inspect.signature(function).parameters) == ["spark", "sf_dir"]:
+            if list(inspect.signature(function).parameters) in (["spark", "sf_dir"], ["spark", "sf_dir", "keep_at"]):
                 yield function
 
 
@@ -108,6 +123,9 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("mode", type=int, choices=[mode.value for mode in Mode], help="0 estimates, 1 counts exactly")
     command.add_argument("input", help=edge_input)
 
+    command = add("find-components", _find_components, "size each graph's components and extract the largest", output)
+    command.add_argument("input", help=edge_input)
+
     command = add("validate-edges", _validate_edges, "count each file's malformed lines, by cause", output)
     command.add_argument("input", help=edge_input)
 
@@ -133,7 +151,9 @@ def build_parser() -> argparse.ArgumentParser:
     for query in _ready_made_queries():
         command = names.add_parser(query.__name__, help=query.__doc__.replace("%", "%%"), parents=[output])
         command.add_argument("tables", help="folder that holds the tables")
-        command.set_defaults(query=query)
+        if "keep_at" in inspect.signature(query).parameters:
+            command.add_argument("--keep", help="new folder in which to keep the model or sketch")
+        command.set_defaults(query=query, keep=None)
     return parser
 
 

@@ -1,8 +1,8 @@
 """From folders of edge files to a report on each graph's triangles.
 
 Each folder under the input path is one dataset, and all datasets are counted in one plan. A dataset with
-a malformed line has ``ok`` false and no figures, while the others go on. The jobs write two tables under a
-new output path: ``report``, and ``malformed_lines``, which names every line at fault.
+a malformed line or a skipped file has ``ok`` false and no figures, while the others go on. The jobs write two
+tables under a new output path: ``report``, and ``malformed_lines``, which names every line and file at fault.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from trisketch.plans.combine import side_by_side
 from trisketch.plans.scratch import scratch_scope
 from trisketch.sources.files import Files, join_path
 from trisketch.sources.tables import write_table
-from trisketch.sources.text import read_edge_lines
+from trisketch.sources.text import list_datasets, read_edge_lines
 from trisketch.validation import require_positive
 
 BY_DATASET = ("dataset",)
@@ -101,7 +101,7 @@ def _report(
     if Files(spark).exists(join_path(output_path, "report")):
         raise FileExistsError(f"{output_path} holds a report already")
     with scratch_scope(spark):
-        datasets = check_datasets(read_edge_lines(spark, input_path))
+        datasets = check_datasets(read_edge_lines(spark, input_path), list_datasets(spark, input_path))
         counts = count(datasets.edges)
         report = side_by_side(BY_DATASET, datasets.status, counts).select(
             *datasets.status.columns,

@@ -9,14 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.functions.parsing import EDGE_PROBLEMS, parse_edge_lines
+from trisketch.plans.combine import stack
 from trisketch.plans.scratch import Scratch
 from trisketch.plans.skew import lookup
 
 logger = logging.getLogger(__name__)
 
-# The log names this many failed datasets. The table of malformed lines names them all.
-LOGGED_FAILURES = 100
-
 
 def edge_file_validation(lines: DataFrame) -> DataFrame:
     """Per ``dataset, file_name``: ``n_lines``, ``n_good`` and ``n_<problem>`` for each of ``EDGE_PROBLEMS``.
@@ -52,18 +50,27 @@ class CheckedDatasets:
     status: DataFrame
     # ``dataset, u, v`` for every line of the datasets that are ok.
     edges: DataFrame
-    # ``dataset, file_name, line, problem`` for every malformed line.
+    # ``dataset, file_name, line, problem`` for every malformed line, and without a line for every skipped file.
     malformed: DataFrame
 
 
-def check_datasets(lines: DataFrame) -> CheckedDatasets:
-    """Parse many datasets at once. A malformed line fails its own dataset only, and is named in the log."""
-    parsed = parse_once(lines)
+def skipped_files(listing: DataFrame) -> DataFrame:
+    """``dataset, file_name, line, problem`` for what a ``list_datasets`` listing says was not read."""
+    return listing.dropna().selectExpr("dataset", "skipped AS file_name", "string(NULL) AS line", "'skipped' AS problem")
+
+
+def check_datasets(lines: DataFrame, listing: DataFrame) -> CheckedDatasets:
+    """Parse many datasets at once, and give each one of the ``list_datasets`` listing a status.
+
+    A malformed line or a skipped file fails its own dataset only, and is named in the log.
+    """
+    parsed, skipped = parse_once(lines), skipped_files(listing)
     ok = F.count("problem") == 0
-    status = parsed.frame.groupBy("dataset").agg(ok.alias("ok"), F.when(ok, F.count("*")).alias("n_edges"))
+    status = stack(parsed.frame, skipped, listing).groupBy("dataset")
+    status = status.agg(ok.alias("ok"), F.when(ok, F.count("u")).alias("n_edges"))
     edges = parsed.frame.select("dataset", "u", "v")
-    malformed = parsed.frame.where(F.col("problem").isNotNull()).drop("u", "v")
-    if parsed.metrics["malformed"]:
+    malformed = stack(parsed.frame.where(F.col("problem").isNotNull()).drop("u", "v"), skipped)
+    if parsed.metrics["malformed"] or not skipped.isEmpty():
         example = F.min(F.struct("file_name", "line", "problem")).alias("example")
         failures = Scratch.write(malformed.groupBy("dataset").agg(F.count("*").alias("n"), example), "failures")
         _log_failures(failures.frame)
@@ -72,6 +79,6 @@ def check_datasets(lines: DataFrame) -> CheckedDatasets:
 
 
 def _log_failures(failures: DataFrame) -> None:
-    message = "dataset %r failed: %d malformed line(s), such as %.200r (%s) in %s"
-    for dataset, count, example in failures.orderBy("dataset").take(LOGGED_FAILURES):
+    message = "dataset %r failed: %d malformed line(s) or skipped file(s), such as %.200r (%s) in %s"
+    for dataset, count, example in failures.sortWithinPartitions("dataset").toLocalIterator():
         logger.warning(message, dataset, count, example.line, example.problem, example.file_name)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from urllib.parse import urlsplit
+import re
+from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from trisketch.sources.files import Files
 SOCKET_SCHEME = "socket"
 DEFAULT_FEED = 0
 BATCH_MILLISECONDS = 100
+BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|_(committed|started)_.*|\..*\.crc|\.DS_Store")
 
 
 def _unquote(path: Column) -> Column:
@@ -25,7 +28,8 @@ def read_edge_lines(spark: SparkSession, path: str) -> DataFrame:
     """``dataset, file_name, line`` for every line of the headerless text files under ``path``.
 
     Each folder directly under ``path`` is one dataset, named after that folder. Files that lie in ``path``
-    itself, or that ``path`` names as a file or a pattern, form a dataset named after its last part.
+    itself, or that ``path`` names as a file or a pattern, form a dataset named after its last part. A byte order
+    mark at the start of a file marks its encoding, and is not part of the first line.
     """
     system = Files(spark)
     root = system.uri(path).rstrip("/")
@@ -41,6 +45,28 @@ def read_edge_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def list_datasets(spark: SparkSession, path: str) -> DataFrame:
+    """``dataset, skipped``: the datasets of ``read_edge_lines``, including those from which it reads no line.
+
+    Spark skips files and folders whose name starts with ``_`` or ``.``. Each of these has a row of its own, with its
+    name in ``skipped``, unless it is empty or one of the ``BOOKKEEPING`` entries that writers leave behind.
+    """
+    system, found, pattern = Files(spark), [], "*"
+    own_name = unquote(system.uri(path).rstrip("/").rpartition("/")[2])
+    if system.is_file(path):
+        found.append((own_name, None))
+    while system.has_match(path, pattern):
+        for entry, size in system.entries(path, pattern if pattern == "*" else f"{pattern[:-1]}[_.]*"):
+            first, *rest = names = entry.split("/")
+            if not any(map(BOOKKEEPING.fullmatch, names)):
+                is_skipped = names[-1][0] in "_." and "=" not in names[-1] and size != 0
+                dataset = first if rest or size is None else own_name
+                found.append((dataset, "/".join(rest or names) if is_skipped else None))
+        pattern += "/*"
+    columns = [pa.array([row[column] for row in dict.fromkeys(found)], pa.string()) for column in (0, 1)]
+    return spark.createDataFrame(pa.table(columns, ["dataset", "skipped"]))
+
+
 def read_edges(spark: SparkSession, path: str) -> DataFrame:
     """``u, v`` for every line of one graph's edge files: a file, a folder or a pattern.
 

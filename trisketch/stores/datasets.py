@@ -7,9 +7,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trisketch.operators.edge_files import parse_once
+from trisketch.operators.edge_files import parse_once, skipped_files
 from trisketch.operators.edges import canonical_edges, edge_ends
-from trisketch.plans.combine import add_up
+from trisketch.plans.combine import add_up, stack
 from trisketch.plans.skew import lookup
 from trisketch.sources.files import join_path
 from trisketch.stores.commits import Table, TableSet, latest
@@ -37,11 +37,15 @@ class DatasetStore:
         self._root = root
         self._tables = TableSet(spark, root, [LOADS])
 
-    def load(self, lines: DataFrame) -> DataFrame:
-        """Load ``dataset, file_name, line`` rows and return the ``summary`` of their datasets."""
+    def load(self, lines: DataFrame, listing: DataFrame | None = None) -> DataFrame:
+        """Load ``dataset, file_name, line`` rows and return the ``summary`` of their datasets.
+
+        With their ``list_datasets`` listing, empty datasets are loaded too, and skipped files are quarantined.
+        """
         load_id = uuid.uuid4().hex
         parsed = parse_once(lines)
-        self._write(QUARANTINE, load_id, parsed.frame.where(F.col("problem").isNotNull()))
+        listed, skipped = ([], []) if listing is None else ([listing.select("dataset")], [skipped_files(listing)])
+        self._write(QUARANTINE, load_id, stack(parsed.frame.where(F.col("problem").isNotNull()), *skipped))
         edges = self._write(EDGES, load_id, canonical_edges(parsed.frame, ["dataset"]))
 
         read = parsed.frame.groupBy("dataset").agg(
@@ -52,7 +56,7 @@ class DatasetStore:
         stored = edge_ends(edges, ["dataset"]).groupBy("dataset").agg(
             F.expr("count(*) div 2").alias("n_stored"), F.count_distinct("vertex").alias("n_vertices")
         )
-        summary = add_up(["dataset"], read, stored).withColumns(
+        summary = add_up(["dataset"], read, stored, *listed).withColumns(
             {"n_repeats": F.expr("n_lines - n_rejected - n_self_loops - n_stored"), "load_id": F.lit(load_id)}
         )
         with self._tables.commit() as commit:
