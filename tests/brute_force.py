@@ -1,8 +1,9 @@
-"""Graph measures computed straight from their definitions."""
+"""Graph measures and sketches computed straight from their definitions."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
+from statistics import median_high
 
 
 def random_graph(seed, vertices=40, edges=220):
@@ -91,3 +92,33 @@ def communities(edges):
         (*min(members), len(members), len(neighbors(members)), sum(map(support.get, members)) // 3)
         for members in components(links)
     ]
+
+
+def top(counts, k):
+    """The ``(item, count)`` pairs of highest count. The smaller item wins a tie."""
+    return sorted(counts.items(), key=lambda pair: (-pair[1], pair[0]))[:k]
+
+
+class Sketch:
+    """A Count Sketch of a histogram, with one row of counters per row of hash coefficients."""
+
+    def __init__(self, counts, hash_rows, width, prime=8191):
+        self.hash_rows, self.width, self.prime = hash_rows, width, prime
+        self.counters = [Counter() for _ in hash_rows]
+        for item, count in counts.items():
+            for counters, bucket, sign in self.cells(item):
+                counters[bucket] += sign * count
+
+    def cells(self, item):
+        for counters, (_, a, b, sign_a, sign_b) in zip(self.counters, self.hash_rows):
+            yield counters, (a * item + b) % self.prime % self.width, 1 if (sign_a * item + sign_b) % self.prime % 2 else -1
+
+    def estimate(self, item):
+        return median_high(sign * counters[bucket] for counters, bucket, sign in self.cells(item))
+
+    def product(self, other):
+        rows = zip(self.counters, other.counters)
+        return median_high(sum(count * theirs[bucket] for bucket, count in ours.items()) for ours, theirs in rows)
+
+    def f2(self):
+        return self.product(self)

@@ -5,9 +5,11 @@ import pytest
 
 from tests import awkward_tables
 from tests.overlap import alone, fixture_access, pytest_pyfunc_call
+from trisketch.operators import subgraphs
 from trisketch.plans import components, peeling, skew
 from trisketch.session import build_session
-from trisketch.stores import commits
+from trisketch.sources import tables
+from trisketch.stores import commits, inbox
 
 __all__ = ["alone", "fixture_access", "pytest_pyfunc_call"]
 
@@ -61,8 +63,8 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 4)
     monkeypatch.setattr(skew, "MIN_TASK_ROWS", 10)
     monkeypatch.setattr(components, "LINKS_PER_CHUNK", 10)
-    monkeypatch.setattr(peeling, "MAX_CARRIED_CHANGES", 3)
-    monkeypatch.setattr(peeling, "MAX_BLOCK_GROUPS", 16)
+    monkeypatch.setattr(peeling, "GROUPS_PER_BLOCK", 16)
+    monkeypatch.setattr(subgraphs, "SAMPLING_INTERVAL", 2)
 
 
 @pytest.fixture
@@ -71,6 +73,13 @@ def early_compaction(monkeypatch):
     monkeypatch.setattr(commits, "COMPACTION_FANOUT", 2)
 
 
+@pytest.fixture
+def file_by_file(monkeypatch):
+    """Stream the standard tables one file per micro-batch."""
+    monkeypatch.setattr(tables, "MICRO_BATCH_BYTES_PER_CORE", 1)
+    monkeypatch.setattr(inbox, "NOTICES_PER_MERGE", 4)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -8,10 +8,19 @@ from pyspark.errors import PySparkException, StreamingQueryException
 
 from tests.helpers import PARAMS, clique, rows, write_files
 from trisketch import cli
+from trisketch.jobs.components import components_job
 from trisketch.jobs.triangles import counting_job, estimates_job
 from trisketch.queries.frequencies import top_k_items
-from trisketch.sources.text import count_feeds, read_edge_lines, read_edges, read_item_stream, socket_address
+from trisketch.sources.text import (
+    count_feeds,
+    list_datasets,
+    read_edge_lines,
+    read_edges,
+    read_item_stream,
+    socket_address,
+)
 from trisketch.stores.datasets import DatasetStore
+from trisketch.stores.sketches import StoredSketch
 
 K8_LINES = [f"{u},{v}\n" for u, v in clique(range(1, 9))]
 DATASETS = {
@@ -68,6 +77,47 @@ def test_a_malformed_line_fails_its_dataset_alone_and_is_named(spark, datasets,
         estimates_job(spark, 1, 3, datasets, str(tmp_path / "out"))
 
 
+def test_empty_datasets_get_a_row_and_skipped_files_are_named(spark, tmp_path):
+    triangle = "1,2\n2,3\n1,3\n"
+    files = {
+        **{"good/edges.txt": f"\ufeff{triangle}", "good/_SUCCESS": "done", "good/.empty": "", "_SUCCESS": ""},
+        **{"empty/edges.txt": "", "_hidden/edges.txt": triangle},
+        **{"partial/edges.txt": triangle, "partial/deep/_more.txt": "3,4\n"},
+    }
+    folder = write_files(tmp_path / "in", files)
+    report = counting_job(spark, 1, 1, 1, folder, str(tmp_path / "out"))
+    assert rows(report) == [
+        ("_hidden", False, None, None),
+        ("empty", True, 0, 0),
+        ("good", True, 3, 1),
+        ("partial", False, None, None),
+    ]
+    skipped = [("_hidden", "_hidden", None, "skipped"), ("partial", "deep/_more.txt", None, "skipped")]
+    assert rows(spark.read.parquet(str(tmp_path / "out/malformed_lines"))) == skipped
+
+    store = DatasetStore(spark, str(tmp_path / "store"))
+    loaded = store.load(read_edge_lines(spark, folder), list_datasets(spark, folder))
+    assert rows(loaded.select("dataset", "n_stored")) == [("_hidden", 0), ("empty", 0), ("good", 3), ("partial", 3)]
+    assert rows(store.quarantine()) == skipped
+
+
+def test_components_are_sized_and_the_largest_can_be_counted_again(spark, tmp_path):
+    # Two components of four vertices tie in "islands".
+    files = {**DATASETS, "islands/edges.txt": "5,6\n6,7\n7,5\n7,8\n6,5\n-1,1\n1,2\n2,3\n9,9\n20,21\n"}
+    report = components_job(spark, write_files(tmp_path / "in", files), str(tmp_path / "out"))
+    assert rows(report) == [
+        ("islands", -1, 4, 3, 0, True),
+        ("islands", 5, 4, 4, 1, False),
+        ("islands", 20, 2, 1, 0, False),
+        ("k8", 1, 8, 28, 56, True),
+        ("path a+b", 1, 3, 2, 0, True),
+    ]
+    vertices = spark.read.parquet(str(tmp_path / "out/vertices")).where("dataset = 'islands' AND vertex IN (3, 8, 9)")
+    assert rows(vertices) == [("islands", 3, -1), ("islands", 8, 5)]
+    counted = counting_job(spark, 1, 1, 1, str(tmp_path / "out/largest"), str(tmp_path / "again"))
+    assert rows(counted.drop("dataset")) == [(True, 2, 0), (True, 3, 0), (True, 28, 56)]
+
+
 def test_counting_job_estimates_with_the_given_colourings(spark, datasets, tmp_path):
     report = counting_job(spark, 2, 2, 0, datasets, str(tmp_path / "out"), params=PARAMS)
     assert rows(report.where("dataset = 'k8'")) == [("k8", True, 30, 2, 2, 80)]
@@ -132,6 +182,12 @@ def test_command_line_lists_and_runs_the_ready_made_queries(spark, run, small_ta
     assert rows(spark.read.parquet(str(tmp_path / "top"))) == rows(top_k_items(spark, small_tables))
 
 
+def test_command_line_keeps_a_sketch_where_asked(spark, run, small_tables, tmp_path):
+    run("query", "count_sketch", small_tables, "--output", tmp_path / "cells", "--keep", tmp_path / "sketch")
+    kept = StoredSketch.load(spark, str(tmp_path / "sketch"))
+    assert rows(kept.cells.drop("hits")) == rows(spark.read.parquet(str(tmp_path / "cells")))
+
+
 def test_item_stream_takes_feed_and_batch_from_its_folders(spark, tmp_path):
     def land():
         writer = read_item_stream(spark, source).writeStream.option("checkpointLocation", str(tmp_path / "checkpoint"))

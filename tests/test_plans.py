@@ -9,7 +9,7 @@ from tests import brute_force
 from tests.helpers import MAX_ID, MIN_ID, final_plan, frame, item_frame, rows
 from trisketch.plans import skew
 from trisketch.plans.components import connected_components
-from trisketch.plans.prefix import running_leaders, running_totals
+from trisketch.plans.prefix import numbered, running_leaders, running_totals
 from trisketch.plans.ranking import nth_smallest, top_rows
 from trisketch.plans.scratch import Scratch, materialize, scratch_path, scratch_scope
 from trisketch.sources.files import Files
@@ -84,8 +84,20 @@ def test_nth_smallest_with_ties_and_close_values(spark):
 def test_running_totals_carry_across_blocks(spark, as_if_large):
     keys = sorted({MIN_ID, MAX_ID - 1, MAX_ID, *random.Random(1).sample(range(-500, 500), 200)})
     table = Scratch.write(frame(spark, [(key, key % 7) for key in keys], "key BIGINT, value BIGINT"), "keys")
-    running = running_totals(table, {"so_far": "value"}, ["key"])
-    assert rows(running.select("key", "so_far")) == list(zip(keys, accumulate(key % 7 for key in keys)))
+    running = running_totals(table, {"so_far": "value"}, ["key"], maxima={"most": "value"})
+    values = [key % 7 for key in keys]
+    assert rows(running.select("key", "so_far", "most")) == list(zip(keys, accumulate(values), accumulate(values, max)))
+
+
+def test_rows_are_numbered_across_ranges(spark, as_if_large):
+    table = Scratch.write(spark.range(300).selectExpr("id * 7 % 300 AS key"), "keys")
+    assert rows(numbered(table, [F.desc("key")], "place")) == [(key, 299 - key) for key in range(300)]
+
+
+def test_group_figures_reach_every_row_of_a_hot_group(spark, as_if_large):
+    facts = spark.range(50).selectExpr("if(id < 45, 0, id) AS key", "id")
+    described = skew.with_group_figures(facts, ["key"], F.max("id").alias("last"))
+    assert rows(described) == [(0, i, 44) for i in range(45)] + [(i, i, i) for i in range(45, 50)]
 
 
 def test_running_leaders_keep_items_that_stop_changing(spark):

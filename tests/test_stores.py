@@ -1,11 +1,12 @@
 import pytest
 
-from tests.helpers import PARAMS, frame, item_frame, rows
+from tests.helpers import PARAMS, clique, frame, item_frame, rows
 from trisketch.operators.sketch import LinearSketchSpec, MixedSketchSpec, count_sketch
 from trisketch.sources.tables import SCHEMAS
 from trisketch.stores.commits import Commit, Table, TableSet, latest, summed
 from trisketch.stores.datasets import DatasetStore
 from trisketch.stores.deliveries import APPLIED, GraphStore, HistogramStore
+from trisketch.stores.purging import PurgeableGraph
 from trisketch.stores.sketches import LearnedSketch, StoredSketch
 
 COLUMNS = {"u": "BIGINT", "v": "BIGINT"}
@@ -14,7 +15,7 @@ SPEC = LinearSketchSpec(PARAMS, width=8)
 
 
 def test_compaction_keeps_the_contents_and_bounds_the_folders(spark, tmp_path, early_compaction):
-    store = TableSet(spark, tmp_path, [SUMS, NEWEST, LOG])
+    store = TableSet(spark, tmp_path, [SUMS, NEWEST, LOG], retention=0)
     assert rows(store.read(SUMS)) == []
     changes = [(0, 9), (1, 8), (0, 7), (1, 6), (0, 5)]
     for change in changes:
@@ -27,6 +28,16 @@ def test_compaction_keeps_the_contents_and_bounds_the_folders(spark, tmp_path, e
     assert len(list((tmp_path / "commits").iterdir())) == 2
 
 
+@pytest.mark.parametrize("replace", [False, True])
+def test_a_read_survives_compaction_and_later_commits(spark, tmp_path, early_compaction, replace):
+    store, planned = TableSet(spark, tmp_path, [NEWEST]), None
+    for value in range(5):
+        with store.commit(replace=replace) as commit:
+            commit.write(NEWEST, frame(spark, [(0, value)]))
+        planned = planned or TableSet(spark, tmp_path, [NEWEST]).read(NEWEST)
+    assert (rows(planned), rows(store.read(NEWEST))) == ([(0, 0)], [(0, 4)])
+
+
 def test_folders_of_an_earlier_run_are_superseded_but_never_removed(spark, tmp_path):
     for value in (1, 2, 3):
         store = TableSet(spark, tmp_path, [LOG])
@@ -109,6 +120,29 @@ def test_graph_store_takes_a_delivery_in_parts(spark, tmp_path):
     assert rows(store.read()) == [(1, 2, True, 7, 7), (3, 4, True, 7, 7)]
 
 
+def test_deletions_keep_the_figures_right_in_any_grouping_and_after_a_stop(spark, tmp_path, monkeypatch):
+    def requests(*vertices):
+        return frame(spark, [(vertex,) for vertex in vertices], "vertex BIGINT")
+
+    def stop_after_the_edges(commit, table, changes):
+        write(commit, table, changes)
+        raise InterruptedError
+
+    store, write = PurgeableGraph(spark, tmp_path), Commit.write
+    store.initialize(frame(spark, [*clique(range(5)), (0, 9), (9, 0), (7, 7)]))
+    store.delete(requests(0, 0, 7, None))
+    before = rows(store.edges()), rows(store.vertices())
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Commit, "write", stop_after_the_edges)
+        store.delete(requests(1))
+    resumed = PurgeableGraph(spark, tmp_path)
+    assert (rows(resumed.edges()), rows(resumed.vertices())) == before
+    for _ in range(2):
+        resumed.delete(requests(0, 1))
+    assert rows(resumed.edges()) == clique([2, 3, 4])
+    assert rows(resumed.vertices()) == [(2, 2, 1, 2, 5), (3, 2, 1, 2, 5), (4, 2, 1, 2, 5), (9, 0, 0, 1, 0)]
+
+
 def test_loading_a_dataset_again_replaces_it_alone(spark, tmp_path):
     def lines(**datasets):
         listed = [(name, "0.txt", line) for name, texts in datasets.items() for line in texts]

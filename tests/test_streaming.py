@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,14 +11,17 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import awkward_tables, brute_force
-from tests.helpers import PARAMS, arrow_table, assert_matches_sql, clique, rows
+from tests.helpers import PARAMS, arrow_table, assert_matches_sql, assert_same, clique, frame, rows
 from trisketch.operators.frequencies import distinct_items
 from trisketch.operators.sketch import LinearSketchSpec
+from trisketch.plans.scratch import scratch_scope
 from trisketch.queries import streams
 from trisketch.queries.frequencies import LEFT, RIGHT
+from trisketch.sources.files import Files
 from trisketch.sources.tables import SCHEMAS, read_hash_params, read_table
 from trisketch.stores.deliveries import HistogramStore
-from trisketch.streaming import counts, graphs, history, summaries, threshold, windows
+from trisketch.stores.inbox import Inbox
+from trisketch.streaming import counts, graphs, history, release, summaries, threshold, windows
 
 
 class Source:
@@ -249,7 +253,7 @@ def test_a_running_estimate_stores_only_the_edges_that_a_run_keeps(spark, tmp_pa
     assert rows(job.run(stream)) == [(3, 80)]
     color = {(row.idx, x): (row.a * x + row.b) % 8191 % 2 for row in params.rows for x in range(1, 9)}
     kept = [(run, u, v) for run in range(2) for u, v in edges if color[run, u] == color[run, v]]
-    assert rows(job.store.read(graphs.EDGES, folded=False).drop("batch_id")) == kept
+    assert rows(job.edges().drop("batch_id")) == kept
 
 
 def test_fixed_memory_estimate_is_bounded_and_ignores_the_cut(spark, small_tables, tmp_path):
@@ -274,8 +278,158 @@ def test_fixed_memory_estimate_is_exact_while_the_edges_fit(spark, tmp_path):
     assert rows(graphs.FixedMemoryTriangleEstimate(spark, tmp_path / "job", budget=28).run(stream)) == [(28, 56.0)]
 
 
-def test_a_store_follows_a_stream_that_repeats_a_delivery(spark, tmp_path):
-    store = HistogramStore(spark, tmp_path / "store")
-    store.initialize(spark.range(1).select(F.col("id").alias("item")))
-    store.follow(Source(spark, tmp_path, "item_tallies").add([(1, 0, 5)], [(2, 9, 1)], [(1, 0, 5)])).awaitTermination()
-    assert rows(store.read()) == [(0, 6, 1), (9, 1, 2)]
+@pytest.mark.parametrize("restarts", [False, True], ids=["in one trigger", "restarted after each offer"])
+def test_a_store_merges_one_offer_of_each_delivery(spark, tmp_path, restarts):
+    offers = {
+        "in two files": [[(1, 0, 5)], [(1, 9, 1)]],
+        "in equal parts": [[(2, 7, 10)], [(2, 7, 10)]],
+        "again, cut otherwise": [[(1, 0, 5), (1, 9, 1), (2, 7, 10)], [(2, 7, 10)]],
+        "changed": [[(1, 0, 999)]],
+        "behind the changed one": [[(3, 9, 2)]],
+    }
+    inbox, names = Inbox(spark, tmp_path / "inbox", SCHEMAS["item_tallies"]), {}
+
+    def follow():
+        store = HistogramStore(spark, tmp_path / "store")
+        store.initialize(spark.range(1).select(F.col("id").alias("item")))
+        store.follow(inbox).awaitTermination()
+        return store
+
+    assert rows(follow().read()) == [(0, 1, None)]
+    for number, (name, parts) in enumerate(offers.items()):
+        (tmp_path / str(number)).mkdir()
+        source = Source(spark, tmp_path / str(number), "item_tallies")
+        source.add(*parts)
+        names[name] = inbox.offer(source.folder)
+        if restarts:
+            follow()
+    store = follow()
+    assert rows(store.read()) == [(0, 6, 1), (7, 20, 2), (9, 3, 3)]
+    assert rows(store.refused()) == [(1, names["changed"])]
+
+
+@pytest.fixture(scope="module")
+def tables_in_pieces(tmp_path_factory):
+    """The odd tables, those that are streamed as three files each, in no order of their batches."""
+    folder = tmp_path_factory.mktemp("pieces")
+    for name, data in awkward_tables.tables().items():
+        (folder / f"{name}.parquet").mkdir()
+        for number, piece in enumerate(cut(data, 3)):
+            pq.write_table(arrow_table(piece, SCHEMAS[name]), folder / f"{name}.parquet" / f"{number}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [*PER_BATCH, "stream_frequency_job", "stream_until_threshold", "histogram_upsert", "edge_store_upsert", "edge_store_purge"],
+)
+def test_queries_over_several_files_commit_several_times(spark, odd_tables, tables_in_pieces, file_by_file, name):
+    with scratch_scope(spark) as made:
+        result = getattr(streams, name)(spark, tables_in_pieces)
+        assert_matches_sql(result, getattr(streams, f"{name.upper()}_SQL"), odd_tables)
+        assert max(len(Files(spark).glob(path, "commits/*")) for path in made) >= 3
+
+
+def admitted(data, threshold):
+    """The ``(batch_id, value)`` pairs in the first whole batches, up to the threshold."""
+    kept = []
+    for batch_id in sorted({batch_id for batch_id, _ in data}):
+        if len(kept) < threshold:
+            kept += [pair for pair in data if pair[0] == batch_id]
+    return kept
+
+
+@pytest.mark.parametrize("pieces", [1, 2, 5])
+def test_the_threshold_rule_ignores_how_a_disordered_stream_is_cut(spark, tmp_path, pieces):
+    def make_job():
+        return threshold.StreamUntilThreshold(spark, tmp_path / "job", LEFT, RIGHT, 200)
+
+    data, source = awkward_tables.tables()["item_stream"], Source(spark, tmp_path, "item_stream")
+    batch_ids, items = zip(*admitted([(row[2], row[4]) for row in data if row[4] is not None], 200))
+    wanted = [item for item in items if LEFT <= item <= RIGHT]
+    expected = [(200, len(set(batch_ids)), max(batch_ids), len(items), len(wanted), len(set(wanted)))]
+    job, result = run_with_restart(make_job, source, cut(data, pieces))
+    assert job.is_finished() and rows(result) == expected
+    assert rows(make_job().run(source.add(data))) == expected
+
+
+@pytest.mark.parametrize("pieces", [1, 2, 5])
+def test_displaced_batches_leave_the_counts_and_the_sketch(spark, tmp_path, pieces):
+    # The latest batches come first, so the malformed lines of feed 2 are admitted and then displaced.
+    data = sorted(awkward_tables.tables()["item_lines"], key=lambda row: -row[2])
+    spec, expected = LinearSketchSpec(PARAMS, 8), []
+    for feed in range(3):
+        items = [int(line) for _, line in admitted([row[2:] for row in data if row[1] == feed], 40)]
+        counts = Counter(item for item in items if LEFT <= item <= RIGHT)
+        sketch = brute_force.Sketch(counts, PARAMS.rows, 8)
+        figures = len(items), counts.total(), len(counts), sketch.f2() / counts.total() ** 2
+        expected += [(feed, item, freq, sketch.estimate(item), *figures) for item, freq in brute_force.top(counts, 3)]
+    _, report = run_with_restart(
+        lambda: threshold.StreamFrequencies(spark, tmp_path / "job", spec, LEFT, RIGHT, 3, 40, n_feeds=3),
+        Source(spark, tmp_path, "item_lines"),
+        cut(data, pieces),
+    )
+    columns = "feed", "item", "freq", "est_median", "n_total", "n_in_range", "n_distinct", "f2_norm_est"
+    assert_same(report.select(*columns).collect(), expected)
+
+
+def test_a_live_job_stops_when_the_batch_that_reaches_the_threshold_is_the_last(spark, tmp_path):
+    stream = Source(spark, tmp_path, "item_stream").add(occurrences((7, [1, 2, 9])))
+    job = threshold.StreamUntilThreshold(spark, tmp_path / "job", 1, 5, threshold=2)
+    assert rows(job.run(stream, processingTime="50 milliseconds")) == [(2, 1, 7, 3, 2, 2)]
+
+
+def bytes_read(spark):
+    """All that Spark has read from local files so far."""
+    return spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file").getLong("bytesRead")
+
+
+@pytest.mark.parametrize("name", PER_BATCH[:3])
+def test_a_small_micro_batch_reads_about_as_much_with_ten_times_the_state(spark, odd_tables, tmp_path, configure, name):
+    # Vectored reads would bypass the counter.
+    configure({"parquet.hadoop.vectored.io.enabled": "false"})
+    table, job_class, *arguments = job_arguments(name, spark, odd_tables)
+
+    def made_up(batch_id, size):
+        ids = random.Random(0).choices(range(2**40), k=size)
+        return [(0, batch_id, None, i, -i) if table == "edge_arrivals" else (0, 0, batch_id, None, i) for i in ids]
+
+    def cost_and_state(size):
+        (folder := tmp_path / str(size)).mkdir()
+        source, job = Source(spark, folder, table), job_class(spark, folder / "job", *arguments)
+        query = job.start(source.add(made_up(1, size)), processingTime="50 milliseconds")
+        try:
+            query.processAllAvailable()
+            before = bytes_read(spark)
+            source.add(made_up(2, 1))
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        return bytes_read(spark) - before, sum(path.stat().st_size for path in folder.glob("job/commits/*/*/*.parquet"))
+
+    (cost, state), (larger_cost, larger_state) = cost_and_state(20_000), cost_and_state(200_000)
+    assert cost > 0 and larger_cost - cost < (larger_state - state) / 20
+
+
+def test_batches_are_released_in_order_as_soon_as_they_are_whole(spark, tmp_path):
+    def at(tenths):
+        return awkward_tables.START + timedelta(milliseconds=100 * tenths)
+
+    def messages(batch_id, *sent):
+        return [(msg_id, feed, batch_id, at(tenths), msg_id) for feed, tenths, msg_id in sent]
+
+    def make_job():
+        return release.BatchRelease(spark, tmp_path / "job", manifests, threshold=3)
+
+    announced = [(0, at(0), 2), (0, at(1), 2), (0, at(5), 1), (1, at(0), 1)]
+    manifests = frame(spark, announced, "feed INT, sent_start TIMESTAMP, n_messages BIGINT")
+    source = Source(spark, tmp_path, "item_stream")
+    first = messages(4, (0, 0, 1), (0, 0.5, 1), (0, 1, 3), (0, 1.9, 4), (0, 5, 5), (1, 0, 1))
+    job, _ = run_with_restart(make_job, source, [first])
+    assert rows(job.messages().select("feed", "msg_id")) == [(1, 1)]
+    assert rows(job.held_back()) == [(0, at(0).timestamp(), 2, 1)]
+
+    result = make_job().run(source.add(messages(9, (0, 0, 2), (1, 0, 1))), processingTime="50 milliseconds")
+    assert rows(result.drop("sent_start")) == [(0, 2, 4, 4, 9, 4), (0, 2, 4, 9, 9, 2), (1, 1, 4, 4, 4, 1)]
+    assert rows(job.messages().select("feed", "msg_id")) == [(0, 1), (0, 2), (0, 3), (0, 4), (1, 1)]
+    assert job.is_finished() and rows(job.held_back()) == []

@@ -1,13 +1,17 @@
 import math
+import random
+import threading
 from collections import Counter, defaultdict
+from itertools import combinations
 from statistics import mean
 
 import pytest
 
 from tests import brute_force
 from tests.helpers import assert_matches_sql, clique, frame, rows
-from trisketch.operators import cohesion
+from trisketch.operators import cohesion, recommendations
 from trisketch.operators.clustering import approx_clustering_by_degree
+from trisketch.operators.motifs import four_vertex_motifs
 from trisketch.operators.partitioning import triangle_preserving_partition
 from trisketch.plans import peeling, skew
 from trisketch.queries import structure
@@ -43,17 +47,30 @@ def expected_trussness(edges):
 
 
 @pytest.fixture
-def early_split(monkeypatch):
-    monkeypatch.setattr(peeling, "PASSES_PER_SPLIT", 3)
+def early_regrouping(monkeypatch):
+    monkeypatch.setattr(peeling, "REGROUPING_BASE", 3)
 
 
 @pytest.fixture
 def mixed_limits(monkeypatch):
-    """Limits under which one run on the small graph shuffles, rewrites, broadcasts, splits and skips blocks."""
+    """Limits under which one run on the small graph shuffles, broadcasts, regroups and has many blocks."""
     monkeypatch.setattr(skew, "BROADCAST_ROWS", 300)
-    monkeypatch.setattr(peeling, "MAX_CARRIED_CHANGES", 60)
-    monkeypatch.setattr(peeling, "MAX_BLOCK_GROUPS", 300)
-    monkeypatch.setattr(peeling, "PASSES_PER_SPLIT", 5)
+    monkeypatch.setattr(peeling, "GROUPS_PER_BLOCK", 300)
+    monkeypatch.setattr(peeling, "REGROUPING_BASE", 4)
+
+
+@pytest.fixture
+def passes(monkeypatch):
+    """Counts each thread's peeling passes, with blocks of 100 groups."""
+    counted, lower_levels = Counter(), peeling._Peeling.lower_levels
+
+    def counting(self, regroup):
+        counted[threading.get_ident()] += 1
+        return lower_levels(self, regroup)
+
+    monkeypatch.setattr(peeling, "GROUPS_PER_BLOCK", 100)
+    monkeypatch.setattr(peeling._Peeling, "lower_levels", counting)
+    return counted
 
 
 @pytest.fixture(scope="module")
@@ -88,7 +105,7 @@ def test_cohesion_on_the_paths_for_large_graphs(spark, as_if_large, operator, ex
 
 
 @pytest.mark.parametrize(("operator", "expected"), OPERATORS[:3])
-def test_cohesion_when_the_passes_change_strategy(spark, small_graph, mixed_limits, operator, expected):
+def test_cohesion_in_many_blocks(spark, small_graph, mixed_limits, operator, expected):
     assert rows(operator(frame(spark, small_graph))) == sorted(expected(small_graph))
 
 
@@ -99,7 +116,7 @@ def test_cohesion_without_triangles(spark, operator, expected):
 
 
 @pytest.mark.parametrize(("operator", "expected"), OPERATORS[:3])
-def test_long_chains_are_not_peeled_link_by_link(spark, early_split, operator, expected):
+def test_long_chains_are_not_peeled_link_by_link(spark, early_regrouping, operator, expected):
     # The path and the open tube of triangles unravel from their ends; the ring and the closed band hold.
     path, ring = [(i, i + 1) for i in range(4, 1000)], [(2000 + i, 2000 + (i + 1) % 50) for i in range(50)]
     tube = [(3000 + i, 3000 + i + step) for i in range(600) for step in (1, 4, 5)]
@@ -108,6 +125,61 @@ def test_long_chains_are_not_peeled_link_by_link(spark, early_split, operator, e
     assert rows(operator(frame(spark, edges))) == sorted(expected(edges))
 
 
+@pytest.mark.parametrize(
+    ("steps", "length", "operator", "grade", "most_passes"),
+    [
+        pytest.param([1], 20_000, cohesion.core_numbers, 1, 10, id="chain of 200 blocks"),
+        pytest.param([1, 2], 1000, cohesion.core_numbers, 2, 50, id="cores of a strip of 20 blocks"),
+        pytest.param([1, 2], 2000, cohesion.truss_decomposition, 3, 10, id="trusses of a strip of 20 blocks"),
+        pytest.param([1, 4, 5], 2000, cohesion.truss_decomposition, 3, 10, id="tube of 40 blocks"),
+    ],
+)
+def test_passes_on_shapes_far_longer_than_a_block(spark, passes, steps, length, operator, grade, most_passes):
+    ids = random.Random(0).sample(range(10**9), length)
+    edges = [(ids[i], ids[i + step]) for i in range(length) for step in steps if i + step < length]
+    assert {row[-1] for row in operator(frame(spark, edges)).collect()} == {grade}
+    assert passes.pop(threading.get_ident()) <= most_passes
+
+
+def test_motifs_match_a_look_at_every_four_vertices(spark):
+    # Sorted degrees tell the six patterns apart.
+    patterns = [(1, 1, 2, 2), (1, 1, 1, 3), (2, 2, 2, 2), (1, 2, 2, 3), (2, 2, 3, 3), (3, 3, 3, 3)]
+    two_sided = [(u, v) for u in range(3) for v in range(3, 8)]
+    graphs = {1: brute_force.random_graph(3, 24, 130), 2: SHAPES, 3: two_sided, 4: [(1, 1)], 5: clique(range(4))}
+    expected = []
+    for graph_id, edges in graphs.items():
+        around = brute_force.neighbors(edges)
+        seen = Counter(tuple(sorted(len(around[x] & set(four)) for x in four)) for four in combinations(around, 4))
+        expected.append((graph_id, *(seen[pattern] for pattern in patterns)))
+    table = frame(spark, [(key, *edge) for key, edges in graphs.items() for edge in edges], "g INT, u BIGINT, v BIGINT")
+    assert rows(four_vertex_motifs(table, ["g"])) == expected
+
+
+def test_motifs_around_hubs_are_counted_without_listing_them(spark):
+    leaves = 60_000
+    book = spark.range(leaves).selectExpr("id AS u", "explode(array(-1L, -2L)) AS v")
+    assert rows(four_vertex_motifs(book)) == [(0, 2 * math.comb(leaves, 3), math.comb(leaves, 2), 0, 0, 0)]
+
+
+@pytest.mark.parametrize("most_hubs", [0, 2, 10])
+def test_recommendations_count_hubs_exactly(spark, as_if_large, monkeypatch, most_hubs):
+    monkeypatch.setattr(recommendations, "MOST_HUBS_FOR_SUBSETS", most_hubs)
+    draw = random.Random(most_hubs)
+    edges = [(hub, other) for hub in range(0, 250, 50) for other in draw.sample(range(-99, 250), 90)]
+    edges += [(draw.randrange(-99, 250), draw.randrange(-99, -80)) for _ in range(250)]
+    around, expected = brute_force.neighbors(edges), []
+    for vertex, near in around.items():
+        scored = sorted((-len(near & far), other) for other, far in around.items() if other not in near | {vertex})
+        expected += [(vertex, rank, other, -count) for rank, (count, other) in enumerate(scored[:3], 1) if count]
+    assert rows(recommendations.link_recommendations(frame(spark, edges), 3)) == sorted(expected)
+
+
+def test_recommendations_do_not_list_the_paths_through_a_hub(spark):
+    star = spark.range(1, 100_000).selectExpr("0L AS u", "id AS v")
+    counts = recommendations.link_recommendations(star, 2).groupBy("candidate", "common_neighbors").count()
+    assert rows(counts) == [(1, 1, 99_998), (2, 1, 99_998), (3, 1, 2)]
+
+
 def test_pair_closures_on_the_paths_for_large_graphs(spark, odd_tables, as_if_large):
     assert_matches_sql(structure.pair_closures(spark, odd_tables), structure.PAIR_CLOSURES_SQL, odd_tables)
 

@@ -1,4 +1,5 @@
 import math
+import random
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
@@ -184,7 +185,7 @@ def test_a_large_basket_is_paired_block_by_block(spark, monkeypatch):
     assert rows(edges) == sorted([*clique(range(18)), (0, 50)])
 
 
-def test_counting_around_the_largest_basket_equals_expanding_it(spark, odd_tables, monkeypatch):
+def test_counting_large_baskets_by_formula_equals_expanding_them(spark, odd_tables, monkeypatch):
     expanded = rows(copurchase_triangles(spark, odd_tables))
     monkeypatch.setattr(baskets, "BASKET_BLOCK_SIZE", 4)
     assert rows(copurchase_triangles(spark, odd_tables)) == expanded
@@ -201,6 +202,35 @@ def test_a_basket_with_a_third_of_the_rows_is_not_expanded(spark):
     assert rows(counted) == [(size + extra, math.comb(size, 2) + 2 * extra, found, found)]
 
 
+def test_overlapping_large_baskets_match_brute_force(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(baskets, "BASKET_BLOCK_SIZE", 4)
+    draw = random.Random(4)
+    contents = [draw.sample(range(-20, 40), size) for size in [20, 15, 12, 9, 5] + [2, 3, 4] * 25]
+    edges = [edge for members in contents for edge in clique(members)]
+    found = brute_force.triangles(edges)
+    runs = sorted(sum(len({(r.a * x + r.b) % 8191 % 2 for x in corners}) == 1 for corners in found) for r in PARAMS.rows)
+    lines = frame(spark, [(basket, member) for basket, members in enumerate(contents) for member in members])
+    assert rows(baskets.cooccurrence_triangles(lines, "u", "v", 2, PARAMS)) == [
+        (len(brute_force.neighbors(edges)), len(brute_force.supports(edges)), len(found), 4 * runs[2])
+    ]
+
+
+def test_three_overlapping_giant_baskets_are_not_expanded(spark):
+    # The baskets form a ring in which each shares 10,000 members with the next.
+    size, shared = 50_000, 10_000
+    lines = spark.range(3 * size).selectExpr(f"id div {size} AS basket", f"(id - basket * {shared}) % 120000 AS member")
+    edges, triangles = (3 * (math.comb(size, k) - math.comb(shared, k)) for k in (2, 3))
+    counted = baskets.cooccurrence_triangles(lines, "basket", "member", 1, PARAMS)
+    assert rows(counted) == [(120_000, edges, triangles + shared**3, triangles + shared**3)]
+
+
+def test_edges_in_no_sample_are_dropped_below_the_first_exchange(spark):
+    edges = spark.range(200).selectExpr("id AS u", "id * 7 % 31 AS v")
+    plan = final_plan(estimates.approx_triangles_by_color(edges, 4, PARAMS))
+    above_the_scan = plan.split("Range (0, 200")[0].rpartition("Exchange")[2]
+    assert "Filter" in above_the_scan.rpartition("Generate")[2] and "8191" in above_the_scan.rpartition("Generate")[2]
+
+
 def test_copurchase_graph_has_the_known_counts(spark, small_tables):
     assert rows(copurchase_triangles(spark, small_tables)) == [(200, 8899, 125_968, 123_088)]
 
