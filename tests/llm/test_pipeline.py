@@ -19,7 +19,7 @@ TEXTS = {
     203: None,
     204: "",
 }
-ROWS = [(doc_id, text, None, ["a", "b", None][doc_id % 3], text and len(text)) for doc_id, text in TEXTS.items()]
+ROWS = [(doc_id, text, None, ["a", "b", None][doc_id % 3], len(text or "")) for doc_id, text in TEXTS.items()]
 REJECTED = {"quality": set(range(100, 130)), "exact_dedup": {0, 203}, "near_dedup": {201}, "decontamination": {202}}
 
 
