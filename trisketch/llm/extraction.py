@@ -16,28 +16,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.llm.corpus import text_bytes
-from trisketch.llm.html_tokens import LAYOUT, Token, tokenize
+from trisketch.llm.html_tokens import Feature, Token, tokenize
 from trisketch.validation import require_positive
 
-Feature = tuple[str, str, str, str]
-
 # A tag that is never part of an article costs as much as this many words that always are.
-TAG_COST = 30.0
+TAG_COST = 100.0
 LEAST_WEIGHT = 0.001
 # A word scores at least this much unless the page itself puts it outside its article.
 LEAST_WORD_WEIGHT = 0.25
 # A feature's share starts from that of its more general form, which counts as so many occurrences.
 PRIOR_OCCURRENCES = 20
 ANY_CLASS = "*"
-
-
-def _prior(kind: str, zone: str, element: str) -> float:
-    """The share of a feature in articles that is assumed before any page has been seen."""
-    if zone != "unmarked":
-        return float(zone == "inside")
-    if kind == "word":
-        return 0.3 if element == "a" else 0.75 if element in LAYOUT else 0.95
-    return {"container": 0.1, "furniture": 0.47}.get(element, 0.9)
+# On unmarked pages, the share in articles that is assumed for a role before any page has been seen.
+PRIORS = {
+    "word": {"a": 0.3, "box": 0.3},
+    "tag": {"container": 0.1, "furniture": 0.3, "box": 0.45, "inset": 0.4, "interruption": 0.5},
+}
+PROSE_PRIOR = 0.95
 
 
 @dataclass(frozen=True)
@@ -47,9 +42,9 @@ class TokenWeights:
     counts: dict[Feature, tuple[int, int]] = field(default_factory=dict)
 
     def weight(self, feature: Feature) -> float:
-        kind, zone, element, _ = feature
-        share = _prior(kind, zone, element)
-        for key in ((kind, zone, element, ANY_CLASS), feature):
+        kind, zone, role, _ = feature
+        share = PRIORS[kind].get(role, PROSE_PRIOR) if zone == "unmarked" else float(zone == "inside")
+        for key in ((kind, zone, role, ANY_CLASS), feature):
             inside, total = self.counts.get(key, (0, 0))
             share = (inside + PRIOR_OCCURRENCES * share) / (total + PRIOR_OCCURRENCES)
         if kind == "tag":
@@ -90,10 +85,10 @@ def fit_token_weights(pages: DataFrame, article: str | None = None, max_features
     column, or where it is null, a page labels itself if it marks its article (``<article>``, ``<main>`` or a class
     such as ``content``). Every page also counts as if it had no such mark, which is what serves unmarked pages.
 
-    Only the ``max_features`` most frequent features are kept. The others weigh as their element does in general.
+    Only the ``max_features`` most frequent features are kept. The others weigh as their role does in general.
     """
     require_positive(max_features=max_features)
-    names = ["kind", "zone", "element", "style"]
+    names = ["kind", "zone", "role", "style"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,7 +104,7 @@ def fit_token_weights(pages: DataFrame, article: str | None = None, max_features
 
     expected = (F.col(article) if article else F.lit(None)).cast("string").alias("article")
     counted = pages.select(text_bytes("html"), expected).mapInArrow(
-        count, "kind STRING, zone STRING, element STRING, style STRING, inside BIGINT, total BIGINT"
+        count, "kind STRING, zone STRING, role STRING, style STRING, inside BIGINT, total BIGINT"
     )
     frequent = (
         counted.withColumn("zone", F.explode(F.array_distinct(F.array("zone", F.lit("unmarked")))))

@@ -14,34 +14,34 @@ from typing import NamedTuple
 RAW_TEXT = "script|style|title|textarea|noscript|template|iframe|noembed|noframes"
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+CELLS = ("td", "th")
+TABLE_PARTS = frozenset([*CELLS, *"table tbody tfoot thead tr".split()])
 # Blocks of running text, and blocks that arrange a page. Any other element is inline.
-PROSE = HEADINGS | frozenset(
-    "blockquote br caption dd dl dt figcaption figure hr li ol p pre table tbody td tfoot th thead tr ul".split()
-)
+PROSE = HEADINGS | frozenset("blockquote br caption dd dl dt figcaption figure hr li ol p pre ul".split())
 LAYOUT = frozenset(
     "address article aside body center details dialog div fieldset footer form header hgroup html legend main menu nav "
     "section summary".split()
 )
-BLOCKS = PROSE | LAYOUT
+BLOCKS = PROSE | TABLE_PARTS | LAYOUT
 # A start tag ends these elements if one of them is the innermost open block.
-ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": CELLS, "th": CELLS, "tr": (*CELLS, "tr")}
 # Elements, and words of a class, id or role, by which a page marks what is not its article.
 FURNITURE = frozenset("aside audio button dialog footer form header label menu nav select svg video".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs "
-    "comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus "
-    "foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe "
-    "toolbar topbar widget".split()
+    "ad ads adsbygoogle adv advert advertisement advertising adverts alert alertdialog aside banner breadcrumb "
+    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies copyright crumbs dialog "
+    "discussion disqus foot footer ftr gdpr hdr header legal masthead menu menubar modal nav navbar navigation "
+    "newsletter notice notices pager pagination popup promo recommended related replies reply respond responses share "
+    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar topnav widget".split()
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 # A class with one of these describes a surrounding layout, as in "has-sidebar" or "content-sidebar-wrap".
-STATE_WORDS = frozenset("has layout no with without".split())
-WRAPPER_WORDS = frozenset("wrap wrapper".split())
-# Marks of the article, the most telling first. One counts if it holds a headline or this share of the words.
+STATE_WORDS = frozenset("has no with without".split())
+WRAPPER_WORDS = frozenset("layout wrap wrapper".split())
+# Marks of the article. The first that holds the headline and more counts, or else the first with this share of the words.
 MARKS = ("article", "main", "content")
 LEAST_MARKED_SHARE = 0.25
-# A block other than a paragraph, a heading or a cell is a menu if this share of it is links.
+# A block is a menu if this share of it is links, unless it is a paragraph, a heading, or a cell within the article.
 MENU_LINK_SHARE = 0.75
 
 MARKUP = re.compile(
@@ -53,41 +53,40 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+WORD_CHARACTER = re.compile(r"\w")
 # No code point has so many digits, and Python refuses to convert very long numbers.
 LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
+Feature = tuple[str, str, str, str]
+
 
 class Token(NamedTuple):
     """A tag, a dropped element, or a block with its ``text``. ``features`` are counted once per tag or word.
 
-    A feature is ``(kind, zone, element, class)``. The kind is ``word`` or ``tag``. The zone is ``inside`` or
-    ``outside`` of the page's marked article, or ``unmarked`` if it has none.
+    A feature is ``(kind, zone, role, class)``. The kind is ``word`` or ``tag``. The zone is ``inside`` or
+    ``outside`` of the page's marked article, or ``unmarked`` if it has none. For the role, see ``_Element.role``.
     """
 
-    features: list[tuple[tuple[str, str, str, str], int]]
+    features: list[tuple[Feature, int]]
     text: str = ""
 
 
 class _Element:
-    """An open element, with what it inherits from those around it."""
+    """An element, with what it inherits from those around it and what was found within it."""
+
+    # Whether words stand directly in it, or anywhere below it, and whether paragraphs are among its children.
+    has_text = holds_text = has_paragraphs = False
+    is_layout_table = in_link = False
+    marks: frozenset[str] = frozenset()
+    dropped_as = style = ""
 
     def __init__(self, name: str = "html", attributes: str = "", parent: _Element | None = None) -> None:
-        self.name, self.parent, self.has_text, self.holds_text = name, parent, False, False
+        self.name, self.parent = name, parent
         self.block = self if name in BLOCKS else parent.block
-        self.in_link = name == "a" and "href" in attributes.lower() or bool(parent and parent.in_link)
-        self.marks, self.dropped_as, self.style = (parent.marks, parent.dropped_as, parent.style) if parent else ((), "", "")
-        hint = self._read(attributes) if attributes.strip() else ""
-        if name == "main" or hint == "main":
-            self.marks, self.dropped_as = (*self.marks, "main"), ""
-        elif hint in ("furniture", "header") or name in FURNITURE or name == "article" and "article" in self.marks:
-            if self.dropped_as in ("", "form", "header"):
-                self.dropped_as = hint if hint in ("furniture", "header") else name
-        elif name == "article" or hint == "content":
-            self.marks = (*self.marks, "article" if name == "article" else "content")
-            # Some frameworks wrap the whole page in a form.
-            self.dropped_as = "" if self.dropped_as == "form" else self.dropped_as
-        elif name in HEADINGS and self.dropped_as == "header" and self.marks:
-            self.dropped_as = ""
+        if parent:
+            self.marks, self.dropped_as, self.style = parent.marks, parent.dropped_as, parent.style
+            self.in_link = parent.in_link or name == "a" and "href" in attributes.lower()
+        self._classify(self._read(attributes) if attributes.strip() else "")
 
     def _read(self, attributes: str) -> str:
         """Note the element's class, and return what its attributes say it is."""
@@ -108,10 +107,39 @@ class _Element:
                 continue
             if furniture := words & FURNITURE_WORDS:
                 return "header" if furniture == {"header"} else "furniture"
-            if words & CONTENT_WORDS and self.name in LAYOUT:
+            if words & CONTENT_WORDS and (self.name in LAYOUT or self.name in CELLS):
                 hint = "content"
         return hint
 
+    def _classify(self, hint: str) -> None:
+        # An article within an article is a comment on it.
+        is_furniture = self.name in FURNITURE or self.name == "article" and "article" in self.marks
+        if "main" in (self.name, hint):
+            self.marks, self.dropped_as = self.marks | {"main"}, ""
+        elif is_furniture or hint in ("furniture", "header"):
+            if self.dropped_as in ("", "form", "header"):
+                self.dropped_as = hint if hint in ("furniture", "header") else self.name
+        elif self.name == "article" or hint == "content":
+            self.marks |= {"article" if self.name == "article" else "content"}
+            # Some frameworks wrap the whole page in a form.
+            self.dropped_as = "" if self.dropped_as == "form" else self.dropped_as
+        elif self.name in HEADINGS and self.dropped_as == "header" and self.marks:
+            self.dropped_as = ""
+
+    def role(self, main_block: str) -> str:
+        """A block's name, except for those that arrange the page.
+
+        Such a block is an ``inset`` if it stands among paragraphs, and otherwise a ``container`` of further blocks,
+        or a ``box`` if it has words of its own although most of the page's stand in other elements.
+        """
+        if self.name not in LAYOUT and not self.is_layout_table or self.has_text and self.name == main_block:
+            return self.name
+        return "box" if self.has_text else "inset" if self.is_among_paragraphs else "container"
+
+    @property
+    def is_among_paragraphs(self) -> bool:
+        return self.parent is not None and self.parent.block.has_paragraphs
+
 
 def _events(page: str) -> list[tuple[_Element, str | None]]:
     """In page order: an element with None for each of its tags, or with a piece of text that stands in it."""
@@ -127,7 +155,7 @@ def _events(page: str) -> list[tuple[_Element, str | None]]:
 
     for match in MARKUP.finditer(page):
         if match.start() > position:
-            events.append((stack[-1], page[position : match.start()]))
+            events.append((stack[-1], _decode(page[position : match.start()])))
         position = match.end()
         _, is_end, name, attributes = match.groups()
         if not name or (name := name.lower()) == "html":
@@ -149,61 +177,87 @@ def _events(page: str) -> list[tuple[_Element, str | None]]:
         if name not in VOID and (name == "a" or not attributes.endswith("/")):
             stack.append(element)
             open_names[name] += 1
-    return [*events, (stack[-1], page[position:]), (stack[0], None)]
+    return [*events, (stack[-1], _decode(page[position:])), (stack[0], None)]
 
 
 def _decode(text: str) -> str:
     return html.unescape(LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
+def _survey(pieces: list[tuple[_Element, int]]) -> str:
+    """Tell the elements where words stand, and return the name of the block that holds most of them."""
+    words_by_block = Counter()
+    for element, words in pieces:
+        block = element.block
+        block.has_text = True
+        words_by_block[block.name] += 0 if element.in_link else words
+        if block.name in ("p", "h1"):
+            around = block.parent.block
+            around.has_paragraphs |= block.name == "p"
+            while around.name in TABLE_PARTS and not around.is_layout_table:
+                around.is_layout_table, around = True, around.parent.block
+        while element and not element.holds_text:
+            element.holds_text, element = True, element.parent
+    for element, _ in pieces:
+        if element.block.name in CELLS:
+            element.block.is_layout_table |= element.block.parent.block.is_layout_table
+    return max(words_by_block, key=words_by_block.get, default="")
+
+
 def _article_mark(pieces: list[tuple[_Element, int]]) -> str | None:
-    total = sum(words for element, words in pieces if not element.in_link)
+    prose = [(element, words) for element, words in pieces if not element.in_link]
+    least, large_enough = LEAST_MARKED_SHARE * sum(words for _, words in prose), None
     for mark in MARKS:
-        marked = [(element, words) for element, words in pieces if mark in element.marks and not element.in_link]
-        has_headline = any(element.block.name == "h1" for element, _ in marked)
-        if has_headline or marked and sum(words for _, words in marked) >= LEAST_MARKED_SHARE * total:
+        marked = [(element.block.name, words) for element, words in prose if mark in element.marks]
+        if {name for name, _ in marked} > {"h1"}:
             return mark
-    return None
+        if marked and sum(words for _, words in marked) >= least:
+            large_enough = large_enough or mark
+    return large_enough
 
 
 def tokenize(page: str) -> list[Token]:
-    """The page's tokens. What it marks as furniture, and blocks of links, become one tag each and lose their text."""
-    events = [(element, text and _decode(text)) for element, text in _events(page)]
+    """The page's tokens. What it marks as furniture, and blocks of links, become tags and lose their text."""
+    events = _events(page)
     sizes = [len(text.split()) if text and not element.dropped_as else 0 for element, text in events]
     pieces = [(element, words) for (element, _), words in zip(events, sizes) if words]
-    mark = _article_mark(pieces)
-    for element, _ in pieces:
-        element.block.has_text = True
-        while element and not element.holds_text:
-            element.holds_text, element = True, element.parent
+    main_block, mark = _survey(pieces), _article_mark(pieces)
+
+    def zone(element: _Element) -> str:
+        return "unmarked" if mark is None else "inside" if mark in element.marks else "outside"
 
-    def feature(kind: str, element: _Element, name: str, place: _Element | None = None) -> tuple[str, str, str, str]:
-        zone = "unmarked" if mark is None else "inside" if mark in (place or element).marks else "outside"
-        return kind, zone, name, element.style
+    def tag(element: _Element, role: str) -> tuple[Feature, int]:
+        return ("tag", zone(element.parent or element), role, element.style), 1
 
-    tokens, features, texts, block = [], [], [], None
+    def dropped(element: _Element) -> Token:
+        return Token([tag(element, "interruption" if element.is_among_paragraphs else "furniture")])
+
+    def block_token(content: list[tuple[_Element, str | None, int]]) -> Token:
+        block = next(element.block for element, _, words in content if words)
+        role, features, linked, unlinked = block.role(main_block), [], 0, 0
+        for element, text, words in content:
+            if text is None:
+                features.append(tag(element, "inline"))
+            elif words:
+                features.append((("word", zone(element), "a" if element.in_link else role, element.style), words))
+                linked += words * element.in_link
+                unlinked += words * bool(not element.in_link and WORD_CHARACTER.search(text))
+        may_be_links = block.name == "p" or block.name in HEADINGS or block.name in CELLS and zone(block) == "inside"
+        if linked and linked >= MENU_LINK_SHARE * (linked + unlinked) and not may_be_links:
+            return dropped(block)
+        return Token(features, " ".join("".join(text or "" for _, text, _ in content).split()))
+
+    tokens, content = [], []
     for (element, text), words in zip(events, sizes):
-        if text is not None:
-            if not element.dropped_as:
-                texts.append(text)
-            if words:
-                block = element.block
-                features.append((feature("word", element, "a" if element.in_link else block.name), words))
-        elif element.name not in BLOCKS:
-            if element.holds_text:
-                features.append((feature("tag", element, "inline"), 1))
-        else:
-            if block:
-                counts = [(name == "a", count) for (kind, _, name, _), count in features if kind == "word"]
-                share = sum(count for linked, count in counts if linked) / sum(count for _, count in counts)
-                is_menu = share >= MENU_LINK_SHARE and block.name not in ("p", "td", *HEADINGS)
-                menu = Token([(feature("tag", block, "furniture"), 1)])
-                tokens.append(menu if is_menu else Token(features, " ".join("".join(texts).split())))
-            features, texts, block = [], [], None
-            if element.holds_text:
-                is_container = element.name in LAYOUT and not element.has_text
-                name = "container" if is_container else element.name
-                tokens.append(Token([(feature("tag", element, name, element.parent), 1)]))
-            elif element.dropped_as and not element.parent.dropped_as:
-                tokens.append(Token([(feature("tag", element, "furniture"), 1)]))
+        if text is not None or element.name not in BLOCKS:
+            if not element.dropped_as and (text or element.holds_text):
+                content.append((element, text, words))
+            continue
+        if any(words for _, _, words in content):
+            tokens.append(block_token(content))
+        content = []
+        if element.holds_text:
+            tokens.append(Token([tag(element, element.role(main_block))]))
+        elif element.dropped_as and not element.parent.dropped_as:
+            tokens.append(dropped(element))
     return tokens
