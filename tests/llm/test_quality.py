@@ -35,6 +35,15 @@ def test_graded_preferences_rank_unseen_documents_and_the_cut_is_their_exact_qua
         assert all(0 <= score <= 1 and kept == (score >= 0.3) for _, score, kept in judged.values())
 
 
+def test_noisy_labels_that_depend_on_the_wording_alone_are_learned(spark):
+    rng = np.random.default_rng(1)
+    texts = {i: prose(i, 150) + " w17é w23é w31é" * 3 * (i % 2) for i in range(1200)}
+    labels = [(i, int(i % 2 != (rng.random() < 0.15))) for i in range(800)]
+    judged = by_id(queries.judge_quality(documents(spark, texts), frame(spark, labels, LABELS)))
+    poor, good = (np.array([judged[i][1] for i in range(800 + odd, 1200, 2)]) for odd in (0, 1))
+    assert (good[:, None] > poor).mean() > 0.95
+
+
 def test_the_sample_of_preferences_is_bounded_and_ignores_the_partitioning(spark):
     labels = spark.range(5000).selectExpr("id AS doc_id", "int(id % 10 > 0) AS label")
     pairs = rows(preferences_from_labels(labels, max_labels=100, pairs=300))

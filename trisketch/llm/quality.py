@@ -8,6 +8,7 @@ Strengths and their quantile are then taken over all documents.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Callable
 
 import numpy as np
@@ -22,6 +23,10 @@ from trisketch.plans.scratch import materialize
 from trisketch.validation import require_positive
 
 NEWTON_STEPS = 25
+# The ridge penalty is lowered along this list for as long as that helps on a quarter of the sample kept aside.
+RIDGES = (1e-1, 1e-2, 1e-3, 1e-4)
+# With fewer winners or losers than this aside, the choice would be chance, and the default applies.
+LEAST_ASIDE, DEFAULT_RIDGE = 8, 1e-3
 # Strengths are whole multiples of 1 / STRENGTH_UNITS within a bound, so that their exact histogram is small.
 STRENGTH_UNITS = 1024
 MAX_STRENGTH = 64
@@ -98,6 +103,20 @@ def fit_bradley_terry(features: np.ndarray, better: np.ndarray, worse: np.ndarra
     return weights
 
 
+def _best_ridge(features: np.ndarray, better: np.ndarray, worse: np.ndarray, aside: np.ndarray) -> float:
+    """Noisy preferences need a strong penalty and clean ones a weak one. The documents set ``aside`` decide."""
+    tested = aside[better] | aside[worse]
+    if tested.all() or min(aside[np.unique(side)].sum() for side in (better, worse)) < LEAST_ASIDE:
+        return DEFAULT_RIDGE
+    best, least_loss = DEFAULT_RIDGE, np.inf
+    for ridge in RIDGES:
+        strengths = features @ fit_bradley_terry(features, better[~tested], worse[~tested], ridge)
+        if (loss := np.logaddexp(0, strengths[worse[tested]] - strengths[better[tested]]).mean()) >= least_loss:
+            break
+        best, least_loss = ridge, loss
+    return best
+
+
 def _intercept(levels: np.ndarray, labelled: np.ndarray, good: int) -> float:
     """The shift that turns strengths into log odds of label 1: it makes the expected number of them the true one."""
     low, high = -2.0 * MAX_STRENGTH, 2.0 * MAX_STRENGTH
@@ -119,18 +138,11 @@ class QualityRanking:
     """
 
     def __init__(
-        self,
-        docs: DataFrame,
-        preferences: DataFrame,
-        max_pairs: int = 40_000,
-        max_documents: int = 20_000,
-        ridge: float = 1e-4,
+        self, docs: DataFrame, preferences: DataFrame, max_pairs: int = 40_000, max_documents: int = 20_000
     ) -> None:
         require_positive(max_pairs=max_pairs, max_documents=max_documents)
-        if ridge <= 0:
-            raise ValueError(f"ridge must be positive, got {ridge!r}")
         texts = Corpus.of(docs.select("doc_id", "text")).frame
-        self.weights = weights = self._fit(texts, preferences, max_pairs, max_documents, ridge)
+        self.weights = weights = self._fit(texts, preferences, max_pairs, max_documents)
 
         def strengths(features: np.ndarray) -> pa.Array:
             exact = np.clip((features * weights[1:]).sum(axis=1) + weights[0], -MAX_STRENGTH, MAX_STRENGTH)
@@ -139,7 +151,7 @@ class QualityRanking:
         self.strengths = materialize(_per_text(texts, "strength DOUBLE", strengths), "strengths")
 
     @staticmethod
-    def _fit(texts: DataFrame, preferences: DataFrame, max_pairs: int, max_documents: int, ridge: float) -> np.ndarray:
+    def _fit(texts: DataFrame, preferences: DataFrame, max_pairs: int, max_documents: int) -> np.ndarray:
         """A constant that centres the sample's strengths, followed by the features' weights."""
         stated = preferences.select("better", "worse").where("better <> worse")
         pairs, named = [], set()
@@ -160,11 +172,12 @@ class QualityRanking:
             return np.zeros(1 + FEATURES)
 
         features = np.asarray(sample["features"].combine_chunks().flatten(), np.float64).reshape(-1, FEATURES)
+        aside = np.array([zlib.crc32(row) % 4 == 0 for row in features])
         centre, scale = features.mean(axis=0), np.ones(FEATURES)
         scale[:SHAPE_FEATURES] = np.maximum(features[:, :SHAPE_FEATURES].std(axis=0), 0.05)
         features -= centre
         features /= scale
-        weights = fit_bradley_terry(features, better, worse, ridge) / scale
+        weights = fit_bradley_terry(features, better, worse, _best_ridge(features, better, worse, aside)) / scale
         return np.append(-centre @ weights, weights)
 
     def poor_share(self, labels: DataFrame, probability: float = 0.5) -> float:
