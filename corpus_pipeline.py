@@ -26,7 +26,7 @@ def _without(spark: SparkSession, docs: DataFrame, find_rejected: Callable[[], D
     """Drop the rejected documents. Only their ids are kept of the operator's work, and broadcast if they are few."""
     rejected = Scratch.outcome(spark, "rejected-documents", lambda: find_rejected().select("doc_id"))
     kept = lookup(Corpus.of(docs).frame, rejected.frame, ["doc_id"], rejected.rows, "left_anti", lambda: None)
-    return kept.to(docs.schema)
+    return kept.select(*(f"`{name.replace('`', '``')}`" for name in docs.columns))
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
