@@ -44,14 +44,16 @@ def test_matches_brute_force_whether_or_not_the_benchmark_is_split(spark, max_wi
     def text(words):
         return "".join(rng.choice(["a", "B", "ab", "é"]) + rng.choice([" ", ", ", "\n"]) for _ in range(words))
 
-    texts, items = {i: text(rng.randrange(30)) for i in range(150)}, [(i % 12, text(rng.randrange(2, 9))) for i in range(15)]
+    texts = {i: text(rng.randrange(30)) for i in range(150)}
+    items = [(i % 12, text(rng.randrange(2, 9))) for i in range(15)]
     found = find_contamination(documents(spark, texts), frame(spark, items, ITEMS), 4, ["text"], max_window_bytes)
     assert hits(found) == brute_force(texts, items, 4)
 
 
 def test_spans_point_into_the_original_text_and_cover_questions_and_answers(spark):
     text = "😀 Été: WHAT  is, the\ncapital? Somewhat is the capital... It's Zürich!"
-    benchmark = frame(spark, [("q1", "What is the capital", "it s Zürich")], "item_id STRING, ask STRING, answer STRING")
+    item = ("q1", "What is the capital", "it s Zürich")
+    benchmark = frame(spark, [item], "item_id STRING, ask STRING, answer STRING")
     found = find_contamination(documents(spark, {1: text}), benchmark, fields=["ask", "answer"])
     assert "Exchange" not in final_plan(found)
     (row,) = found.collect()

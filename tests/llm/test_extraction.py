@@ -22,7 +22,8 @@ LAYOUTS = {
     "form": "<form id=page><div>{0}</div><article>{body}</article><div>{1}<button>Send</button></div></form>",
     "bare": f"""<div><div><ul>{MENU}</ul></div><div><p>{{0}}</div></div><div><div>{{body}}</div></div>
         <div><div><p>{{1}}</div><div><p>{{2}}</div></div><div><a href=/about>About</a> <a href=/jobs>Jobs</a></div>""",
-    "flat": "<div><a href=/>Home</a> | <a href=/n>News</a> | <a href=/s>Shop</a></div><div>{0}</div>{body}<div>{1}</div>",
+    "flat": """<div><a href=/>Home</a> | <a href=/n>News</a> | <a href=/s>Shop</a></div>
+        <div>{0}</div>{body}<div>{1}</div>""",
     "table": """<table><tr><td colspan=3><b>Site</b><tr><td><a href=/a>One</a><br><a href=/b>Two</a><td>{body}
         <td>{0}<tr><td><p>{1}<p>{2}</table>""",
 }
@@ -99,6 +100,7 @@ def test_no_rows(spark):
 def test_report_has_the_blocks_of_each_article_element(spark, small_tables):
     report = by_id(queries.main_texts(spark, small_tables))
     for page_id, page in stored(small_tables, "pages", "page_id", "html").items():
-        blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1].replace("<b>", ""))
+        article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+        blocks = re.split("</?(?:p|h1|br)>", article.replace("<b>", ""))
         text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
         assert report[page_id][1:] == (text, len(text))

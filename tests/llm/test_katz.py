@@ -87,7 +87,8 @@ def test_every_distribution_sums_to_one(spark):
     reference = BruteForce(training.values(), 2)
     stop = {word: reference.probability((word,), END) for word in candidates}
     times = dict.fromkeys(words, 1) | {"unknown": model.smoothing.unseen_words}
-    assert chance[""] + sum(times[word] * chance[word] / stop[word] for word in candidates) == pytest.approx(1, abs=1e-11)
+    begin = sum(times[word] * chance[word] / stop[word] for word in candidates)
+    assert chance[""] + begin == pytest.approx(1, abs=1e-11)
     for history in histories:
         go_on = sum(times[word] * chance[f"{history} {word}"] / stop[word] for word in candidates)
         assert stop[history] + go_on / (chance[history] / stop[history]) == pytest.approx(1, abs=1e-11)

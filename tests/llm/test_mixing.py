@@ -47,7 +47,8 @@ def test_the_excess_is_shared_until_no_source_is_above_its_cap(spark):
 
 
 def test_the_sample_follows_the_seed_alone_and_meets_the_target(spark):
-    sizes, weights = spark.range(4000).selectExpr("id doc_id", "'a' source", "10 size"), frame(spark, [("a", 1)], WEIGHTS)
+    sizes = spark.range(4000).selectExpr("id AS doc_id", "'a' AS source", "10 AS size")
+    weights = frame(spark, [("a", 1)], WEIGHTS)
     first, again, other = (
         by_id(plan_mix(sizes.repartition(tasks), weights, 2.25, 4, seed).select("doc_id", "copies"))
         for tasks, seed in ((1, 5), (6, 5), (1, 6))
@@ -79,7 +80,8 @@ def test_no_rows(spark):
 
 
 def test_report(spark, small_tables):
-    report, texts = queries.source_mix(spark, small_tables).collect(), stored(small_tables, "documents", "doc_id", "text")
+    report = queries.source_mix(spark, small_tables).collect()
+    texts = stored(small_tables, "documents", "doc_id", "text")
     assert {row.doc_id: row.size for row in report} == {i: len(spaced_words(text)) for i, text in texts.items()}
     assert all(row.taken == row.size * row.copies for row in report)
     assert_standard_mix(report)

@@ -22,7 +22,8 @@ def test_the_fit_recovers_the_strengths_behind_noisy_preferences():
     features, truth = rng.normal(size=(400, 3)), np.array([2.0, -1.0, 0.0])
     a, b = rng.integers(400, size=(2, 30_000))
     wins = rng.random(len(a)) < 1 / (1 + np.exp((features[b] - features[a]) @ truth))
-    assert fit_bradley_terry(features, np.where(wins, a, b), np.where(wins, b, a), 1e-6) == pytest.approx(truth, abs=0.06)
+    fitted = fit_bradley_terry(features, np.where(wins, a, b), np.where(wins, b, a), 1e-6)
+    assert fitted == pytest.approx(truth, abs=0.06)
 
 
 def test_graded_preferences_rank_unseen_documents_and_the_cut_is_their_exact_quantile(spark):
@@ -80,4 +81,4 @@ def test_report_is_accurate_on_held_out_labels_and_never_reads_them(spark, data_
 
     flipped = frame(spark, [(doc_id, label ^ report[doc_id][0]) for doc_id, label in labels.items()], LABELS)
     again = queries.judge_quality(queries.read_corpus_table(spark, folder, "documents").repartition(3), flipped)
-    assert {doc_id: row[1] for doc_id, row in by_id(again).items()} == {doc_id: row[1] for doc_id, row in report.items()}
+    assert rows(again.select("doc_id", "score")) == sorted((doc_id, row[1]) for doc_id, row in report.items())

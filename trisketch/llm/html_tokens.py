@@ -38,7 +38,7 @@ CONTENT_WORDS = frozenset("article content entry main post story".split())
 # A class with one of these describes a surrounding layout, as in "has-sidebar" or "content-sidebar-wrap".
 STATE_WORDS = frozenset("has no with without".split())
 WRAPPER_WORDS = frozenset("layout wrap wrapper".split())
-# Marks of the article. The first that holds the headline and more counts, or else the first with this share of the words.
+# Marks of the article. The first that holds the headline and more counts, or else the first with enough of the words.
 MARKS = ("article", "main", "content")
 LEAST_MARKED_SHARE = 0.25
 # A block is a menu if this share of it is links, unless it is a paragraph, a heading, or a cell within the article.

@@ -126,7 +126,8 @@ class Scanner:
             "end": end_char,
             "coverage": covered / np.take(self.sizes, template),
         }
-        findings = lists(np.searchsorted(first, words.bounds), pa.StructArray.from_arrays(fields.values(), list(fields)))
+        structs = pa.StructArray.from_arrays(fields.values(), list(fields))
+        findings = lists(np.searchsorted(first, words.bounds), structs)
         return pa.record_batch({"doc_id": texts.rows["doc_id"], "n_words": words.per_text, "findings": findings})
 
 

@@ -52,18 +52,21 @@ def _binary(labels: DataFrame) -> DataFrame:
     return usable.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
 
 
-def preferences_from_labels(labels: DataFrame, max_labels: int = 10_000, pairs: int = 40_000, seed: int = 0) -> DataFrame:
+def preferences_from_labels(
+    labels: DataFrame, max_labels: int = 10_000, pairs: int = 40_000, seed: int = 0
+) -> DataFrame:
     """``better, worse``: up to ``pairs`` random pairs of a document labelled 1 and one labelled 0.
 
     They are drawn among at most ``max_labels`` rows of ``doc_id, label``, half from each class, chosen by a seeded
     hash. If a class is missing, there is no pair.
     """
     require_positive(max_labels=max_labels, pairs=pairs)
-    shuffled = _binary(labels).select("label", F.col("doc_id").cast("bigint"), F.xxhash64(F.lit(seed), "doc_id").alias("draw"))
+    shuffled = _binary(labels).withColumn("draw", F.xxhash64(F.lit(seed), F.col("doc_id").cast("bigint")))
     samples = (shuffled.where(F.col("label") == label).orderBy("draw").limit(max_labels // 2) for label in (1, 0))
     good, bad = (np.array([row.doc_id for row in sample.collect()], np.int64) for sample in samples)
     possible = len(good) * len(bad)
-    better, worse = np.divmod(np.random.default_rng(seed).choice(possible, min(pairs, possible), False), max(len(bad), 1))
+    drawn = np.random.default_rng(seed).choice(possible, min(pairs, possible), replace=False)
+    better, worse = np.divmod(drawn, max(len(bad), 1))
     return labels.sparkSession.createDataFrame(pa.table({"better": good[better], "worse": bad[worse]}))
 
 

@@ -132,7 +132,8 @@ class SuffixSort:
                 kept, _ = distinct(hot[chunk])
                 every_start = np.sort(expand(kept.starts, kept.windows))
                 for starts in np.array_split(every_start, math.ceil(8 * len(every_start) / WINDOWS_PER_CHUNK)):
-                    yield Stretches(starts, np.ones_like(starts), starts, mix(_hash_strings(chunks, starts, self.length)))
+                    fingerprints = mix(_hash_strings(chunks, starts, self.length))
+                    yield Stretches(starts, np.ones_like(starts), starts, fingerprints)
 
         cold = stretches[~is_hot]
         for chunk in cuts(np.maximum(cold.windows, 8), WINDOWS_PER_CHUNK):

@@ -42,7 +42,8 @@ def _find_separators(blocks: DataFrame, separator: int, dtype: np.dtype) -> Data
             for row, block in enumerate(batch.to_pylist()):
                 system, path = locate(block["path"])
                 with system.open_input_file(path) as file:
-                    content = file.read_at((block["end"] - block["first"]) * dtype.itemsize, block["first"] * dtype.itemsize)
+                    file.seek(block["first"] * dtype.itemsize)
+                    content = file.read((block["end"] - block["first"]) * dtype.itemsize)
                 found = block["first"] + np.flatnonzero(np.frombuffer(content, dtype) == separator)
                 yield batch[row : row + 1].append_column("separators", pa.array([found], pa.list_(pa.int64())))
 
@@ -75,7 +76,7 @@ def document_token_counts(files: DataFrame, separator: int, dtype: str = "<u2",
     scanned = materialize(_find_separators(blocks.repartition(tasks, "path", "first"), separator, kind), "separators")
 
     earlier = Window.partitionBy("path").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
-    summaries = scanned.select("path", "first", F.size("separators").alias("n"), F.array_max("separators").alias("last"))
+    summaries = scanned.selectExpr("path", "first", "size(separators) AS n", "array_max(separators) AS last")
     carried = summaries.select(
         "path",
         "first",
@@ -89,7 +90,8 @@ def document_token_counts(files: DataFrame, separator: int, dtype: str = "<u2",
         "bounds", F.when(is_cut_short, F.array_append(bounds, F.col("tokens"))).otherwise(bounds)
     )
     sides = (F.slice("bounds", start, F.size("bounds") - 1).alias(name) for start, name in ((1, "before"), (2, "end")))
-    documents = stitched.select("path", "tokens", "documents_before", F.posexplode(F.arrays_zip(*sides)).alias("i", "at"))
+    each_document = F.posexplode(F.arrays_zip(*sides)).alias("i", "at")
+    documents = stitched.select("path", "tokens", "documents_before", each_document)
     return documents.select(
         "path",
         (F.col("documents_before") + F.col("i")).alias("document"),
