@@ -111,7 +111,8 @@ class Sketch:
 
     def cells(self, item):
         for counters, (_, a, b, sign_a, sign_b) in zip(self.counters, self.hash_rows):
-            yield counters, (a * item + b) % self.prime % self.width, 1 if (sign_a * item + sign_b) % self.prime % 2 else -1
+            sign = 1 if (sign_a * item + sign_b) % self.prime % 2 else -1
+            yield counters, (a * item + b) % self.prime % self.width, sign
 
     def estimate(self, item):
         return median_high(sign * counters[bucket] for counters, bucket, sign in self.cells(item))

@@ -321,7 +321,8 @@ def tables_in_pieces(tmp_path_factory):
 
 @pytest.mark.parametrize(
     "name",
-    [*PER_BATCH, "stream_frequency_job", "stream_until_threshold", "histogram_upsert", "edge_store_upsert", "edge_store_purge"],
+    [*PER_BATCH, "stream_frequency_job", "stream_until_threshold"]
+    + ["histogram_upsert", "edge_store_upsert", "edge_store_purge"],
 )
 def test_queries_over_several_files_commit_several_times(spark, odd_tables, tables_in_pieces, file_by_file, name):
     with scratch_scope(spark) as made:

@@ -208,7 +208,9 @@ def test_overlapping_large_baskets_match_brute_force(spark, as_if_large, monkeyp
     contents = [draw.sample(range(-20, 40), size) for size in [20, 15, 12, 9, 5] + [2, 3, 4] * 25]
     edges = [edge for members in contents for edge in clique(members)]
     found = brute_force.triangles(edges)
-    runs = sorted(sum(len({(r.a * x + r.b) % 8191 % 2 for x in corners}) == 1 for corners in found) for r in PARAMS.rows)
+    runs = sorted(
+        sum(len({(row.a * x + row.b) % 8191 % 2 for x in corners}) == 1 for corners in found) for row in PARAMS.rows
+    )
     lines = frame(spark, [(basket, member) for basket, members in enumerate(contents) for member in members])
     assert rows(baskets.cooccurrence_triangles(lines, "u", "v", 2, PARAMS)) == [
         (len(brute_force.neighbors(edges)), len(brute_force.supports(edges)), len(found), 4 * runs[2])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trisketch.functions.hashing import HashParams
 from trisketch.functions.stats import floor_div, or_zero, pairs_among, total, triples_among, upper_median
 from trisketch.operators.coloring import one_color
-from trisketch.operators.edges import canonical_edges
+from trisketch.operators.edges import canonical_edges, ordered_edges
 from trisketch.operators.graph import CORNERS, Graph
 from trisketch.plans.combine import add_up, count_by, stack
 from trisketch.plans.scratch import Scratch, materialize
@@ -116,7 +116,7 @@ class _Classes:
         sums = (F.sum(F.xxhash64(F.lit(half), "basket").cast("decimal(38,0)")).alias(half) for half in ("x", "y"))
         signed = materialize(members.groupBy("vertex").agg(*sums), "basket-signatures")
         led = with_group_figures(signed, ["x", "y"], F.min("vertex").alias("leader"))
-        led = Scratch.write(led.selectExpr("vertex", "leader", "-1 - monotonically_increasing_id() AS class"), "leaders")
+        led = Scratch.write(led.selectExpr("vertex", "leader", "-1 - monotonically_increasing_id() AS class"), "led")
         leaders = led.frame.where("vertex = leader")
         classed = lookup(led.frame.drop("class"), leaders.drop("vertex"), ["leader"], led.rows)
         self.members = Scratch.write(classed.select("vertex", "class"), "basket-classes")
@@ -148,12 +148,14 @@ class _Classes:
         One weighted graph per sample is searched. Its nodes are the classes and the ends of outside edges. Its
         edges are the complete joins, and bundles of ``n`` outside edges between two classes or a vertex and a class.
         """
-        sizes = Scratch.write(count_by(self._per_sample(self.members.frame, "vertex"), ["sample", "class"], "n"), "sizes")
+        sampled_members = self._per_sample(self.members.frame, "vertex")
+        sizes = Scratch.write(count_by(sampled_members, ["sample", "class"], "n"), "class-sizes")
         present = sizes.frame.toDF("sample", "u", "size_u")
-        joins = lookup(self.joined.frame.join(present, "u"), sizes.frame.toDF("sample", "v", "size_v"), ["sample", "v"], sizes.rows)
+        joins = self.joined.frame.join(present, "u")
+        joins = lookup(joins, sizes.frame.toDF("sample", "v", "size_v"), ["sample", "v"], sizes.rows)
 
         sampled = self._per_sample(outside.edges.where("class_u IS NOT NULL OR class_v IS NOT NULL"), "u", "v")
-        between = sampled.dropna().selectExpr("sample", "least(class_u, class_v) AS u", "greatest(class_u, class_v) AS v")
+        between = ordered_edges(sampled.selectExpr("sample", "class_u AS u", "class_v AS v"))
         spokes = sampled.selectExpr("sample", "stack(2, class_u, v, class_v, u) AS (u, apex)").dropna()
         spokes = outside.join_vertices(spokes, outside.ranks, "apex").selectExpr("sample", "u", "rank AS v")
         bundles = count_by(stack(between, spokes), ["sample", "u", "v"], "n")

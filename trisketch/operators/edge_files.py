@@ -56,7 +56,8 @@ class CheckedDatasets:
 
 def skipped_files(listing: DataFrame) -> DataFrame:
     """``dataset, file_name, line, problem`` for what a ``list_datasets`` listing says was not read."""
-    return listing.dropna().selectExpr("dataset", "skipped AS file_name", "string(NULL) AS line", "'skipped' AS problem")
+    skipped = listing.dropna().withColumnRenamed("skipped", "file_name")
+    return skipped.withColumns({"line": F.lit(None).cast("string"), "problem": F.lit("skipped")})
 
 
 def check_datasets(lines: DataFrame, listing: DataFrame) -> CheckedDatasets:

@@ -132,7 +132,7 @@ class Multigraph:
         return lookup(rows, table.withColumnRenamed("rank", end), [end], self.n_vertices, "inner", self._hub_ranks)
 
     def with_forward_lists(self, rows: DataFrame, end: str, other: str, lists: DataFrame | None = None) -> DataFrame:
-        """Add ``*by`` and the forward list ``ranks`` of the rank in column ``end``. Rows of a hub spread by ``other``."""
+        """Add ``*by`` and the forward list ``ranks`` of the rank in column ``end``. Hubs are spread by ``other``."""
         keyed = (self._rank_lists() if lists is None else lists).withColumnRenamed("rank_a", end)
         size_in_rows = self.n_vertices + self.n_edges // LIST_ENTRIES_PER_ROW
         return salted_join(rows, keyed, [end], size_in_rows, self._hub_ranks(), spread_by=[other])
@@ -159,7 +159,7 @@ class Multigraph:
 
     def closing_ranks(self) -> DataFrame:
         """``*by, rank_a, rank_b, closing``: the higher vertices with which an edge forms a triangle, perhaps none."""
-        return self._met_lists().select(*self.by, "rank_a", "rank_b", F.array_intersect("ranks", "rest").alias("closing"))
+        return self._met_lists().selectExpr(*self.by, "rank_a", "rank_b", "array_intersect(ranks, rest) AS closing")
 
     def ranked_triangles(self) -> DataFrame:
         """``*by, rank_a, rank_b, rank_c``: every triangle once, in terms of ``ranks``."""

@@ -65,7 +65,8 @@ def heavy_item_ranges(
     def add_if_heavy(heavy: Column, outer: Column) -> Column:
         within = F.filter(heavy, lambda inner: inner["lo"].between(outer["lo"], outer["hi"]))
         residual = F.aggregate(within, outer["n_in_range"], lambda left, inner: left - inner["n_residual"])
-        return F.when(is_enough(residual), F.array_append(heavy, outer.withField("n_residual", residual))).otherwise(heavy)
+        extended = F.array_append(heavy, outer.withField("n_residual", residual))
+        return F.when(is_enough(residual), extended).otherwise(heavy)
 
     lo, width = (F.expr(f"shiftleft({value}, level * {BITS_PER_LEVEL})") for value in ("prefix", "1L"))
     bounded = F.struct("level", lo.alias("lo"), (lo + (width - 1)).alias("hi"), "n_in_range")

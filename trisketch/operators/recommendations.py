@@ -35,7 +35,8 @@ def _through_ordinary(graph: Graph, arcs: DataFrame, hub_degree: int) -> DataFra
     paths = graph.degrees.where(F.col("degree") <= hub_degree).agg(F.sum(F.pow("degree", 2))).first()[0]
     tasks = task_count(arcs.sparkSession, int(paths or 0))
     lists = arcs.repartition(tasks, "neighbor").groupBy("neighbor").agg(F.collect_list("vertex").alias("ends"))
-    return lists.selectExpr("explode(ends) AS u", "ends").selectExpr("u", "explode(ends) AS v", "1 AS paths").where("u < v")
+    pairs = lists.selectExpr("explode(ends) AS u", "ends").selectExpr("u", "explode(ends) AS v", "1 AS paths")
+    return pairs.where("u < v")
 
 
 def _by_subsets(vertices: DataFrame, hub_degree: int, k: int) -> DataFrame:

@@ -39,7 +39,8 @@ def exact_triangle_count(edges: DataFrame, colors: int | None = None, params: Ha
     """
     if colors is None:
         return triangle_count(edges)
-    return add_up((), _owned_triangles(Multigraph(edges), colors, params or HashParams.from_seed(1)).select("triangles"))
+    owned = _owned_triangles(Multigraph(edges), colors, params or HashParams.from_seed(1))
+    return add_up((), owned.select("triangles"))
 
 
 def list_triangles(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -103,7 +103,8 @@ def _inherit(passes: list[Scratch], label: Column, kind: str) -> DataFrame:
         if labelled is None:
             nodes = contracted.frame.withColumn("inherited", F.lit(None).cast(kind))
         else:
-            nodes = lookup(contracted.frame.drop("roots"), labelled.toDF("parent", "inherited"), ["parent"], rows, "left")
+            parents = labelled.toDF("parent", "inherited")
+            nodes = lookup(contracted.frame.drop("roots"), parents, ["parent"], rows, "left")
         labelled, rows = nodes.select("node", label), contracted.rows
     return labelled
 

@@ -122,7 +122,7 @@ class _Peeling:
     def _with_changes(self) -> DataFrame:
         groups, columns = self.groups, []
         for name in self.members:
-            table = self.changes.frame.selectExpr(f"member AS {name}", f"struct(level, previous, support) AS new_{name}")
+            table = self.changes.frame.selectExpr(f"member {name}", f"struct(level, previous, support) new_{name}")
             groups = lookup(groups, table, [name], self.changes.rows, "left", lambda: self.hot)
             for figure, otherwise in (("level", "level"), ("previous", "level"), ("support", "support")):
                 columns.append(f"coalesce(new_{name}.{figure}, {otherwise}_{name}) AS {figure}_{name}")
@@ -179,11 +179,11 @@ class _Peeling:
         return fates.where("falls").selectExpr("node AS member", "own", "falls")
 
     def _in_blocks(self) -> DataFrame:
-        """The groups with a new ``block``. Those that only well-supported members rely on carry no cascade, and get none."""
+        """The groups with a new ``block``. Those that only well-supported members rely on need none."""
         is_fragile = f"support_{{0}} <= {len(self.members) + 1} * level_{{0}}"
         positions = Scratch.write(nearby_order(self._links(is_fragile)), "positions")
         owned = self.groups.selectExpr("*", f"get({self._those(f'{self.relies} AND {is_fragile}')}, 0) AS node")
-        placed = lookup(owned.where("node IS NOT NULL"), positions.frame, ["node"], positions.rows, "left", lambda: None)
+        placed = lookup(owned.dropna(subset="node"), positions.frame, ["node"], positions.rows, "left", lambda: None)
         in_order = numbered(Scratch.write(placed, "placed-groups"), [F.col("position"), F.col("node")], "place")
         filed = in_order.withColumn("block", F.expr(f"place div {GROUPS_PER_BLOCK}"))
         return stack(filed, owned.where("node IS NULL").drop("block")).select(*self.groups.columns)

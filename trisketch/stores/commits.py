@@ -108,7 +108,9 @@ def _next_version(commits: Iterable[Commit]) -> int:
 class TableSet:
     """The tables under one root, which are committed together."""
 
-    def __init__(self, spark: SparkSession, root: str, tables: Sequence[Table], retention: float = RETENTION_SECONDS) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, tables: Sequence[Table], retention: float = RETENTION_SECONDS
+    ) -> None:
         """``retention`` is the time in seconds that a read may take while others commit."""
         self.spark = spark
         self.root = str(root)

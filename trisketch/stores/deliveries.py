@@ -84,9 +84,8 @@ class DeliveryStore(ABC):
         known = stack(self._tables.read(APPLIED), deliveries.groupBy("batch_id", "offer").agg(checksum))
         identity = ["batch_id", "checksum"] if self.accepts_parts else ["batch_id"]
         in_turn = Window.partitionBy(*identity).orderBy(F.asc_nulls_first("offer"))
-        judged = known.withColumns(
-            {"fresh": F.row_number().over(in_turn) == 1, "differs": F.first("checksum").over(in_turn) != F.col("checksum")}
-        ).where(F.col("offer").isNotNull())
+        is_first, differs = F.row_number().over(in_turn) == 1, F.first("checksum").over(in_turn) != F.col("checksum")
+        judged = known.withColumns({"fresh": is_first, "differs": differs}).where(F.col("offer").isNotNull())
         with scratch_scope(deliveries.sparkSession):
             conflict = F.min(F.when(F.col("differs"), F.col("batch_id")))
             offers = Scratch.write(judged.where("fresh OR differs"), "offers", conflict=conflict)

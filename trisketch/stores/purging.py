@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trisketch.operators.clustering import vertex_clustering
 from trisketch.operators.edges import canonical_edges, edge_ends
-from trisketch.operators.graph import CORNERS, Graph
+from trisketch.operators.graph import Graph
 from trisketch.plans.combine import add_up, count_by
 from trisketch.plans.scratch import Scratch, scratch_scope
 from trisketch.plans.skew import lookup
@@ -51,7 +51,8 @@ class PurgeableGraph:
                 return
             marked = edges
             for end in ("u", "v"):
-                marked = lookup(marked, gone.frame.selectExpr(f"vertex {end}", f"true gone_{end}"), [end], gone.rows, "left")
+                flags = gone.frame.selectExpr(f"vertex AS {end}", f"true AS gone_{end}")
+                marked = lookup(marked, flags, [end], gone.rows, "left")
             marked = marked.selectExpr("u", "v", "coalesce(gone_u, gone_v, false) AS label")
             touched = Scratch.write(count_by(edge_ends(marked.where("label")), ["vertex"], "edges"), "touched-vertices")
 
@@ -64,7 +65,7 @@ class PurgeableGraph:
                 vertices,
                 gone.frame.selectExpr("vertex", "1 AS is_gone"),
                 touched.frame.selectExpr("vertex", "-edges AS degree", "edges AS lost_edges"),
-                broken.select(F.explode(F.array(*CORNERS)).alias("vertex")).selectExpr("*", "-1 triangles", "1 lost_triangles"),
+                broken.selectExpr("explode(array(a, b, c)) AS vertex", "-1 AS triangles", "1 AS lost_triangles"),
             )
             with self._tables.commit(replace=True) as commit:
                 commit.write(EDGES, marked.where("NOT label"))

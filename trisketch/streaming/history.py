@@ -38,7 +38,7 @@ COUNTS = Table(
 
 @dataclass(frozen=True)
 class Span:
-    """The batches to publish, ``first`` to ``last``, with their ``COUNTS`` and the ``item, freq`` that just ``arrived``."""
+    """The batches to publish, ``first`` to ``last``, with their ``COUNTS`` and the counts that just ``arrived``."""
 
     first: int
     last: int
@@ -47,7 +47,7 @@ class Span:
 
 
 def _count_back(recent: DataFrame, totals: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Add ``so_far`` to the latest batches: a key's greatest ``total``, less its ``value`` in the batches after the row's.
+    """Add ``so_far`` to the latest batches: a key's greatest ``total``, less its ``value`` in the later batches.
 
     The inputs are pre-aggregated, so even the hottest key has only a row or two per batch.
     """
@@ -71,7 +71,8 @@ class PerBatchJob(StreamJob):
     def absorb(self, batch: DataFrame, commit: Commit) -> None:
         batch_id = F.when(F.col("total").isNull(), F.col("batch_id")).alias("batch_id")
         summed_up = with_batch_id(batch, commit).groupBy(batch_id, "item").sum("freq", "total")
-        written = Scratch.write(summed_up.toDF("batch_id", "item", "freq", "total"), "arrivals", first=F.min("batch_id"))
+        summed_up = summed_up.toDF("batch_id", "item", "freq", "total")
+        written = Scratch.write(summed_up, "arrivals", first=F.min("batch_id"))
         if not written.rows:
             return
         arrived, first = written.frame.where("total IS NULL").drop("total"), written.metrics["first"]

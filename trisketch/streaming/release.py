@@ -59,7 +59,7 @@ def _of_batches(messages: DataFrame, batches: Written) -> DataFrame:
 
 
 class BatchRelease(StreamJob):
-    """Holds back ``feed, msg_id, sent_at, item, batch_id`` rows until their batch and its feed's earlier ones are whole.
+    """Holds back ``feed, msg_id, sent_at, item, batch_id`` rows until their batch and the earlier ones are whole.
 
     ``manifests`` has one row of ``feed, sent_start, n_messages`` per sent batch. Within a batch, rows with the same
     ``msg_id`` are one message, which arrived in the least of their ``batch_id``. Rows without ``sent_at`` are ignored.
