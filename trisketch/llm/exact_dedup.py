@@ -61,8 +61,14 @@ def _name(pieces: DataFrame, value: Sequence[str], value_bytes: int) -> DataFram
 def _blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
     """``doc_id, pieces, position, block, text_sha256``. The digest rides on a text's first block."""
     pieces = F.greatest(F.ceil(F.length("text") / block_bytes), F.lit(1)).cast("int")
-    cut = F.transform(F.sequence(F.lit(0), pieces - 1), lambda i: F.substring("text", i * block_bytes + 1, block_bytes))
-    described = texts.select("doc_id", pieces.alias("pieces"), F.sha2("text", 256).alias("digest"), cut.alias("blocks"))
+
+    def cut(text: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)), F.lit(block_bytes))
+        return F.transform(starts, lambda start: F.substring(text, start, block_bytes))
+
+    # As a lambda's variable, the text is read from its row once. As a column, it would be copied for every block.
+    all_blocks = F.transform(F.array("text"), cut)[0].alias("blocks")
+    described = texts.select("doc_id", pieces.alias("pieces"), F.sha2("text", 256).alias("digest"), all_blocks)
     blocks = described.select("doc_id", "pieces", "digest", F.posexplode_outer("blocks").alias("position", "block"))
     return blocks.withColumn("text_sha256", F.when(F.col("position") == 0, F.col("digest"))).drop("digest")
 
