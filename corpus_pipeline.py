@@ -7,6 +7,7 @@ unchanged, whatever their names; only the last stage adds one, ``epoch``.
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 from functools import partial
 
@@ -18,8 +19,9 @@ from trisketch.llm.exact_dedup import exact_duplicates
 from trisketch.llm.jaccard import JaccardJoin
 from trisketch.llm.mixing import apply_mix
 from trisketch.llm.queries import judge_quality, read_corpus_table, standard_mix
-from trisketch.plans.scratch import Scratch
+from trisketch.plans.scratch import Scratch, scratch_scope
 from trisketch.plans.skew import lookup
+from trisketch.session import build_session
 
 
 def _without(spark: SparkSession, docs: DataFrame, find_rejected: Callable[[], DataFrame]) -> DataFrame:
@@ -76,3 +78,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         docs, previous = written.frame, written
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder that holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the mixed corpus")
+    args = parser.parse_args()
+    spark = build_session("trisketch corpus pipeline")
+    with scratch_scope(spark):
+        run(spark, args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
