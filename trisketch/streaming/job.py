@@ -5,8 +5,6 @@ from __future__ import annotations
 import threading
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trisketch.plans.scratch import scratch_scope
+from trisketch.session import session_defaults
 from trisketch.sources.files import Files, join_path
 from trisketch.stores.commits import Commit, Table, TableSet
 
@@ -34,19 +33,6 @@ READ_WHAT_IS_THERE = {"availableNow": True}
 _starting = threading.Lock()
 
 
-@contextmanager
-def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for a query that starts inside the block."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)
-
-
 def with_batch_id(batch: DataFrame, commit: Commit) -> DataFrame:
     """Give the rows whose source does not number its batches the number of their micro-batch."""
     return batch.withColumn("batch_id", F.coalesce("batch_id", F.lit(commit.last)))
@@ -112,7 +98,7 @@ class StreamJob(ABC):
         """Start in the background. Without a ``trigger`` the query ends when it has read what is there."""
         self.store.pin_settings(self._settings)
         planned = self.plan(stream)
-        with _starting, _session_defaults(stream.sparkSession, LARGE_STATE_SETTINGS if self.large_state else {}):
+        with _starting, session_defaults(stream.sparkSession, LARGE_STATE_SETTINGS if self.large_state else {}):
             return (
                 planned.writeStream.outputMode(self.output_mode)
                 .foreachBatch(self._on_micro_batch)
