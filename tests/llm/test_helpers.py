@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tests.helpers import MAX_ID, MIN_ID, frame, rows
 from tests.llm.samples import plain_words, spaced_words
 from trisketch.llm.corpus import Corpus
-from trisketch.llm.gram_tables import add_up
+from trisketch.llm.gram_tables import Keys
 from trisketch.llm.packets import pack, unpack
 from trisketch.llm.suffix_automaton import SuffixAutomaton
 from trisketch.llm.suffix_merge import front_code, front_decode, merge_runs, shared_prefixes
@@ -59,8 +59,8 @@ def test_packets_round_trip(groups):
 
 def test_wide_keys_are_grouped_exactly():
     keys = np.array([[2**40, 2**40, 1], [0, 2**40, 1], [2**40, 2**40, 1], [2**40, 0, 2**40]])
-    distinct, sums = add_up(keys, np.ones((4, 1), np.int64))
-    assert (distinct.tolist(), sums.ravel().tolist()) == (keys[[1, 3, 0]].tolist(), [1, 1, 2])
+    distinct, numbers = Keys.of(keys)
+    assert (distinct.tolist(), numbers.tolist()) == (keys[[1, 3, 0]].tolist(), [2, 0, 2, 1])
 
 
 @patient

@@ -7,8 +7,11 @@ n-gram is, it costs its shard one record per block.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,7 @@ from trisketch.llm.text import mix
 from trisketch.plans.combine import stack
 
 SHARDS = "shard BIGINT, packet BINARY"
-MESSAGES = "block BIGINT, source BIGINT, shard BIGINT, packet BINARY"
+MESSAGES = "block BIGINT, shard BIGINT, packet BINARY"
 
 
 def _codes(keys: np.ndarray) -> np.ndarray:
@@ -36,18 +39,37 @@ def _codes(keys: np.ndarray) -> np.ndarray:
     return codes
 
 
-def _group(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An order that sorts the rows, and the places in it at which a new key starts."""
-    codes = _codes(keys)
-    order = np.argsort(codes)
-    codes = codes[order]
-    return order, np.flatnonzero(np.append(True, codes[1:] != codes[:-1])[: len(codes)])
+def _sort(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The codes in order, and where each stood. Sorting both as one integer is three times as fast, if they fit."""
+    bits = len(codes).bit_length()
+    if codes.view(np.uint64).max(initial=0) >> 63 - bits:
+        order = np.argsort(codes)
+        return codes[order], order
+    both = np.sort(codes << bits | np.arange(len(codes)))
+    return both >> bits, both & 2**bits - 1
 
 
-def add_up(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order, and the sums of their values."""
-    order, starts = _group(keys)
-    return keys.take(order[starts], axis=0), np.add.reduceat(values.take(order, axis=0), starts)
+class Keys(NamedTuple):
+    """A sequence of keys, as its ``distinct`` rows and the ``numbers`` that pick from those."""
+
+    distinct: np.ndarray
+    numbers: np.ndarray
+
+    @classmethod
+    def of(cls, rows: np.ndarray) -> Keys:
+        """The distinct rows come in ascending order."""
+        codes, order = _sort(_codes(rows))
+        is_new = np.append(True, codes[1:] != codes[:-1])[: len(codes)]
+        numbers = np.empty_like(order)
+        numbers[order] = np.cumsum(is_new) - 1
+        return cls(rows.take(order[is_new], axis=0), numbers)
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """For each distinct key, the sum of the rows of ``values`` that stand beside it in the sequence."""
+        sums = np.zeros((values.shape[1], len(self.distinct)), np.int64)
+        for total, column in zip(sums, values.T):
+            np.add.at(total, self.numbers, column)
+        return sums.T
 
 
 @dataclass(frozen=True)
@@ -64,23 +86,29 @@ class Layout:
             hashes = mix(hashes + column.astype(np.uint64))
         return route(hashes % np.uint64(self.shards))
 
-    def tally(self, keys: np.ndarray, values: np.ndarray | None = None) -> pa.Table:
-        """``shard, packet``: the values summed by key, addressed to their shards. By default each row counts 1."""
-        keys, sums = add_up(keys, np.ones((len(keys), 1), np.int64) if values is None else values)
-        order, shards, bounds = self._route(keys)
-        return pa.table({"shard": shards, "packet": pack(np.hstack([keys, sums]).take(order, axis=0), bounds)})
+    def tally(self, keys: Keys, values: np.ndarray | None = None) -> pa.Table:
+        """``shard, packet``: the values summed by key, addressed to their shards. By default each key counts 1."""
+        counts = np.bincount(keys.numbers, minlength=len(keys.distinct))
+        records = np.hstack([keys.distinct, counts[:, None] if values is None else keys.sums(values)])
+        records = records.compress(counts > 0, axis=0)
+        order, shards, bounds = self._route(records[:, : self.key_width])
+        return pa.table({"shard": shards, "packet": pack(records.take(order, axis=0), bounds)})
 
     def read(self, rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """The keys and values in a ``packet`` column."""
         records, _ = unpack(rows["packet"], self.key_width + self.value_width)
         return records[:, : self.key_width], records[:, self.key_width :]
 
-    def ask(self, keys: np.ndarray) -> pa.Table:
+    def add_up(self, tallies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct keys of one shard's tallies in order, and the sums of their values."""
+        rows, values = self.read(tallies)
+        keys = Keys.of(rows)
+        return keys.distinct, keys.sums(values)
+
+    def ask(self, keys: Keys) -> pa.Table:
         """``shard, packet``: the distinct keys, addressed to their shards."""
-        order, starts = _group(keys)
-        distinct = keys.take(order[starts], axis=0)
-        by_shard, shards, bounds = self._route(distinct)
-        return pa.table({"shard": shards, "packet": pack(distinct.take(by_shard, axis=0), bounds)})
+        order, shards, bounds = self._route(keys.distinct)
+        return pa.table({"shard": shards, "packet": pack(keys.distinct.take(order, axis=0), bounds)})
 
     def answer(self, shard: pa.Table, requests: pa.Table) -> pa.BinaryArray:
         """For each request, the values of its keys in their order. A missing key has zeros."""
@@ -91,14 +119,11 @@ class Layout:
         at[np.append(stored, 0)[at] != asked] = len(stored)
         return pack(np.pad(values, ((0, 1), (0, 0))).take(at, axis=0), bounds)
 
-    def align(self, keys: np.ndarray, answers: pa.Table) -> np.ndarray:
-        """The values for every row of ``keys``, from the answers to ``ask(keys)``."""
-        order, starts = _group(keys)
-        by_shard, _, _ = self._route(keys.take(order[starts], axis=0))
-        place, of_row = np.empty_like(by_shard), np.empty_like(order)
-        place[by_shard] = np.arange(len(place))
-        of_row[order] = np.repeat(place, np.diff(starts, append=len(order)))
-        return unpack(answers.sort_by("shard")["packet"], self.value_width)[0].take(of_row, axis=0)
+    def align(self, keys: Keys, answers: pa.Table) -> np.ndarray:
+        """The values for the whole sequence of ``keys``, from the answers to ``ask(keys)``."""
+        places = np.empty(len(keys.distinct), np.int64)
+        places[self._route(keys.distinct)[0]] = np.arange(len(places))
+        return unpack(answers.sort_by("shard")["packet"], self.value_width)[0].take(places[keys.numbers], axis=0)
 
 
 @dataclass(frozen=True)
@@ -118,7 +143,7 @@ class GramTable:
         """Sum the output of ``layout.tally`` by key, and store what ``derive`` makes of the sums."""
 
         def finish(rows: pa.Table) -> pa.Table:
-            keys, sums = add_up(*layout.read(rows))
+            keys, sums = layout.add_up(rows)
             return pa.table({"shard": rows["shard"][:1], "packet": pack(np.hstack([keys, derive(sums)]))})
 
         stored_width = derive(np.empty((0, layout.value_width), np.int64)).shape[1]
@@ -129,41 +154,49 @@ class GramTable:
         """The shards as blocks, so that this table's keys can be looked up in another."""
         return self.frame.withColumnRenamed("shard", "block").groupBy("block")
 
+    def answers(self, blocks: GroupedData, keys_of: Callable[[pa.Table], Keys], expected: float) -> DataFrame:
+        """``block, shard, packet``: the answers to each block's keys, of which there are about ``expected`` in all.
+
+        Where that is more than the shards should answer, they are copied and share the blocks among them.
+        """
+        layout = self.layout
+        copies = math.ceil(shard_count(self.frame.sparkSession, expected / 2) / layout.shards)
+
+        def ask(rows: pa.Table) -> pa.Table:
+            requests = layout.ask(keys_of(rows))
+            return requests.add_column(0, "block", pa.repeat(rows["block"][0], len(requests)))
+
+        def answer(shard: pa.Table, requests: pa.Table) -> pa.Table:
+            return requests.select(["block", "shard"]).append_column("packet", layout.answer(shard, requests))
+
+        shards = self.frame.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1).cast("bigint"))))
+        requests = blocks.applyInArrow(ask, MESSAGES).withColumn("copy", F.col("block") % copies)
+        return shards.groupBy("shard", "copy").cogroup(requests.groupBy("shard", "copy")).applyInArrow(answer, MESSAGES)
+
 
 def look_up(
     blocks: GroupedData,
     tables: Sequence[GramTable],
     expected: float,
-    keys_of: Callable[[pa.Table], Sequence[np.ndarray]],
+    keys_of: Callable[[pa.Table], Iterable[Keys]],
     finish: Callable[[pa.Table, list[np.ndarray]], pa.Table],
     schema: str,
 ) -> DataFrame:
     """Call ``finish`` for each group of ``blocks``, with the values that the ``tables`` hold for its keys.
 
-    ``keys_of`` gives a block's keys for each table, about ``expected`` per table in all. Where that is more than
-    a table's shards should answer, they are copied and share the blocks among them.
+    ``keys_of`` yields a block's keys for one table after the other. The tables are also asked in turn, so that the
+    requests to only one of them take up disk at a time.
     """
-    layouts = [table.layout for table in tables]
-    spark = tables[0].frame.sparkSession
-    copies = math.ceil(shard_count(spark, expected / 2) / min(layout.shards for layout in layouts))
-
-    def ask(rows: pa.Table) -> pa.Table:
-        requests = [layout.ask(keys) for layout, keys in zip(layouts, keys_of(rows))]
-        sources = np.repeat(np.arange(len(requests)), [len(some) for some in requests])
-        sent = pa.concat_tables(requests).add_column(0, "source", pa.array(sources))
-        return sent.add_column(0, "block", pa.repeat(rows["block"][0], len(sent)))
-
-    def answer(key: tuple[pa.Scalar, ...], shard: pa.Table, requests: pa.Table) -> pa.Table:
-        packets = layouts[key[0].as_py()].answer(shard, requests)
-        return requests.select(["block", "source", "shard"]).append_column("packet", packets)
-
-    def deliver(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        asked = enumerate(zip(layouts, keys_of(rows)))
-        return finish(rows, [layout.align(keys, answers.filter(pc.equal(answers["source"], i))) for i, (layout, keys) in asked])
-
-    shards = stack(*(table.frame.withColumn("source", F.lit(i).cast("bigint")) for i, table in enumerate(tables)))
-    shards = shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1).cast("bigint"))))
-    requests = blocks.applyInArrow(ask, MESSAGES).withColumn("copy", F.col("block") % copies)
-    address = ["source", "shard", "copy"]
-    answers = shards.groupBy(*address).cogroup(requests.groupBy(*address)).applyInArrow(answer, MESSAGES)
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(deliver, schema)
+    layouts, answers = [table.layout for table in tables], []
+
+    def nth_keys(number: int, rows: pa.Table) -> Keys:
+        return next(islice(keys_of(rows), number, None))
+
+    def deliver(rows: pa.Table, replies: pa.Table) -> pa.Table:
+        per_table = (replies.filter(pc.equal(replies["source"], number)) for number in range(len(layouts)))
+        return finish(rows, list(map(Layout.align, layouts, keys_of(rows), per_table)))
+
+    for number, table in enumerate(tables):
+        found = table.answers(blocks, partial(nth_keys, number), expected).withColumn("source", F.lit(number))
+        answers.append(found if table is tables[-1] else write_step(found, "gram-answers").frame)
+    return blocks.cogroup(stack(*answers).groupBy("block")).applyInArrow(deliver, schema)

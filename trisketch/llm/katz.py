@@ -16,14 +16,16 @@ import json
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.llm.corpus import Corpus, write_step
-from trisketch.llm.gram_tables import SHARDS, GramTable, Layout, add_up, look_up
+from trisketch.llm.gram_tables import SHARDS, GramTable, Keys, Layout, look_up
 from trisketch.llm.packets import pack, shard_count, unpack
 from trisketch.llm.text import SPLIT_AT_SPACE, Texts
 from trisketch.plans.prefix import numbered
@@ -81,27 +83,34 @@ class Smoothing:
         shares = np.where(counts > 0, counts - self.taken(1, counts), (self.freed or 1) / self.unseen_words)
         return shares / (self.tokens + (not self.freed))
 
-    def probabilities(self, counts: Sequence[np.ndarray], histories: Sequence[np.ndarray]) -> np.ndarray:
-        """Each token's probability, from the counts of its 1- to k-grams and its histories of 1 to k-1 words."""
-        seen = counts[-1][:, 0]
-        if not histories:
+    def probabilities(self, found: Sequence[np.ndarray]) -> np.ndarray:
+        """Each token's probability, from what the model's first ``tables``, an odd number, hold for it."""
+        seen = found[-1][:, 0]
+        if len(found) == 1:
             return self.word_probabilities(seen)
-        totals, weights = histories[-1][:, 0], histories[-1][:, 1].view(np.float64)
-        backed_off = np.where(totals > 0, weights, 1) * self.probabilities(counts[:-1], histories[:-1])
-        return np.where(seen > 0, (seen - self.taken(len(counts), seen)) / np.maximum(totals, 1), backed_off)
+        totals, weights = found[-2][:, 0], found[-2][:, 1].view(np.float64)
+        backed_off = np.where(totals > 0, weights, 1) * self.probabilities(found[:-2])
+        return np.where(seen > 0, (seen - self.taken(len(found) // 2 + 1, seen)) / np.maximum(totals, 1), backed_off)
 
 
-def _word_keys(rows: pa.Table) -> np.ndarray:
-    return Texts.of_block(rows).words(SPLIT_AT_SPACE).fingerprints().view(np.int64)[:, None]
+def _word_keys(rows: pa.Table) -> Keys:
+    """The words of a block of texts. They repeat so much that hashing them first leaves little to sort."""
+    words = pc.dictionary_encode(Texts.of_block(rows).words(SPLIT_AT_SPACE).fingerprints().view(np.int64))
+    keys = Keys.of(np.asarray(words.dictionary)[:, None])
+    return Keys(keys.distinct, keys.numbers[np.asarray(words.indices)])
 
 
-def _grams(block: pa.Table, order: int) -> np.ndarray:
-    """For each token of an encoded block, the n-gram that ends in it."""
-    grams = [unpack(block["tokens"], 1)[0][:, 0]]
-    at_start = np.roll(grams[0], 1) == END
-    for _ in range(order - 1):
-        grams.insert(0, np.where(at_start, START, np.roll(grams[0], 1)))
-    return np.column_stack(grams)
+def _token_keys(block: pa.Table) -> Iterator[Keys]:
+    """For the tokens of an encoded block: the 1-grams, the histories of one word, the 2-grams, and so on."""
+    ids, tokens = np.cumsum(unpack(block["id_gaps"], 1)[0]), unpack(block["tokens"], 1)[0][:, 0]
+    grams, opens_text = Keys(ids[:, None], tokens), np.roll(tokens, 1) == tokens[-1]
+    while True:
+        yield grams
+        known = np.pad(grams.distinct, ((0, 1), (0, 0)), constant_values=START)
+        histories = Keys(known, np.where(opens_text, len(known) - 1, np.roll(grams.numbers, 1)))
+        yield histories
+        pairs, numbers = Keys.of(np.column_stack([histories.numbers, tokens]))
+        grams = Keys(np.column_stack([known.take(pairs[:, 0], axis=0), ids[pairs[:, 1]]]), numbers)
 
 
 def _vocabulary(corpus: Corpus, shards: int) -> GramTable:
@@ -109,32 +118,33 @@ def _vocabulary(corpus: Corpus, shards: int) -> GramTable:
     layout = Layout(1, 1, shards)
 
     def word_counts(tallies: pa.Table) -> pa.Table:
-        words, counts = add_up(*layout.read(tallies))
+        words, counts = layout.add_up(tallies)
         return pa.table({"word": words[:, 0], "count": counts[:, 0]})
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, places = (np.asarray(batch[name])[:, None] for name in ("word", "place"))
-            yield from layout.tally(words, FIRST_WORD + places).to_batches()
+            yield from layout.tally(Keys.of(words), FIRST_WORD + places).to_batches()
 
     tallies = corpus.blocks().applyInArrow(lambda rows: layout.tally(_word_keys(rows)), SHARDS)
     counted = write_step(tallies.groupBy("shard").applyInArrow(word_counts, "word BIGINT, count BIGINT"), "words")
-    table = GramTable.total(numbered(counted, [F.desc("count"), F.col("word")], "place").mapInArrow(entries, SHARDS), layout)
+    ranked = numbered(counted, [F.desc("count"), F.col("word")], "place")
+    table = GramTable.total(ranked.mapInArrow(entries, SHARDS), layout)
     counted.discard()
     return table
 
 
 def _encode(corpus: Corpus, vocabulary: GramTable) -> Scratch:
-    """One row per block, with its documents' ids and the ids of their tokens."""
+    """One row per block: its documents, the gaps between the token ids that it uses, and its tokens among those."""
 
-    def encoded(rows: pa.Table, ids: list[np.ndarray]) -> pa.Table:
+    def encoded(rows: pa.Table, found: list[np.ndarray]) -> pa.Table:
         texts = Texts.of_block(rows)
-        tokens = np.insert(ids[0], texts.words(SPLIT_AT_SPACE).bounds[1:], END, axis=0)
-        doc_ids = np.asarray(texts.rows["doc_id"])[:, None]
-        packed = {"doc_ids": pack(doc_ids), "tokens": pack(tokens)}
+        ids, tokens = Keys.of(np.insert(found[0], texts.words(SPLIT_AT_SPACE).bounds[1:], END, axis=0))
+        columns = {"doc_ids": texts.rows["doc_id"], "id_gaps": np.diff(ids[:, 0], prepend=0), "tokens": tokens}
+        packed = {name: pack(np.asarray(column)[:, None]) for name, column in columns.items()}
         return pa.table({"block": rows["block"][:1], "n_tokens": [len(tokens)], **packed})
 
-    schema = "block BIGINT, n_tokens BIGINT, doc_ids BINARY, tokens BINARY"
+    schema = "block BIGINT, n_tokens BIGINT, doc_ids BINARY, id_gaps BINARY, tokens BINARY"
     blocks = look_up(corpus.blocks(), [vocabulary], corpus.words, lambda rows: [_word_keys(rows)], encoded, schema)
     return write_step(blocks, "encoded-blocks", tokens=F.sum("n_tokens"))
 
@@ -142,8 +152,9 @@ def _encode(corpus: Corpus, vocabulary: GramTable) -> Scratch:
 def _count(blocks: DataFrame, order: int, shards: int) -> tuple[GramTable, list[int]]:
     """The counts of all n-grams, and how many were seen 0, 1, 2, ... times. The last figure takes in the rest."""
     layout, most = Layout(order, 1, shards), LARGEST_DISCOUNTED + 2
-    tallies = blocks.groupBy("block").applyInArrow(lambda block: layout.tally(_grams(block, order)), SHARDS)
-    table = GramTable.total(tallies, layout)
+
+    def tally(block: pa.Table) -> pa.Table:
+        return layout.tally(next(islice(_token_keys(block), 2 * (order - 1), None)))
 
     def spectrum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,6 +162,7 @@ def _count(blocks: DataFrame, order: int, shards: int) -> tuple[GramTable, list[
                 types = np.bincount(np.minimum(layout.read(batch[shard : shard + 1])[1][:, 0], most))
                 yield pa.record_batch({"count": np.arange(len(types)), "types": types})
 
+    table = GramTable.total(blocks.groupBy("block").applyInArrow(tally, SHARDS), layout)
     types = dict(table.frame.mapInArrow(spectrum, "count BIGINT, types BIGINT").groupBy("count").sum("types").collect())
     return table, [types.get(count, 0) for count in range(most + 1)]
 
@@ -167,33 +179,30 @@ def _backoff_weights(sums: np.ndarray) -> np.ndarray:
     return np.column_stack([totals, weights.view(np.int64)])
 
 
-def _histories(grams: Sequence[GramTable], histories: Sequence[GramTable], smoothing: Smoothing) -> GramTable:
-    """The histories of the longest ``grams``, given those of the shorter ones."""
-    order, counted = len(grams), grams[-1].layout
+def _histories(grams: GramTable, lower_tables: Sequence[GramTable], smoothing: Smoothing) -> GramTable:
+    """The total and the backoff weight of each history of the ``grams``, given the model of the order below."""
+    counted, order = grams.layout, grams.layout.key_width
     layout = Layout(order - 1, 3, counted.shards)
 
-    def lower_keys(shard: pa.Table) -> list[np.ndarray]:
-        return _model_keys(counted.read(shard)[0][:, 1:])
+    def lower_keys(shard: pa.Table) -> Iterator[Keys]:
+        keys, _ = counted.read(shard)
+        for size in range(1, order):
+            yield Keys.of(keys[:, -size:])
+            yield Keys.of(keys[:, -size - 1 : -1])
 
-    def sums(shard: pa.Table, lower: list[np.ndarray]) -> pa.Table:
+    def sums(shard: pa.Table, found: list[np.ndarray]) -> pa.Table:
         keys, counts = counted.read(shard)
-        freed = smoothing.taken(order, counts) * COUNT_UNITS
-        lower_mass = np.rint(smoothing.probabilities(lower[: order - 1], lower[order - 1 :]) * MASS_UNITS)
-        return layout.tally(keys[:, :-1], np.column_stack([counts, freed.astype(np.int64), lower_mass.astype(np.int64)]))
+        freed = (smoothing.taken(order, counts) * COUNT_UNITS).astype(np.int64)
+        lower_mass = np.rint(smoothing.probabilities(found) * MASS_UNITS).astype(np.int64)
+        return layout.tally(Keys.of(keys[:, :-1]), np.column_stack([counts, freed, lower_mass]))
 
-    tallies = look_up(grams[-1].blocks(), [*grams[:-1], *histories], smoothing.tokens, lower_keys, sums, SHARDS)
+    tallies = look_up(grams.blocks(), lower_tables, smoothing.tokens, lower_keys, sums, SHARDS)
     return GramTable.total(tallies, layout, _backoff_weights)
 
 
-def _model_keys(grams: np.ndarray) -> list[np.ndarray]:
-    """The keys behind the arguments of ``Smoothing.probabilities``."""
-    orders = range(1, grams.shape[1] + 1)
-    return [grams[:, -order:] for order in orders] + [grams[:, -order:-1] for order in orders[1:]]
-
-
 @dataclass(frozen=True)
 class KatzModel:
-    """``grams[k - 1]`` counts the k-grams. ``histories[k - 1]`` has the total and weight of each k-word history.
+    """The ``tables`` alternate: the counts of 1-grams, the histories of one word, the counts of 2-grams, and so on.
 
     A text's tokens are its runs between ASCII white space, with A-Z lowered, and then one end token. A null text
     is empty. In training and in scoring, rows without a ``doc_id`` are left out, rows that share one count once
@@ -201,8 +210,7 @@ class KatzModel:
     """
 
     vocabulary: GramTable
-    grams: list[GramTable]
-    histories: list[GramTable]
+    tables: list[GramTable]
     smoothing: Smoothing
 
     @classmethod
@@ -218,10 +226,10 @@ class KatzModel:
         discounts = [good_turing_discounts(types) for types in spectra]
         freed = sum(taken * types for taken, types in zip(discounts[0], spectra[0]))
         smoothing = Smoothing(blocks.metrics["tokens"] or 0, sum(spectra[0]), discounts, freed)
-        histories = []
-        for k in range(2, order + 1):
-            histories.append(_histories(grams[:k], histories, smoothing))
-        return cls(vocabulary, grams, histories, smoothing)
+        tables = grams[:1]
+        for longer in grams[1:]:
+            tables += [_histories(longer, tables, smoothing), longer]
+        return cls(vocabulary, tables, smoothing)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id, n_tokens, n_known, unigram_score, score, perplexity`` for every document.
@@ -229,10 +237,11 @@ class KatzModel:
         ``score`` is the text's log10 probability. ``unigram_score`` is the same under single words with half a
         count added to each, as a yardstick, and ``n_known`` counts the tokens that occurred in training.
         """
-        corpus, order, smoothing = Corpus.of(docs.select("doc_id", "text")), len(self.grams), self.smoothing
+        corpus, smoothing = Corpus.of(docs.select("doc_id", "text")), self.smoothing
 
         def scores(block: pa.Table, found: list[np.ndarray]) -> pa.Table:
-            ends = np.flatnonzero(_grams(block, 1) == END) + 1
+            ids, tokens = next(_token_keys(block))
+            ends = np.flatnonzero(ids[tokens, 0] == END) + 1
             starts, seen = np.append(0, ends[:-1]), found[0][:, 0]
             unigrams = (seen + 0.5) / (smoothing.tokens + 0.5 * (smoothing.distinct_tokens + 1))
             return pa.table(
@@ -241,23 +250,19 @@ class KatzModel:
                     "n_tokens": ends - starts,
                     "n_known": np.add.reduceat(seen > 0, starts, dtype=np.int64),
                     "unigram_score": np.add.reduceat(np.log10(unigrams), starts),
-                    "score": np.add.reduceat(np.log10(smoothing.probabilities(found[:order], found[order:])), starts),
+                    "score": np.add.reduceat(np.log10(smoothing.probabilities(found)), starts),
                 }
             )
 
         blocks = _encode(corpus, self.vocabulary)
-        return look_up(
-            blocks.frame.groupBy("block"),
-            [*self.grams, *self.histories],
-            blocks.metrics["tokens"] or 0,
-            lambda block: _model_keys(_grams(block, order)),
-            scores,
-            "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, unigram_score DOUBLE, score DOUBLE",
-        ).withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
+        schema = "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, unigram_score DOUBLE, score DOUBLE"
+        tokens = blocks.metrics["tokens"] or 0
+        scored = look_up(blocks.frame.groupBy("block"), self.tables, tokens, _token_keys, scores, schema)
+        return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
     def save(self, path: str) -> None:
         """Copy the model to a new folder. Its description is written last, so a partial copy does not load."""
-        tables = [self.vocabulary, *self.grams, *self.histories]
+        tables = [self.vocabulary, *self.tables]
         for number, table in enumerate(tables):
             table.frame.write.parquet(join_path(path, f"table={number}"))
         description = {"layouts": [astuple(table.layout) for table in tables], "smoothing": astuple(self.smoothing)}
@@ -270,6 +275,4 @@ class KatzModel:
             GramTable(spark.read.schema(SHARDS).parquet(join_path(path, f"table={number}")), Layout(*layout))
             for number, layout in enumerate(description["layouts"])
         )
-        smoothing = Smoothing(*description["smoothing"])
-        order = len(smoothing.discounts)
-        return cls(vocabulary, tables[:order], tables[order:], smoothing)
+        return cls(vocabulary, tables, Smoothing(*description["smoothing"]))
