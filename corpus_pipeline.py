@@ -13,7 +13,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trisketch.llm.corpus import Corpus
+from trisketch.llm.corpus import distinct_documents
 from trisketch.llm.decontamination import find_contamination
 from trisketch.llm.exact_dedup import exact_duplicates
 from trisketch.llm.jaccard import JaccardJoin
@@ -27,7 +27,7 @@ from trisketch.session import build_session
 def _without(spark: SparkSession, docs: DataFrame, find_rejected: Callable[[], DataFrame]) -> DataFrame:
     """Drop the rejected documents. Only their ids are kept of the operator's work, and broadcast if they are few."""
     rejected = Scratch.outcome(spark, "rejected-documents", lambda: find_rejected().select("doc_id"))
-    kept = lookup(Corpus.of(docs).frame, rejected.frame, ["doc_id"], rejected.rows, "left_anti", lambda: None)
+    kept = lookup(distinct_documents(docs), rejected.frame, ["doc_id"], rejected.rows, "left_anti", lambda: None)
     return kept.select(*(f"`{name.replace('`', '``')}`" for name in docs.columns))
 
 

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from trisketch.functions.stats import total
 from trisketch.plans.scratch import Scratch
 
 # A task holds one block of documents at a time. Every document adds a little, so that empty ones are spread too.
@@ -27,9 +28,21 @@ def text_bytes(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit("")).cast("binary").alias("text")
 
 
+def distinct_documents(docs: DataFrame) -> DataFrame:
+    """One row per ``doc_id``. Rows without one are left out, and of rows that share one, the greatest text stands.
+
+    Only the ids are read to find out, so a table without repeated ids is not shuffled.
+    """
+    named = docs.where(F.col("doc_id").isNotNull())
+    if named.select("doc_id").groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+        return named
+    row = F.struct("*")
+    return named.groupBy("doc_id").agg(F.max_by(row, F.struct("text", F.to_json(row))).alias("row")).select("row.*")
+
+
 @dataclass(frozen=True)
 class Corpus:
-    """Documents with exactly one row per ``doc_id``, their number, and the bytes of their texts."""
+    """The ``distinct_documents`` of a table, their number, and the bytes of their texts."""
 
     frame: DataFrame
     documents: int
@@ -37,15 +50,8 @@ class Corpus:
 
     @classmethod
     def of(cls, docs: DataFrame) -> Corpus:
-        """Rows without a ``doc_id`` are left out. Of rows that share one, that with the greatest text stands."""
-        named = docs.where(F.col("doc_id").isNotNull())
-        per_id = named.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max(F.length(text_bytes())).alias("size"))
-        documents, rows, size = per_id.agg(F.count("*"), F.sum("rows"), F.sum("size")).first()
-        if documents and rows > documents:
-            row = F.struct("*")
-            chosen = F.max_by(row, F.struct("text", F.to_json(row)))
-            named = named.groupBy("doc_id").agg(chosen.alias("row")).select("row.*")
-        return cls(named, documents, size or 0)
+        frame = distinct_documents(docs.select("doc_id", "text"))
+        return cls(frame, *frame.agg(F.count("*"), total(F.length(text_bytes()))).first())
 
     @property
     def words(self) -> int:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.llm.corpus import Corpus, text_bytes
+from trisketch.llm.corpus import distinct_documents, text_bytes
 from trisketch.llm.text import SPACE, SPLIT_AT_PUNCTUATION, Texts, lists, offsets_of, slices
 from trisketch.plans.combine import stack
 from trisketch.plans.scratch import materialize
@@ -117,11 +117,11 @@ def find_contamination(
     and each part has a scan of its own.
 
     Null texts and fields have no words. An item without an id is found but not listed, and items that share an id
-    are listed once. Rows without a ``doc_id`` are left out, rows that share one count once (see ``Corpus.of``),
+    are listed once. Rows without a ``doc_id`` are left out, rows that share one count once (the greatest text),
     and other columns are ignored. An empty benchmark contaminates nothing.
     """
     require_positive(window=window, max_window_bytes=max_window_bytes)
-    texts = Corpus.of(docs.select("doc_id", "text")).frame.select(F.col("doc_id").cast("bigint"), text_bytes())
+    texts = distinct_documents(docs.select("doc_id", "text")).select(F.col("doc_id").cast("bigint"), text_bytes())
     passages = F.explode(F.array(*map(text_bytes, fields))).alias("text")
     items = benchmark.select(F.col("item_id").cast("string"), passages).where(F.length("text") > 0).distinct()
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0

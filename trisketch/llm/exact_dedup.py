@@ -15,7 +15,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trisketch.llm.corpus import Corpus, write_step
+from trisketch.llm.corpus import distinct_documents, write_step
 from trisketch.plans.combine import stack
 from trisketch.plans.scratch import Scratch
 from trisketch.plans.skew import with_group_figures
@@ -91,7 +91,7 @@ def text_identities(docs: DataFrame, block_bytes: int = 1024) -> DataFrame:
     """
     require_positive(block_bytes=block_bytes)
     lowered = lower_ascii(F.coalesce(F.col("text").cast("string"), F.lit(""))).cast("binary")
-    texts = Corpus.of(docs.select("doc_id", "text")).frame.select("doc_id", lowered.alias("text"))
+    texts = distinct_documents(docs.select("doc_id", "text")).select("doc_id", lowered.alias("text"))
     named = write_step(_name(_blocks(texts, block_bytes), ["block"], block_bytes), "block-names", most=F.max("pieces"))
     digests = named.frame.where("position = 0").select("doc_id", "text_sha256")
     finished = []
@@ -107,7 +107,7 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = 1024) -> DataFrame:
     """``doc_id, keep_id, group_size, kept, text_sha256`` for every document. Of equal texts, the largest id stays.
 
     Texts are equal if they are identical once A-Z is lowered. A null text equals the empty one. Rows without a
-    ``doc_id`` are left out, rows that share one count once (see ``Corpus.of``), and other columns are ignored.
+    ``doc_id`` are left out, rows that share one count once (the greatest text), and other columns are ignored.
     No rows give no rows.
     """
     identities = Scratch.outcome(docs.sparkSession, "text-identities", lambda: text_identities(docs, block_bytes))

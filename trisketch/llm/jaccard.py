@@ -141,7 +141,7 @@ class JaccardJoin:
     similarity is at least ``threshold``, which is compared in integers, so a tie is a link.
 
     Documents with equal sets are copies, and only the one with the smallest id, their representative, is joined.
-    Rows without a ``doc_id`` are left out, rows that share one count once (see ``Corpus.of``), and other columns
+    Rows without a ``doc_id`` are left out, rows that share one count once (the greatest text), and other columns
     are ignored. No rows give no rows.
     """
 
@@ -151,7 +151,7 @@ class JaccardJoin:
             raise ValueError(f"threshold must be above 0 and at most 1, got {threshold!r}")
         self.spark = docs.sparkSession
         self.threshold = Fraction(threshold).limit_denominator(10**6)
-        corpus = Corpus.of(docs.select("doc_id", "text"))
+        corpus = Corpus.of(docs)
         steps = partial(_shingle_sets, n=n), partial(_order_rare_first, threshold=self.threshold)
         ordered = with_corpus_counts(corpus, corpus.words, *steps, SETS_SCHEMA)
         self._sets = write_step(ordered, "shingle-sets").frame

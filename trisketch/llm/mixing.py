@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trisketch.functions.stats import or_zero
-from trisketch.llm.corpus import Corpus, text_bytes
+from trisketch.llm.corpus import distinct_documents, text_bytes
 from trisketch.llm.text import SPLIT_AT_SPACE, Texts, slices
 from trisketch.plans.prefix import numbered
 from trisketch.plans.scratch import Scratch, materialize
@@ -28,14 +28,14 @@ def _with_source(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
 def word_sizes(docs: DataFrame) -> DataFrame:
     """``doc_id, source, size``: each document's number of runs between ASCII white space. Null has none.
 
-    Rows without a ``doc_id`` are left out, rows that share one count once (see ``Corpus.of``), and other columns
+    Rows without a ``doc_id`` are left out, rows that share one count once (the greatest text), and other columns
     are ignored.
     """
 
     def measure(texts: Texts) -> pa.RecordBatch:
         return texts.rows.append_column("size", pa.array(texts.words(SPLIT_AT_SPACE).per_text))
 
-    corpus = Corpus.of(docs.select("doc_id", "source", "text")).frame
+    corpus = distinct_documents(docs.select("doc_id", "source", "text"))
     texts = corpus.select(F.col("doc_id").cast("bigint"), F.col("source").cast("string"), text_bytes())
     sizes = texts.mapInArrow(lambda batches: map(measure, slices(batches)), "doc_id BIGINT, source STRING, size BIGINT")
     return materialize(sizes, "document-sizes")
@@ -111,6 +111,6 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
     An ``epoch`` column of ``docs`` is replaced.
     """
-    rows = Corpus.of(docs).frame.drop("epoch").select("doc_id", F.struct("*").alias("row"))
+    rows = distinct_documents(docs).drop("epoch").select("doc_id", F.struct("*").alias("row"))
     taken = rows.join(plan.where("copies > 0").select("doc_id", "copies"), "doc_id")
     return taken.select("row.*", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("epoch"))

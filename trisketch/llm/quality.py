@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.llm.corpus import Corpus, text_bytes
+from trisketch.llm.corpus import distinct_documents, text_bytes
 from trisketch.llm.quality_features import FEATURES, SHAPE_FEATURES, text_features
 from trisketch.llm.text import Texts, lists, slices
 from trisketch.plans.scratch import materialize
@@ -137,14 +137,14 @@ class QualityRanking:
     none left, all strengths are 0 and every document is kept.
 
     A null text is empty. Equal texts have equal strengths, and stay or go together. Rows without a ``doc_id`` are
-    left out, rows that share one count once (see ``Corpus.of``), and other columns are ignored. No rows give no rows.
+    left out, rows that share one count once (the greatest text), and other columns are ignored. No rows give no rows.
     """
 
     def __init__(
         self, docs: DataFrame, preferences: DataFrame, max_pairs: int = 40_000, max_documents: int = 20_000
     ) -> None:
         require_positive(max_pairs=max_pairs, max_documents=max_documents)
-        texts = Corpus.of(docs.select("doc_id", "text")).frame
+        texts = distinct_documents(docs.select("doc_id", "text"))
         self.weights = weights = self._fit(texts, preferences, max_pairs, max_documents)
 
         def strengths(features: np.ndarray) -> pa.Array:
