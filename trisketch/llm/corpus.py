@@ -3,24 +3,26 @@
 from __future__ import annotations
 
 import math
-import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from trisketch.functions.stats import total
 from trisketch.plans.scratch import Scratch
+from trisketch.session import session_defaults
 
 # A task holds one block of documents at a time. Every document adds a little, so that empty ones are spread too.
 BLOCK_BYTES = 4 * 2**20
 BYTES_PER_DOCUMENT = 16
 BYTES_PER_WORD = 6
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_cleanup_lock = threading.Lock()
+STEP_SETTINGS = {
+    # A step's shuffle files may be as large as the corpus, and nothing reads them once its table is written.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Spark's default of 10,000 rows suits narrow rows. With texts it ties up memory in the JVM and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def text_bytes(name: str = "text") -> Column:
@@ -74,20 +76,7 @@ class Corpus:
         return self.frame.select(block.alias("block"), doc_id.alias("doc_id"), text_bytes()).groupBy("block")
 
 
-@contextmanager
-def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Turn the cleanup on for a while, unless the session has a setting of its own."""
-    with _cleanup_lock:
-        if unset := spark.conf.get(_SHUFFLE_CLEANUP, None) is None:
-            spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        if unset:
-            spark.conf.unset(_SHUFFLE_CLEANUP)
-
-
 def write_step(frame: DataFrame, name: str, **metrics: Column) -> Scratch:
-    """Write an intermediate table, and free the shuffle files behind it, which may be as large as the corpus."""
-    with _shuffle_cleanup(frame.sparkSession):
+    """Write an intermediate table, under the ``STEP_SETTINGS`` that the session leaves open."""
+    with session_defaults(frame.sparkSession, STEP_SETTINGS):
         return Scratch.write(frame, name, **metrics)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trisketch.functions.stats import or_zero
-from trisketch.llm.corpus import distinct_documents, text_bytes
+from trisketch.llm.corpus import distinct_documents, text_bytes, write_step
 from trisketch.llm.text import SPLIT_AT_SPACE, Texts, slices
 from trisketch.plans.prefix import numbered
 from trisketch.plans.scratch import Scratch, materialize
@@ -38,7 +38,7 @@ def word_sizes(docs: DataFrame) -> DataFrame:
     corpus = distinct_documents(docs.select("doc_id", "source", "text"))
     texts = corpus.select(F.col("doc_id").cast("bigint"), F.col("source").cast("string"), text_bytes())
     sizes = texts.mapInArrow(lambda batches: map(measure, slices(batches)), "doc_id BIGINT, source STRING, size BIGINT")
-    return materialize(sizes, "document-sizes")
+    return write_step(sizes, "document-sizes").frame
 
 
 def cyclic_weights(sizes: DataFrame, pattern: Sequence[float]) -> DataFrame:

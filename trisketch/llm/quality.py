@@ -16,10 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.llm.corpus import distinct_documents, text_bytes
+from trisketch.llm.corpus import distinct_documents, text_bytes, write_step
 from trisketch.llm.quality_features import FEATURES, SHAPE_FEATURES, text_features
 from trisketch.llm.text import Texts, lists, slices
-from trisketch.plans.scratch import materialize
 from trisketch.validation import require_positive
 
 NEWTON_STEPS = 25
@@ -151,7 +150,7 @@ class QualityRanking:
             exact = np.clip((features * weights[1:]).sum(axis=1) + weights[0], -MAX_STRENGTH, MAX_STRENGTH)
             return pa.array(np.rint(exact * STRENGTH_UNITS) / STRENGTH_UNITS)
 
-        self.strengths = materialize(_per_text(texts, "strength DOUBLE", strengths), "strengths")
+        self.strengths = write_step(_per_text(texts, "strength DOUBLE", strengths), "strengths").frame
 
     @staticmethod
     def _fit(texts: DataFrame, preferences: DataFrame, max_pairs: int, max_documents: int) -> np.ndarray:
