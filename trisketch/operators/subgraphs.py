@@ -52,7 +52,9 @@ class Subgraphs:
             edges = stack(edges.where(~both_heavy), edges.where(both_heavy).distinct())
 
         forward = "degree_u < degree_v OR degree_u = degree_v AND u < v"
-        arcs = split(edges).selectExpr(*self.keys, f"if({forward}, u, v) AS a", f"if({forward}, v, u) AS b")
+        # Marked as not null, or one reader of the shuffle below would gain a filter and no longer share it.
+        ends = f"coalesce(if({forward}, u, v), 0) AS a", f"if({forward}, v, u) AS b"
+        arcs = split(edges).selectExpr(*self.keys, *ends)
         self._n_arcs = seen.metrics["ends"] * SAMPLING_INTERVAL // 2 * copies
         self._lists = (
             arcs.repartition(task_count(edges.sparkSession, self._n_arcs), "a", *self.keys)
