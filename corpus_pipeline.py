@@ -13,7 +13,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trisketch.llm.corpus import STEP_SETTINGS, distinct_documents
+from trisketch.llm.corpus import distinct_documents, write_outcome
 from trisketch.llm.decontamination import find_contamination
 from trisketch.llm.exact_dedup import exact_duplicates
 from trisketch.llm.jaccard import JaccardJoin
@@ -21,13 +21,12 @@ from trisketch.llm.mixing import apply_mix
 from trisketch.llm.queries import judge_quality, read_corpus_table, standard_mix
 from trisketch.plans.scratch import Scratch, scratch_scope
 from trisketch.plans.skew import lookup
-from trisketch.session import build_session, session_defaults
+from trisketch.session import build_session
 
 
 def _without(spark: SparkSession, docs: DataFrame, find_rejected: Callable[[], DataFrame]) -> DataFrame:
     """Drop the rejected documents. Only their ids are kept of the operator's work, and broadcast if they are few."""
-    with session_defaults(spark, STEP_SETTINGS):
-        rejected = Scratch.outcome(spark, "rejected-documents", lambda: find_rejected().select("doc_id"))
+    rejected = write_outcome(spark, "rejected-documents", lambda: find_rejected().select("doc_id"))
     kept = lookup(distinct_documents(docs), rejected.frame, ["doc_id"], rejected.rows, "left_anti", lambda: None)
     return kept.select(*(f"`{name.replace('`', '``')}`" for name in docs.columns))
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.functions.stats import total
@@ -22,6 +23,8 @@ STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Spark's default of 10,000 rows suits narrow rows. With texts it ties up memory in the JVM and in Python.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # Packed integers have few repeats but uneven bytes, so they only shrink under entropy coding.
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 
 
@@ -80,3 +83,9 @@ def write_step(frame: DataFrame, name: str, **metrics: Column) -> Scratch:
     """Write an intermediate table, under the ``STEP_SETTINGS`` that the session leaves open."""
     with session_defaults(frame.sparkSession, STEP_SETTINGS):
         return Scratch.write(frame, name, **metrics)
+
+
+def write_outcome(spark: SparkSession, name: str, build: Callable[[], DataFrame]) -> Scratch:
+    """Like ``write_step``, but remove the tables that ``build`` wrote on the way."""
+    with session_defaults(spark, STEP_SETTINGS):
+        return Scratch.outcome(spark, name, build)

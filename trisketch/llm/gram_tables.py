@@ -16,11 +16,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trisketch.llm.corpus import write_step
-from trisketch.llm.packets import pack, route, shard_count, unpack
+from trisketch.llm.corpus import write_outcome, write_step
+from trisketch.llm.packets import pack, per_row, route, shard_count, unpack
 from trisketch.llm.text import mix
 from trisketch.plans.combine import stack
 
@@ -136,25 +136,22 @@ class GramTable:
     @classmethod
     def total(
         cls,
-        tallies: DataFrame,
+        spark: SparkSession,
+        tallies: Callable[[], DataFrame],
         layout: Layout,
         derive: Callable[[np.ndarray], np.ndarray] = np.asarray,
     ) -> GramTable:
-        """Sum the output of ``layout.tally`` by key, and store what ``derive`` makes of the sums."""
+        """Sum the output of ``layout.tally`` by key, and keep only what ``derive`` makes of the sums."""
 
         def finish(rows: pa.Table) -> pa.Table:
             keys, sums = layout.add_up(rows)
             return pa.table({"shard": rows["shard"][:1], "packet": pack(np.hstack([keys, derive(sums)]))})
 
         stored_width = derive(np.empty((0, layout.value_width), np.int64)).shape[1]
-        written = write_step(tallies.groupBy("shard").applyInArrow(finish, SHARDS), "gram-table")
+        written = write_outcome(spark, "gram-table", lambda: tallies().groupBy("shard").applyInArrow(finish, SHARDS))
         return cls(written.frame, Layout(layout.key_width, stored_width, layout.shards))
 
-    def blocks(self) -> GroupedData:
-        """The shards as blocks, so that this table's keys can be looked up in another."""
-        return self.frame.withColumnRenamed("shard", "block").groupBy("block")
-
-    def answers(self, blocks: GroupedData, keys_of: Callable[[pa.Table], Keys], expected: float) -> DataFrame:
+    def answers(self, blocks: DataFrame, keys_of: Callable[[pa.Table], Keys], expected: float) -> DataFrame:
         """``block, shard, packet``: the answers to each block's keys, of which there are about ``expected`` in all.
 
         Where that is more than the shards should answer, they are copied and share the blocks among them.
@@ -170,22 +167,22 @@ class GramTable:
             return requests.select(["block", "shard"]).append_column("packet", layout.answer(shard, requests))
 
         shards = self.frame.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1).cast("bigint"))))
-        requests = blocks.applyInArrow(ask, MESSAGES).withColumn("copy", F.col("block") % copies)
+        requests = per_row(blocks, ask, MESSAGES).withColumn("copy", F.pmod(F.xxhash64("block"), F.lit(copies)))
         return shards.groupBy("shard", "copy").cogroup(requests.groupBy("shard", "copy")).applyInArrow(answer, MESSAGES)
 
 
 def look_up(
-    blocks: GroupedData,
+    blocks: DataFrame,
     tables: Sequence[GramTable],
     expected: float,
     keys_of: Callable[[pa.Table], Iterable[Keys]],
     finish: Callable[[pa.Table, list[np.ndarray]], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Call ``finish`` for each group of ``blocks``, with the values that the ``tables`` hold for its keys.
+    """Call ``finish`` for each row of the stored ``blocks``, with the values that the ``tables`` hold for its keys.
 
-    ``keys_of`` yields a block's keys for one table after the other. The tables are also asked in turn, so that the
-    requests to only one of them take up disk at a time.
+    A row has a unique ``block``. ``keys_of`` yields its keys for one table after the other. The tables are also asked
+    in turn, so that the requests to only one of them take up disk at a time.
     """
     layouts, answers = [table.layout for table in tables], []
 
@@ -198,5 +195,5 @@ def look_up(
 
     for number, table in enumerate(tables):
         found = table.answers(blocks, partial(nth_keys, number), expected).withColumn("source", F.lit(number))
-        answers.append(found if table is tables[-1] else write_step(found, "gram-answers").frame)
-    return blocks.cogroup(stack(*answers).groupBy("block")).applyInArrow(deliver, schema)
+        answers.append(write_step(found, "gram-answers").frame)
+    return blocks.groupBy("block").cogroup(stack(*answers).groupBy("block")).applyInArrow(deliver, schema)

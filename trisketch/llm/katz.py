@@ -16,6 +16,7 @@ import json
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
+from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -24,10 +25,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trisketch.llm.corpus import Corpus, write_step
+from trisketch.functions.stats import total
+from trisketch.llm.corpus import BLOCK_BYTES, distinct_documents, text_bytes, write_outcome, write_step
 from trisketch.llm.gram_tables import SHARDS, GramTable, Keys, Layout, look_up
-from trisketch.llm.packets import pack, shard_count, unpack
-from trisketch.llm.text import SPLIT_AT_SPACE, Texts
+from trisketch.llm.packets import pack, per_row, shard_count, unpack
+from trisketch.llm.text import SPLIT_AT_SPACE, Texts, slices
 from trisketch.plans.prefix import numbered
 from trisketch.plans.scratch import Scratch
 from trisketch.sources.files import Files, join_path
@@ -93,16 +95,52 @@ class Smoothing:
         return np.where(seen > 0, (seen - self.taken(len(found) // 2 + 1, seen)) / np.maximum(totals, 1), backed_off)
 
 
-def _word_keys(rows: pa.Table) -> Keys:
-    """The words of a block of texts. They repeat so much that hashing them first leaves little to sort."""
-    words = pc.dictionary_encode(Texts.of_block(rows).words(SPLIT_AT_SPACE).fingerprints().view(np.int64))
-    keys = Keys.of(np.asarray(words.dictionary)[:, None])
-    return Keys(keys.distinct, keys.numbers[np.asarray(words.indices)])
+def _column(block: pa.Table, name: str) -> np.ndarray:
+    return unpack(block[name], 1)[0][:, 0]
+
+
+def _packed(**columns: np.ndarray) -> dict[str, pa.Array]:
+    return {name: pack(np.asarray(values)[:, None]) for name, values in columns.items()}
+
+
+def _tokenize(docs: DataFrame) -> Scratch:
+    """One row per block of texts: the gaps between its words' 63-bit fingerprints, their counts, and its tokens.
+
+    A token is 0 for the end of a text, and otherwise its word's place by frequency in the block, from 1.
+    """
+
+    def tokenized(texts: Texts) -> pa.RecordBatch:
+        words = texts.words(SPLIT_AT_SPACE)
+        found = pc.dictionary_encode((words.fingerprints() >> 1).view(np.int64))
+        fingerprints, numbers = np.asarray(found.dictionary), np.asarray(found.indices)
+        order = np.argsort(fingerprints)
+        counts, places = np.bincount(numbers)[order], np.empty_like(order)
+        places[order[_by_frequency(counts)]] = 1 + np.arange(len(order))
+        tokens = np.insert(places[numbers], words.bounds[1:], 0)
+        gaps = np.diff(fingerprints[order], prepend=0)
+        columns = _packed(doc_ids=texts.rows["doc_id"], word_gaps=gaps, counts=counts, tokens=tokens)
+        return pa.record_batch({"n_tokens": [len(tokens)], **columns})
+
+    texts = distinct_documents(docs.select("doc_id", "text")).select(F.col("doc_id").cast("bigint"), text_bytes())
+    blocks = texts.mapInArrow(
+        lambda batches: map(tokenized, slices(batches, BLOCK_BYTES)),
+        "n_tokens BIGINT, doc_ids BINARY, word_gaps BINARY, counts BINARY, tokens BINARY",
+    )
+    return write_step(blocks.withColumn("block", F.monotonically_increasing_id()), "words", tokens=total("n_tokens"))
+
+
+def _by_frequency(counts: np.ndarray) -> np.ndarray:
+    return np.argsort(-counts, kind="stable")
+
+
+def _word_keys(block: pa.Table) -> Keys:
+    fingerprints = np.cumsum(_column(block, "word_gaps"))
+    return Keys(fingerprints[:, None], np.arange(len(fingerprints)))
 
 
 def _token_keys(block: pa.Table) -> Iterator[Keys]:
     """For the tokens of an encoded block: the 1-grams, the histories of one word, the 2-grams, and so on."""
-    ids, tokens = np.cumsum(unpack(block["id_gaps"], 1)[0]), unpack(block["tokens"], 1)[0][:, 0]
+    ids, tokens = np.cumsum(_column(block, "id_gaps")), _column(block, "tokens")
     grams, opens_text = Keys(ids[:, None], tokens), np.roll(tokens, 1) == tokens[-1]
     while True:
         yield grams
@@ -113,8 +151,8 @@ def _token_keys(block: pa.Table) -> Iterator[Keys]:
         grams = Keys(np.column_stack([known.take(pairs[:, 0], axis=0), ids[pairs[:, 1]]]), numbers)
 
 
-def _vocabulary(corpus: Corpus, shards: int) -> GramTable:
-    """From each word's 64-bit fingerprint to its id."""
+def _vocabulary(tokenized: DataFrame, shards: int) -> GramTable:
+    """From each word's fingerprint to its id."""
     layout = Layout(1, 1, shards)
 
     def word_counts(tallies: pa.Table) -> pa.Table:
@@ -126,27 +164,32 @@ def _vocabulary(corpus: Corpus, shards: int) -> GramTable:
             words, places = (np.asarray(batch[name])[:, None] for name in ("word", "place"))
             yield from layout.tally(Keys.of(words), FIRST_WORD + places).to_batches()
 
-    tallies = corpus.blocks().applyInArrow(lambda rows: layout.tally(_word_keys(rows)), SHARDS)
-    counted = write_step(tallies.groupBy("shard").applyInArrow(word_counts, "word BIGINT, count BIGINT"), "words")
-    ranked = numbered(counted, [F.desc("count"), F.col("word")], "place")
-    table = GramTable.total(ranked.mapInArrow(entries, SHARDS), layout)
-    counted.discard()
-    return table
+    def tally(block: pa.RecordBatch) -> pa.Table:
+        return layout.tally(_word_keys(block), _column(block, "counts")[:, None])
 
+    def numbered_words() -> DataFrame:
+        shares = per_row(tokenized.select("word_gaps", "counts"), tally, SHARDS).groupBy("shard")
+        counted = write_step(shares.applyInArrow(word_counts, "word BIGINT, count BIGINT"), "word-counts")
+        return numbered(counted, [F.desc("count"), F.col("word")], "place").mapInArrow(entries, SHARDS)
 
-def _encode(corpus: Corpus, vocabulary: GramTable) -> Scratch:
-    """One row per block: its documents, the gaps between the token ids that it uses, and its tokens among those."""
+    return GramTable.total(tokenized.sparkSession, numbered_words, layout)
 
-    def encoded(rows: pa.Table, found: list[np.ndarray]) -> pa.Table:
-        texts = Texts.of_block(rows)
-        ids, tokens = Keys.of(np.insert(found[0], texts.words(SPLIT_AT_SPACE).bounds[1:], END, axis=0))
-        columns = {"doc_ids": texts.rows["doc_id"], "id_gaps": np.diff(ids[:, 0], prepend=0), "tokens": tokens}
-        packed = {name: pack(np.asarray(column)[:, None]) for name, column in columns.items()}
-        return pa.table({"block": rows["block"][:1], "n_tokens": [len(tokens)], **packed})
 
-    schema = "block BIGINT, n_tokens BIGINT, doc_ids BINARY, id_gaps BINARY, tokens BINARY"
-    blocks = look_up(corpus.blocks(), [vocabulary], corpus.words, lambda rows: [_word_keys(rows)], encoded, schema)
-    return write_step(blocks, "encoded-blocks", tokens=F.sum("n_tokens"))
+def _encode(tokenized: Scratch, vocabulary: GramTable) -> Scratch:
+    """Replace the blocks by ones that list their token ids in order, and their ``tokens`` as places among those."""
+
+    def encoded(block: pa.Table, found: list[np.ndarray]) -> pa.Table:
+        ids, places = Keys.of(np.insert(found[0][_by_frequency(_column(block, "counts"))], 0, END, axis=0))
+        columns = _packed(id_gaps=np.diff(ids[:, 0], prepend=0), tokens=places[_column(block, "tokens")])
+        return pa.table({"block": block["block"], "doc_ids": block["doc_ids"], **columns})
+
+    def blocks() -> DataFrame:
+        schema, tokens = "block BIGINT, doc_ids BINARY, id_gaps BINARY, tokens BINARY", tokenized.metrics["tokens"]
+        return look_up(tokenized.frame, [vocabulary], tokens, lambda block: [_word_keys(block)], encoded, schema)
+
+    written = write_outcome(tokenized.frame.sparkSession, "encoded-blocks", blocks)
+    tokenized.discard()
+    return written
 
 
 def _count(blocks: DataFrame, order: int, shards: int) -> tuple[GramTable, list[int]]:
@@ -156,14 +199,12 @@ def _count(blocks: DataFrame, order: int, shards: int) -> tuple[GramTable, list[
     def tally(block: pa.Table) -> pa.Table:
         return layout.tally(next(islice(_token_keys(block), 2 * (order - 1), None)))
 
-    def spectrum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard in range(len(batch)):
-                types = np.bincount(np.minimum(layout.read(batch[shard : shard + 1])[1][:, 0], most))
-                yield pa.record_batch({"count": np.arange(len(types)), "types": types})
+    def spectrum(shard: pa.RecordBatch) -> pa.Table:
+        types = np.bincount(np.minimum(layout.read(shard)[1][:, 0], most))
+        return pa.table({"count": np.arange(len(types)), "types": types})
 
-    table = GramTable.total(blocks.groupBy("block").applyInArrow(tally, SHARDS), layout)
-    types = dict(table.frame.mapInArrow(spectrum, "count BIGINT, types BIGINT").groupBy("count").sum("types").collect())
+    table = GramTable.total(blocks.sparkSession, partial(per_row, blocks, tally, SHARDS), layout)
+    types = dict(per_row(table.frame, spectrum, "count BIGINT, types BIGINT").groupBy("count").sum("types").collect())
     return table, [types.get(count, 0) for count in range(most + 1)]
 
 
@@ -196,8 +237,9 @@ def _histories(grams: GramTable, lower_tables: Sequence[GramTable], smoothing: S
         lower_mass = np.rint(smoothing.probabilities(found) * MASS_UNITS).astype(np.int64)
         return layout.tally(Keys.of(keys[:, :-1]), np.column_stack([counts, freed, lower_mass]))
 
-    tallies = look_up(grams.blocks(), lower_tables, smoothing.tokens, lower_keys, sums, SHARDS)
-    return GramTable.total(tallies, layout, _backoff_weights)
+    shards = grams.frame.withColumnRenamed("shard", "block")
+    tallies = partial(look_up, shards, lower_tables, smoothing.tokens, lower_keys, sums, SHARDS)
+    return GramTable.total(shards.sparkSession, tallies, layout, _backoff_weights)
 
 
 @dataclass(frozen=True)
@@ -206,7 +248,7 @@ class KatzModel:
 
     A text's tokens are its runs between ASCII white space, with A-Z lowered, and then one end token. A null text
     is empty. In training and in scoring, rows without a ``doc_id`` are left out, rows that share one count once
-    (see ``Corpus.of``), and other columns are ignored. A model trained on no rows gives every token one half.
+    (the greatest text), and other columns are ignored. A model trained on no rows gives every token one half.
     """
 
     vocabulary: GramTable
@@ -216,16 +258,16 @@ class KatzModel:
     @classmethod
     def train(cls, docs: DataFrame, order: int = 2) -> KatzModel:
         require_positive(order=order)
-        corpus = Corpus.of(docs.select("doc_id", "text"))
-        shards = shard_count(docs.sparkSession, corpus.words)
-        vocabulary = _vocabulary(corpus, shards)
-        blocks = _encode(corpus, vocabulary)
+        tokenized = _tokenize(docs)
+        shards = shard_count(docs.sparkSession, tokenized.metrics["tokens"])
+        vocabulary = _vocabulary(tokenized.frame, shards)
+        blocks = _encode(tokenized, vocabulary)
         grams, spectra = map(list, zip(*(_count(blocks.frame, k, shards) for k in range(1, order + 1))))
         blocks.discard()
 
         discounts = [good_turing_discounts(types) for types in spectra]
         freed = sum(taken * types for taken, types in zip(discounts[0], spectra[0]))
-        smoothing = Smoothing(blocks.metrics["tokens"] or 0, sum(spectra[0]), discounts, freed)
+        smoothing = Smoothing(tokenized.metrics["tokens"], sum(spectra[0]), discounts, freed)
         tables = grams[:1]
         for longer in grams[1:]:
             tables += [_histories(longer, tables, smoothing), longer]
@@ -237,7 +279,7 @@ class KatzModel:
         ``score`` is the text's log10 probability. ``unigram_score`` is the same under single words with half a
         count added to each, as a yardstick, and ``n_known`` counts the tokens that occurred in training.
         """
-        corpus, smoothing = Corpus.of(docs.select("doc_id", "text")), self.smoothing
+        tokenized, smoothing = _tokenize(docs), self.smoothing
 
         def scores(block: pa.Table, found: list[np.ndarray]) -> pa.Table:
             ids, tokens = next(_token_keys(block))
@@ -254,10 +296,9 @@ class KatzModel:
                 }
             )
 
-        blocks = _encode(corpus, self.vocabulary)
+        blocks = _encode(tokenized, self.vocabulary).frame
         schema = "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, unigram_score DOUBLE, score DOUBLE"
-        tokens = blocks.metrics["tokens"] or 0
-        scored = look_up(blocks.frame.groupBy("block"), self.tables, tokens, _token_keys, scores, schema)
+        scored = look_up(blocks, self.tables, tokenized.metrics["tokens"], _token_keys, scores, schema)
         return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
     def save(self, path: str) -> None:

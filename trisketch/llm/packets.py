@@ -8,10 +8,11 @@ Python time per packet, so very many small packets are no worse than ordinary ro
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from trisketch.llm.text import offsets_of
 
@@ -60,6 +61,17 @@ def unpack(packets: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray,
     return values.reshape(-1, width), np.searchsorted(last_bytes, cuts - cuts[0]) // width
 
 
+def per_row(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.Table], schema: str) -> DataFrame:
+    """Apply ``work`` to rows that each stand for a whole block or shard, one at a time."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                yield from work(batch[row : row + 1]).to_batches()
+
+    return rows.mapInArrow(each, schema)
+
+
 def route(destinations: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A stable order that groups records by destination, the destinations that occur, and the groups' bounds."""
     narrow = destinations.astype(np.min_scalar_type(destinations.max(initial=0)))

@@ -137,8 +137,8 @@ def cuts(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         yield slice(start, end)
 
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[Texts]:
-    """A task's rows, about ``SLICE_BYTES`` of whole texts at a time."""
+def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[Texts]:
+    """A task's rows, up to about ``size`` bytes of whole texts at a time."""
     for batch in batches:
-        for rows in cuts(np.asarray(pc.binary_length(batch["text"])), SLICE_BYTES):
+        for rows in cuts(np.asarray(pc.binary_length(batch["text"])), size):
             yield Texts.of(batch[rows])
