@@ -18,7 +18,7 @@ from trisketch.llm.decontamination import find_contamination
 from trisketch.llm.exact_dedup import exact_duplicates
 from trisketch.llm.jaccard import JaccardJoin
 from trisketch.llm.mixing import apply_mix
-from trisketch.llm.queries import judge_quality, read_corpus_table, standard_mix
+from trisketch.llm.queries import rate_quality, read_corpus_table, standard_mix
 from trisketch.plans.scratch import Scratch, scratch_scope
 from trisketch.plans.skew import lookup
 from trisketch.session import build_session
@@ -34,7 +34,7 @@ def _without(spark: SparkSession, docs: DataFrame, find_rejected: Callable[[], D
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a ranker of the labelled ones puts above its cut."""
     labels = read_corpus_table(spark, sf_dir, "labels")
-    return _without(spark, docs, lambda: judge_quality(docs, labels).where("NOT kept"))
+    return _without(spark, docs, lambda: rate_quality(docs, labels).where("NOT kept"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

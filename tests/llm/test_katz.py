@@ -55,8 +55,8 @@ class BruteForce:
         return len(events), sum(word in words for _, word in events), base, score, 10 ** (-score / len(events))
 
 
-def assert_scores(result, reference, texts):
-    assert by_id(result) == {doc_id: pytest.approx(reference.row(text), rel=1e-9) for doc_id, text in texts.items()}
+def assert_scores(result, plain, texts):
+    assert by_id(result) == {doc_id: pytest.approx(plain.row(text), rel=1e-9) for doc_id, text in texts.items()}
 
 
 def test_discounts_follow_the_formula_and_give_up_where_it_fails():
@@ -84,8 +84,8 @@ def test_every_distribution_sums_to_one(spark):
     histories, candidates = ["w1é", "w20é", "always", "unknown"], [*words, "unknown"]
     texts = ["", *candidates, *(f"{history} {word}" for history in histories for word in candidates)]
     chance = {texts[i]: 10 ** row[3] for i, row in by_id(model.score(documents(spark, dict(enumerate(texts))))).items()}
-    reference = BruteForce(training.values(), 2)
-    stop = {word: reference.probability((word,), END) for word in candidates}
+    plain = BruteForce(training.values(), 2)
+    stop = {word: plain.probability((word,), END) for word in candidates}
     times = dict.fromkeys(words, 1) | {"unknown": model.smoothing.unseen_words}
     begin = sum(times[word] * chance[word] / stop[word] for word in candidates)
     assert chance[""] + begin == pytest.approx(1, abs=1e-11)
@@ -117,10 +117,10 @@ def test_report_beats_single_words_on_held_out_texts(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     texts = stored(folder, "documents", "doc_id", "text")
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 5 == 1}
-    reference = BruteForce([text for doc_id, text in texts.items() if doc_id not in held_out], 2)
+    plain = BruteForce([text for doc_id, text in texts.items() if doc_id not in held_out], 2)
     report = queries.language_model_scores(spark, folder).collect()
     assert sorted(row.doc_id for row in report) == sorted(texts)
     for row in report:
-        assert (row.held_out, row.train_tokens) == (row.doc_id in held_out, reference.after[()].total())
-        assert (row.n_tokens, row.n_known, *row[5:]) == pytest.approx(reference.row(texts[row.doc_id]), rel=1e-9)
+        assert (row.held_out, row.train_tokens) == (row.doc_id in held_out, plain.after[()].total())
+        assert (row.n_tokens, row.n_known, *row[5:]) == pytest.approx(plain.row(texts[row.doc_id]), rel=1e-9)
     assert sum(row.score - row.base_score for row in report if row.held_out) > 0

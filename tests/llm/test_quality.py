@@ -31,17 +31,17 @@ def test_graded_preferences_rank_unseen_documents_and_the_cut_is_their_exact_qua
     pairs = [(i, j) for i in range(100) for j in range(100) if i % 5 < j % 5 and (i + j) % 7 == 0]
     ranking = QualityRanking(documents(spark, texts), frame(spark, [*pairs, (None, 1), (3, 3), (1, 999)], PAIRS))
     for share, worst_kept in ((0, 4), (0.4, 2), (1, -1)):
-        judged = by_id(ranking.cut(share, 0.3))
-        assert {doc_id for doc_id, (_, _, kept) in judged.items() if kept} == {i for i in texts if i % 5 <= worst_kept}
-        assert all(0 <= score <= 1 and kept == (score >= 0.3) for _, score, kept in judged.values())
+        rated = by_id(ranking.cut(share, 0.3))
+        assert {doc_id for doc_id, (_, _, kept) in rated.items() if kept} == {i for i in texts if i % 5 <= worst_kept}
+        assert all(0 <= score <= 1 and kept == (score >= 0.3) for _, score, kept in rated.values())
 
 
 def test_noisy_labels_that_depend_on_the_wording_alone_are_learned(spark):
     rng = np.random.default_rng(1)
     texts = {i: prose(i, 150) + " w17é w23é w31é" * 3 * (i % 2) for i in range(1200)}
     labels = [(i, int(i % 2 != (rng.random() < 0.15))) for i in range(800)]
-    judged = by_id(queries.judge_quality(documents(spark, texts), frame(spark, labels, LABELS)))
-    poor, good = (np.array([judged[i][1] for i in range(800 + odd, 1200, 2)]) for odd in (0, 1))
+    rated = by_id(queries.rate_quality(documents(spark, texts), frame(spark, labels, LABELS)))
+    poor, good = (np.array([rated[i][1] for i in range(800 + odd, 1200, 2)]) for odd in (0, 1))
     assert (good[:, None] > poor).mean() > 0.95
 
 
@@ -57,20 +57,20 @@ def test_odd_rows(spark):
     texts = odd_texts() | {i: graded_text(i, i % 2) for i in range(100, 160)}
     labels = [(i, 1 - i % 2) for i in range(100, 140)] * 2 + [(None, 1), (141, None), (143, 7), (999, 0)]
     docs = untidy(documents(spark, texts))
-    judged = by_id(queries.judge_quality(docs, with_clashing_columns(frame(spark, labels, LABELS))))
-    assert judged.keys() == texts.keys() and all(0 <= score <= 1 for _, score, _ in judged.values())
-    assert judged[-1] == judged[0] == judged[12]
-    assert [judged[i][2] for i in range(140, 160)] == [True, False] * 10
+    rated = by_id(queries.rate_quality(docs, with_clashing_columns(frame(spark, labels, LABELS))))
+    assert rated.keys() == texts.keys() and all(0 <= score <= 1 for _, score, _ in rated.values())
+    assert rated[-1] == rated[0] == rated[12]
+    assert [rated[i][2] for i in range(140, 160)] == [True, False] * 10
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)], [(1, 1)]])
 def test_without_both_classes_everything_is_kept(spark, labels):
-    judged = queries.judge_quality(documents(spark, {1: "a", 2: "$", 3: None}), frame(spark, labels, LABELS))
-    assert rows(judged.select("strength", "kept")) == [(0, True)] * 3
+    rated = queries.rate_quality(documents(spark, {1: "a", 2: "$", 3: None}), frame(spark, labels, LABELS))
+    assert rows(rated.select("strength", "kept")) == [(0, True)] * 3
 
 
 def test_no_rows(spark):
-    assert queries.judge_quality(documents(spark, {}), frame(spark, [(1, 1), (2, 0)], LABELS)).collect() == []
+    assert queries.rate_quality(documents(spark, {}), frame(spark, [(1, 1), (2, 0)], LABELS)).collect() == []
 
 
 def test_report_is_accurate_on_held_out_labels_and_never_reads_them(spark, data_dir):
@@ -80,5 +80,5 @@ def test_report_is_accurate_on_held_out_labels_and_never_reads_them(spark, data_
     assert np.mean([report[doc_id][2] == label for doc_id, label in labels.items() if report[doc_id][0]]) >= 0.97
 
     flipped = frame(spark, [(doc_id, label ^ report[doc_id][0]) for doc_id, label in labels.items()], LABELS)
-    again = queries.judge_quality(queries.read_corpus_table(spark, folder, "documents").repartition(3), flipped)
+    again = queries.rate_quality(queries.read_corpus_table(spark, folder, "documents").repartition(3), flipped)
     assert rows(again.select("doc_id", "score")) == sorted((doc_id, row[1]) for doc_id, row in report.items())

@@ -184,7 +184,7 @@ def _decode(text: str) -> str:
     return html.unescape(LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
-def _survey(pieces: list[tuple[_Element, int]]) -> str:
+def _locate_words(pieces: list[tuple[_Element, int]]) -> str:
     """Tell the elements where words stand, and return the name of the block that holds most of them."""
     words_by_block = Counter()
     for element, words in pieces:
@@ -221,7 +221,7 @@ def tokenize(page: str) -> list[Token]:
     events = _events(page)
     sizes = [len(text.split()) if text and not element.dropped_as else 0 for element, text in events]
     pieces = [(element, words) for (element, _), words in zip(events, sizes) if words]
-    main_block, mark = _survey(pieces), _article_mark(pieces)
+    main_block, mark = _locate_words(pieces), _article_mark(pieces)
 
     def zone(element: _Element) -> str:
         return "unmarked" if mark is None else "inside" if mark in element.marks else "outside"

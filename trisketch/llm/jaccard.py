@@ -52,7 +52,7 @@ SETS = pa.schema(
     }
 )
 SETS_SCHEMA = "doc_id BIGINT, size BIGINT, set_id BINARY, n_unique BIGINT, prefix ARRAY<BIGINT>, shingles BINARY"
-VERDICTS = "x BIGINT, y BIGINT, similarity DOUBLE"
+SIMILARITIES = "x BIGINT, y BIGINT, similarity DOUBLE"
 
 
 @dataclass(frozen=True)
@@ -181,7 +181,7 @@ class JaccardJoin:
         prefix shingle's list are compared with the rest, and then leave the list. A list is done when what
         remains of it is connected. Near copies thus cost a few comparisons each, however many there are.
         """
-        entries, verdicts = self._open_lists(self._prefixes()), []
+        entries, compared = self._open_lists(self._prefixes()), []
         labels = self.spark.createDataFrame([], "doc_id BIGINT, component BIGINT")
         for number in count(1):
             if not entries.rows:
@@ -190,12 +190,12 @@ class JaccardJoin:
             is_drawn = (F.col("component") != F.col("largest")) & (draw * F.col("outsiders") < PROBE_GROWTH**number)
             is_probe = is_drawn | (F.col("doc_id") == F.col("head"))
             pairs = self._candidates(entries.frame, is_probe)
-            if verdicts:
-                pairs = pairs.join(stack(*verdicts), ["x", "y"], "left_anti")
+            if compared:
+                pairs = pairs.join(stack(*compared), ["x", "y"], "left_anti")
             checked = self._verify(pairs)
-            verdicts.append(checked.frame)
+            compared.append(checked.frame)
             if checked.metrics["links"]:
-                linked = connected_components(stack(*verdicts).dropna().select("x", "y"))
+                linked = connected_components(stack(*compared).dropna().select("x", "y"))
                 labels = write_step(linked.toDF("doc_id", "component"), "linked-documents").frame
             waiting = entries.frame.where(~is_probe & (F.col("outsiders") > PROBE_GROWTH**number))
             relabelled = waiting.select("gram", "doc_id", "size", "position").join(labels, "doc_id", "left")
@@ -271,18 +271,18 @@ class JaccardJoin:
         )
 
     def _verify(self, candidates: DataFrame) -> Scratch:
-        """Judge each pair. A set travels once to every bundle of tiles that needs it, not once per pair."""
+        """Verify each pair. A set travels once to every bundle of tiles that needs it, not once per pair."""
         written = write_step(candidates, "candidate-pairs", shingles=F.sum("sizes"))
         bundles = shard_count(self.spark, written.metrics["shingles"] or 0)
         pairs = written.frame.select(F.pmod(F.xxhash64("tile"), F.lit(bundles)).alias("bundle"), "x", "y", "tile.gram")
         needed = pairs.select(F.col("bundle").alias("wanted_by"), F.explode(F.array("x", "y")).alias("doc_id"))
         sets = needed.distinct().join(self._joinable.select("doc_id", "n_unique", "shingles"), "doc_id")
         threshold = self.threshold
-        verdicts = (
+        compared = (
             pairs.groupBy("bundle")
             .cogroup(sets.groupBy("wanted_by"))
-            .applyInArrow(lambda some_pairs, their_sets: _verify_bundle(some_pairs, their_sets, threshold), VERDICTS)
+            .applyInArrow(lambda some_pairs, their_sets: _verify_bundle(some_pairs, their_sets, threshold), SIMILARITIES)
         )
-        checked = write_step(verdicts, "verified-pairs", links=F.count("similarity"))
+        checked = write_step(compared, "verified-pairs", links=F.count("similarity"))
         written.discard()
         return checked

@@ -43,7 +43,7 @@ def _listed(values: str) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(values)), ",")
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def rate_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, strength, score, kept``, learning from the ``quality`` of the ``labels`` outside fold 0."""
     known = labels.where(~in_fold(0)).select("doc_id", F.col("quality").alias("label"))
     known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -113,8 +113,8 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality from 0 to 1. The labels of fold 0 are held out."""
-    judged = judge_quality(*(read_corpus_table(spark, folder, name) for name in ("documents", "labels")))
-    return judged.select("doc_id", in_fold(0).alias("held_out"), "score", F.col("kept").cast("int").alias("predicted"))
+    rated = rate_quality(*(read_corpus_table(spark, folder, name) for name in ("documents", "labels")))
+    return rated.select("doc_id", in_fold(0).alias("held_out"), "score", F.col("kept").cast("int").alias("predicted"))
 
 
 def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
