@@ -277,12 +277,8 @@ class JaccardJoin:
         pairs = written.frame.select(F.pmod(F.xxhash64("tile"), F.lit(bundles)).alias("bundle"), "x", "y", "tile.gram")
         needed = pairs.select(F.col("bundle").alias("wanted_by"), F.explode(F.array("x", "y")).alias("doc_id"))
         sets = needed.distinct().join(self._joinable.select("doc_id", "n_unique", "shingles"), "doc_id")
-        threshold = self.threshold
-        compared = (
-            pairs.groupBy("bundle")
-            .cogroup(sets.groupBy("wanted_by"))
-            .applyInArrow(lambda some_pairs, their_sets: _verify_bundle(some_pairs, their_sets, threshold), SIMILARITIES)
-        )
+        bundled, threshold = pairs.groupBy("bundle").cogroup(sets.groupBy("wanted_by")), self.threshold
+        compared = bundled.applyInArrow(lambda some, known: _verify_bundle(some, known, threshold), SIMILARITIES)
         checked = write_step(compared, "verified-pairs", links=F.count("similarity"))
         written.discard()
         return checked
