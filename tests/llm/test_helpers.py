@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tests.helpers import MAX_ID, MIN_ID, frame, rows
 from tests.llm.samples import plain_words, spaced_words
-from trisketch.llm.corpus import Corpus
+from trisketch.llm.corpus import Corpus, distinct_documents
 from trisketch.llm.gram_tables import Keys
 from trisketch.llm.packets import pack, unpack
 from trisketch.llm.suffix_automaton import SuffixAutomaton
@@ -90,6 +90,7 @@ def test_matching_statistics_match_a_substring_search():
 
 def test_a_corpus_has_one_row_per_id(spark):
     data = [(1, "a", "x"), (1, "é", "y"), (1, "é", "z"), (None, "c", "x"), (2, None, None)]
-    corpus = Corpus.of(frame(spark, data, "doc_id BIGINT, text STRING, row STRING"))
-    assert rows(corpus.frame) == [(1, "é", "z"), (2, None, None)]
+    docs = frame(spark, data, "doc_id BIGINT, text STRING, row STRING")
+    assert rows(distinct_documents(docs)) == [(1, "é", "z"), (2, None, None)]
+    corpus = Corpus.of(docs)
     assert (corpus.documents, corpus.size) == (2, 2)
