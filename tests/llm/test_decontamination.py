@@ -1,13 +1,18 @@
 import hashlib
+import pickle
 import random
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.helpers import final_plan, frame
 from tests.llm.samples import by_id, documents, odd_texts, plain_words, prose, stored, untidy, with_clashing_columns
-from trisketch.llm import queries
-from trisketch.llm.decontamination import find_contamination
+from trisketch.llm import aho_corasick, decontamination, queries
+from trisketch.llm.aho_corasick import BYTES_PER_STATE, UNKNOWN, AhoCorasick
+from trisketch.llm.decontamination import BYTES_PER_WORD, BenchmarkScanner, find_contamination
+from trisketch.llm.text import Texts
 
 ITEMS = "item_id BIGINT, text STRING"
 
@@ -37,8 +42,45 @@ def hits(result):
     }
 
 
-@pytest.mark.parametrize("max_window_bytes", [300, 10**6])
-def test_matches_brute_force_whether_or_not_the_benchmark_is_split(spark, max_window_bytes):
+def scanner_of(texts, window=10):
+    ids = [str(number) for number in range(len(texts))]
+    return BenchmarkScanner(pa.table({"item_id": ids, "text": [text.encode() for text in texts]}), window)
+
+
+@pytest.mark.parametrize("lane_words", [1, 5, 128])
+def test_the_automaton_finds_nested_and_overlapping_patterns_across_lanes(monkeypatch, lane_words):
+    monkeypatch.setattr(aho_corasick, "LANE_WORDS", lane_words)
+    rng = np.random.default_rng(lane_words)
+    for n_patterns in range(40):
+        words, text = rng.integers(0, 2, 40), rng.integers(UNKNOWN, 3, rng.integers(300))
+        starts, lengths = rng.integers(0, 30, n_patterns), rng.integers(1, 8, n_patterns)
+        automaton = AhoCorasick(words, starts, lengths)
+        ends, finals = automaton.matches(text)
+        patterns = {tuple(words[start : start + length]) for start, length in zip(starts, lengths)}
+        assert sorted(zip(ends, automaton.lengths(finals))) == [
+            (end, length)
+            for end in range(len(text) + 1)
+            for length in range(1, min(end, 7) + 1)
+            if tuple(text[end - length : end]) in patterns
+        ]
+
+
+def test_an_automaton_stays_within_the_size_planned_for_it():
+    texts = [" ".join(f"w{item}x{place}" for place in range(500)) for item in range(20)]
+    planned = 20 * 500 * (10 * BYTES_PER_STATE + BYTES_PER_WORD) + sum(map(len, texts))
+    assert 0.9 * planned < len(pickle.dumps(scanner_of(texts))) <= planned
+
+
+def test_a_passage_that_many_items_share_lists_each_of_them_once(monkeypatch):
+    monkeypatch.setattr(decontamination, "ITEMS_PER_CHUNK", 50)
+    shared = prose(1, 30)
+    scanner = scanner_of([f"{shared} {prose(seed, 12)}" for seed in range(2, 42)])
+    texts = pa.record_batch({"doc_id": [1, 2, 3], "text": [shared.encode(), b"clean", prose(7, 12).encode()]})
+    assert scanner.scan(Texts.of(texts))["item_ids"].to_pylist() == [sorted(map(str, range(40))), [], ["5"]]
+
+
+@pytest.mark.parametrize("max_automaton_bytes", [2000, 10**6])
+def test_matches_brute_force_whether_or_not_the_benchmark_is_split(spark, max_automaton_bytes):
     rng = random.Random(0)
 
     def text(words):
@@ -46,7 +88,7 @@ def test_matches_brute_force_whether_or_not_the_benchmark_is_split(spark, max_wi
 
     texts = {i: text(rng.randrange(30)) for i in range(150)}
     items = [(i % 12, text(rng.randrange(2, 9))) for i in range(15)]
-    found = find_contamination(documents(spark, texts), frame(spark, items, ITEMS), 4, ["text"], max_window_bytes)
+    found = find_contamination(documents(spark, texts), frame(spark, items, ITEMS), 4, ["text"], max_automaton_bytes)
     assert hits(found) == brute_force(texts, items, 4)
 
 

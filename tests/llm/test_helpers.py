@@ -1,5 +1,7 @@
 import os
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.helpers import MAX_ID, MIN_ID, frame, rows
 from tests.llm.samples import plain_words, spaced_words
-from trisketch.llm.corpus import Corpus, distinct_documents
+from trisketch.llm.corpus import Corpus, broadcast_with_classes, distinct_documents
 from trisketch.llm.gram_tables import Keys
 from trisketch.llm.packets import pack, unpack
 from trisketch.llm.suffix_automaton import SuffixAutomaton
@@ -88,6 +90,13 @@ def test_matching_statistics_match_a_substring_search():
         ]
 
 
+def test_a_broadcast_object_loads_where_the_package_is_missing(spark):
+    shipped = broadcast_with_classes(spark, texts_of(["ab", "c"]))
+    load = "import pickle, sys; sys.modules['trisketch'] = None; print(pickle.load(sys.stdin.buffer).text_of(3))"
+    with open(shipped._path, "rb") as sent:
+        assert subprocess.check_output([sys.executable, "-c", load], stdin=sent).strip() == b"1"
+
+
 def test_a_corpus_has_one_row_per_id(spark):
     data = [(1, "a", "x"), (1, "é", "y"), (1, "é", "z"), (None, "c", "x"), (2, None, None)]
     docs = frame(spark, data, "doc_id BIGINT, text STRING, row STRING")

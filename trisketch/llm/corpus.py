@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,6 +81,16 @@ class Corpus:
         return self.frame.select(block.alias("block"), doc_id.alias("doc_id"), text_bytes()).groupBy("block")
 
 
+def broadcast_with_classes(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size. A plain broadcast only names its classes, which executors may lack."""
+
+    class ByValue:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(ByValue())
+
+
 def write_step(frame: DataFrame, name: str, **metrics: Column) -> Scratch:
     """Write an intermediate table, under the ``STEP_SETTINGS`` that the session leaves open."""
     with session_defaults(frame.sparkSession, STEP_SETTINGS):

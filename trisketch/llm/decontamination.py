@@ -3,89 +3,103 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.llm.corpus import distinct_documents, text_bytes
-from trisketch.llm.text import SPACE, SPLIT_AT_PUNCTUATION, Texts, lists, offsets_of, slices
+from trisketch.functions.stats import or_zero, total
+from trisketch.llm.aho_corasick import BYTES_PER_STATE, UNKNOWN, AhoCorasick
+from trisketch.llm.corpus import broadcast_with_classes, distinct_documents, text_bytes
+from trisketch.llm.text import SPLIT_AT_PUNCTUATION, Texts, cuts, expand, lists, slices
 from trisketch.plans.combine import stack
 from trisketch.plans.scratch import materialize
 from trisketch.validation import require_positive
 
-# An automaton takes some 50 bytes of every Python worker's memory for each byte of its windows.
-MAX_WINDOW_BYTES = 8 * 2**20
+# Bounds the broadcast, of which every Python worker holds a copy. It is enough for 1.4 million benchmark words.
+MAX_AUTOMATON_BYTES = 256 * 2**20
+# What a word takes beside its states and its letters: its window's final state and item, and a vocabulary offset.
+BYTES_PER_WORD = 20
+# Many items may share a passage, such as an instruction. Its matches are paired with them in chunks of this size.
+ITEMS_PER_CHUNK = 2_000_000
+WORD = r"[0-9A-Za-z\P{ASCII}]+"
 
 SPAN = "STRUCT<first_word: BIGINT, end_word: BIGINT, start: BIGINT, end: BIGINT>"
 MATCHES = f"doc_id BIGINT, n_words BIGINT, spans ARRAY<{SPAN}>, item_ids ARRAY<STRING>"
 
 
-def _automaton(items: list[tuple[str | None, bytes]], window: int) -> ahocorasick.Automaton:
-    """Keys are normalised windows between spaces, a character per byte. Values are their words and items."""
-    automaton = ahocorasick.Automaton()
-    for item_id, text in items:
-        words = text.translate(SPLIT_AT_PUNCTUATION).split()
-        width = min(window, len(words))
-        for start in range(len(words) - width + 1 if words else 0):
-            key = b" ".join([b"", *words[start : start + width], b""]).decode("latin-1")
-            if key not in automaton:
-                automaton.add_word(key, (width, set()))
-            automaton.get(key)[1].add(item_id)
-    automaton.make_automaton()
-    return automaton
-
-
-def _scan(texts: Texts, automaton: ahocorasick.Automaton) -> pa.RecordBatch:
-    words = texts.words(SPLIT_AT_PUNCTUATION)
-    codes = np.frombuffer(words.data, np.uint8)
-    stays = codes != SPACE
-    stays[words.ends] = True
-    normalised = " " + codes[stays].tobytes().decode("latin-1")
-    matches = list(automaton.iter(normalised)) if len(automaton) else []
-
-    # A match ends on the space behind a word.
-    ends = np.searchsorted(offsets_of(words.ends - words.starts + 1), np.array([at for at, _ in matches], np.int64))
-    firsts = ends - np.array([width for _, (width, _) in matches], np.int64)
-    owners = words.text_of(firsts)
-    within_text = np.flatnonzero(owners == words.text_of(ends - 1))
-    item_ids = defaultdict(set)
-    for match, owner in zip(within_text.tolist(), owners[within_text].tolist()):
-        item_ids[owner] |= matches[match][1][1]
-
-    by_start = within_text[np.argsort(firsts[within_text])]
-    firsts, reached = firsts[by_start], np.maximum.accumulate(ends[by_start])
-    opens = firsts >= np.append(0, reached)[:-1]
-    firsts, ends = firsts[opens], reached[np.roll(opens, -1)]
-    origins = words.bounds[words.text_of(firsts)]
-    characters = texts.char_offsets(np.stack([words.starts[firsts], words.ends[ends - 1]]))
-    spans = pa.StructArray.from_arrays(
-        [firsts - origins, ends - origins, *characters], ["first_word", "end_word", "start", "end"]
-    )
-    listed = [sorted(item_ids[text] - {None}) for text in range(len(texts.rows))]
-    return pa.record_batch(
-        {
-            "doc_id": texts.rows["doc_id"],
-            "n_words": words.per_text,
-            "spans": lists(np.searchsorted(firsts, words.bounds), spans),
-            "item_ids": pa.array(listed, pa.list_(pa.string())),
-        }
-    )
-
-
-def _matches(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    shipped = texts.sparkSession.sparkContext.broadcast([(item_id, bytes(text)) for item_id, text in items.collect()])
+def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different pairs of two columns of non-negative 32-bit integers, in ascending order."""
+    both = np.sort(left.astype(np.int64) << 32 | right)
+    both = both[np.diff(both, prepend=-1) > 0]
+    return (both >> 32).astype(np.int32), both.astype(np.int32)
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = _automaton(shipped.value, window)
-        for some in slices(batches):
-            yield _scan(some, automaton)
 
-    return texts.mapInArrow(scan, MATCHES)
+def _merge_overlapping(firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    by_start = np.argsort(firsts)
+    firsts, reached = firsts[by_start], np.maximum.accumulate(ends[by_start])
+    opens = firsts >= np.append(0, reached)[:-1]
+    return firsts[opens], reached[np.roll(opens, -1)]
+
+
+class BenchmarkScanner:
+    """The automaton of all windows of some ``item_id, text`` rows, and the items that each window stands in."""
+
+    def __init__(self, items: pa.Table, window: int) -> None:
+        words = Texts.of(items).words(SPLIT_AT_PUNCTUATION)
+        numbered = words.values().dictionary_encode()
+        lengths = np.minimum(words.per_text, window)
+        windows = np.where(lengths > 0, words.per_text - lengths + 1, 0)
+        starts = expand(words.bounds[:-1], windows)
+        self.vocabulary = numbered.dictionary
+        self.automaton = AhoCorasick(np.asarray(numbered.indices), starts, np.repeat(lengths, windows))
+
+        self.item_ids = items["item_id"].drop_null().unique().sort()
+        item = np.repeat(np.asarray(pc.index_in(items["item_id"], self.item_ids).fill_null(-1)), windows)
+        self.finals, self.items = _distinct_pairs(self.automaton.finals[item >= 0], item[item >= 0])
+
+    def _quoted_items(self, owners: np.ndarray, finals: np.ndarray, n_texts: int) -> pa.ListArray:
+        """Each text's sorted item ids, given the text and the final state of every match."""
+        owners, finals = _distinct_pairs(owners, finals)
+        first, end = (self.finals.searchsorted(finals, side) for side in ("left", "right"))
+        counts, found = end - first, [(owners[:0], finals[:0])]
+        for some in cuts(counts, ITEMS_PER_CHUNK):
+            items = self.items[expand(first[some], counts[some])]
+            found.append(_distinct_pairs(np.repeat(owners[some], counts[some]), items))
+        owners, items = _distinct_pairs(*map(np.concatenate, zip(*found)))
+        return lists(owners.searchsorted(np.arange(n_texts + 1)), self.item_ids.take(items))
+
+    def scan(self, texts: Texts) -> pa.RecordBatch:
+        """A row of ``MATCHES`` for each text."""
+        words = texts.words(SPLIT_AT_PUNCTUATION)
+        numbers = np.asarray(pc.index_in(words.values(), self.vocabulary).fill_null(UNKNOWN))
+        ends, finals = self.automaton.matches(numbers)
+        firsts = ends - self.automaton.lengths(finals)
+        owners = words.text_of(firsts)
+        within_text = owners == words.text_of(ends - 1)
+
+        firsts, ends = _merge_overlapping(firsts[within_text], ends[within_text])
+        origins = words.bounds[words.text_of(firsts)]
+        characters = texts.char_offsets(np.stack([words.starts[firsts], words.ends[ends - 1]]))
+        spans = pa.StructArray.from_arrays(
+            [firsts - origins, ends - origins, *characters], ["first_word", "end_word", "start", "end"]
+        )
+        return pa.record_batch(
+            {
+                "doc_id": texts.rows["doc_id"],
+                "n_words": words.per_text,
+                "spans": lists(np.searchsorted(firsts, words.bounds), spans),
+                "item_ids": self._quoted_items(owners[within_text], finals[within_text], len(texts.rows)),
+            }
+        )
+
+
+def _matches(texts: DataFrame, shipped: Broadcast[BenchmarkScanner]) -> DataFrame:
+    return texts.mapInArrow(lambda batches: map(shipped.value.scan, slices(batches)), MATCHES)
 
 
 def _add_span(spans: Column, span: Column) -> Column:
@@ -103,7 +117,7 @@ def find_contamination(
     benchmark: DataFrame,
     window: int = 10,
     fields: Sequence[str] = ("text",),
-    max_window_bytes: int = MAX_WINDOW_BYTES,
+    max_automaton_bytes: int = MAX_AUTOMATON_BYTES,
 ) -> DataFrame:
     """``doc_id, n_words, spans, item_ids``: where each document quotes the ``benchmark``, and which of its items.
 
@@ -113,24 +127,34 @@ def find_contamination(
     and in code points of the original text (``start, end``), from 0 and without its end. ``item_ids`` are sorted
     strings.
 
-    The texts are scanned once and never shuffled. A benchmark whose windows exceed ``max_window_bytes`` is split,
-    and each part has a scan of its own.
+    The automaton is built once and broadcast, and the texts are scanned once and never shuffled. A benchmark that
+    could exceed ``max_automaton_bytes`` is split between its items, and each part has a scan of its own.
 
     Null texts and fields have no words. An item without an id is found but not listed, and items that share an id
     are listed once. Rows without a ``doc_id`` are left out, rows that share one count once (the greatest text),
     and other columns are ignored. An empty benchmark contaminates nothing.
     """
-    require_positive(window=window, max_window_bytes=max_window_bytes)
+    require_positive(window=window, max_automaton_bytes=max_automaton_bytes)
     texts = distinct_documents(docs.select("doc_id", "text")).select(F.col("doc_id").cast("bigint"), text_bytes())
     passages = F.explode(F.array(*map(text_bytes, fields))).alias("text")
     items = benchmark.select(F.col("item_id").cast("string"), passages).where(F.length("text") > 0).distinct()
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = math.ceil(size * window / max_window_bytes)
-    if parts <= 1:
-        return _matches(texts, items, window)
+    words = F.regexp_count(F.col("text").cast("string"), F.lit(WORD)).cast("bigint")
+    size = words * (window * BYTES_PER_STATE + BYTES_PER_WORD) + F.length("text") + or_zero(F.octet_length("item_id"))
+    parts = math.ceil(items.agg(total(size)).first()[0] / max_automaton_bytes)
 
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
-    scans = [materialize(_matches(texts, items.where(part == i), window), "quotations") for i in range(parts)]
+    def ship(some: DataFrame) -> Broadcast[BenchmarkScanner]:
+        return broadcast_with_classes(docs.sparkSession, BenchmarkScanner(some.toArrow(), window))
+
+    if parts <= 1:
+        return _matches(texts, ship(items))
+
+    scans = []
+    for part in range(parts):
+        shipped = ship(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part))
+        found = _matches(texts, shipped)
+        # The first scan gives every document its row, so the others need to keep only their hits.
+        scans.append(materialize(found.where(F.size("spans") > 0) if scans else found, "quotations"))
+        shipped.destroy()
     spans, item_ids = (F.array_sort(F.flatten(F.collect_list(name))) for name in ("spans", "item_ids"))
     return (
         stack(*scans)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from trisketch.llm.corpus import text_bytes
 from trisketch.llm.license_templates import TEMPLATES, Template
 from trisketch.llm.suffix_automaton import SuffixAutomaton
-from trisketch.llm.text import SPACE, SPLIT_AT_PUNCTUATION, Texts, Words, lists, offsets_of, slices
+from trisketch.llm.text import SPLIT_AT_PUNCTUATION, Texts, Words, lists, slices
 from trisketch.validation import require_positive
 
 FINDING = "STRUCT<template: INT, label: STRING, first_word: BIGINT, start: BIGINT, end: BIGINT, coverage: DOUBLE>"
@@ -62,10 +62,7 @@ class Scanner:
 
     def _known_runs(self, words: Words) -> Iterator[tuple[int, int, list[int]]]:
         """``text, first word, numbers`` for the runs of template words. Any other word resets the automaton."""
-        codes = np.frombuffer(words.data, np.uint8)
-        buffers = [None, pa.py_buffer(offsets_of(words.ends - words.starts)), pa.py_buffer(codes[codes != SPACE])]
-        values = pa.Array.from_buffers(pa.large_binary(), len(words.starts), buffers)
-        numbers = np.asarray(pc.index_in(values, self.vocabulary).fill_null(-1))
+        numbers = np.asarray(pc.index_in(words.values(), self.vocabulary).fill_null(-1))
         known = numbers >= 0
         joined = np.append(False, known) & np.append(known, False)
         joined[words.bounds] = False

@@ -77,6 +77,12 @@ class Words:
         """The number of the text in which each of these words stands."""
         return np.searchsorted(self.bounds, words, "right") - 1
 
+    def values(self) -> pa.LargeBinaryArray:
+        """The words themselves, to look them up in a vocabulary."""
+        codes = np.frombuffer(self.data, np.uint8)
+        buffers = [None, pa.py_buffer(offsets_of(self.ends - self.starts)), pa.py_buffer(codes[codes != SPACE])]
+        return pa.Array.from_buffers(pa.large_binary(), len(self.starts), buffers)
+
     def fingerprints(self) -> np.ndarray:
         lengths, chunks = self.ends - self.starts, eight_bytes(self.data)
         low_bytes = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
