@@ -12,18 +12,32 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
 from trisketch.llm.text import offsets_of
+from trisketch.plans.skew import MAX_TASKS
 
 # A task holds one shard of records at a time.
 RECORDS_PER_SHARD = 500_000
+SHARDS_PER_TASK = 4
 
 
 def shard_count(spark: SparkSession, records: float) -> int:
     return max(math.ceil(records / RECORDS_PER_SHARD), spark.sparkContext.defaultParallelism)
 
 
+def dealt_out(rows: DataFrame, key: str, shards: int) -> GroupedData:
+    """Group by a ``key`` that numbers equally large ``shards`` from 0, and deal those out to tasks in turn.
+
+    Hashing would give some tasks several times the shards of others, and sizing tasks by bytes would give each
+    too many where packets are small for the work that they cause.
+    """
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(shards, max(configured, min(math.ceil(shards / SHARDS_PER_TASK), MAX_TASKS)))
+    return rows.withColumn(key, F.col(key).cast("int")).repartitionById(tasks, key).groupBy(key)
+
+
 def pack(records: np.ndarray, bounds: np.ndarray | None = None) -> pa.BinaryArray:
     """One packet for the rows of ``records`` between each two consecutive ``bounds``, by default one for all."""
     bounds = np.array([0, len(records)]) if bounds is None else bounds

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from trisketch.llm.corpus import Corpus, write_step
 from trisketch.llm.occurrences import with_corpus_counts
-from trisketch.llm.packets import pack, route, shard_count, unpack
+from trisketch.llm.packets import dealt_out, pack, route, shard_count, unpack
 from trisketch.llm.suffix_merge import as_strings, front_code, front_decode, merge_runs, shared_prefixes
 from trisketch.llm.text import Texts, cuts, eight_bytes, expand, lists, mix
 from trisketch.validation import require_positive
@@ -241,7 +241,8 @@ def remove_repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     )
     is_run = F.col("bucket").isNotNull()
     runs, repeats = sorted_blocks.frame.where(is_run), sorted_blocks.frame.where(~is_run)
-    found = runs.groupBy("bucket").applyInArrow(lambda rows: sort.merge_bucket(rows), "block BIGINT, packet BINARY")
+    buckets = dealt_out(runs, "bucket", sort.buckets)
+    found = buckets.applyInArrow(lambda rows: sort.merge_bucket(rows), "block BIGINT, packet BINARY")
     findings = write_step(repeats.select("block", "step", "packet").unionByName(found, True), "repeated-windows")
     sorted_blocks.discard()
     together = corpus.blocks().cogroup(findings.frame.groupBy("block"))
