@@ -6,12 +6,13 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import final_plan, frame
 from tests.llm.samples import by_id, documents, odd_texts, plain_words, prose, stored, untidy, with_clashing_columns
 from trisketch.llm import aho_corasick, decontamination, queries
 from trisketch.llm.aho_corasick import BYTES_PER_STATE, UNKNOWN, AhoCorasick
-from trisketch.llm.decontamination import BYTES_PER_WORD, BenchmarkScanner, find_contamination
+from trisketch.llm.decontamination import BYTES_PER_WORD, BenchmarkScanner, find_contamination, split_by_size
 from trisketch.llm.text import Texts
 
 ITEMS = "item_id BIGINT, text STRING"
@@ -79,6 +80,14 @@ def test_a_passage_that_many_items_share_lists_each_of_them_once(monkeypatch):
     assert scanner.scan(Texts.of(texts))["item_ids"].to_pylist() == [sorted(map(str, range(40))), [], ["5"]]
 
 
+def test_parts_hold_every_item_once_and_exceed_their_limit_by_one_item_at_most(spark):
+    sizes = [*range(1, 40), 5000]
+    items = frame(spark, [(size,) for size in sizes], "words BIGINT").repartition(3)
+    parts = [[row.words for row in part.collect()] for part in split_by_size(items, F.col("words"), 200)]
+    assert sorted(sum(parts, [])) == sizes
+    assert len(parts) <= 6 and all(sum(part) - max(part) < 200 for part in parts)
+
+
 @pytest.mark.parametrize("max_automaton_bytes", [2000, 10**6])
 def test_matches_brute_force_whether_or_not_the_benchmark_is_split(spark, max_automaton_bytes):
     rng = random.Random(0)

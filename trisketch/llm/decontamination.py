@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -17,7 +16,8 @@ from trisketch.llm.aho_corasick import BYTES_PER_STATE, UNKNOWN, AhoCorasick
 from trisketch.llm.corpus import broadcast_with_classes, distinct_documents, text_bytes
 from trisketch.llm.text import SPLIT_AT_PUNCTUATION, Texts, cuts, expand, lists, slices
 from trisketch.plans.combine import stack
-from trisketch.plans.scratch import materialize
+from trisketch.plans.prefix import running_totals
+from trisketch.plans.scratch import Scratch, materialize
 from trisketch.validation import require_positive
 
 # Bounds the broadcast, of which every Python worker holds a copy. It is enough for 1.4 million benchmark words.
@@ -102,6 +102,15 @@ def _matches(texts: DataFrame, shipped: Broadcast[BenchmarkScanner]) -> DataFram
     return texts.mapInArrow(lambda batches: map(shipped.value.scan, slices(batches)), MATCHES)
 
 
+def split_by_size(items: DataFrame, size: Column, limit: int) -> list[DataFrame]:
+    """Cut the items into parts. Apart from its last item, a part's total ``size`` is below ``limit``."""
+    sized = Scratch.write(items.withColumns({"size": size, "serial": F.monotonically_increasing_id()}), "items")
+    summed = running_totals(sized, {"reached": "size"}, ["serial"])
+    placed = materialize(summed.withColumn("part", F.expr(f"(reached - size) div {limit}")), "item-parts")
+    parts = placed.select("part").distinct().collect()
+    return [placed.where(F.col("part") == row.part).select(*items.columns) for row in parts]
+
+
 def _add_span(spans: Column, span: Column) -> Column:
     """Append a span to those that start no later, merging it with the last one if they overlap."""
     last = F.try_element_at(spans, F.lit(-1))
@@ -128,7 +137,7 @@ def find_contamination(
     strings.
 
     The automaton is built once and broadcast, and the texts are scanned once and never shuffled. A benchmark that
-    could exceed ``max_automaton_bytes`` is split between its items, and each part has a scan of its own.
+    could exceed ``max_automaton_bytes`` is split into parts that do so by one item at most, each with its own scan.
 
     Null texts and fields have no words. An item without an id is found but not listed, and items that share an id
     are listed once. Rows without a ``doc_id`` are left out, rows that share one count once (the greatest text),
@@ -140,17 +149,15 @@ def find_contamination(
     items = benchmark.select(F.col("item_id").cast("string"), passages).where(F.length("text") > 0).distinct()
     words = F.regexp_count(F.col("text").cast("string"), F.lit(WORD)).cast("bigint")
     size = words * (window * BYTES_PER_STATE + BYTES_PER_WORD) + F.length("text") + or_zero(F.octet_length("item_id"))
-    parts = math.ceil(items.agg(total(size)).first()[0] / max_automaton_bytes)
 
     def ship(some: DataFrame) -> Broadcast[BenchmarkScanner]:
         return broadcast_with_classes(docs.sparkSession, BenchmarkScanner(some.toArrow(), window))
 
-    if parts <= 1:
+    if items.agg(total(size)).first()[0] <= max_automaton_bytes:
         return _matches(texts, ship(items))
 
     scans = []
-    for part in range(parts):
-        shipped = ship(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part))
+    for shipped in map(ship, split_by_size(items, size, max_automaton_bytes)):
         found = _matches(texts, shipped)
         # The first scan gives every document its row, so the others need to keep only their hits.
         scans.append(materialize(found.where(F.size("spans") > 0) if scans else found, "quotations"))
