@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.llm.corpus import text_bytes
+from trisketch.llm.corpus import broadcast_with_classes, text_bytes
 from trisketch.llm.license_templates import TEMPLATES, Template
 from trisketch.llm.suffix_automaton import SuffixAutomaton
 from trisketch.llm.text import SPLIT_AT_PUNCTUATION, Texts, Words, lists, slices
@@ -149,11 +149,7 @@ def scan_licenses(
     give no rows.
     """
     require_positive(min_match=min_match)
-    shipped = docs.sparkSession.sparkContext.broadcast([tuple(template) for template in templates])
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner = Scanner([Template(*fields) for fields in shipped.value], min_match, max_gap, min_coverage)
-        return map(scanner.scan, slices(batches))
-
+    shipped = broadcast_with_classes(docs.sparkSession, Scanner(templates, min_match, max_gap, min_coverage))
     texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes())
-    return texts.mapInArrow(scan, f"doc_id BIGINT, n_words BIGINT, findings ARRAY<{FINDING}>")
+    schema = f"doc_id BIGINT, n_words BIGINT, findings ARRAY<{FINDING}>"
+    return texts.mapInArrow(lambda batches: map(shipped.value.scan, slices(batches)), schema)
