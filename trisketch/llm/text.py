@@ -28,6 +28,8 @@ def _normal_form(separators: bytes) -> bytes:
 SPLIT_AT_SPACE = _normal_form(string.whitespace.encode())
 # Words are the runs of ASCII letters, digits and any characters beyond ASCII.
 SPLIT_AT_PUNCTUATION = _normal_form(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
+# The same without digits.
+SPLIT_AT_NON_LETTERS = _normal_form(bytes(byte for byte in range(128) if not chr(byte).isalpha()))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -148,3 +150,22 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
     for batch in batches:
         for rows in cuts(np.asarray(pc.binary_length(batch["text"])), size):
             yield Texts.of(batch[rows])
+
+
+def chunks(pieces: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """A task's rows, gathered into tables of little more than ``rows`` rows. None is empty."""
+    gathered, size = [], 0
+    for piece in pieces:
+        gathered.append(piece)
+        size += len(piece)
+        if size >= rows:
+            yield pa.Table.from_batches(gathered)
+            gathered, size = [], 0
+    if size:
+        yield pa.Table.from_batches(gathered)
+
+
+def numbers_of(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Number a column's distinct values from 0, in the order in which they first occur."""
+    whole = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return np.asarray(whole.dictionary_encode().indices, np.int64)
