@@ -1,13 +1,18 @@
 import html
 import random
 import re
+from functools import cache
+from itertools import combinations
 
+import numpy as np
 import pytest
 
 from tests.helpers import final_plan, frame, rows
 from tests.llm.samples import by_id, prose, stored, with_clashing_columns
-from trisketch.llm import queries
-from trisketch.llm.extraction import TokenWeights, best_subsequence, extract_main_text, fit_token_weights
+from trisketch.llm import extraction, queries
+from trisketch.llm.example_pages import example_page
+from trisketch.llm.extraction import Extractor, best_subsequence, extract_main_text, without_interruptions
+from trisketch.llm.extraction_training import fit_labelled_pages, fit_token_weights, label_page, region_odds
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
 MENU = "".join(f'<li><a href="/{i}">Section {i}</a>' for i in range(6))
@@ -28,6 +33,24 @@ LAYOUTS = {
         <td>{0}<tr><td><p>{1}<p>{2}</table>""",
 }
 
+A, B, CHINESE = prose(1, 60), prose(2, 50), "汉字文章" * 150
+# Made-up pages whose names and classes mislead, or that have none, with the blocks of their articles.
+MISLEADING = {
+    f'<main><article class="post tag-cookies"><h1>T</h1><p>{A}</p></article></main>': ["T", A],
+    f'<article class="post category-social"><h1>T</h1><p>{A}</p></article>': ["T", A],
+    f'<nav>{MENU}</nav><div class="share-enabled comments-open"><h1>T</h1><p>{A}<p>{B}</div>': ["T", A, B],
+    f'<article><h1>T</h1><p>{A}</p><section id="related-work"><h2>R</h2><p>{B}</p></section>': ["T", A, "R", B],
+    f"<div><h1>T</h1><div><p>{A}</p></div><div><p>{B}</p></div></div>": ["T", A, B],
+    f"<div>标题</div><div>{CHINESE}</div><div>Copyright 2024 Some Site, all rights reserved</div>": ["标题", CHINESE],
+    f"""<article><h1>T</h1><p>{A}</p><pre>x=1 <span class="hljs-comment"># why</span></pre>
+        <ul><li><a href=/x>Source one</a></li></ul></article>""": ["T", A, "x=1 # why", "Source one"],
+}
+
+
+@cache
+def common_weights():
+    return fit_labelled_pages([page for seed in range(1500) if (page := label_page(*example_page(seed)))])
+
 
 def made_up_page(layout, seed, other_words=25):
     first, second = prose(seed, 120), prose(-seed - 1, 90)
@@ -53,22 +76,66 @@ def test_the_scan_finds_the_best_subsequence():
     assert best_subsequence([2, -5, 2]) == slice(0, 1)
 
 
-@pytest.mark.parametrize("weights", [None, TokenWeights()], ids=["fitted", "priors"])
-def test_articles_come_out_whole_and_alone(spark, weights):
-    pages, texts = zip(*(made_up_page(layout, seed) for layout in LAYOUTS for seed in range(8)))
-    assert extracted(spark, pages, weights) == list(texts)
+def test_words_score_positive_tags_negative_and_no_region_of_a_page_beats_the_extracted_one():
+    extractor = Extractor(common_weights())
+    for page in [*MISLEADING, *(example_page(seed)[0] for seed in range(5000, 5060))]:
+        tokens, texts = extractor.read(page)
+        assert all(extractor.score(token._replace(words=1, tags=0)) > 0 for token in tokens)
+        assert all(extractor.score(token._replace(words=0)) < 0 for token in tokens)
+        scores = [extractor.score(token) for token in tokens]
+        regions = [slice(0, 0), *(slice(*ends) for ends in combinations(range(len(tokens) + 1), 2))]
+        best = max(regions, key=lambda region: sum(scores[region]))
+        assert extractor.main_text(page) == "\n".join(texts[block] for block in without_interruptions(tokens[best]))
+
+
+def test_the_odds_of_all_regions_match_their_enumeration():
+    rng, bounds = np.random.default_rng(0), np.array([0, 6, 8, 20])
+    scores, is_token = rng.normal(0, 3, 20), ~np.isin(np.arange(20), bounds)
+    may_start = is_token & (np.arange(20) % 2 == 1)
+    totals, shares = region_odds(scores, bounds, may_start, is_token)
+    for page, (low, high) in enumerate(zip(bounds, bounds[1:])):
+        odds = {(a, b): np.exp(scores[a:b].sum()) for a, b in combinations(range(low, high + 1), 2) if may_start[a]}
+        assert totals[page] == pytest.approx(np.log(sum(odds.values())))
+        within = [sum(value for (a, b), value in odds.items() if a <= i < b) for i in range(low, high)]
+        assert shares[low:high] == pytest.approx(np.array(within) / sum(odds.values()), abs=1e-9)
+
+
+def test_unseen_pages_need_the_scan_and_both_fits(monkeypatch):
+    def accuracy(weights):
+        extractor = Extractor(weights)
+        return np.mean([extractor.main_text(page) == text for page, text in map(example_page, range(5000, 5400))])
+
+    weights = common_weights()
+    reached = accuracy(weights)
+    assert reached > 0.85
+    assert accuracy(weights._replace(hints=0 * weights.hints)) < 0.3
+    assert accuracy(weights._replace(tokens=0 * weights.tokens)) < 0.3
+    monkeypatch.setattr(extraction, "best_subsequence", lambda scores: slice(None))
+    assert accuracy(weights) < 0.3
+
+
+def test_a_page_that_labels_itself_does_not_show_its_mark():
+    page = label_page("<div>a</div><main><p>b</p><article><h1>c</h1><p>d</p></article></main>", None)
+    assert page.labels == [False, False, None, None] and not re.search("article|main", repr(page.parts))
+    assert label_page("<h1>a</h1><p>b</p><article><p>a comment</p></article>", None) is None
+
+
+@pytest.mark.parametrize("with_own_pages", [True, False])
+def test_articles_come_out_whole_and_alone(spark, with_own_pages):
+    cases = dict(made_up_page(layout, seed) for layout in LAYOUTS for seed in range(8))
+    cases |= {page: "\n".join(blocks) for page, blocks in MISLEADING.items()}
+    assert extracted(spark, cases, None if with_own_pages else common_weights()) == list(cases.values())
 
 
-def test_labelled_pages_teach_what_the_priors_miss(spark):
+def test_labelled_pages_teach_what_the_examples_miss(spark):
     def page(seed):
         article = prose(seed, 60)
         return f"<div class=a><p>{article}</div><div class=b><p>{prose(seed + 99, 150)}</div>", article
 
     labelled = frame(spark, [page(seed) for seed in range(200)], "html STRING, text STRING")
     weights = fit_token_weights(labelled, article="text")
-    assert all((weights.weight(feature) > 0) == (feature[0] == "word") for feature in weights.counts)
     pages, texts = zip(*(page(seed) for seed in range(500, 505)))
-    assert extracted(spark, pages, weights) == list(texts) != extracted(spark, pages, TokenWeights())
+    assert extracted(spark, pages, weights) == list(texts) != extracted(spark, pages, common_weights())
 
 
 def test_broken_and_extreme_markup(spark):

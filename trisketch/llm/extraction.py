@@ -1,55 +1,87 @@
 """The main text of web pages, as the maximum-scoring subsequence of their words and tags.
 
-See Pasternack and Roth, "Extracting article text from the web with maximum subsequence segmentation", 2009. Words
-score positive and tags negative. How much is learned: from labelled pages, each feature gets the share of its
-occurrences that lay in the article. One linear scan then finds the contiguous region with the highest sum.
+See Pasternack and Roth, "Extracting article text from the web with maximum subsequence segmentation", 2009. Every word
+scores positive and every tag negative, and one linear scan finds the contiguous region with the highest sum. How much
+each scores is learned, in ``extraction_training``, and depends mostly on a hint: how likely the markup around it is to
+hold article text, compared with the likeliest place on the same page. No name or class rules any text out.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+import math
+from bisect import bisect
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.llm.corpus import text_bytes
-from trisketch.llm.html_tokens import Feature, Token, tokenize
-from trisketch.validation import require_positive
-
-# A tag that is never part of an article costs as much as this many words that always are.
-TAG_COST = 100.0
-LEAST_WEIGHT = 0.001
-# A word scores at least this much unless the page itself puts it outside its article.
-LEAST_WORD_WEIGHT = 0.25
-# A feature's share starts from that of its more general form, which counts as so many occurrences.
-PRIOR_OCCURRENCES = 20
-ANY_CLASS = "*"
-# On unmarked pages, the share in articles that is assumed for a role before any page has been seen.
-PRIORS = {
-    "word": {"a": 0.3, "box": 0.3},
-    "tag": {"container": 0.1, "furniture": 0.3, "box": 0.45, "inset": 0.4, "interruption": 0.5},
-}
-PROSE_PRIOR = 0.95
-
-
-@dataclass(frozen=True)
-class TokenWeights:
-    """``counts`` maps a feature to its occurrences in articles and in all. Without any, the priors apply."""
-
-    counts: dict[Feature, tuple[int, int]] = field(default_factory=dict)
-
-    def weight(self, feature: Feature) -> float:
-        kind, zone, role, _ = feature
-        share = PRIORS[kind].get(role, PROSE_PRIOR) if zone == "unmarked" else float(zone == "inside")
-        for key in ((kind, zone, role, ANY_CLASS), feature):
-            inside, total = self.counts.get(key, (0, 0))
-            share = (inside + PRIOR_OCCURRENCES * share) / (total + PRIOR_OCCURRENCES)
-        if kind == "tag":
-            return min(TAG_COST * (2 * share - 1), -LEAST_WEIGHT)
-        return max(2 * share - 1, LEAST_WEIGHT if zone == "outside" else LEAST_WORD_WEIGHT)
+from trisketch.llm.html_tokens import parse
+from trisketch.llm.page_outline import Part, markup_features, outline, shape_features, slots
+
+# Where the levels of a hint begin.
+HINT_LEVELS = (0.001, 0.01, 0.05, 0.2, 0.5, 0.8)
+# Hints are relative to the page's likeliest block, or to this if that is less, so a page may have no article.
+LEAST_BEST_CHANCE = 0.03
+# Blocks between two others of the region interrupt the article if their hint is less than this share of the best.
+INTERRUPTION_HINT = 0.3
+# An inline tag costs this share of the tags around its block.
+INLINE_TAG_SHARE = 0.01
+# A block's first word counts so many times, so that a title or a list item is not outweighed by the tags near it.
+FIRST_WORD = 8
+REMEMBERED_SCORES = 2**14
+
+
+class TokenWeights(NamedTuple):
+    """By feature slot: the log odds that a part holds article text, and the logarithm of a word's or tag's weight."""
+
+    hints: np.ndarray
+    tokens: np.ndarray
+
+
+class Token(NamedTuple):
+    """A ``block`` with its words and its own tags, or else the start or end tags of a larger part.
+
+    ``key`` is all that its weights depend on: which of the three it is, its level of hint, and its part's role.
+    """
+
+    key: tuple
+    words: float = 0
+    tags: float = 1
+    block: int | None = None
+    hint: float = 0
+
+
+def token_features(sign: str, key: tuple) -> Iterator[tuple]:
+    """The features of a token's words or tags. A level has those of all below it, so that neighbours weigh alike."""
+    side, level, kind, place = key
+    yield from ((sign, side == "block", "level", reached) for reached in range(level + 1))
+    yield from ((sign, side, kind, level == len(HINT_LEVELS)), (sign, side, place, kind == "container"))
+
+
+def tokenize(parts: Sequence[Part], sizes: Sequence[tuple[float, int]], odds: Iterable[float]) -> list[Token]:
+    """A page's tokens, from its parts, each block's number of words and inline tags, and each part's log odds."""
+    chances = []
+    for part, own in zip(parts, odds):
+        chances.append((chances[part.parent] if chances else 1) * (0.5 + 0.5 * math.tanh(own / 2)))
+    best = max(LEAST_BEST_CHANCE, *(chance for part, chance in zip(parts, chances) if part.end - part.first == 1))
+    tokens, unclosed = [], []
+    for part, chance in zip(parts, chances):
+        while unclosed and unclosed[-1][0] <= part.first:
+            tokens.append(unclosed.pop()[1])
+        key = bisect(HINT_LEVELS, chance / best), *part.role
+        if part.end - part.first > 1:
+            tokens.append(Token(("start", *key)))
+            unclosed.append((part.end, Token(("end", *key))))
+        else:
+            words, inline_tags = sizes[part.first]
+            counts = words + FIRST_WORD - 1, 1 + INLINE_TAG_SHARE * inline_tags
+            tokens.append(Token(("block", *key), *counts, part.first, chance / best))
+    return tokens
 
 
 def best_subsequence(scores: Iterable[float]) -> slice:
@@ -64,82 +96,65 @@ def best_subsequence(scores: Iterable[float]) -> slice:
     return best
 
 
-def _strings(column: pa.Array) -> Iterator[str]:
-    return (value.as_py().decode(errors="replace") for value in column)
+def without_interruptions(region: Sequence[Token]) -> list[int]:
+    """The region's blocks, but for the adverts and the like that the article runs around."""
+    blocks = [token for token in region if token.block is not None]
+    least = INTERRUPTION_HINT * max((token.hint for token in blocks), default=0)
+    likely = [token.block for token in blocks if token.hint >= least]
+    return [token.block for token in blocks if token.hint >= least or not likely[0] < token.block < likely[-1]]
 
 
-def _label(tokens: list[Token], article: str | None) -> list[bool]:
-    """Whether each token belongs to the article. Empty if neither a text nor the page's own markup tells."""
-    if article is None:
-        zones = [token.features[0][0][1] for token in tokens]
-        return [] if "unmarked" in zones else [zone == "inside" for zone in zones]
-    lines = {" ".join(line.split()) for line in article.split("\n")}
-    region = best_subsequence(len(token.text) * (1 if token.text in lines else -1) for token in tokens)
-    return [region.start <= index < region.stop for index in range(len(tokens))]
+class Extractor:
+    """Applies weights to pages, and remembers the scores of the markup that it has met lately."""
 
+    def __init__(self, weights: TokenWeights) -> None:
+        def summed(of: np.ndarray, features: Callable[..., Iterable[tuple]]) -> Callable[..., float]:
+            return lru_cache(REMEMBERED_SCORES)(lambda *key: float(of[slots(features(*key))].sum()))
 
-def fit_token_weights(pages: DataFrame, article: str | None = None, max_features: int = 100_000) -> TokenWeights:
-    """Learn the weights from all labelled rows of ``pages``, which has the column ``html``.
+        self._markup, self._shape = summed(weights.hints, markup_features), summed(weights.hints, shape_features)
+        self._token = summed(weights.tokens, token_features)
 
-    A page is labelled by its expected text in the column named ``article``, a block per line. Without such a
-    column, or where it is null, a page labels itself if it marks its article (``<article>``, ``<main>`` or a class
-    such as ``content``). Every page also counts as if it had no such mark, which is what serves unmarked pages.
+    def odds(self, parts: Sequence[Part]) -> list[float]:
+        return [self._markup(part.markup) + self._shape(part.shape) for part in parts]
 
-    Only the ``max_features`` most frequent features are kept. The others weigh as their role does in general.
-    """
-    require_positive(max_features=max_features)
-    names = ["kind", "zone", "role", "style"]
+    def score(self, token: Token) -> float:
+        per_word, per_tag = math.exp(self._token("word", token.key)), math.exp(self._token("tag", token.key))
+        return token.words * per_word - token.tags * per_tag
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen = Counter()
-            for page, expected in zip(_strings(batch["text"]), batch["article"]):
-                tokens = tokenize(page)
-                for token, inside in zip(tokens, _label(tokens, expected.as_py())):
-                    for feature, times in token.features:
-                        seen[feature, inside] += times
-            rows = [(*feature, times * inside, times) for (feature, inside), times in seen.items()]
-            if rows:
-                yield pa.record_batch(list(zip(*rows)), [*names, "inside", "total"])
-
-    expected = (F.col(article) if article else F.lit(None)).cast("string").alias("article")
-    counted = pages.select(text_bytes("html"), expected).mapInArrow(
-        count, "kind STRING, zone STRING, role STRING, style STRING, inside BIGINT, total BIGINT"
-    )
-    frequent = (
-        counted.withColumn("zone", F.explode(F.array_distinct(F.array("zone", F.lit("unmarked")))))
-        .withColumn("style", F.explode(F.array("style", F.lit(ANY_CLASS))))
-        .groupBy(*names)
-        .agg(F.sum("inside"), F.sum("total").alias("total"))
-        .orderBy(F.desc("total"), *names)
-        .limit(max_features)
-    )
-    return TokenWeights({tuple(row[:4]): tuple(row[4:]) for row in frequent.collect()})
+    def read(self, page: str) -> tuple[list[Token], list[str]]:
+        """A page's tokens, and the texts of its blocks."""
+        elements, blocks = parse(page)
+        if not blocks:
+            return [], []
+        parts, sizes = outline(elements, blocks), [(block.words, block.inline_tags) for block in blocks]
+        return tokenize(parts, sizes, self.odds(parts)), [block.text for block in blocks]
+
+    def main_text(self, page: str) -> str:
+        tokens, texts = self.read(page)
+        region = tokens[best_subsequence(map(self.score, tokens))]
+        return "\n".join([texts[block] for block in without_interruptions(region)])
+
+
+def decoded(column: pa.Array) -> Iterator[str]:
+    return (value.as_py().decode(errors="replace") for value in column)
 
 
 def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
     """``page_id, url, text`` for every row of ``page_id, url, html``, without a shuffle.
 
     ``text`` is the blocks of the best region, one per line, with character references decoded and white space
-    collapsed. Scripts, menus, and what the page marks as adverts, forms or comments are left out even inside the
-    region. Of equally good regions the first is taken.
+    collapsed. Of equally good regions the first is taken.
 
-    A page that is null, empty or without an article gives the empty text. Null and repeated ids pass through row
-    by row, and other columns are ignored. No rows give no rows.
+    A page that is null, empty or without an article gives the empty text. A very long page is read whole by one task,
+    in time about proportional to its length. Null and repeated ids pass through row by row, and other columns are
+    ignored. No rows give no rows.
     """
-    shipped = pages.sparkSession.sparkContext.broadcast(weights.counts)
+    shipped = pages.sparkSession.sparkContext.broadcast(tuple(weights))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = TokenWeights(shipped.value)
-
-        def main_text(page: str) -> str:
-            tokens = tokenize(page)
-            weight = {key: model.weight(key) for key in {key for token in tokens for key, _ in token.features}}
-            region = best_subsequence(sum(weight[key] * times for key, times in token.features) for token in tokens)
-            return "\n".join(token.text for token in tokens[region] if token.text)
-
+        extractor = Extractor(TokenWeights(*shipped.value))
         for batch in batches:
-            yield batch.set_column(2, "text", pa.array(map(main_text, _strings(batch["text"])), pa.string()))
+            yield batch.set_column(2, "text", pa.array(map(extractor.main_text, decoded(batch["text"])), pa.string()))
 
     rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), text_bytes("html"))
     return rows.mapInArrow(extract, "page_id BIGINT, url STRING, text STRING")

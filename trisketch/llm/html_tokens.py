@@ -1,6 +1,7 @@
-"""A page as a sequence of tags and blocks of words, with the features that their weights depend on.
+"""A page as blocks of words, and the elements whose tags stand around them.
 
-Markup is read as browsers forgive it: tags may be unclosed, misnested or cut off.
+Markup is read as browsers forgive it: tags may be unclosed, misnested or cut off. Nothing here judges what belongs to
+an article. All that is left out is what is no running text on any page: code, and the inside of controls and media.
 """
 
 from __future__ import annotations
@@ -8,41 +9,29 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from dataclasses import dataclass
 from typing import NamedTuple
 
-# Elements whose content is not part of the page's text.
+# Elements whose content is not markup, and inline elements whose content is a caption of a control or a fallback.
 RAW_TEXT = "script|style|title|textarea|noscript|template|iframe|noembed|noframes"
+SILENT = frozenset("audio button label select svg video".split())
+CONTROLS = frozenset(["button", "input", "select"])
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CELLS = ("td", "th")
-TABLE_PARTS = frozenset([*CELLS, *"table tbody tfoot thead tr".split()])
 # Blocks of running text, and blocks that arrange a page. Any other element is inline.
-PROSE = HEADINGS | frozenset("blockquote br caption dd dl dt figcaption figure hr li ol p pre ul".split())
+PROSE = HEADINGS | frozenset(
+    "blockquote br caption dd dl dt figcaption figure hr li ol p pre table tbody td tfoot th thead tr ul".split()
+)
 LAYOUT = frozenset(
-    "address article aside body center details dialog div fieldset footer form header hgroup html legend main menu nav "
-    "section summary".split()
+    "address article aside center details dialog div fieldset footer form header hgroup legend main menu nav section "
+    "summary".split()
 )
-BLOCKS = PROSE | TABLE_PARTS | LAYOUT
+BLOCKS = PROSE | LAYOUT
 # A start tag ends these elements if one of them is the innermost open block.
 ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": CELLS, "th": CELLS, "tr": (*CELLS, "tr")}
-# Elements, and words of a class, id or role, by which a page marks what is not its article.
-FURNITURE = frozenset("aside audio button dialog footer form header label menu nav select svg video".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle adv advert advertisement advertising adverts alert alertdialog aside banner breadcrumb "
-    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies copyright crumbs dialog "
-    "discussion disqus foot footer ftr gdpr hdr header legal masthead menu menubar modal nav navbar navigation "
-    "newsletter notice notices pager pagination popup promo recommended related replies reply respond responses share "
-    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar topnav widget".split()
-)
-CONTENT_WORDS = frozenset("article content entry main post story".split())
-# A class with one of these describes a surrounding layout, as in "has-sidebar" or "content-sidebar-wrap".
-STATE_WORDS = frozenset("has no with without".split())
-WRAPPER_WORDS = frozenset("layout wrap wrapper".split())
-# Marks of the article. The first that holds the headline and more counts, or else the first with enough of the words.
-MARKS = ("article", "main", "content")
-LEAST_MARKED_SHARE = 0.25
-# A block is a menu if this share of it is links, unless it is a paragraph, a heading, or a cell within the article.
-MENU_LINK_SHARE = 0.75
+# Text that has few spaces, or none, counts a word for every so many bytes.
+BYTES_PER_WORD = 8
 
 MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z)
@@ -52,212 +41,127 @@ MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-WORD_CHARACTER = re.compile(r"\w")
+LABELLING = re.compile("class|id|role|itemprop|style|hidden", re.IGNORECASE)
 # No code point has so many digits, and Python refuses to convert very long numbers.
 LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+HIDDEN = "hidden"
 
-Feature = tuple[str, str, str, str]
 
+@dataclass(slots=True, eq=False)
+class Element:
+    """A block element, which holds the page's blocks from ``first`` to before ``end``.
 
-class Token(NamedTuple):
-    """A tag, a dropped element, or a block with its ``text``. ``features`` are counted once per tag or word.
-
-    A feature is ``(kind, zone, role, class)``. The kind is ``word`` or ``tag``. The zone is ``inside`` or
-    ``outside`` of the page's marked article, or ``unmarked`` if it has none. For the role, see ``_Element.role``.
+    ``labels`` are its classes, id and role, and ``hidden`` if it is not displayed.
     """
 
-    features: list[tuple[Feature, int]]
-    text: str = ""
-
-
-class _Element:
-    """An element, with what it inherits from those around it and what was found within it."""
-
-    # Whether words stand directly in it, or anywhere below it, and whether paragraphs are among its children.
-    has_text = holds_text = has_paragraphs = False
-    is_layout_table = in_link = False
-    marks: frozenset[str] = frozenset()
-    dropped_as = style = ""
-
-    def __init__(self, name: str = "html", attributes: str = "", parent: _Element | None = None) -> None:
-        self.name, self.parent = name, parent
-        self.block = self if name in BLOCKS else parent.block
-        if parent:
-            self.marks, self.dropped_as, self.style = parent.marks, parent.dropped_as, parent.style
-            self.in_link = parent.in_link or name == "a" and "href" in attributes.lower()
-        self._classify(self._read(attributes) if attributes.strip() else "")
-
-    def _read(self, attributes: str) -> str:
-        """Note the element's class, and return what its attributes say it is."""
-        values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
-        if "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower():
-            return "furniture"
-        if values.get("role") == "main":
-            return "main"
-        labels = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
-        if not labels or self.name in ("html", "body"):
-            return ""
-        self.style = "-".join(NAME_PART.findall(labels[0]))
-        hint = ""
-        for label in labels:
-            words = {part.lower() for part in NAME_PART.findall(label)}
-            is_anchor = self.name in HEADINGS and label == values.get("id")
-            if is_anchor or words & STATE_WORDS or words & WRAPPER_WORDS and words & CONTENT_WORDS:
-                continue
-            if furniture := words & FURNITURE_WORDS:
-                return "header" if furniture == {"header"} else "furniture"
-            if words & CONTENT_WORDS and (self.name in LAYOUT or self.name in CELLS):
-                hint = "content"
-        return hint
-
-    def _classify(self, hint: str) -> None:
-        # An article within an article is a comment on it.
-        is_furniture = self.name in FURNITURE or self.name == "article" and "article" in self.marks
-        if "main" in (self.name, hint):
-            self.marks, self.dropped_as = self.marks | {"main"}, ""
-        elif is_furniture or hint in ("furniture", "header"):
-            if self.dropped_as in ("", "form", "header"):
-                self.dropped_as = hint if hint in ("furniture", "header") else self.name
-        elif self.name == "article" or hint == "content":
-            self.marks |= {"article" if self.name == "article" else "content"}
-            # Some frameworks wrap the whole page in a form.
-            self.dropped_as = "" if self.dropped_as == "form" else self.dropped_as
-        elif self.name in HEADINGS and self.dropped_as == "header" and self.marks:
-            self.dropped_as = ""
-
-    def role(self, main_block: str) -> str:
-        """A block's name, except for those that arrange the page.
-
-        Such a block is an ``inset`` if it stands among paragraphs, and otherwise a ``container`` of further blocks,
-        or a ``box`` if it has words of its own although most of the page's stand in other elements.
-        """
-        if self.name not in LAYOUT and not self.is_layout_table or self.has_text and self.name == main_block:
-            return self.name
-        return "box" if self.has_text else "inset" if self.is_among_paragraphs else "container"
-
-    @property
-    def is_among_paragraphs(self) -> bool:
-        return self.parent is not None and self.parent.block.has_paragraphs
-
+    name: str
+    labels: str
+    first: int
+    end: int = 0
+    has_controls: bool = False
+
+
+class Block(NamedTuple):
+    """The text between two block tags. ``labels`` are those of an inline element around all of it."""
+
+    text: str
+    words: float
+    linked_words: float
+    inline_tags: int
+    element: Element
+    labels: str
+
+
+class _Open(NamedTuple):
+    """An element that is not closed yet, and what holds for the text within it."""
+
+    name: str
+    block: Element
+    in_link: bool = False
+    is_silent: bool = False
+    labels: str = ""
+
+
+def _labels(attributes: str) -> str:
+    if not LABELLING.search(attributes):
+        return ""
+    values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
+    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower():
+        return HIDDEN
+    return " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
+
+
+class _Reader:
+    def __init__(self) -> None:
+        self.elements, self.blocks = [Element("html", "", 0)], []
+        self._stack, self._open_names = [_Open("html", self.elements[0])], Counter(["html"])
+        self._pieces, self._inline_tags = [], 0
+
+    def text(self, text: str) -> None:
+        if not (around := self._stack[-1]).is_silent and (self._pieces or not text.isspace()):
+            self._pieces.append((html.unescape(LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text, around))
+
+    def start_tag(self, name: str, attributes: str) -> None:
+        stays_open = name not in VOID and (name == "a" or not attributes.endswith("/"))
+        if name in BLOCKS:
+            if name != "br" and self._stack[-1].block.name == "p":
+                self.end_tag("p")
+            while self._stack[-1].block.name in ENDS.get(name, ()):
+                self.end_tag(self._stack[-1].block.name)
+            self._end_block()
+            self.elements.append(element := Element(name, _labels(attributes), len(self.blocks)))
+            opened = _Open(name, element, self._stack[-1].in_link)
+        else:
+            if name == "a" == self._stack[-1].name:
+                self.end_tag("a")
+            around, labels = self._stack[-1], _labels(attributes)
+            around.block.has_controls |= name in CONTROLS
+            in_link = around.in_link or name == "a" and "href" in attributes.lower()
+            is_silent = around.is_silent or name in SILENT or labels == HIDDEN
+            opened = _Open(name, around.block, in_link, is_silent, around.labels or labels)
+            self._inline_tags += 1
+        if stays_open:
+            self._stack.append(opened)
+            self._open_names[name] += 1
+
+    def end_tag(self, name: str) -> None:
+        if name in ("p", "br"):
+            self._end_block()
+        while self._open_names[name]:
+            closed = self._stack.pop()
+            self._open_names[closed.name] -= 1
+            if closed.name == closed.block.name:
+                self._end_block()
+                closed.block.end = len(self.blocks)
+            if closed.name == name:
+                return
 
-def _events(page: str) -> list[tuple[_Element, str | None]]:
-    """In page order: an element with None for each of its tags, or with a piece of text that stands in it."""
-    stack, open_names, events, position = [_Element()], Counter(), [], 0
+    def _end_block(self) -> None:
+        pieces, inline_tags, self._pieces, self._inline_tags = self._pieces, self._inline_tags, [], 0
+        if pieces and (words := "".join([text for text, _ in pieces]).split()):
+            text = " ".join(words)
+            size = max(len(words), len(text.encode()) / BYTES_PER_WORD)
+            linked = min(sum([len(piece.strip()) + 1 for piece, around in pieces if around.in_link]) / len(text), 1)
+            labels = {around.labels for piece, around in pieces if not piece.isspace()}
+            shared = labels.pop() if len(labels) == 1 else ""
+            self.blocks.append(Block(text, size, size * linked, inline_tags, pieces[0][1].block, shared))
 
-    def close(name: str) -> None:
-        while True:
-            element = stack.pop()
-            open_names[element.name] -= 1
-            events.append((element, None))
-            if element.name == name:
-                return
 
+def parse(page: str) -> tuple[list[Element], list[Block]]:
+    """The elements that hold any text, from the whole page inwards in the order of their start tags, and the blocks."""
+    reader, position = _Reader(), 0
     for match in MARKUP.finditer(page):
         if match.start() > position:
-            events.append((stack[-1], _decode(page[position : match.start()])))
+            reader.text(page[position : match.start()])
         position = match.end()
         _, is_end, name, attributes = match.groups()
-        if not name or (name := name.lower()) == "html":
+        if not name or (name := name.lower()) in ("html", "head", "body"):
             continue
         if is_end:
-            if open_names[name]:
-                close(name)
-            elif name in ("p", "br"):
-                events.append((_Element(name, "", stack[-1]), None))
-            continue
-        if name == "a" and stack[-1].name == "a":
-            close("a")
-        if name in BLOCKS and name != "br" and stack[-1].block.name == "p":
-            close("p")
-        while stack[-1].block.name in ENDS.get(name, ()):
-            close(stack[-1].block.name)
-        element = _Element(name, attributes, stack[-1])
-        events.append((element, None))
-        if name not in VOID and (name == "a" or not attributes.endswith("/")):
-            stack.append(element)
-            open_names[name] += 1
-    return [*events, (stack[-1], _decode(page[position:])), (stack[0], None)]
-
-
-def _decode(text: str) -> str:
-    return html.unescape(LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
-
-
-def _locate_words(pieces: list[tuple[_Element, int]]) -> str:
-    """Tell the elements where words stand, and return the name of the block that holds most of them."""
-    words_by_block = Counter()
-    for element, words in pieces:
-        block = element.block
-        block.has_text = True
-        words_by_block[block.name] += 0 if element.in_link else words
-        if block.name in ("p", "h1"):
-            around = block.parent.block
-            around.has_paragraphs |= block.name == "p"
-            while around.name in TABLE_PARTS and not around.is_layout_table:
-                around.is_layout_table, around = True, around.parent.block
-        while element and not element.holds_text:
-            element.holds_text, element = True, element.parent
-    for element, _ in pieces:
-        if element.block.name in CELLS:
-            element.block.is_layout_table |= element.block.parent.block.is_layout_table
-    return max(words_by_block, key=words_by_block.get, default="")
-
-
-def _article_mark(pieces: list[tuple[_Element, int]]) -> str | None:
-    prose = [(element, words) for element, words in pieces if not element.in_link]
-    least, large_enough = LEAST_MARKED_SHARE * sum(words for _, words in prose), None
-    for mark in MARKS:
-        marked = [(element.block.name, words) for element, words in prose if mark in element.marks]
-        if {name for name, _ in marked} > {"h1"}:
-            return mark
-        if marked and sum(words for _, words in marked) >= least:
-            large_enough = large_enough or mark
-    return large_enough
-
-
-def tokenize(page: str) -> list[Token]:
-    """The page's tokens. What it marks as furniture, and blocks of links, become tags and lose their text."""
-    events = _events(page)
-    sizes = [len(text.split()) if text and not element.dropped_as else 0 for element, text in events]
-    pieces = [(element, words) for (element, _), words in zip(events, sizes) if words]
-    main_block, mark = _locate_words(pieces), _article_mark(pieces)
-
-    def zone(element: _Element) -> str:
-        return "unmarked" if mark is None else "inside" if mark in element.marks else "outside"
-
-    def tag(element: _Element, role: str) -> tuple[Feature, int]:
-        return ("tag", zone(element.parent or element), role, element.style), 1
-
-    def dropped(element: _Element) -> Token:
-        return Token([tag(element, "interruption" if element.is_among_paragraphs else "furniture")])
-
-    def block_token(content: list[tuple[_Element, str | None, int]]) -> Token:
-        block = next(element.block for element, _, words in content if words)
-        role, features, linked, unlinked = block.role(main_block), [], 0, 0
-        for element, text, words in content:
-            if text is None:
-                features.append(tag(element, "inline"))
-            elif words:
-                features.append((("word", zone(element), "a" if element.in_link else role, element.style), words))
-                linked += words * element.in_link
-                unlinked += words * bool(not element.in_link and WORD_CHARACTER.search(text))
-        may_be_links = block.name == "p" or block.name in HEADINGS or block.name in CELLS and zone(block) == "inside"
-        if linked and linked >= MENU_LINK_SHARE * (linked + unlinked) and not may_be_links:
-            return dropped(block)
-        return Token(features, " ".join("".join(text or "" for _, text, _ in content).split()))
-
-    tokens, content = [], []
-    for (element, text), words in zip(events, sizes):
-        if text is not None or element.name not in BLOCKS:
-            if not element.dropped_as and (text or element.holds_text):
-                content.append((element, text, words))
-            continue
-        if any(words for _, _, words in content):
-            tokens.append(block_token(content))
-        content = []
-        if element.holds_text:
-            tokens.append(Token([tag(element, element.role(main_block))]))
-        elif element.dropped_as and not element.parent.dropped_as:
-            tokens.append(dropped(element))
-    return tokens
+            reader.end_tag(name)
+        else:
+            reader.start_tag(name, attributes)
+    if position < len(page):
+        reader.text(page[position:])
+    reader.end_tag("html")
+    return [element for element in reader.elements if element.end > element.first], reader.blocks

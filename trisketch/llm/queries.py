@@ -1,6 +1,6 @@
 """Ready-made reports over the corpus tables in a folder, each a function of ``(spark, folder)``.
 
-They run one operator with its usual parameters, and give a row of figures and digests per document.
+They run one operator with its usual parameters, and give its figures and digests, mostly in a row per document.
 """
 
 from __future__ import annotations
@@ -9,19 +9,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.llm.decontamination import find_contamination
+from trisketch.llm.divergence import SourceAudit
 from trisketch.llm.exact_dedup import exact_duplicates
-from trisketch.llm.extraction import extract_main_text, fit_token_weights
+from trisketch.llm.extraction import extract_main_text
+from trisketch.llm.extraction_training import fit_token_weights
 from trisketch.llm.jaccard import JaccardJoin
 from trisketch.llm.katz import KatzModel
 from trisketch.llm.license_templates import TEMPLATES
 from trisketch.llm.licenses import scan_licenses
 from trisketch.llm.mixing import cyclic_weights, plan_mix, word_sizes
+from trisketch.llm.pii import PersonalData
 from trisketch.llm.quality import QualityRanking, preferences_from_labels
+from trisketch.llm.spelling import group_variants, word_occurrences
 from trisketch.llm.suffix_dedup import remove_repeated_spans
+from trisketch.plans.combine import stack
 from trisketch.sources.files import join_path
 
 LEAST_QUALITY_SCORE = 0.3
 BASE_LICENSE_NAMES = ("mit license", "apache license", "general public license")
+SHORTEST_VARIANT = 6
 SOURCE_WEIGHTS, MIX_SCALE, MAX_EPOCHS = (5, 2, 1), 1.5, 2
 
 
@@ -87,7 +93,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page's article, with weights learned from the pages that mark theirs."""
+    """Every page's article, with weights learned from example pages and from those of the table that mark theirs."""
     pages = read_corpus_table(spark, folder, "pages")
     return extract_main_text(pages, fit_token_weights(pages)).withColumn("n_chars", F.length("text").cast("bigint"))
 
@@ -155,3 +161,75 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents connected by sharing at least 90% of their three-word shingles."""
     return JaccardJoin(read_corpus_table(spark, folder, "documents"), n=3, threshold=0.9).components()
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source is from the others of its language, and the 200 terms that it overuses most."""
+    audit = SourceAudit(read_corpus_table(spark, folder, "documents"))
+    return stack(
+        audit.source_distances().selectExpr("lang", "source", "'pair' AS part", "other AS item", "value", "rank"),
+        audit.distinctive_terms().selectExpr("lang", "source", "'term' AS part", "term AS item", "value", "rank"),
+    )
+
+
+SOURCE_DIVERGENCE_SQL = r"""
+WITH docs AS (
+    SELECT row_number() OVER () AS document, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+),
+words AS (
+    SELECT document, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM docs
+),
+kept AS (SELECT lang, term, count(*) AS n FROM words GROUP BY ALL HAVING count(DISTINCT document) >= 3),
+sources AS (SELECT DISTINCT lang, source FROM docs),
+counts AS (SELECT lang, source, term, count(*) AS n FROM words GROUP BY ALL),
+shares AS (
+    SELECT lang, source, term, counts.n IS NOT NULL AS occurs,
+           1 + 1000000000::HUGEINT * (coalesce(counts.n, 0) + 1) // sum(coalesce(counts.n, 0) + 1) OVER own AS p,
+           1 + 1000000000::HUGEINT * (kept.n + 1) // sum(kept.n + 1) OVER own AS q
+    FROM sources JOIN kept USING (lang) LEFT JOIN counts USING (lang, source, term)
+    WINDOW own AS (PARTITION BY lang, source)
+),
+distances AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL
+),
+pairs AS (
+    SELECT lang, a.source, b.source AS item FROM sources a JOIN sources b USING (lang) WHERE a.source <> b.source
+),
+items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM pairs LEFT JOIN distances USING (lang, source, item)
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE occurs AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM items
+QUALIFY part = 'pair' OR rank <= 200
+"""
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """For each word of six letters or more, the much more frequent spelling that is one edit away."""
+    words = word_occurrences(read_corpus_table(spark, folder, "documents"), SHORTEST_VARIANT)
+    return group_variants(words, SHORTEST_VARIANT)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those that are certain from their form."""
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("certain", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    found = PersonalData(read_corpus_table(spark, folder, "documents")).spans()
+    return found.withColumn("certain", F.filter("spans", lambda span: span.certain)).select(
+        "doc_id",
+        *map(counted, ("email", "ip", "card", "phone")),
+        F.sha2(listed("certain"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
