@@ -1,5 +1,9 @@
+import base64
+
 import pytest
 
+from tests.helpers import rows
+from tests.llm.samples import documents
 from trisketch.llm import __main__ as command_line
 
 
@@ -10,3 +14,18 @@ def test_reports_are_listed_and_written(spark, small_tables, tmp_path, monkeypat
     assert "near_copies" in capsys.readouterr().out
     command_line.main(["license_labels", small_tables, "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() == 200
+
+
+def test_documents_are_tokenized_counted_again_and_redacted(spark, tmp_path, monkeypatch):
+    def run(*arguments):
+        command_line.main([*map(str, arguments), "--output", str(tmp_path / arguments[0])])
+        return spark.read.parquet(str(tmp_path / arguments[0]))
+
+    monkeypatch.setattr(command_line, "build_session", lambda name: spark)
+    # The address is made up for the test.
+    documents(spark, {1: "to a@b.example", 2: ""}).write.parquet(str(tmp_path / "documents.parquet"))
+    (tmp_path / "bytes").write_bytes(b"\n".join(b"%s %d" % (base64.b64encode(bytes([i])), i) for i in range(256)))
+    index = run("tokenize", tmp_path, "--files", tmp_path / "flat files", "--vocabulary", tmp_path / "bytes")
+    assert rows(index.select("doc_id", "n_tokens")) == [(1, 14), (2, 0)]
+    assert rows(run("token_counts", tmp_path / "flat files", "--separator", 256).select("n_tokens")) == [(0,), (14,)]
+    assert rows(run("redact", tmp_path)) == [(1, "to [EMAIL]"), (2, "")]
