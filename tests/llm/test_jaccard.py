@@ -8,7 +8,8 @@ import pytest
 from tests.helpers import assert_same
 from tests.llm.samples import by_id, documents, odd_texts, prose, spaced_words, stored, untidy
 from trisketch.llm import jaccard, queries
-from trisketch.llm.jaccard import JaccardJoin, suffix_distance_bound
+from trisketch.llm.jaccard import JaccardJoin
+from trisketch.llm.set_overlap import SortedSets, parity_signature
 
 
 def shingles(text, n):
@@ -65,9 +66,7 @@ def test_a_tie_is_a_link(spark):
     assert JaccardJoin(documents(spark, texts), 1, 0.9).links().collect() == [(9, 10, 0.9)]
 
 
-def test_many_near_copies_cost_few_comparisons_and_none_twice(spark, monkeypatch):
-    words = [f"w{i}" for i in range(200)]
-    texts = {i: " ".join([*words[: i % 200], f"own{i}", *words[i % 200 + 1 :]]) for i in range(1500)}
+def record_verified_pairs(monkeypatch):
     verified, verify = [], JaccardJoin._verify
 
     def recording(self, candidates):
@@ -76,16 +75,45 @@ def test_many_near_copies_cost_few_comparisons_and_none_twice(spark, monkeypatch
         return checked
 
     monkeypatch.setattr(JaccardJoin, "_verify", recording)
+    return verified
+
+
+def form_letters(count):
+    """One template of 200 words with ten slots of eight values each, and the values that every letter has."""
+    values = np.random.default_rng(0).integers(8, size=(count, 10))
+    words = ([f"v{i}-{own[i // 20]}" if i % 20 == 10 else f"w{i}" for i in range(200)] for own in values)
+    return dict(enumerate(map(" ".join, words))), values
+
+
+def test_form_letters_send_few_pairs_to_verification(spark, monkeypatch):
+    (texts, values), verified = form_letters(2000), record_verified_pairs(monkeypatch)
+    # A slot is in three of a letter's 198 shingles, so letters are linked if three slots differ at most.
+    linked, component = (values[:, None] != values).sum(axis=2) <= 3, np.arange(len(texts))
+    while ((lowest := np.where(linked, component, len(texts)).min(axis=1)) < component).any():
+        component = lowest
+    found = by_id(JaccardJoin(documents(spark, texts), 3, 0.9).components())
+    assert found == {doc_id: (198, label) for doc_id, label in enumerate(component)} and len(set(component)) < 1950
+    assert len(verified) < len(texts)
+
+
+def test_many_near_copies_cost_few_comparisons_and_none_twice(spark, monkeypatch):
+    words, verified = [f"w{i}" for i in range(200)], record_verified_pairs(monkeypatch)
+    texts = {i: " ".join([*words[: i % 200], f"own{i}", *words[i % 200 + 1 :]]) for i in range(1500)}
     assert {row.component_id for row in JaccardJoin(documents(spark, texts), 3, 0.9).components().collect()} == {0}
     assert len(set(verified)) == len(verified) < 25 * len(texts)
 
 
-def test_the_suffix_filter_is_a_lower_bound_that_prunes():
+def test_the_filters_are_lower_bounds_that_prune_and_the_overlaps_are_exact():
     rng = random.Random(0)
-    for _ in range(500):
-        x, y = (set(rng.sample(range(90), rng.randrange(80))) for _ in range(2))
-        assert suffix_distance_bound(np.array(sorted(x)), np.array(sorted(y))) <= len(x ^ y)
-    assert suffix_distance_bound(np.arange(50), np.arange(50, 100)) >= 90
+    plain = [set(rng.sample(range(0, 900, 10), rng.randrange(80))) for _ in range(60)]
+    plain += [set(range(50)), set(range(50, 100))]
+    members = [np.array(sorted(own), np.int64) for own in plain]
+    sets, (x, y) = SortedSets(members), np.array(list(combinations(range(len(plain)), 2))).T
+    assert sets.overlaps(x, y).tolist() == [len(plain[a] & plain[b]) for a, b in zip(x, y)]
+    signatures = np.array([parity_signature(own) for own in members]).view(np.uint64)
+    by_signature = np.bitwise_count(signatures[x] ^ signatures[y]).sum(axis=1)
+    for bounds in (sets.suffix_distances(x, y, sets.bounds[x], sets.bounds[y]), by_signature):
+        assert (bounds <= [len(plain[a] ^ plain[b]) for a, b in zip(x, y)]).all() and bounds[-1] >= 90
 
 
 def test_odd_rows(spark):

@@ -2,8 +2,9 @@
 
 See Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008. Every document's
 shingles are put into one corpus-wide order, the rarest first. Two similar sets must share a shingle among the
-first few of each, so only those prefixes are joined. The length and positional filters are part of the join; the
-suffix filter runs on the sets, just before a pair's one verification.
+first few of each, so only those prefixes are joined. The length and positional filters are part of the join. So
+is a comparison of parity signatures, for texts such as form letters, in which even the rarest shingles are common.
+The suffix filter runs on the sets, many pairs at a time, just before a pair's one verification.
 
 Shingles are compared by 56-bit fingerprints, and whole sets by 128-bit ones.
 """
@@ -21,10 +22,12 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from trisketch.llm.corpus import Corpus, write_step
 from trisketch.llm.occurrences import with_corpus_counts
 from trisketch.llm.packets import shard_count
+from trisketch.llm.set_overlap import SIGNATURE_WORDS, SortedSets, parity_signature
 from trisketch.llm.text import SPLIT_AT_SPACE, Texts, mix, offsets_of
 from trisketch.plans.combine import stack
 from trisketch.plans.components import connected_components
@@ -38,9 +41,9 @@ PART_DOCUMENTS = 500
 PART_SHINGLES = 500_000
 # In the n-th pass, this number to the power n of them are compared with the others.
 PROBE_GROWTH = 8
-# The suffix filter halves a suffix so many times.
-SUFFIX_FILTER_DEPTH = 4
+PAIRS_PER_STEP = 2**15
 
+SIGNATURE = [f"bits_{word}" for word in range(SIGNATURE_WORDS)]
 SETS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -49,9 +52,9 @@ SETS = pa.schema(
         "n_unique": pa.int64(),
         "prefix": pa.list_(pa.int64()),
         "shingles": pa.binary(),
+        **dict.fromkeys(SIGNATURE, pa.int64()),
     }
 )
-SETS_SCHEMA = "doc_id BIGINT, size BIGINT, set_id BINARY, n_unique BIGINT, prefix ARRAY<BIGINT>, shingles BINARY"
 SIMILARITIES = "x BIGINT, y BIGINT, similarity DOUBLE"
 
 
@@ -92,6 +95,7 @@ def _order_rare_first(texts: Texts, sets: ShingleSets, counts: np.ndarray, thres
         if unique < prefix:
             own = np.sort(ranked[start:end])
             rows[-1].update(
+                zip(SIGNATURE, parity_signature(own).tolist()),
                 set_id=xxhash.xxh3_128_digest(own),
                 n_unique=unique,
                 prefix=own[unique:prefix],
@@ -100,37 +104,22 @@ def _order_rare_first(texts: Texts, sets: ShingleSets, counts: np.ndarray, thres
     return pa.Table.from_pylist(rows, SETS)
 
 
-def suffix_distance_bound(x: np.ndarray, y: np.ndarray) -> int:
-    """A lower bound on the Hamming distance of two sorted sets, from the sizes of their parts between pivots."""
-    if not len(x) or not len(y):
-        return len(x) + len(y)
-    step = (len(y) >> SUFFIX_FILTER_DEPTH) + 1
-    pivots = y[step - 1 :: step]
-    before, through = x.searchsorted(pivots), x.searchsorted(pivots, "right")
-    missing = len(pivots) - (through - before).sum()
-    before[1:] -= through[:-1]
-    return int(missing + np.abs(before - (step - 1)).sum() + abs(len(x) - through[-1] - len(y) % step))
-
-
-def _verify_bundle(pairs: pa.Table, sets: pa.Table, threshold: Fraction) -> pa.Table:
+def _verify_bundle(pairs: pa.Table, documents: pa.Table, threshold: Fraction) -> pa.Table:
     """``x, y, similarity`` for every pair. The similarity is null if it is below the threshold."""
-    columns = (sets[name].to_pylist() for name in ("doc_id", "n_unique", "shingles"))
-    known = {doc_id: (unique, np.frombuffer(shingles, np.int64)) for doc_id, unique, shingles in zip(*columns)}
-    share = threshold / (1 + threshold)
-
-    def similarity(x_id: int, y_id: int, gram: int) -> float | None:
-        (x_unique, x), (y_unique, y) = known[x_id], known[y_id]
-        sizes = x_unique + len(x) + y_unique + len(y)
+    documents, share = documents.sort_by("doc_id"), threshold / (1 + threshold)
+    sets = SortedSets([np.frombuffer(shingles, np.int64) for shingles in documents["shingles"].to_pylist()])
+    uniques, similarities = np.asarray(documents["n_unique"]), []
+    for some in pairs.combine_chunks().to_batches(PAIRS_PER_STEP):
+        x, y = (np.searchsorted(documents["doc_id"], some[name]) for name in "xy")
+        i, j = (sets.places(side, np.asarray(some["gram"])) for side in (x, y))
+        sizes = uniques[x] + sets.sizes[x] + uniques[y] + sets.sizes[y]
         needed = -(-sizes * share.numerator // share.denominator)
-        i, j = int(x.searchsorted(gram)), int(y.searchsorted(gram))
-        distance = x_unique + y_unique + abs(i - j) + suffix_distance_bound(x[i + 1 :], y[j + 1 :])
-        if distance > sizes - 2 * needed:
-            return None
-        overlap = np.count_nonzero(x.take(x.searchsorted(y), mode="clip") == y)
-        return overlap / (sizes - overlap) if overlap >= needed else None
-
-    found = map(similarity, *(pairs[name].to_pylist() for name in ("x", "y", "gram")))
-    return pairs.select(["x", "y"]).append_column("similarity", pa.array(list(found), pa.float64()))
+        before = uniques[x] + uniques[y] + np.abs((i - sets.bounds[x]) - (j - sets.bounds[y]))
+        passed = before + sets.suffix_distances(x, y, i + 1, j + 1) <= sizes - 2 * needed
+        overlaps = np.zeros(len(some), np.int64)
+        overlaps[passed] = sets.overlaps(x[passed], y[passed])
+        similarities.append(pa.array(overlaps / (sizes - overlaps), mask=overlaps < needed))
+    return pairs.select(["x", "y"]).append_column("similarity", pa.chunked_array(similarities))
 
 
 class JaccardJoin:
@@ -142,7 +131,7 @@ class JaccardJoin:
 
     Documents with equal sets are copies, and only the one with the smallest id, their representative, is joined.
     Rows without a ``doc_id`` are left out, rows that share one count once (the greatest text), and other columns
-    are ignored. No rows give no rows.
+    are ignored. A very long text is compared whole, and its task holds its shingles. No rows give no rows.
     """
 
     def __init__(self, docs: DataFrame, n: int = 5, threshold: float = 0.8) -> None:
@@ -153,7 +142,7 @@ class JaccardJoin:
         self.threshold = Fraction(threshold).limit_denominator(10**6)
         corpus = Corpus.of(docs)
         steps = partial(_shingle_sets, n=n), partial(_order_rare_first, threshold=self.threshold)
-        ordered = with_corpus_counts(corpus, corpus.words, *steps, SETS_SCHEMA)
+        ordered = with_corpus_counts(corpus, corpus.words, *steps, from_arrow_schema(SETS).toDDL())
         self._sets = write_step(ordered, "shingle-sets").frame
         self._joinable = self._sets.where(F.col("set_id").isNotNull())
         first = F.min("doc_id").alias("representative")
@@ -198,7 +187,7 @@ class JaccardJoin:
                 linked = connected_components(stack(*compared).dropna().select("x", "y"))
                 labels = write_step(linked.toDF("doc_id", "component"), "linked-documents").frame
             waiting = entries.frame.where(~is_probe & (F.col("outsiders") > PROBE_GROWTH**number))
-            relabelled = waiting.select("gram", "doc_id", "size", "position").join(labels, "doc_id", "left")
+            relabelled = waiting.select("gram", "doc_id", "size", "position", *SIGNATURE).join(labels, "doc_id", "left")
             done, entries = entries, self._open_lists(relabelled.withColumn("component", F.nvl("component", "doc_id")))
             done.discard()
 
@@ -215,11 +204,11 @@ class JaccardJoin:
         return overlap * (self.threshold.numerator + self.threshold.denominator) >= sizes * self.threshold.numerator
 
     def _prefixes(self) -> DataFrame:
-        """``gram, doc_id, size, position, component`` for the representatives' prefixes, each its own component."""
+        """``gram, doc_id, size, position, *SIGNATURE, component``: the representatives' prefixes, all still apart."""
         own = self._joinable.join(self._copies.where("doc_id = representative"), "doc_id", "left_semi")
-        entries = own.select("doc_id", "size", "n_unique", F.posexplode("prefix").alias("index", "gram"))
+        entries = own.select("doc_id", "size", "n_unique", *SIGNATURE, F.posexplode("prefix").alias("index", "gram"))
         position = (F.col("n_unique") + F.col("index")).alias("position")
-        return entries.select("gram", "doc_id", "size", position, F.col("doc_id").alias("component"))
+        return entries.select("gram", "doc_id", "size", position, *SIGNATURE, F.col("doc_id").alias("component"))
 
     def _open_lists(self, entries: DataFrame) -> Scratch:
         """The entries of the lists that span several components, with what a pass needs to know of their list.
@@ -251,23 +240,23 @@ class JaccardJoin:
 
         A long list is joined part by part. A tile is a pair of parts, so the sets that it needs are bounded.
         """
-        columns = ["doc_id", "size", "position", "component", "part"]
+        columns = ["doc_id", "size", "position", "component", "part", *SIGNATURE]
         entries = entries.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
         every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
-        probes = entries.where(is_probe).select("gram", F.struct(*columns).alias("probe"), every_part)
-        smaller, larger = F.least("size", "probe.size"), F.greatest("size", "probe.size")
-        remaining = F.least(F.col("size") - F.col("position"), F.col("probe.size") - F.col("probe.position"))
+        renamed = (F.col(name).alias(f"probe_{name}") for name in columns)
+        probes = entries.where(is_probe).select("gram", *renamed, every_part)
+        smaller, larger = F.least("size", "probe_size"), F.greatest("size", "probe_size")
+        remaining = F.least(F.col("size") - F.col("position"), F.col("probe_size") - F.col("probe_position"))
+        differing = F.expr(" + ".join(f"bit_count({bits} ^ probe_{bits})" for bits in SIGNATURE))
         return (
             entries.select("gram", *columns)
             .join(probes.hint("merge"), ["gram", "part"])
-            .where(F.col("component") != F.col("probe.component"))
+            .where(F.col("component") != F.col("probe_component"))
             .where(smaller * self.threshold.denominator >= larger * self.threshold.numerator)
             .where(self._may_reach(remaining, smaller + larger))
-            .groupBy(F.least("doc_id", "probe.doc_id").alias("x"), F.greatest("doc_id", "probe.doc_id").alias("y"))
-            .agg(
-                F.max(smaller + larger).alias("sizes"),
-                F.min(F.struct("gram", "part", F.col("probe.part").alias("probe_part"))).alias("tile"),
-            )
+            .where(self._may_reach(F.shiftright(smaller + larger - differing, 1), smaller + larger))
+            .groupBy(F.least("doc_id", "probe_doc_id").alias("x"), F.greatest("doc_id", "probe_doc_id").alias("y"))
+            .agg(F.max(smaller + larger).alias("sizes"), F.min(F.struct("gram", "part", "probe_part")).alias("tile"))
         )
 
     def _verify(self, candidates: DataFrame) -> Scratch:
