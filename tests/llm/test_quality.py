@@ -1,4 +1,5 @@
 import zlib
+from itertools import product
 
 import numpy as np
 import pytest
@@ -26,6 +27,27 @@ def test_the_fit_recovers_the_strengths_behind_noisy_preferences():
     assert fitted == pytest.approx(truth, abs=0.06)
 
 
+def test_no_weights_on_a_grid_have_a_smaller_loss_than_the_fitted_ones():
+    rng = np.random.default_rng(2)
+    features, pairs = rng.normal(size=(12, 2)), rng.integers(12, size=(40, 2))
+
+    def loss(weights):
+        upsets = [np.log1p(np.exp((features[worse] - features[better]) @ weights)) for better, worse in pairs]
+        return np.mean(upsets) + 0.05 / 2 * np.dot(weights, weights)
+
+    fitted = fit_bradley_terry(features, *pairs.T, 0.05)
+    searched = min(product(np.arange(-1, 1, 0.04), repeat=2), key=loss)
+    assert loss(fitted) <= loss(searched) and fitted == pytest.approx(searched, abs=0.04)
+
+
+def test_every_cut_rejects_the_most_documents_that_its_share_allows(spark):
+    texts = {i: graded_text(i % 30, i % 5 / 5) for i in range(80)}
+    ranking = QualityRanking(documents(spark, texts), frame(spark, [(i, i + 1) for i in range(0, 30, 5)], PAIRS))
+    for share in (0.01, 0.25, 0.33, 0.5, 0.99):
+        rated = ranking.cut(share).collect()
+        assert all(row.kept == (sum(one.strength <= row.strength for one in rated) > share * 80) for row in rated)
+
+
 def test_graded_preferences_rank_unseen_documents_and_the_cut_is_their_exact_quantile(spark):
     texts = {i: graded_text(i, i % 5 / 5) for i in range(200)}
     pairs = [(i, j) for i in range(100) for j in range(100) if i % 5 < j % 5 and (i + j) % 7 == 0]

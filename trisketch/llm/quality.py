@@ -24,8 +24,8 @@ from trisketch.validation import require_positive
 NEWTON_STEPS = 25
 # The ridge penalty is lowered along this list for as long as that helps on a quarter of the sample kept aside.
 RIDGES = (1e-1, 1e-2, 1e-3, 1e-4)
-# With fewer winners or losers than this aside, the choice would be chance, and the default applies.
-LEAST_ASIDE, DEFAULT_RIDGE = 8, 1e-3
+# Every factor of ten away from this penalty has to gain one unit of log likelihood on those documents.
+USUAL_RIDGE = 1e-3
 # Strengths are whole multiples of 1 / STRENGTH_UNITS within a bound, so that their exact histogram is small.
 STRENGTH_UNITS = 1024
 MAX_STRENGTH = 64
@@ -74,6 +74,7 @@ def fit_bradley_terry(features: np.ndarray, better: np.ndarray, worse: np.ndarra
 
     Newton's method, with conjugate gradients in place of the Hessian, so the differences are never laid out.
     """
+    pairs = max(len(better), 1)
 
     def margins(weights: np.ndarray) -> np.ndarray:
         strengths = features @ weights
@@ -81,10 +82,10 @@ def fit_bradley_terry(features: np.ndarray, better: np.ndarray, worse: np.ndarra
 
     def pull(per_pair: np.ndarray) -> np.ndarray:
         per_document = np.bincount(better, per_pair, len(features)) - np.bincount(worse, per_pair, len(features))
-        return per_document @ features / len(better)
+        return per_document @ features / pairs
 
     def loss(weights: np.ndarray) -> float:
-        return np.logaddexp(0, -margins(weights)).mean() + ridge / 2 * weights @ weights
+        return np.logaddexp(0, -margins(weights)).sum() / pairs + ridge / 2 * weights @ weights
 
     weights = np.zeros(features.shape[1])
     for _ in range(NEWTON_STEPS):
@@ -108,14 +109,14 @@ def fit_bradley_terry(features: np.ndarray, better: np.ndarray, worse: np.ndarra
 def _best_ridge(features: np.ndarray, better: np.ndarray, worse: np.ndarray, aside: np.ndarray) -> float:
     """Noisy preferences need a strong penalty and clean ones a weak one. The documents set ``aside`` decide."""
     tested = aside[better] | aside[worse]
-    if tested.all() or min(aside[np.unique(side)].sum() for side in (better, worse)) < LEAST_ASIDE:
-        return DEFAULT_RIDGE
-    best, least_loss = DEFAULT_RIDGE, np.inf
+    evidence = min(aside[np.unique(side)].sum() for side in (better, worse)) / max(tested.sum(), 1)
+    best, least_cost = RIDGES[0], np.inf
     for ridge in RIDGES:
         strengths = features @ fit_bradley_terry(features, better[~tested], worse[~tested], ridge)
-        if (loss := np.logaddexp(0, strengths[worse[tested]] - strengths[better[tested]]).mean()) >= least_loss:
+        loss = np.logaddexp(0, strengths[worse[tested]] - strengths[better[tested]]).sum()
+        if (cost := evidence * loss + abs(math.log10(ridge / USUAL_RIDGE))) >= least_cost:
             break
-        best, least_loss = ridge, loss
+        best, least_cost = ridge, cost
     return best
 
 
@@ -133,10 +134,12 @@ class QualityRanking:
 
     The model is fitted to the preferences among at most ``max_documents`` of the documents that they name, and to
     ``max_pairs`` of those at most, both chosen by a hash. Preferences with a null or unknown id are ignored. With
-    none left, all strengths are 0 and every document is kept.
+    none left, all strengths are 0 and every document is kept. Strengths are log odds in steps of 1/1024. Those beyond
+    64 either way, which are certainties, tie at that bound.
 
-    A null text is empty. Equal texts have equal strengths, and stay or go together. Rows without a ``doc_id`` are
-    left out, rows that share one count once (the greatest text), and other columns are ignored. No rows give no rows.
+    A null text is empty, and a very long one is rated whole. Equal texts have equal strengths, and stay or go together.
+    Rows without a ``doc_id`` are left out, rows that share one count once (the greatest text), and other columns are
+    ignored. No rows give no rows.
     """
 
     def __init__(
