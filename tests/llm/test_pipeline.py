@@ -38,7 +38,9 @@ def test_each_stage_drops_its_own_cases_and_nothing_else_from_odd_rows(spark, tm
         docs, left = materialize(stage(spark, docs, folder), name), left - REJECTED[name]
         assert docs.columns == columns
         assert rows(docs.select(*columns[:5])) == [row for row in ROWS if row[0] in left]
-    assert {row.doc_id for row in corpus_pipeline.mix_sources(spark, docs, folder).collect()} <= left
+    mixed = corpus_pipeline.mix_sources(spark, docs, folder)
+    assert mixed.columns == [*columns, "_epoch"]
+    assert set() < {row[:-1] for row in rows(mixed)} <= set(rows(docs))
 
 
 @pytest.mark.parametrize("documents", [ROWS[:60] + ROWS[61:], []], ids=["some", "none"])

@@ -28,8 +28,8 @@ def _with_source(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
 def word_sizes(docs: DataFrame) -> DataFrame:
     """``doc_id, source, size``: each document's number of runs between ASCII white space. Null has none.
 
-    Rows without a ``doc_id`` are left out, rows that share one count once (the greatest text), and other columns
-    are ignored.
+    A very long text is counted whole. Rows without a ``doc_id`` are left out, rows that share one count once (the
+    greatest text), and other columns are ignored. No rows give no rows.
     """
 
     def measure(texts: Texts) -> pa.RecordBatch:
@@ -84,7 +84,8 @@ def plan_mix(
     gives the same mix, however the rows are partitioned.
 
     Null is a source like any other. A missing, null or negative weight is 0, and repeated weights add up. A null
-    size is 0, and a source of size 0 gets no copies. No rows give no rows.
+    size is 0, and a source of size 0 gets no copies. A very long document is taken whole or not at all. No rows give
+    no rows.
     """
     if scale < 0 or max_epochs <= 0:
         raise ValueError(f"scale must not be negative and max_epochs must be positive, got {scale} and {max_epochs}")
@@ -109,8 +110,11 @@ def plan_mix(
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The mixed corpus: every document as often as the plan says, its copies numbered from 0 in ``epoch``.
 
-    An ``epoch`` column of ``docs`` is replaced.
+    If ``docs`` has a column of that name, it stays, and the new one gets as many leading underscores as make it free.
     """
-    rows = distinct_documents(docs).drop("epoch").select("doc_id", F.struct("*").alias("row"))
+    epoch = "epoch"
+    while epoch in map(str.lower, docs.columns):
+        epoch = f"_{epoch}"
+    rows = distinct_documents(docs).select("doc_id", F.struct("*").alias("row"))
     taken = rows.join(plan.where("copies > 0").select("doc_id", "copies"), "doc_id")
-    return taken.select("row.*", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("epoch"))
+    return taken.select("row.*", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias(epoch))
