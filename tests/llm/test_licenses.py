@@ -1,4 +1,6 @@
 import random
+from itertools import product
+from os.path import commonprefix
 
 from tests.helpers import final_plan, frame, rows
 from tests.llm.samples import by_id, documents, odd_texts, plain_words, prose, stored, with_clashing_columns
@@ -46,6 +48,34 @@ def test_matches_are_chained_across_edits_but_not_across_a_document(spark):
     assert [(one.first_word, one.coverage) for one in repeated] == [(i * len(words), 1) for i in range(3)]
 
 
+def fullest_chain(words, template, min_match, max_gap):
+    """The most template words that any chain of maximal matches covers, trying every chain."""
+    matches = []
+    for first, start in product(range(len(words)), range(len(template))):
+        size = len(commonprefix([words[first:], template[start:]]))
+        if size >= min_match and not (first and start and words[first - 1] == template[start - 1]):
+            matches.append((first, first + size, start + size))
+
+    def gain_after(last):
+        following = (one for one in matches if one > last and one[0] - last[1] <= max_gap)
+        steps = ((min(one[1] - one[0], one[1] - last[1], one[2] - last[2]), one) for one in following)
+        return max((gained + gain_after(match) for gained, match in steps if gained > 0), default=0)
+
+    return max((match[1] - match[0] + gain_after(match) for match in matches), default=0)
+
+
+def test_chaining_matches_brute_force(spark):
+    rng = random.Random(1)
+    template = rng.choices("abcdef", k=24)
+    pieces = [template[start : start + size] for start in range(24) for size in (2, 4, 7)] + [["x"] * 2, ["x"] * 5] * 12
+    texts = {i: sum(rng.choices(pieces, k=rng.randrange(8)), []) for i in range(300)}
+    docs = documents(spark, {doc_id: " ".join(words) for doc_id, words in texts.items()})
+    found = by_id(scan_licenses(docs, [Template("own", " ".join(template), False)], 3, 4, 0.25))
+    for doc_id, words in texts.items():
+        best = fullest_chain(words, template, 3, 4) / len(template)
+        assert max((one.coverage for one in found[doc_id][1]), default=0) == best * (best >= 0.25)
+
+
 def test_odd_rows(spark):
     data = [*odd_texts().items(), (20, "the MIT"), (21, "License"), (None, "MIT license"), *[(22, "mit_license")] * 2]
     found = scan_licenses(with_clashing_columns(frame(spark, data, "doc_id BIGINT, text STRING")).coalesce(1))

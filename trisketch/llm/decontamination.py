@@ -141,7 +141,8 @@ def find_contamination(
 
     Null texts and fields have no words. An item without an id is found but not listed, and items that share an id
     are listed once. Rows without a ``doc_id`` are left out, rows that share one count once (the greatest text),
-    and other columns are ignored. An empty benchmark contaminates nothing.
+    and other columns are ignored. A very long text is scanned whole, by one task. An empty benchmark contaminates
+    nothing, and no documents give no rows.
     """
     require_positive(window=window, max_automaton_bytes=max_automaton_bytes)
     texts = distinct_documents(docs.select("doc_id", "text")).select(F.col("doc_id").cast("bigint"), text_bytes())

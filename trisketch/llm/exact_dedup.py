@@ -108,7 +108,7 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = 1024) -> DataFrame:
 
     Texts are equal if they are identical once A-Z is lowered. A null text equals the empty one. Rows without a
     ``doc_id`` are left out, rows that share one count once (the greatest text), and other columns are ignored.
-    No rows give no rows.
+    A very long text is compared whole, and takes one more level for every doubling. No rows give no rows.
     """
     identities = Scratch.outcome(docs.sparkSession, "text-identities", lambda: text_identities(docs, block_bytes))
     figures = F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")

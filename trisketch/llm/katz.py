@@ -248,7 +248,8 @@ class KatzModel:
 
     A text's tokens are its runs between ASCII white space, with A-Z lowered, and then one end token. A null text
     is empty. In training and in scoring, rows without a ``doc_id`` are left out, rows that share one count once
-    (the greatest text), and other columns are ignored. A model trained on no rows gives every token one half.
+    (the greatest text), and other columns are ignored. A very long text is counted and scored whole, as a larger
+    block. A model trained on no rows gives every token one half, and scoring no rows gives no rows.
     """
 
     vocabulary: GramTable

@@ -145,8 +145,8 @@ def scan_licenses(
     A finding has its ``template`` (an index), ``label`` and ``coverage``, its ``first_word`` from 0, and the code
     points from ``start`` to before ``end`` of the original text. Findings are in text order.
 
-    A null text has no words. Null and repeated ids pass through row by row, and other columns are ignored. No rows
-    give no rows.
+    A null text has no words, and a very long one is scanned whole. Null and repeated ids pass through row by row, and
+    other columns are ignored. No rows give no rows.
     """
     require_positive(min_match=min_match)
     shipped = broadcast_with_classes(docs.sparkSession, Scanner(templates, min_match, max_gap, min_coverage))

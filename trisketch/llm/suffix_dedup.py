@@ -230,7 +230,8 @@ def remove_repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     ``removed`` lists the maximal byte ranges, end excluded. ``kept`` is binary, as a cut may split a character.
 
     A null text is empty, and a text shorter than ``length`` stays whole. Rows without a ``doc_id`` are left out,
-    rows that share one count once (the greatest text), and other columns are ignored. No rows give no rows.
+    rows that share one count once (the greatest text), and other columns are ignored. A very long text is searched
+    whole, by one task. No rows give no rows.
     """
     require_positive(length=length)
     corpus = Corpus.of(docs)
