@@ -1,8 +1,9 @@
 """From raw documents to a training mix: filter by quality, drop copies and benchmark leaks, and weigh the sources.
 
 ``sf_dir`` holds the tables ``documents``, ``labels`` and ``benchmark``. In every stage, rows without a ``doc_id``
-go, rows that share one count once, a null text is empty, and no rows give no rows. Other columns pass through
-unchanged, whatever their names; only the last stage adds one, ``epoch``.
+go, rows that share one count once, a null text is empty, and no rows give no rows. A very long text is judged whole
+and kept or dropped whole. Other columns pass through unchanged, whatever their names. Only the last stage adds one,
+``epoch``, with leading underscores if that name is taken.
 """
 
 from __future__ import annotations
