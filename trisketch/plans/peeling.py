@@ -3,39 +3,51 @@
 A member's level is the greatest ``k`` such that it lies in ``k`` groups of level ``k`` or more, and a group's
 level is that of its weakest member. Starting from the number of its groups, every member repeatedly
 lowers its level towards the h-index of its groups' levels, so all levels settle together (Sariyüce,
-Seshadhri and Pinar, "Local algorithms for hierarchical dense subgraph discovery", 2018). Changes only spread
-downwards, so the groups above the highest change are final and leave the loop.
+Seshadhri and Pinar, "Local algorithms for hierarchical dense subgraph discovery", 2018).
 
-Where members fall one after the other, as along a chain, a pass would advance by one step. Two shortcuts follow
-such cascades. Both only ever lower a member that must fall, so the result does not depend on them:
+A pass counts again only for the frontier, the members that have just fallen or lost a group, and writes only the levels
+that change. Those form a log, which is laid over the stored groups as they are read. The groups themselves are written
+anew only when the log has grown too long for that. Changes only spread downwards, so those above the highest change
+are final then, and leave the loop.
+
+Where members fall one after the other, as along a chain, a pass advances by one step. Once the changes stop dying down,
+two shortcuts follow such cascades. Both only ever lower a member that must fall, so the result does not depend on them:
 
 - Members without a group to spare fall together if they are connected. That takes down a chain of any length at
   once, at the logarithmic cost of finding connected components.
-- Neighbouring groups are filed into blocks of a fixed size, and a cascade crosses a whole block in one pass.
+- Neighbouring members are filed with their groups into blocks of a fixed size, which a cascade crosses in one pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trisketch.functions.stats import total
 from trisketch.plans.combine import count_by, stack
 from trisketch.plans.components import connected_components, nearby_order
-from trisketch.plans.prefix import numbered
+from trisketch.plans.prefix import numbered, running_totals
 from trisketch.plans.scratch import Scratch, materialize
 from trisketch.plans.skew import fits_broadcast, hot_keys, is_hot, lookup, with_group_figures
 
 # A member counts its groups at these levels, relative to its own. Counters add up before the shuffle,
 # where the exact h-index would need a hub's groups sorted, and they take hardly more passes.
 PROBED_LEVELS = ("own", "own - 1", "own - 2", "own - 3", "own * 3 div 4", "own div 2", "own div 4", "floor(sqrt(own))")
-GROUPS_PER_BLOCK = 250_000
-# Chains are contracted and blocks drawn in the passes whose number is a power of this.
+# The groups are written anew once there is a logged change for every so many of them.
+GROUPS_PER_CHANGE = 8
+# So many tables of the log are merged into one, so many of those into one, and so on.
+LOG_FANOUT = 8
+# The shortcuts apply from this pass on, and then from so many times the passes made, if the changes have not halved.
 REGROUPING_BASE = 8
+GROUPS_PER_BLOCK = 250_000
+# A member is filed into a block if, per level that it has, at most so many of its groups reach half of that level.
+FRAGILE_GROUPS_PER_LEVEL = 6
+
+CHANGE = "member BIGINT, level BIGINT, previous BIGINT, n_groups BIGINT"
 
 
 def group_levels(groups: DataFrame, members: Sequence[str], only: int | None = None) -> DataFrame:
@@ -43,178 +55,217 @@ def group_levels(groups: DataFrame, members: Sequence[str], only: int | None = N
 
     With ``only``, just the groups that reach that level are returned, which takes fewer passes.
     """
-    peeling, next_regrouping = _Peeling(groups, members, only), REGROUPING_BASE
-    for number in count(1):
-        if regroup := number == next_regrouping:
-            next_regrouping *= REGROUPING_BASE
-        if not peeling.lower_levels(regroup):
-            return stack(*peeling.settled, peeling.levels(peeling.groups)).where("level > 0")
+    peeling, changes, next_regrouping = _Peeling(groups, members, only), [], REGROUPING_BASE
+    while not changes or changes[-1]:
+        if regroup := len(changes) + 1 >= next_regrouping and 2 * changes[-1] > changes[1 - REGROUPING_BASE]:
+            next_regrouping = (len(changes) + 1) * REGROUPING_BASE
+        changes.append(peeling.lower_levels(regroup))
+    return peeling.levels().where("level > 0")
 
 
-class _Peeling:
-    """The unsettled ``groups``, and the members' ``changes`` that the last pass found.
+class _Log:
+    """The levels that have changed since the groups were written, in a narrow table per ``step``.
 
-    For each member, a group has its ``level``, its ``previous`` level one pass earlier, and its ``support``: how
-    many of its groups reached that previous level.
+    A change has its ``previous`` level, and ``n_groups``: at most so many of the member's groups fall with it.
     """
 
+    def __init__(self) -> None:
+        self._tiers: list[list[Scratch]] = []
+
+    @property
+    def rows(self) -> int:
+        return sum(table.rows for tier in self._tiers for table in tier)
+
+    def append(self, table: Scratch, tier: int = 0) -> None:
+        if tier == len(self._tiers):
+            self._tiers.append([])
+        if len(full := self._tiers[tier]) == LOG_FANOUT:
+            self._tiers[tier] = []
+            self.append(Scratch.write(Scratch.together(full).coalesce(1), "levels"), tier + 1)
+            for merged in full:
+                merged.discard()
+        self._tiers[tier].append(table)
+
+    def read(self, step: int) -> DataFrame:
+        """``member, level, previous``, where ``previous`` is null unless the member has fallen in this ``step``."""
+        changes = Scratch.together([table for tier in self._tiers for table in tier])
+        if fits_broadcast(self.rows):
+            changes = changes.coalesce(1)
+        # Compared as text, the step is no part of the generated code, which all passes therefore share.
+        previous = F.expr(f"max(if(step = '{step}', previous, NULL)) AS previous")
+        return changes.groupBy("member").agg(F.expr("min(level) AS level"), previous)
+
+    def clear(self) -> None:
+        while self._tiers:
+            for table in self._tiers.pop():
+                table.discard()
+
+
+class _Peeling:
+    """The unsettled ``groups`` with a ``level_<member>`` for each member, and the ``log`` of what has changed since."""
+
     def __init__(self, groups: DataFrame, members: Sequence[str], only: int | None) -> None:
         self.spark, self.members, self.only = groups.sparkSession, members, only
-        self.weakest, self.was_weakest = (f"least({self._each(name)})" for name in ("level_{0}", "previous_{0}"))
-        self.has_fallen = f"{self.weakest} < {self.was_weakest}"
-        # Whether a member still has its previous level, and had the group's support for it.
-        self.relies = f"level_{{0}} = previous_{{0}} AND previous_{{0}} = {self.was_weakest}"
-
-        counts = count_by(groups.select(F.explode(F.array(*members)).alias("member")), ["member"], "support")
-        start = counts.selectExpr("*", f"{self._limited('support')} AS level", "support + 1 AS previous")
-        self.changes = Scratch.write(start, "levels", highest=F.max("previous"))
-        self.hot = None
-        if is_hot(self.changes.metrics["highest"]):
-            self.hot = hot_keys(self.changes.frame, ["member"], F.col("support"))
-        unknown = ["block", *(f"{figure}_{name}" for name in members for figure in ("level", "previous", "support"))]
-        self.groups = groups.selectExpr(*members, *(f"bigint(NULL) AS {name}" for name in unknown))
+        self.weakest = f"least({self._each('level_{0}')})"
+        self.groups = groups.selectExpr(*members, *(f"bigint(NULL) AS level_{name}" for name in members))
+        self.log, self.step, self.settled = _Log(), 0, []
         self.stored: Scratch | None = None
-        self.settled: list[DataFrame] = []
-
-    def levels(self, groups: DataFrame) -> DataFrame:
-        return groups.selectExpr(*self.members, f"{self.weakest} AS level")
-
-    def lower_levels(self, regroup: bool) -> bool:
-        """Make one pass, and tell whether it lowered any member."""
-        highest, outdated = self.changes.metrics["highest"] or 0, [self.changes, self.stored]
-        self.stored = Scratch.write(
-            self._with_changes().where(f"{self.was_weakest} > 0"),
-            "groups",
-            settled=F.expr(f"count_if({self.weakest} > {highest})"),
-            disturbed=F.expr(f"count_if({self._each('level_{0} < previous_{0}', ' OR ')})"),
-            last_block=F.max("block"),
-        )
-        figures, self.groups = self.stored.metrics, self.stored.frame.where(f"{self.weakest} <= {highest}")
-        if figures["settled"]:
-            self.settled.append(materialize(self.levels(self.stored.frame).where(f"level > {highest}"), "settled"))
-
-        votes, last_block = [self._votes(figures["disturbed"]).where(f"own <= {highest}")], figures["last_block"]
+        self.blocks: Scratch | None = None
+
+        counts = count_by(groups.select(F.explode(F.array(*members)).alias("member")), ["member"], "n_groups")
+        start = self._record(counts.selectExpr("*", f"{self._limited('n_groups')} AS level", "n_groups AS previous"))
+        self.highest, self.fallen_groups = start.metrics["highest"] or 0, start.metrics["groups"]
+        # Only the members up to the ceiling still have all their groups in the loop.
+        self.n_groups, self.ceiling = self.fallen_groups // len(members), self.highest
+        self.hot = hot_keys(start.frame, ["member"], F.col("n_groups")) if is_hot(self.highest) else None
+
+    def levels(self) -> DataFrame:
+        return stack(*self.settled, self._current(self.groups)).selectExpr(*self.members, f"{self.weakest} AS level")
+
+    def lower_levels(self, regroup: bool) -> int:
+        """Make one pass, and return the number of changes."""
+        if regroup or not fits_broadcast(self.log.rows) or self.log.rows * GROUPS_PER_CHANGE >= self.n_groups:
+            self._rewrite()
+        if regroup:
+            self.blocks = self._replace(self.blocks, Scratch.outcome(self.spark, "blocks", self._in_blocks))
+        changes = [self._count(self._frontier_votes().where(f"own <= {self.ceiling}"))]
         if regroup:
-            chains = Scratch.outcome(self.spark, "fallen-chains", self._fallen_chains)
-            outdated += [chains, self.stored]
-            self.stored = Scratch.outcome(self.spark, "groups", self._in_blocks)
-            self.groups, last_block = self.stored.frame, self.stored.rows // GROUPS_PER_BLOCK
-            votes.append(chains.frame)
-        if last_block is not None:
-            votes.append(self._cascades(last_block + 1))
-
-        lowered_from = F.expr("max(if(level < previous, previous, NULL))")
-        self.changes = Scratch.write(self._count(stack(*votes)), "levels", highest=lowered_from)
-        for table in filter(None, outdated):
-            table.discard()
-        return self.changes.metrics["highest"] is not None
+            changes.append(Scratch.outcome(self.spark, "fallen-chains", self._fallen_chains).frame)
+        if self.blocks:
+            changes.append(self._cascades())
+        found = self._record(stack(*changes))
+        self.highest, self.fallen_groups = found.metrics["highest"] or 0, found.metrics["groups"]
+        return found.rows
 
     def _each(self, template: str, separator: str = ", ") -> str:
         return separator.join(map(template.format, self.members))
 
-    def _those(self, condition: str) -> str:
-        """An array of the group's members that meet the condition."""
-        return f"array_compact(array({self._each(f'if({condition}, {{0}}, NULL)')}))"
-
     def _limited(self, level: str) -> str:
         return level if self.only is None else f"if({level} >= {self.only}, {self.only}L, 0L)"
 
-    def _with_changes(self) -> DataFrame:
-        groups, columns = self.groups, []
+    def _record(self, changes: DataFrame) -> Scratch:
+        self.step += 1
+        stamped = changes.selectExpr("member", "level", "previous", "n_groups", f"'{self.step}' AS step")
+        written = Scratch.write(stamped, "levels", highest=F.max("previous"), groups=total("n_groups"))
+        self.log.append(written)
+        return written
+
+    @staticmethod
+    def _replace(old: Scratch | None, new: Scratch) -> Scratch:
+        if old:
+            old.discard()
+        return new
+
+    def _join_members(self, groups: DataFrame, table: DataFrame, rows: int) -> DataFrame:
+        """Add every other column of a table with a row per ``member`` as ``new_<column>_<member>``."""
+        for name in self.members:
+            renamed = table.toDF(name, *(f"new_{column}_{name}" for column in table.columns[1:]))
+            groups = lookup(groups, renamed, [name], rows, "left", lambda: self.hot)
+        return groups
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        """Stored groups with the logged levels, and if there are any, each member's level before the last step."""
+        if not self.log.rows:
+            return stored
+        columns = [name for name in stored.columns if not name.startswith("level_")]
         for name in self.members:
-            table = self.changes.frame.selectExpr(f"member {name}", f"struct(level, previous, support) new_{name}")
-            groups = lookup(groups, table, [name], self.changes.rows, "left", lambda: self.hot)
-            for figure, otherwise in (("level", "level"), ("previous", "level"), ("support", "support")):
-                columns.append(f"coalesce(new_{name}.{figure}, {otherwise}_{name}) AS {figure}_{name}")
-        return groups.selectExpr(*self.members, "block", *columns)
-
-    def _votes(self, disturbed: int) -> DataFrame:
-        """One row per group and ``member``, with the member's ``own`` level and that of the ``weakest``.
-
-        Counting again can change only the members that were lowered or lost a group. Where these are few enough
-        to broadcast, the other members' votes are dropped before the shuffle.
-        """
-        known = "if(level_{0} = previous_{0}, support_{0}, NULL)"
-        each = self._each(f"struct({{0}} AS member, level_{{0}} AS own, {known} AS known_support)")
-        votes = self.groups.selectExpr(f"inline(array({each}))", f"{self.weakest} AS weakest", "false AS falls")
-        if not fits_broadcast(at_most := disturbed * len(self.members)):
-            return votes
-        lowered = "level_{0} < previous_{0}"
-        affected = self._those(f"{lowered} OR {self.has_fallen} AND {self.relies}")
-        unsettled = self.groups.where(self._each(lowered, " OR ")).selectExpr(f"explode({affected}) AS member")
-        return lookup(votes, unsettled, ["member"], at_most, "left_semi")
+            level = f"coalesce(new_level_{name}, level_{name})"
+            columns += [f"{level} AS level_{name}", f"coalesce(new_previous_{name}, {level}) AS previous_{name}"]
+        return self._join_members(stored, self.log.read(self.step), self.log.rows).selectExpr(*columns)
+
+    def _rewrite(self) -> None:
+        """Fold the log into the stored tables."""
+        groups = self._current(self.groups).where(f"{self.weakest} > 0").select(*self.groups.columns)
+        is_final = F.expr(f"{self.weakest} > {self.highest}")
+        self.stored = self._replace(self.stored, Scratch.write(groups, "groups", settled=F.count_if(is_final)))
+        if self.stored.metrics["settled"]:
+            self.settled.append(materialize(self.stored.frame.where(is_final), "settled"))
+        self.groups, self.n_groups, self.ceiling = self.stored.frame.where(~is_final), self.stored.rows, self.highest
+        if self.blocks:
+            blocks = self._current(self.blocks.frame).select(*self.blocks.frame.columns)
+            self.blocks = self._replace(self.blocks, Scratch.write(blocks, "blocks"))
+        self.log.clear()
+
+    def _votes(self, groups: DataFrame, *keep: str) -> DataFrame:
+        """One row per group and ``member``, with the member's ``own`` level and that of the ``weakest``."""
+        each = f"inline(array({self._each('struct({0} AS member, level_{0} AS own)')}))"
+        return groups.selectExpr(each, f"{self.weakest} AS weakest", *keep)
+
+    def _frontier_votes(self) -> DataFrame:
+        """The frontier's votes, or those of all members after a rewrite or if it is too large to broadcast."""
+        groups, at_most = self._current(self.groups), self.fallen_groups * len(self.members)
+        if not self.log.rows or not fits_broadcast(at_most):
+            return self._votes(groups)
+        had_group = f"least({self._each('previous_{0}')}) >= level_{{0}} AND {self.weakest} < level_{{0}}"
+        affected = self._each(f"if(level_{{0}} < previous_{{0}} OR {had_group}, {{0}}, NULL)")
+        disturbed = groups.where(self._each("level_{0} < previous_{0}", " OR "))
+        frontier = disturbed.selectExpr(f"explode(array({affected})) AS member")
+        return lookup(self._votes(groups), frontier, ["member"], at_most, "left_semi")
 
     def _count(self, votes: DataFrame) -> DataFrame:
-        """``member, level, previous, support`` for the members whose level or support the votes change.
-
-        If ``c`` of a member's groups reach level ``t``, its level is either below ``t`` or at most ``c``.
-        """
+        """The changes. If ``c`` of a member's groups reach level ``t``, its level is below ``t`` or at most ``c``."""
         probes = PROBED_LEVELS if self.only is None else PROBED_LEVELS[:1]
         bounds = ", ".join(f"greatest({level} - 1, count_if(weakest >= {level}))" for level in probes)
-        level = self._limited(f"least(own - int(max(falls)), if(count(weakest) > 0, least(own, {bounds}), NULL))")
-        counted = votes.groupBy("member", "own").agg(
-            F.expr(level).alias("level"),
-            F.expr("sum(int(weakest >= own))").alias("support"),
-            F.max("known_support").alias("known_support"),
-        )
-        changed = counted.where("level < own OR NOT support <=> known_support")
-        return changed.selectExpr("member", "level", "own AS previous", "support")
-
-    def _links(self, condition: str) -> DataFrame:
-        """``x, y`` links that connect those members of each group that rely on it and meet the condition."""
-        chosen = self.groups.selectExpr(f"{self._those(f'{self.relies} AND {condition}')} AS members")
-        return chosen.selectExpr("get(members, 0) AS x", "explode(members) AS y").where("x <> y")
+        figures = F.expr(f"{self._limited(f'least(own, {bounds})')} AS level"), F.expr("count(*) AS n_groups")
+        return votes.groupBy("member", "own").agg(*figures).where("level < own").withColumnRenamed("own", "previous")
+
+    def _links(self, chosen: Scratch) -> DataFrame:
+        """``x, y`` links between those of the ``chosen`` members that are the weakest of a group."""
+        marked = self._join_members(self.groups, chosen.frame.select("member", "own"), chosen.rows)
+        weakest = marked.selectExpr(f"array({self._each(f'if(new_own_{{0}} = {self.weakest}, {{0}}, NULL)')}) AS ids")
+        return weakest.selectExpr("array_min(ids) AS x", "explode(ids) AS y").where("x <> y")
+
+    def _supports(self, level: str) -> DataFrame:
+        """``member, own, n_groups, support``, which counts the groups that reach this level."""
+        figures = F.expr("count(*) AS n_groups"), F.expr(f"count_if(weakest >= {level}) AS support")
+        return self._votes(self.groups).where(f"own <= {self.highest}").groupBy("member", "own").agg(*figures)
 
     def _fallen_chains(self) -> DataFrame:
-        """The members without a group to spare that are connected to one which has just lost a group."""
-        is_tight = "support_{0} = level_{0}"
-        ends = self.groups.selectExpr(
-            f"explode({self._those(f'{self.relies} AND {is_tight}')}) AS node",
-            f"{self.was_weakest} AS own",
-            f"{self.has_fallen} AS lost",
-        )
-        tight = ends.groupBy("node", "own").agg(F.max("lost").alias("lost"))
-        chained = materialize(tight.join(connected_components(self._links(is_tight)), "node"), "chains")
-        fates = with_group_figures(chained, ["component"], F.max("lost").alias("falls"))
-        return fates.where("falls").selectExpr("node AS member", "own", "falls")
+        """The changes of the members without a group to spare that are connected to one with too few."""
+        tight = Scratch.write(self._supports("own").where("support <= own"), "tight-members")
+        components = connected_components(self._links(tight)).withColumnRenamed("node", "member")
+        chained = materialize(tight.frame.join(components, "member"), "chains")
+        fates = with_group_figures(chained, ["component"], F.expr("max(support < own) AS falls")).where("falls")
+        return fates.selectExpr("member", f"{self._limited('own - 1')} AS level", "own AS previous", "n_groups")
 
     def _in_blocks(self) -> DataFrame:
-        """The groups with a new ``block``. Those that only well-supported members rely on need none."""
-        is_fragile = f"support_{{0}} <= {len(self.members) + 1} * level_{{0}}"
-        positions = Scratch.write(nearby_order(self._links(is_fragile)), "positions")
-        owned = self.groups.selectExpr("*", f"get({self._those(f'{self.relies} AND {is_fragile}')}, 0) AS node")
-        placed = lookup(owned.dropna(subset="node"), positions.frame, ["node"], positions.rows, "left", lambda: None)
-        in_order = numbered(Scratch.write(placed, "placed-groups"), [F.col("position"), F.col("node")], "place")
-        filed = in_order.withColumn("block", F.expr(f"place div {GROUPS_PER_BLOCK}"))
-        return stack(filed, owned.where("node IS NULL").drop("block")).select(*self.groups.columns)
-
-    def _cascades(self, n_blocks: int) -> DataFrame:
-        """The members that fall in turn, within each block in which a group has just fallen."""
-        width = len(self.members)
+        """``block, member, n_groups, floor`` for every fragile member, with its groups from level ``floor`` up."""
+        floor = "(own + 1) div 2"
+        fragile = Scratch.write(self._supports(floor).where(f"support <= {FRAGILE_GROUPS_PER_LEVEL} * own"), "fragile")
+        positions = nearby_order(self._links(fragile)).withColumnRenamed("node", "member")
+        placed = Scratch.write(fragile.frame.join(positions, "member"), "placed")
+        in_order = numbered(placed, [F.col("position"), F.col("member")], "i")
+        filled = running_totals(Scratch.write(in_order.drop("position"), "ordered"), {"filled": "support"}, ["i"])
+        filed = filled.selectExpr("member", "n_groups", f"filled div {GROUPS_PER_BLOCK * len(self.members)} AS block")
+        votes = self._votes(self.groups, "*").withColumn("floor", F.expr(floor)).where("weakest >= floor")
+        return lookup(votes, filed, ["member"], fragile.rows, "inner", lambda: self.hot).drop("own", "weakest")
+
+    def _cascades(self) -> DataFrame:
+        """The changes that follow from each other within the blocks in which a member has just fallen."""
+        names, only = self.members, self.only
 
         def follow(block: pa.Table) -> pa.Table:
-            table = np.column_stack([column.to_numpy() for column in block.columns[: 4 * width]])
-            relies, ids, levels, spares = np.split(table, 4, axis=1)
-            groups, places = np.nonzero(relies)
-            ids, first, numbers = np.unique(ids[groups, places], return_index=True, return_inverse=True)
-            relying = np.full(relies.shape, -1)
-            relying[groups, places] = numbers
-            groups_of, ends = groups[np.argsort(numbers)], np.append(0, np.cumsum(np.bincount(numbers)))
-            spare, waiting = spares[groups, places][first], np.flatnonzero(block["fallen"]).tolist()
-            fallen = set()
+            block = block.sort_by("member")
+            ids, first, groups = np.unique([block[name] for name in names], return_index=True, return_inverse=True)
+            before = np.array([block[f"level_{name}"] for name in names]).ravel()[first]
+            groups, owners = groups.reshape(len(names), -1).T, np.searchsorted(ids, block["member"])
+            bounds, floors = np.searchsorted(owners, np.arange(len(ids) + 1)), block["floor"].to_pylist()
+            support = np.bincount(owners, before[groups].min(axis=1) >= before[owners], len(ids))
+            levels, waiting = before.tolist(), set(np.flatnonzero(support < before).tolist())
             while waiting:
-                if (group := waiting.pop()) not in fallen:
-                    fallen.add(group)
-                    for member in relying[group].tolist():
-                        if member >= 0:
-                            spare[member] -= 1
-                            if spare[member] == -1:
-                                waiting += groups_of[ends[member] : ends[member + 1]].tolist()
-            return pa.table({"member": ids, "own": levels[groups, places][first]}).filter(spare < 0)
-
-        figures = {"relies": self.relies, "id": "{0}", "level": "level_{0}", "spare": "support_{0} - level_{0}"}
-        columns = (f"({value.format(name)}) AS {key}_{name}" for key, value in figures.items() for name in self.members)
-        filed = self.groups.where("block IS NOT NULL").selectExpr(*columns, f"{self.has_fallen} AS fallen", "block")
-        stirred = lookup(filed, filed.where("fallen").select("block").distinct(), ["block"], n_blocks, "left_semi")
-        members = stirred.select(*filed.columns).groupBy("block").applyInArrow(follow, "member BIGINT, own BIGINT")
-        return members.withColumn("falls", F.lit(True))
+                member = waiting.pop()
+                if own := groups[bounds[member] : bounds[member + 1]].tolist():
+                    reached = sorted((min([levels[one] for one in group]) for group in own), reverse=True)
+                    bound = max(sum(level > rank for rank, level in enumerate(reached)), floors[bounds[member]] - 1)
+                    if bound < levels[member]:
+                        levels[member] = bound if only is None else 0
+                        waiting.update(one for group in own for one in group if levels[one] > levels[member])
+            fallen = np.flatnonzero(levels < before)
+            changes = {"member": ids[fallen], "level": np.array(levels)[fallen], "previous": before[fallen]}
+            return pa.table({**changes, "n_groups": block["n_groups"].take(bounds[fallen])})
+
+        filed = self._current(self.blocks.frame)
+        if self.log.rows:
+            stirred = filed.where(self._each("level_{0} < previous_{0}", " OR ")).select("block").distinct()
+            filed = lookup(filed, stirred, ["block"], self.blocks.rows // GROUPS_PER_BLOCK + 1, "left_semi")
+        return filed.select(*self.blocks.frame.columns).groupBy("block").applyInArrow(follow, CHANGE)

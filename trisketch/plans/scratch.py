@@ -11,7 +11,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -106,6 +106,12 @@ class Scratch(Written):
             rows, _ = write_observed(frame, path)
         return cls(spark.read.schema(frame.schema).parquet(path), rows, {}, path)
 
+    @staticmethod
+    def together(tables: Sequence[Scratch]) -> DataFrame:
+        """The rows of several tables with the same columns, in one scan."""
+        first = tables[0].frame
+        return first.sparkSession.read.schema(first.schema).parquet(*(table._path for table in tables))
+
     def discard(self) -> None:
         """Free the table's space, once nothing will read it again."""
         Files(self.frame.sparkSession).remove(self._path)
