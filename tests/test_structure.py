@@ -13,7 +13,7 @@ from trisketch.operators import cohesion, recommendations
 from trisketch.operators.clustering import approx_clustering_by_degree
 from trisketch.operators.motifs import four_vertex_motifs
 from trisketch.operators.partitioning import triangle_preserving_partition
-from trisketch.plans import peeling, skew
+from trisketch.plans import peeling, scratch, skew
 from trisketch.queries import structure
 from trisketch.sources.tables import read_table
 
@@ -141,6 +141,25 @@ def test_passes_on_shapes_far_longer_than_a_block(spark, passes, steps, length,
     assert passes.pop(threading.get_ident()) <= most_passes
 
 
+def test_late_passes_write_only_their_changes(spark, monkeypatch):
+    def recording(table, *arguments, **metrics):
+        written[-1] += (outcome := write_observed(table, *arguments, **metrics))[0]
+        return outcome
+
+    def counting(self, regroup):
+        written.append(0)
+        changes.append(lower_levels(self, regroup))
+        return changes[-1]
+
+    written, changes, write_observed, lower_levels = [0], [], scratch.write_observed, peeling._Peeling.lower_levels
+    monkeypatch.setattr(scratch, "write_observed", recording)
+    monkeypatch.setattr(peeling._Peeling, "lower_levels", counting)
+    # The path loses a vertex at either end per pass. The ring never changes, but is unsettled for just as long.
+    ring = spark.range(30_000).selectExpr("id AS u", "(id + 1) % 30000 AS v")
+    cohesion.core_numbers(ring.union(frame(spark, [(-i, -i - 1) for i in range(1, 12)])))
+    assert changes == [2, 2, 2, 2, 2, 0] and written[2:] == changes[1:]
+
+
 def test_motifs_match_a_look_at_every_four_vertices(spark):
     # Sorted degrees tell the six patterns apart.
     patterns = [(1, 1, 2, 2), (1, 1, 1, 3), (2, 2, 2, 2), (1, 2, 2, 3), (2, 2, 3, 3), (3, 3, 3, 3)]
@@ -164,6 +183,7 @@ def test_motifs_around_hubs_are_counted_without_listing_them(spark):
 @pytest.mark.parametrize("most_hubs", [0, 2, 10])
 def test_recommendations_count_hubs_exactly(spark, as_if_large, monkeypatch, most_hubs):
     monkeypatch.setattr(recommendations, "MOST_HUBS_FOR_SUBSETS", most_hubs)
+    monkeypatch.setattr(recommendations, "VERTICES_PER_TILE", 7)
     draw = random.Random(most_hubs)
     edges = [(hub, other) for hub in range(0, 250, 50) for other in draw.sample(range(-99, 250), 90)]
     edges += [(draw.randrange(-99, 250), draw.randrange(-99, -80)) for _ in range(250)]
@@ -180,6 +200,13 @@ def test_recommendations_do_not_list_the_paths_through_a_hub(spark):
     assert rows(counts) == [(1, 1, 99_998), (2, 1, 99_998), (3, 1, 2)]
 
 
+def test_recommendations_rank_once_for_all_leaves_that_share_many_hubs(spark):
+    two_sided = spark.range(11 * 100_000).selectExpr("-1 - id % 11 AS u", "1 + id div 11 AS v")
+    counts = recommendations.link_recommendations(two_sided, 2).groupBy("candidate", "common_neighbors").count()
+    hubs = [(-11, 100_000, 10), (-10, 100_000, 10), (-9, 100_000, 2)]
+    assert rows(counts) == [*hubs, (1, 11, 99_999), (2, 11, 99_999), (3, 11, 2)]
+
+
 def test_pair_closures_on_the_paths_for_large_graphs(spark, odd_tables, as_if_large):
     assert_matches_sql(structure.pair_closures(spark, odd_tables), structure.PAIR_CLOSURES_SQL, odd_tables)
 

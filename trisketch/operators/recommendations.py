@@ -1,12 +1,14 @@
 """For every vertex, the new links that would close the most triangles.
 
 Two-edge paths through a hub are too many to list, and hardly tell candidates apart. With ``m`` edges, a hub here has
-more than ``sqrt(2m)`` neighbours, so there are fewer hubs than that. Candidates come from three sources, which
-together hold every vertex's best:
+more than ``sqrt(2m)`` neighbours, so there are fewer hubs than that. Ordinary vertices with the same hubs form a
+class, of which only the smallest ids can win a tie. Candidates come from four sources, which together hold every
+vertex's best:
 
-- the ends of the paths through all other vertices;
-- for each subset of a vertex's hubs, the smallest ids that have that subset too, since ties go to those;
-- the paths through hubs that start at the few vertices with too many hubs to take subsets of, or at a hub.
+- the ends of the paths through ordinary vertices;
+- for each subset of a vertex's hubs, the smallest ids that have that subset too;
+- where one of two classes has too many hubs to take subsets of, a ranking that is made once per class;
+- the paths through hubs that start at a hub.
 
 Each candidate's common hubs are then counted exactly.
 """
@@ -20,44 +22,89 @@ from pyspark.sql import functions as F
 
 from trisketch.operators.edges import both_directions
 from trisketch.operators.graph import Graph
-from trisketch.plans.combine import add_up, stack
+from trisketch.plans.combine import add_up, count_by, stack
 from trisketch.plans.ranking import top_rows
-from trisketch.plans.scratch import Scratch, materialize
+from trisketch.plans.scratch import Scratch
 from trisketch.plans.skew import lookup, salted_join, sample_hot_keys, task_count
 from trisketch.validation import require_positive
 
 MOST_HUBS_FOR_SUBSETS = 10
-# The vertices beyond that are joined to a hub's neighbours in lists of about this many.
-VERTICES_PER_LIST = 1000
+# Longer lists of vertices are paired up in tiles of this many, which are spread over the tasks.
+VERTICES_PER_TILE = 1000
+
+
+def _tile_pairs(graph: Graph, arcs: DataFrame, hub_degree: int) -> DataFrame:
+    """``lower, upper``: every two tiles of each ordinary vertex's sorted neighbours, and each tile with itself."""
+    ordinary = graph.degrees.where(F.col("degree") <= hub_degree)
+    paths, longest = ordinary.agg(F.sum(F.pow("degree", 2)), F.max("degree")).first()
+    tasks, size = task_count(arcs.sparkSession, int(paths or 0)), VERTICES_PER_TILE
+    lists = arcs.repartition(tasks, "neighbor").groupBy("neighbor").agg(F.expr("sort_array(collect_list(vertex)) ends"))
+    whole = lists.where(F.size("ends") <= size).selectExpr("ends AS lower", "ends AS upper")
+    if (longest or 0) <= size:
+        return whole
+    tiled = (
+        lists.where(F.size("ends") > size)
+        .selectExpr("ends", f"explode(sequence(1, size(ends), {size})) AS i")
+        .selectExpr("*", f"explode(sequence(i, size(ends), {size})) AS j")
+        .selectExpr(f"slice(ends, i, {size}) AS lower", f"slice(ends, j, {size}) AS upper")
+    )
+    return stack(whole, tiled.repartition(tasks))
+
+
+def _smallest_ids(vertices: DataFrame, key: str, count: int) -> DataFrame:
+    return top_rows(vertices, count, ["vertex"], [key]).groupBy(key).agg(F.expr("sort_array(collect_list(vertex)) ids"))
 
 
-def _through_ordinary(graph: Graph, arcs: DataFrame, hub_degree: int) -> DataFrame:
-    paths = graph.degrees.where(F.col("degree") <= hub_degree).agg(F.sum(F.pow("degree", 2))).first()[0]
-    tasks = task_count(arcs.sparkSession, int(paths or 0))
-    lists = arcs.repartition(tasks, "neighbor").groupBy("neighbor").agg(F.collect_list("vertex").alias("ends"))
-    pairs = lists.selectExpr("explode(ends) AS u", "ends").selectExpr("u", "explode(ends) AS v", "1 AS paths")
-    return pairs.where("u < v")
+def _take_from(vertices: DataFrame, lists: DataFrame, key: str, n_lists: int) -> DataFrame:
+    """``u, v``: each vertex with as many ``ids`` of its key's list as it ``needs``."""
+    met = salted_join(vertices, lists, [key], n_lists, sample_hot_keys(vertices, [key]))
+    return met.selectExpr("vertex AS u", "explode(slice(ids, 1, needs)) AS v")
 
 
-def _by_subsets(vertices: DataFrame, hub_degree: int, k: int) -> DataFrame:
-    """A vertex takes enough of each list to be left with ``k`` after itself and its neighbours."""
+def _by_subsets(vertices: DataFrame, most_needed: int) -> DataFrame:
     every_subset = "explode(sequence(1, shiftleft(1, size(hubs)) - 1)) AS bits"
     subsets = vertices.selectExpr("*", every_subset).selectExpr(
-        "vertex", "degree", "filter(hubs, (hub, i) -> bit_get(bits, i) = 1) AS subset"
+        "vertex", "needs", "filter(hubs, (hub, i) -> bit_get(bits, i) = 1) AS subset"
     )
     subsets = Scratch.write(subsets, "hub-subsets")
-    smallest = top_rows(subsets.frame, hub_degree + k + 1, ["vertex"], ["subset"])
-    lists = smallest.groupBy("subset").agg(F.sort_array(F.collect_list("vertex")).alias("ids"))
-    met = salted_join(subsets.frame, lists, ["subset"], subsets.rows, sample_hot_keys(subsets.frame, ["subset"]))
-    return met.selectExpr("vertex AS u", f"explode(slice(ids, 1, int(degree) + {k + 1})) AS v")
+    return _take_from(subsets.frame, _smallest_ids(subsets.frame, "subset", most_needed), "subset", subsets.rows)
+
+
+def _through_hubs(starts: DataFrame, ends: DataFrame) -> DataFrame:
+    """``u, v`` for every hub that one of the ``ends`` shares with one of the ``starts``. Both have ``vertex, hubs``."""
+
+    def tiles(vertices: DataFrame) -> Scratch:
+        arcs = vertices.selectExpr("vertex", "explode(hubs) AS hub")
+        sizes = Scratch.write(count_by(arcs, ["hub"], "size"), "hub-sizes")
+        tile = F.pmod(F.xxhash64("vertex"), F.ceil(F.col("size") / VERTICES_PER_TILE))
+        lists = lookup(arcs, sizes.frame, ["hub"], sizes.rows).groupBy("hub", tile.alias("tile"))
+        return Scratch.write(lists.agg(F.collect_list("vertex").alias("ids")), "tiles", most=F.max("tile") + 1)
 
+    first, last = tiles(starts), tiles(ends)
+    tasks = task_count(starts.sparkSession, first.rows * (last.metrics["most"] or 0) * VERTICES_PER_TILE**2 // 16)
+    met = first.frame.join(last.frame.toDF("hub", "last_tile", "ends"), "hub").repartition(tasks)
+    return met.selectExpr("explode(ends) AS u", "ids").selectExpr("u", "explode(ids) AS v")
 
-def _through_hubs(graph: Graph, vertices: DataFrame, hub_arcs: DataFrame) -> DataFrame:
-    starts = Scratch.write(vertices.selectExpr("vertex", "explode(hubs) AS neighbor"), "path-starts")
-    part = F.pmod(F.xxhash64("vertex"), F.lit(starts.rows // VERTICES_PER_LIST + 1))
-    lists = starts.frame.groupBy("neighbor", part).agg(F.collect_list("vertex").alias("ids")).select("neighbor", "ids")
-    met = salted_join(hub_arcs, lists, ["neighbor"], starts.rows, graph.hub_vertices())
-    return met.selectExpr("vertex AS u", "explode(ids) AS v")
+
+def _by_classes(vertices: DataFrame, most_needed: int) -> DataFrame:
+    """The best candidates by common hubs alone, among the pairs in which either vertex has many hubs."""
+    classes = vertices.groupBy("hubs").agg(F.min("vertex").alias("vertex"), F.max("needs").alias("needs"))
+    classes = Scratch.write(classes.join(_smallest_ids(vertices, "hubs", most_needed), "hubs"), "hub-classes")
+    rich = classes.frame.where(F.size("hubs") > MOST_HUBS_FOR_SUBSETS)
+    shared = count_by(_through_hubs(rich, classes.frame), ["u", "v"], "shared")
+    shared = shared.selectExpr("stack(2, u, v, v, u) AS (vertex, other)", "shared").distinct()
+
+    def best(offers: DataFrame) -> DataFrame:
+        ranked = top_rows(offers, most_needed, [F.desc("shared"), "other"], ["vertex"])
+        return ranked.join(classes.frame.drop("ids"), "vertex").where("rank <= needs")
+
+    # A class goes by its smallest id, so the best so many vertices lie in the best so many classes.
+    nearest = Scratch.write(best(shared), "nearest-classes").frame
+    members = classes.frame.selectExpr("vertex AS other", "ids")
+    met = salted_join(nearest, members, ["other"], classes.rows, sample_hot_keys(nearest, ["other"]))
+    chosen = best(met.selectExpr("vertex", "shared", "explode(slice(ids, 1, needs - rank + 1)) AS other"))
+    lists = chosen.groupBy("hubs").agg(F.expr("sort_array(collect_list(struct(rank, other))).other AS ids"))
+    return _take_from(vertices, lists, "hubs", classes.rows)
 
 
 def link_recommendations(edges: DataFrame, k: int = 5) -> DataFrame:
@@ -68,25 +115,32 @@ def link_recommendations(edges: DataFrame, k: int = 5) -> DataFrame:
     require_positive(k=k)
     graph = Graph.from_raw(edges)
     hub_degree = math.isqrt(2 * graph.n_edges)
-    hubs = graph.degrees.where(F.col("degree") > hub_degree).selectExpr("vertex AS neighbor")
+    is_hub, is_rich = F.col("degree") > hub_degree, F.size("hubs") > MOST_HUBS_FOR_SUBSETS
+    hubs = graph.degrees.where(is_hub).selectExpr("vertex AS neighbor")
     to_hubs, to_others = (
         lookup(both_directions(graph.edges), hubs, ["neighbor"], hub_degree, how) for how in ("left_semi", "left_anti")
     )
     hubs_of = to_hubs.groupBy("vertex").agg(F.sort_array(F.collect_list("neighbor")).alias("hubs"))
-    hubs_of = materialize(hubs_of.join(graph.degrees, "vertex"), "vertex-hubs")
-    is_plain = (F.size("hubs") <= MOST_HUBS_FOR_SUBSETS) & (F.col("degree") <= hub_degree)
-    found = stack(
-        _by_subsets(hubs_of.where(is_plain), hub_degree, k), _through_hubs(graph, hubs_of.where(~is_plain), to_hubs)
-    )
-
+    # Of so many ordinary vertices, k are left after the vertex itself and its neighbours.
+    hubs_of = hubs_of.join(graph.degrees, "vertex").withColumn("needs", F.expr(f"int(degree - size(hubs) + {k + 1})"))
+    figures = {"hubs": F.count_if(is_hub), "rich": F.count_if(is_rich & ~is_hub)}
+    hubs_of = Scratch.write(hubs_of, "vertex-hubs", needs=F.max(F.when(~is_hub, F.col("needs"))), **figures)
+
+    ordinary, most_needed = hubs_of.frame.where(~is_hub), hubs_of.metrics["needs"] or 1
+    found = [_by_subsets(ordinary.where(~is_rich), most_needed)]
+    if hubs_of.metrics["rich"]:
+        found.append(_by_classes(ordinary, most_needed))
+    if hubs_of.metrics["hubs"]:
+        found.append(_through_hubs(hubs_of.frame.where(is_hub), hubs_of.frame))
+    paths = _tile_pairs(graph, to_others, hub_degree).selectExpr("explode(lower) AS u", "upper")
     pairs = add_up(
         ["u", "v"],
-        _through_ordinary(graph, to_others, hub_degree),
-        found.where("u <> v").selectExpr("least(u, v) AS u", "greatest(u, v) AS v"),
+        paths.selectExpr("u", "explode(upper) AS v", "1 AS paths").where("u < v"),
+        stack(*found).where("u <> v").selectExpr("least(u, v) AS u", "greatest(u, v) AS v"),
         graph.edges.withColumn("joined", F.lit(1)),
     ).where("joined = 0")
     for end in ("u", "v"):
-        table = hubs_of.selectExpr(f"vertex AS {end}", f"hubs AS hubs_{end}")
+        table = hubs_of.frame.selectExpr(f"vertex AS {end}", f"hubs AS hubs_{end}")
         pairs = lookup(pairs, table, [end], graph.n_edges, "left", graph.hub_vertices)
     scored = pairs.selectExpr(
         "paths + coalesce(array_size(array_intersect(hubs_u, hubs_v)), 0) AS common_neighbors",
