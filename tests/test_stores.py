@@ -1,3 +1,6 @@
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import PARAMS, clique, frame, item_frame, rows
@@ -143,6 +146,38 @@ def test_deletions_keep_the_figures_right_in_any_grouping_and_after_a_stop(spark
     assert rows(resumed.vertices()) == [(2, 2, 1, 2, 5), (3, 2, 1, 2, 5), (4, 2, 1, 2, 5), (9, 0, 0, 1, 0)]
 
 
+def stored_rows(folder, table):
+    return [row for path in folder.glob(f"commits/*/{table}/*.parquet") for row in pq.read_table(path).to_pylist()]
+
+
+@pytest.mark.parametrize("size", [2000, 20_000])
+def test_a_deletion_writes_only_its_changes_however_large_the_store(spark, tmp_path, size):
+    store = PurgeableGraph(spark, tmp_path)
+    store.initialize(spark.range(2 * size).selectExpr("id div 2 AS u", "id div 2 + 1 + id % 2 AS v"))
+    before = len(stored_rows(tmp_path, "*"))
+    store.delete(frame(spark, [(50,)], "vertex BIGINT"))
+    assert len(stored_rows(tmp_path, "*")) - before == 1 + 5
+    changed = [(48, 3, 2, 1, 1), (49, 3, 1, 1, 2), (51, 3, 1, 1, 2), (52, 3, 2, 1, 1)]
+    assert rows(store.vertices().where("lost_edges > 0")) == changed and store.edges().count() == 2 * size - 4
+
+
+@pytest.mark.parametrize("restarted", [False, True])
+def test_a_clean_up_removes_or_names_every_folder_with_deleted_edges(spark, tmp_path, early_compaction, restarted):
+    store = PurgeableGraph(spark, tmp_path)
+    store.initialize(frame(spark, clique(range(100, 108))))
+    for vertex in range(100, 104):
+        store.delete(frame(spark, [(vertex,)], "vertex BIGINT"))
+    store = PurgeableGraph(spark, tmp_path) if restarted else store
+    left_over = store.clean_up()
+    assert bool(left_over) == restarted
+    for folder in left_over:
+        shutil.rmtree(folder)
+    assert not any(set(row.values()) & set(range(100, 104)) for row in stored_rows(tmp_path, "*"))
+    store.delete(frame(spark, [(100,), (104,)], "vertex BIGINT"))
+    assert rows(store.edges()) == clique(range(105, 108))
+    assert rows(store.vertices()) == [(vertex, 2, 1, 5, 20) for vertex in range(105, 108)]
+
+
 def test_loading_a_dataset_again_replaces_it_alone(spark, tmp_path):
     def lines(**datasets):
         listed = [(name, "0.txt", line) for name, texts in datasets.items() for line in texts]

@@ -109,24 +109,35 @@ class TableSet:
     """The tables under one root, which are committed together."""
 
     def __init__(
-        self, spark: SparkSession, root: str, tables: Sequence[Table], retention: float = RETENTION_SECONDS
+        self,
+        spark: SparkSession,
+        root: str,
+        tables: Sequence[Table],
+        retention: float = RETENTION_SECONDS,
+        keeps_base: bool = False,
     ) -> None:
-        """``retention`` is the time in seconds that a read may take while others commit."""
+        """``retention`` is the time in seconds that a read may take while others commit.
+
+        With ``keeps_base`` the oldest commit, which is then far larger than the others, is not compacted along with
+        them.
+        """
         self.spark = spark
         self.root = str(root)
         self.tables = tuple(tables)
         self._files = Files(spark)
-        self._retention = retention
+        self._retention, self._keeps_base = retention, keeps_base
         self._own_folders: set[str] = set()
         self._superseded_at: dict[str, float] = {}
         self._live: dict[Commit, set[str]] = {}
 
+    def _all_commits(self) -> list[Commit]:
+        names = (path.rpartition("/")[2] for path in self._files.glob(self.root, "commits/*"))
+        return [Commit(join_path(self.root, "commits", name), *map(int, name.split("-")[:2])) for name in names]
+
     def _live_commits(self) -> dict[Commit, set[str]]:
         """The marked commits that no larger one covers, oldest first, with the tables that they wrote."""
-        names = (path.rpartition("/")[2] for path in self._files.glob(self.root, "commits/*"))
-        commits = [Commit(join_path(self.root, "commits", name), *map(int, name.split("-")[:2])) for name in names]
         live, covered = {}, -1
-        for commit in sorted(commits, key=lambda commit: (commit.first, -commit.last, commit.folder)):
+        for commit in sorted(self._all_commits(), key=lambda commit: (commit.first, -commit.last, commit.folder)):
             if commit.first > covered:
                 # A marked folder never changes, so it is listed only once.
                 listed = self._live.get(commit) or self._files.glob(commit.folder, "*")
@@ -152,6 +163,11 @@ class TableSet:
             for table in tables
         ]
 
+    def folders(self, table: Table) -> list[str]:
+        """Where the table's files are, as of the last commit."""
+        live = self._live_commits()
+        return [join_path(commit.folder, table.name) for commit in live if table.name in live[commit]]
+
     def pin_settings(self, settings: Mapping[str, Any]) -> None:
         """Record the parameters that the tables are built with, and refuse others from then on."""
         path, text = join_path(self.root, "settings.json"), json.dumps(settings, sort_keys=True)
@@ -168,14 +184,14 @@ class TableSet:
         last = first if version is None else version
         if last < first:
             raise ValueError(f"version {version} of {self.root} is committed already")
-        self._remove_superseded(live)
+        self._remove_own(live, self._retention)
         with self._new_commit(0 if replace else first, last) as commit:
             yield commit
         span = 1
         while (last + 1) % (span * COMPACTION_FANOUT) == 0:
             span *= COMPACTION_FANOUT
         if span > 1:
-            self.compact(since=last + 1 - span)
+            self.compact(since=max(last + 1 - span, self._keeps_base))
 
     def compact(self, since: int = 0) -> None:
         """Rewrite the commits from version ``since`` on as one. The tables' contents do not change."""
@@ -194,11 +210,16 @@ class TableSet:
         yield Commit(folder, first, last)
         self._files.create(join_path(folder, MARKER))
 
-    def _remove_superseded(self, live: Iterable[Commit]) -> None:
+    def remove_superseded(self) -> list[str]:
+        """Remove the superseded and unfinished folders that this object wrote, and return those that others wrote."""
+        self._remove_own(live := self._live_commits(), retention=0)
+        return sorted(commit.folder for commit in self._all_commits() if commit not in live)
+
+    def _remove_own(self, live: Iterable[Commit], retention: float) -> None:
         """Remove the folders written by this object that no new reader has used for the retention time."""
         now = time.monotonic()
         for folder in self._own_folders - {commit.folder for commit in live}:
-            if now - self._superseded_at.setdefault(folder, now) >= self._retention:
+            if now - self._superseded_at.setdefault(folder, now) >= retention:
                 self._files.remove(folder)
                 self._own_folders.remove(folder)
                 del self._superseded_at[folder]

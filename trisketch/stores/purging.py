@@ -14,61 +14,83 @@ from trisketch.plans.combine import add_up, count_by
 from trisketch.plans.scratch import Scratch, scratch_scope
 from trisketch.plans.skew import lookup
 from trisketch.sources.files import join_path
-from trisketch.stores.commits import RETENTION_SECONDS, Table, TableSet
+from trisketch.stores.commits import RETENTION_SECONDS, Table, TableSet, summed
+from trisketch.stores.filing import EDGE_COLUMNS, file_edges, filed_under
 
-EDGES = Table("edges", {"u": "BIGINT", "v": "BIGINT"})
-VERTICES = Table("vertices", dict.fromkeys(("vertex", "degree", "triangles", "lost_edges", "lost_triangles"), "BIGINT"))
+FIGURES = ("degree", "triangles", "lost_edges", "lost_triangles")
+EDGES = Table("edges", EDGE_COLUMNS, ordered_by="bucket")
+VERTICES = Table("vertices", dict.fromkeys(("vertex", *FIGURES), "BIGINT"), summed("vertex"))
+DELETED = Table("deleted", {"vertex": "BIGINT"})
+
+
+def _without(rows: DataFrame, deleted: DataFrame, *ends: str) -> DataFrame:
+    kept = rows
+    if n_deleted := deleted.count():
+        for end in ends:
+            kept = lookup(kept, deleted.toDF(end), [end], n_deleted, "left_anti")
+    return kept.select(*rows.columns)
 
 
 class PurgeableGraph:
     """A simple graph's ``edges`` and ``vertices``, which always agree with each other.
 
-    A deletion writes both tables anew, in one commit, so the current files hold no trace of a deleted vertex.
-    Triangles are searched only among the deleted vertices and their neighbours. Superseded files that this object
-    wrote go at a later deletion, once ``retention`` seconds have passed.
+    A deletion commits only the deleted ids and the changes to their neighbours' figures. It reads the edges of those
+    vertices, and searches for triangles among them alone. From then on no reader sees a deleted edge. The files still
+    hold it, until ``clean_up`` writes them anew.
     """
 
     def __init__(self, spark: SparkSession, root: str, retention: float = RETENTION_SECONDS) -> None:
-        self._tables = TableSet(spark, root, [EDGES, VERTICES], retention)
+        self._tables = TableSet(spark, root, [EDGES, VERTICES, DELETED], retention, keeps_base=True)
 
     def initialize(self, edges: DataFrame) -> None:
         """Write the starting tables. A store that exists is left alone, so a job can simply run again."""
         if self._tables.next_version == 0:
             with scratch_scope(edges.sparkSession), self._tables.commit() as commit:
-                stored = commit.write(EDGES, canonical_edges(edges)).frame
-                commit.write(VERTICES, vertex_clustering(stored).selectExpr("*", "0 lost_edges", "0 lost_triangles"))
+                simple = Scratch.write(canonical_edges(edges), "edges").frame
+                commit.write(EDGES, file_edges(simple))
+                commit.write(VERTICES, vertex_clustering(simple).selectExpr("*", "0 lost_edges", "0 lost_triangles"))
 
     def delete(self, requests: DataFrame) -> None:
         """Delete each ``vertex`` of the requests, and its edges. An id that is not in the graph changes nothing."""
         if self._tables.next_version == 0:
             raise RuntimeError(f"initialize the store at {self._tables.root} before deleting from it")
-        edges, vertices = self._tables.read_together(EDGES, VERTICES)
+        edges, vertices, deleted = self._tables.read_together(*self._tables.tables, folded=False)
         with scratch_scope(requests.sparkSession):
-            asked = requests.select("vertex").distinct()
-            gone = Scratch.write(vertices.select("vertex").join(asked, "vertex", "left_semi"), "deleted-vertices")
+            asked = Scratch.write(requests.select("vertex").distinct().join(deleted, "vertex", "left_anti"), "requests")
+            known = lookup(vertices.select("vertex"), asked.frame, ["vertex"], asked.rows, "left_semi", lambda: None)
+            gone = Scratch.write(known.distinct(), "deleted-vertices")
             if not gone.rows:
                 return
-            marked = edges
-            for end in ("u", "v"):
-                flags = gone.frame.selectExpr(f"vertex AS {end}", f"true AS gone_{end}")
-                marked = lookup(marked, flags, [end], gone.rows, "left")
-            marked = marked.selectExpr("u", "v", "coalesce(gone_u, gone_v, false) AS label")
-            touched = Scratch.write(count_by(edge_ends(marked.where("label")), ["vertex"], "edges"), "touched-vertices")
 
-            nearby = marked
+            cut = _without(filed_under(edges, gone), deleted, "u", "v").select("u", "v").distinct()
+            touched = Scratch.write(count_by(edge_ends(cut), ["vertex"], "edges"), "touched-vertices")
+            flags = touched.frame.join(gone.frame.selectExpr("vertex", "true AS gone"), "vertex", "left")
+            nearby = filed_under(edges.where("side = 0"), touched)
             for end in ("u", "v"):
-                nearby = lookup(nearby, touched.frame.selectExpr(f"vertex AS {end}"), [end], touched.rows, "left_semi")
-            broken = Graph.from_simple(nearby).triangles().where("ab OR ac OR bc")
-            updated = add_up(
+                nearby = lookup(nearby, flags.drop("edges").toDF(end, f"gone_{end}"), [end], touched.rows)
+            graph = Graph.from_simple(nearby.selectExpr("u", "v", "coalesce(gone_u, gone_v, false) AS label"))
+            broken = graph.triangles().where("ab OR ac OR bc")
+            changes = add_up(
                 ["vertex"],
-                vertices,
-                gone.frame.selectExpr("vertex", "1 AS is_gone"),
                 touched.frame.selectExpr("vertex", "-edges AS degree", "edges AS lost_edges"),
                 broken.selectExpr("explode(array(a, b, c)) AS vertex", "-1 AS triangles", "1 AS lost_triangles"),
             )
-            with self._tables.commit(replace=True) as commit:
-                commit.write(EDGES, marked.where("NOT label"))
-                commit.write(VERTICES, updated.where("is_gone = 0"))
+            with self._tables.commit() as commit:
+                commit.write(DELETED, gone.frame)
+                commit.write(VERTICES, changes)
+
+    def clean_up(self) -> list[str]:
+        """Write the tables anew without any trace of the deleted vertices, and remove the old files at once.
+
+        Reads that are still running may fail. Only the folders that this object wrote are removed. The result lists the
+        superseded folders of earlier runs, which nothing reads any more: to finish the erasure, remove those too.
+        """
+        if not self._tables.read(DELETED).isEmpty():
+            edges, deleted = self._tables.read_together(EDGES, DELETED)
+            with scratch_scope(self._tables.spark), self._tables.commit(replace=True) as commit:
+                commit.write(EDGES, _without(edges, deleted, "u", "v").repartitionByRange("bucket", "u", "v"))
+                commit.write(VERTICES, self.vertices())
+        return self._tables.remove_superseded()
 
     def follow(self, requests: DataFrame, **trigger: Any) -> StreamingQuery:
         """Apply a stream of requests as they come. Without a ``trigger`` it ends once it has caught up."""
@@ -81,8 +103,9 @@ class PurgeableGraph:
 
     def edges(self) -> DataFrame:
         """``u, v`` with ``u < v``."""
-        return self._tables.read(EDGES)
+        edges, deleted = self._tables.read_together(EDGES, DELETED)
+        return _without(edges.where("side = 0").select("u", "v"), deleted, "u", "v")
 
     def vertices(self) -> DataFrame:
         """``vertex, degree, triangles, lost_edges, lost_triangles`` for every starting vertex that is not deleted."""
-        return self._tables.read(VERTICES)
+        return _without(*self._tables.read_together(VERTICES, DELETED), "vertex")
