@@ -5,76 +5,66 @@ from __future__ import annotations
 from abc import abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import DEFAULT_SEED, HashParams, scramble
 from trisketch.functions.stats import upper_median
 from trisketch.operators.coloring import color_samples
-from trisketch.operators.edges import ordered_edges
-from trisketch.operators.graph import Graph, Multigraph, edges_touching
+from trisketch.operators.edges import canonical_edges, ordered_edges
+from trisketch.operators.graph import Graph, Multigraph
 from trisketch.plans.combine import add_up, numbers, stack
 from trisketch.plans.prefix import running_totals
 from trisketch.plans.ranking import nth_smallest
 from trisketch.plans.scratch import Scratch, materialize
-from trisketch.stores.commits import Commit, Table, latest
+from trisketch.sources.files import escape_glob, join_path
+from trisketch.stores.commits import Commit, Table, TableSet, latest
+from trisketch.stores.filing import EDGE_COLUMNS, file_edges, filed_under
+from trisketch.streaming.adjacency import earlier_edges
 from trisketch.streaming.job import LEAST_BATCH_ID, StreamJob, with_batch_id
 from trisketch.validation import require_positive
 
 # The batch number of the edges that the graph starts with.
 BEFORE_ALL_BATCHES = LEAST_BATCH_ID
 HASH_RANGE = 2**63
-# Stored edges are filed under so many bits of the hash of each end, and read in ranges named by the leading ones.
-BUCKET_BITS = 40
-RANGE_BITS = 7
 
 
 def _first_arrivals(rows: DataFrame) -> DataFrame:
     return rows.groupBy("run_id", "u", "v").agg(F.min("batch_id").alias("batch_id"))
 
 
-def _by_bucket(rows: DataFrame) -> DataFrame:
-    """Every edge once for each of its ends, with that end's ``bucket``, and each range of buckets together."""
-    buckets = (F.shiftrightunsigned(F.xxhash64(end), 64 - BUCKET_BITS) for end in "uv")
-    filed = _first_arrivals(rows).select("*", F.posexplode(F.array(*buckets)).alias("side", "bucket"))
-    return filed.repartitionByRange("bucket", "u", "v")
+def _filed(rows: DataFrame) -> DataFrame:
+    return file_edges(_first_arrivals(rows))
 
 
-def _bucket_filter(filed: DataFrame) -> Column:
-    """A filter that Parquet can apply to its pages, and that passes at least the buckets of these rows.
-
-    Buckets are gathered into at most ``2**RANGE_BITS`` ranges, each from the least to the greatest in it.
-    """
-    ranges = filed.groupBy(F.shiftright("bucket", BUCKET_BITS - RANGE_BITS)).agg(F.min("bucket"), F.max("bucket"))
-    terms = [f"bucket BETWEEN {low} AND {high}" for _, low, high in ranges.collect()] or ["false"]
-    if len(terms) == 2**RANGE_BITS:
-        return F.lit(True)
-    return F.expr(" OR ".join(terms))
-
-
-EDGES = Table(
-    "edges",
-    {"run_id": "INT", "u": "BIGINT", "v": "BIGINT", "batch_id": "BIGINT", "side": "INT", "bucket": "BIGINT"},
-    _by_bucket,
-    ordered_by="bucket",
-)
+EDGES = Table("edges", {"run_id": "INT", "batch_id": "BIGINT", **EDGE_COLUMNS}, _filed, ordered_by="bucket")
 GROWTH = Table(
     "growth",
     {"run_id": "INT", "batch_id": "BIGINT", "new_edges": "BIGINT", "new_triangles": "BIGINT", "triangles": "BIGINT"},
     latest("batch_id"),
     ordered_by="batch_id",
 )
+INITIAL = Table("edges", {"u": "BIGINT", "v": "BIGINT"})
+
+
+def _moves(rows: DataFrame, figure: str) -> DataFrame:
+    """Count each row in the batch from which it dates ``now``, and no longer in that from which it ``was`` dated."""
+    moved = rows.where("NOT now <=> was").selectExpr("run_id", f"stack(2, now, 1, was, -1) AS (batch_id, {figure})")
+    return moved.where("batch_id IS NOT NULL")
 
 
 class GrowingGraphJob(StreamJob):
     """Counts, after every batch of ``batch_id, u, v``, the triangles of one subgraph per run.
 
-    An edge dates from the first batch that held it, and a triangle from the latest of its three edges. A
-    micro-batch reads and searches only around its new edges, once for all the batches that it holds. If it
+    An edge dates from the first batch that held it, and a triangle from the latest of its three edges. A micro-batch
+    searches only around its own edges, once for all the batches that it holds. It gets the earlier edges there from
+    keyed state, and those of hubs from the stored table, so its cost does not depend on the rest of the graph. If it
     brings more rows of a batch seen before, the totals from that batch on are written again.
     """
 
     tables = (EDGES, GROWTH)
+    output_mode = "update"
+    large_state = True
     run_ids: Sequence[int]
 
     @abstractmethod
@@ -82,49 +72,60 @@ class GrowingGraphJob(StreamJob):
         """The edges that each run keeps, with ``run_id``."""
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        return stream.select("batch_id", "u", "v")
+        """The rows as they came, and rows with a ``vertex`` for the earlier edges at their ends."""
+        rows = stream.select("batch_id", "u", "v")
+        # Rows without a number get that of their micro-batch, so they are earlier than all that may meet them again.
+        dated = rows.withColumn("batch_id", F.coalesce("batch_id", F.lit(BEFORE_ALL_BATCHES)))
+        return stack(rows, earlier_edges(self.subgraphs(ordered_edges(dated))))
 
     def edges(self) -> DataFrame:
         """``run_id, u, v, batch_id``: the stored edges, with the first batch that held each."""
         return _first_arrivals(self.store.read(EDGES, folded=False))
 
+    def _earlier(self, batch: Scratch) -> DataFrame:
+        """``run_id, u, v, was``, some of them twice."""
+        listed = ordered_edges(batch.frame.selectExpr("run_id", "vertex AS u", "neighbor AS v", "batch_id"))
+        if batch.metrics["hubs"] and self.store.next_version:
+            hubs = Scratch.write(batch.frame.where("vertex IS NOT NULL AND neighbor IS NULL").select("vertex"), "hubs")
+            listed = stack(listed, filed_under(self.store.read(EDGES, folded=False), hubs))
+        return listed.selectExpr("run_id", "u", "v", "batch_id AS was")
+
     def absorb(self, batch: DataFrame, commit: Commit) -> None:
-        batch = with_batch_id(batch, commit)
-        arrived = commit.write(EDGES, _by_bucket(self.subgraphs(ordered_edges(batch)))).frame
-        batches = Scratch.write(batch.select("batch_id").distinct(), "batches", first=F.min("batch_id"))
-        if not batches.rows:
+        written = Scratch.write(
+            with_batch_id(batch, commit),
+            "micro-batch",
+            first=F.expr("min(if(vertex IS NULL, batch_id, NULL))"),
+            hubs=F.expr("count(vertex) - count(neighbor)"),
+        )
+        if (first := written.metrics["first"]) is None:
             return
-        first, growth = batches.metrics["first"], self.store.read(GROWTH)
-        recent = F.col("batch_id") >= first
-
-        nearby = arrived.where("side = 0").drop("side", "bucket")
-        if commit.first > 0:
-            stored = self.store.read(EDGES, folded=False)
-            changed = stack(stored.where(recent), arrived)
-            # All stored copies of an edge have the same ends, so its earliest date survives the narrowing.
-            edges = stack(stored.where(_bucket_filter(changed)), arrived)
-            nearby = materialize(_first_arrivals(edges_touching(edges, changed, ["run_id"])), "nearby")
-        graph = Graph(nearby.withColumnRenamed("batch_id", "label"), ["run_id"])
-        dated_triangles = graph.triangles().withColumn("batch_id", F.greatest("ab", "ac", "bc"))
-
-        keys = ["run_id", "batch_id"]
-        opening = self.last_batch_before(GROWTH, first).selectExpr("run_id", "triangles AS step")
+        rows = written.frame.where("vertex IS NULL").select("batch_id", "u", "v")
+        arrived = commit.write(EDGES, _filed(self.subgraphs(ordered_edges(rows)))).frame.where("side = 0")
+        dates = F.expr("struct(least(min(batch_id), min(was)) AS now, min(was) AS was) AS label")
+        nearby = materialize(stack(arrived, self._earlier(written)).groupBy("run_id", "u", "v").agg(dates), "nearby")
+        dated_triangles = Graph(nearby, ["run_id"]).triangles().selectExpr(
+            "run_id",
+            "greatest(ab.now, ac.now, bc.now) AS now",
+            "if(ab.was IS NULL OR ac.was IS NULL OR bc.was IS NULL, NULL, greatest(ab.was, ac.was, bc.was)) AS was",
+        )
+
+        opening = self.last_batch_before(GROWTH, first).selectExpr("run_id", "triangles AS opening")
         steps = add_up(
-            keys,
-            batches.frame.withColumn("run_id", F.explode(F.lit(list(self.run_ids)))),
-            growth.where(recent).select(*keys),
+            ["run_id", "batch_id"],
+            rows.select("batch_id", F.explode(F.lit(list(self.run_ids))).alias("run_id")),
+            self.store.read(GROWTH).where(F.col("batch_id") >= first).drop("triangles"),
             opening.withColumn("batch_id", F.lit(first)),
-            nearby.where(recent).selectExpr(*keys, "1 AS new_edges"),
-            dated_triangles.where(recent).selectExpr(*keys, "1 AS new_triangles", "1 AS step"),
+            _moves(nearby.select("run_id", "label.*"), "new_edges"),
+            _moves(dated_triangles, "new_triangles"),
         )
-        steps = Scratch.write(steps, "growth-steps")
+        steps = Scratch.write(steps.selectExpr("*", "opening + new_triangles AS step"), "growth-steps")
         commit.write(GROWTH, running_totals(steps, {"triangles": "step"}, ["batch_id"], ["run_id"]))
 
 
 class RunningTriangleCount(GrowingGraphJob):
     """The exact triangle count after every batch, of a graph that starts as ``initial_edges``.
 
-    ``initial_edges`` is read once, with the first micro-batch.
+    ``initial_edges`` is read once, before the job first starts, and joins its first micro-batch.
     """
 
     run_ids = (0,)
@@ -133,10 +134,16 @@ class RunningTriangleCount(GrowingGraphJob):
         super().__init__(spark, root)
         self.initial_edges = initial_edges
 
-    def absorb(self, batch: DataFrame, commit: Commit) -> None:
-        if commit.first == 0 and self.initial_edges is not None:
-            batch = stack(batch, self.initial_edges.select(F.lit(BEFORE_ALL_BATCHES).alias("batch_id"), "u", "v"))
-        super().absorb(batch, commit)
+    def plan(self, stream: DataFrame) -> DataFrame:
+        # Only a stream can feed keyed state, so the starting graph is stored and read as a second one.
+        start = TableSet(self.spark, join_path(self.store.root, "initial"), [INITIAL])
+        if self.initial_edges is not None and start.next_version == self.store.next_version == 0:
+            with start.commit() as commit:
+                commit.write(INITIAL, canonical_edges(self.initial_edges))
+        for folder in start.folders(INITIAL):
+            initial = stream.sparkSession.readStream.schema(INITIAL.schema).parquet(escape_glob(folder))
+            stream = stack(stream, initial.withColumn("batch_id", F.lit(BEFORE_ALL_BATCHES)))
+        return super().plan(stream)
 
     def subgraphs(self, edges: DataFrame) -> DataFrame:
         return edges.withColumn("run_id", F.lit(0))
