@@ -5,6 +5,7 @@ from __future__ import annotations
 import threading
 import time
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,7 +61,7 @@ class StreamJob(ABC):
         self.store = TableSet(spark, root, self.tables)
         self._settings = {"job": type(self).__name__, **{name: repr(value) for name, value in settings.items()}}
         self._finished_marker = join_path(root, "_FINISHED")
-        self._has_committed = threading.Event()
+        self._has_committed, self._absorbing = threading.Event(), threading.Lock()
 
     def plan(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job."""
@@ -86,6 +87,10 @@ class StreamJob(ABC):
         """Whether, as of its last commit, the job needs no input beyond what is already waiting."""
         return False
 
+    def has_better_plan(self) -> bool:
+        """Whether ``plan`` would now read less than the running query does. ``run`` then restarts the query."""
+        return False
+
     def straggler_seconds(self) -> float | None:
         """How long a live job that has enough waits before its last read, or None if nothing can be late."""
         return None
@@ -117,33 +122,43 @@ class StreamJob(ABC):
         if self.is_finished():
             return self.result()
         if trigger in ({}, READ_WHAT_IS_THERE):
-            self._await(self.start(stream))
-        elif self._await(self.start(stream, **trigger), until_enough=True):
+            self._follow(stream, READ_WHAT_IS_THERE)
+        elif self._follow(stream, trigger, until_enough=True):
             if (seconds := self.straggler_seconds()) is not None:
                 time.sleep(seconds)
-                self._await(self.start(stream))
+                self._follow(stream, READ_WHAT_IS_THERE)
         if self.has_enough():
             Files(self.spark).create(self._finished_marker)
         return self.result()
 
-    def _await(self, query: StreamingQuery, until_enough: bool = False) -> bool:
-        """Wait for the query's end, and tell whether it was stopped because the job has enough."""
+    def _follow(self, stream: DataFrame, trigger: Mapping[str, Any], until_enough: bool = False) -> bool:
+        """Run a query to its end, and tell whether it was stopped because the job has enough."""
+        query = self.start(stream, **trigger)
         self._has_committed.set()
         try:
             while not query.awaitTermination(POLL_SECONDS):
-                if until_enough and self._has_committed.is_set():
+                if self._has_committed.is_set():
                     self._has_committed.clear()
-                    if self.has_enough():
+                    if until_enough and self.has_enough():
                         return True
+                    if self.has_better_plan():
+                        self._stop(query)
+                        query = self.start(stream, **trigger)
             return False
         finally:
-            query.stop()
+            self._stop(query)
+
+    def _stop(self, query: StreamingQuery) -> None:
+        """A micro-batch's handler can outlive its query, and must not write while that of the next query does."""
+        query.stop()
+        with self._absorbing:
+            pass
 
     def _on_micro_batch(self, batch: DataFrame, number: int) -> None:
         if number < self.store.next_version:
             # A replay. It must still be computed, or Spark's own state would miss it.
             batch.write.format("noop").mode("append").save()
         elif not self.is_finished():
-            with scratch_scope(self.spark), self.store.commit(number, self.replaces_state) as commit:
+            with self._absorbing, scratch_scope(self.spark), self.store.commit(number, self.replaces_state) as commit:
                 self.absorb(batch, commit)
             self._has_committed.set()

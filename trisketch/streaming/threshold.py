@@ -2,7 +2,8 @@
 
 A batch is admitted if those with a smaller ``batch_id`` hold fewer than ``threshold`` rows, so the total may
 overshoot. Rows may come in any order and be cut anywhere. A feed's last admitted batch is its cut. Once the feed
-has reached the threshold, late rows can only move the cut down, so rows beyond it are counted and never parsed.
+has reached the threshold, late rows can only move the cut down, so rows beyond it are never parsed. The job then
+restarts its query with that cut as a filter on the source, which skips them unread.
 Histograms are kept per batch, which lets a batch that a late row displaces drop out again.
 
 A job stops once it has enough and has read the input that was waiting by then. To stop on the sender's own word
@@ -29,10 +30,14 @@ from trisketch.validation import require_positive
 
 # A sender that has begun the batch which reaches the threshold gets this long to finish writing it.
 STRAGGLER_SECONDS = 1.0
+# The filter on the source names so many feeds at most. The late rows of any others are read, and then left out.
+MOST_FILTERED_FEEDS = 100
 
 # The admitted batches. ``is_cut`` marks each feed's last, and ``so_far`` counts the feed's rows up to the batch's end.
+# ``n_new`` counts the batch's rows in the last micro-batch.
 SIZES = {"feed": "INT", "batch_id": "BIGINT", "n_rows": "BIGINT", "n_numbered": "BIGINT"}
-BATCHES = Table("batches", {**SIZES, "n_batches": "BIGINT", "so_far": "BIGINT", "is_cut": "BOOLEAN"}, latest("feed"))
+PROGRESS = {"n_new": "BIGINT", "n_batches": "BIGINT", "so_far": "BIGINT", "is_cut": "BOOLEAN"}
+BATCHES = Table("batches", SIZES | PROGRESS, latest("feed"))
 # The items in range. A null item counts the malformed lines.
 HISTOGRAMS = Table(
     "histograms",
@@ -62,6 +67,21 @@ class ThresholdJob(StreamJob):
             raise ValueError(f"threshold must not be negative, got {threshold}")
         super().__init__(spark, root, left=left, right=right, threshold=threshold, **settings)
         self.left, self.right, self.threshold, self.n_feeds = left, right, threshold, n_feeds
+        self._n_filtered = self._n_full = 0
+
+    def before_cuts(self, rows: DataFrame) -> DataFrame:
+        """Leave out what lies beyond the cuts of the feeds that are full by now, in a filter that a scan can apply."""
+        self._n_filtered = self._n_full = 0
+        if self.store.next_version == 0:
+            return rows
+        full = _cuts(self.store.read(BATCHES)).where(F.col("n_total") >= self.threshold)
+        earliest = full.orderBy("last_batch_id", "feed").limit(MOST_FILTERED_FEEDS).collect()
+        self._n_filtered = len(earliest)
+        each = [f"(feed <> {row.feed} OR batch_id <= {row.last_batch_id})" for row in earliest]
+        return rows.where(f"batch_id IS NULL OR {' AND '.join(each)}") if each else rows
+
+    def has_better_plan(self) -> bool:
+        return min(self._n_full, MOST_FILTERED_FEEDS) > self._n_filtered
 
     def with_items(self, admitted: DataFrame) -> DataFrame:
         """The admitted rows with their ``item``, which is null for a malformed line."""
@@ -76,9 +96,17 @@ class ThresholdJob(StreamJob):
             F.count("*").alias("n_rows"), F.count_if("numbered").alias("n_numbered")
         )
         before = self.store.read(BATCHES)
-        batches = commit.write(BATCHES, self._admit(before.select(*SIZES), arrived), feeds=F.count_if("is_cut"))
+        sizes = self._admit(before.select(*SIZES), arrived.withColumn("n_new", F.col("n_rows")))
+        is_full = F.col("is_cut") & (F.col("so_far") >= self.threshold)
+        last = F.max(F.when(F.col("n_new") > 0, F.col("batch_id")))
+        batches = commit.write(BATCHES, sizes, feeds=F.count_if("is_cut"), full=F.count_if(is_full), last=last)
+        # A backlog that fits the first micro-batch is not worth a restart.
+        self._n_full = batches.metrics["full"] if commit.first else 0
+        if batches.metrics["last"] is None:
+            return
         cuts = _cuts(batches.frame).select("feed", "last_batch_id")
-        admitted = lookup(rows, cuts, ["feed"], batches.metrics["feeds"]).where("batch_id <= last_batch_id")
+        early = with_batch_id(batch.where(f"batch_id IS NULL OR batch_id <= {batches.metrics['last']}"), commit)
+        admitted = lookup(early, cuts, ["feed"], batches.metrics["feeds"]).where("batch_id <= last_batch_id")
         counted = self.with_items(admitted).where(F.col("item").isNull() | in_range(self.left, self.right))
         added = commit.write(HISTOGRAMS, count_by(counted, ["feed", "batch_id", "item"], "freq")).frame
         self.merge(added, before.join(batches.frame, ["feed", "batch_id"], "left_anti"), commit)
@@ -134,7 +162,8 @@ class StreamUntilThreshold(ThresholdJob):
         super().__init__(spark, root, left, right, threshold, n_feeds=1)
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.col("item").isNotNull()).select(F.lit(DEFAULT_FEED).alias("feed"), "batch_id", "item")
+        occurrences = stream.where(F.col("item").isNotNull())
+        return self.before_cuts(occurrences.select(F.lit(DEFAULT_FEED).alias("feed"), "batch_id", "item"))
 
     def result(self) -> DataFrame:
         """One row: ``threshold, n_batches, last_batch_id, n_total, n_in_range, n_distinct``."""
@@ -174,7 +203,7 @@ class StreamFrequencies(ThresholdJob):
         self.spec, self.k = spec, k
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        return stream.select("feed", "batch_id", "line")
+        return self.before_cuts(stream.select("feed", "batch_id", "line"))
 
     def with_items(self, admitted: DataFrame) -> DataFrame:
         return parse_item_lines(admitted)
