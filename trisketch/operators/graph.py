@@ -180,7 +180,7 @@ class Multigraph:
         return met.groupBy(*self.by).agg(n_edges, triangles)
 
     def triangles(self) -> DataFrame:
-        """``*by, a, b, c``: every triangle once, its vertices in no particular order.
+        """``*by, a, b, c``: every triangle once, its vertices by ascending rank.
 
         If the edges have a ``label``, the labels of the three sides come as ``ab``, ``ac`` and ``bc``.
         """

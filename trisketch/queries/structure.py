@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trisketch.models.link_prediction import train_link_model
 from trisketch.models.spam import train_spam_model
-from trisketch.operators import clustering, cohesion, links, motifs, partitioning, recommendations
+from trisketch.operators import cliques, closure, clustering, cohesion, links, motifs, partitioning, recommendations
 from trisketch.plans.scratch import scratch_path
 from trisketch.queries import sql
 from trisketch.sources.tables import read_table
@@ -147,3 +147,29 @@ def spam_vertex_scores(spark: SparkSession, sf_dir: str, keep_at: str | None = N
     """The chance that each vertex is spam. The model is stored with its held-out quality."""
     edges, labels = read_table(spark, sf_dir, "graph_edges"), read_table(spark, sf_dir, "vertex_labels")
     return train_spam_model(edges, labels, keep_at or scratch_path(spark, "spam-model"))
+
+
+def maximal_cliques(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every group of three or more vertices that are all linked to each other, and that no other vertex extends."""
+    found = cliques.maximal_cliques(read_table(spark, sf_dir, "graph_edges"))
+    return found.selectExpr("array_join(members, ',') AS members", "size(members) AS n_vertices")
+
+
+def triadic_closure_cohorts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Of the two-edge paths that open on each day, how many are closed into triangles, and how soon."""
+    return closure.closure_cohorts(*(read_table(spark, sf_dir, name) for name in ("graph_edges", "edge_arrivals")))
+
+
+TRIADIC_CLOSURE_COHORTS_SQL = """
+WITH links AS (
+    SELECT u, v, epoch_us(linked_at) AS made FROM edge_arrivals WHERE linked_at IS NOT NULL
+    UNION ALL SELECT u, v, -(1::BIGINT << 62) FROM graph_edges),
+arcs AS (
+    SELECT u, v, min(made) AS made FROM (FROM links UNION ALL SELECT v, u, made FROM links) WHERE u <> v GROUP BY ALL),
+wedges AS (
+    SELECT greatest(x.made, y.made) AS opened, z.made - opened AS wait
+    FROM arcs x JOIN arcs y ON x.u = y.u AND x.v < y.v LEFT JOIN arcs z ON z.u = x.v AND z.v = y.v)
+SELECT make_timestamp(opened)::DATE AS open_date, count(*) AS n_opened, count(wait) AS n_closed,
+       count(*) FILTER (wait <= 86400000000) AS n_closed_1d, list_sort(list(wait))[n_closed // 2 + 1] AS median_wait_us
+FROM wedges WHERE opened > -(1::BIGINT << 62) AND coalesce(wait, 1) > 0 GROUP BY open_date
+"""
