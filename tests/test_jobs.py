@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 
-from tests.helpers import PARAMS, clique, rows, write_files
+from tests.helpers import PARAMS, clique, frame, rows, write_files
 from trisketch import cli
 from trisketch.jobs.components import components_job
 from trisketch.jobs.triangles import counting_job, estimates_job
@@ -212,3 +212,12 @@ def test_socket_sources_are_recognised(spark):
     assert socket_address("hdfs://namenode:8020/items") is None
     with pytest.raises(ValueError):
         socket_address("socket://localhost")
+
+
+def test_renumbered_edge_files_are_compared_with_rewired_copies(spark, run, tmp_path):
+    frame(spark, clique([-(2**60), 5, 2**40, 2**50])).write.parquet(str(tmp_path / "edges"))
+    run("renumber-vertices", tmp_path / "edges", "--store", tmp_path / "store", "--output", tmp_path / "files")
+    assert rows(read_edges(spark, tmp_path / "files")) == clique(range(4))
+    run("compare-rewired", 2, tmp_path / "files", "--output", tmp_path / "out")
+    report = spark.read.parquet(str(tmp_path / "out/report"))
+    assert rows(report.select("run_id", "n_edges", "triangles")) == [(0, 6, 4), (1, 6, 4)]

@@ -1,7 +1,9 @@
 """Streaming jobs must give the same result however their input is cut, replayed or resumed."""
 
+import hashlib
 import os
 import random
+import re
 from collections import Counter
 from datetime import timedelta
 
@@ -11,7 +13,18 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import awkward_tables, brute_force
-from tests.helpers import PARAMS, arrow_table, assert_matches_sql, assert_same, clique, frame, rows
+from tests.helpers import (
+    MAX_ID,
+    MIN_ID,
+    PARAMS,
+    arrow_table,
+    assert_matches_sql,
+    assert_same,
+    clique,
+    frame,
+    item_frame,
+    rows,
+)
 from trisketch.operators.frequencies import distinct_items
 from trisketch.operators.sketch import LinearSketchSpec
 from trisketch.plans.scratch import scratch_scope
@@ -21,7 +34,7 @@ from trisketch.sources.files import Files
 from trisketch.sources.tables import SCHEMAS, read_hash_params, read_table
 from trisketch.stores.deliveries import HistogramStore
 from trisketch.stores.inbox import Inbox
-from trisketch.streaming import counts, graphs, history, release, summaries, threshold, windows
+from trisketch.streaming import adjacency, counts, graphs, history, membership, release, summaries, threshold, windows
 
 
 class Source:
@@ -81,6 +94,7 @@ def job_arguments(name, spark, folder):
         "running_frequencies": ("item_stream", counts.RunningFrequencies, LEFT, RIGHT),
         "stream_dedup_frequencies": ("item_stream", counts.DeduplicatedFrequencies),
         "running_count_sketch": ("item_stream", summaries.RunningCountSketch, wide, LEFT, RIGHT),
+        "stream_item_sample": ("item_stream", membership.ItemSample, 500),
         "running_top_k": ("item_stream", history.RunningTopK, 10),
         "running_moments": ("item_stream", history.RunningMoments, narrow),
         "window_top_items": ("item_stream", windows.WindowTopItems, 5, 5),
@@ -94,6 +108,7 @@ PER_BATCH = ["running_top_k", "running_moments", "running_triangle_count", "runn
 ORDERLESS = [
     *("read_item_stream", "stream_frequency_job", "batch_frequencies", "running_counts", "running_frequencies"),
     *("stream_dedup_frequencies", "running_count_sketch", "window_top_items", "sliding_f2_estimate"),
+    "stream_item_sample",
 ]
 
 
@@ -393,7 +408,11 @@ def test_a_small_micro_batch_reads_about_as_much_with_ten_times_the_state(spark,
 
     def made_up(batch_id, size):
         ids = random.Random(0).choices(range(2**40), k=size)
-        return [(0, batch_id, None, i, -i) if table == "edge_arrivals" else (0, 0, batch_id, None, i) for i in ids]
+        if table != "edge_arrivals":
+            return [(0, 0, batch_id, None, i) for i in ids]
+        # Stored vertices have twenty neighbours, and in either graph the new edges touch the same 2,000 of them.
+        ends = ((i // 10, i // 10 + 1 + i % 10) if batch_id == 1 else (i, i - 15) for i in range(size))
+        return [(0, batch_id, None, ids[u], ids[v]) for u, v in ends]
 
     def cost_and_state(size):
         (folder := tmp_path / str(size)).mkdir()
@@ -402,7 +421,7 @@ def test_a_small_micro_batch_reads_about_as_much_with_ten_times_the_state(spark,
         try:
             query.processAllAvailable()
             before = bytes_read(spark)
-            source.add(made_up(2, 1))
+            source.add(made_up(2, 2000 if table == "edge_arrivals" else 1))
             query.processAllAvailable()
         finally:
             query.stop()
@@ -412,6 +431,51 @@ def test_a_small_micro_batch_reads_about_as_much_with_ten_times_the_state(spark,
     assert cost > 0 and larger_cost - cost < (larger_state - state) / 20
 
 
+def test_vertices_that_become_hubs_keep_their_triangles(spark, odd_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(adjacency, "MOST_LISTED_EDGES", 48)
+    job = graphs.RunningTriangleCount(spark, tmp_path / "job", read_table(spark, odd_tables, "graph_edges"))
+    result = job.run(Source(spark, tmp_path, "edge_arrivals").add(*cut(awkward_tables.tables()["edge_arrivals"], 3)))
+    assert_matches_sql(result, streams.RUNNING_TRIANGLE_COUNT_SQL, odd_tables)
+
+
+def test_a_full_feeds_cut_reaches_the_scan(spark, tmp_path):
+    def recording(stream, **trigger):
+        queries.append(start(stream, **trigger))
+        return queries[-1]
+
+    job = threshold.StreamFrequencies(spark, tmp_path / "job", LinearSketchSpec(PARAMS, 8), 0, 9, 5, threshold=2)
+    queries, start, job.start = [], job.start, recording
+    pieces = [[(0, 0, 3, "1")], [(0, 0, 5, "2")], [(0, 0, 6, "3")], [(0, 0, 7, "x"), (0, 1, 7, "4")], [(0, 0, 4, "5")]]
+    result = job.run(Source(spark, tmp_path, "item_lines").add(*pieces))
+    assert rows(result.select("feed", "item")) == [(0, 1), (0, 5), (1, 4)]
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(batch_id,5\)", queries[-1]._jsq.explainInternal(False))
+
+
+def test_a_full_sample_gives_way_to_earlier_draws_and_keeps_exact_counts(spark, tmp_path):
+    items = random.Random(0).choices(range(-150, 150), k=900)
+    pieces = [occurrences((0, some)) + occurrences((0, [7, None]), feed=1) for some in cut(items, 3)]
+    source = Source(spark, tmp_path, "item_stream")
+    _, result = run_with_restart(lambda: membership.ItemSample(spark, tmp_path / "job", 20), source, pieces)
+    drawn = sorted(set(items), key=lambda item: hashlib.md5(b"42,%d" % item).digest())[:20]
+    expected = [(0, item, rank, items.count(item)) for rank, item in enumerate(drawn, 1)]
+    assert rows(result) == [*sorted(expected), (1, 7, 1, 3)]
+
+
+def test_the_filter_misses_no_item_and_takes_few_others_for_seen(spark, tmp_path, as_if_large):
+    def make_job(capacity=6000):
+        return membership.SeenItemFilter(spark, tmp_path / "job", capacity)
+
+    seen = [MIN_ID, MAX_ID, *range(-2999 * 16382, 2999 * 16382, 16382)]
+    pieces = [occurrences((0, [*some, None])) for some in cut(seen, 3)]
+    _, blocks = run_with_restart(make_job, Source(spark, tmp_path, "item_stream"), pieces)
+    assert blocks.count() * len(blocks.columns) * 64 <= 16 * len(seen)
+    unseen = [item + 8191 for item in seen[2:]]
+    answers = dict(make_job().probe(item_frame(spark, [*seen, *unseen, None])).collect())
+    assert all(answers[item] for item in seen) and answers[None] is None and sum(map(answers.get, unseen)) < 30
+    with pytest.raises(ValueError, match="cannot go on"):
+        make_job(9000).probe(item_frame(spark, seen))
+
+
 def test_batches_are_released_in_order_as_soon_as_they_are_whole(spark, tmp_path):
     def at(tenths):
         return awkward_tables.START + timedelta(milliseconds=100 * tenths)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trisketch.functions.hashing import DEFAULT_PRIME, DEFAULT_SEED, HashParams
 from trisketch.jobs.components import components_job
 from trisketch.jobs.frequencies import frequency_job
+from trisketch.jobs.null_model import null_model_job
 from trisketch.jobs.triangles import Mode, counting_job, estimates_job
 from trisketch.operators.edge_files import edge_file_validation
 from trisketch.operators.frequencies import DEFAULT_THRESHOLD
@@ -30,6 +31,7 @@ from trisketch.sources.text import (
     socket_address,
 )
 from trisketch.stores.datasets import DatasetStore
+from trisketch.stores.numbering import NumberedGraph
 
 LIVE_TRIGGER = {"processingTime": f"{BATCH_MILLISECONDS} milliseconds"}
 SHOWN_ROWS = 200
@@ -57,6 +59,18 @@ def _find_components(spark: SparkSession, args: argparse.Namespace) -> DataFrame
     return report.orderBy(report.n_vertices.desc(), "dataset", "component_id")
 
 
+def _compare_rewired(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return null_model_job(spark, args.runs, args.input, args.output).orderBy("dataset", "run_id")
+
+
+def _renumber_vertices(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    store = NumberedGraph(spark, args.store)
+    for table in args.tables:
+        store.load(spark.read.parquet(table))
+    store.export(args.output)
+    return store.numbers().orderBy("number")
+
+
 def _validate_edges(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     report = write_table(edge_file_validation(read_edge_lines(spark, args.input)), args.output)
     return report.orderBy("dataset", "file_name")
@@ -126,6 +140,15 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("find-components", _find_components, "size each graph's components and extract the largest", output)
     command.add_argument("input", help=edge_input)
 
+    command = add("compare-rewired", _compare_rewired, "compare triangles with those of rewired copies", output)
+    command.add_argument("runs", type=_positive, help="number of rewired copies")
+    command.add_argument("input", help=edge_input)
+
+    command = add("renumber-vertices", _renumber_vertices, "give vertices lasting 32-bit numbers and export the edges")
+    command.add_argument("tables", nargs="+", help="Parquet tables of u, v and perhaps batch_id, in order of arrival")
+    command.add_argument("--store", required=True, help="folder of the numbers, new or existing")
+    command.add_argument("--output", required=True, help="new folder for the edge files")
+
     command = add("validate-edges", _validate_edges, "count each file's malformed lines, by cause", output)
     command.add_argument("input", help=edge_input)
 

@@ -13,10 +13,12 @@ from trisketch.queries.sketches import read_spec
 from trisketch.sources.tables import SCHEMAS, read_hash_params, read_table, stream_table, table_path
 from trisketch.stores.deliveries import GraphStore, HistogramStore
 from trisketch.stores.inbox import Inbox
+from trisketch.stores.numbering import NumberedGraph
 from trisketch.stores.purging import PurgeableGraph
-from trisketch.streaming import counts, graphs, history, summaries, threshold, windows
+from trisketch.streaming import counts, graphs, history, membership, summaries, threshold, windows
 
 MIN_EDGE_BUDGET = 100
+MIN_FILTER_CAPACITY = 1000
 
 
 def read_item_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -310,3 +312,47 @@ def fixed_memory_triangle_estimate(spark: SparkSession, sf_dir: str) -> DataFram
     budget = max(-(-read_table(spark, sf_dir, "graph_edges").count() // 4), MIN_EDGE_BUDGET)
     job = graphs.FixedMemoryTriangleEstimate(spark, scratch_path(spark, "fixed-memory-estimate"), budget)
     return job.run(stream_table(spark, sf_dir, "graph_edges"))
+
+
+def vertex_renumbering_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every edge with small, lasting numbers for its ends, after all deliveries; also written as edge files."""
+    store = NumberedGraph(spark, scratch_path(spark, "numbered-graph"))
+    for table in ("graph_edges", "edge_arrivals"):
+        store.load(read_table(spark, sf_dir, table))
+    store.export(scratch_path(spark, "renumbered-edges"))
+    return store.edges()
+
+
+VERTEX_RENUMBERING_JOB_SQL = """
+WITH links AS (
+    SELECT least(x, y) AS u, greatest(x, y) AS v, since
+    FROM (SELECT u AS x, v AS y, batch_id::HUGEINT AS since FROM edge_arrivals
+          UNION ALL SELECT u, v, -(2::HUGEINT << 64) FROM graph_edges)
+    WHERE x <> y),
+numbers AS (
+    SELECT vertex, (row_number() OVER (ORDER BY min(since), vertex) - 1)::INT AS number
+    FROM (SELECT unnest([u, v]) AS vertex, since FROM links) GROUP BY vertex)
+SELECT DISTINCT u, v, a.number AS new_u, b.number AS new_v
+FROM links JOIN numbers a ON a.vertex = u JOIN numbers b ON b.vertex = v
+"""
+
+
+def stream_item_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A reproducible sample of 500 of each feed's different items, with their exact counts."""
+    job = membership.ItemSample(spark, scratch_path(spark, "item-sample"), size=500)
+    return job.run(stream_table(spark, sf_dir, "item_stream"))
+
+
+STREAM_ITEM_SAMPLE_SQL = f"""
+SELECT feed, item, row_number() OVER (PARTITION BY feed ORDER BY md5('42,' || item), item)::INT AS rank,
+       count(*) AS freq
+FROM {sql.OCCURRENCES} GROUP BY feed, item QUALIFY rank <= 500
+"""
+
+
+def seen_item_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each requested item may have occurred in the stream, from a filter of 16 bits per different item."""
+    distinct = read_table(spark, sf_dir, "item_stream").selectExpr("count(DISTINCT item)").first()[0]
+    job = membership.SeenItemFilter(spark, scratch_path(spark, "seen-items"), max(distinct, MIN_FILTER_CAPACITY))
+    job.run(stream_table(spark, sf_dir, "item_stream"))
+    return job.probe(read_table(spark, sf_dir, "item_probes"))
