@@ -1,8 +1,15 @@
-"""Telling every block of documents how often its fingerprints occur in the whole corpus."""
+"""Telling every block of documents how often its fingerprints occur in the whole corpus.
+
+Counts are added up in shards, each for a range of fingerprints. If every block wrote to every shard, packets would
+shrink and multiply as the corpus grows. So they pass through as many levels as it takes for no node to hear from, or
+write to, more than ``FANOUT`` others. A node adds up a group of blocks over a range of shards. From level to level the
+groups grow and the ranges shrink, until the last nodes are the shards themselves. The totals return the same way.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 from typing import Protocol, TypeVar
 
 import numpy as np
@@ -15,7 +22,8 @@ from trisketch.llm.text import Texts
 
 # Within its shard, a fingerprint is known by so many bits. About one in 500 then meets another by chance.
 SLOT_BITS = 28
-PACKETS = "block BIGINT, shard BIGINT, packet BINARY"
+FANOUT = 4096
+PACKETS = "asker BIGINT, node BIGINT, packet BINARY"
 
 
 class Fingerprinted(Protocol):
@@ -25,6 +33,58 @@ class Fingerprinted(Protocol):
 Pieces = TypeVar("Pieces", bound=Fingerprinted)
 
 
+class Relay:
+    """The levels between ``blocks`` and ``shards``, from 1. A node is numbered ``group * shards + range``."""
+
+    def __init__(self, blocks: int, shards: int) -> None:
+        self.shards, self.levels = shards, next(n for n in count(1) if FANOUT**n >= max(blocks, shards))
+        self.fan_in, self.fan_out = (next(n for n in count(1) if n**self.levels >= size) for size in (blocks, shards))
+
+    def _slots_per_range(self, level: int) -> int:
+        return self.fan_out ** (self.levels - level) << SLOT_BITS
+
+    def ask(self, level: int, asker: int, group: int, slots: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """The packets with which a member of a ``group`` reports its distinct, ascending ``slots`` to a ``level``."""
+        ranges, within = np.divmod(slots, self._slots_per_range(level))
+        _, ranges, bounds = route(ranges)
+        nodes, packets = group // self.fan_in * self.shards + ranges, pack(np.column_stack([within, counts]), bounds)
+        return pa.table({"asker": np.full(len(nodes), asker), "node": nodes, "packet": packets})
+
+    def answer(self, reports: DataFrame, level: int = 1) -> DataFrame:
+        """For each packet to this level, the corpus-wide counts of its slots. They keep its order and need no keys."""
+
+        def add_up(received: pa.Table) -> tuple[np.ndarray, np.ndarray, Callable[[np.ndarray], pa.Table]]:
+            records, bounds = unpack(received["packet"], 2)
+            slots, slot = np.unique(records[:, 0], return_inverse=True)
+
+            def reply(totals: np.ndarray) -> pa.Table:
+                return received.select(["asker", "node"]).append_column("packet", pack(totals[slot, None], bounds))
+
+            return slots, np.bincount(slot, records[:, 1]).astype(np.int64), reply
+
+        def conclude(received: pa.Table) -> pa.Table:
+            _, counts, reply = add_up(received)
+            return reply(counts)
+
+        def pass_on(received: pa.Table) -> pa.Table:
+            (slots, counts, _), node = add_up(received), received["node"][0].as_py()
+            group, own_range = divmod(node, self.shards)
+            return self.ask(level + 1, node, group, own_range * self._slots_per_range(level) + slots, counts)
+
+        def pass_back(received: pa.Table, replies: pa.Table) -> pa.Table:
+            return add_up(received)[2](totals_in(replies))
+
+        if level == self.levels:
+            return reports.groupBy("node").applyInArrow(conclude, PACKETS)
+        answered = self.answer(reports.groupBy("node").applyInArrow(pass_on, PACKETS), level + 1)
+        return reports.groupBy("node").cogroup(answered.groupBy("asker")).applyInArrow(pass_back, PACKETS)
+
+
+def totals_in(replies: pa.Table) -> np.ndarray:
+    """The counts in all replies to one asker, in the order of its slots."""
+    return unpack(replies.sort_by("node")["packet"], 1)[0][:, 0]
+
+
 def with_corpus_counts(
     corpus: Corpus,
     expected: float,
@@ -37,32 +97,23 @@ def with_corpus_counts(
     ``extract`` cuts a block into pieces with well-mixed fingerprints, about ``expected`` in the whole corpus.
     Equal fingerprints get equal counts. A count may be too high but is never too low, so 1 proves a piece unique.
 
-    A block sends each distinct fingerprint once, with its local count. The most frequent one therefore costs
-    its shard one record per block. The totals return in the order of the requests and need no keys.
+    A block sends each distinct fingerprint once, with its local count, and so does every node on the way. The most
+    frequent one therefore costs a node ``FANOUT`` records at most.
     """
-    slots = shard_count(corpus.frame.sparkSession, expected) << SLOT_BITS
+    relay = Relay(corpus.block_count, shard_count(corpus.frame.sparkSession, expected))
 
     def slots_of(pieces: Pieces) -> np.ndarray:
-        return (pieces.fingerprints % np.uint64(slots)).view(np.int64)
+        return (pieces.fingerprints % np.uint64(relay.shards << SLOT_BITS)).view(np.int64)
 
     def report(rows: pa.Table) -> pa.Table:
-        distinct, counts = np.unique(slots_of(extract(Texts.of_block(rows))), return_counts=True)
-        _, shards, bounds = route(distinct >> SLOT_BITS)
-        packets = pack(np.column_stack([distinct % 2**SLOT_BITS, counts]), bounds)
-        return pa.table({"block": pa.repeat(rows["block"][0], len(shards)), "shard": shards, "packet": packets})
-
-    def add_up(reports: pa.Table) -> pa.Table:
-        records, bounds = unpack(reports["packet"], 2)
-        _, slot = np.unique(records[:, 0], return_inverse=True)
-        totals = np.bincount(slot, records[:, 1]).astype(np.int64)
-        return reports.select(["block", "shard"]).append_column("packet", pack(totals[slot, None], bounds))
+        block = rows["block"][0].as_py()
+        return relay.ask(1, block, block, *np.unique(slots_of(extract(Texts.of_block(rows))), return_counts=True))
 
     def deliver(rows: pa.Table, replies: pa.Table) -> pa.Table:
         texts = Texts.of_block(rows)
         pieces = extract(texts)
         _, slot = np.unique(slots_of(pieces), return_inverse=True)
-        totals, _ = unpack(replies.sort_by("shard")["packet"], 1)
-        return finish(texts, pieces, totals[slot, 0])
+        return finish(texts, pieces, totals_in(replies)[slot])
 
-    replies = corpus.blocks().applyInArrow(report, PACKETS).groupBy("shard").applyInArrow(add_up, PACKETS)
-    return corpus.blocks().cogroup(replies.groupBy("block")).applyInArrow(deliver, schema)
+    replies = relay.answer(corpus.blocks().applyInArrow(report, PACKETS))
+    return corpus.blocks().cogroup(replies.groupBy("asker")).applyInArrow(deliver, schema)
