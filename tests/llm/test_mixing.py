@@ -70,8 +70,8 @@ def test_odd_rows(spark):
     planned = plan.collect()
     assert {row.doc_id: row.size for row in planned} == {i: len(spaced_words(text)) for i, text in odd_texts().items()}
     assert_standard_mix(planned)
-    mixed = rows(apply_mix(docs, plan).select("doc_id", "epoch", "copies"))
-    assert mixed == sorted((row.doc_id, epoch, "copies") for row in planned for epoch in range(row.copies))
+    mixed = rows(apply_mix(docs, plan).select("doc_id", "_epoch", "epoch", "copies"))
+    assert mixed == sorted((row.doc_id, epoch, "epoch", "copies") for row in planned for epoch in range(row.copies))
 
 
 def test_no_rows(spark):
