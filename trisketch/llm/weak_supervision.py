@@ -10,15 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby, islice
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from trisketch.llm.corpus import write_step
 from trisketch.llm.fitting import fit_logistic, sigmoid
 from trisketch.llm.pii_labelers import Labeler
-from trisketch.plans.ranking import top_rows
 
 # Features are hashed into so many slots, so the classifier has one size for every corpus.
 FEATURE_SLOTS = 2**15
@@ -77,6 +77,15 @@ def votes_of(labelers: Sequence[Labeler]) -> Column:
     return F.expr(f"array_compact(array({', '.join(['int(NULL)', *each])}))")
 
 
+def _sample(examples: DataFrame, histogram: Sequence[Row], most: int) -> list[Row]:
+    """Up to ``most`` of each kind's distinct examples. Their number is known, so a filter thins them."""
+    drawn, is_drawn = examples.select("kind", F.xxhash64("votes", "features").alias("draw"), "votes", "features"), []
+    for kind, seen in groupby(histogram, lambda row: row.kind):
+        is_drawn.append(f"kind = '{kind}' AND pmod(draw, {sum(row['count'] for row in seen)}) < {most}")
+    thinned = sorted(drawn.where(" OR ".join(is_drawn) or "false").collect())
+    return [row for _, own in groupby(thinned, lambda row: row.kind) for row in islice(own, most)]
+
+
 class SpanClassifier:
     """A logistic regression on the votes and features of ``candidates``, trained on the label model's probabilities.
 
@@ -91,8 +100,7 @@ class SpanClassifier:
             raise ValueError(f"a kind may have {MAX_LABELERS_PER_KIND} labelers at most")
         distinct = write_step(candidates.select("kind", "votes", "features").distinct(), "span-examples")
         histogram = sorted(distinct.frame.groupBy("kind", "votes").count().collect())
-        order = [F.xxhash64("votes", "features"), "votes", "features"]
-        sample = sorted(top_rows(distinct.frame, max_examples, order, ["kind"]).collect())
+        sample = _sample(distinct.frame, histogram, max_examples)
         distinct.discard()
 
         self.reliabilities: dict[Labeler, float] = {}
