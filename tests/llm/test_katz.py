@@ -6,7 +6,7 @@ from functools import cache
 import pytest
 
 from tests.llm.samples import by_id, documents, odd_texts, prose, spaced_words, stored, untidy
-from trisketch.llm import packets, queries
+from trisketch.llm import packets, queries, routing
 from trisketch.llm.katz import KatzModel, good_turing_discounts
 
 START, END = " start", " end"
@@ -102,6 +102,15 @@ def test_a_saved_model_scores_a_corpus_much_larger_than_its_own(spark, tmp_path,
     assert_scores(scores, BruteForce(training.values(), 2), texts)
 
 
+def test_combining_levels_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr(routing, "FANOUT", 4)
+    monkeypatch.setattr(packets, "RECORDS_PER_SHARD", 100)
+    training = {i: prose(i % 30, i % 50, 300) for i in range(40)}
+    texts = {i: prose(i, i % 40, 400) for i in range(20, 140)}
+    scores = KatzModel.train(documents(spark, training).repartition(6)).score(documents(spark, texts).repartition(6))
+    assert_scores(scores, BruteForce(training.values(), 2), texts)
+
+
 def test_odd_rows(spark):
     docs = untidy(documents(spark, odd_texts()))
     assert_scores(KatzModel.train(docs).score(docs), BruteForce(odd_texts().values(), 2), odd_texts())

@@ -6,9 +6,10 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.samples import by_id, documents, prose
-from trisketch.llm import occurrences, packets
+from trisketch.llm import packets, routing
 from trisketch.llm.corpus import Corpus
-from trisketch.llm.occurrences import FANOUT, SLOT_BITS, Relay, with_corpus_counts
+from trisketch.llm.occurrences import SLOT_BITS, Relay, with_corpus_counts
+from trisketch.llm.routing import FANOUT
 from trisketch.llm.text import SPLIT_AT_SPACE, lists
 
 
@@ -21,7 +22,7 @@ def test_counts_are_the_same_through_any_number_of_levels(spark, monkeypatch, fa
     def finish(texts, words, counts):
         return pa.table({"doc_id": texts.rows["doc_id"], "counts": lists(words.bounds, counts)})
 
-    monkeypatch.setattr(occurrences, "FANOUT", fanout)
+    monkeypatch.setattr(routing, "FANOUT", fanout)
     monkeypatch.setattr(packets, "RECORDS_PER_SHARD", 100)
     texts = {i: prose(i, i % 30, 200) for i in range(90)}
     totals = Counter(" ".join(texts.values()).split())
@@ -34,5 +35,5 @@ def test_counts_are_the_same_through_any_number_of_levels(spark, monkeypatch, fa
 def test_a_block_sends_few_packets_of_about_the_same_bytes_however_large_the_corpus(blocks):
     relay = Relay(blocks, blocks * 4 // 3)
     slots = np.unique(np.random.default_rng(0).integers(relay.shards << SLOT_BITS, size=500_000))
-    sent = relay.ask(1, blocks - 1, blocks - 1, slots, np.ones_like(slots))
+    sent = relay.ask(1, blocks - 1, slots, np.ones_like(slots))
     assert max(len(sent), relay.fan_in) <= FANOUT and sent.nbytes < 8.5 * len(slots)

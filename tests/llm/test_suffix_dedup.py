@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.llm.samples import by_id, documents, odd_texts, prose, stored, untidy
-from trisketch.llm import queries, suffix_dedup
+from trisketch.llm import corpus, queries, routing, suffix_dedup
 from trisketch.llm.suffix_dedup import remove_repeated_spans
 
 
@@ -48,6 +48,16 @@ def test_hot_anchors_and_small_chunks_change_nothing(spark, monkeypatch, hot_cou
     assert by_id(remove_repeated_spans(documents(spark, texts))) == brute_force(texts, 50)
 
 
+@pytest.mark.parametrize(("fanout", "hot_count", "length"), [(3, 5, 50), (4, 4096, 15)])
+def test_merging_in_several_levels_changes_nothing(spark, monkeypatch, fanout, hot_count, length):
+    monkeypatch.setattr(routing, "FANOUT", fanout)
+    monkeypatch.setattr(corpus.Corpus, "block_count", 14)
+    monkeypatch.setattr(suffix_dedup, "HOT_ANCHOR_COUNT", hot_count)
+    monkeypatch.setattr(suffix_dedup, "WINDOWS_PER_CHUNK", 700)
+    texts = patchwork(fanout, length)
+    assert by_id(remove_repeated_spans(documents(spark, texts), length)) == brute_force(texts, length)
+
+
 def test_windows_neither_cross_documents_nor_count_within_one(spark):
     texts = {1: "abc", 2: "def", 3: "bc de", 4: "wxyz wxyz", 5: "-wxyz-"}
     assert {doc_id: row[2] for doc_id, row in by_id(remove_repeated_spans(documents(spark, texts), 4)).items()} == {

@@ -1,7 +1,8 @@
 """Tables from tuples of integers to integers, partitioned by the hash of the whole key.
 
-Blocks of text add to such a table, and look keys up in it, once per distinct key. However frequent a word or an
-n-gram is, it costs its shard one record per block.
+Blocks of text add to such a table, and look keys up in it, once per distinct key, and so does every node of the
+``Tree`` between them and its shards. However frequent a word or an n-gram is, and however large the corpus, it
+therefore costs a node or a shard about ``routing.FANOUT`` records at most.
 """
 
 from __future__ import annotations
@@ -21,11 +22,12 @@ from pyspark.sql import functions as F
 
 from trisketch.llm.corpus import write_outcome, write_step
 from trisketch.llm.packets import pack, per_row, route, shard_count, unpack
+from trisketch.llm.routing import Tree
 from trisketch.llm.text import mix
 from trisketch.plans.combine import stack
 
 SHARDS = "shard BIGINT, packet BINARY"
-MESSAGES = "block BIGINT, shard BIGINT, packet BINARY"
+MESSAGES = "sender BIGINT, node BIGINT, packet BINARY"
 
 
 def _codes(keys: np.ndarray) -> np.ndarray:
@@ -80,36 +82,17 @@ class Layout:
     value_width: int
     shards: int
 
-    def _route(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        hashes = np.zeros(len(keys), np.uint64)
-        for column in keys.T:
-            hashes = mix(hashes + column.astype(np.uint64))
-        return route(hashes % np.uint64(self.shards))
-
-    def tally(self, keys: Keys, values: np.ndarray | None = None) -> pa.Table:
-        """``shard, packet``: the values summed by key, addressed to their shards. By default each key counts 1."""
-        counts = np.bincount(keys.numbers, minlength=len(keys.distinct))
-        records = np.hstack([keys.distinct, counts[:, None] if values is None else keys.sums(values)])
-        records = records.compress(counts > 0, axis=0)
-        order, shards, bounds = self._route(records[:, : self.key_width])
-        return pa.table({"shard": shards, "packet": pack(records.take(order, axis=0), bounds)})
-
     def read(self, rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """The keys and values in a ``packet`` column."""
         records, _ = unpack(rows["packet"], self.key_width + self.value_width)
         return records[:, : self.key_width], records[:, self.key_width :]
 
     def add_up(self, tallies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct keys of one shard's tallies in order, and the sums of their values."""
+        """The distinct keys of one node's tallies in order, and the sums of their values."""
         rows, values = self.read(tallies)
         keys = Keys.of(rows)
         return keys.distinct, keys.sums(values)
 
-    def ask(self, keys: Keys) -> pa.Table:
-        """``shard, packet``: the distinct keys, addressed to their shards."""
-        order, shards, bounds = self._route(keys.distinct)
-        return pa.table({"shard": shards, "packet": pack(keys.distinct.take(order, axis=0), bounds)})
-
     def answer(self, shard: pa.Table, requests: pa.Table) -> pa.BinaryArray:
         """For each request, the values of its keys in their order. A missing key has zeros."""
         keys, values = self.read(shard)
@@ -119,11 +102,79 @@ class Layout:
         at[np.append(stored, 0)[at] != asked] = len(stored)
         return pack(np.pad(values, ((0, 1), (0, 0))).take(at, axis=0), bounds)
 
-    def align(self, keys: Keys, answers: pa.Table) -> np.ndarray:
-        """The values for the whole sequence of ``keys``, from the answers to ``ask(keys)``."""
+
+def _reply(requests: pa.Table, packets: pa.BinaryArray) -> pa.Table:
+    return requests.select(["sender", "node"]).append_column("packet", packets)
+
+
+class Traffic:
+    """The ``MESSAGES`` between so many ``blocks`` and a table, each of whose shards may exist in several ``copies``.
+
+    The copies of shard ``s`` are the last nodes ``s``, ``s + shards`` and so on, and share its keys among them.
+    """
+
+    def __init__(self, layout: Layout, blocks: int, copies: int = 1) -> None:
+        self.layout, self.tree = layout, Tree(max(blocks, 1), layout.shards * copies)
+
+    def _route(self, keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        hashes = np.zeros(len(keys), np.uint64)
+        for column in keys.T:
+            hashes = mix(hashes + column.astype(np.uint64))
+        return route(hashes % np.uint64(self.tree.shards) // np.uint64(self.tree.span(level)))
+
+    def send(self, sender: int, records: np.ndarray, level: int = 1) -> pa.Table:
+        """Address records by their leading keys. Blocks may have any numbers, so a hash puts them into groups."""
+        order, ranges, bounds = self._route(records[:, : self.layout.key_width], level)
+        place = int(mix(np.array([sender], np.uint64))[0]) % self.tree.blocks if level == 1 else sender
+        nodes, packets = self.tree.nodes(level, place, ranges), pack(records.take(order, axis=0), bounds)
+        return pa.table({"sender": np.full(len(nodes), sender), "node": nodes, "packet": packets})
+
+    def tally(self, block: int, keys: Keys, values: np.ndarray | None = None) -> pa.Table:
+        """Send a block's values, summed by key. By default each key counts 1."""
+        counts = np.bincount(keys.numbers, minlength=len(keys.distinct))
+        records = np.hstack([keys.distinct, counts[:, None] if values is None else keys.sums(values)])
+        return self.send(block, records.compress(counts > 0, axis=0))
+
+    def combined(self, tallies: DataFrame, level: int = 1) -> DataFrame:
+        """The tallies to this level as they reach the shards, summed by key at every node on the way."""
+
+        def pass_on(received: pa.Table) -> pa.Table:
+            return self.send(received["node"][0].as_py(), np.hstack(self.layout.add_up(received)), level + 1)
+
+        if level == self.tree.levels:
+            return tallies
+        return self.combined(tallies.groupBy("node").applyInArrow(pass_on, MESSAGES), level + 1)
+
+    def answered(self, requests: DataFrame, shards: DataFrame, level: int = 1) -> DataFrame:
+        """For each request to this level, the values that the stored ``shards`` hold for its keys, in their order."""
+
+        def answer(shard: pa.Table, received: pa.Table) -> pa.Table:
+            return _reply(received, self.layout.answer(shard, received))
+
+        def pass_on(received: pa.Table) -> pa.Table:
+            wanted, _ = unpack(received["packet"], self.layout.key_width)
+            return self.send(received["node"][0].as_py(), Keys.of(wanted).distinct, level + 1)
+
+        def pass_back(received: pa.Table, replies: pa.Table) -> pa.Table:
+            wanted, bounds = unpack(received["packet"], self.layout.key_width)
+            return _reply(received, pack(self.align(Keys.of(wanted), replies, level + 1), bounds))
+
+        if level == self.tree.levels:
+            copies = F.explode(F.sequence("shard", F.lit(self.tree.shards - 1), F.lit(self.layout.shards)))
+            copied = shards.select(copies.alias("node"), "packet")
+            return copied.groupBy("node").cogroup(requests.groupBy("node")).applyInArrow(answer, MESSAGES)
+        replies = self.answered(requests.groupBy("node").applyInArrow(pass_on, MESSAGES), shards, level + 1)
+        return requests.groupBy("node").cogroup(replies.groupBy("sender")).applyInArrow(pass_back, MESSAGES)
+
+    def align(self, keys: Keys, replies: pa.Table, level: int = 1) -> np.ndarray:
+        """The values for the whole sequence of ``keys``, from this level's replies to the distinct ones."""
         places = np.empty(len(keys.distinct), np.int64)
-        places[self._route(keys.distinct)[0]] = np.arange(len(places))
-        return unpack(answers.sort_by("shard")["packet"], self.value_width)[0].take(places[keys.numbers], axis=0)
+        places[self._route(keys.distinct, level)[0]] = np.arange(len(places))
+        return unpack(replies.sort_by("node")["packet"], self.layout.value_width)[0].take(places[keys.numbers], axis=0)
+
+
+def block_number(rows: pa.Table | pa.RecordBatch) -> int:
+    return rows["block"][0].as_py()
 
 
 @dataclass(frozen=True)
@@ -138,41 +189,26 @@ class GramTable:
         cls,
         spark: SparkSession,
         tallies: Callable[[], DataFrame],
-        layout: Layout,
+        traffic: Traffic,
         derive: Callable[[np.ndarray], np.ndarray] = np.asarray,
     ) -> GramTable:
-        """Sum the output of ``layout.tally`` by key, and keep only what ``derive`` makes of the sums."""
+        """Sum the output of ``traffic.tally`` by key, and keep only what ``derive`` makes of the sums."""
+        layout = traffic.layout
 
         def finish(rows: pa.Table) -> pa.Table:
             keys, sums = layout.add_up(rows)
-            return pa.table({"shard": rows["shard"][:1], "packet": pack(np.hstack([keys, derive(sums)]))})
-
-        stored_width = derive(np.empty((0, layout.value_width), np.int64)).shape[1]
-        written = write_outcome(spark, "gram-table", lambda: tallies().groupBy("shard").applyInArrow(finish, SHARDS))
-        return cls(written.frame, Layout(layout.key_width, stored_width, layout.shards))
-
-    def answers(self, blocks: DataFrame, keys_of: Callable[[pa.Table], Keys], expected: float) -> DataFrame:
-        """``block, shard, packet``: the answers to each block's keys, of which there are about ``expected`` in all.
-
-        Where that is more than the shards should answer, they are copied and share the blocks among them.
-        """
-        layout = self.layout
-        copies = math.ceil(shard_count(self.frame.sparkSession, expected / 2) / layout.shards)
-
-        def ask(rows: pa.Table) -> pa.Table:
-            requests = layout.ask(keys_of(rows))
-            return requests.add_column(0, "block", pa.repeat(rows["block"][0], len(requests)))
+            return pa.table({"shard": rows["node"][:1], "packet": pack(np.hstack([keys, derive(sums)]))})
 
-        def answer(shard: pa.Table, requests: pa.Table) -> pa.Table:
-            return requests.select(["block", "shard"]).append_column("packet", layout.answer(shard, requests))
+        def shards() -> DataFrame:
+            return traffic.combined(tallies()).groupBy("node").applyInArrow(finish, SHARDS)
 
-        shards = self.frame.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1).cast("bigint"))))
-        requests = per_row(blocks, ask, MESSAGES).withColumn("copy", F.pmod(F.xxhash64("block"), F.lit(copies)))
-        return shards.groupBy("shard", "copy").cogroup(requests.groupBy("shard", "copy")).applyInArrow(answer, MESSAGES)
+        stored = Layout(layout.key_width, derive(np.empty((0, layout.value_width), np.int64)).shape[1], layout.shards)
+        return cls(write_outcome(spark, "gram-table", shards).frame, stored)
 
 
 def look_up(
     blocks: DataFrame,
+    n_blocks: int,
     tables: Sequence[GramTable],
     expected: float,
     keys_of: Callable[[pa.Table], Iterable[Keys]],
@@ -181,19 +217,21 @@ def look_up(
 ) -> DataFrame:
     """Call ``finish`` for each row of the stored ``blocks``, with the values that the ``tables`` hold for its keys.
 
-    A row has a unique ``block``. ``keys_of`` yields its keys for one table after the other. The tables are also asked
-    in turn, so that the requests to only one of them take up disk at a time.
+    A row has a unique ``block``. ``keys_of`` yields its keys for one table after the other, about ``expected`` in all
+    rows for each. Where that is more than a table's shards should answer, they are copied. The tables are asked in
+    turn, so that the requests to only one of them take up disk at a time.
     """
-    layouts, answers = [table.layout for table in tables], []
+    needed, answers = shard_count(blocks.sparkSession, expected / 2), []
+    traffic = [Traffic(table.layout, n_blocks, math.ceil(needed / table.layout.shards)) for table in tables]
 
-    def nth_keys(number: int, rows: pa.Table) -> Keys:
-        return next(islice(keys_of(rows), number, None))
+    def ask(number: int, rows: pa.RecordBatch) -> pa.Table:
+        return traffic[number].send(block_number(rows), next(islice(keys_of(rows), number, None)).distinct)
 
     def deliver(rows: pa.Table, replies: pa.Table) -> pa.Table:
-        per_table = (replies.filter(pc.equal(replies["source"], number)) for number in range(len(layouts)))
-        return finish(rows, list(map(Layout.align, layouts, keys_of(rows), per_table)))
+        per_table = (replies.filter(pc.equal(replies["source"], number)) for number in range(len(traffic)))
+        return finish(rows, list(map(Traffic.align, traffic, keys_of(rows), per_table)))
 
     for number, table in enumerate(tables):
-        found = table.answers(blocks, partial(nth_keys, number), expected).withColumn("source", F.lit(number))
-        answers.append(write_step(found, "gram-answers").frame)
-    return blocks.groupBy("block").cogroup(stack(*answers).groupBy("block")).applyInArrow(deliver, schema)
+        found = traffic[number].answered(per_row(blocks, partial(ask, number), MESSAGES), table.frame)
+        answers.append(write_step(found.withColumn("source", F.lit(number)), "gram-answers").frame)
+    return blocks.groupBy("block").cogroup(stack(*answers).groupBy("sender")).applyInArrow(deliver, schema)

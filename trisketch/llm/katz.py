@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from trisketch.functions.stats import total
 from trisketch.llm.corpus import BLOCK_BYTES, distinct_documents, text_bytes, write_outcome, write_step
-from trisketch.llm.gram_tables import SHARDS, GramTable, Keys, Layout, look_up
+from trisketch.llm.gram_tables import MESSAGES, SHARDS, GramTable, Keys, Layout, Traffic, block_number, look_up
 from trisketch.llm.packets import pack, per_row, shard_count, unpack
 from trisketch.llm.text import SPLIT_AT_SPACE, Texts, slices
 from trisketch.plans.prefix import numbered
@@ -151,28 +151,29 @@ def _token_keys(block: pa.Table) -> Iterator[Keys]:
         grams = Keys(np.column_stack([known.take(pairs[:, 0], axis=0), ids[pairs[:, 1]]]), numbers)
 
 
-def _vocabulary(tokenized: DataFrame, shards: int) -> GramTable:
+def _vocabulary(tokenized: Scratch, shards: int) -> GramTable:
     """From each word's fingerprint to its id."""
-    layout = Layout(1, 1, shards)
+    traffic = Traffic(Layout(1, 1, shards), tokenized.rows)
 
     def word_counts(tallies: pa.Table) -> pa.Table:
-        words, counts = layout.add_up(tallies)
+        words, counts = traffic.layout.add_up(tallies)
         return pa.table({"word": words[:, 0], "count": counts[:, 0]})
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in filter(len, batches):
             words, places = (np.asarray(batch[name])[:, None] for name in ("word", "place"))
-            yield from layout.tally(Keys.of(words), FIRST_WORD + places).to_batches()
+            yield from traffic.tally(int(places.min()), Keys.of(words), FIRST_WORD + places).to_batches()
 
     def tally(block: pa.RecordBatch) -> pa.Table:
-        return layout.tally(_word_keys(block), _column(block, "counts")[:, None])
+        return traffic.tally(block_number(block), _word_keys(block), _column(block, "counts")[:, None])
 
     def numbered_words() -> DataFrame:
-        shares = per_row(tokenized.select("word_gaps", "counts"), tally, SHARDS).groupBy("shard")
+        tallies = per_row(tokenized.frame.select("block", "word_gaps", "counts"), tally, MESSAGES)
+        shares = traffic.combined(tallies).groupBy("node")
         counted = write_step(shares.applyInArrow(word_counts, "word BIGINT, count BIGINT"), "word-counts")
-        return numbered(counted, [F.desc("count"), F.col("word")], "place").mapInArrow(entries, SHARDS)
+        return numbered(counted, [F.desc("count"), F.col("word")], "place").mapInArrow(entries, MESSAGES)
 
-    return GramTable.total(tokenized.sparkSession, numbered_words, layout)
+    return GramTable.total(tokenized.frame.sparkSession, numbered_words, traffic)
 
 
 def _encode(tokenized: Scratch, vocabulary: GramTable) -> Scratch:
@@ -185,25 +186,28 @@ def _encode(tokenized: Scratch, vocabulary: GramTable) -> Scratch:
 
     def blocks() -> DataFrame:
         schema, tokens = "block BIGINT, doc_ids BINARY, id_gaps BINARY, tokens BINARY", tokenized.metrics["tokens"]
-        return look_up(tokenized.frame, [vocabulary], tokens, lambda block: [_word_keys(block)], encoded, schema)
+        return look_up(
+            tokenized.frame, tokenized.rows, [vocabulary], tokens, lambda block: [_word_keys(block)], encoded, schema
+        )
 
     written = write_outcome(tokenized.frame.sparkSession, "encoded-blocks", blocks)
     tokenized.discard()
     return written
 
 
-def _count(blocks: DataFrame, order: int, shards: int) -> tuple[GramTable, list[int]]:
+def _count(blocks: Scratch, order: int, shards: int) -> tuple[GramTable, list[int]]:
     """The counts of all n-grams, and how many were seen 0, 1, 2, ... times. The last figure takes in the rest."""
     layout, most = Layout(order, 1, shards), LARGEST_DISCOUNTED + 2
+    traffic = Traffic(layout, blocks.rows)
 
     def tally(block: pa.Table) -> pa.Table:
-        return layout.tally(next(islice(_token_keys(block), 2 * (order - 1), None)))
+        return traffic.tally(block_number(block), next(islice(_token_keys(block), 2 * (order - 1), None)))
 
     def spectrum(shard: pa.RecordBatch) -> pa.Table:
         types = np.bincount(np.minimum(layout.read(shard)[1][:, 0], most))
         return pa.table({"count": np.arange(len(types)), "types": types})
 
-    table = GramTable.total(blocks.sparkSession, partial(per_row, blocks, tally, SHARDS), layout)
+    table = GramTable.total(blocks.frame.sparkSession, partial(per_row, blocks.frame, tally, MESSAGES), traffic)
     types = dict(per_row(table.frame, spectrum, "count BIGINT, types BIGINT").groupBy("count").sum("types").collect())
     return table, [types.get(count, 0) for count in range(most + 1)]
 
@@ -223,7 +227,7 @@ def _backoff_weights(sums: np.ndarray) -> np.ndarray:
 def _histories(grams: GramTable, lower_tables: Sequence[GramTable], smoothing: Smoothing) -> GramTable:
     """The total and the backoff weight of each history of the ``grams``, given the model of the order below."""
     counted, order = grams.layout, grams.layout.key_width
-    layout = Layout(order - 1, 3, counted.shards)
+    traffic = Traffic(Layout(order - 1, 3, counted.shards), counted.shards)
 
     def lower_keys(shard: pa.Table) -> Iterator[Keys]:
         keys, _ = counted.read(shard)
@@ -235,11 +239,11 @@ def _histories(grams: GramTable, lower_tables: Sequence[GramTable], smoothing: S
         keys, counts = counted.read(shard)
         freed = (smoothing.taken(order, counts) * COUNT_UNITS).astype(np.int64)
         lower_mass = np.rint(smoothing.probabilities(found) * MASS_UNITS).astype(np.int64)
-        return layout.tally(Keys.of(keys[:, :-1]), np.column_stack([counts, freed, lower_mass]))
+        return traffic.tally(block_number(shard), Keys.of(keys[:, :-1]), np.column_stack([counts, freed, lower_mass]))
 
     shards = grams.frame.withColumnRenamed("shard", "block")
-    tallies = partial(look_up, shards, lower_tables, smoothing.tokens, lower_keys, sums, SHARDS)
-    return GramTable.total(shards.sparkSession, tallies, layout, _backoff_weights)
+    tallies = partial(look_up, shards, counted.shards, lower_tables, smoothing.tokens, lower_keys, sums, MESSAGES)
+    return GramTable.total(shards.sparkSession, tallies, traffic, _backoff_weights)
 
 
 @dataclass(frozen=True)
@@ -261,9 +265,9 @@ class KatzModel:
         require_positive(order=order)
         tokenized = _tokenize(docs)
         shards = shard_count(docs.sparkSession, tokenized.metrics["tokens"])
-        vocabulary = _vocabulary(tokenized.frame, shards)
+        vocabulary = _vocabulary(tokenized, shards)
         blocks = _encode(tokenized, vocabulary)
-        grams, spectra = map(list, zip(*(_count(blocks.frame, k, shards) for k in range(1, order + 1))))
+        grams, spectra = map(list, zip(*(_count(blocks, k, shards) for k in range(1, order + 1))))
         blocks.discard()
 
         discounts = [good_turing_discounts(types) for types in spectra]
@@ -299,7 +303,7 @@ class KatzModel:
 
         blocks = _encode(tokenized, self.vocabulary).frame
         schema = "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, unigram_score DOUBLE, score DOUBLE"
-        scored = look_up(blocks, self.tables, tokenized.metrics["tokens"], _token_keys, scores, schema)
+        scored = look_up(blocks, tokenized.rows, self.tables, tokenized.metrics["tokens"], _token_keys, scores, schema)
         return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
     def save(self, path: str) -> None:

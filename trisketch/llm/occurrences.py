@@ -1,15 +1,11 @@
 """Telling every block of documents how often its fingerprints occur in the whole corpus.
 
-Counts are added up in shards, each for a range of fingerprints. If every block wrote to every shard, packets would
-shrink and multiply as the corpus grows. So they pass through as many levels as it takes for no node to hear from, or
-write to, more than ``FANOUT`` others. A node adds up a group of blocks over a range of shards. From level to level the
-groups grow and the ranges shrink, until the last nodes are the shards themselves. The totals return the same way.
+Counts are added up in shards, each for a range of fingerprints, and at every node of the ``Tree`` that leads there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import count
 from typing import Protocol, TypeVar
 
 import numpy as np
@@ -18,11 +14,11 @@ from pyspark.sql import DataFrame
 
 from trisketch.llm.corpus import Corpus
 from trisketch.llm.packets import pack, route, shard_count, unpack
+from trisketch.llm.routing import Tree
 from trisketch.llm.text import Texts
 
 # Within its shard, a fingerprint is known by so many bits. About one in 500 then meets another by chance.
 SLOT_BITS = 28
-FANOUT = 4096
 PACKETS = "asker BIGINT, node BIGINT, packet BINARY"
 
 
@@ -33,21 +29,14 @@ class Fingerprinted(Protocol):
 Pieces = TypeVar("Pieces", bound=Fingerprinted)
 
 
-class Relay:
-    """The levels between ``blocks`` and ``shards``, from 1. A node is numbered ``group * shards + range``."""
+class Relay(Tree):
+    """A tree whose nodes add up counts by slot."""
 
-    def __init__(self, blocks: int, shards: int) -> None:
-        self.shards, self.levels = shards, next(n for n in count(1) if FANOUT**n >= max(blocks, shards))
-        self.fan_in, self.fan_out = (next(n for n in count(1) if n**self.levels >= size) for size in (blocks, shards))
-
-    def _slots_per_range(self, level: int) -> int:
-        return self.fan_out ** (self.levels - level) << SLOT_BITS
-
-    def ask(self, level: int, asker: int, group: int, slots: np.ndarray, counts: np.ndarray) -> pa.Table:
-        """The packets with which a member of a ``group`` reports its distinct, ascending ``slots`` to a ``level``."""
-        ranges, within = np.divmod(slots, self._slots_per_range(level))
+    def ask(self, level: int, asker: int, slots: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """The packets with which a block or a node reports its distinct, ascending ``slots`` to a ``level``."""
+        ranges, within = np.divmod(slots, self.span(level) << SLOT_BITS)
         _, ranges, bounds = route(ranges)
-        nodes, packets = group // self.fan_in * self.shards + ranges, pack(np.column_stack([within, counts]), bounds)
+        nodes, packets = self.nodes(level, asker, ranges), pack(np.column_stack([within, counts]), bounds)
         return pa.table({"asker": np.full(len(nodes), asker), "node": nodes, "packet": packets})
 
     def answer(self, reports: DataFrame, level: int = 1) -> DataFrame:
@@ -68,8 +57,7 @@ class Relay:
 
         def pass_on(received: pa.Table) -> pa.Table:
             (slots, counts, _), node = add_up(received), received["node"][0].as_py()
-            group, own_range = divmod(node, self.shards)
-            return self.ask(level + 1, node, group, own_range * self._slots_per_range(level) + slots, counts)
+            return self.ask(level + 1, node, (self.first_shard(level, node) << SLOT_BITS) + slots, counts)
 
         def pass_back(received: pa.Table, replies: pa.Table) -> pa.Table:
             return add_up(received)[2](totals_in(replies))
@@ -98,7 +86,7 @@ def with_corpus_counts(
     Equal fingerprints get equal counts. A count may be too high but is never too low, so 1 proves a piece unique.
 
     A block sends each distinct fingerprint once, with its local count, and so does every node on the way. The most
-    frequent one therefore costs a node ``FANOUT`` records at most.
+    frequent one therefore costs a node ``routing.FANOUT`` records at most.
     """
     relay = Relay(corpus.block_count, shard_count(corpus.frame.sparkSession, expected))
 
@@ -107,7 +95,7 @@ def with_corpus_counts(
 
     def report(rows: pa.Table) -> pa.Table:
         block = rows["block"][0].as_py()
-        return relay.ask(1, block, block, *np.unique(slots_of(extract(Texts.of_block(rows))), return_counts=True))
+        return relay.ask(1, block, *np.unique(slots_of(extract(Texts.of_block(rows))), return_counts=True))
 
     def deliver(rows: pa.Table, replies: pa.Table) -> pa.Table:
         texts = Texts.of_block(rows)

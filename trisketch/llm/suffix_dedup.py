@@ -10,6 +10,10 @@ times over, so the suffix array is sparse, in a way that loses no match:
    of their first bytes. The bytes of the stretch before the anchor travel with them.
 4. A bucket merges its runs with a loser tree. Equal windows are read off the common prefixes of the result.
 
+In a large corpus the sort has several levels (see ``routing``). A node on the way merges the runs of a group of blocks,
+settles the stretches that they share, and splits the rest into runs again. So runs stay long enough for front coding
+to pay, and a passage that every block holds reaches its bucket only a bounded number of times.
+
 Fingerprints only choose, rule out and route. Whether two windows are equal is decided on their bytes.
 """
 
@@ -29,8 +33,10 @@ from pyspark.sql import functions as F
 from trisketch.llm.corpus import Corpus, write_step
 from trisketch.llm.occurrences import with_corpus_counts
 from trisketch.llm.packets import dealt_out, pack, route, shard_count, unpack
+from trisketch.llm.routing import Tree
 from trisketch.llm.suffix_merge import as_strings, front_code, front_decode, merge_runs, shared_prefixes
 from trisketch.llm.text import Texts, cuts, eight_bytes, expand, lists, mix
+from trisketch.plans.scratch import Scratch
 from trisketch.validation import require_positive
 
 # An anchor that occurs more often would crowd its bucket. Its windows are sorted singly, and routed by all their bytes.
@@ -39,11 +45,13 @@ HOT_ANCHOR_COUNT = 4096
 PIECE_BYTES = 2**16
 WINDOWS_PER_CHUNK = 1_000_000
 
-# A row is a sorted run for a bucket, or else the repeats within a block, which are applied by descending ``step``.
+# A row is a sorted run for a bucket, or else a note that its sender needs to apply the replies: a node's ledger, or
+# the repeats within a block, by descending ``step``. A node receives as a ``bucket``, and sends as a ``block``.
 SORTED = pa.schema(
     {"block": pa.int64(), "bucket": pa.int64(), "step": pa.int64(), "packet": pa.binary(), "tails": pa.binary()}
 )
 SORTED_SCHEMA = "block BIGINT, bucket BIGINT, step BIGINT, packet BINARY, tails BINARY"
+REPLY_SCHEMA = "block BIGINT, packet BINARY"
 RESULT_SCHEMA = "doc_id BIGINT, n_bytes BIGINT, removed ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept BINARY"
 
 
@@ -65,6 +73,19 @@ def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _follow_an_earlier_document(keys: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    """For each key, whether it also stands beside a smaller ``doc_id``."""
+    distinct, which = np.unique(keys, return_inverse=True)
+    earliest = np.full(len(distinct), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, which, doc_ids)
+    return doc_ids > earliest[which]
+
+
+def _sent_by(sender: int, parts: list[pa.Table]) -> pa.Table:
+    table = pa.concat_tables([SORTED.empty_table(), *parts], promote_options="default")
+    return table.set_column(0, "block", pa.repeat(sender, len(table)))
+
+
 @dataclass(frozen=True)
 class Stretches:
     """Runs of ``windows`` consecutive windows from ``starts`` that share an anchor. Positions are a block's."""
@@ -83,7 +104,7 @@ class SuffixSort:
     """The steps that run inside tasks, for windows of ``length`` bytes."""
 
     length: int
-    buckets: int
+    tree: Tree
 
     @staticmethod
     def reach_for(length: int) -> int:
@@ -140,8 +161,7 @@ class SuffixSort:
             parts.append(self._runs(texts, *distinct(cold[chunk])))
         for windows in singly(stretches[is_hot]):
             parts.append(self._runs(texts, *distinct(windows)))
-        table = pa.concat_tables([SORTED.empty_table(), *parts], promote_options="default")
-        return table.set_column(0, "block", pa.repeat(texts.rows["block"][0], len(table)))
+        return _sent_by(texts.rows["block"][0].as_py(), parts)
 
     def _rows(self, surroundings: np.ndarray, stretches: Stretches) -> np.ndarray:
         """Per stretch: the suffix at its anchor, its bytes before the anchor backwards, and the least and the
@@ -154,19 +174,64 @@ class SuffixSort:
         return np.column_stack([suffixes, leads, least.astype(np.uint8), most.astype(np.uint8)])
 
     def _runs(self, texts: Texts, stretches: Stretches, rows: np.ndarray) -> pa.Table:
-        order, buckets, bounds = route(stretches.fingerprints % np.uint64(self.buckets))
-        rows, anchors = rows[order], stretches.anchors[order]
+        buckets = (stretches.fingerprints % np.uint64(self.tree.shards)).view(np.int64)
+        doc_ids = np.asarray(texts.rows["doc_id"])[texts.text_of(stretches.anchors)]
+        return self._send(1, texts.rows["block"][0].as_py(), rows, buckets, doc_ids, stretches.anchors)
+
+    def _send(
+        self, level: int, sender: int, rows: np.ndarray, buckets: np.ndarray, doc_ids: np.ndarray, anchors: np.ndarray
+    ) -> pa.Table:
+        """Split sorted rows into runs for a level. A row's bucket within the range shares a field with its prefix."""
+        ranges, within = np.divmod(buckets, self.tree.span(level))
+        order, ranges, bounds = route(ranges)
+        rows, nodes = rows[order], self.tree.nodes(level, sender, ranges)
         shared = shared_prefixes(rows[:, : self.length])
         shared[bounds[:-1]] = 0
-        doc_ids = np.asarray(texts.rows["doc_id"])[texts.text_of(anchors)]
-        packets = pack(np.column_stack([shared, doc_ids, anchors]), bounds)
-        return pa.table({"bucket": buckets, "packet": packets, "tails": front_code(rows, shared, bounds)})
+        fields = np.column_stack([within[order] * (self.length + 1) + shared, doc_ids[order], anchors[order]])
+        return pa.table({"bucket": nodes, "packet": pack(fields, bounds), "tails": front_code(rows, shared, bounds)})
 
-    def merge_bucket(self, runs: pa.Table) -> pa.Table:
-        """For each run's block, the ``start, windows`` of the windows that a smaller ``doc_id`` also holds."""
+    def _receive(self, runs: pa.Table) -> tuple[np.ndarray, ...]:
+        """The runs' rows and bounds, and each row's shared prefix, bucket within the range, ``doc_id`` and anchor."""
         fields, bounds = unpack(runs["packet"], 3)
-        shared, doc_ids, anchors = fields.T
+        within, shared = np.divmod(fields[:, 0], self.length + 1)
         rows = front_decode(runs["tails"].to_pylist(), shared, self.length + self.reach + 2)
+        return rows, bounds, shared, within, fields[:, 1], fields[:, 2]
+
+    def pass_on(self, level: int, runs: pa.Table) -> pa.Table:
+        """Merge a node's runs, and send on each distinct stretch only for the earliest document that holds it.
+
+        The node notes ``sender, start, windows`` in a ledger for every stretch that it settles, and ``sender, anchor,
+        0`` for the others. To the next level it is a block whose ``i``-th ``reach + 1`` positions are entry ``i``.
+        """
+        node = runs["bucket"][0].as_py()
+        rows, bounds, shared, within, doc_ids, anchors = self._receive(runs)
+        order, shared = merge_runs(rows[:, : self.length], shared, bounds)
+        _, stretch = np.unique(as_strings(rows[:, self.length :]), return_inverse=True)
+        stretch[order] += np.cumsum(shared < self.length) * len(rows)
+        is_settled = _follow_an_earlier_document(stretch, doc_ids)
+
+        (least, most), senders = rows[:, -2:].T.astype(np.int64), np.repeat(np.asarray(runs["block"]), np.diff(bounds))
+        ledger = np.column_stack([senders, anchors - most * is_settled, (most - least + 1) * is_settled])
+        rest = order[~is_settled[order]]
+        buckets, places = self.tree.first_shard(level, node) + within[rest], rest * (self.reach + 1) + self.reach
+        onward = self._send(level + 1, node, rows[rest], buckets, doc_ids[rest], places)
+        return _sent_by(node, [onward, pa.table({"step": [0], "packet": pack(ledger)})])
+
+    def pass_back(self, findings: pa.Table) -> pa.Table:
+        """Complete a node's ledger from the replies of the next level, and reply to its senders as a bucket does."""
+        is_reply = findings["step"].is_null()
+        ledger, _ = unpack(findings.drop_null()["packet"], 3)
+        starts, windows = unpack(findings.filter(is_reply)["packet"], 2)[0].T
+        entries, offsets = np.divmod(starts, self.reach + 1)
+        ledger[entries, 1] += offsets - self.reach
+        ledger[entries, 2] = windows
+        repeated = ledger[ledger[:, 2] > 0]
+        order, senders, bounds = route(repeated[:, 0])
+        return pa.table({"block": senders, "packet": pack(repeated[order, 1:], bounds)})
+
+    def merge_bucket(self, runs: pa.Table) -> pa.Table:
+        """For each run's block, the ``start, windows`` of the windows that a smaller ``doc_id`` also holds."""
+        rows, bounds, shared, _, doc_ids, anchors = self._receive(runs)
         order, shared = merge_runs(rows[:, : self.length], shared, bounds)
         least, most = np.empty((2, len(rows)), np.int64)
         least[order], most[order] = self._repeated_leads(rows[order, self.length :], shared, doc_ids[order])
@@ -188,10 +253,7 @@ class SuffixSort:
             active = np.flatnonzero((leads[:, -2] <= lead) & (lead <= leads[:, -1]))
             same_suffix = np.cumsum(shared < self.length - lead)[active]
             same_lead = np.cumsum(shared_leads < lead)[place[active]]
-            _, window = np.unique(same_suffix * (len(leads) + 1) + same_lead, return_inverse=True)
-            earliest = np.full(len(active), np.iinfo(np.int64).max)
-            np.minimum.at(earliest, window, doc_ids[active])
-            later = active[doc_ids[active] > earliest[window]]
+            later = active[_follow_an_earlier_document(same_suffix * (len(leads) + 1) + same_lead, doc_ids[active])]
             least[later], most[later] = np.minimum(least[later], lead), lead
         return np.stack([least, most])
 
@@ -222,6 +284,26 @@ class SuffixSort:
         )
 
 
+def _findings(sort: SuffixSort, sent: Scratch, level: int = 1) -> Scratch:
+    """Replace what was ``sent`` to a level by ``block, step, packet``: the senders' notes, and the replies to them."""
+    is_run = F.col("bucket").isNotNull()
+    runs, notes = sent.frame.where(is_run), sent.frame.where(~is_run).select("block", "step", "packet")
+    if level == sort.tree.levels:
+        buckets, used_up = dealt_out(runs, "bucket", sort.tree.shards), [sent]
+        replies = buckets.applyInArrow(lambda rows: sort.merge_bucket(rows), REPLY_SCHEMA)
+    else:
+        merged = runs.groupBy("bucket").applyInArrow(lambda rows: sort.pass_on(level, rows), SORTED_SCHEMA)
+        onward, noted = write_step(merged, "suffix-runs"), write_step(notes, "suffix-notes")
+        sent.discard()
+        beyond = _findings(sort, onward, level + 1)
+        notes, used_up = noted.frame, [noted, beyond]
+        replies = beyond.frame.groupBy("block").applyInArrow(lambda rows: sort.pass_back(rows), REPLY_SCHEMA)
+    findings = write_step(notes.unionByName(replies, True), "repeated-windows")
+    for table in used_up:
+        table.discard()
+    return findings
+
+
 def remove_repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     """``doc_id, n_bytes, removed, kept``: every text without the passages that an earlier document holds.
 
@@ -236,15 +318,9 @@ def remove_repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     require_positive(length=length)
     corpus = Corpus.of(docs)
     anchors = 2 * corpus.size / (SuffixSort.reach_for(length) + 2)
-    sort = SuffixSort(length, shard_count(docs.sparkSession, anchors * max(1, length / 25)))
+    sort = SuffixSort(length, Tree(corpus.block_count, shard_count(docs.sparkSession, anchors * max(1, length / 25))))
     sorted_blocks = write_step(
         with_corpus_counts(corpus, anchors, sort.find_stretches, sort.sort_block, SORTED_SCHEMA), "suffix-runs"
     )
-    is_run = F.col("bucket").isNotNull()
-    runs, repeats = sorted_blocks.frame.where(is_run), sorted_blocks.frame.where(~is_run)
-    buckets = dealt_out(runs, "bucket", sort.buckets)
-    found = buckets.applyInArrow(lambda rows: sort.merge_bucket(rows), "block BIGINT, packet BINARY")
-    findings = write_step(repeats.select("block", "step", "packet").unionByName(found, True), "repeated-windows")
-    sorted_blocks.discard()
-    together = corpus.blocks().cogroup(findings.frame.groupBy("block"))
+    together = corpus.blocks().cogroup(_findings(sort, sorted_blocks).frame.groupBy("block"))
     return together.applyInArrow(lambda rows, marks: sort.cut_block(rows, marks), RESULT_SCHEMA)
