@@ -160,6 +160,20 @@ def test_late_passes_write_only_their_changes(spark, monkeypatch):
     assert changes == [2, 2, 2, 2, 2, 0] and written[2:] == changes[1:]
 
 
+def test_passes_count_only_around_their_changes_even_if_nothing_can_be_broadcast(spark, monkeypatch):
+    def counting(self, votes):
+        counted.append(votes.count())
+        return count(self, votes)
+
+    counted, count = [], peeling._Peeling._count
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(peeling._Peeling, "_count", counting)
+    edges = [*((i, (i + 1) % 500) for i in range(500)), *((-i, -i - 1) for i in range(1, 6))]
+    assert rows(cohesion.core_numbers(frame(spark, edges))) == sorted(expected_cores(edges))
+    # Either end of the path has a fallen vertex with two edges, and at first a neighbour that loses one of those.
+    assert counted == [2 * len(edges), 6, 4]
+
+
 def test_motifs_match_a_look_at_every_four_vertices(spark):
     # Sorted degrees tell the six patterns apart.
     patterns = [(1, 1, 2, 2), (1, 1, 1, 3), (2, 2, 2, 2), (1, 2, 2, 3), (2, 2, 3, 3), (3, 3, 3, 3)]

@@ -5,10 +5,11 @@ level is that of its weakest member. Starting from the number of its groups, eve
 lowers its level towards the h-index of its groups' levels, so all levels settle together (Sariyüce,
 Seshadhri and Pinar, "Local algorithms for hierarchical dense subgraph discovery", 2018).
 
-A pass counts again only for the frontier, the members that have just fallen or lost a group, and writes only the levels
-that change. Those form a log, which is laid over the stored groups as they are read. The groups themselves are written
-anew only when the log has grown too long for that. Changes only spread downwards, so those above the highest change
-are final then, and leave the loop.
+A pass works only on the groups of the members that have just fallen. Those members are counted again. Every other one
+keeps its support, the number of its groups that reach its level, takes off the groups that it has lost, and falls when
+too few are left. Only the figures that change are written. They form a log, which is laid over the stored groups as
+those are read. The groups themselves are written anew only when the log has grown too long for that. Changes only
+spread downwards, so the groups above the highest change are final then, and leave the loop.
 
 Where members fall one after the other, as along a chain, a pass advances by one step. Once the changes stop dying down,
 two shortcuts follow such cascades. Both only ever lower a member that must fall, so the result does not depend on them:
@@ -24,7 +25,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.functions.stats import total
@@ -38,7 +39,7 @@ from trisketch.plans.skew import fits_broadcast, hot_keys, is_hot, lookup, with_
 # where the exact h-index would need a hub's groups sorted, and they take hardly more passes.
 PROBED_LEVELS = ("own", "own - 1", "own - 2", "own - 3", "own * 3 div 4", "own div 2", "own div 4", "floor(sqrt(own))")
 # The groups are written anew once there is a logged change for every so many of them.
-GROUPS_PER_CHANGE = 8
+GROUPS_PER_CHANGE = 4
 # So many tables of the log are merged into one, so many of those into one, and so on.
 LOG_FANOUT = 8
 # The shortcuts apply from this pass on, and then from so many times the passes made, if the changes have not halved.
@@ -47,7 +48,7 @@ GROUPS_PER_BLOCK = 250_000
 # A member is filed into a block if, per level that it has, at most so many of its groups reach half of that level.
 FRAGILE_GROUPS_PER_LEVEL = 6
 
-CHANGE = "member BIGINT, level BIGINT, previous BIGINT, n_groups BIGINT"
+FALL = "member BIGINT, level BIGINT, previous BIGINT"
 
 
 def group_levels(groups: DataFrame, members: Sequence[str], only: int | None = None) -> DataFrame:
@@ -64,9 +65,9 @@ def group_levels(groups: DataFrame, members: Sequence[str], only: int | None = N
 
 
 class _Log:
-    """The levels that have changed since the groups were written, in a narrow table per ``step``.
+    """The figures that have changed since the groups were written, in a narrow table per ``step``.
 
-    A change has its ``previous`` level, and ``n_groups``: at most so many of the member's groups fall with it.
+    A row has a member's ``level``, and either the ``previous`` one from which it has fallen or its new ``support``.
     """
 
     def __init__(self) -> None:
@@ -87,13 +88,14 @@ class _Log:
         self._tiers[tier].append(table)
 
     def read(self, step: int) -> DataFrame:
-        """``member, level, previous``, where ``previous`` is null unless the member has fallen in this ``step``."""
+        """The latest ``member, level, support, previous``. The last is null unless it fell in this ``step``."""
         changes = Scratch.together([table for tier in self._tiers for table in tier])
         if fits_broadcast(self.rows):
             changes = changes.coalesce(1)
         # Compared as text, the step is no part of the generated code, which all passes therefore share.
         previous = F.expr(f"max(if(step = '{step}', previous, NULL)) AS previous")
-        return changes.groupBy("member").agg(F.expr("min(level) AS level"), previous)
+        support = F.expr("max_by(support, if(support IS NULL, NULL, int(step))) AS support")
+        return changes.groupBy("member").agg(F.expr("min(level) AS level"), support, previous)
 
     def clear(self) -> None:
         while self._tiers:
@@ -102,40 +104,45 @@ class _Log:
 
 
 class _Peeling:
-    """The unsettled ``groups`` with a ``level_<member>`` for each member, and the ``log`` of what has changed since."""
+    """The unsettled ``groups`` with the figures of each member, and the ``log`` of what has changed since.
+
+    The figures are ``level_<member>``, ``support_<member>``, and ``previous_<member>`` if it has only just fallen.
+    """
 
     def __init__(self, groups: DataFrame, members: Sequence[str], only: int | None) -> None:
         self.spark, self.members, self.only = groups.sparkSession, members, only
         self.weakest = f"least({self._each('level_{0}')})"
-        self.groups = groups.selectExpr(*members, *(f"bigint(NULL) AS level_{name}" for name in members))
+        self.weakest_before = f"least({self._each('coalesce(previous_{0}, level_{0})')})"
+        self.is_disturbed = self._each("previous_{0} IS NOT NULL", " OR ")
+        figures = (f"{figure}_{name}" for figure in ("level", "support", "previous") for name in members)
+        self.groups = groups.selectExpr(*members, *(f"bigint(NULL) AS {figure}" for figure in figures))
         self.log, self.step, self.settled = _Log(), 0, []
         self.stored: Scratch | None = None
         self.blocks: Scratch | None = None
 
-        counts = count_by(groups.select(F.explode(F.array(*members)).alias("member")), ["member"], "n_groups")
-        start = self._record(counts.selectExpr("*", f"{self._limited('n_groups')} AS level", "n_groups AS previous"))
-        self.highest, self.fallen_groups = start.metrics["highest"] or 0, start.metrics["groups"]
+        # At first, every member counts as having just fallen to its level.
+        counts = count_by(groups.select(F.explode(F.array(*members)).alias("member")), ["member"], "support")
+        levels = dict.fromkeys(["level", "previous"], F.expr(self._limited("support")))
+        start = self._record(counts.withColumns(levels), votes=total("support"), most=F.max("support"))
         # Only the members up to the ceiling still have all their groups in the loop.
-        self.n_groups, self.ceiling = self.fallen_groups // len(members), self.highest
-        self.hot = hot_keys(start.frame, ["member"], F.col("n_groups")) if is_hot(self.highest) else None
+        self.n_groups, self.ceiling = start.metrics["votes"] // len(members), self.highest
+        self.hot = hot_keys(start.frame, ["member"], F.col("support")) if is_hot(start.metrics["most"]) else None
 
     def levels(self) -> DataFrame:
         return stack(*self.settled, self._current(self.groups)).selectExpr(*self.members, f"{self.weakest} AS level")
 
     def lower_levels(self, regroup: bool) -> int:
-        """Make one pass, and return the number of changes."""
+        """Make one pass, and return the number of falls."""
         if regroup or not fits_broadcast(self.log.rows) or self.log.rows * GROUPS_PER_CHANGE >= self.n_groups:
             self._rewrite()
         if regroup:
             self.blocks = self._replace(self.blocks, Scratch.outcome(self.spark, "blocks", self._in_blocks))
-        changes = [self._count(self._frontier_votes().where(f"own <= {self.ceiling}"))]
+        changes = [self._count(self._disturbed_votes())]
         if regroup:
             changes.append(Scratch.outcome(self.spark, "fallen-chains", self._fallen_chains).frame)
         if self.blocks:
             changes.append(self._cascades())
-        found = self._record(stack(*changes))
-        self.highest, self.fallen_groups = found.metrics["highest"] or 0, found.metrics["groups"]
-        return found.rows
+        return self._record(stack(*changes), falls=F.count("previous")).metrics["falls"]
 
     def _each(self, template: str, separator: str = ", ") -> str:
         return separator.join(map(template.format, self.members))
@@ -143,10 +150,11 @@ class _Peeling:
     def _limited(self, level: str) -> str:
         return level if self.only is None else f"if({level} >= {self.only}, {self.only}L, 0L)"
 
-    def _record(self, changes: DataFrame) -> Scratch:
+    def _record(self, changes: DataFrame, **metrics: Column) -> Scratch:
         self.step += 1
-        stamped = changes.selectExpr("member", "level", "previous", "n_groups", f"'{self.step}' AS step")
-        written = Scratch.write(stamped, "levels", highest=F.max("previous"), groups=total("n_groups"))
+        stamped = changes.selectExpr("member", "level", "support", "previous", f"'{self.step}' AS step")
+        written = Scratch.write(stamped, "levels", highest=F.max("previous"), **metrics)
+        self.highest = written.metrics["highest"] or 0
         self.log.append(written)
         return written
 
@@ -164,26 +172,28 @@ class _Peeling:
         return groups
 
     def _current(self, stored: DataFrame) -> DataFrame:
-        """Stored groups with the logged levels, and if there are any, each member's level before the last step."""
+        """Stored groups with their members' figures as of the last step."""
         if not self.log.rows:
             return stored
-        columns = [name for name in stored.columns if not name.startswith("level_")]
-        for name in self.members:
-            level = f"coalesce(new_level_{name}, level_{name})"
-            columns += [f"{level} AS level_{name}", f"coalesce(new_previous_{name}, {level}) AS previous_{name}"]
-        return self._join_members(stored, self.log.read(self.step), self.log.rows).selectExpr(*columns)
+
+        def latest(column: str) -> str:
+            if column.startswith(("level_", "support_")):
+                return f"coalesce(new_{column}, {column}) AS {column}"
+            return f"new_{column} AS {column}" if column.startswith("previous_") else column
+
+        joined = self._join_members(stored, self.log.read(self.step), self.log.rows)
+        return joined.selectExpr(*map(latest, stored.columns))
 
     def _rewrite(self) -> None:
-        """Fold the log into the stored tables."""
-        groups = self._current(self.groups).where(f"{self.weakest} > 0").select(*self.groups.columns)
+        """Fold the log into the stored tables. A group at level 0 stays until its members have taken it off."""
+        groups = self._current(self.groups).where(f"{self.weakest_before} > 0")
         is_final = F.expr(f"{self.weakest} > {self.highest}")
         self.stored = self._replace(self.stored, Scratch.write(groups, "groups", settled=F.count_if(is_final)))
         if self.stored.metrics["settled"]:
             self.settled.append(materialize(self.stored.frame.where(is_final), "settled"))
         self.groups, self.n_groups, self.ceiling = self.stored.frame.where(~is_final), self.stored.rows, self.highest
         if self.blocks:
-            blocks = self._current(self.blocks.frame).select(*self.blocks.frame.columns)
-            self.blocks = self._replace(self.blocks, Scratch.write(blocks, "blocks"))
+            self.blocks = self._replace(self.blocks, Scratch.write(self._current(self.blocks.frame), "blocks"))
         self.log.clear()
 
     def _votes(self, groups: DataFrame, *keep: str) -> DataFrame:
@@ -191,23 +201,26 @@ class _Peeling:
         each = f"inline(array({self._each('struct({0} AS member, level_{0} AS own)')}))"
         return groups.selectExpr(each, f"{self.weakest} AS weakest", *keep)
 
-    def _frontier_votes(self) -> DataFrame:
-        """The frontier's votes, or those of all members after a rewrite or if it is too large to broadcast."""
-        groups, at_most = self._current(self.groups), self.fallen_groups * len(self.members)
-        if not self.log.rows or not fits_broadcast(at_most):
-            return self._votes(groups)
-        had_group = f"least({self._each('previous_{0}')}) >= level_{{0}} AND {self.weakest} < level_{{0}}"
-        affected = self._each(f"if(level_{{0}} < previous_{{0}} OR {had_group}, {{0}}, NULL)")
-        disturbed = groups.where(self._each("level_{0} < previous_{0}", " OR "))
-        frontier = disturbed.selectExpr(f"explode(array({affected})) AS member")
-        return lookup(self._votes(groups), frontier, ["member"], at_most, "left_semi")
+    def _disturbed_votes(self) -> DataFrame:
+        """All votes of each member that ``has_fallen``, and the lost ones of the others, in one scan of the groups."""
+        figures = "{0} AS member, level_{0} AS own, support_{0} AS known, previous_{0} IS NOT NULL AS has_fallen"
+        each = f"inline(array({self._each(f'struct({figures})')}))"
+        disturbed = self._current(self.groups).where(self.is_disturbed)
+        votes = disturbed.selectExpr(each, f"{self.weakest} AS weakest", f"{self.weakest_before} AS before")
+        return votes.where(f"own > 0 AND own <= {self.ceiling} AND (has_fallen OR weakest < own AND own <= before)")
 
     def _count(self, votes: DataFrame) -> DataFrame:
         """The changes. If ``c`` of a member's groups reach level ``t``, its level is below ``t`` or at most ``c``."""
         probes = PROBED_LEVELS if self.only is None else PROBED_LEVELS[:1]
         bounds = ", ".join(f"greatest({level} - 1, count_if(weakest >= {level}))" for level in probes)
-        figures = F.expr(f"{self._limited(f'least(own, {bounds})')} AS level"), F.expr("count(*) AS n_groups")
-        return votes.groupBy("member", "own").agg(*figures).where("level < own").withColumnRenamed("own", "previous")
+        bound = f"if(has_fallen, least(own, {bounds}), if(known - count(*) < own, own - 1, own))"
+        counted = votes.groupBy("member", "own", "known", "has_fallen").agg(
+            F.expr(f"{self._limited(bound)} AS level"),
+            F.expr("if(has_fallen, count_if(weakest >= own), known - count(*)) AS support"),
+        )
+        return counted.where("level < own OR support <> known").selectExpr(
+            "member", "level", "if(level = own, support, NULL) AS support", "nullif(own, level) AS previous"
+        )
 
     def _links(self, chosen: Scratch) -> DataFrame:
         """``x, y`` links between those of the ``chosen`` members that are the weakest of a group."""
@@ -216,9 +229,9 @@ class _Peeling:
         return weakest.selectExpr("array_min(ids) AS x", "explode(ids) AS y").where("x <> y")
 
     def _supports(self, level: str) -> DataFrame:
-        """``member, own, n_groups, support``, which counts the groups that reach this level."""
-        figures = F.expr("count(*) AS n_groups"), F.expr(f"count_if(weakest >= {level}) AS support")
-        return self._votes(self.groups).where(f"own <= {self.highest}").groupBy("member", "own").agg(*figures)
+        """``member, own, support``, which counts the groups that reach this level."""
+        support = F.expr(f"count_if(weakest >= {level}) AS support")
+        return self._votes(self.groups).where(f"own <= {self.highest}").groupBy("member", "own").agg(support)
 
     def _fallen_chains(self) -> DataFrame:
         """The changes of the members without a group to spare that are connected to one with too few."""
@@ -226,18 +239,19 @@ class _Peeling:
         components = connected_components(self._links(tight)).withColumnRenamed("node", "member")
         chained = materialize(tight.frame.join(components, "member"), "chains")
         fates = with_group_figures(chained, ["component"], F.expr("max(support < own) AS falls")).where("falls")
-        return fates.selectExpr("member", f"{self._limited('own - 1')} AS level", "own AS previous", "n_groups")
+        return fates.selectExpr("member", f"{self._limited('own - 1')} AS level", "own AS previous")
 
     def _in_blocks(self) -> DataFrame:
-        """``block, member, n_groups, floor`` for every fragile member, with its groups from level ``floor`` up."""
+        """``block, member, floor`` for every fragile member, with its groups from level ``floor`` up."""
         floor = "(own + 1) div 2"
         fragile = Scratch.write(self._supports(floor).where(f"support <= {FRAGILE_GROUPS_PER_LEVEL} * own"), "fragile")
         positions = nearby_order(self._links(fragile)).withColumnRenamed("node", "member")
         placed = Scratch.write(fragile.frame.join(positions, "member"), "placed")
         in_order = numbered(placed, [F.col("position"), F.col("member")], "i")
         filled = running_totals(Scratch.write(in_order.drop("position"), "ordered"), {"filled": "support"}, ["i"])
-        filed = filled.selectExpr("member", "n_groups", f"filled div {GROUPS_PER_BLOCK * len(self.members)} AS block")
-        votes = self._votes(self.groups, "*").withColumn("floor", F.expr(floor)).where("weakest >= floor")
+        filed = filled.selectExpr("member", f"filled div {GROUPS_PER_BLOCK * len(self.members)} AS block")
+        groups = self.groups.drop(*map("support_{}".format, self.members))
+        votes = self._votes(groups, "*").withColumn("floor", F.expr(floor)).where("weakest >= floor")
         return lookup(votes, filed, ["member"], fragile.rows, "inner", lambda: self.hot).drop("own", "weakest")
 
     def _cascades(self) -> DataFrame:
@@ -261,11 +275,10 @@ class _Peeling:
                         levels[member] = bound if only is None else 0
                         waiting.update(one for group in own for one in group if levels[one] > levels[member])
             fallen = np.flatnonzero(levels < before)
-            changes = {"member": ids[fallen], "level": np.array(levels)[fallen], "previous": before[fallen]}
-            return pa.table({**changes, "n_groups": block["n_groups"].take(bounds[fallen])})
+            return pa.table({"member": ids[fallen], "level": np.array(levels)[fallen], "previous": before[fallen]})
 
         filed = self._current(self.blocks.frame)
         if self.log.rows:
-            stirred = filed.where(self._each("level_{0} < previous_{0}", " OR ")).select("block").distinct()
+            stirred = filed.where(self.is_disturbed).select("block").distinct()
             filed = lookup(filed, stirred, ["block"], self.blocks.rows // GROUPS_PER_BLOCK + 1, "left_semi")
-        return filed.select(*self.blocks.frame.columns).groupBy("block").applyInArrow(follow, CHANGE)
+        return filed.select(*self.blocks.frame.columns).groupBy("block").applyInArrow(follow, FALL)
