@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from tests.helpers import frame, ordered, rows
+from tests.helpers import final_plan, frame, ordered, rows
 from tests.llm.samples import documents, odd_texts, stored, with_clashing_columns
 from trisketch.llm.token_files import PIECES, TokenFiles, Tokenizer, read_ranks
 
@@ -50,6 +50,11 @@ def test_odd_rows_and_a_vocabulary_beyond_16_bits(spark, tmp_path):
     assert rows(counts) == ordered((doc_id, len(whole(text or ""))) for doc_id, text in data)
 
 
+def test_the_index_sends_no_table_through_the_driver(spark, tmp_path):
+    files = TokenFiles(documents(spark, {1: "a a", 2: ""}), str(tmp_path), RANKS)
+    assert "Broadcast" not in final_plan(files.index())
+
+
 def test_no_rows(spark, tmp_path):
     assert TokenFiles(documents(spark, {}), str(tmp_path), RANKS).index().collect() == []
 

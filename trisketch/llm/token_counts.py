@@ -86,7 +86,8 @@ def document_token_counts(files: DataFrame, separator: int, dtype: str = "<u2",
 
     bounds = F.concat(F.array("separator_before"), "separators")
     is_cut_short = (F.col("end") == F.col("tokens")) & (F.array_max(bounds) < F.col("tokens") - 1)
-    stitched = scanned.join(carried, ["path", "first"]).withColumn(
+    # Both sides grow with the corpus, and take far more memory than their files suggest. Neither may be broadcast.
+    stitched = scanned.join(carried.hint("merge"), ["path", "first"]).withColumn(
         "bounds", F.when(is_cut_short, F.array_append(bounds, F.col("tokens"))).otherwise(bounds)
     )
     sides = (F.slice("bounds", start, F.size("bounds") - 1).alias(name) for start, name in ((1, "before"), (2, "end")))

@@ -99,5 +99,6 @@ class TokenFiles:
     def index(self) -> DataFrame:
         """``doc_id, path, start, n_tokens`` for every document, as the separator scan finds them in the files."""
         counts = document_token_counts(self.manifest, self.separator, self.dtype)
-        named = counts.join(self.manifest.select("path", "document", "doc_id"), ["path", "document"])
+        # Spark would judge by the files, which hold each path once, and broadcast a row for every document.
+        named = counts.join(self.manifest.select("path", "document", "doc_id").hint("merge"), ["path", "document"])
         return named.select("doc_id", "path", "start", "n_tokens")
