@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from trisketch.functions.stats import or_zero, total
 from trisketch.operators.edges import both_directions, canonical_edges
-from trisketch.operators.graph import Graph
-from trisketch.plans.combine import add_up, count_by, side_by_side, stack
+from trisketch.operators.graph import SIDES, Graph, TiledGraph
+from trisketch.plans.bulk_peeling import member_levels
+from trisketch.plans.combine import add_up, count_by, side_by_side
 from trisketch.plans.components import connected_components
 from trisketch.plans.peeling import group_levels
-from trisketch.plans.scratch import materialize
-
-SIDES = ("ab", "ac", "bc")
+from trisketch.plans.scratch import Scratch, materialize
 
 
 def _numbered_triangles(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -27,6 +26,13 @@ def _support(triangles: DataFrame) -> DataFrame:
     return triangles.select(F.explode(F.array(*SIDES)).alias("edge"), F.lit(1).alias("support"))
 
 
+def _edge_levels(edges: DataFrame, how: str, only: int | None = None) -> DataFrame:
+    """The simple graph's ``u, v``, joined to the ``member_levels`` of its triangles."""
+    graph = TiledGraph(edges)
+    levels = member_levels(Scratch.write(graph.triangles(as_sides=True), "triangles"), SIDES, only)
+    return graph.edges().withColumnRenamed("label", "member").join(levels.hint("merge"), "member", how)
+
+
 def core_numbers(edges: DataFrame) -> DataFrame:
     """``vertex, degree, core``.
 
@@ -48,11 +54,7 @@ def k_truss(edges: DataFrame, k: int) -> DataFrame:
 
 def truss_decomposition(edges: DataFrame) -> DataFrame:
     """``u, v, trussness``: the greatest ``k`` whose ``k_truss`` holds the edge; 2 if it is in no triangle."""
-    numbered, triangles = _numbered_triangles(edges)
-    levels = group_levels(triangles, SIDES).select(F.explode(F.array(*SIDES)).alias("edge"), "level")
-    trussness = (or_zero(F.max("level")) + 2).cast("int").alias("trussness")
-    graded = stack(numbered, levels).groupBy("edge").agg(F.max("u").alias("u"), F.max("v").alias("v"), trussness)
-    return graded.drop("edge")
+    return _edge_levels(edges, "left").select("u", "v", (or_zero("level") + 2).cast("int").alias("trussness"))
 
 
 def triangle_communities(edges: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Graphs prepared for joins, and the one triangle search that every graph operator builds on.
+"""Graphs prepared for joins, and the triangle search that the graph operators build on.
 
 Vertices are ranked by degree, and every edge points from its lower end to its higher one (Suri and
 Vassilvitskii, "Counting triangles and the curse of the last reducer", 2011). With ``m`` edges, no vertex then
@@ -17,14 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.functions.stats import total
-from trisketch.operators.edges import canonical_edges, edge_ends, vertex_degrees
+from trisketch.operators.edges import canonical_edges, edge_ends, ordered_edges, vertex_degrees
 from trisketch.plans.scratch import Scratch, materialize
 from trisketch.plans.skew import hot_keys, is_hot, lookup, salted_join, sample_hot_keys, task_count
+from trisketch.plans.tiles import Tiles
 
 # One BIGINT that is unique among the vertices of all graphs and rises with the degree, four steps per
 # doubling. The search joins and sorts on it alone. It is stored before use, so it cannot change.
 RANK = "shiftleft(floor(4 * log2(degree)), 55) | monotonically_increasing_id() AS rank"
 CORNERS = ("a", "b", "c")
+SIDES = ("ab", "ac", "bc")
+# Tiles are copied once per colour. Beyond so many, forward lists take over, whose bytes per edge do not grow.
+MOST_TILE_COLORS = 32
 # This many entries of a forward list take about as much memory as one narrow row in a hash table.
 LIST_ENTRIES_PER_ROW = 2
 # In a shuffle, so many take about the time of one narrow row.
@@ -233,6 +237,22 @@ class Graph(Multigraph):
         return self.edges
 
 
+class TiledGraph(Tiles):
+    """One graph in compressed tiles, for listing its triangles with little shuffling.
+
+    ``edges`` may hold repeats, reversed edges, self-loops and null ends. An estimate of its ``rows`` spares a count.
+    """
+
+    def __init__(self, edges: DataFrame, rows: int | None = None) -> None:
+        super().__init__(ordered_edges(edges), edges.count() if rows is None else rows)
+
+    def triangles(self, as_sides: bool = False) -> DataFrame:
+        if self.colors <= MOST_TILE_COLORS:
+            return super().triangles(as_sides)
+        edges = self.edges() if as_sides else self.edges().drop("label")
+        return Graph(edges).triangles().select(*(SIDES if as_sides else CORNERS))
+
+
 def edges_touching(edges: DataFrame, pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The edges that share an end with one of the ``u, v`` pairs.
 

@@ -51,12 +51,15 @@ FRAGILE_GROUPS_PER_LEVEL = 6
 FALL = "member BIGINT, level BIGINT, previous BIGINT"
 
 
-def group_levels(groups: DataFrame, members: Sequence[str], only: int | None = None) -> DataFrame:
+def group_levels(
+    groups: DataFrame, members: Sequence[str], only: int | None = None, known: DataFrame | None = None
+) -> DataFrame:
     """``*members, level`` for the rows of the stored table ``groups``. The loop runs until nothing changes.
 
-    With ``only``, just the groups that reach that level are returned, which takes fewer passes.
+    With ``only``, just the groups that reach that level are returned, which takes fewer passes. ``known`` has
+    ``member, level, previous`` to go on from: ``previous`` is the level if that can still fall, and otherwise null.
     """
-    peeling, changes, next_regrouping = _Peeling(groups, members, only), [], REGROUPING_BASE
+    peeling, changes, next_regrouping = _Peeling(groups, members, only, known), [], REGROUPING_BASE
     while not changes or changes[-1]:
         if regroup := len(changes) + 1 >= next_regrouping and 2 * changes[-1] > changes[1 - REGROUPING_BASE]:
             next_regrouping = (len(changes) + 1) * REGROUPING_BASE
@@ -109,7 +112,7 @@ class _Peeling:
     The figures are ``level_<member>``, ``support_<member>``, and ``previous_<member>`` if it has only just fallen.
     """
 
-    def __init__(self, groups: DataFrame, members: Sequence[str], only: int | None) -> None:
+    def __init__(self, groups: DataFrame, members: Sequence[str], only: int | None, known: DataFrame | None) -> None:
         self.spark, self.members, self.only = groups.sparkSession, members, only
         self.weakest = f"least({self._each('level_{0}')})"
         self.weakest_before = f"least({self._each('coalesce(previous_{0}, level_{0})')})"
@@ -123,7 +126,8 @@ class _Peeling:
         # At first, every member counts as having just fallen to its level.
         counts = count_by(groups.select(F.explode(F.array(*members)).alias("member")), ["member"], "support")
         levels = dict.fromkeys(["level", "previous"], F.expr(self._limited("support")))
-        start = self._record(counts.withColumns(levels), votes=total("support"), most=F.max("support"))
+        counts = counts.withColumns(levels) if known is None else counts.join(known.hint("merge"), "member")
+        start = self._record(counts, votes=total("support"), most=F.max("support"))
         # Only the members up to the ceiling still have all their groups in the loop.
         self.n_groups, self.ceiling = start.metrics["votes"] // len(members), self.highest
         self.hot = hot_keys(start.frame, ["member"], F.col("support")) if is_hot(start.metrics["most"]) else None
