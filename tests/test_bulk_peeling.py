@@ -26,3 +26,23 @@ def without_joins(in_bulk, monkeypatch):
 def test_trussness_needs_no_join_of_the_triangles(spark, without_joins):
     expected = [(*edge, k) for edge, k in brute_force.trussness(EDGES).items()]
     assert rows(cohesion.truss_decomposition(frame(spark, EDGES))) == sorted(expected)
+
+
+def test_cores_need_no_join_of_the_edges(spark, without_joins):
+    around = brute_force.neighbors(EDGES)
+    expected = [(vertex, len(around[vertex]), core) for vertex, core in brute_force.cores(EDGES).items()]
+    assert rows(cohesion.core_numbers(frame(spark, EDGES))) == sorted(expected)
+
+
+def test_only_a_stalled_chain_is_handed_to_the_shortcuts(spark, in_bulk, monkeypatch):
+    def counting(groups, *arguments):
+        handed.append(groups.count())
+        return group_levels(groups, *arguments)
+
+    handed, group_levels = [], bulk_peeling.group_levels
+    monkeypatch.setattr(bulk_peeling, "group_levels", counting)
+    monkeypatch.setattr(bulk_peeling, "STALL_PASSES", 2)
+    monkeypatch.setattr(bulk_peeling, "HANDOVER_PASSES", 6)
+    cores = cohesion.core_numbers(frame(spark, [*clique(range(6)), *((i, i + 1) for i in range(5, 13))]))
+    tail = [(i, 1 + (i < 13), 1) for i in range(6, 14)]
+    assert rows(cores) == [(i, 5 + (i == 5), 5) for i in range(6)] + tail and handed == [8]

@@ -38,9 +38,8 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 
     ``core`` is the greatest ``k`` for which the vertex is in a set where each has ``k`` neighbours in the set.
     """
-    levels = group_levels(materialize(canonical_edges(edges), "edges"), ("u", "v"))
-    ends = both_directions(levels, "level")
-    return ends.groupBy("vertex").agg(F.count("*").alias("degree"), F.max("level").cast("int").alias("core"))
+    levels = member_levels(Scratch.write(canonical_edges(edges), "edges"), ("u", "v"))
+    return levels.selectExpr("member AS vertex", "n_groups AS degree", "int(level) AS core")
 
 
 def k_truss(edges: DataFrame, k: int) -> DataFrame:
