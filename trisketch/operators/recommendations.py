@@ -5,60 +5,82 @@ more than ``sqrt(2m)`` neighbours, so there are fewer hubs than that. Ordinary v
 class, of which only the smallest ids can win a tie. Candidates come from four sources, which together hold every
 vertex's best:
 
-- the ends of the paths through ordinary vertices;
+- the best ends of the paths through ordinary vertices;
 - for each subset of a vertex's hubs, the smallest ids that have that subset too;
 - where one of two classes has too many hubs to take subsets of, a ranking that is made once per class;
 - the paths through hubs that start at a hub.
 
-Each candidate's common hubs are then counted exactly.
+A source offers a vertex a whole list of candidates, with the hubs that they share. A subset may understate those, but
+never for one of the best, which the subset of all common hubs offers too. So the offers are shuffled once, as lists,
+and pairs become rows only in the task that adds them up and ranks them.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.operators.edges import both_directions
 from trisketch.operators.graph import Graph
-from trisketch.plans.combine import add_up, count_by, stack
+from trisketch.plans.combine import count_by, stack
+from trisketch.plans.paths import best_path_ends
 from trisketch.plans.ranking import top_rows
 from trisketch.plans.scratch import Scratch
 from trisketch.plans.skew import lookup, salted_join, sample_hot_keys, task_count
 from trisketch.validation import require_positive
 
 MOST_HUBS_FOR_SUBSETS = 10
-# Longer lists of vertices are paired up in tiles of this many, which are spread over the tasks.
+# Longer lists of vertices are paired up in tiles of this many, which are spread over the tasks. A vertex with more
+# neighbours is wide: its candidates may be too many for one task.
 VERTICES_PER_TILE = 1000
-
-
-def _tile_pairs(graph: Graph, arcs: DataFrame, hub_degree: int) -> DataFrame:
-    """``lower, upper``: every two tiles of each ordinary vertex's sorted neighbours, and each tile with itself."""
-    ordinary = graph.degrees.where(F.col("degree") <= hub_degree)
-    paths, longest = ordinary.agg(F.sum(F.pow("degree", 2)), F.max("degree")).first()
-    tasks, size = task_count(arcs.sparkSession, int(paths or 0)), VERTICES_PER_TILE
-    lists = arcs.repartition(tasks, "neighbor").groupBy("neighbor").agg(F.expr("sort_array(collect_list(vertex)) ends"))
-    whole = lists.where(F.size("ends") <= size).selectExpr("ends AS lower", "ends AS upper")
-    if (longest or 0) <= size:
+# What an offer says of each id: that it ends a path through an ordinary vertex, or a path through a hub that leads from
+# or to a hub, that it shares some hubs, or that it is a neighbour.
+PATH, FROM_HUB, TO_HUB, SHARES, JOINED = range(5)
+
+
+def _offer(ids: str, shared: str, kind: int | Column) -> list[Column]:
+    """The columns of an offer. Its ids travel as two arrays of halves, which compress far better than whole ones."""
+    return [
+        F.expr(f"transform({ids}, id -> int(shiftright(id, 32))) AS highs"),
+        F.expr(f"transform({ids}, id -> int(shiftright(shiftleft(id, 32), 32))) AS lows"),
+        F.expr(f"CAST({shared} AS ARRAY<INT>) AS shared"),
+        F.lit(kind).alias("kind"),
+    ]
+
+
+def _tile_pairs(arcs: DataFrame, longest: int, tasks: int) -> DataFrame:
+    """``neighbor, starts, ends``: every ordered pair of tiles of an ordinary vertex's neighbours with their hubs."""
+    size, around = VERTICES_PER_TILE, F.expr("sort_array(collect_list(struct(hubs, vertex))) AS ends")
+    lists = arcs.repartition(tasks, "neighbor").groupBy("neighbor").agg(around)
+    whole = lists.where(F.size("ends") <= size).selectExpr("neighbor", "ends AS starts", "ends")
+    if longest <= size:
         return whole
     tiled = (
         lists.where(F.size("ends") > size)
-        .selectExpr("ends", f"explode(sequence(1, size(ends), {size})) AS i")
-        .selectExpr("*", f"explode(sequence(i, size(ends), {size})) AS j")
-        .selectExpr(f"slice(ends, i, {size}) AS lower", f"slice(ends, j, {size}) AS upper")
+        .selectExpr("*", f"explode(sequence(1, size(ends), {size})) AS i")
+        .selectExpr("*", f"explode(sequence(1, size(ends), {size})) AS j")
+        .selectExpr("neighbor", f"slice(ends, i, {size}) AS starts", f"slice(ends, j, {size}) AS ends")
     )
     return stack(whole, tiled.repartition(tasks))
 
 
+def _by_paths(tiles: DataFrame) -> DataFrame:
+    """Offer each of the ``starts`` all ``ends``, with exactly the hubs that it shares with them."""
+    lists = tiles.select("neighbor", "starts", F.expr("ends.hubs AS others"), *_offer("ends.vertex", "NULL", PATH))
+    shared = F.expr("if(hubs IS NULL, NULL, transform(others, own -> nvl(array_size(array_intersect(own, hubs)), 0)))")
+    return lists.selectExpr("*", "inline(starts)").withColumn("shared", shared).drop("starts", "others", "hubs")
+
+
 def _smallest_ids(vertices: DataFrame, key: str, count: int) -> DataFrame:
     return top_rows(vertices, count, ["vertex"], [key]).groupBy(key).agg(F.expr("sort_array(collect_list(vertex)) ids"))
 
 
-def _take_from(vertices: DataFrame, lists: DataFrame, key: str, n_lists: int) -> DataFrame:
-    """``u, v``: each vertex with as many ``ids`` of its key's list as it ``needs``."""
+def _take_from(vertices: DataFrame, lists: DataFrame, key: str, n_lists: int, shared: str) -> DataFrame:
+    """Offer each vertex as many ``ids`` of its key's list as it ``needs``."""
     met = salted_join(vertices, lists, [key], n_lists, sample_hot_keys(vertices, [key]))
-    return met.selectExpr("vertex AS u", "explode(slice(ids, 1, needs)) AS v")
+    return met.withColumn("ids", F.expr("slice(ids, 1, needs)")).select("vertex", *_offer("ids", shared, SHARES))
 
 
 def _by_subsets(vertices: DataFrame, most_needed: int) -> DataFrame:
@@ -67,7 +89,8 @@ def _by_subsets(vertices: DataFrame, most_needed: int) -> DataFrame:
         "vertex", "needs", "filter(hubs, (hub, i) -> bit_get(bits, i) = 1) AS subset"
     )
     subsets = Scratch.write(subsets, "hub-subsets")
-    return _take_from(subsets.frame, _smallest_ids(subsets.frame, "subset", most_needed), "subset", subsets.rows)
+    lists = _smallest_ids(subsets.frame, "subset", most_needed)
+    return _take_from(subsets.frame, lists, "subset", subsets.rows, "array_repeat(size(subset), size(ids))")
 
 
 def _through_hubs(starts: DataFrame, ends: DataFrame) -> DataFrame:
@@ -103,8 +126,42 @@ def _by_classes(vertices: DataFrame, most_needed: int) -> DataFrame:
     members = classes.frame.selectExpr("vertex AS other", "ids")
     met = salted_join(nearest, members, ["other"], classes.rows, sample_hot_keys(nearest, ["other"]))
     chosen = best(met.selectExpr("vertex", "shared", "explode(slice(ids, 1, needs - rank + 1)) AS other"))
-    lists = chosen.groupBy("hubs").agg(F.expr("sort_array(collect_list(struct(rank, other))).other AS ids"))
-    return _take_from(vertices, lists, "hubs", classes.rows)
+    lists = chosen.groupBy("hubs").agg(F.expr("sort_array(collect_list(struct(rank, other, shared))) AS best"))
+    lists = lists.selectExpr("hubs", "best.other AS ids", "best.shared AS shared")
+    return _take_from(vertices, lists, "hubs", classes.rows, "slice(shared, 1, needs)")
+
+
+def _mark_wide(graph: Graph, rows: DataFrame) -> DataFrame:
+    wide = graph.degrees.where(F.col("degree") > VERTICES_PER_TILE).selectExpr("vertex", "true AS is_wide")
+    return lookup(rows, wide, ["vertex"], 2 * graph.n_edges // VERTICES_PER_TILE, "left", graph.hub_vertices)
+
+
+def _best_offered(offers: DataFrame, k: int, tasks: int) -> DataFrame:
+    """Add up and rank the offers. Those to a vertex that ``is_wide`` are split by candidate, into a part per task."""
+    offered = "(shiftleft(bigint(highs[i]), 32) | (low & 4294967295))"
+    # A path that leads back to its start shows that the vertex in its middle is a neighbour.
+    candidate = f"if({offered} = vertex, nvl(neighbor, vertex), {offered})"
+    parts = offers.selectExpr("*", "posexplode_outer(if(is_wide, lows, NULL)) AS (i, low)").selectExpr(
+        "vertex",
+        "neighbor",
+        "kind",
+        f"if(is_wide, pmod(xxhash64({candidate}), {tasks}), 0) AS part",
+        *(f"if(is_wide, array({name}[i]), {name}) AS {name}" for name in ("highs", "lows", "shared")),
+    )
+    each = parts.repartition(tasks, "vertex", "part").selectExpr("*", "posexplode(lows) AS (i, low)")
+    each = each.selectExpr(
+        "vertex",
+        "part",
+        "shared[i] AS shared",
+        f"if({offered} = vertex, {JOINED}, kind) AS kind",
+        f"{candidate} AS candidate",
+    )
+    common_hubs = f"greatest(count_if(kind = {FROM_HUB}), count_if(kind = {TO_HUB}), max(shared))"
+    common = F.expr(f"count_if(kind = {PATH}) + {common_hubs} AS common_neighbors")
+    scored = each.groupBy("vertex", "part", "candidate").agg(common, F.max("kind").alias("kind"))
+    order = [F.desc("common_neighbors"), "candidate"]
+    leaders = top_rows(scored.where(F.col("kind") != JOINED), k, order, ["vertex", "part"])
+    return top_rows(leaders.select("vertex", "candidate", "common_neighbors"), k, order, ["vertex"])
 
 
 def link_recommendations(edges: DataFrame, k: int = 5) -> DataFrame:
@@ -131,20 +188,20 @@ def link_recommendations(edges: DataFrame, k: int = 5) -> DataFrame:
     if hubs_of.metrics["rich"]:
         found.append(_by_classes(ordinary, most_needed))
     if hubs_of.metrics["hubs"]:
-        found.append(_through_hubs(hubs_of.frame.where(is_hub), hubs_of.frame))
-    paths = _tile_pairs(graph, to_others, hub_degree).selectExpr("explode(lower) AS u", "upper")
-    pairs = add_up(
-        ["u", "v"],
-        paths.selectExpr("u", "explode(upper) AS v", "1 AS paths").where("u < v"),
-        stack(*found).where("u <> v").selectExpr("least(u, v) AS u", "greatest(u, v) AS v"),
-        graph.edges.withColumn("joined", F.lit(1)),
-    ).where("joined = 0")
-    for end in ("u", "v"):
-        table = hubs_of.frame.selectExpr(f"vertex AS {end}", f"hubs AS hubs_{end}")
-        pairs = lookup(pairs, table, [end], graph.n_edges, "left", graph.hub_vertices)
-    scored = pairs.selectExpr(
-        "paths + coalesce(array_size(array_intersect(hubs_u, hubs_v)), 0) AS common_neighbors",
-        "stack(2, u, v, v, u) AS (vertex, candidate)",
-    )
-    best = top_rows(scored, k, [F.desc("common_neighbors"), "candidate"], ["vertex"])
+        paths = _through_hubs(hubs_of.frame.where(is_hub), hubs_of.frame)
+        for near, far, kind in (("u", "v", TO_HUB), ("v", "u", FROM_HUB)):
+            found.append(paths.select(F.col(near).alias("vertex"), *_offer(f"array({far})", "NULL", kind)))
+    found.append(hubs_of.frame.select("vertex", *_offer("hubs", "NULL", JOINED)))
+
+    n_paths, longest = graph.degrees.where(~is_hub).agg(F.sum(F.pow("degree", 2)), F.max("degree")).first()
+    n_paths, own_hubs = int(n_paths or 0), hubs_of.frame.select("vertex", "hubs")
+    arcs = lookup(_mark_wide(graph, to_others), own_hubs, ["vertex"], graph.n_edges, "left", graph.hub_vertices)
+    ranked = best_path_ends(arcs, 2 * graph.n_edges, n_paths, [row.neighbor for row in hubs.collect()], k)
+    found.append(ranked.select("vertex", *_offer("ids", "common", F.expr(f"if(is_joined, {JOINED}, {SHARES})"))))
+
+    wide_ends = count_by(_mark_wide(graph, to_others).where("is_wide"), ["neighbor"], "n")
+    wide_paths = int(wide_ends.agg(F.sum(F.pow("n", 2))).first()[0] or 0)
+    tasks = task_count(edges.sparkSession, wide_paths + 4 * graph.n_edges + 2 * k * graph.n_vertices)
+    tiles = _tile_pairs(arcs.where("is_wide"), longest or 0, task_count(edges.sparkSession, wide_paths))
+    best = _best_offered(_mark_wide(graph, stack(*found, _by_paths(tiles))), k, tasks)
     return best.select("vertex", "rank", "candidate", "common_neighbors")
