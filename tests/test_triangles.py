@@ -217,6 +217,13 @@ def test_overlapping_large_baskets_match_brute_force(spark, as_if_large, monkeyp
     ]
 
 
+def test_small_baskets_are_searched_without_a_list_of_neighbors_per_edge(spark):
+    lines = spark.range(60).selectExpr("id div 20 AS basket", "id % 40 AS member")
+    counted = baskets.cooccurrence_triangles(lines, "basket", "member", 1, PARAMS)
+    assert "array_intersect" not in counted._jdf.queryExecution().optimizedPlan().toString()
+    assert rows(counted) == [(40, 380, 2280, 2280)]
+
+
 def test_three_overlapping_giant_baskets_are_not_expanded(spark):
     # The baskets form a ring in which each shares 10,000 members with the next.
     size, shared = 50_000, 10_000

@@ -11,7 +11,7 @@ from trisketch.functions.hashing import HashParams
 from trisketch.functions.stats import floor_div, or_zero, pairs_among, total, triples_among, upper_median
 from trisketch.operators.coloring import one_color
 from trisketch.operators.edges import canonical_edges, ordered_edges
-from trisketch.operators.graph import CORNERS, Graph
+from trisketch.operators.graph import CORNERS, Graph, TiledGraph
 from trisketch.plans.combine import add_up, count_by, stack
 from trisketch.plans.scratch import Scratch, materialize
 from trisketch.plans.skew import lookup, task_count, with_group_figures
@@ -30,7 +30,7 @@ class _Baskets:
         self.members = rows.select(F.col(basket).alias("basket"), F.col(member).alias("member")).dropna()
         size = F.col("size")
         pairs = (total(F.when(fits, size * (size / 2))) for fits in (F.lit(True), size <= BASKET_BLOCK_SIZE))
-        self._n_pairs, self._n_small_pairs, most_rows = self._sizes().agg(*pairs, or_zero(F.max(size))).first()
+        self._n_pairs, self.n_small_pairs, most_rows = self._sizes().agg(*pairs, or_zero(F.max(size))).first()
         self.large = None
         if most_rows > BASKET_BLOCK_SIZE:
             self.members = materialize(self.members.distinct(), "basket-members")
@@ -44,8 +44,8 @@ class _Baskets:
     def in_large_baskets(self, how: str = "left_semi") -> DataFrame:
         return lookup(self.members, self.large.frame, ["basket"], self.large.rows, how)
 
-    def edges(self, small_only: bool = False) -> DataFrame:
-        """The simple graph of all baskets, or of the small ones."""
+    def pairs(self, small_only: bool = False) -> DataFrame:
+        """``u, v``: every two members of each basket, or of each small one."""
         members, blocks = self.members, "1L"
         if self.large and small_only:
             members = self.in_large_baskets("left_anti")
@@ -57,14 +57,14 @@ class _Baskets:
             "*", f"pmod(xxhash64(member), {blocks}) AS own", f"explode(sequence(0, {blocks} - 1)) AS other"
         ).selectExpr("basket", "member", "own", "least(own, other) AS low", "greatest(own, other) AS high")
         tile = ("basket", "low", "high")
-        tasks = task_count(members.sparkSession, int(self._n_small_pairs if small_only else self._n_pairs))
+        tasks = task_count(members.sparkSession, int(self.n_small_pairs if small_only else self._n_pairs))
         tiles = (
             copies.repartition(tasks, *tile)
             .groupBy(*tile)
             .agg(*(F.expr(f"collect_set(if(own = {side}, member, NULL)) AS {side}_members") for side in tile[1:]))
         )
         pairs = tiles.withColumn("u", F.explode("low_members")).withColumn("v", F.explode("high_members"))
-        return canonical_edges(pairs.where("low < high OR u < v"))
+        return pairs.where("low < high OR u < v").select("u", "v")
 
 
 def cooccurrence_edges(rows: DataFrame, basket: str, member: str) -> DataFrame:
@@ -73,7 +73,7 @@ def cooccurrence_edges(rows: DataFrame, basket: str, member: str) -> DataFrame:
     A basket of ``n`` members is a clique, whose ``n * (n - 1) / 2`` edges are the result itself. A large basket
     is cut into blocks, and every pair of blocks can be expanded by a different task.
     """
-    return _Baskets(rows, basket, member).edges()
+    return canonical_edges(_Baskets(rows, basket, member).pairs())
 
 
 def cooccurrence_triangles(rows: DataFrame, basket: str, member: str, colors: int, params: HashParams) -> DataFrame:
@@ -84,21 +84,21 @@ def cooccurrence_triangles(rows: DataFrame, basket: str, member: str, colors: in
     """
     require_positive(colors=colors)
     baskets = _Baskets(rows, basket, member)
-    edges = baskets.edges(small_only=True)
+    pairs = baskets.pairs(small_only=True)
     if baskets.large:
         classes = _Classes(baskets.in_large_baskets(), colors, params)
-        outside = classes.outside(Graph.from_simple(edges))
-        parts = add_up((), _graph_figures(outside, colors, params), *classes.figures(outside))
+        outside = classes.outside(Graph.from_raw(pairs))
+        parts = add_up((), _graph_figures(TiledGraph(outside.edges), colors, params), *classes.figures(outside))
     else:
-        parts = _graph_figures(Graph.from_simple(edges), colors, params)
+        parts = _graph_figures(TiledGraph(pairs, int(baskets.n_small_pairs)), colors, params)
     estimate = upper_median(F.array(*(f"run_{row.idx}" for row in params.rows)), len(params)) * colors**2
     return parts.select("n_vertices", "n_edges", "triangles", estimate.alias("estimate"))
 
 
-def _graph_figures(graph: Graph, colors: int, params: HashParams) -> DataFrame:
+def _graph_figures(graph: TiledGraph, colors: int, params: HashParams) -> DataFrame:
     runs = (F.count_if(one_color(CORNERS, colors, params, row)).alias(f"run_{row.idx}") for row in params.rows)
     counted = graph.triangles().agg(F.count("*").alias("triangles"), *runs)
-    return counted.selectExpr("*", f"{graph.n_vertices}L AS n_vertices", f"{graph.n_edges}L AS n_edges")
+    return counted.selectExpr("*", f"{graph.vertices().count()}L AS n_vertices", f"{graph.n_edges}L AS n_edges")
 
 
 class _Classes:
