@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 import math
-from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import DEFAULT_SEED, scramble
-from trisketch.functions.stats import total
+from trisketch.functions.stats import or_zero, total
 from trisketch.operators.clustering import triangle_sides
 from trisketch.operators.edges import both_directions
-from trisketch.operators.graph import CORNERS, Graph
+from trisketch.operators.graph import CORNERS, TiledGraph
+from trisketch.plans.blocks import run_starts
 from trisketch.plans.combine import add_up, count_by, stack
 from trisketch.plans.prefix import running_totals
 from trisketch.plans.ranking import top_rows
+from trisketch.plans.resident import ResidentRows
 from trisketch.plans.scratch import Scratch, materialize
-from trisketch.plans.skew import lookup, sample_hot_keys
+from trisketch.plans.skew import lookup
 from trisketch.validation import require_positive
 
 # A cluster's name is a hash whose low bits are left free for shuffling the vertices within it.
@@ -28,18 +31,30 @@ def _tie_breaker(seed: int) -> Column:
     return scramble(seed, "vertex") % 2**VERTEX_BITS
 
 
-def _cluster(graph: Graph, triangles: DataFrame, passes: int, seed: int) -> DataFrame:
+def _cluster(vertices: Scratch, triangles: ResidentRows, passes: int, seed: int) -> DataFrame:
     """``vertex, cluster``: label propagation in which a neighbour has one vote per shared triangle."""
-    supports = count_by(triangle_sides(triangles), ["u", "v"], "votes")
-    ties = both_directions(materialize(supports, "edge-support"), "votes")
+    supports = Scratch.write(count_by(triangle_sides(triangles.rows()), ["u", "v"], "votes"), "edge-support")
+    ties = both_directions(supports.frame, "votes")
     # A vertex votes for its own cluster as strongly as its closest neighbour, which damps oscillation.
-    loyalty = stack(ties, graph.degrees).groupBy("vertex").agg(F.max("votes").alias("votes"))
+    loyalty = stack(ties, vertices.frame).groupBy("vertex").agg(or_zero(F.max("votes")).alias("votes"))
     ties = stack(ties, materialize(loyalty, "loyalty").withColumn("neighbor", F.col("vertex")))
+    ties = ResidentRows(ties.select("vertex", "neighbor", "votes"), 2 * supports.rows + vertices.rows, n_keys=2)
+    placement = ties.placement
+
+    def vote(ids: np.ndarray, clusters: np.ndarray, columns: np.ndarray) -> pa.Table:
+        """The winning cluster of each vertex, or all its votes if other blocks have votes for it too."""
+        ballots = pa.table({"vertex": ids[columns[0]], "cluster": clusters[columns[1]], "votes": columns[2]})
+        summed = ballots.group_by(["vertex", "cluster"], use_threads=False).aggregate([("votes", "sum")])
+        summed = summed.rename_columns({"votes_sum": "votes"})
+        ranked = summed.sort_by([("vertex", "ascending"), ("votes", "descending"), ("cluster", "ascending")])
+        kept = placement.parts(vertex := ranked["vertex"].to_numpy()) > 1
+        kept[run_starts(vertex)] = True
+        return ranked.filter(kept)
 
     name = F.shiftleft(F.shiftright(scramble(seed, "vertex"), VERTEX_BITS), VERTEX_BITS)
-    clusters = graph.degrees.select("vertex", name.alias("cluster"))
+    clusters = vertices.frame.select("vertex", name.alias("cluster"))
     for _ in range(passes):
-        ballots = graph.join_vertices(ties, clusters, "neighbor").select("vertex", "cluster", "votes")
+        ballots = ties.join(clusters, vote, "vertex BIGINT, cluster BIGINT, votes BIGINT")
         winners = top_rows(add_up(["vertex", "cluster"], ballots), 1, [F.desc("votes"), "cluster"], ["vertex"])
         clusters = materialize(winners.select("vertex", "cluster"), "clusters")
     return clusters
@@ -51,22 +66,19 @@ def _positions(rows: DataFrame, key: Column, *by: str) -> DataFrame:
     return running_totals(keyed, {"position": "one"}, ["key", "vertex"], by)
 
 
-def _with_corner_groups(graph: Graph, triangles: DataFrame, assignment: DataFrame) -> DataFrame:
-    placed = triangles
-    for corner in CORNERS:
-        # A vertex can be in far more triangles than edges, so its degree does not tell whether it is hot.
-        find_hot = partial(sample_hot_keys, triangles, [corner])
-        groups = assignment.toDF(corner, f"group_{corner}")
-        placed = lookup(placed, groups, [corner], graph.n_vertices, find_hot=find_hot)
-    return placed
+def _corners(triangles: ResidentRows, assignment: DataFrame) -> DataFrame:
+    """``vertex, home, target, third``: every corner of a triangle with its own group and those of the other two."""
 
+    def views(ids: np.ndarray, groups: np.ndarray, corners: np.ndarray) -> pa.Table:
+        home, target, third = (np.roll(groups.astype(np.int32)[corners], turn, axis=0).ravel() for turn in range(3))
+        return pa.table({"vertex": ids[corners].ravel(), "home": home, "target": target, "third": third})
 
-def _refine(
-    graph: Graph, triangles: DataFrame, assignment: DataFrame, groups: int, capacity: int, seed: int
-) -> DataFrame:
+    return triangles.join(assignment, views, "vertex BIGINT, home INT, target INT, third INT")
+
+
+def _refine(triangles: ResidentRows, assignment: DataFrame, groups: int, capacity: int, seed: int) -> DataFrame:
     """Move vertices to the group where they complete most triangles, best gains first, while there is room."""
-    views = F.expr("stack(3, a, group_a, group_b, group_c, b, group_b, group_a, group_c, c, group_c, group_a, group_b)")
-    corners = _with_corner_groups(graph, triangles, assignment).select(views.alias("vertex", "home", "target", "third"))
+    corners = _corners(triangles, assignment)
     offers = count_by(corners.where("target = third"), ["vertex", "home", "target"], "whole")
     wishes = offers.groupBy("vertex").agg(
         F.max(F.struct("whole", "target")).target.alias("group_id"),
@@ -100,20 +112,22 @@ def triangle_preserving_partition(
     require_positive(groups=groups, cluster_passes=cluster_passes)
     if imbalance < 0:
         raise ValueError(f"imbalance must not be negative, got {imbalance}")
-    graph = Graph.from_raw(edges)
-    triangles = materialize(graph.triangles(), "triangles")
-    mean_size = graph.n_vertices / groups
+    graph = TiledGraph(edges)
+    vertices, found = Scratch.write(graph.vertices(), "vertices"), Scratch.write(graph.triangles(), "triangles")
+    triangles = ResidentRows(found.frame, found.rows, n_keys=len(CORNERS))
+    found.discard()
+    mean_size = vertices.rows / groups
     capacity = max(math.ceil(mean_size), math.floor(mean_size * (1 + imbalance)))
 
-    line = _positions(_cluster(graph, triangles, cluster_passes, seed), F.col("cluster") + _tie_breaker(seed))
-    part = F.expr(f"int((position - 1) * {groups} div {max(graph.n_vertices, 1)})")
+    line = _positions(_cluster(vertices, triangles, cluster_passes, seed), F.col("cluster") + _tie_breaker(seed))
+    part = F.expr(f"int((position - 1) * {groups} div {max(vertices.rows, 1)})")
     assignment = materialize(line.select("vertex", part.alias("group_id")), "groups")
     for _ in range(refine_passes):
-        assignment = materialize(_refine(graph, triangles, assignment, groups, capacity, seed), "groups")
+        assignment = materialize(_refine(triangles, assignment, groups, capacity, seed), "groups")
 
-    corners = _with_corner_groups(graph, triangles, assignment).select(
-        F.explode(F.array(*CORNERS)).alias("vertex"),
+    corners = _corners(triangles, assignment).select(
+        "vertex",
         F.lit(1).alias("triangles"),
-        F.expr("int(group_a = group_b AND group_a = group_c)").alias("kept_triangles"),
+        F.expr("int(home = target AND home = third)").alias("kept_triangles"),
     )
     return add_up(["vertex"], assignment, corners).withColumn("group_id", F.col("group_id").cast("int"))
