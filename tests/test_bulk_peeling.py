@@ -46,3 +46,8 @@ def test_only_a_stalled_chain_is_handed_to_the_shortcuts(spark, in_bulk, monkeyp
     cores = cohesion.core_numbers(frame(spark, [*clique(range(6)), *((i, i + 1) for i in range(5, 13))]))
     tail = [(i, 1 + (i < 13), 1) for i in range(6, 14)]
     assert rows(cores) == [(i, 5 + (i == 5), 5) for i in range(6)] + tail and handed == [8]
+
+
+def test_one_truss_needs_no_join_of_the_triangles(spark, without_joins):
+    expected = [(*edge, support) for edge, support in brute_force.truss(EDGES, 5).items()]
+    assert rows(cohesion.k_truss(frame(spark, EDGES), 5)) == sorted(expected)

@@ -9,9 +9,8 @@ from trisketch.functions.stats import or_zero, total
 from trisketch.operators.edges import both_directions, canonical_edges
 from trisketch.operators.graph import SIDES, Graph, TiledGraph
 from trisketch.plans.bulk_peeling import member_levels
-from trisketch.plans.combine import add_up, count_by, side_by_side
+from trisketch.plans.combine import count_by, side_by_side
 from trisketch.plans.components import connected_components
-from trisketch.plans.peeling import group_levels
 from trisketch.plans.scratch import Scratch, materialize
 
 
@@ -46,9 +45,7 @@ def k_truss(edges: DataFrame, k: int) -> DataFrame:
     """``u, v, support``: the largest set of edges in which each lies on ``k - 2`` triangles of the set."""
     if k < 3:
         raise ValueError(f"k must be at least 3, got {k}")
-    numbered, triangles = _numbered_triangles(edges)
-    survivors = group_levels(triangles, SIDES, only=k - 2)
-    return add_up(["edge"], numbered, _support(survivors)).where(F.col("support") > 0).drop("edge")
+    return _edge_levels(edges, "inner", only=k - 2).selectExpr("u", "v", "n_groups AS support")
 
 
 def truss_decomposition(edges: DataFrame) -> DataFrame:
