@@ -11,9 +11,11 @@ import pytest
 from tests import awkward_tables, brute_force
 from tests.helpers import MAX_ID, MIN_ID, assert_same, clique, frame, rows, write_files
 from trisketch.jobs.null_model import null_model_job
+from trisketch.operators import rewiring
 from trisketch.operators.cliques import maximal_cliques
 from trisketch.operators.closure import closure_cohorts
 from trisketch.operators.rewiring import rewired_edges
+from trisketch.plans import scratch
 from trisketch.plans.scratch import Scratch
 from trisketch.queries import structure
 from trisketch.sources.tables import read_table
@@ -86,6 +88,35 @@ def test_rewiring_keeps_every_degree(spark, as_if_large):
         assert Counter(end for row in rewired if row[0] == run for end in row[1:]) == Counter(sum(simple, ()))
 
 
+def rewired_by_digest(simple, run):
+    stubs = [stub for u, v in simple for stub in ((u, v), (v, u))]
+    ends = [x for x, y in sorted(stubs, key=lambda stub: hashlib.md5(b"%d,%d,%d" % (run, *stub)).digest())]
+    return [(min(pair), max(pair)) for pair in zip(ends[::2], ends[1::2])]
+
+
+def test_stubs_are_paired_across_ranges_without_being_stored(spark, as_if_large, monkeypatch):
+    def recording(*arguments, **metrics):
+        written.append((outcome := write_observed(*arguments, **metrics))[0])
+        return outcome
+
+    simple, written, write_observed = clique(range(9)), [], scratch.write_observed
+    stored = Scratch.write(frame(spark, simple), "edges")
+    monkeypatch.setattr(scratch, "write_observed", recording)
+    expected = [(run, *edge) for run in range(2) for edge in rewired_by_digest(simple, run)]
+    assert rows(rewired_edges(stored, 2)) == sorted(expected)
+    assert sum(written) < 1.5 * len(expected)
+
+
+def test_large_and_small_graphs_are_compared_with_chance_alike(spark, monkeypatch):
+    monkeypatch.setattr(rewiring, "LARGE_GRAPH_EDGES", 20)
+    graphs, expected = {"large": clique(range(9)), "small": clique(range(5))}, []
+    for name, edges in graphs.items():
+        both, measures = (edges, rewired_by_digest(edges, 0)), (brute_force.supports, brute_force.triangles)
+        expected.append((name, 0, *(len(measure(graph)) for graph in both for measure in measures)))
+    table = frame(spark, [(name, *edge) for name in graphs for edge in graphs[name]], "g STRING, u BIGINT, v BIGINT")
+    assert rows(rewiring.triangles_against_chance(table, table.select("g").distinct(), 1).drop("ratio")) == expected
+
+
 def test_the_null_model_job_reports_every_readable_dataset(spark, tmp_path):
     edges, sizes = [*clique(range(-4, 5)), *clique([4, 10, 11, 12])], []
     for run in range(3):

@@ -7,31 +7,70 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trisketch.functions.stats import ratio
+from trisketch.functions.stats import or_zero, ratio
 from trisketch.operators.edges import both_directions, canonical_edges
-from trisketch.operators.graph import Multigraph
-from trisketch.plans.combine import add_up, stack
-from trisketch.plans.prefix import numbered
+from trisketch.operators.graph import Multigraph, TiledGraph
+from trisketch.plans.combine import add_up, count_by, stack
 from trisketch.plans.scratch import Scratch, Written, materialize
+from trisketch.plans.skew import task_count
 from trisketch.validation import require_positive
 
 ORIGINAL = -1
+# A graph with more edges than this is searched on its own, in tiles. That takes a scan of all graphs, so only so many
+# of the largest are. The others share one search.
+LARGE_GRAPH_EDGES = 250_000
+MOST_LARGE_GRAPHS = 16
 
 
 def rewired_edges(simple_edges: Written, runs: int, by: Sequence[str] = ()) -> DataFrame:
     """``*by, run_id, u, v``: for each run, the configuration model of a simple graph, with its loops and repeats.
 
     Every edge is cut into two stubs. A graph's stubs are shuffled by the MD5 digest of ``<run>,<own end>,<other end>``,
-    which any other tool can reproduce, and joined in twos.
+    which any other tool can reproduce, and joined in twos. Digests are uniform, so their first digits cut that order
+    into even ranges. A range is sorted and paired in one task, and only its first and last stub can be left over.
     """
     require_positive(runs=runs)
     stubs = both_directions(simple_edges.frame, *by).withColumn("run_id", F.explode(F.lit(list(range(runs)))))
-    drawn = stubs.withColumn("draw", F.unhex(F.md5(F.concat_ws(",", "run_id", "vertex", "neighbor"))))
-    # Every graph has an even number of stubs, so one numbering of all graphs and runs pairs none across them.
-    order = [F.col(name) for name in (*by, "run_id", "draw", "vertex", "neighbor")]
-    shuffled = numbered(Written(drawn, 2 * runs * simple_edges.rows, {}), order, "place")
-    pairs = shuffled.groupBy(*by, "run_id", F.shiftright("place", 1).alias("pair"))
-    return pairs.agg(F.min("vertex").alias("u"), F.max("vertex").alias("v")).drop("pair")
+    digest = F.md5(F.concat_ws(",", "run_id", "vertex", "neighbor"))
+    ranges, graph = task_count(stubs.sparkSession, 2 * runs * simple_edges.rows), [*by, "run_id"]
+    leading = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+    stubs = stubs.withColumn("_range", F.shiftright(leading * ranges, 32).cast("int"))
+
+    # A row without a vertex heads each range, and tells it how many stubs come before.
+    earlier = Window.partitionBy(*graph).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = count_by(stubs, [*graph, "_range"], "_before")
+    heads = sizes.withColumn("_before", or_zero(F.sum("_before").over(earlier)))
+    in_order = Window.partitionBy("_range", *graph).orderBy(F.isnull("_before"), digest, "vertex", "neighbor")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    placed = stack(stubs, heads).repartitionById(ranges, "_range").select(
+        *graph,
+        F.col("vertex").alias("u"),
+        F.lead("vertex").over(in_order).alias("v"),
+        (F.row_number().over(in_order) == 2).alias("_is_first"),
+        (F.max("_before").over(so_far) + F.row_number().over(in_order) - 2).alias("_place"),
+    )
+    opening = placed.where("u IS NOT NULL AND (_place % 2 = 0 OR _is_first)")
+    left_over = "if(_place % 2 = 1 OR v IS NULL, _place div 2, NULL) AS _pair"
+    paired = materialize(opening.selectExpr(*graph, "u", "v", left_over), "rewired-edges")
+    within = paired.where("_pair IS NULL").selectExpr(*graph, "least(u, v) AS u", "greatest(u, v) AS v")
+    across = paired.where("_pair IS NOT NULL").groupBy(*graph, "_pair")
+    return stack(within, across.agg(F.min("u").alias("u"), F.max("u").alias("v")).drop("_pair"))
+
+
+def _graph_sizes(simple: DataFrame, runs: int, by: Sequence[str]) -> DataFrame:
+    """``*by, run_id, n_edges, triangles`` for every graph and its rewired copies."""
+    stored = Scratch.write(simple, "edges")
+    edges = stack(rewired_edges(stored, runs, by), stored.frame.withColumn("run_id", F.lit(ORIGINAL)))
+    large, sizes = count_by(stored.frame, by, "n_edges").where(F.col("n_edges") > LARGE_GRAPH_EDGES), []
+    for *keys, n_edges in large.orderBy(F.desc("n_edges")).head(MOST_LARGE_GRAPHS):
+        names = [F.lit(key).cast(simple.schema[name].dataType).alias(name) for name, key in zip(by, keys)]
+        is_own = F.struct(*by) == F.struct(*names)
+        for run in (ORIGINAL, *range(runs)):
+            graph = TiledGraph(edges.where(is_own & (F.col("run_id") == run)), n_edges)
+            known = F.lit(run).alias("run_id"), F.lit(graph.n_edges).cast("bigint").alias("n_edges")
+            sizes.append(count_by(graph.triangles(), (), "triangles").select(*names, *known, "triangles"))
+        edges = edges.where(~is_own)
+    return materialize(stack(Multigraph(edges, [*by, "run_id"]).sizes(), *sizes), "graph-sizes")
 
 
 def triangles_against_chance(edges: DataFrame, graphs: DataFrame, runs: int) -> DataFrame:
@@ -41,10 +80,7 @@ def triangles_against_chance(edges: DataFrame, graphs: DataFrame, runs: int) ->
     runs, and null if that is 0.
     """
     by, every_run = graphs.columns, F.explode(F.lit(list(range(runs))))
-    simple = Scratch.write(canonical_edges(edges, by), "edges")
-    copies = materialize(rewired_edges(simple, runs, by), "rewired-edges")
-    together = Multigraph(stack(copies, simple.frame.withColumn("run_id", F.lit(ORIGINAL))), [*by, "run_id"])
-    sizes, is_original = materialize(together.sizes(), "graph-sizes"), F.col("run_id") == ORIGINAL
+    sizes, is_original = _graph_sizes(canonical_edges(edges, by), runs, by), F.col("run_id") == ORIGINAL
     report = add_up(
         [*by, "run_id"],
         stack(graphs, sizes.where(is_original)).withColumn("run_id", every_run),
