@@ -498,3 +498,11 @@ def test_batches_are_released_in_order_as_soon_as_they_are_whole(spark, tmp_path
     assert rows(result.drop("sent_start")) == [(0, 2, 4, 4, 9, 4), (0, 2, 4, 9, 9, 2), (1, 1, 4, 4, 4, 1)]
     assert rows(job.messages().select("feed", "msg_id")) == [(0, 1), (0, 2), (0, 3), (0, 4), (1, 1)]
     assert job.is_finished() and rows(job.held_back()) == []
+
+
+def test_messages_are_merged_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr("trisketch.plans.skew.MAX_TASK_ROWS", 100)
+    sent = spark.range(1000).selectExpr("id % 2 feed", "id % 3 slot", "id % 900 msg_id", "id item", "id batch_id")
+    tasks = release.MESSAGES.fold(sent).selectExpr("spark_partition_id() AS task")
+    sizes = [size for _, size in rows(tasks.groupBy("task").count())]
+    assert sum(sizes) == 900 and max(sizes) < 150

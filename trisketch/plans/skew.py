@@ -32,6 +32,14 @@ def task_count(spark: SparkSession, rows: int) -> int:
     return min(max(busy, rows // MAX_TASK_ROWS + 1), MAX_TASKS)
 
 
+def in_small_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count the rows and partition them for grouping by ``keys`` that seldom repeat.
+
+    Aggregating such keys before the shuffle would hold a whole input split in memory, and save next to nothing.
+    """
+    return rows.repartition(task_count(rows.sparkSession, rows.count()), *keys)
+
+
 def fits_broadcast(rows: int) -> bool:
     """Whether a narrow table of this many rows is small enough to send to every executor."""
     return rows <= BROADCAST_ROWS

@@ -13,18 +13,19 @@ from trisketch.functions.stats import floor_div, or_zero
 from trisketch.plans.combine import side_by_side, stack
 from trisketch.plans.prefix import running_totals
 from trisketch.plans.scratch import Scratch, Written
-from trisketch.plans.skew import lookup
+from trisketch.plans.skew import in_small_tasks, lookup
 from trisketch.sources.text import BATCH_MILLISECONDS
 from trisketch.stores.commits import Commit, Table, latest
 from trisketch.streaming.job import StreamJob, with_batch_id
 
 SLOT_MICROSECONDS = BATCH_MILLISECONDS * 1000
 SENT_BATCH = ["feed", "slot"]
+MESSAGE = [*SENT_BATCH, "msg_id"]
 
 
 def _first_arrivals(rows: DataFrame) -> DataFrame:
     first = F.min("batch_id").alias("batch_id"), F.min("item").alias("item")
-    return rows.groupBy(*SENT_BATCH, "msg_id").agg(*first)
+    return in_small_tasks(rows, MESSAGE).groupBy(*MESSAGE).agg(*first)
 
 
 def _per_sent_batch(name: str, *figures: str, **options) -> Table:
