@@ -1,13 +1,16 @@
 import random
+import tracemalloc
 from itertools import accumulate
 from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.helpers import MAX_ID, MIN_ID, final_plan, frame, item_frame, rows
-from trisketch.plans import skew
+from trisketch.plans import components, skew
 from trisketch.plans.components import connected_components
 from trisketch.plans.prefix import numbered, running_leaders, running_totals
 from trisketch.plans.ranking import nth_smallest, top_rows
@@ -118,3 +121,16 @@ def test_components_of_long_paths_stars_and_islands(spark, as_if_large):
     labelled = connected_components(frame(spark, links, "x BIGINT, y BIGINT").repartition(6))
     found = labelled.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(nodes for _, nodes in found) == sorted(map(sorted, brute_force.components(links)))
+
+
+def test_contracting_a_chunk_takes_little_memory_per_link(spark, alone):
+    links = SimpleNamespace(select=lambda *_: SimpleNamespace(mapInArrow=lambda work, _: work))
+    contract = components._contract_chunks(links, 0, False)
+    ends = np.random.default_rng(0).integers(10**5, size=400_000)
+    batches = [pa.record_batch([x, y, x, y], ["x", "y", "rank_x", "rank_y"]) for x, y in ends.reshape(20, 2, -1)]
+    tracemalloc.start()
+    try:
+        nodes, peak = sum(map(len, contract(iter(batches)))), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert nodes == len(set(ends)) and peak < 60 * len(ends) // 2

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trisketch.plans.blocks import distinct
 from trisketch.plans.scratch import Scratch
 from trisketch.plans.skew import lookup, sample_hot_keys, spread, task_count
 
@@ -36,18 +37,26 @@ def _contract_chunks(links: DataFrame, seed: int, measure: bool) -> DataFrame:
                     reached.append(neighbor)
         return np.array(distance)
 
+    def numbered(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes by rank, and the links' ends as places among them. Each batch is let go once it is read."""
+        ranks = distinct(np.concatenate([batch[f"rank_{end}"].to_numpy() for batch in batches for end in "xy"]))
+        nodes, ends = np.empty_like(ranks), []
+        while batches:
+            x, y, *own_ranks = (column.to_numpy() for column in batches.pop(0).columns)
+            ends.append(np.searchsorted(ranks, own_ranks).astype(np.int32))
+            nodes[ends[-1]] = x, y
+        return nodes, np.concatenate(ends, axis=1)
+
     def contract(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        x, y, rank_x, rank_y = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
-        _, first, ends = np.unique(np.concatenate([rank_x, rank_y]), return_index=True, return_inverse=True)
-        nodes, ends = np.concatenate([x, y])[first], ends.reshape(2, -1)
-        root, all_ends = np.arange(len(nodes)), ends
+        nodes, ends = numbered(batches)
+        root, all_ends = np.arange(len(nodes), dtype=np.int32), ends
         while ends.size:
             np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
             while not np.array_equal(root, jumped := root[root]):
                 root = jumped
             ends = root[ends]
             ends = ends[:, ends[0] != ends[1]]
-        distance = distances(all_ends, root) if measure else np.zeros_like(root)
+        distance = distances(all_ends, root) if measure else np.zeros_like(nodes)
         return pa.record_batch({"node": nodes, "root": nodes[root], "distance": distance})
 
     def contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
