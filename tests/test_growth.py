@@ -117,6 +117,25 @@ def test_large_and_small_graphs_are_compared_with_chance_alike(spark, monkeypatc
     assert rows(rewiring.triangles_against_chance(table, table.select("g").distinct(), 1).drop("ratio")) == expected
 
 
+def test_the_search_of_a_large_graph_filters_stored_pages(spark, monkeypatch):
+    def recording(edges, size):
+        plans.append(edges._jdf.queryExecution().executedPlan().toString())
+        return tiled_graph(edges, size)
+
+    plans, tiled_graph, odd = [], rewiring.TiledGraph, [(1, 0), (0, 1), (3, 3), (None, 2)]
+    monkeypatch.setattr(rewiring, "LARGE_GRAPH_EDGES", 20)
+    monkeypatch.setattr(rewiring, "TiledGraph", recording)
+    graphs, expected = {"small": clique(range(5)), None: clique(range(9))}, [("edgeless", 0, 0, 0, 0, 0)]
+    for name, edges in graphs.items():
+        both, measures = (edges, rewired_by_digest(edges, 0)), (brute_force.supports, brute_force.triangles)
+        expected.append((name, 0, *(len(measure(graph)) for graph in both for measure in measures)))
+    data = [(name, *edge) for name in graphs for edge in graphs[name] + odd] + [("edgeless", 3, 3)]
+    table = frame(spark, data, "g STRING, u BIGINT, v BIGINT")
+    assert rows(rewiring.triangles_against_chance(table, table.select("g").distinct(), 1).drop("ratio")) == expected
+    assert len(plans) == 2
+    assert all("IsNull(g)" in plan and "Exchange" not in plan for plan in plans)
+
+
 def test_the_null_model_job_reports_every_readable_dataset(spark, tmp_path):
     edges, sizes = [*clique(range(-4, 5)), *clique([4, 10, 11, 12])], []
     for run in range(3):

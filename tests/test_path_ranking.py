@@ -12,3 +12,11 @@ def test_only_the_best_ends_of_the_paths_leave_a_block(spark):
         first, common = (90, 2) if vertex >= 90 else (0, 1)
         expected.append((vertex, [other for other in range(first, 100) if other != vertex][:2], [common] * 2))
     assert rows(best) == expected
+
+
+def test_neighbours_are_listed_only_where_shared_hubs_could_win_them_a_place(spark):
+    # All share the hub -9. Vertices 0 to 2 each have two ends that beat it, and 3 and 4 have only each other.
+    lists = [(-1, 0), (-1, 1), (-1, 2), (-2, 3), (-2, 4)]
+    arcs = frame(spark, lists, "neighbor BIGINT, vertex BIGINT").selectExpr("*", "array(-9L) hubs", "false is_wide")
+    joined = best_path_ends(arcs, 5, 13, [-9], 2).where("is_joined").select("vertex", "ids")
+    assert rows(joined) == [(3, [-2]), (4, [-2])]

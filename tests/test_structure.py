@@ -8,7 +8,7 @@ from statistics import mean
 import pytest
 
 from tests import brute_force
-from tests.helpers import assert_matches_sql, clique, frame, rows
+from tests.helpers import assert_matches_sql, clique, final_plan, frame, rows
 from trisketch.operators import cohesion, recommendations
 from trisketch.operators.clustering import approx_clustering_by_degree
 from trisketch.operators.motifs import four_vertex_motifs
@@ -208,6 +208,18 @@ def test_recommendations_count_hubs_exactly(spark, as_if_large, monkeypatch, mos
     assert rows(recommendations.link_recommendations(frame(spark, edges), 3)) == sorted(expected)
 
 
+def test_only_wide_vertices_are_ranked_a_second_time(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "VERTICES_PER_TILE", 7)
+    edges = [(0, leaf) for leaf in range(1, 12)] + [(1, 2), (2, 1), (2, 20), (3, 20), (20, 21), (5, 5), (None, 1)]
+    around, expected = brute_force.neighbors(edges), []
+    for vertex, near in around.items():
+        scored = sorted((-len(near & far), other) for other, far in around.items() if other not in near | {vertex})
+        expected += [(vertex, rank, other, -count) for rank, (count, other) in enumerate(scored[:2], 1) if count]
+    result = recommendations.link_recommendations(frame(spark, edges), 2)
+    assert rows(result) == sorted(expected)
+    assert f"Not(EqualTo(part,{recommendations.UNSPLIT}))" in final_plan(result)
+
+
 def test_recommendations_do_not_list_the_paths_through_a_hub(spark):
     star = spark.range(1, 100_000).selectExpr("0L AS u", "id AS v")
     counts = recommendations.link_recommendations(star, 2).groupBy("candidate", "common_neighbors").count()

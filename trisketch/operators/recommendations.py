@@ -27,7 +27,7 @@ from trisketch.operators.graph import Graph
 from trisketch.plans.combine import count_by, stack
 from trisketch.plans.paths import best_path_ends
 from trisketch.plans.ranking import top_rows
-from trisketch.plans.scratch import Scratch
+from trisketch.plans.scratch import Scratch, materialize
 from trisketch.plans.skew import lookup, salted_join, sample_hot_keys, task_count
 from trisketch.validation import require_positive
 
@@ -38,6 +38,8 @@ VERTICES_PER_TILE = 1000
 # What an offer says of each id: that it ends a path through an ordinary vertex, or a path through a hub that leads from
 # or to a hub, that it shares some hubs, or that it is a neighbour.
 PATH, FROM_HUB, TO_HUB, SHARES, JOINED = range(5)
+# The part that holds all offers to a vertex that is not wide.
+UNSPLIT = -1
 
 
 def _offer(ids: str, shared: str, kind: int | Column) -> list[Column]:
@@ -145,7 +147,7 @@ def _best_offered(offers: DataFrame, k: int, tasks: int) -> DataFrame:
         "vertex",
         "neighbor",
         "kind",
-        f"if(is_wide, pmod(xxhash64({candidate}), {tasks}), 0) AS part",
+        f"if(is_wide, pmod(xxhash64({candidate}), {tasks}), {UNSPLIT}) AS part",
         *(f"if(is_wide, array({name}[i]), {name}) AS {name}" for name in ("highs", "lows", "shared")),
     )
     each = parts.repartition(tasks, "vertex", "part").selectExpr("*", "posexplode(lows) AS (i, low)")
@@ -161,7 +163,10 @@ def _best_offered(offers: DataFrame, k: int, tasks: int) -> DataFrame:
     scored = each.groupBy("vertex", "part", "candidate").agg(common, F.max("kind").alias("kind"))
     order = [F.desc("common_neighbors"), "candidate"]
     leaders = top_rows(scored.where(F.col("kind") != JOINED), k, order, ["vertex", "part"])
-    return top_rows(leaders.select("vertex", "candidate", "common_neighbors"), k, order, ["vertex"])
+    # Most vertices have their final ranks now. Only the parts of the wide ones have to meet again.
+    leaders, is_final = materialize(leaders.drop("kind"), "leaders"), F.col("part") == UNSPLIT
+    merged = top_rows(leaders.where(~is_final).drop("part", "rank"), k, order, ["vertex"])
+    return stack(leaders.where(is_final).drop("part"), merged)
 
 
 def link_recommendations(edges: DataFrame, k: int = 5) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from trisketch.functions.stats import or_zero, ratio
@@ -16,8 +18,8 @@ from trisketch.plans.skew import task_count
 from trisketch.validation import require_positive
 
 ORIGINAL = -1
-# A graph with more edges than this is searched on its own, in tiles. That takes a scan of all graphs, so only so many
-# of the largest are. The others share one search.
+# A graph with more edges than this is searched on its own, in tiles. That may take a scan of all original graphs, so
+# only so many of the largest are. The others share one search.
 LARGE_GRAPH_EDGES = 250_000
 MOST_LARGE_GRAPHS = 16
 
@@ -28,6 +30,8 @@ def rewired_edges(simple_edges: Written, runs: int, by: Sequence[str] = ()) -> D
     Every edge is cut into two stubs. A graph's stubs are shuffled by the MD5 digest of ``<run>,<own end>,<other end>``,
     which any other tool can reproduce, and joined in twos. Digests are uniform, so their first digits cut that order
     into even ranges. A range is sorted and paired in one task, and only its first and last stub can be left over.
+
+    The edges are stored in that order, so a filter on ``by`` and ``run_id`` skips the pages of the other graphs.
     """
     require_positive(runs=runs)
     stubs = both_directions(simple_edges.frame, *by).withColumn("run_id", F.explode(F.lit(list(range(runs)))))
@@ -54,19 +58,30 @@ def rewired_edges(simple_edges: Written, runs: int, by: Sequence[str] = ()) -> D
     paired = materialize(opening.selectExpr(*graph, "u", "v", left_over), "rewired-edges")
     within = paired.where("_pair IS NULL").selectExpr(*graph, "least(u, v) AS u", "greatest(u, v) AS v")
     across = paired.where("_pair IS NOT NULL").groupBy(*graph, "_pair")
-    return stack(within, across.agg(F.min("u").alias("u"), F.max("u").alias("v")).drop("_pair"))
+    across = across.agg(F.min("u").alias("u"), F.max("u").alias("v")).drop("_pair")
+    return stack(within, materialize(across, "edges-across-ranges"))
+
+
+def _large_graphs(simple_edges: Written, by: Sequence[str]) -> list[Row]:
+    """``*by, n_edges`` of the graphs that are searched on their own."""
+    if simple_edges.rows <= LARGE_GRAPH_EDGES:
+        return []
+    large = count_by(simple_edges.frame, by, "n_edges").where(F.col("n_edges") > LARGE_GRAPH_EDGES)
+    return large.orderBy(F.desc("n_edges")).head(MOST_LARGE_GRAPHS)
 
 
 def _graph_sizes(simple: DataFrame, runs: int, by: Sequence[str]) -> DataFrame:
     """``*by, run_id, n_edges, triangles`` for every graph and its rewired copies."""
     stored = Scratch.write(simple, "edges")
-    edges = stack(rewired_edges(stored, runs, by), stored.frame.withColumn("run_id", F.lit(ORIGINAL)))
-    large, sizes = count_by(stored.frame, by, "n_edges").where(F.col("n_edges") > LARGE_GRAPH_EDGES), []
-    for *keys, n_edges in large.orderBy(F.desc("n_edges")).head(MOST_LARGE_GRAPHS):
+    original, rewired = stored.frame.withColumn("run_id", F.lit(ORIGINAL)), rewired_edges(stored, runs, by)
+    edges, sizes = stack(rewired, original), []
+    for *keys, n_edges in _large_graphs(stored, by):
         names = [F.lit(key).cast(simple.schema[name].dataType).alias(name) for name, key in zip(by, keys)]
-        is_own = F.struct(*by) == F.struct(*names)
+        # Parquet can skip pages by comparisons of single columns, but not of structs.
+        is_own = reduce(and_, (F.col(name).eqNullSafe(key) for name, key in zip(by, names)), F.lit(True))
         for run in (ORIGINAL, *range(runs)):
-            graph = TiledGraph(edges.where(is_own & (F.col("run_id") == run)), n_edges)
+            copies = original if run == ORIGINAL else rewired.where(F.col("run_id") == run)
+            graph = TiledGraph(copies.where(is_own), n_edges)
             known = F.lit(run).alias("run_id"), F.lit(graph.n_edges).cast("bigint").alias("n_edges")
             sizes.append(count_by(graph.triangles(), (), "triangles").select(*names, *known, "triangles"))
         edges = edges.where(~is_own)

@@ -73,9 +73,9 @@ class _Block:
         return np.repeat(owner * len(self.hubs), sizes) + self.hub[_spans(self.hubs_end[entries] - sizes, sizes)]
 
     def rank(self, own: np.ndarray, lists: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
-        vertices, owner = np.unique(self.vertex[own], return_inverse=True)
-        own_hubs, ends = self._hub_keys(own, owner), _spans(self.starts[lists], self.sizes[lists])
-        owner, far = np.repeat(owner, self.sizes[lists]), self.vertex[ends]
+        vertices, entry_owner = np.unique(self.vertex[own], return_inverse=True)
+        own_hubs, ends = self._hub_keys(own, entry_owner), _spans(self.starts[lists], self.sizes[lists])
+        owner, far = np.repeat(entry_owner, self.sizes[lists]), self.vertex[ends]
         # A path that leads back to its start shows that the vertex in its middle is a neighbour.
         leads_back = far == vertices[owner]
         far[leads_back] = self.middle[lists]
@@ -89,10 +89,15 @@ class _Block:
         common += np.bincount(pair_of_hub[np.isin(self._hub_keys(ends, owner), own_hubs)], minlength=len(far))
         to_hub = np.isin(far, self.hubs)
         is_joined[to_hub] |= np.isin(owner[to_hub] * len(self.hubs) + np.searchsorted(self.hubs, far[to_hub]), own_hubs)
-        near, to_wide, has_hubs = vertices[owner], self.is_wide[ends] & ~is_joined, self.n_hubs[own] > 0
+        near, to_wide = vertices[owner], self.is_wide[ends] & ~is_joined
+        # Hubs alone give a pair no more in common than a vertex has hubs. If k ends beat that, no neighbour can win.
+        n_hubs = np.zeros(len(vertices), np.int32)
+        n_hubs[entry_owner] = self.n_hubs[own]
+        better = np.bincount(owner[~is_joined & (common > n_hubs[owner])], minlength=len(vertices))
+        is_open = ((n_hubs > 0) & (better < k))[entry_owner]
         yield _leaders(near[~is_joined], far[~is_joined], common[~is_joined], k)
         yield _leaders(far[to_wide], near[to_wide], common[to_wide], k)
-        yield _lists(self.vertex[own[has_hubs]], self.middle[lists[has_hubs]], np.zeros_like(own[has_hubs]), True)
+        yield _lists(self.vertex[own[is_open]], self.middle[lists[is_open]], np.zeros_like(own[is_open]), True)
 
 
 def best_path_ends(arcs: DataFrame, n_arcs: int, n_paths: int, hubs: Sequence[int], k: int) -> DataFrame:
@@ -100,7 +105,8 @@ def best_path_ends(arcs: DataFrame, n_arcs: int, n_paths: int, hubs: Sequence[in
 
     ``arcs`` has the middle vertices as ``neighbor``, next to each ``vertex`` with its ``hubs`` and ``is_wide``. Paths
     between two wide vertices are left to the caller. ``common`` adds up a pair's paths and its shared hubs. For a
-    vertex that has hubs and is not wide, a list that ``is_joined`` names its middle vertices.
+    vertex that is not wide, a list that ``is_joined`` names its middle vertices, if shared hubs alone could still earn
+    one of them a place.
     """
     senders, blocks = task_count(arcs.sparkSession, n_arcs), task_count(arcs.sparkSession, n_paths // PATHS_PER_ROW)
     hub_ids = np.sort(np.array(hubs, np.int64))

@@ -14,14 +14,15 @@ BUCKET_BITS = 40
 RANGE_BITS = 7
 
 
-def _bucket(end: str) -> Column:
+def _bucket(end: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(end), 64 - BUCKET_BITS)
 
 
 def file_edges(edges: DataFrame) -> DataFrame:
     """Every edge once for each ``side``, 0 for ``u``, with that end's ``bucket``, partitioned by ranges of those."""
-    filed = edges.select("*", F.posexplode(F.array(_bucket("u"), _bucket("v"))).alias("side", "bucket"))
-    return filed.repartitionByRange("bucket", "u", "v")
+    sides, bucket = edges.withColumn("side", F.explode(F.lit([0, 1]))), _bucket(F.expr("if(side = 0, u, v)"))
+    # A hash does not compress, so it is computed again after the shuffle instead of being sent along.
+    return sides.repartitionByRange(bucket, "u", "v").withColumn("bucket", bucket)
 
 
 def filed_under(filed: DataFrame, vertices: Written) -> DataFrame:

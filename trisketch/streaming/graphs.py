@@ -90,19 +90,27 @@ class GrowingGraphJob(StreamJob):
             listed = stack(listed, filed_under(self.store.read(EDGES, folded=False), hubs))
         return listed.selectExpr("run_id", "u", "v", "batch_id AS was")
 
+    def _nearby(self, arrived: DataFrame, batch: Scratch) -> DataFrame:
+        """``run_id, u, v, label``: every arrived and earlier edge once, labelled with its dates."""
+        if not (batch.metrics["earlier"] and self.store.next_version):
+            # The arrived edges are distinct already, and there is nothing to merge them with.
+            return arrived.selectExpr("run_id", "u", "v", "struct(batch_id AS now, bigint(NULL) AS was) AS label")
+        dates = F.expr("struct(least(min(batch_id), min(was)) AS now, min(was) AS was) AS label")
+        return stack(arrived, self._earlier(batch)).groupBy("run_id", "u", "v").agg(dates)
+
     def absorb(self, batch: DataFrame, commit: Commit) -> None:
         written = Scratch.write(
             with_batch_id(batch, commit),
             "micro-batch",
             first=F.expr("min(if(vertex IS NULL, batch_id, NULL))"),
+            earlier=F.count("vertex"),
             hubs=F.expr("count(vertex) - count(neighbor)"),
         )
         if (first := written.metrics["first"]) is None:
             return
         rows = written.frame.where("vertex IS NULL").select("batch_id", "u", "v")
         arrived = commit.write(EDGES, _filed(self.subgraphs(ordered_edges(rows)))).frame.where("side = 0")
-        dates = F.expr("struct(least(min(batch_id), min(was)) AS now, min(was) AS was) AS label")
-        nearby = materialize(stack(arrived, self._earlier(written)).groupBy("run_id", "u", "v").agg(dates), "nearby")
+        nearby = materialize(self._nearby(arrived, written), "nearby")
         dated_triangles = Graph(nearby, ["run_id"]).triangles().selectExpr(
             "run_id",
             "greatest(ab.now, ac.now, bc.now) AS now",
