running_triangle_count: shuffle only ranks and dates in the search

Symptom: The job shuffled many times its input, most of it while searching for triangles.
Evidence: At sf0.1 the search wrote 5 MB of arcs and 13 MB of probes. Arcs carried vertex ids beside the ranks, and each probe an array of two-date structs, although the counts use no ids and new edges have one date.
Fix: Search by ranks alone when the corners are not wanted, and label edges with a plain batch number when a micro-batch meets no earlier edges.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1411 -> 1336 s, shuffle 7.33 -> 5.47 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 2.07 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 7153 -> 5672 s, shuffle 43.92 -> 32.71 GB, spill 6.78 -> 5.61 GB, read 13.10 -> 11.87 GB, longest task 49 -> 46 s, peak JVM execution memory of a task 1242 -> 1208 MB; with hot keys, at 1 GB of input CPU 1338 -> 1191 s, shuffle 6.00 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.80 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -183,26 +183,31 @@ class Multigraph:
         triangles = total(F.size(F.array_intersect("ranks", "rest"))).alias("triangles")
         return met.groupBy(*self.by).agg(n_edges, triangles)
 
-    def triangles(self) -> DataFrame:
+    def triangles(self, with_corners: bool = True) -> DataFrame:
         """``*by, a, b, c``: every triangle once, its vertices by ascending rank.
 
-        If the edges have a ``label``, the labels of the three sides come as ``ab``, ``ac`` and ``bc``.
+        If the edges have a ``label``, the labels of the three sides come as ``ab``, ``ac`` and ``bc``. Without the
+        corners, the search goes by ranks alone and shuffles no ids.
         """
-        arrays = {"rank_b": "ranks", "b": "ids"}
-        sent = ["rank_b", "a", "ids[i] AS b", f"{_after_middle('ids')} AS rest"]
-        found = [*self.by, *CORNERS]
+        if with_corners:
+            owner, arrays, listed = ["a"], {"rank_b": "ranks", "b": "ids"}, "ids"
+            sent, found = ["rank_b", "a", "ids[i] AS b"], [*self.by, *CORNERS]
+        else:
+            owner, arrays, listed = [], {"rank_b": "ranks"}, "ranks"
+            sent, found = ["rank_b"], [*self.by]
+        sent += [f"{_after_middle(listed)} AS rest"]
         if "label" in self.edges.columns:
             arrays["label"] = "labels"
             sent += ["labels[i] AS ab", f"{_after_middle('labels')} AS rest_labels"]
             found += ["ab", "rest_labels[array_position(rest, c) - 1] AS ac"]
-            found += ["labels[array_position(ids, c) - 1] AS bc"]
+            found += [f"labels[array_position({listed}, c) - 1] AS bc"]
         lists = (
-            self._arcs.groupBy("rank_a", "a", *self.by)
+            self._arcs.groupBy("rank_a", *owner, *self.by)
             .agg(F.sort_array(F.collect_set(F.struct(*arrays))).alias("arcs"))
-            .selectExpr("rank_a", "a", *self.by, *(f"arcs.{field} AS {name}" for field, name in arrays.items()))
+            .selectExpr("rank_a", *owner, *self.by, *(f"arcs.{field} AS {name}" for field, name in arrays.items()))
         )
         met = self._probe(lists, EACH_MIDDLE, *sent)
-        return met.selectExpr("*", "explode(array_intersect(ids, rest)) AS c").selectExpr(*found)
+        return met.selectExpr("*", f"explode(array_intersect({listed}, rest)) AS c").selectExpr(*found)
 
 
 class Graph(Multigraph):

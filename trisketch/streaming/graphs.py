@@ -7,12 +7,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trisketch.functions.hashing import DEFAULT_SEED, HashParams, scramble
 from trisketch.functions.stats import upper_median
 from trisketch.operators.coloring import color_samples
 from trisketch.operators.edges import canonical_edges, ordered_edges
-from trisketch.operators.graph import Graph, Multigraph
+from trisketch.operators.graph import SIDES, Graph, Multigraph
 from trisketch.plans.combine import add_up, numbers, stack
 from trisketch.plans.prefix import running_totals
 from trisketch.plans.ranking import nth_smallest
@@ -47,6 +48,12 @@ GROWTH = Table(
 INITIAL = Table("edges", {"u": "BIGINT", "v": "BIGINT"})
 
 
+def _both_dates(rows: DataFrame, *labels: str) -> DataFrame:
+    """Give the ``labels`` as ``now, was``. One that is just a batch belongs to an edge that was not there before."""
+    plain = (name for name in labels if not isinstance(rows.schema[name].dataType, StructType))
+    return rows.withColumns({name: F.expr(f"struct({name} AS now, bigint(NULL) AS was)") for name in plain})
+
+
 def _moves(rows: DataFrame, figure: str) -> DataFrame:
     """Count each row in the batch from which it dates ``now``, and no longer in that from which it ``was`` dated."""
     moved = rows.where("NOT now <=> was").selectExpr("run_id", f"stack(2, now, 1, was, -1) AS (batch_id, {figure})")
@@ -93,8 +100,9 @@ class GrowingGraphJob(StreamJob):
     def _nearby(self, arrived: DataFrame, batch: Scratch) -> DataFrame:
         """``run_id, u, v, label``: every arrived and earlier edge once, labelled with its dates."""
         if not (batch.metrics["earlier"] and self.store.next_version):
-            # The arrived edges are distinct already, and there is nothing to merge them with.
-            return arrived.selectExpr("run_id", "u", "v", "struct(batch_id AS now, bigint(NULL) AS was) AS label")
+            # The arrived edges are distinct already, and there is nothing to merge them with. The search copies a label
+            # once per two-edge path, so their only date goes without a struct around it.
+            return arrived.selectExpr("run_id", "u", "v", "batch_id AS label")
         dates = F.expr("struct(least(min(batch_id), min(was)) AS now, min(was) AS was) AS label")
         return stack(arrived, self._earlier(batch)).groupBy("run_id", "u", "v").agg(dates)
 
@@ -111,7 +119,8 @@ class GrowingGraphJob(StreamJob):
         rows = written.frame.where("vertex IS NULL").select("batch_id", "u", "v")
         arrived = commit.write(EDGES, _filed(self.subgraphs(ordered_edges(rows)))).frame.where("side = 0")
         nearby = materialize(self._nearby(arrived, written), "nearby")
-        dated_triangles = Graph(nearby, ["run_id"]).triangles().selectExpr(
+        sides = Graph(nearby, ["run_id"]).triangles(with_corners=False)
+        dated_triangles = _both_dates(sides, *SIDES).selectExpr(
             "run_id",
             "greatest(ab.now, ac.now, bc.now) AS now",
             "if(ab.was IS NULL OR ac.was IS NULL OR bc.was IS NULL, NULL, greatest(ab.was, ac.was, bc.was)) AS was",
@@ -123,7 +132,7 @@ class GrowingGraphJob(StreamJob):
             rows.select("batch_id", F.explode(F.lit(list(self.run_ids))).alias("run_id")),
             self.store.read(GROWTH).where(F.col("batch_id") >= first).drop("triangles"),
             opening.withColumn("batch_id", F.lit(first)),
-            _moves(nearby.select("run_id", "label.*"), "new_edges"),
+            _moves(_both_dates(nearby, "label").select("run_id", "label.*"), "new_edges"),
             _moves(dated_triangles, "new_triangles"),
         )
         steps = Scratch.write(steps.selectExpr("*", "opening + new_triangles AS step"), "growth-steps")
