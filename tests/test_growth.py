@@ -136,6 +136,26 @@ def test_the_search_of_a_large_graph_filters_stored_pages(spark, monkeypatch):
     assert all("IsNull(g)" in plan and "Exchange" not in plan for plan in plans)
 
 
+def test_rewired_copies_are_not_read_for_their_degrees(spark, as_if_large, monkeypatch):
+    def recording(table, path, **metrics):
+        if "degree" in table.columns:
+            read.extend(table.inputFiles())
+        return write_observed(table, path, **metrics)
+
+    read, write_observed, odd = [], scratch.write_observed, [(1, 0), (0, 1), (3, 3), (None, 2)]
+    monkeypatch.setattr(scratch, "write_observed", recording)
+    graphs, expected = {"dense": clique(range(7)), "path": [(0, 1), (1, 2)]}, [("x", run, 0, 0, 0, 0) for run in (0, 1)]
+    for name, edges in graphs.items():
+        for run in (0, 1):
+            both, measures = (edges, rewired_by_digest(edges, run)), (brute_force.supports, brute_force.triangles)
+            expected.append((name, run, *(len(measure(graph)) for graph in both for measure in measures)))
+    data = [(name, *edge) for name in graphs for edge in graphs[name] + odd] + [("x", 3, 3)]
+    table = frame(spark, data, "g STRING, u BIGINT, v BIGINT")
+    report = rewiring.triangles_against_chance(table, table.select("g").distinct(), 2)
+    assert rows(report.drop("ratio")) == sorted(expected)
+    assert read and not any("/rewired-edges-" in path for path in read)
+
+
 def test_the_null_model_job_reports_every_readable_dataset(spark, tmp_path):
     edges, sizes = [*clique(range(-4, 5)), *clique([4, 10, 11, 12])], []
     for run in range(3):

@@ -51,13 +51,15 @@ class Multigraph:
     counting triangles needs no separate pass to clean the graph.
     """
 
-    def __init__(self, edges: DataFrame, by: Sequence[str] = ()) -> None:
-        self.by = tuple(by)
+    def __init__(self, edges: DataFrame, by: Sequence[str] = (), degrees: DataFrame | None = None) -> None:
+        """Known ``degrees`` spare the first reading: ``*by, vertex, degree`` of every vertex, self-loops or not."""
+        self.by, self._known_degrees = tuple(by), degrees
         self.edges = edges.where("u <> v").selectExpr(*by, "bigint(u) AS u", "bigint(v) AS v")
 
     @cached_property
     def _vertices(self) -> Scratch:
-        ranked = vertex_degrees(self.edges, self.by).selectExpr("*", RANK)
+        degrees = vertex_degrees(self.edges, self.by) if self._known_degrees is None else self._known_degrees
+        ranked = degrees.selectExpr("*", RANK)
         squares = F.array(*(F.sum(F.pow(F.least("degree", F.lit(length)), 2)) for length in LIST_LENGTHS))
         return Scratch.write(ranked, "vertices", highest=F.max("degree"), ends=total("degree"), squares=squares)
 
@@ -82,7 +84,7 @@ class Multigraph:
 
     @property
     def n_edges(self) -> int:
-        """The number of rows that join two different vertices."""
+        """The number of rows that join two different vertices, and of any self-loops that known degrees count."""
         return self._vertices.metrics["ends"] // 2
 
     @cached_property

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from trisketch.functions.stats import or_zero, ratio
-from trisketch.operators.edges import both_directions, canonical_edges
+from trisketch.operators.edges import both_directions, canonical_edges, vertex_degrees
 from trisketch.operators.graph import Multigraph, TiledGraph
 from trisketch.plans.combine import add_up, count_by, stack
 from trisketch.plans.scratch import Scratch, Written, materialize
@@ -74,7 +74,7 @@ def _graph_sizes(simple: DataFrame, runs: int, by: Sequence[str]) -> DataFrame:
     """``*by, run_id, n_edges, triangles`` for every graph and its rewired copies."""
     stored = Scratch.write(simple, "edges")
     original, rewired = stored.frame.withColumn("run_id", F.lit(ORIGINAL)), rewired_edges(stored, runs, by)
-    edges, sizes = stack(rewired, original), []
+    edges, small, sizes = stack(rewired, original), stored.frame, []
     for *keys, n_edges in _large_graphs(stored, by):
         names = [F.lit(key).cast(simple.schema[name].dataType).alias(name) for name, key in zip(by, keys)]
         # Parquet can skip pages by comparisons of single columns, but not of structs.
@@ -84,8 +84,10 @@ def _graph_sizes(simple: DataFrame, runs: int, by: Sequence[str]) -> DataFrame:
             graph = TiledGraph(copies.where(is_own), n_edges)
             known = F.lit(run).alias("run_id"), F.lit(graph.n_edges).cast("bigint").alias("n_edges")
             sizes.append(count_by(graph.triangles(), (), "triangles").select(*names, *known, "triangles"))
-        edges = edges.where(~is_own)
-    return materialize(stack(Multigraph(edges, [*by, "run_id"]).sizes(), *sizes), "graph-sizes")
+        edges, small = edges.where(~is_own), small.where(~is_own)
+    # Rewiring keeps every degree, so those of the original graph serve for all its copies.
+    degrees = vertex_degrees(small, by).withColumn("run_id", F.explode(F.lit([ORIGINAL, *range(runs)])))
+    return materialize(stack(Multigraph(edges, [*by, "run_id"], degrees).sizes(), *sizes), "graph-sizes")
 
 
 def triangles_against_chance(edges: DataFrame, graphs: DataFrame, runs: int) -> DataFrame:
